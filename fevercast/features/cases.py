@@ -17,14 +17,18 @@ from fevercast.operators.keys import last_per_key
 REPORT_ORDER = ("received_at", "report_id")
 
 
-def weekly_cases(strain_weeks: DataFrame, period: Period = ALL_TIME, keys: Sequence[str] = ()) -> DataFrame:
+def weekly_cases(
+    strain_weeks: DataFrame, period: Period = ALL_TIME, keys: Sequence[str] = (), collapse: bool = True
+) -> DataFrame:
     """Reported ``cases`` per week.
 
     A district repeats its total on each strain's row and sends corrections beside the old rows, so its count is the
-    largest total of the week. A series of several districts sums those.
+    largest total of the week. A series of several districts sums those. Without ``collapse`` all raw rows stay.
     """
     district_week = dict.fromkeys([*keys, "district_id", "week_start"])
     rows = in_weeks(strain_weeks, period, "week_date")
+    if not collapse:
+        return rows.select(*keys, "week_start", F.col("cases_total").alias("cases"))
     by_district = rows.groupBy(*district_week).agg(F.max("cases_total").alias("cases"))
     if "district_id" in keys:
         return by_district

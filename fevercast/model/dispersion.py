@@ -15,6 +15,8 @@ from fevercast.model.solver import polygamma
 
 SIZE_RANGE = (0.01, 1000.0)
 _LARGEST_COUNT = 1e15
+_LEGENDRE = np.polynomial.legendre.leggauss(8)
+_NODES, _WEIGHTS = (_LEGENDRE[0] + 1) / 2, _LEGENDRE[1]
 
 
 def _bisect(is_high_enough: Callable[[np.ndarray], np.ndarray], low: float, high: float, rows: int) -> np.ndarray:
@@ -49,23 +51,35 @@ def with_dispersion(samples: DataFrame, counts: str) -> DataFrame:
     return samples.withColumn("nb_size", F.arrow_udf(_likeliest_sizes, "double")(counts))
 
 
+def _inverse_digamma(value: np.ndarray) -> np.ndarray:
+    value = np.minimum(value, math.log(_LARGEST_COUNT))
+    guess = 1 / np.logaddexp(0, -value)
+    return guess - (polygamma(0, guess) - value) / polygamma(1, guess)
+
+
 def count_quantile(log_mean: np.ndarray, log_variance: np.ndarray, size: np.ndarray, level: float) -> np.ndarray:
     """A quantile of a negative-binomial count whose log expectation is Gaussian.
 
     The count is Poisson with a random rate, so it is at most ``k`` exactly when a Gamma(k + 1) variable exceeds that
-    rate. The log of their ratio has known cumulants, and its quantile follows from the first three by the
-    Wilson-Hilferty formula. That is good to about 0.01 in probability, at a cost that doesn't grow with the count.
+    rate. The log of their ratio has a known cumulant function, and the saddlepoint formula of Barndorff-Nielsen gives
+    the chance that it is positive to about 0.01, at a cost that doesn't grow with the count. The search runs over the
+    saddlepoint, written ``size - tilted_size``, since each one belongs to exactly one ``k``.
     """
-    normal = NormalDist().inv_cdf(1 - level)
-    rate = log_mean + polygamma(0, size) - np.log(size), log_variance + polygamma(1, size), polygamma(2, size)
 
-    def covers(shape: np.ndarray) -> np.ndarray:
-        sd = np.sqrt(polygamma(1, shape) + rate[1])
-        skew = (polygamma(2, shape) - rate[2]) / sd**3 / 6
-        shifted = normal - skew
-        return polygamma(0, shape) - rate[0] + sd * (shifted + skew * shifted**2 + skew**2 * shifted**3 / 3) >= 0
+    def shape_at(tilted_size: np.ndarray) -> np.ndarray:
+        tilt = size - tilted_size
+        return _inverse_digamma(polygamma(0, tilted_size) - np.log(size) + log_mean - log_variance * tilt) - tilt
+
+    def covers(tilted_size: np.ndarray) -> np.ndarray:
+        tilt, shape = size - tilted_size, shape_at(tilted_size)
+        tilt = np.where(np.abs(tilt) < 1e-6, 1e-6, tilt)
+        along = np.append(_NODES, 1)[:, None] * tilt
+        curvatures = polygamma(1, np.maximum(shape, 1e-9) + along) + polygamma(1, size - along) + log_variance
+        average = _NODES * _WEIGHTS @ curvatures[:-1]
+        root = tilt * np.sqrt(average)
+        return (shape > 0) & (root + np.log(curvatures[-1] / average) / (2 * root) <= NormalDist().inv_cdf(1 - level))
 
-    return np.ceil(_bisect(covers, 0.5, _LARGEST_COUNT, len(size)) - 1).astype(np.int64)
+    return np.ceil(shape_at(_bisect(covers, 1e-6, 1e12, len(size))) - 1).clip(0).astype(np.int64)
 
 
 def with_count_quantiles(scored: DataFrame, levels: Mapping[str, float]) -> DataFrame:

@@ -122,7 +122,7 @@ def _improved(state: _State, sums: np.ndarray, prior: Prior, sd_rate: float) ->
     return _State(
         state.effects + step / max(1, np.abs(step).max()),
         state.size * math.exp(solver.size_step(state.size, size_slopes)),
-        float(solver.updated_sd(freedom, squares, sd_rate)),
+        math.sqrt((squares + state.level_sd**2) / (freedom + sd_rate * state.level_sd)),
     )
 
 

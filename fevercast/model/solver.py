@@ -1,8 +1,8 @@
 """The linear algebra of one fit, which has about 150 unknowns however much data there is.
 
 The effects get a Gaussian approximation at their posterior mode (Rue, Martino and Chopin 2009). The terms' standard
-deviations and the negative-binomial size are set to the mode of the marginal posterior that this implies, the former
-by the fixed-point update of Wood and Fasiolo (2017) under the priors of Simpson et al. (2017).
+deviations and the negative-binomial size are set to the mode of the marginal posterior that this implies, by Newton's
+method as in Wood (2011), under the priors of Simpson et al. (2017).
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from fevercast.model.experiment import INDEPENDENT, Experiment, Term
 START_SIZE = 10.0
 MAX_ITERATIONS = 100
 # Standard deviations and size have settled once their logarithms move less than this.
-HYPER_TOLERANCE = 0.005
+HYPER_TOLERANCE = 0.01
 
 _SUM_TO_ZERO_PRECISION = 1e6
 # The rate of the exponential prior on 1 / sqrt(size), which leans towards the Poisson model.
@@ -90,14 +90,6 @@ def _term_prior(term: Term, positions: np.ndarray, slope_precision: float) -> tu
     return structure, _SUM_TO_ZERO_PRECISION * count * constant + slope_precision * slope / count, rank
 
 
-def updated_sd(freedom: np.ndarray, roughness: np.ndarray, rate: float) -> np.ndarray:
-    """The positive root of ``rate * sd**3 + (freedom - 1) * sd**2 = roughness``, approached from above."""
-    sd = 1 / rate + np.cbrt(roughness / rate)
-    for _ in range(20):
-        sd = sd - (rate * sd**3 + (freedom - 1) * sd**2 - roughness) / (3 * rate * sd**2 + 2 * (freedom - 1) * sd)
-    return np.maximum(sd, 1e-5)
-
-
 class Prior:
     """The joint prior of the intercept, in slot 0, and of each term's levels, which lie at the given positions."""
 
@@ -105,28 +97,36 @@ class Prior:
         ends = np.cumsum([1, *map(len, positions)])
         self.width, self._rate = int(ends[-1]), experiment.sd_rate
         self.sds = np.full(len(positions), 1 / self._rate)
-        self._fixed = np.zeros((self.width, self.width))
+        self._structure, self._fixed = np.zeros((2, self.width, self.width))
         self._fixed[0, 0] = experiment.intercept_precision
-        self._terms = []
-        for term, places, slots in zip(experiment.terms, positions, map(slice, ends, ends[1:])):
-            structure, self._fixed[slots, slots], rank = _term_prior(term, places, experiment.slope_precision)
-            self._terms.append((slots, structure, rank))
+        self._members, self._ranks = np.zeros((len(positions), self.width)), np.zeros(len(positions))
+        for place, (term, slots) in enumerate(zip(experiment.terms, map(slice, ends, ends[1:]))):
+            parts = _term_prior(term, positions[place], experiment.slope_precision)
+            self._structure[slots, slots], self._fixed[slots, slots], self._ranks[place] = parts
+            self._members[place, slots] = 1
+        self._last_step = np.zeros(len(positions))
+
+    def _penalty(self) -> np.ndarray:
+        return self._structure * (self.sds**-2 @ self._members)
 
     def precision(self) -> np.ndarray:
-        precision = self._fixed.copy()
-        for (slots, structure, _), sd in zip(self._terms, self.sds):
-            precision[slots, slots] += structure / sd**2
-        return precision
+        return self._fixed + self._penalty()
 
     def learn(self, effects: np.ndarray, covariance: np.ndarray) -> float:
-        """Update the standard deviations from the current posterior; return the largest change in their logarithms."""
-        freedom = [
-            rank - np.vdot(covariance[slots, slots], structure) / sd**2
-            for (slots, structure, rank), sd in zip(self._terms, self.sds)
-        ]
-        roughness = [effects[slots] @ structure @ effects[slots] for slots, structure, _ in self._terms]
-        previous, self.sds = self.sds, updated_sd(np.maximum(freedom, 0), np.maximum(roughness, 0), self._rate)
-        return np.abs(np.log(self.sds / previous)).max(initial=0)
+        """Take a Newton step on the logarithms of the standard deviations, and return its largest component."""
+        penalty, members = self._penalty(), self._members
+        shrinkage, pulls = covariance @ penalty, members * (penalty @ effects)
+        roughness = members @ shrinkage.diagonal() + pulls @ effects
+        gradient = roughness - self._ranks + 1 - self._rate * self.sds
+        coupling = 2 * members @ (shrinkage * shrinkage.T) @ members.T + 4 * pulls @ covariance @ pulls.T
+        curvatures, axes = np.linalg.eigh(np.diag(2 * roughness + self._rate * self.sds) - coupling)
+        # Far from the mode the surface need not be concave, so each axis is climbed by at most one unit.
+        slopes = axes.T @ gradient
+        step = axes @ (slopes / np.maximum(np.maximum(curvatures, np.abs(slopes)), 0.1))
+        if step @ self._last_step < 0:
+            step *= min(1, np.linalg.norm(self._last_step) / np.linalg.norm(step) / 2)
+        self.sds, self._last_step = self.sds * np.exp(step), step
+        return np.abs(step).max(initial=0)
 
 
 class Likelihood:
@@ -151,15 +151,16 @@ class Likelihood:
 
     def _size_slope(self, variances: np.ndarray) -> float:
         size, total = self._size, self._counts + self._size
-        direct = polygamma(0, total) - polygamma(0, size) - self._log_scale - self.slope / total
+        digammas = polygamma(0, np.append(total, size))
+        direct = digammas[:-1] - digammas[-1] - self._log_scale - self.slope / size
         weight_change = self.weight * (1 / total + (2 * self._share - 1) / size)
         return size * (direct - variances * weight_change / 2).sum()
 
 
 def size_step(size: float, slopes: np.ndarray) -> float:
-    """A bounded Newton step in ``ln(size)``, from :meth:`Likelihood.size_slopes` and the prior."""
+    """The change in ``ln(size)`` of a bounded Newton step on ``1 / size``, in which the slope is nearly linear."""
     here, beyond = slopes + (_SIZE_PRIOR_RATE / np.sqrt(size * np.exp([0, _SIZE_PROBE])) - 1) / 2
-    return here / max((here - beyond) / _SIZE_PROBE, abs(here), 1e-12)
+    return -math.log1p(-np.clip(here / max((here - beyond) / _SIZE_PROBE, 1e-12), -3, 0.8))
 
 
 def posterior_mode(
@@ -170,6 +171,7 @@ def posterior_mode(
     precision: np.ndarray,
     effects: np.ndarray | None = None,
     steps: int = MAX_ITERATIONS,
+    tolerance: float = 1e-6,
 ) -> tuple[np.ndarray, np.ndarray, bool]:
     """Newton's method with step halving. Returns the effects, the inverse curvature and whether it converged."""
     if effects is None:
@@ -187,7 +189,7 @@ def posterior_mode(
                 break
             step /= 2
         effects = effects + step
-        if np.abs(step).max() < 1e-6:
+        if np.abs(step).max() < tolerance:
             return effects, covariance, True
     return effects, covariance, False
 
@@ -204,14 +206,15 @@ def fit_posterior(design: Design, counts: np.ndarray, offsets: np.ndarray, prior
     """Alternate a Newton step on the effects with updates of the standard deviations and the size."""
     effects, size = None, START_SIZE
     for _ in range(MAX_ITERATIONS):
-        steps = 1 if effects is not None else 3
+        steps = 1 if effects is not None else 2
         effects, covariance, _ = posterior_mode(design, counts, offsets, size, prior.precision(), effects, steps)
         likelihood = Likelihood(counts, offsets + design.predict(effects), size)
         step = size_step(size, likelihood.size_slopes(design.variances(covariance)))
         size *= math.exp(step)
         if settled := max(prior.learn(effects, covariance), abs(step)) < HYPER_TOLERANCE:
             break
-    effects, covariance, converged = posterior_mode(design, counts, offsets, size, prior.precision(), effects)
+    precision = prior.precision()
+    effects, covariance, converged = posterior_mode(design, counts, offsets, size, precision, effects, tolerance=1e-3)
     # The posterior is skewed, so its mean lies a little off its mode.
     skew = Likelihood(counts, offsets + design.predict(effects), size).third_derivative()
     effects = effects + covariance @ design.totals(skew * design.variances(covariance) / 2)

@@ -23,6 +23,11 @@ class TableSpec:
     date_column: str | None = None
     grain: str = "year"
 
+    @classmethod
+    def of(cls, rows: DataFrame, comment: str) -> TableSpec:
+        """A table without a key that has a frame's columns."""
+        return cls(comment, {name: (kind, "") for name, kind in rows.dtypes}, key=())
+
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly this table's columns and types."""
         return conform_columns(rows, {name: kind for name, (kind, _) in self.columns.items()})

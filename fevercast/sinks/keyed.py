@@ -26,7 +26,7 @@ log = logging.getLogger(__name__)
 # A partition is named <period>-<load>, for example 20230101-5f0c2a9d7b314e68.
 _PART = "part"
 _PART_LITERAL = re.compile(r"'(\w+-\w+)'")
-_UNDATED = "undated"
+_UNDATED, _NO_ROWS = "undated", "empty"
 
 
 @dataclass(frozen=True)
@@ -64,6 +64,10 @@ class KeyedTable:
             raise ValueError(f"{self.name} exists but was not created as a keyed table")
         return set(_PART_LITERAL.findall(details["View Text"]))
 
+    def append(self, batch: DataFrame) -> Load:
+        """Add all rows without looking at the stored keys."""
+        return self._commit(self.spec.conform(batch), self.parts())
+
     def insert_new(self, batch: DataFrame, on_conflict: str = "skip") -> Load:
         """Add the rows whose key isn't stored. With ``on_conflict="error"``, a stored key refuses the whole batch."""
         if on_conflict not in ("skip", "error"):
@@ -147,6 +151,13 @@ class KeyedTable:
                 for part in sorted(load.parts)
             ]
             self._spark.sql(f"ALTER TABLE {self.name}_parts ADD {' '.join(added)}")
-            self._spark.sql(f"ALTER VIEW {self.name} AS {self._view_of(kept | load.parts)}")
+        # A load without rows lists a partition that doesn't exist, so that its label is on record until the next load.
+        current = {part for part in kept if not part.startswith(_NO_ROWS)} | (load.parts or {f"{_NO_ROWS}-{load_id}"})
+        self._spark.sql(f"ALTER VIEW {self.name} AS {self._view_of(current)}")
         log.info("Wrote %d rows to %s", load.rows, self.name)
         return load
+
+
+def append_rows(warehouse: Warehouse, rows: DataFrame, name: str, comment: str = "") -> int:
+    """Append a frame to a table without a key, creating the table from its schema if absent; return the row count."""
+    return KeyedTable(warehouse, name, TableSpec.of(rows, comment)).append(rows).rows

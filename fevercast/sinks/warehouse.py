@@ -95,10 +95,8 @@ class Warehouse:
         pointed there only once they are complete and hold no ``unique`` key twice. Until then readers see the previous
         content, whose files are left in place.
         """
-        if isinstance(about, str):
-            spec = TableSpec(about, {column: (kind, "") for column, kind in rows.dtypes}, tuple(unique))
-        else:
-            spec, rows = about, about.conform(rows)
+        spec = TableSpec.of(rows, about) if isinstance(about, str) else about
+        rows = spec.conform(rows)
         replacing = self.exists(name)
         if replacing:
             self.require_columns(name, spec)
