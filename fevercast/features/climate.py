@@ -7,7 +7,7 @@ applied before any window, so a feature has no warm-up from earlier data. NaN co
 from __future__ import annotations
 
 import operator
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from fevercast.functions.dates import ALL_TIME, Period, iso_year, week_start
 from fevercast.functions.values import nan_to_null, zero_if_null
 from fevercast.operators.frames import stack
-from fevercast.operators.series import along, lag_or_zero, mean_centred, rolling_mean, rolling_sum
+from fevercast.operators.series import along, by_series, lag_or_zero, mean_centred, rolling_mean, rolling_sum
 
 WEEKDAY_RAIN = ("rain_mon", "rain_tue", "rain_wed", "rain_thu", "rain_fri", "rain_sat", "rain_sun")
 
@@ -62,18 +62,15 @@ def weekly_dry_days(rainfall: DataFrame, period: Period = ALL_TIME, keys: Sequen
     return weeks.select(*keys, "week_start", days_with_rows().alias("days"), dry_day_count().alias("dry_days"))
 
 
-def centred_heat(temperature: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:
-    """The weekly mean of the daily maxima as ``heat``, centred on the whole period, test weeks included."""
-    weeks = weekly_mean(temperature, "dbt_max", period, keys)
-    return weeks.select(*keys, "week_start", mean_centred("dbt_max", keys).alias("heat"))
-
-
 def rolled_heat(
     temperature: DataFrame, period: Period, keys: Sequence[str] = (), window: int = 12, lag: int = 0
 ) -> DataFrame:
-    """Centred heat, averaged over ``window`` weeks and lagged, as ``max_t_scale_<window>_wk_avg_<lag>``."""
+    """The weekly mean of the daily maxima, centred, averaged and lagged, as ``max_t_scale_<window>_wk_avg_<lag>``.
+
+    The centre is the mean over the whole period, test weeks included.
+    """
     feature = lag_or_zero(rolling_mean("heat", along(keys), window), along(keys), lag)
-    weeks = centred_heat(temperature, period, keys)
+    weeks = weekly_mean(temperature, "dbt_max", period, keys).withColumn("heat", mean_centred("dbt_max", keys))
     return weeks.select(*keys, "week_start", feature.alias(f"max_t_scale_{window}_wk_avg_{lag}"))
 
 
@@ -121,8 +118,9 @@ def window_lag_grid(
     """Heat and dry days for every window and lag, one row each. The readings are reduced and sorted only once."""
     order = along(keys)
 
-    def grid(weeks: DataFrame, feature: str, roll) -> DataFrame:
-        rolled = weeks.withColumns({f"rolled_{window}": roll(feature, order, window) for window in windows})
+    def grid(weeks: DataFrame, feature: str, value: Column, roll: Callable) -> DataFrame:
+        values = by_series(weeks, keys).withColumn("value", value)
+        rolled = values.withColumns({f"rolled_{window}": roll("value", order, window) for window in windows})
         variants = [
             F.struct(
                 F.lit(feature).alias("feature"),
@@ -137,7 +135,7 @@ def window_lag_grid(
 
     return stack(
         [
-            grid(centred_heat(temperature, period, keys), "heat", rolling_mean),
-            grid(weekly_dry_days(rainfall, period, keys), "dry_days", rolling_sum),
+            grid(weekly_mean(temperature, "dbt_max", period, keys), "heat", mean_centred("dbt_max", keys), rolling_mean),
+            grid(weekly_dry_days(rainfall, period, keys), "dry_days", F.col("dry_days"), rolling_sum),
         ]
     )

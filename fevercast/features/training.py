@@ -12,6 +12,7 @@ from fevercast.features.climate import in_weeks, rolled_dry_days, rolled_heat, w
 from fevercast.features.strains import days_since_switch
 from fevercast.functions.dates import Period, iso_week_key, iso_year, week_start
 from fevercast.operators.frames import stack_labelled
+from fevercast.operators.series import along
 from fevercast.sources.stored import Tables
 
 
@@ -84,9 +85,23 @@ def source_gaps(tables: Tables, period: Period) -> DataFrame:
         .groupBy("district_id", "week_start")
         .agg(*[F.bool_or(F.col("source") == table).alias(flag) for table, flag in flags.items()])
     )
-    calendar = reported.select("district_id").distinct().withColumn("week_start", F.explode(period.mondays()))
+    # Each reported week brings along the unreported weeks up to the next one; the first also those before it.
+    first_monday, last_monday = period.first_and_last_week()
+    order = along(["district_id"], "reported_week")
+    stretches = reported.withColumnRenamed("week_start", "reported_week").withColumns(
+        {
+            "first": F.when(F.row_number().over(order) == 1, first_monday).otherwise(F.col("reported_week")),
+            "last": F.coalesce(F.date_sub(F.lead("reported_week").over(order), 7), last_monday),
+        }
+    )
+    calendar = (
+        stretches.where("first <= last")
+        .withColumn("days_on", F.explode(F.sequence(F.lit(0), F.datediff("last", "first"), F.lit(7))))
+        .withColumn("week_start", F.date_add("first", "days_on"))
+        .withColumns({flag: F.col(flag) & (F.col("week_start") == F.col("reported_week")) for flag in flags.values()})
+    )
     sea_weeks = in_weeks(tables.read("sea_surface"), period).groupBy("week_start").agg(F.lit(True).alias("has_sea"))
-    weeks = join_weekly(calendar, [reported, sea_weeks], ["district_id"])
+    weeks = join_weekly(calendar, [sea_weeks], ["district_id"])
     weeks = join_population(weeks, tables.read("district_population"), ["district_id"])
 
     all_flags = [*flags.values(), "has_sea", "has_population"]

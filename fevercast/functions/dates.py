@@ -41,12 +41,11 @@ class Period:
             inside &= year_week < year_week_of(F.lit(self.end))
         return inside
 
-    def mondays(self) -> Column:
-        """An array with the Monday of every week that has a day in this closed period."""
+    def first_and_last_week(self) -> tuple[Column, Column]:
+        """The Mondays of the first and the last week that have a day in this period."""
         if not (self.start and self.end):
-            raise ValueError("An open period has no list of weeks")
-        first, last = F.lit(self.start), F.lit(self.end - timedelta(days=1))
-        return F.sequence(week_start(first), week_start(last), F.expr("INTERVAL 7 DAYS"))
+            raise ValueError("An open period has no first or no last week")
+        return week_start(F.lit(self.start)), week_start(F.lit(self.end - timedelta(days=1)))
 
 
 ALL_TIME = Period()

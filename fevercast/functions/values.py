@@ -35,8 +35,9 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 
 
 def numbers_where(conditions: Mapping[int, Column]) -> Column:
-    """An array of the numbers whose condition is true, in the order given."""
-    return F.array_compact(F.array(*[F.when(condition, number) for number, condition in conditions.items()]))
+    """An array of the non-negative numbers whose condition is true, in the order given."""
+    candidates = [F.when(condition, number).otherwise(-1) for number, condition in conditions.items()]
+    return F.array_remove(F.array(*candidates), -1)
 
 
 def log_exposure(population: Column | str, per: float = 100_000) -> Column:

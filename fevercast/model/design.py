@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fevercast.functions.dates import year_week_of
 from fevercast.functions.values import log_exposure, nan_to_null
 from fevercast.model.experiment import Experiment, Term
-from fevercast.runtime import task_count
+from fevercast.operators.series import by_series
 
 TRAIN, TEST, OUTSIDE = "train", "test", "outside"
 
@@ -86,10 +86,7 @@ def model_rows(dataset: DataFrame, experiment: Experiment, train_only: bool = Fa
     and their levels. Bins span all of a series' weeks, so they don't depend on which targets are known.
     """
     keys = experiment.series_keys
-    weeks = distinct_weeks(dataset, keys)
-    if keys:
-        # This one shuffle serves the windows here and the fit that follows.
-        weeks = weeks.repartition(task_count(dataset.sparkSession), *keys)
+    weeks = by_series(distinct_weeks(dataset, keys), keys)
     binned = with_bin_medians(with_levels(weeks, experiment.terms, keys), experiment.features, keys)
     target = F.col(experiment.target)
     return (

@@ -65,7 +65,7 @@ class _Series:
         """Where a term's levels lie on its axis: bins at their medians, other levels at their values."""
         if not term.bins:
             return levels
-        medians = dict(zip(self.numbers(f"{term.name}_level"), self.numbers(f"{term.name}_median")))
+        medians = dict(zip(self.numbers(f"{term.name}_level").tolist(), self.numbers(f"{term.name}_median").tolist()))
         return np.array([medians[level] for level in levels])
 
     def fit(self) -> tuple[dict, Posterior | None]:

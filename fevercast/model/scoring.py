@@ -2,24 +2,47 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Sequence
-from functools import reduce
 from statistics import NormalDist
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fevercast.functions.values import zero_if_null
 from fevercast.model.design import bin_number, distinct_weeks, feature_value, offset
-from fevercast.model.experiment import INDEPENDENT, Experiment
-from fevercast.operators.frames import with_parsed
+from fevercast.model.experiment import INDEPENDENT, Experiment, Term
+from fevercast.operators.frames import with_computed
 
 BAND_SDS = NormalDist().inv_cdf(0.975)
 
 
-def _covariance_sql(later_slot: str, earlier_slot: str) -> str:
-    """The entry of a stored lower triangle."""
-    return f"get(covariance, int({later_slot} * ({later_slot} + 1) div 2) + {earlier_slot})"
+def _row_start(slot: str) -> Column:
+    """Where a slot's row begins in a stored lower triangle."""
+    return F.shiftright(F.col(slot) * (F.col(slot) + 1), 1)
+
+
+def _with_term(weeks: DataFrame, term: Term, place: int) -> DataFrame:
+    """Look up one term's slot, and add its effect, variance and covariances with earlier terms to the running sums."""
+    stored, level, slot = F.col("stored"), feature_value(term), f"slot_{place}"
+    if term.bins:
+        level = bin_number(level, stored["low"], stored["high"], term.bins)
+    elif term.model != INDEPENDENT:
+        level = F.when(level.isNotNull(), F.least(F.greatest(level, stored["low"]), stored["high"]))
+    earlier = ["0", *[f"slot_{other}" for other in range(place)]]
+    covariances = " + ".join(f"coalesce(get(covariance, row_start + {other}), 0)" for other in earlier)
+    if_unseen = F.when(feature_value(term).isNotNull(), stored["sd"] ** 2).otherwise(0)
+    variance = F.coalesce(F.expr(f"get(covariance, row_start + {slot}) + 2 * ({covariances})"), if_unseen)
+    located = (
+        weeks.withColumn("stored", F.get("terms", place))
+        .withColumn(slot, F.try_element_at(stored["slots"], level.cast("int")))
+        .withColumn("row_start", _row_start(slot))
+    )
+    # As one expression, all the terms would become a Java method too long for the JVM to compile.
+    return with_computed(
+        located,
+        log_mean=F.col("log_mean") + zero_if_null(F.get("estimates", slot), "double"),
+        log_variance=F.col("log_variance") + variance,
+    )
 
 
 def score(dataset: DataFrame, models: DataFrame, experiment: Experiment) -> DataFrame:
@@ -28,40 +51,19 @@ def score(dataset: DataFrame, models: DataFrame, experiment: Experiment) -> Data
     The weeks need not be those that were fitted. Features are binned by the stored ranges, and a level that the fit
     never saw, such as a new year, has effect 0 and its term's prior variance. Without a model the columns are null.
     """
-    slots, unseen = {"slot_0": F.lit(0)}, []
-    for place, term in enumerate(experiment.terms):
-        stored, level = F.get("terms", place), feature_value(term)
-        if term.bins:
-            level = bin_number(level, stored["low"], stored["high"], term.bins)
-        elif term.model != INDEPENDENT:
-            level = F.when(level.isNotNull(), F.least(F.greatest(level, stored["low"]), stored["high"]))
-        slot = f"slot_{place + 1}"
-        slots[slot] = F.try_element_at(stored["slots"], level.cast("int"))
-        is_new = feature_value(term).isNotNull() & F.col(slot).isNull()
-        unseen.append(F.when(is_new, stored["sd"] ** 2).otherwise(0))
-
-    names = list(slots)
-    effects = [f"coalesce(get(effects, {slot}).effect, 0)" for slot in names]
-    variances = [
-        f"{1 if earlier == later else 2} * coalesce({_covariance_sql(later, earlier)}, 0)"
-        for place, later in enumerate(names)
-        for earlier in names[: place + 1]
-    ]
-    has_model = F.col("nb_size").isNotNull()
-
+    model_key = ["experiment", *experiment.series_keys]
     weeks = distinct_weeks(dataset, experiment.series_keys).where(offset(experiment).isNotNull())
     # Matching on the experiment's name as well keeps this an equi-join when there are no series keys.
-    named = with_parsed(weeks, experiment=F.lit(experiment.name))
-    return (
-        named.join(models.hint("merge"), ["experiment", *experiment.series_keys], "left")
-        .withColumns(slots)
-        .select(
-            *weeks.columns,
-            "nb_size",
-            F.when(has_model, offset(experiment) + F.expr(" + ".join(effects))).alias("log_mean"),
-            F.when(has_model, reduce(operator.add, unseen, F.expr(" + ".join(variances)))).alias("log_variance"),
-        )
+    named = with_computed(weeks, experiment=F.lit(experiment.name))
+    needed = models.select(*model_key, "nb_size", "terms", "covariance", F.col("effects.effect").alias("estimates"))
+    scored = with_computed(
+        named.join(needed.hint("merge"), model_key, "left"),
+        log_mean=offset(experiment) + F.get("estimates", 0),
+        log_variance=F.get("covariance", 0),
     )
+    for place, term in enumerate(experiment.terms):
+        scored = _with_term(scored, term, place)
+    return scored.select(*weeks.columns, "nb_size", "log_mean", "log_variance")
 
 
 def with_bands(scored: DataFrame) -> DataFrame:
@@ -85,7 +87,8 @@ def term_correlations(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     The stored matrix, whose size the terms fix, is reduced in the task that reads it.
     """
     other = F.get("effects", "other_slot")
-    correlation = F.expr(_covariance_sql("slot", "other_slot")) / (F.col("this.effect_sd") * other["effect_sd"])
+    covariance = F.get("covariance", _row_start("slot") + F.col("other_slot"))
+    correlation = covariance / (F.col("this.effect_sd") * other["effect_sd"])
     entries = (
         models.select(*keys, "effects", "covariance", F.posexplode("effects").alias("slot", "this"))
         .withColumn("other_slot", F.explode(F.sequence(F.lit(0), F.col("slot"))))

@@ -27,7 +27,7 @@ def conform_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     )
 
 
-def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
+def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row, however it is filtered later.
 
     Spark pushes a filter through a projection by copying the projected expressions into it, which repeats a chain of

@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from fevercast.runtime import staged
+
 SALT_BUCKETS = 1024
 
 
@@ -70,6 +72,11 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
     return _match_keys(rows, other, key, "left_anti")
 
 
+def keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct keys, staged. Knowing their true size, Spark broadcasts few keys rather than shuffle a large table."""
+    return staged(rows.select(*key).distinct())
+
+
 def require_unique_key(rows: DataFrame, key: Sequence[str]) -> None:
     """Raise :class:`KeyViolation`, with a few examples, if a key is null or repeated."""
     incomplete = reduce(operator.or_, [F.col(name).isNull() for name in key])

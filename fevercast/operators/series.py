@@ -11,6 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from fevercast.runtime import task_count
+
+
+def by_series(weeks: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Gather each series in one of many tasks, for heavy work per row. Windows by series then shuffle no more."""
+    return weeks.repartition(task_count(weeks.sparkSession), *keys) if keys else weeks
+
 
 def along(keys: Sequence[str | Column], time: str = "week_start") -> WindowSpec:
     """Each series in time order. Without keys the frame is a single series."""

@@ -14,7 +14,7 @@ from fevercast.functions.codes import cluster_number
 from fevercast.functions.parsing import file_name, is_number_list, parse_digits, parse_number_list, parse_whole_number
 from fevercast.functions.values import first_label
 from fevercast.operators.frames import local_frame
-from fevercast.operators.keys import first_per_key, last_per_key, require_unique_key, with_keys_of
+from fevercast.operators.keys import first_per_key, keys_of, last_per_key, require_unique_key, with_keys_of
 from fevercast.runtime import cached, run_together
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
@@ -142,7 +142,7 @@ def merge_case_reports(warehouse: Warehouse, reports: DataFrame, table: str = "c
         lambda: quarantine(parsed, warehouse, table, REJECTED_REPORTS),
     )
     cases = last_per_key(history.read(), ["case_id"], REPORT_ORDER, F.count("*").alias("reports"))
-    current.upsert(with_keys_of(cases, reports.select("case_id").distinct(), ["case_id"]))
+    current.upsert(with_keys_of(cases, keys_of(reports, ["case_id"]), ["case_id"]))
     return LoadReport(current.name, load.rows, load.skipped, rejected_rows)
 
 

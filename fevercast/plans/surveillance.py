@@ -13,6 +13,7 @@ from fevercast.features.training import with_week_key
 from fevercast.functions.codes import SEROTYPES, cluster_number, lists_serotype
 from fevercast.functions.values import numbers_where
 from fevercast.model.dispersion import with_dispersion
+from fevercast.operators.series import by_series
 from fevercast.sources.stored import read_table
 
 DISTRICT = ("district_id",)
@@ -39,7 +40,8 @@ def incidence(strain_weeks: DataFrame, population: DataFrame) -> DataFrame:
 def dispersion_by_year(strain_weeks: DataFrame) -> DataFrame:
     """Per district and ISO year, the negative-binomial size that best explains its up to 53 weekly counts."""
     weeks = with_week_key(weekly_cases(strain_weeks.where(F.col("cases_total") >= 0), keys=DISTRICT), DISTRICT)
-    years = weeks.groupBy(*DISTRICT, "iso_year").agg(
+    district_year = [*DISTRICT, "iso_year"]
+    years = by_series(weeks, district_year).groupBy(*district_year).agg(
         F.count("*").cast("int").alias("n_weeks"),
         F.avg("cases").alias("mean_cases"),
         F.collect_list("cases").alias("counts"),

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.functions.values import first_label
-from fevercast.operators.frames import stack, with_parsed
+from fevercast.operators.frames import stack, with_computed
 from fevercast.operators.keys import first_per_key, repeated_rows
 from fevercast.operators.lines import file_summaries, without_second_header
+from fevercast.runtime import staged
 from fevercast.sinks.quarantine import accepted, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
@@ -31,7 +32,8 @@ def readings_of_2022(lines: DataFrame, feed: weather.Feed) -> DataFrame:
 
 def repeated_rain_lines(lines: DataFrame) -> DataFrame:
     """Every loadable rain line whose station-day was delivered more than once, and whether the load keeps it."""
-    readings = accepted(weather.checked_readings(lines, RAIN)).select(*PRECEDENCE, *STATION_DAY, "rainfall_amt_total")
+    loadable = accepted(weather.checked_readings(lines, RAIN))
+    readings = staged(loadable.select(*PRECEDENCE, *STATION_DAY, "rainfall_amt_total"))
     rank, amount = F.struct(*PRECEDENCE), F.struct("rainfall_amt_total")
     repeats = repeated_rows(
         readings, STATION_DAY, LINE_ID, best=(F.min, rank), lowest=(F.min, amount), highest=(F.max, amount)
@@ -50,7 +52,7 @@ def header_variants(lines: DataFrame) -> DataFrame:
     """The distinct normalised headers of the weekly files, with the names that no known spelling covers."""
     kind = first_label({feed.name: feed.layout([WEEKLY]).isNotNull() for feed in weather.FEEDS})
     candidates = file_summaries(lines.where(weather.ANY_WEEKLY.may_own([WEEKLY])))
-    files = with_parsed(candidates, kind=kind, names=weather.header_names(F.col("header_text"))).dropna(subset="kind")
+    files = with_computed(candidates, kind=kind, names=weather.header_names(F.col("header_text"))).dropna(subset="kind")
     variants = files.groupBy("kind", F.array_join("names", ",").alias("header")).agg(
         F.count("*").alias("files"), F.sum("data_lines").alias("data_lines"), F.min("names").alias("names")
     )
@@ -66,7 +68,7 @@ def header_variants(lines: DataFrame) -> DataFrame:
 def date_resolution(lines: DataFrame) -> DataFrame:
     """Per weekly file, how many dates were read day-first, month-first or not at all, and how many were ambiguous."""
     dates = weather.weather_readings(lines, weather.ANY_WEEKLY, [WEEKLY]).select(*LINE_ID, "day_first", "month_first")
-    files = with_parsed(lines.select("file_path").distinct(), layout=weather.ANY_WEEKLY.layout([WEEKLY])).dropna()
+    files = with_computed(lines.select("file_path").distinct(), layout=weather.ANY_WEEKLY.layout([WEEKLY])).dropna()
     day_first, month_first = F.col("day_first"), F.col("month_first")
     return (
         stack([dates, files])

@@ -18,10 +18,14 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column expression costs more than building the expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_WORTH_SPREADING, _SMALLEST_SPLIT = 1 << 18, 1 << 22
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
@@ -58,6 +62,12 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{unique_id()}"
 
 
+def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """The Hadoop file system that holds a path, and the path as it takes it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
+
+
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor."""
     folder = scratch_folder(rows.sparkSession, "stage")
@@ -83,6 +93,16 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def spread(rows: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores before costly work on each row.
+
+    Spark scans a few compressed megabytes in one task. Larger inputs are split well enough, and aren't shuffled.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    return rows.repartition(cores) if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT else rows
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order.
 

@@ -10,15 +10,15 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fevercast.runtime import file_system
 from fevercast.sources.csv import CSV_FORMAT
 
 _EDITIONS = "edition-" + "[0-9]" * 6
 
 
 def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    matches = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
-    return sorted(match.getPath().toString() for match in matches)
+    files, glob = file_system(spark, pattern)
+    return sorted(match.getPath().toString() for match in files.globStatus(glob) or [])
 
 
 def export_csv(rows: DataFrame, folder: str | os.PathLike) -> str:

@@ -15,7 +15,8 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from fevercast.functions.dates import time_grain
+from fevercast.functions.dates import time_grain, year_month_code
+from fevercast.functions.values import zero_if_null
 from fevercast.operators.keys import KeyViolation, with_keys_of, without_keys_of
 from fevercast.runtime import cached, unique_id
 from fevercast.schemas import TableSpec
@@ -23,10 +24,10 @@ from fevercast.sinks.warehouse import Warehouse, sql_text
 
 log = logging.getLogger(__name__)
 
-# A partition is named <period>-<load>, for example 20230101-5f0c2a9d7b314e68.
+# A partition is named <period>-<load>, for example 20230101-5f0c2a9d7b314e68. Undated rows are in period 0.
 _PART = "part"
 _PART_LITERAL = re.compile(r"'(\w+-\w+)'")
-_UNDATED, _NO_ROWS = "undated", "empty"
+_NO_ROWS = "empty"
 
 
 @dataclass(frozen=True)
@@ -112,15 +113,13 @@ class KeyedTable:
 
     def _period(self) -> Column:
         if not self.spec.date_column:
-            return F.lit(_UNDATED)
+            return F.lit(0)
         first_day = time_grain(self.spec.date_column, self.spec.grain)
-        return F.coalesce(F.replace(first_day.cast("string"), F.lit("-")), F.lit(_UNDATED))
+        return zero_if_null(year_month_code(first_day) * 100 + F.day(first_day), "int")
 
     def _sharing_period(self, rows: DataFrame, parts: set[str]) -> set[str]:
         """The partitions of the periods that occur in ``rows``. The calendar bounds what is collected."""
-        if not self.spec.date_column:
-            return parts
-        periods = set(rows.agg(F.collect_set(self._period())).first()[0])
+        periods = {str(period) for (period,) in rows.select(self._period()).distinct().collect()}
         return {part for part in parts if part.partition("-")[0] in periods}
 
     def _holding(self, batch: DataFrame, parts: set[str]) -> set[str]:
@@ -134,22 +133,19 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kept: set[str], label: str | None = None) -> Load:
         load_id = f"{label}_{unique_id()}" if label else unique_id()
         folder, written = f"{self._folder}/{load_id}", Observation()
-        order = [self.spec.date_column, *self.spec.key] if self.spec.date_column else self.spec.key
         (
-            rows.withColumn(_PART, F.concat(self._period(), F.lit(f"-{load_id}")))
+            rows.withColumn("period", self._period())
             # Rebalancing gathers a period's rows into few files, and splits a period that is too large for one task.
-            .hint("rebalance", _PART)
-            .observe(written, F.count("*").alias("rows"), F.collect_set(_PART).alias("parts"))
-            .sortWithinPartitions(_PART, *order)
-            .write.partitionBy(_PART)
+            .hint("rebalance", *(["period"] if self.spec.date_column else []))
+            .observe(written, F.count("*").alias("rows"), F.collect_set("period").alias("periods"))
+            .sortWithinPartitions("period", *([self.spec.date_column] if self.spec.date_column else self.spec.key))
+            .write.partitionBy("period")
             .parquet(folder)
         )
-        load = Load(written.get["rows"], frozenset(written.get["parts"]))
-        if load.parts:
-            added = [
-                f"PARTITION ({_PART} = {sql_text(part)}) LOCATION {sql_text(f'{folder}/{_PART}={part}')}"
-                for part in sorted(load.parts)
-            ]
+        locations = {f"{period}-{load_id}": f"{folder}/period={period}" for period in written.get["periods"]}
+        load = Load(written.get["rows"], frozenset(locations))
+        if locations:
+            added = [f"PARTITION ({_PART} = '{part}') LOCATION {sql_text(path)}" for part, path in locations.items()]
             self._spark.sql(f"ALTER TABLE {self.name}_parts ADD {' '.join(added)}")
         # A load without rows lists a partition that doesn't exist, so that its label is on record until the next load.
         current = {part for part in kept if not part.startswith(_NO_ROWS)} | (load.parts or {f"{_NO_ROWS}-{load_id}"})

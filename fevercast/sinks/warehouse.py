@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.operators.keys import require_unique_key
-from fevercast.runtime import scratch_folder, unique_id
+from fevercast.runtime import file_system, scratch_folder, unique_id
 from fevercast.schemas import TableSpec
 
 log = logging.getLogger(__name__)
@@ -76,6 +76,8 @@ class Warehouse:
         table = self.qualified(name)
         if "." in name:
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {table.partition('.')[0]}")
+        files, path = file_system(self.spark, folder)
+        files.mkdirs(path)
         partitioning = f"PARTITIONED BY ({partitioned_by})" if partitioned_by else ""
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({sql_columns(spec.columns)}) USING parquet {partitioning} "

@@ -1,6 +1,7 @@
 """The attribute tables (dBASE III, Latin-1) of map layers. Geometry files aren't needed and aren't opened.
 
-The format is a header followed by fixed-width records, so it is read entirely with column expressions.
+The format is a header followed by fixed-width records, so it is read entirely with column expressions. A file is
+cut into runs of records that are dealt out to the tasks, so a very large layer is parsed in parallel too.
 """
 
 from __future__ import annotations
@@ -11,6 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fevercast.functions.parsing import parse_compact_date, parse_iso_date, trimmed_or_null
+from fevercast.runtime import task_count
+
+RUN_RECORDS = 2048
 
 # The first byte of a file: dBASE III, IV and V, Visual FoxPro, and the variants that announce a memo file.
 _VERSIONS = (0x03, 0x04, 0x05, 0x30, 0x83, 0x8B, 0xF5)
@@ -65,22 +69,28 @@ def read_layers(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
     ``fields`` maps attribute names to output names. Values are texts without their padding, and null if blank or
     absent; ``record`` is the raw record. An unreadable file gives one row that holds only a ``reason``.
     """
-    body = _text_at(F.col("header_size"), F.col("record_count") * F.col("record_size"))
-    records = F.regexp_extract_all(body, F.format_string("(?s)(.{%d})", "record_size"))
     readable = F.col("reason").isNull()
-    layers = _with_header(files).select(
-        "file_path",
-        "reason",
-        *[_field_span(attribute).alias(name) for attribute, name in fields.items()],
-        F.when(readable, records).otherwise(F.array(F.lit(""))).alias("records"),
+    body = _text_at(F.col("header_size"), F.col("record_count") * F.col("record_size"))
+
+    def pieces(text: Column, records: int) -> Column:
+        pattern = F.format_string("(?s)(.{1,%d})", F.col("record_size") * records)
+        return F.posexplode(F.when(readable, F.regexp_extract_all(text, pattern)).otherwise(F.array(F.lit(""))))
+
+    per_file = ["file_path", "reason", "record_size", *fields.values()]
+    layers = _with_header(files)
+    exploded = (
+        layers.withColumns({name: _field_span(attribute) for attribute, name in fields.items()})
+        .select(*per_file, pieces(body, RUN_RECORDS).alias("run_no", "run"))
+        .repartition(task_count(files.sparkSession), "file_path", "run_no")
+        .select(*per_file, "run_no", pieces(F.col("run"), 1).alias("place", "record"))
+        .withColumn("record_no", F.when(readable, F.col("run_no") * RUN_RECORDS + F.col("place") + 1))
     )
-    exploded = layers.select("file_path", "reason", *fields.values(), F.posexplode("records").alias("index", "record"))
     values = [
         trimmed_or_null(F.substring("record", F.col(f"{name}.start"), F.col(f"{name}.width"))).alias(name)
         for name in fields.values()
     ]
     live = exploded.where(~F.col("record").startswith(_DELETED))
-    return live.select("file_path", F.when(readable, F.col("index") + 1).alias("record_no"), *values, "record", "reason")
+    return live.select("file_path", "record_no", *values, "record", "reason")
 
 
 def attribute_date(text: Column) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fevercast.functions import parsing
 from fevercast.functions.values import first_label
-from fevercast.operators.frames import with_parsed
+from fevercast.operators.frames import with_computed
 from fevercast.operators.lines import block_headers, data_lines
 from fevercast.sources.files import LINE_ID, Delivery, read_lines
 
@@ -139,7 +139,7 @@ def _file_plans(lines: DataFrame, feed: Feed, layouts: Sequence[str], fields: Se
     range_start, range_end = parsing.date_range_in(parsing.file_name("file_path"))
     positions = {f"{field}_cell": F.array_position("cell_fields", field).cast("int") - 1 for field in fields}
     return (
-        with_parsed(block_headers(lines), layout=feed.layout(layouts))
+        with_computed(block_headers(lines), layout=feed.layout(layouts))
         .where(F.col("layout").isNotNull())
         .withColumns({"cell_fields": cell_fields, "range_start": range_start, "range_end": range_end})
         .withColumns({**positions, "layout_rank": F.array_position(F.lit(list(LAYOUTS)), F.col("layout"))})
@@ -173,7 +173,7 @@ def weather_readings(lines: DataFrame, feed: Feed, layouts: Sequence[str] = LAYO
         .when(F.col("layout") == SPLIT_DATE, parsing.date_from_parts(*map(F.col, DATE_PARTS)))
         .otherwise(parsing.resolve_ambiguous_date(day_first, month_first, *file_range))
     )
-    return with_parsed(dated, station_id=F.col("station_id"), obs_date=obs_date).select(
+    return with_computed(dated, station_id=F.col("station_id"), obs_date=obs_date).select(
         *lines.columns,
         "layout",
         "layout_rank",
@@ -185,13 +185,14 @@ def weather_readings(lines: DataFrame, feed: Feed, layouts: Sequence[str] = LAYO
 
 
 def with_rejection(readings: DataFrame, need_station: bool = True, station_length: int | None = None) -> DataFrame:
-    """Add ``reason``, which says why a reading can't be loaded and is null if it can."""
+    """Add ``reason``, which says why a reading can't be loaded. Good readings have none, and shed their raw text."""
     rules = {"no valid date": F.col("obs_date").isNull()}
     if need_station:
         rules["no station"] = F.col("station_id").isNull()
     if station_length:
         rules[f"station over {station_length} characters"] = F.length("station_id") > station_length
-    return readings.withColumn("reason", first_label(rules))
+    judged = readings.drop("day_first", "month_first").withColumn("reason", first_label(rules))
+    return judged.withColumn("line_text", F.when(F.col("reason").isNotNull(), F.col("line_text")))
 
 
 def checked_readings(lines: DataFrame, feed: Feed, layouts: Sequence[str] = LAYOUTS) -> DataFrame:

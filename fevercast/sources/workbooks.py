@@ -43,7 +43,9 @@ def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTre
 
 
 def _rich_text(item: ElementTree.Element) -> str:
-    return "".join(run.text or "" for path in ("{*}t", "{*}r/{*}t") for run in item.iterfind(path))
+    """The text of a plain or a formatted string, without any phonetic guide."""
+    namespace = item.tag[: item.tag.rfind("}") + 1]
+    return "".join(part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r")))
 
 
 def _locate(book: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
@@ -66,7 +68,9 @@ def _row_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int, Ce
     cells, column = {}, 0
     for cell in row:
         letters = cell.get("r", "").rstrip("0123456789")
-        column = sum((ord(letter) - 64) * 26**place for place, letter in enumerate(letters[::-1])) or column + 1
+        column = 0 if letters else column + 1
+        for letter in letters:
+            column = column * 26 + ord(letter) - ord("A") + 1
         kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
         if kind == "inlineStr":
             cells[column] = ("".join(map(_rich_text, cell)), None)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,7 +11,7 @@ from fevercast.features.cases import REPORT_ORDER, identified
 from fevercast.features.strains import dominant_strains, weekly_leaders
 from fevercast.functions.dates import week_start
 from fevercast.operators.frames import stack
-from fevercast.operators.keys import first_per_key, with_keys_of
+from fevercast.operators.keys import first_per_key, keys_of, with_keys_of
 from fevercast.operators.series import along
 from fevercast.runtime import cached
 from fevercast.schemas import TableSpec
@@ -80,7 +80,7 @@ CURRENT_STRAINS = TableSpec(
 
 def _earlier_reports(batch: DataFrame, known: DataFrame) -> DataFrame:
     """The batch's reports that are now the first of their case, each with the known report it ``displaces``, if any."""
-    firsts = first_per_key(with_keys_of(known, batch.select("case_id").distinct(), ["case_id"]), ["case_id"], REPORT_ORDER)
+    firsts = first_per_key(with_keys_of(known, keys_of(batch, ["case_id"]), ["case_id"]), ["case_id"], REPORT_ORDER)
     displaced = firsts.select("case_id", F.struct(*REPORT_ORDER, *DAILY_CASES.key).alias("displaces"))
     is_earlier = F.struct(*REPORT_ORDER) < F.struct(*[f"displaces.{name}" for name in REPORT_ORDER])
     candidates = first_per_key(batch, ["case_id"], REPORT_ORDER).join(displaced, "case_id", "left")
@@ -143,10 +143,16 @@ def maintain_release_status_counts(
 
 
 def _joint_leaders(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    week = WEEKLY_LEADERS.key
-    both = stored.unionByName(batch).withColumn("best", F.max("top_count").over(Window.partitionBy(*week)))
-    leaders = F.sort_array(F.array_distinct(F.flatten(F.collect_list("leaders"))))
-    return both.where("top_count = best").groupBy(*week, "top_count").agg(leaders.alias("leaders"))
+    """Per week, the leaders of whichever side has the higher count, or of both if they are level."""
+    week = list(WEEKLY_LEADERS.key)
+    both = stored.join(batch.toDF(*week, "new_count", "new_leaders"), week, "full")
+    best = F.greatest("top_count", "new_count")
+    leaders = (
+        F.when(F.col("top_count") == F.col("new_count"), F.sort_array(F.array_union("leaders", "new_leaders")))
+        .when(F.col("top_count") == best, F.col("leaders"))
+        .otherwise(F.col("new_leaders"))
+    )
+    return both.select(*week, best.alias("top_count"), leaders.alias("leaders"))
 
 
 def maintain_dominant_strains(

@@ -5,6 +5,7 @@ import pytest
 
 from fevercast.runtime import build_session
 from fevercast.sinks.warehouse import Warehouse
+from tests.irregular import irregular_tables, write_tables
 
 pytest.register_assert_rewrite("tests.support")
 
@@ -27,15 +28,27 @@ def warehouse(spark):
     return Warehouse.scratch(spark)
 
 
-@pytest.fixture(scope="session", params=["sf0.01", "odd"])
-def data_dir(request):
-    """The regular tables, and their copy with extra nulls and repeated rows."""
-    folder = Path(os.environ["TEST_DATA_DIR"]) / request.param
-    if request.param == "odd" and not folder.exists():
-        pytest.skip("the irregular copy of the tables is not installed")
+def installed(name):
+    folder = Path(os.environ["TEST_DATA_DIR"]) / name
+    if name == "odd" and not folder.exists():
+        pytest.skip("the copy of the tables with extra nulls is not installed")
     return str(folder)
 
 
 @pytest.fixture(scope="session")
 def small_dir():
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return installed("sf0.001")
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd"])
+def realistic_dir(request):
+    """The regular tables, and their copy with extra nulls and repeated rows."""
+    return installed(request.param)
+
+
+@pytest.fixture(scope="session", params=["sf0.01", "odd", "irregular"])
+def data_dir(request, spark, tmp_path_factory):
+    """The realistic tables, and generated ones that are as irregular as their keys allow."""
+    if request.param == "irregular":
+        return write_tables(spark, tmp_path_factory.mktemp("irregular"), irregular_tables(seed=1))
+    return installed(request.param)

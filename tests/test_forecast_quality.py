@@ -15,14 +15,14 @@ TEST_START, TEST_END = "2022-12-26", "2023-12-24"
 
 
 @pytest.fixture(scope="module")
-def result(spark, data_dir):
-    return cache(lambda query: query(spark, data_dir).toArrow().to_pandas(date_as_object=False))
+def result(spark, realistic_dir):
+    return cache(lambda query: query(spark, realistic_dir).toArrow().to_pandas(date_as_object=False))
 
 
 @pytest.fixture(scope="module")
-def weeks(data_dir):
+def weeks(realistic_dir):
     """The distinct input rows with a positive population, and their roles in the standard experiment."""
-    rows = duck(data_dir).sql("SELECT DISTINCT * FROM forecast_inputs WHERE population > 0").to_arrow_table()
+    rows = duck(realistic_dir).sql("SELECT DISTINCT * FROM forecast_inputs WHERE population > 0").to_arrow_table()
     rows = rows.to_pandas(date_as_object=False)
     rows["hidden"] = rows.week_date.between(TEST_START, TEST_END)
     rows["fitted"] = ~rows.hidden & (rows.cases >= 0)
@@ -190,8 +190,8 @@ def test_the_pooled_regression_is_at_the_maximum(result, weeks):
     np.testing.assert_allclose(fit.std_error, np.sqrt(covariance.diagonal()), rtol=1e-9)
 
 
-def test_yearly_sizes_are_roots_of_the_likelihoods_slope(result, data_dir):
-    counts = duck(data_dir).sql(
+def test_yearly_sizes_are_roots_of_the_likelihoods_slope(result, realistic_dir):
+    counts = duck(realistic_dir).sql(
         """SELECT district_id, iso_year, list(cases) AS counts
            FROM (SELECT district_id, isoyear(week_date) AS iso_year, week(week_date), max(cases_total) AS cases
                  FROM strain_weeks WHERE week_date IS NOT NULL AND cases_total >= 0 GROUP BY ALL)

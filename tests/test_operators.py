@@ -59,7 +59,7 @@ def test_frames_are_conformed_and_stacked_by_name(spark):
 
 
 def test_a_parsed_column_is_not_copied_into_filters(spark):
-    parsed = frames.with_parsed(spark.range(3), digest=F.md5(F.col("id").cast("string")))
+    parsed = frames.with_computed(spark.range(3), digest=F.md5(F.col("id").cast("string")))
     plan = parsed.where("digest > 'a' AND length(digest) > 1")._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("md5(") == 1
 

@@ -64,7 +64,7 @@ def test_shared_bins_have_exact_sizes_and_central_values(spark, data_dir):
     found = {(row.feature, row.bin_no): row for row in sketches.approx_pooled_bins(spark, data_dir).collect()}
     for term in builtin_experiment("short").features:
         values = rows[term.name].dropna().astype(float)
-        bins = np.ceil(term.bins * (values - values.min()) / (values.max() - values.min()) - 1e-9).clip(1)
+        bins = np.ceil(term.bins * (values - values.min()) / (values.max() - values.min()) - 1e-9).clip(1).fillna(1)
         for bin_no, own in values.groupby(bins):
             row = found.pop((term.name, bin_no))
             assert row.n_rows == len(own)
