@@ -10,9 +10,9 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from fevercast.plans import case_loads, evaluation, exchange, forecasts, sea, sites, training, weather_loads
-from fevercast.runtime import build_session
+from fevercast.runtime import build_session, staging_scope
 from fevercast.sinks.warehouse import Warehouse
-from fevercast.sources.stored import ParquetFolder
+from fevercast.sources.stored import SCHEMAS, ParquetFolder
 
 # Each argument is passed to the job's parameter of the same name.
 ARGUMENTS = {
@@ -25,6 +25,7 @@ ARGUMENTS = {
     "test_years": {"type": int, "nargs": "+", "help": "ISO years to predict"},
     "dataset": {"help": "table to export"},
     "folder": {"help": "export folder"},
+    "table": {"choices": list(SCHEMAS), "help": "stored table"},
     "--table": {"help": "target table"},
     "--tables": {"help": "read the source tables from this Parquet folder instead of the database"},
     "--keys": {"nargs": "*", "help": "series keys, in place of the experiment's"},
@@ -40,6 +41,7 @@ COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "load-sites": (sites.load_release_sites, ["delivery", "--table", "--keep-unreleased"]),
     "load-sites-strictly": (sites.load_sites_strictly, ["delivery", "--table"]),
     "load-cases": (case_loads.load_cases, ["delivery", "--table"]),
+    "import-csv": (exchange.import_csv, ["csv_path", "table"]),
     "climate-features": (training.build_climate_features, ["weather_files", "bulletins", "--table"]),
     "training-table": (training.publish_dataset, ["experiment", "--tables", "--keys"]),
     "export": (exchange.export_dataset, ["dataset", "folder"]),
@@ -77,8 +79,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     job, warehouse = arguments.pop("job"), Warehouse.open(spark, arguments.pop("database"))
     if "tables" in arguments:
         arguments["tables"] = ParquetFolder(spark, arguments["tables"])
-    result = job(warehouse, **arguments)
-    if isinstance(result, DataFrame):
-        result.show()
-    else:
-        print(result)
+    with staging_scope(spark):
+        result = job(warehouse, **arguments)
+        if isinstance(result, DataFrame):
+            result.show()
+        else:
+            print(result)

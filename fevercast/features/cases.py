@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.features.climate import in_weeks
+from fevercast.features.weeks import in_weeks, returns_in_weeks
 from fevercast.functions.codes import SEROTYPES, STRAIN_LABELS, lists_serotype
 from fevercast.functions.dates import ALL_TIME, Period
 from fevercast.operators.keys import last_per_key
@@ -26,7 +26,7 @@ def weekly_cases(
     largest total of the week. A series of several districts sums those. Without ``collapse`` all raw rows stay.
     """
     district_week = dict.fromkeys([*keys, "district_id", "week_start"])
-    rows = in_weeks(strain_weeks, period, "week_date")
+    rows = returns_in_weeks(strain_weeks, period)
     if not collapse:
         return rows.select(*keys, "week_start", F.col("cases_total").alias("cases"))
     by_district = rows.groupBy(*district_week).agg(F.max("cases_total").alias("cases"))

@@ -13,7 +13,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.functions.dates import ALL_TIME, Period, iso_year, week_start
+from fevercast.features.weeks import in_weeks
+from fevercast.functions.dates import ALL_TIME, Period, iso_year
 from fevercast.functions.values import nan_to_null, zero_if_null
 from fevercast.operators.frames import stack
 from fevercast.operators.series import along, by_series, lag_or_zero, mean_centred, rolling_mean, rolling_sum
@@ -21,11 +22,6 @@ from fevercast.operators.series import along, by_series, lag_or_zero, mean_centr
 WEEKDAY_RAIN = ("rain_mon", "rain_tue", "rain_wed", "rain_thu", "rain_fri", "rain_sat", "rain_sun")
 
 
-def in_weeks(readings: DataFrame, period: Period = ALL_TIME, date_column: str = "obs_date") -> DataFrame:
-    """The rows dated in the period, with the Monday of their week as ``week_start``."""
-    return readings.where(period.contains(date_column)).withColumn("week_start", week_start(date_column))
-
-
 def weekly_mean(readings: DataFrame, measure: str, period: Period = ALL_TIME, keys: Sequence[str] = ()) -> DataFrame:
     """A measure's mean over all the station-days of each week, which is not the mean of the stations' means."""
     return in_weeks(readings, period).groupBy(*keys, "week_start").agg(F.avg(nan_to_null(measure)).alias(measure))
@@ -133,9 +129,6 @@ def window_lag_grid(
         ]
         return rolled.withColumn("variants", F.array(*variants)).select(*keys, "week_start", F.inline("variants"))
 
-    return stack(
-        [
-            grid(weekly_mean(temperature, "dbt_max", period, keys), "heat", mean_centred("dbt_max", keys), rolling_mean),
-            grid(weekly_dry_days(rainfall, period, keys), "dry_days", F.col("dry_days"), rolling_sum),
-        ]
-    )
+    heat = grid(weekly_mean(temperature, "dbt_max", period, keys), "heat", mean_centred("dbt_max", keys), rolling_mean)
+    dry_days = grid(weekly_dry_days(rainfall, period, keys), "dry_days", F.col("dry_days"), rolling_sum)
+    return stack([heat, dry_days])

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fevercast.features.climate import in_weeks
+from fevercast.features.weeks import returns_in_weeks
 from fevercast.functions.codes import STRAIN_LABELS, is_strain_label, strain_code
 from fevercast.functions.dates import ALL_TIME, Period
 from fevercast.functions.values import numbers_where
@@ -24,7 +24,7 @@ def weekly_leaders(strain_weeks: DataFrame, period: Period = ALL_TIME, keys: Seq
     the largest count that each district gave for it, so repeats and corrections don't add up.
     """
     label, count = F.col("serotype_strain"), F.col("serotype_count")
-    counts = in_weeks(strain_weeks, period, "week_date").where(is_strain_label(label))
+    counts = returns_in_weeks(strain_weeks, period).where(is_strain_label(label))
     counts = counts.withColumn("code", strain_code(label))
     if "district_id" not in keys:
         by_district = counts.groupBy(*keys, "week_start", "code", "district_id").agg(F.max(count).alias("largest"))

@@ -8,20 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fevercast.features.cases import weekly_cases, yearly_population
-from fevercast.features.climate import in_weeks, rolled_dry_days, rolled_heat, weekly_sea_anomaly
+from fevercast.features.climate import rolled_dry_days, rolled_heat, weekly_sea_anomaly
 from fevercast.features.strains import days_since_switch
-from fevercast.functions.dates import Period, iso_week_key, iso_year, week_start
+from fevercast.features.weeks import in_weeks, with_week_key
+from fevercast.functions.dates import Period, iso_year, week_start
 from fevercast.operators.frames import stack_labelled
 from fevercast.operators.series import along
 from fevercast.sources.stored import Tables
 
 
-def with_week_key(weeks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    """A weekly frame keyed by ``iso_year`` and ``eweek`` instead of ``week_start``."""
-    values = [name for name in weeks.columns if name not in (*keys, "week_start")]
-    return weeks.select(*keys, *iso_week_key("week_start"), *values)
-
-
 def join_weekly(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
     """Left-join weekly frames to the weeks of ``spine``.
 
@@ -55,7 +50,8 @@ def training_table(
 
     Every source is reduced to one row per series and week, and rolled over its own weeks, before weeks are matched.
     Where a source lacks a week its column is null, except ``days_since_switch``, which is 0. ``extra_features`` are
-    further frames keyed by ``week_start``.
+    further frames keyed by ``week_start``. A national table needs no districts: without ``district_population`` it uses
+    the table ``population``.
     """
     strain_weeks = tables.read("strain_weeks")
     features = [
@@ -66,7 +62,8 @@ def training_table(
         weekly_cases(strain_weeks, period, keys),
     ]
     weeks = join_weekly(rolled_heat(tables.read("temperature"), period, keys), features, keys)
-    complete = join_population(weeks, tables.read("district_population"), keys).fillna({"days_since_switch": 0})
+    population = tables.read("district_population" if keys or tables.exists("district_population") else "population")
+    complete = join_population(weeks, population, keys).fillna({"days_since_switch": 0})
     return with_week_key(complete.withColumn("week_date", F.col("week_start")), keys)
 
 

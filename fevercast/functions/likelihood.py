@@ -13,7 +13,7 @@ _SHIFT = 6
 
 
 def log_gamma(x: Column) -> Column:
-    """``ln(gamma(x))`` for positive ``x``, to about 1e-9: Stirling's series at ``x + 6``, brought back by recurrence."""
+    """``ln(gamma(x))`` for positive ``x``, to about 1e-9: Stirling's series at ``x + 6``, shifted back."""
     z = x + float(_SHIFT)
     series = (1 / 12 - (1 / 360 - 1 / (1260 * z * z)) / (z * z)) / z
     rising = reduce(operator.mul, [x + float(k) for k in range(_SHIFT)])

@@ -86,6 +86,9 @@ def model_rows(dataset: DataFrame, experiment: Experiment, train_only: bool = Fa
     and their levels. Bins span all of a series' weeks, so they don't depend on which targets are known.
     """
     keys = experiment.series_keys
+    needed = [*keys, "week_date", experiment.target, experiment.exposure, *[term.name for term in experiment.terms]]
+    if absent := [name for name in needed if name not in dataset.columns]:
+        raise ValueError(f"The dataset of experiment {experiment.name} has no column named {', '.join(absent)}")
     weeks = by_series(distinct_weeks(dataset, keys), keys)
     binned = with_bin_medians(with_levels(weeks, experiment.terms, keys), experiment.features, keys)
     target = F.col(experiment.target)

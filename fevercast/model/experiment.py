@@ -119,8 +119,8 @@ def _settings(folder: Traversable, file_name: str) -> dict[str, Any]:
     return (_settings(folder, own["extends"]) if "extends" in own else {}) | own
 
 
-def _day(value: date | str) -> date:
-    return datetime.fromisoformat(str(value)).date()
+def _period(entry: Mapping[str, date | str]) -> Period:
+    return Period(*[datetime.fromisoformat(str(entry[end])).date() for end in ("start_time", "end_time")])
 
 
 def _flag(value: bool | str) -> bool:
@@ -148,7 +148,10 @@ def _model_settings(model: Mapping[str, Any]) -> dict[str, Any]:
     if model.get("family", _FAMILY) != _FAMILY:
         raise ValueError(f"Only the family {_FAMILY} is supported")
     fixed = model.get("control", {}).get("fixed", {})
-    settings = {"intercept_precision": float(fixed.get("prec.intercept", 1)), "slope_precision": float(fixed.get("prec", 1))}
+    settings = {
+        "intercept_precision": float(fixed.get("prec.intercept", 1)),
+        "slope_precision": float(fixed.get("prec", 1)),
+    }
     if "min_fitted_rows" in model:
         settings["min_fitted_rows"] = int(model["min_fitted_rows"])
     if "offset" in model:
@@ -167,15 +170,14 @@ def _model_settings(model: Mapping[str, Any]) -> dict[str, Any]:
 
 
 def _from_settings(settings: Mapping[str, Any]) -> Experiment:
-    train, test = (Period(_day(settings[key]["start_time"]), _day(settings[key]["end_time"])) for key in ("train", "test"))
     return Experiment(
         name=str(settings["name"]),
         description=settings.get("description", ""),
         dataset=settings["dataset"],
         target=settings["target"],
         series_keys=tuple(settings.get("series_keys", ())),
-        train=train,
-        test=test,
+        train=_period(settings["train"]),
+        test=_period(settings["test"]),
         features=tuple(_term(entry, int(entry["bins"])) for entry in settings.get("features", ())),
         random_effects=tuple(_term(entry) for entry in settings.get("random_effects", ())),
         **_model_settings(settings.get("model", {})),

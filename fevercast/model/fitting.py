@@ -121,7 +121,8 @@ def _predict_per_series(
         values, result = predict(table), table.select(kept)
         for field in added:
             value = values.get(field.name)
-            result = result.append_column(field, pa.array(value if np.ndim(value) else [value] * len(table), field.type))
+            column = pa.array(value) if np.ndim(value) else pa.repeat(pa.scalar(value, field.type), len(table))
+            result = result.append_column(field, column)
         return result
 
     return rows.select(*dict.fromkeys([*kept, *inputs])).groupBy(*experiment.series_keys).applyInArrow(apply, schema)

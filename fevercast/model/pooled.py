@@ -27,7 +27,8 @@ from fevercast.model.experiment import Experiment, Term
 from fevercast.model.fitting import INTERCEPT, all_levels
 from fevercast.model.solver import Design, Likelihood, Prior
 from fevercast.operators.frames import local_frame
-from fevercast.runtime import staged, task_count
+from fevercast.operators.series import by_series
+from fevercast.runtime import staged
 
 log = logging.getLogger(__name__)
 
@@ -93,7 +94,8 @@ class _Solved:
         curvature = design.gram(likelihood.weight) - coupling.T @ (coupling / self.curvatures[:, None])
         freedom = (1 - self.state.level_sd**-2 / self.curvatures).sum()
         size_slopes = likelihood.size_slopes(1 / self.curvatures[self.owner])
-        return np.r_[size_slopes, freedom, self.levels @ self.levels, design.totals(likelihood.slope), curvature.ravel()]
+        gradient = design.totals(likelihood.slope)
+        return np.r_[size_slopes, freedom, self.levels @ self.levels, gradient, curvature.ravel()]
 
 
 def _in_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,7 +145,7 @@ def fit_pooled(training: DataFrame, experiment: Experiment) -> PooledModel:
         for term, span, first in zip(terms, ranges, first_slots)
     ]
     weeks = F.collect_list(F.struct(count, offset(experiment), F.lit(0), *slots)).alias("weeks")
-    series = staged(training.repartition(task_count(spark), *keys).groupBy(*keys).agg(weeks))
+    series = staged(by_series(training, keys).groupBy(*keys).agg(weeks))
 
     state = _State(np.r_[math.log(rate or 1), np.zeros(prior.width - 1)], solver.START_SIZE, level_sd=1.0)
     converged = False

@@ -62,7 +62,8 @@ def _inverse(information: np.ndarray) -> np.ndarray | None:
     if not (np.isfinite(information).all() and (information.diagonal() > 0).all()):
         return None
     scales = np.sqrt(np.outer(information.diagonal(), information.diagonal()))
-    return np.linalg.inv(information / scales) / scales if np.linalg.eigvalsh(information / scales)[0] > _SINGULAR else None
+    scaled = information / scales
+    return np.linalg.inv(scaled) / scales if np.linalg.eigvalsh(scaled)[0] > _SINGULAR else None
 
 
 def fit_regression(
@@ -104,5 +105,5 @@ def fit_regression(
         estimate = estimate + step
         if (covariance := _inverse(sums_at(estimate, expected_weight).information)) is None:
             return failed
-    errors = np.sqrt(covariance.diagonal())
-    return Regression(dict(zip(names, estimate.tolist())), dict(zip(names, errors.tolist())), start.rows, converged=True)
+    errors = dict(zip(names, np.sqrt(covariance.diagonal()).tolist()))
+    return Regression(dict(zip(names, estimate.tolist())), errors, start.rows, converged=True)

@@ -80,6 +80,22 @@ def effect_rows(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     return models.select(*keys, F.inline("effects"))
 
 
+def term_rows(models: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per series and term, with its fitted standard deviation and how far it moves the expected count.
+
+    ``rate_ratio`` is the expected count at the term's highest level over that at its lowest.
+    """
+    terms = models.select(*keys, "effects", F.explode("terms").alias("entry"))
+    own = F.filter("effects", lambda effect: effect["term"] == F.col("entry.term"))["effect"]
+    return terms.withColumn("own", own).select(
+        *keys,
+        "entry.term",
+        F.size("own").alias("levels"),
+        F.col("entry.sd").alias("term_sd"),
+        F.exp(F.array_max("own") - F.array_min("own")).alias("rate_ratio"),
+    )
+
+
 def term_correlations(models: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per series and pair of terms, the posterior correlations between their effects.
 

@@ -31,7 +31,7 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
     """Add or replace costly columns so that each is computed once per row, however it is filtered later.
 
     Spark pushes a filter through a projection by copying the projected expressions into it, which repeats a chain of
-    parsing steps many times over. It doesn't push one through a generator, so the columns come from a one-row generator.
+    parsing steps many times over. It doesn't push one through a generator, so a one-row generator supplies them.
     """
     values = F.struct(*[value.alias(name) for name, value in columns.items()])
     return rows.select(*[name for name in rows.columns if name not in columns], F.inline(F.array(values)))

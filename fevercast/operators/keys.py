@@ -46,7 +46,8 @@ def with_key_totals(
     A key's rows are salted by the columns that tell them apart, and only one subtotal per salt meets in a task.
     """
     salted = rows.withColumns({"_key": F.struct(*key), "_salt": F.pmod(F.xxhash64(*row_id), F.lit(SALT_BUCKETS))})
-    subtotals = salted.groupBy("_key", "_salt").agg(*[fold(value).alias(name) for name, (fold, value) in totals.items()])
+    aggregates = [fold(value).alias(name) for name, (fold, value) in totals.items()]
+    subtotals = salted.groupBy("_key", "_salt").agg(*aggregates)
     whole_key = Window.partitionBy("_key")
     merged = subtotals.withColumns({name: fold(F.col(name)).over(whole_key) for name, (fold, _) in totals.items()})
     return salted.join(merged, ["_key", "_salt"]).drop("_key", "_salt")
@@ -73,7 +74,7 @@ def without_keys_of(rows: DataFrame, other: DataFrame, key: Sequence[str]) -> Da
 
 
 def keys_of(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The distinct keys, staged. Knowing their true size, Spark broadcasts few keys rather than shuffle a large table."""
+    """The distinct keys, staged. Knowing their true size, Spark broadcasts them in a join if they are few."""
     return staged(rows.select(*key).distinct())
 
 

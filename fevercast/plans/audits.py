@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from fevercast.functions import dates
 from fevercast.functions.codes import is_strain_label
-from fevercast.functions.values import nan_to_null, zero_if_null
+from fevercast.functions.values import is_measured, nan_to_null, zero_if_null
 from fevercast.operators.frames import stack, stack_labelled
+from fevercast.operators.series import along
 from fevercast.sources.stored import read_table
 
 DATE_AND_MEASURE = {
@@ -87,6 +88,21 @@ def week_keys(rows: DataFrame, date_column: str) -> DataFrame:
     )
 
 
+def outages(readings: DataFrame, measure: str, min_days: int) -> DataFrame:
+    """The stretches of at least ``min_days`` days, between two of a station's measurements, on which it had none.
+
+    A station has one row per day, so the calendar bounds its window.
+    """
+    previous = F.lag("obs_date").over(along(["station_id"], "obs_date"))
+    gaps = readings.where(is_measured(measure)).select(
+        "station_id",
+        F.date_add(previous, 1).alias("first_day"),
+        F.date_sub("obs_date", 1).alias("last_day"),
+        (F.datediff("obs_date", previous) - 1).alias("days"),
+    )
+    return gaps.where(F.col("days") >= min_days)
+
+
 def table_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row count, date span, missing measures and largest value of each stored table."""
     summaries = {name: summarize(read_table(spark, data_dir, name), *pair) for name, pair in DATE_AND_MEASURE.items()}
@@ -106,3 +122,10 @@ def strain_weeks_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def week_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The week keys of the dates on the weekly returns."""
     return week_keys(read_table(spark, data_dir, "strain_weeks"), "week_date")
+
+
+def station_outages(spark: SparkSession, data_dir: str, min_days: int = 7) -> DataFrame:
+    """When each rain gauge and thermometer was silent for a week or more, which biases the weekly features."""
+    measures = {name: DATE_AND_MEASURE[name][1] for name in ("rainfall", "temperature")}
+    found = {name: outages(read_table(spark, data_dir, name), measure, min_days) for name, measure in measures.items()}
+    return stack_labelled("table_name", found)

@@ -42,3 +42,14 @@ WEEK_KEYS = """
            strftime(date_trunc('week', week_date), '%Y-%m-%d') AS monday_text,
            year(week_date) <> isoyear(week_date) AS misfiled, count(*) AS n_rows
     FROM strain_weeks WHERE week_date IS NOT NULL GROUP BY week_date"""
+
+STATION_OUTAGES = """
+    WITH measured AS (
+        SELECT 'rainfall' AS table_name, station_id, obs_date FROM rainfall WHERE NOT isnan(rainfall_amt_total)
+        UNION ALL SELECT 'temperature', station_id, obs_date FROM temperature WHERE NOT isnan(dbt_max)
+    )
+    SELECT table_name, station_id, obs_date + 1 AS first_day, resumed - 1 AS last_day,
+           (resumed - obs_date - 1)::INT AS days
+    FROM (SELECT *, lead(obs_date) OVER (PARTITION BY table_name, station_id ORDER BY obs_date) AS resumed
+          FROM measured)
+    WHERE resumed > obs_date + 7"""

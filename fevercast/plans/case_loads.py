@@ -156,7 +156,7 @@ def by_arrival(reports: DataFrame, batches: int) -> Iterator[DataFrame]:
     yield reports
 
 
-def publish_strain_counts(warehouse: Warehouse, reports: DataFrame, table: str = "weekly_strain_counts") -> int:
+def publish_strain_counts(warehouse: Warehouse, reports: DataFrame, table: str = "strain_weeks") -> int:
     """Rebuild the weekly strain counts from the whole line list, since a correction can move a case to any week."""
     return warehouse.publish(strain_counts_by_week(reports), table, STRAIN_COUNTS)
 
@@ -189,16 +189,15 @@ def case_reports_upsert(spark: SparkSession, data_dir: str, batches: int = 2) ->
     warehouse = Warehouse.scratch(spark)
     for batch in by_arrival(read_table(spark, data_dir, "case_reports"), batches):
         merge_case_reports(warehouse, batch)
-    return warehouse.read("current_cases").select(
-        "case_id", "report_id", "cluster_id", "onset_date", "serotype", "residential", "postal", "district_id", "reports"
-    )
+    details = ["cluster_id", "onset_date", "serotype", "residential", "postal", "district_id"]
+    return warehouse.read("current_cases").select("case_id", "report_id", *details, "reports")
 
 
 def weekly_strain_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored weekly table of strain counts and case totals, built from the line list."""
     warehouse = Warehouse.scratch(spark)
     publish_strain_counts(warehouse, read_table(spark, data_dir, "case_reports"))
-    return warehouse.read("weekly_strain_counts")
+    return warehouse.read("strain_weeks")
 
 
 def load_population(spark: SparkSession, data_dir: str) -> DataFrame:

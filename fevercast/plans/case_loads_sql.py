@@ -11,7 +11,7 @@ CLUSTER_NUMBER = r"nullif(try_cast(regexp_extract(cluster_id, '^ *(\d+) *$', 1)
 
 CURRENT_CASES = rf"""
     WITH reports AS (
-        SELECT *, CASE WHEN trim(coalesce(serotype, ''), ' ') = '' THEN [] ELSE string_split(serotype, ',') END AS tokens
+        SELECT *, if(trim(coalesce(serotype, ''), ' ') = '', [], string_split(serotype, ',')) AS tokens
         FROM case_reports WHERE length(case_id) BETWEEN 1 AND 20
     )
     SELECT case_id, report_id, {CLUSTER_NUMBER} AS cluster_id, onset_date, try_cast(tokens AS INT[]) AS serotype,

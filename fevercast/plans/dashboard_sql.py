@@ -40,4 +40,5 @@ FILTERED_CHARTS = f"""
     WHERE obs_date BETWEEN DATE '2021-03-03' AND DATE '2023-06-30' GROUP BY ALL
     UNION ALL
     SELECT 'release', date_trunc('month', release_date)::DATE, sum(total_dwelling)::DOUBLE FROM site_release
-    WHERE premise_type = 'LANDED_RESIDENTIAL' AND release_date IS NOT NULL AND total_dwelling IS NOT NULL GROUP BY ALL"""
+    WHERE premise_type = 'LANDED_RESIDENTIAL' AND release_date IS NOT NULL AND total_dwelling IS NOT NULL
+    GROUP BY ALL"""

@@ -15,7 +15,7 @@ from fevercast.model.design import TEST, model_rows
 from fevercast.model.diagnostics import forecast_errors, information_criteria, with_baseline, with_predictive_ordinate
 from fevercast.model.experiment import Experiment, ExperimentSource, builtin_experiment, load_experiment
 from fevercast.model.fitting import fit_and_score, fit_models
-from fevercast.model.scoring import effect_rows, term_correlations, with_bands
+from fevercast.model.scoring import effect_rows, term_correlations, term_rows, with_bands
 from fevercast.operators.frames import stack, stack_labelled
 from fevercast.plans.forecasts import standard_fit
 from fevercast.plans.model_inputs import standard_inputs
@@ -39,7 +39,7 @@ def held_out_predictions(dataset: DataFrame, experiment: Experiment) -> DataFram
     rows = with_baseline(model_rows(in_period, experiment, train_only=True), keys, experiment.exposure)
     scored = with_bands(fit_and_score(rows, experiment, keep=["baseline"]))
     tested = scored.where((F.col("phase") == TEST) & (F.col("cases_actual") >= 0) & F.col("mean").isNotNull())
-    return tested.select(*keys, "week_date", F.col("fitted_rows").alias("train_rows"), "cases_actual", "baseline", "mean")
+    return tested.selectExpr(*keys, "week_date", "fitted_rows AS train_rows", "cases_actual", "baseline", "mean")
 
 
 def evaluate(warehouse: Warehouse, experiments: Sequence[ExperimentSource], tables: Tables | None = None) -> DataFrame:
@@ -72,8 +72,8 @@ def backtest(
 
     def fold(year: int) -> Experiment:
         test = Period(date.fromisocalendar(year, 1, 1), date.fromisocalendar(year + 1, 1, 1))
-        name = f"{experiment.name}_{year}"
-        return replace(experiment, name=name, train=Period(end=test.start), test=test, min_fitted_rows=BACKTEST_MIN_ROWS)
+        name, train = f"{experiment.name}_{year}", Period(end=test.start)
+        return replace(experiment, name=name, train=train, test=test, min_fitted_rows=BACKTEST_MIN_ROWS)
 
     folds = {year: fold(year) for year in test_years}
     evaluate(warehouse, list(folds.values()), tables)
@@ -93,10 +93,8 @@ def term_set_gains(dataset: DataFrame, experiment: Experiment, term_sets: Mappin
     if unknown := {name for names in term_sets.values() for name in names} - set(features):
         raise ValueError(f"The experiment has no feature named {', '.join(sorted(unknown))}")
     term_set = F.col("term_set")
-    levels = {
-        f"{name}_level": F.when(term_set.isin([label for label in term_sets if name in term_sets[label]]), F.col(f"{name}_level"))
-        for name in features
-    }
+    used_by = {f"{name}_level": [label for label, names in term_sets.items() if name in names] for name in features}
+    levels = {level: F.when(term_set.isin(labels), F.col(level)) for level, labels in used_by.items()}
     variants = model_rows(dataset, experiment).withColumn("term_set", F.explode(F.lit(list(term_sets))))
     scored = fit_and_score(variants.withColumns(levels), replace(experiment, series_keys=(*keys, "term_set")))
     first_waic = F.max(F.when(term_set == next(iter(term_sets)), F.col("waic"))).over(Window.partitionBy(*keys))
@@ -113,10 +111,16 @@ def _standard_models(spark: SparkSession, data_dir: str) -> DataFrame:
 def effect_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored table of each fitted effect, with its uncertainty and the number of weeks behind it."""
     warehouse = Warehouse.scratch(spark)
-    warehouse.publish(effect_rows(_standard_models(spark, data_dir), ["series_id"]), "effects", "Effects on the log scale")
+    effects = effect_rows(_standard_models(spark, data_dir), ["series_id"])
+    warehouse.publish(effects, "effects", "Fitted effects on the log scale")
     return warehouse.read("effects")
 
 
+def term_strengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which terms matter in each series: their fitted standard deviations, and the range of their effects."""
+    return term_rows(_standard_models(spark, data_dir), ["series_id"])
+
+
 def effect_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where season, climate and strain terms are confounded: the strongest posterior correlation between each two."""
     return term_correlations(_standard_models(spark, data_dir), ["series_id"])

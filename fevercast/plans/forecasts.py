@@ -66,7 +66,9 @@ def _training_weeks(dataset: DataFrame, experiment: Experiment) -> DataFrame:
     return design.distinct_weeks(dataset.where(in_training & usable), experiment.series_keys)
 
 
-def train(warehouse: Warehouse, experiment: ExperimentSource, dataset: DataFrame, train_only: bool = False) -> DataFrame:
+def train(
+    warehouse: Warehouse, experiment: ExperimentSource, dataset: DataFrame, train_only: bool = False
+) -> DataFrame:
     """Fit every series, store the models as ``<experiment>_models`` and list failures in ``<experiment>_trouble``."""
     experiment = load_experiment(experiment)
     fitted = fit_models(model_rows(dataset, experiment, train_only), experiment)
@@ -112,15 +114,18 @@ def forecast_holdout(
     ``types`` overrides the SQL types of columns; by default series keys are read as text.
     """
     experiment = load_experiment(experiment)
-    declared = {key: "string" for key in experiment.series_keys} | {"week_date": "date"}
-    declared |= dict.fromkeys([*[term.name for term in experiment.terms], experiment.target, experiment.exposure], "double")
+    numbers = [*[term.name for term in experiment.terms], experiment.target, experiment.exposure]
+    declared = dict.fromkeys(experiment.series_keys, "string") | {"week_date": "date"}
+    declared |= dict.fromkeys(numbers, "double")
     path = current_export(warehouse.spark, csv_path)
     dataset = read_csv(warehouse.spark, path, declared | (types or {}), COLUMN_ALIASES)
     stored = _fit_and_store(warehouse, experiment, "holdout", dataset, train_only=True)
     return stored.select(*experiment.series_keys, "week_date", "phase", "cases_actual", *BANDS)
 
 
-def forecast_from_sources(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None) -> DataFrame:
+def forecast_from_sources(
+    warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None
+) -> DataFrame:
     """Store the training table, then fit from it and store ``<experiment>_forecast``. A stopped run resumes."""
     experiment = load_experiment(experiment)
 
@@ -137,7 +142,10 @@ def forecast_from_sources(warehouse: Warehouse, experiment: ExperimentSource, ta
 def refit_quickly(
     warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None, penalties: Penalties = Penalties()
 ) -> DataFrame:
-    """Refit every series on all weeks before the test period with fixed size and smoothness, as ``<experiment>_refit``."""
+    """Refit every series with fixed size and smoothness.
+
+    The fit sees all weeks before the test period, and is stored as ``<experiment>_refit``.
+    """
     experiment = _all_history(load_experiment(experiment))
     rows = model_rows((tables or warehouse).read(experiment.dataset), experiment, train_only=True)
     fitted = fit_with_penalties(rows, experiment, penalties)
@@ -166,7 +174,10 @@ def forecast_pooled(warehouse: Warehouse, experiment: ExperimentSource, tables:
 def regress_pooled(
     warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None, size: float = 10.0
 ) -> DataFrame:
-    """The overall linear effect of each feature and of the season before the test period, as ``<experiment>_coefficients``."""
+    """Measure the overall linear effect of each feature and of the season, across all series.
+
+    The fit sees all weeks before the test period. ``<experiment>_coefficients`` also says whether it converged.
+    """
     experiment = _all_history(load_experiment(experiment))
     features = [term.name for term in experiment.features]
     angle = 2 * math.pi * F.col("eweek") / WEEKS_IN_CYCLE
@@ -198,7 +209,22 @@ def run_holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def national_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole national job, from the stored weather, strain and population tables to a weekly forecast."""
-    return forecast_from_sources(Warehouse.scratch(spark), builtin_experiment("national"), ParquetFolder(spark, data_dir))
+    tables = ParquetFolder(spark, data_dir)
+    return forecast_from_sources(Warehouse.scratch(spark), builtin_experiment("national"), tables)
+
+
+def district_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same job with a model for every district, trained from 2010."""
+    tables = ParquetFolder(spark, data_dir)
+    return forecast_from_sources(Warehouse.scratch(spark), builtin_experiment("districts"), tables)
+
+
+def score_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly routine: models stored before the test period score its weeks as they come in, without a refit."""
+    warehouse, (dataset, experiment) = Warehouse.scratch(spark), standard_inputs(spark, data_dir, "long")
+    is_new = _all_history(experiment).test.contains_week(year_week_of("week_date"))
+    train(warehouse, experiment, dataset.where(~is_new))
+    return predict(warehouse, experiment, dataset.where(is_new)).drop("masked")
 
 
 def standard_fit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -230,7 +256,8 @@ def predictive_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fixed_penalty_fit(spark: SparkSession, data_dir: str, penalties: Penalties = Penalties()) -> DataFrame:
     """Expected weekly cases from a quick refit of every delivered series."""
-    return refit_quickly(Warehouse.scratch(spark), builtin_experiment("long"), ParquetFolder(spark, data_dir), penalties)
+    tables = ParquetFolder(spark, data_dir)
+    return refit_quickly(Warehouse.scratch(spark), builtin_experiment("long"), tables, penalties)
 
 
 def pooled_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,7 +55,8 @@ def encoded_terms(dataset: DataFrame, experiment: Experiment) -> DataFrame:
     """Each week's position among the occupied levels of every term, and its ``log_exposure``."""
     keys = experiment.series_keys
     ranks = [
-        design.level_rank(term, keys).alias(f"{TERM_LABELS.get(term.name, term.name)}_level") for term in experiment.terms
+        design.level_rank(term, keys).alias(f"{TERM_LABELS.get(term.name, term.name)}_level")
+        for term in experiment.terms
     ]
     levelled = design.with_levels(design.distinct_weeks(dataset, keys), experiment.terms, keys)
     return levelled.select(*keys, "week_date", *ranks, design.offset(experiment).alias("log_exposure"))

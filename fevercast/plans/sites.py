@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast import schemas
@@ -57,7 +57,7 @@ CONFLICTING_SITES = TableSpec(
 
 
 def site_rows(files: DataFrame, sheet: str = SITE_SHEET) -> DataFrame:
-    """The typed rows of each workbook that hold any value, after its header row 1; unreadable files have a ``reason``."""
+    """Each workbook's row 1 and its typed rows that hold any value; unreadable files have a ``reason``."""
     cells = read_sheet(files, sheet, {header: name for header, name, _ in SITE_CELLS})
     typed = cells.withColumns({name: read_as(F.col(name)) for _, name, read_as in SITE_CELLS})
     has_value = F.greatest(*[F.col(name).isNotNull() for _, name, _ in SITE_CELLS])
@@ -167,7 +167,7 @@ def release_effect(sites: DataFrame, reports: DataFrame, days: int = 365) -> Dat
         "sector_id", "count", F.datediff("onset_date", "release_date").alias("day")
     )
 
-    def cases_between(first: int, last: int):
+    def cases_between(first: int, last: int) -> Column:
         return zero_if_null(F.sum(F.when(F.col("day").between(first, last), F.col("count"))))
 
     return (

@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 
 from fevercast.features.cases import current_cases, weekly_cases
 from fevercast.features.strains import dominance_spells, weekly_leaders
-from fevercast.features.training import with_week_key
+from fevercast.features.weeks import DISTRICT, with_week_key
 from fevercast.functions.codes import SEROTYPES, cluster_number, lists_serotype
 from fevercast.functions.values import numbers_where
 from fevercast.model.dispersion import with_dispersion
 from fevercast.operators.series import by_series
 from fevercast.sources.stored import read_table
 
-DISTRICT = ("district_id",)
-
 
 def epidemic_curve(cases: DataFrame, after: date) -> DataFrame:
     """The rows of a line list per onset date, for dates strictly after a cutoff."""
@@ -53,12 +51,13 @@ def outbreak_clusters(reports: DataFrame) -> DataFrame:
     """Size, duration, spread and strains of each cluster, with every case counted by its latest report."""
     cases = current_cases(reports, "cluster_id", "onset_date", "postal", "serotype")
     clustered = cases.withColumn("cluster_id", cluster_number(F.col("cluster_id"))).dropna(subset="cluster_id")
+    occurs = {code: F.bool_or(lists_serotype(F.col("serotype"), code)) for code in SEROTYPES}
     return clustered.groupBy("cluster_id").agg(
         F.count("*").alias("cases"),
         F.min("onset_date").alias("first_onset"),
         F.max("onset_date").alias("last_onset"),
         F.count_distinct("postal").alias("postals"),
-        numbers_where({code: F.bool_or(lists_serotype(F.col("serotype"), code)) for code in SEROTYPES}).alias("strains"),
+        numbers_where(occurs).alias("strains"),
     )
 
 

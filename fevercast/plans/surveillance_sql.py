@@ -11,7 +11,8 @@ EPIDEMIC_CURVE = """
 INCIDENCE = f"""
     WITH years AS (
         SELECT district_id, isoyear(monday)::INT AS iso_year, count(*)::INT AS weeks_reported,
-               sum(weeks.cases)::BIGINT AS cases, first(week(monday) ORDER BY weeks.cases DESC, monday)::INT AS peak_week
+               sum(weeks.cases)::BIGINT AS cases,
+               first(week(monday) ORDER BY weeks.cases DESC, monday)::INT AS peak_week
         FROM {district_cases(_REPORTED_WEEKS)} weeks WHERE weeks.cases IS NOT NULL GROUP BY ALL
     )
     SELECT years.*, CASE WHEN population > 0 THEN cases * 1e5 / population END AS per_100k

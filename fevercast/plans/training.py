@@ -14,14 +14,15 @@ from fevercast.features import climate
 from fevercast.features.cases import weekly_cases
 from fevercast.features.correlations import lagged_correlations
 from fevercast.features.strains import days_since_switch
-from fevercast.features.training import climate_features, source_gaps, training_table, with_week_key
+from fevercast.features.training import climate_features, source_gaps, training_table
+from fevercast.features.weeks import DISTRICT, in_weeks, with_week_key
 from fevercast.functions.dates import Period, iso_week_key
 from fevercast.model.experiment import ExperimentSource, builtin_experiment, load_experiment
 from fevercast.operators.frames import stack
 from fevercast.operators.keys import first_per_key, with_keys_of, without_keys_of
 from fevercast.plans.sea import load_sea_surface
 from fevercast.plans.weather_loads import load_rainfall, load_temperature
-from fevercast.runtime import run_together, staged
+from fevercast.runtime import cached, run_together, staged
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.progress import Progress
@@ -32,7 +33,6 @@ from fevercast.sources.files import LINE_ID, Delivery
 from fevercast.sources.stored import ParquetFolder, Tables, read_table
 from fevercast.sources.weather import RAIN, STATION_DAY
 
-DISTRICT = ("district_id",)
 DISTRICT_WEEK = ("district_id", "week_start")
 HISTORY = Period(date(2010, 1, 1), date(2023, 12, 31))
 
@@ -116,25 +116,24 @@ def refresh_dry_days(
     """
     weekly = KeyedTable(warehouse, table, WEEKLY_DRY_DAYS)
     added = KeyedTable(warehouse, f"{table}_readings", ADDED_READINGS)
-    parsed = staged(_readings_by_district(rainfall, weather.read_weather_lines(warehouse.spark, delivery)))
-    usable = climate.in_weeks(accepted(parsed)).select(*STATION_DAY, *LINE_ID, *RAIN.measures, *DISTRICT_WEEK)
+    with cached(_readings_by_district(rainfall, weather.read_weather_lines(warehouse.spark, delivery))) as parsed:
+        usable = accepted(parsed).select(*ADDED_READINGS.columns, *LINE_ID)
+        delivered, _ = run_together(
+            warehouse.spark,
+            lambda: staged(in_weeks(first_per_key(usable, STATION_DAY, LINE_ID))),
+            lambda: quarantine(parsed, warehouse, table),
+        )
 
-    first_week, last_week = usable.agg(F.min("week_start"), F.max("week_start")).first()
+    first_week, last_week = delivered.agg(F.min("week_start"), F.max("week_start")).first()
     span = Period(first_week, last_week and last_week + timedelta(weeks=1))
-    stored = climate.in_weeks(rainfall, span)
-    delivered = first_per_key(usable, STATION_DAY, LINE_ID)
-    new = without_keys_of(delivered, with_keys_of(stored, usable, STATION_DAY), STATION_DAY)
-    run_together(warehouse.spark, lambda: added.insert_new(new), lambda: quarantine(parsed, warehouse, table))
-
-    late = climate.in_weeks(added.read(), span)
-    affected = with_keys_of(late, usable, STATION_DAY).groupBy(*DISTRICT_WEEK).agg(F.count("*").alias("new_readings"))
-    recounted = climate.weekly_dry_days(with_keys_of(stack([stored, late]), usable, DISTRICT_WEEK), keys=DISTRICT)
-    before = weekly.read().select(*DISTRICT_WEEK, F.col("dry_days").alias("dry_days_before"))
-    changes = staged(
-        recounted.join(affected, list(DISTRICT_WEEK)).join(
-            before.where(span.contains("week_start")), list(DISTRICT_WEEK), "left"
-        )
-    )
+    stored = rainfall.where(span.contains("obs_date"))
+    added.insert_new(without_keys_of(delivered, with_keys_of(stored, delivered, STATION_DAY), STATION_DAY))
+
+    new_readings = with_keys_of(in_weeks(added.read(), span), delivered, STATION_DAY)
+    affected = new_readings.groupBy(*DISTRICT_WEEK).agg(F.count("*").alias("new_readings"))
+    recounted = climate.weekly_dry_days(stack([rainfall, added.read()]), span, DISTRICT)
+    before = weekly.read().where(span.contains("week_start")).selectExpr(*DISTRICT_WEEK, "dry_days AS dry_days_before")
+    changes = staged(recounted.join(affected, list(DISTRICT_WEEK)).join(before, list(DISTRICT_WEEK), "left"))
     weekly.upsert(changes)
     after = [F.col(name).alias(f"{name}_after") for name in ("days", "dry_days")]
     return changes.select(*DISTRICT_WEEK, "new_readings", "dry_days_before", *after)

@@ -19,13 +19,15 @@ def weeks_of(relation: str, column: str = "obs_date", since: int | None = None)
 def _centred_heat(weeks: str, series: str) -> str:
     return f"""(
         SELECT district_id, monday, heat - avg(heat) OVER (PARTITION BY district_id) AS value
-        FROM (SELECT {series} AS district_id, monday, avg(if(isnan(dbt_max), NULL, dbt_max)) AS heat FROM {weeks} GROUP BY 1, 2))"""
+        FROM (SELECT {series} AS district_id, monday, avg(dbt_max) FILTER (NOT isnan(dbt_max)) AS heat
+              FROM {weeks} GROUP BY 1, 2))"""
 
 
 def _dry_days(weeks: str, series: str) -> str:
     return f"""(
         SELECT district_id, monday, count(*)::INT AS days, count(*) FILTER (coalesce(rain, 0) = 0)::INT AS value
-        FROM (SELECT {series} AS district_id, monday, obs_date, sum(if(isnan(rainfall_amt_total), NULL, rainfall_amt_total)) AS rain
+        FROM (SELECT {series} AS district_id, monday, obs_date,
+                     sum(rainfall_amt_total) FILTER (NOT isnan(rainfall_amt_total)) AS rain
               FROM {weeks} GROUP BY 1, 2, 3)
         GROUP BY 1, 2)"""
 
@@ -49,7 +51,8 @@ def _sea_feature(weeks: str) -> str:
     return f"""(
         SELECT obs_date, monday,
                CASE WHEN row_number() OVER (ORDER BY obs_date) <= 4 THEN 0
-                    ELSE avg(if(isnan(ssta), NULL, ssta)) OVER (ORDER BY obs_date ROWS BETWEEN 15 PRECEDING AND 4 PRECEDING)
+                    ELSE avg(ssta) FILTER (NOT isnan(ssta))
+                         OVER (ORDER BY obs_date ROWS BETWEEN 15 PRECEDING AND 4 PRECEDING)
                END AS nino34_12_wk_avg_4
         FROM {weeks})"""
 
@@ -109,10 +112,12 @@ _STRAINS = weeks_of("strain_weeks", "week_date", 2010)
 _RECENT_STRAINS = weeks_of("strain_weeks", "week_date", 2020)
 _NATIONAL_STRAINS = f"""(
     SELECT 0 AS district_id, monday, serotype_strain, sum(largest) AS serotype_count
-    FROM (SELECT district_id, monday, serotype_strain, max(serotype_count) AS largest FROM {_RECENT_STRAINS} GROUP BY ALL)
+    FROM (SELECT district_id, monday, serotype_strain, max(serotype_count) AS largest
+          FROM {_RECENT_STRAINS} GROUP BY ALL)
     GROUP BY monday, serotype_strain)"""
 _NATIONAL_CASES = f"""(
-    SELECT 0 AS district_id, monday, sum(cases)::BIGINT AS cases FROM {district_cases(_RECENT_STRAINS)} GROUP BY monday)"""
+    SELECT 0 AS district_id, monday, sum(cases)::BIGINT AS cases
+    FROM {district_cases(_RECENT_STRAINS)} GROUP BY monday)"""
 
 ROLLED_HEAT = f"""
     SELECT district_id, {_WEEK_KEY}, max_t_scale_12_wk_avg_0 FROM {_heat_feature(_TEMPERATURE, "district_id")}"""
@@ -175,20 +180,23 @@ LAGGED_CORRELATIONS = f"""
         FROM {district_cases(weeks_of("strain_weeks", "week_date"))} WHERE cases IS NOT NULL
     ),
     climate AS (
-        SELECT 'heat' AS driver, district_id, monday, avg(if(isnan(dbt_max), NULL, dbt_max)) AS value
+        SELECT 'heat' AS driver, district_id, monday, avg(dbt_max) FILTER (NOT isnan(dbt_max)) AS value
         FROM {weeks_of("temperature")} GROUP BY ALL
         UNION ALL
-        SELECT 'rain', district_id, monday, avg(if(isnan(rainfall_amt_total), NULL, rainfall_amt_total)) FROM {weeks_of("rainfall")} GROUP BY ALL
+        SELECT 'rain', district_id, monday, avg(rainfall_amt_total) FILTER (NOT isnan(rainfall_amt_total))
+        FROM {weeks_of("rainfall")} GROUP BY ALL
     ),
-    sea AS (SELECT monday, avg(if(isnan(ssta), NULL, ssta)) AS value FROM {weeks_of("sea_surface")} GROUP BY ALL),
+    sea AS (SELECT monday, avg(ssta) FILTER (NOT isnan(ssta)) AS value FROM {weeks_of("sea_surface")} GROUP BY ALL),
     paired AS (
         SELECT c.district_id, driver, lag_weeks, cases, value
         FROM cases c JOIN climate w ON w.district_id = c.district_id AND w.monday = c.monday - 7 * lag_weeks
         UNION ALL
-        SELECT district_id, 'sea', lag_weeks, cases, value FROM cases c JOIN sea ON sea.monday = c.monday - 7 * lag_weeks
+        SELECT district_id, 'sea', lag_weeks, cases, value
+        FROM cases c JOIN sea ON sea.monday = c.monday - 7 * lag_weeks
     )
     SELECT district_id, driver, lag_weeks, count(*) AS pairs,
-           CASE WHEN max(value) - min(value) >= 1e-9 AND max(cases) > min(cases) THEN corr(cases, value) END AS correlation
+           CASE WHEN max(value) - min(value) >= 1e-9 AND max(cases) > min(cases)
+                THEN corr(cases, value) END AS correlation
     FROM paired WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) >= 3"""
 
 SOURCE_GAPS = f"""
@@ -200,7 +208,8 @@ SOURCE_GAPS = f"""
     ),
     flags AS (
         SELECT *,
-            EXISTS (FROM {_TEMPERATURE} s WHERE s.district_id = c.district_id AND monday = week_start) AS has_temperature,
+            EXISTS (FROM {_TEMPERATURE} s WHERE s.district_id = c.district_id AND monday = week_start)
+                AS has_temperature,
             EXISTS (FROM {_RAINFALL} s WHERE s.district_id = c.district_id AND monday = week_start) AS has_rain,
             EXISTS (FROM {_STRAINS} s WHERE s.district_id = c.district_id AND monday = week_start) AS has_strains,
             EXISTS (FROM {_SEA} WHERE monday = week_start) AS has_sea,

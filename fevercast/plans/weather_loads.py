@@ -70,7 +70,7 @@ def _load_feed(warehouse: Warehouse, delivery: Delivery, table: str, feed: Feed,
 def load_rainfall(warehouse: Warehouse, delivery: Delivery, table: str = "rainfall") -> LoadReport:
     """Load the rain files of all eras below a folder. Station-days that the table holds already never change.
 
-    Unusable lines go to ``<table>_rejected`` with a reason, and repeated station-days are listed in ``<table>_repeats``.
+    Unusable lines go to ``<table>_rejected`` with a reason, and repeated station-days to ``<table>_repeats``.
     """
     return _load_feed(warehouse, delivery, table, RAIN, schemas.RAINFALL)
 

@@ -6,28 +6,58 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.functions.values import first_label
-from fevercast.operators.frames import stack, with_computed
+from fevercast.operators.frames import stack, stack_labelled, with_computed
 from fevercast.operators.keys import first_per_key, repeated_rows
 from fevercast.operators.lines import file_summaries, without_second_header
 from fevercast.runtime import staged
 from fevercast.sinks.quarantine import accepted, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
-from fevercast.sources.files import LINE_ID
+from fevercast.sources.files import LINE_ID, Delivery
 from fevercast.sources.stored import read_table
-from fevercast.sources.weather import ARCHIVE, PRECEDENCE, RAIN, SPLIT_DATE, STATION_DAY, TEMPERATURE, WEEKLY
+from fevercast.sources.weather import ARCHIVE, PRECEDENCE, RAIN, SPLIT_DATE, STATION_DAY, TEMPERATURE, WEEKLY, Feed
 
+_TEMPERATURE_LINE = (*LINE_ID, *STATION_DAY, *TEMPERATURE.measures)
 
-def archive_readings(lines: DataFrame, feed: weather.Feed) -> DataFrame:
-    """The readings of the long archives; those without a valid date have a ``reason``."""
-    return weather.with_rejection(weather.weather_readings(lines, feed, [ARCHIVE]), need_station=False)
+
+def _screened(parsed: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
+    """Parse once, quarantine the rejected lines in ``<name>_rejected`` and return the others."""
+    parsed = staged(parsed)
+    quarantine(parsed, warehouse, name)
+    return accepted(parsed)
+
+
+def scan_archives(warehouse: Warehouse, delivery: Delivery, feed: Feed) -> DataFrame:
+    """The dated readings of the long archives below a folder. Undated lines go to ``<feed>_archive_rejected``."""
+    readings = weather.weather_readings(weather.read_weather_lines(warehouse.spark, delivery), feed, [ARCHIVE])
+    return _screened(weather.with_rejection(readings, need_station=False), warehouse, f"{feed.name}_archive")
 
 
-def readings_of_2022(lines: DataFrame, feed: weather.Feed) -> DataFrame:
-    """The readings of the 2022 delivery: its split-date files, and the weekly files that followed them that year."""
+def scan_2022(warehouse: Warehouse, delivery: Delivery, feed: Feed, need_station: bool = False) -> DataFrame:
+    """The dated readings of the 2022 split-date files and of the weekly files that followed them that year.
+
+    Unusable lines go to ``<feed>_2022_rejected``.
+    """
     path, (folder,) = F.col("file_path"), weather.FOLDERS[SPLIT_DATE]
-    delivered = path.contains(folder) & path.rlike(rf"/(?:{folder}|{weather.WEEKLY_FOLDER_2022})/[^/]*\z")
-    return weather.weather_readings(lines.where(delivered), feed, [SPLIT_DATE, WEEKLY])
+    of_2022 = path.contains(folder) & path.rlike(rf"/(?:{folder}|{weather.WEEKLY_FOLDER_2022})/[^/]*\z")
+    lines = weather.read_weather_lines(warehouse.spark, delivery).where(of_2022)
+    readings = weather.weather_readings(lines, feed, [SPLIT_DATE, WEEKLY])
+    return _screened(weather.with_rejection(readings, need_station), warehouse, f"{feed.name}_2022")
+
+
+def scan_weekly_files(spark: SparkSession, delivery: Delivery, feed: Feed) -> DataFrame:
+    """Every data line of the weekly files below a folder, read by its file's own header and date range."""
+    return weather.weather_readings(weather.read_weather_lines(spark, delivery), feed, [WEEKLY])
+
+
+def line_outcomes(lines: DataFrame) -> DataFrame:
+    """How many data lines of each feed and layout can be loaded, and how many can't for each reason."""
+
+    def counted(feed: Feed) -> DataFrame:
+        outcome = F.coalesce("reason", F.lit("accepted")).alias("outcome")
+        return weather.checked_readings(lines, feed).groupBy("layout", outcome).agg(F.count("*").alias("data_lines"))
+
+    return stack_labelled("kind", {feed.name: counted(feed) for feed in weather.FEEDS})
 
 
 def repeated_rain_lines(lines: DataFrame) -> DataFrame:
@@ -87,46 +117,43 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "weather_lines")
 
 
-def _screened(parsed: DataFrame, name: str) -> DataFrame:
-    quarantine(parsed, Warehouse.scratch(parsed.sparkSession), name)
-    return accepted(parsed)
-
-
 def rainfall_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The long rain archives as typed rows, without identical repeats."""
-    readings = _screened(archive_readings(_lines(spark, data_dir), RAIN), "rainfall_archive")
+    readings = scan_archives(Warehouse.scratch(spark), _lines(spark, data_dir), RAIN)
     return readings.select(*STATION_DAY, *RAIN.measures).distinct()
 
 
 def rainfall_split_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 2022 rain delivery by station-day; its monthly files win over the weekly files that overlap them."""
-    readings = _screened(weather.with_rejection(readings_of_2022(_lines(spark, data_dir), RAIN)), "rainfall_2022")
+    readings = scan_2022(Warehouse.scratch(spark), _lines(spark, data_dir), RAIN, need_station=True)
     columns = [*STATION_DAY, *RAIN.measures, "layout"]
     return first_per_key(readings.select(*columns, *PRECEDENCE), STATION_DAY, PRECEDENCE).select(*columns)
 
 
 def rainfall_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly rain files by station-day, each read by its own header, with the file that a row came from."""
-    readings = weather.weather_readings(_lines(spark, data_dir), RAIN, [WEEKLY])
+    """The weekly rain files by station-day, with the file that each row came from."""
+    readings = scan_weekly_files(spark, _lines(spark, data_dir), RAIN)
     return first_per_key(readings.select(*STATION_DAY, *RAIN.measures, *LINE_ID), STATION_DAY, LINE_ID).drop("line_no")
 
 
 def temperature_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines of the long temperature archives, with all humidity columns present."""
-    readings = _screened(archive_readings(_lines(spark, data_dir), TEMPERATURE), "temperature_archive")
-    return readings.select(*LINE_ID, *STATION_DAY, *TEMPERATURE.measures)
+    return scan_archives(Warehouse.scratch(spark), _lines(spark, data_dir), TEMPERATURE).select(*_TEMPERATURE_LINE)
 
 
 def temperature_split_date(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dated lines of the 2022 temperature delivery; overlaps between its files all stay."""
-    parsed = weather.with_rejection(readings_of_2022(_lines(spark, data_dir), TEMPERATURE), need_station=False)
-    return _screened(parsed, "temperature_2022").select(*LINE_ID, *STATION_DAY, *TEMPERATURE.measures)
+    return scan_2022(Warehouse.scratch(spark), _lines(spark, data_dir), TEMPERATURE).select(*_TEMPERATURE_LINE)
 
 
 def temperature_weekly_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every data line of the weekly temperature files, each read by its own header."""
-    readings = weather.weather_readings(_lines(spark, data_dir), TEMPERATURE, [WEEKLY])
-    return readings.select(*LINE_ID, *STATION_DAY, *TEMPERATURE.measures)
+    """Every data line of the weekly temperature files."""
+    return scan_weekly_files(spark, _lines(spark, data_dir), TEMPERATURE).select(*_TEMPERATURE_LINE)
+
+
+def weather_line_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of both weather loads: how many delivered lines they would take, and why not the others."""
+    return line_outcomes(_lines(spark, data_dir))
 
 
 def rainfall_duplicate_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -151,3 +151,12 @@ LINES_WITHOUT_SECOND_HEADER = """
     )
     SELECT file_path, line_no, row_number() OVER (PARTITION BY file_path ORDER BY line_no) AS row_no, line_text
     FROM kept"""
+
+LINE_OUTCOMES = f"""
+    WITH {WEATHER_READINGS_CTES}
+    SELECT kind, ['archive', '2022', 'weekly'][era] AS layout,
+           CASE WHEN obs_date IS NULL THEN 'no valid date' WHEN station_id IS NULL THEN 'no station'
+                WHEN kind = 'rain' AND length(station_id) > 10 THEN 'station over 10 characters'
+                WHEN length(station_id) > 50 THEN 'station over 50 characters' ELSE 'accepted' END AS outcome,
+           count(*) AS data_lines
+    FROM readings GROUP BY ALL"""

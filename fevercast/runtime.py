@@ -7,6 +7,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import cache
 from typing import Any
 
@@ -24,7 +25,8 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_WORTH_SPREADING, _SMALLEST_SPLIT = 1 << 18, 1 << 22
+_BYTES_WORTH_SPREADING = 1 << 18
+_staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -70,11 +72,24 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
 
 def staged(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor."""
-    folder = scratch_folder(rows.sparkSession, "stage")
+    folder = f"{_staging_folder.get() or shared_folder(rows.sparkSession)}/stage-{unique_id()}"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def staging_scope(spark: SparkSession) -> Iterator[None]:
+    """Give a block of work a new folder for what it stages, and remove that folder when the block ends."""
+    folder = scratch_folder(spark, "staging")
+    token = _staging_folder.set(folder)
+    try:
+        yield
+    finally:
+        _staging_folder.reset(token)
+        files, path = file_system(spark, folder)
+        files.delete(path, True)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` on the executors while several actions use them. Lost blocks are recomputed from lineage."""
@@ -98,9 +113,11 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Spark scans a few compressed megabytes in one task. Larger inputs are split well enough, and aren't shuffled.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
     size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if _WORTH_SPREADING < size < cores * _SMALLEST_SPLIT else rows
+    return rows.repartition(cores) if _BYTES_WORTH_SPREADING < size < cores * smallest_split else rows
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
@@ -109,5 +126,5 @@ def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     All of them run to their end before a failure is raised, so none is left writing in the background.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

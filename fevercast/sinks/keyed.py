@@ -107,6 +107,22 @@ class KeyedTable:
             merged = self.spec.conform(combine(self.read(touched), batch)) if touched else batch
             return self._commit(merged, current - touched, label)
 
+    def retire_old_parts(self) -> list[str]:
+        """Take superseded partitions out of the catalog, and return their folders for a retention policy to remove.
+
+        Call it when no reader still holds a frame from before the latest write.
+        """
+        listed = self._spark.sql(f"SHOW PARTITIONS {self.name}_parts").collect()
+        old = sorted({row[0].partition("=")[2] for row in listed} - self.parts())
+        if old:
+            dropped = ", ".join(f"PARTITION ({_PART} = {sql_text(part)})" for part in old)
+            self._spark.sql(f"ALTER TABLE {self.name}_parts DROP {dropped}")
+        return [self._folder_of(part) for part in old]
+
+    def _folder_of(self, part: str) -> str:
+        period, _, load_id = part.partition("-")
+        return f"{self._folder}/{load_id}/period={period}"
+
     @property
     def _key_fixes_period(self) -> bool:
         return self.spec.date_column is None or self.spec.date_column in self.spec.key
@@ -142,10 +158,9 @@ class KeyedTable:
             .write.partitionBy("period")
             .parquet(folder)
         )
-        locations = {f"{period}-{load_id}": f"{folder}/period={period}" for period in written.get["periods"]}
-        load = Load(written.get["rows"], frozenset(locations))
-        if locations:
-            added = [f"PARTITION ({_PART} = '{part}') LOCATION {sql_text(path)}" for part, path in locations.items()]
+        load = Load(written.get["rows"], frozenset(f"{period}-{load_id}" for period in written.get["periods"]))
+        if load.parts:
+            added = [f"PARTITION ({_PART}='{part}') LOCATION {sql_text(self._folder_of(part))}" for part in load.parts]
             self._spark.sql(f"ALTER TABLE {self.name}_parts ADD {' '.join(added)}")
         # A load without rows lists a partition that doesn't exist, so that its label is on record until the next load.
         current = {part for part in kept if not part.startswith(_NO_ROWS)} | (load.parts or {f"{_NO_ROWS}-{load_id}"})

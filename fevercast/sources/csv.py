@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import re
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,18 +17,30 @@ CSV_FORMAT = {
 }
 
 
+def normalize_header(name: str) -> str:
+    """A column name in lower case, without byte-order mark, white space and double quotes."""
+    return re.sub(r'[\ufeff\s"]', "", name).lower()
+
+
 def read_csv(
-    spark: SparkSession, path: str, types: Mapping[str, str], aliases: Mapping[str, str] | None = None
+    spark: SparkSession,
+    path: str,
+    types: Mapping[str, str],
+    aliases: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
-    """The given columns of CSV files, found by name, or by an alias, and read as the given SQL types.
+    """The given columns of CSV files, read as the given SQL types.
 
-    A missing column, a malformed value or a file whose header differs from the others' fails the read.
+    A column is found by its normalised name, or else by an alias for it. A missing column that isn't ``optional``, a
+    malformed value, or a file whose header differs from the others' fails the read.
     """
     reader = spark.read.options(**CSV_FORMAT, mode="FAILFAST", enforceSchema=False)
     header = reader.csv(path).columns
-    names = {cell: cell if cell in types else (aliases or {}).get(cell, cell) for cell in header}
-    cells = {name: cell for cell, name in names.items()} | {cell: cell for cell in header}
-    if absent := [name for name in types if name not in cells]:
+    cells = {normalize_header(cell): cell for cell in header}
+    cells = {name: cells[alias] for alias, name in (aliases or {}).items() if alias in cells} | cells
+    found = {name: cells[normalize_header(name)] for name in types if normalize_header(name) in cells}
+    if absent := [name for name in types if name not in found and name not in optional]:
         raise ValueError(f"{path} has no column named {', '.join(absent)}")
-    schema = ", ".join(f"`{cell}` {types.get(name, 'string')}" for cell, name in names.items())
-    return reader.schema(schema).csv(path).select(*[F.col(f"`{cells[name]}`").alias(name) for name in types])
+    cell_types = dict.fromkeys(header, "string") | {cell: types[name] for name, cell in found.items()}
+    rows = reader.schema(", ".join(f"`{cell}` {kind}" for cell, kind in cell_types.items())).csv(path)
+    return rows.select(*[F.col(f"`{cell}`").alias(name) for name, cell in found.items()])

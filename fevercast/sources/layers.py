@@ -34,7 +34,7 @@ def _text_at(offset: Column, size: Column) -> Column:
 
 
 def _with_header(files: DataFrame) -> DataFrame:
-    """Add the header's sizes, the ``names`` and ``widths`` of the fields, and a ``reason`` if the file is unreadable."""
+    """Add the header's sizes, the fields' ``names`` and ``widths``, and a ``reason`` if the file is unreadable."""
     header_size, record_size = F.col("header_size"), F.col("record_size")
     descriptor_text = _text_at(F.lit(_DESCRIPTOR_BYTES), header_size - _DESCRIPTOR_BYTES)
     file_size = F.length("file_bytes")

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fevercast.runtime import file_system
+
 LINES_SCHEMA = "file_path string, line_no bigint, line_text string, received_at timestamp_ntz"
 FILES_SCHEMA = "file_path string, file_bytes binary, received_at timestamp_ntz"
 
@@ -29,6 +32,7 @@ SCHEMAS = {
         cases_serotyped int""",
     "site_release": "postal bigint, sector_id string, premise_type string, release_date date, total_dwelling int",
     "district_population": "district_id bigint, cal_year int, population bigint",
+    "population": "cal_year int, population bigint",
     "forecast_inputs": """
         series_id bigint, week_date date, iso_year int, eweek int, max_t_scale_12_wk_avg_0 double,
         days_since_switch int, nino34_12_wk_avg_4 double, days_no_rain_12_wk_total_0 int, cases int,
@@ -37,7 +41,9 @@ SCHEMAS = {
 
 
 class Tables(Protocol):
-    """Anything that hands out tables by name: a :class:`ParquetFolder` or a ``Warehouse``."""
+    """Anything that hands out tables by name: a :class:`ParquetFolder`, a ``Warehouse`` or a JDBC ``Database``."""
+
+    def exists(self, name: str) -> bool: ...
 
     def read(self, name: str) -> DataFrame: ...
 
@@ -49,10 +55,36 @@ class ParquetFolder:
     spark: SparkSession = field(repr=False)
     path: str
 
+    def exists(self, name: str) -> bool:
+        files, path = file_system(self.spark, f"{self.path}/{name}.parquet")
+        return files.exists(path)
+
     def read(self, name: str) -> DataFrame:
         return read_table(self.spark, self.path, name)
 
 
+@dataclass(frozen=True)
+class Renamed:
+    """Tables that their source knows by other names. Both mappings go from the library's name to the source's."""
+
+    source: Tables
+    tables: Mapping[str, str] = field(default_factory=dict)
+    columns: Mapping[str, str] = field(default_factory=dict)
+
+    def exists(self, name: str) -> bool:
+        return self.source.exists(self.tables.get(name, name))
+
+    def read(self, name: str) -> DataFrame:
+        wanted = column_types(name) if name in SCHEMAS else self.columns
+        renames = {theirs: ours for ours, theirs in self.columns.items() if ours in wanted}
+        return self.source.read(self.tables.get(name, name)).withColumnsRenamed(renames)
+
+
+def column_types(name: str) -> dict[str, str]:
+    """A stored table's columns and their SQL types."""
+    return dict(column.split() for column in SCHEMAS[name].split(","))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One table of a Parquet folder. Known tables are read with their declared schema, which needs no Spark job."""
     reader = spark.read.schema(SCHEMAS[name]) if name in SCHEMAS else spark.read

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fevercast import schemas
 from fevercast.features.cases import REPORT_ORDER, identified
 from fevercast.features.strains import dominant_strains, weekly_leaders
+from fevercast.features.weeks import DISTRICT
 from fevercast.functions.dates import week_start
 from fevercast.operators.frames import stack
 from fevercast.operators.keys import first_per_key, keys_of, with_keys_of
@@ -20,7 +21,6 @@ from fevercast.sinks.warehouse import Warehouse
 from fevercast.streaming.runner import add_up, start
 
 LATE_AFTER_DAYS = 14
-DISTRICT = ("district_id",)
 
 _ONSET_DATE = schemas.CASES.columns["onset_date"]
 DAILY_CASES = TableSpec(
@@ -155,6 +155,12 @@ def _joint_leaders(stored: DataFrame, batch: DataFrame) -> DataFrame:
     return both.select(*week, best.alias("top_count"), leaders.alias("leaders"))
 
 
+def _latest_dominance(leaders: DataFrame) -> DataFrame:
+    weeks = dominant_strains(leaders, DISTRICT).withColumn("next_week", F.lead("week_start").over(along(DISTRICT)))
+    latest = weeks.where(F.col("next_week").isNull())
+    return latest.selectExpr(*DISTRICT, "week_start AS last_week", "strains", "run_age * 7 AS days_since_switch")
+
+
 def maintain_dominant_strains(
     warehouse: Warehouse, strain_weeks: DataFrame, table: str = "current_strains", interval: str | None = None
 ) -> StreamingQuery:
@@ -170,9 +176,7 @@ def maintain_dominant_strains(
         with cached(weekly_leaders(batch, keys=DISTRICT)) as delivered:
             leaders.merge(delivered, _joint_leaders, label)
             history = with_keys_of(leaders.read(), delivered.select(*DISTRICT).distinct(), DISTRICT)
-            weeks = dominant_strains(history, DISTRICT).withColumn("next_week", F.lead("week_start").over(along(DISTRICT)))
-            latest = weeks.where(F.col("next_week").isNull())
-            current.upsert(latest.withColumns({"last_week": F.col("week_start"), "days_since_switch": F.col("run_age") * 7}))
+            current.upsert(_latest_dominance(history))
 
     needed = strain_weeks.select(*DISTRICT, "week_date", "serotype_strain", "serotype_count")
     return start(warehouse, table, needed, apply, interval)

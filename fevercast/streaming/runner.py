@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from fevercast.runtime import unique_id
+from fevercast.runtime import staging_scope, unique_id
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.files import decoded_text, scanned_path, scanned_time
 from fevercast.sources.stored import SCHEMAS
@@ -66,7 +66,8 @@ def start(
         view = f"batch_{unique_id()}"
         batch.createGlobalTempView(view)
         try:
-            apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), f"batch{batch_no}")
+            with staging_scope(spark):
+                apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), f"batch{batch_no}")
         finally:
             spark.catalog.dropGlobalTempView(view)
 

@@ -148,4 +148,5 @@ def layer_records(content):
     for index in range(count):
         record = io.StringIO(content[start + index * size :][:size].decode("latin-1"))
         if record.read(1) != "*":
-            yield index + 1, {name.rstrip(b"\0").decode(): record.read(width).strip(" ") or None for name, width in fields}
+            texts = {name.rstrip(b"\0").decode(): record.read(width).strip(" ") for name, width in fields}
+            yield index + 1, {name: text or None for name, text in texts.items()}

@@ -15,6 +15,7 @@ from tests.deliveries import SITE_HEADER, layer, table, workbook
 
 # Days on both sides of the standard periods' ends, and of new years with and without a week 53.
 DAYS = [date(year, 1, 1) + timedelta(days=step) for year in (2010, 2020, 2021, 2023, 2024) for step in range(-20, 21)]
+DATE_FORMATS = ["%d/%m/%Y", "%m/%d/%Y", "%Y-%m-%d", "%d/%m/%y"]
 STATIONS = ["S1", "s1", "S2", "S3", "Süd", "𝔖", "ｓ", "S123456789", "S1234567890", "S" * 51]
 SEROTYPES = [None, "", " ", "1", " 2 ", "1, 3", "2,2", "4,", "01", "12", "pending", "1;3", "1234567890"]
 CLUSTERS = [None, "", "0", "00", "7", " 07 ", "12", "n/a", "-7", "7 7"]
@@ -35,7 +36,7 @@ def _weather_lines(chance):
     def cell(field, day):
         options = {
             "station_id": [*STATIONS, "", '"S,4"'],
-            "date": [f"{day.day}/{day.month}/{day.year}", f"{day:%d/%m/%Y}", f"{day:%m/%d/%Y}", f"{day}", f"{day:%d/%m/%y}"],
+            "date": [f"{day.day}/{day.month}/{day.year}", *map(day.strftime, DATE_FORMATS)],
             "year": [day.year] * 8 + ["23", ""],
             "month": [day.month] * 8 + ["13", "001"],
             "day": [day.day] * 8 + ["0", "1-1"],
@@ -106,15 +107,18 @@ def irregular_tables(seed):
 
     def series_weeks():
         for series, day in ((series, day) for series in range(4) for day in DAYS if day.weekday() == 0):
-            features = pick(None, nan, 0.1, 0.3, chance.random()), 7 * chance.randrange(19), pick(None, 0.5), pick(None, 0, 25, 5)
-            yield from [(series, day, *day.isocalendar()[:2], *features, pick(None, -1, 0, 9), pick(None, 0, -1, 900))] * pick(1, 2)
+            warmth, age = pick(None, nan, 0.1, 0.3, chance.random()), 7 * chance.randrange(19)
+            values = warmth, age, pick(None, 0.5), pick(None, 0, 25, 5), pick(None, -1, 0, 9), pick(None, 0, -1, 900)
+            yield from [(series, day, *day.isocalendar()[:2], *values)] * pick(1, 2)
 
+    books = ["hdb.xlsx", "rct.xlsx", "old_hdb.xlsx"]
+    years = [2009, 2010, 2020, 2022, 2023]
     layers = ["DF_Cases.dbf", "xDF_Cases.dbf", "Confirmed_Cluster.dbf", "Cluster_Locallities_Active.dbf"]
     case_ids = [None, "", " ", "C" * 21, *(f"{letter}{n}" for letter in "Cc" for n in range(60))]
     return {
         "weather_lines": list(_weather_lines(chance)),
         "bulletin_lines": list(_bulletin_lines(chance)),
-        "release_workbooks": [(f"{o}/{name}.xlsx", book(), arrival()) for o in "aBcd" for name in ("hdb", "rct", "old_hdb")],
+        "release_workbooks": [(f"{office}/{name}", book(), arrival()) for office in "aBcd" for name in books],
         "case_layers": [(f"{office}/{name}", attributes(), arrival()) for office in "aBcde" for name in layers],
         "case_reports": [
             (n, pick(*case_ids), pick(*CLUSTERS), pick(None, *DAYS[::9]), pick(*SEROTYPES), pick(None, "", "é", "é"))
@@ -130,8 +134,8 @@ def irregular_tables(seed):
             + (pick(None, -1, *[3, 4] * 6), pick(None, -2, 0, 5, 7, 2**31 - 1), pick(None, 1))
             for _ in range(500)
         ],
-        "site_release": [(postal, sector, premise, *rest) for postal in range(60) for premise, sector, *rest in [site()]],
-        "district_population": [(d, year, pick(None, 0, 900)) for d in (1, 2, 7) for year in (2009, 2010, 2020, 2022, 2023)],
+        "site_release": [(n, sector, premise, *rest) for n in range(60) for premise, sector, *rest in [site()]],
+        "district_population": [(d, year, pick(None, 0, 900)) for d in (1, 2, 7) for year in years],
         "forecast_inputs": list(series_weeks()),
     }
 

@@ -22,7 +22,7 @@ SETTINGS = {
     "train": {"start_time": "2015-01-05", "end_time": date(2022, 1, 3)},
     "test": {"start_time": date(2022, 1, 3), "end_time": date(2023, 1, 2)},
     "model": {
-        "inla": {"family": "nbinomial", "offset": "log(population / 1000)", "control": {"fixed": {"prec.intercept": 2}}},
+        "inla": {"offset": "log(population / 1000)", "control": {"fixed": {"prec.intercept": 2}}},
         "hyperparameters": [{"prec": {"prior": "pc.prec", "param": [0.3, {"x": 0.05}]}}],
     },
     "features": [{"name": "days_since_switch", "bins": 6, "model": "rw2", "scale_model": "TRUE"}],
@@ -112,11 +112,31 @@ def test_commands_go_from_tables_to_a_forecast_through_csv(warehouse, small_dir,
 
 
 def test_a_load_command_reports_its_counts(warehouse, tmp_path, capsys):
-    write_files(tmp_path, {"weather_2022/Rain 1.csv": "Station,Year,Month,Day,Total Rain\nS1,2022,1,2,3\nS1,2022,13,2,3\n"})
+    text = "Station,Year,Month,Day,Total Rain\nS1,2022,1,2,3\nS1,2022,13,2,3\n"
+    write_files(tmp_path, {"weather_2022/Rain 1.csv": text})
     cli.main(["--database", warehouse.database, "load-rainfall", str(tmp_path), "--table", "rain"])
     assert "loaded_rows=1, skipped_rows=0, rejected_rows=1" in capsys.readouterr().out
 
 
+def test_national_deliveries_without_districts_become_a_training_table(warehouse, tmp_path):
+    files = {
+        "weather/weather_2022/Rain 1.csv": "Station,Year,Month,Day,Total Rain\nS1,2022,1,4,0",
+        "weather/weather_2022/Temp 1.csv": "header\nS1,2022,1,4,27,80,31,24",
+        "sea/bulletin.txt": "\n\n\n\n05JAN2022     1.0 1.0     1.0 1.0     27.0 0.5",
+        "strains.csv": "Week_Date,serotype_strain,serotype_count,cases_total,cases_serotyped\n2022-01-03,D2,3,40,3",
+        "population.csv": '"cal_year", Population\n2022,5000',
+    }
+    experiment = experiment_file(write_files(tmp_path, files))
+    for command in (
+        ["climate-features", tmp_path / "weather", tmp_path / "sea"],
+        ["import-csv", tmp_path / "strains.csv", "strain_weeks"],
+        ["import-csv", tmp_path / "population.csv", "population"],
+        ["training-table", experiment],
+    ):
+        cli.main(["--database", warehouse.database, *map(str, command)])
+    assert_rows(warehouse.read("weekly"), [(2022, 1, 0.0, 0, 0.0, 1, 40, 5000, date(2022, 1, 3))])
+
+
 @pytest.mark.parametrize("command", cli.COMMANDS)
 def test_each_commands_arguments_fit_its_job(command):
     job, arguments = cli.COMMANDS[command]

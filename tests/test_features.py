@@ -44,7 +44,11 @@ def test_heat_is_centred_rolled_and_lagged(spark):
 
 @pytest.mark.parametrize("options", [{"window": 0}, {"lag": -1}])
 def test_impossible_windows_are_refused(spark, options):
-    features = {"temperature": climate.rolled_heat, "rainfall": climate.rolled_dry_days, "sea_surface": climate.rolled_sea_anomaly}
+    features = {
+        "temperature": climate.rolled_heat,
+        "rainfall": climate.rolled_dry_days,
+        "sea_surface": climate.rolled_sea_anomaly,
+    }
     for name, feature in features.items():
         with pytest.raises(ValueError):
             feature(table(spark, name, []), ALL_TIME, **options)
@@ -78,7 +82,8 @@ def test_a_tie_keeps_the_leader_for_one_week_only(spark, keys):
 
 def test_national_counts_sum_each_districts_largest(spark):
     counts = [(1, "D1", 4, 100), (1, "D1", 5, 110), (1, "D1", None, 100), (1, "D2", 3, 100), (2, "D2", 3, 7)]
-    weeks = table(spark, "strain_weeks", [(d, day(0, 6 * (d - 1)), strain, n, total, 0) for d, strain, n, total in counts])
+    sent_on = {1: day(0), 2: day(0, weekday=6)}
+    weeks = table(spark, "strain_weeks", [(district, sent_on[district], *rest, 0) for district, *rest in counts])
     assert in_order(strains.weekly_leaders(weeks)) == [[2]]
     assert in_order(strains.weekly_leaders(weeks, keys=DISTRICT)) == [[1], [2]]
     assert in_order(cases.weekly_cases(weeks)) == [117]
@@ -86,13 +91,14 @@ def test_national_counts_sum_each_districts_largest(spark):
 
 
 def test_a_week_with_only_temperature_keeps_its_row(spark):
-    tables = SimpleNamespace(read=lambda name: temperature(spark, [[30.0]]) if name == "temperature" else table(spark, name, []))
+    given = {"temperature": temperature(spark, [[30.0]])}
+    tables = SimpleNamespace(read=lambda name: given.get(name, table(spark, name, [])), exists=given.__contains__)
     assert_rows(training.training_table(tables, ALL_TIME), [(2022, 51, 0.0, 0, None, None, None, None, day(0))])
 
 
 def test_a_districts_rows_equal_a_run_on_that_district_alone(spark, small_dir):
     tables = ParquetFolder(spark, small_dir)
     chosen = F.col("district_id") == tables.read("temperature").first().district_id
-    alone = SimpleNamespace(read=lambda name: tables.read(name) if name == "sea_surface" else tables.read(name).where(chosen))
+    alone = SimpleNamespace(read=lambda name: tables.read(name).where("true" if name == "sea_surface" else chosen))
     together = training.training_table(tables, ALL_TIME, DISTRICT).toArrow()
     assert_rows(training.training_table(alone, ALL_TIME, DISTRICT), spark.createDataFrame(together).where(chosen))

@@ -77,6 +77,22 @@ def test_the_national_forecast(result):
     assert error(rows["mean"], rows.cases[fitted]) < 0.7 * error(plain_rate(rows, fitted), rows.cases[fitted])
 
 
+def test_the_district_forecast(result):
+    dataset, forecast = (
+        result(query).rename(columns={"district_id": "series_id"})
+        for query in (training.district_training_table, forecasts.district_forecast)
+    )
+    rows = joined(dataset.query("population > 0"), forecast)
+    assert_beats_plain_rate(rows, ~rows.masked & (rows.cases >= 0), rows.masked)
+
+
+def test_models_stored_earlier_score_new_weeks(result, weeks):
+    trained = (weeks.week_date < TEST_START) & (weeks.cases >= 0)
+    later = weeks.assign(rate=plain_rate(weeks, trained))[weeks.week_date >= TEST_START]
+    rows = joined(later, result(forecasts.score_new_weeks)).dropna(subset="mean")
+    assert error(rows["mean"], rows.cases) < 0.8 * error(rows.rate, rows.cases)
+
+
 def test_the_plot_holds_each_observation_and_each_prediction(result, weeks):
     plot = result(forecasts.observed_vs_predicted)
     observed = joined(weeks, plot[plot.kind == "observed"])
@@ -101,6 +117,13 @@ def test_effects_add_up_to_the_predictions(result, weeks):
     np.testing.assert_allclose(both.population / 1e5 * np.exp(both.effect), np.sqrt(both.lower * both.upper), rtol=1e-6)
 
 
+def test_term_strengths_summarise_the_effects(result):
+    effects = result(evaluation.effect_summary).query("term != 'intercept'").groupby(["series_id", "term"]).effect
+    terms = result(evaluation.term_strengths).query("levels > 0").sort_values(["series_id", "term"])
+    assert (terms.term_sd > 0).all() and terms.levels.tolist() == effects.size().tolist()
+    np.testing.assert_allclose(terms.rate_ratio, np.exp(effects.max() - effects.min()))
+
+
 def test_every_pair_of_terms_has_a_correlation(result):
     report, terms = result(evaluation.effect_correlations), result(evaluation.effect_summary).groupby("series_id").term
     assert report.groupby("series_id").size().equals(terms.nunique() * (terms.nunique() - 1) // 2)
@@ -150,7 +173,8 @@ def test_the_backtest_trains_only_on_earlier_years(result, weeks):
     counted, folds = weeks[weeks.cases >= 0], []
     for year in (2021, 2022, 2023):
         earlier = counted.iso_year < year
-        fold = counted.assign(rate=plain_rate(counted, earlier), earlier=earlier.groupby(counted.series_id).transform("sum"))
+        earlier_rows = earlier.groupby(counted.series_id).transform("sum")
+        fold = counted.assign(rate=plain_rate(counted, earlier), earlier=earlier_rows)
         folds.append(fold[(fold.iso_year == year) & (fold.earlier >= 104)])
     rows = joined(pd.concat(folds), result(evaluation.rolling_backtest))
     np.testing.assert_allclose(rows[["test_year", "train_rows", "baseline"]], rows[["iso_year", "earlier", "rate"]])

@@ -47,7 +47,8 @@ def test_text_is_parsed_or_missing(spark, function, ansi):
 
 
 def test_a_bulletin_pair_splits_with_or_without_a_space(spark):
-    pairs = apply(spark, lambda x: F.array(*parsing.split_value_anomaly(x)), ["26.5-0.2", "27.1 0.4", "****.***", "27.1"])
+    texts = ["26.5-0.2", "27.1 0.4", "****.***", "27.1"]
+    pairs = apply(spark, lambda x: F.array(*parsing.split_value_anomaly(x)), texts)
     assert pairs == [[26.5, -0.2], [27.1, 0.4], [None, None], [None, None]]
 
 

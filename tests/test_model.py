@@ -134,7 +134,8 @@ def test_term_correlations_are_read_from_the_stored_covariance(spark):
     assert len(report) == 6
     for row in report:
         block = (covariance / np.outer(sds, sds))[np.ix_(terms == row.term_b, terms == row.term_a)]
-        assert (abs(row.correlation), row.rms_correlation) == pytest.approx((np.abs(block).max(), (block**2).mean() ** 0.5))
+        assert abs(row.correlation) == pytest.approx(np.abs(block).max())
+        assert row.rms_correlation == pytest.approx(np.sqrt((block**2).mean()))
 
 
 def small_problem():
@@ -213,7 +214,7 @@ def test_count_quantiles_agree_with_summed_probabilities(mean, variance, size):
 
 def test_the_likeliest_size_beats_every_other(spark):
     samples = [[0, 0, 9, 1, 30], [100, 130, 80, 95], [0] * 52 + [10**6], [1000, 1064], [4, 5, 6], [7], [0, 0]]
-    found = with_dispersion(local_frame(spark, [(counts,) for counts in samples], "counts array<int>"), "counts").collect()
+    found = with_dispersion(local_frame(spark, zip(samples), "counts array<int>"), "counts").collect()
     assert [row.nb_size for row in found[2:]] == [pytest.approx(0.01), 1000, 1000, 1000, None]
     for counts, size in found[:-1]:
         rivals = np.r_[np.geomspace(0.01, 1000, 200), np.clip([size * 0.999, size * 1.001], 0.01, 1000)]
@@ -238,7 +239,8 @@ def test_fixed_penalties_give_the_minimum_of_the_stated_objective(spark):
     terms = [(series.iso_year, range(2020, 2023)), (series.eweek, range(1, 54)), (bins, range(1, 11))]
     design = np.column_stack([np.ones(len(series)), *[values == level for values, levels in terms for level in levels]])
     penalty = np.diag([1.0] + [25] * 3 + [1] * 63)
-    triples = [[4 + (week + k) % 53 for k in range(3)] for week in range(53)] + [[57 + b, 58 + b, 59 + b] for b in range(8)]
+    triples = [[4 + (week + k) % 53 for k in range(3)] for week in range(53)]
+    triples += [[57 + b, 58 + b, 59 + b] for b in range(8)]
     for triple in triples:
         penalty[np.ix_(triple, triple)] += 100 * np.outer([1, -2, 1], [1, -2, 1])
     known, effects = design[series.iso_year < 2022], np.r_[3.0, np.zeros(66)]

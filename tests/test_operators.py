@@ -11,7 +11,8 @@ from tests.support import assert_rows, settings
 
 
 def test_a_keys_first_and_last_row_win_whole(spark):
-    rows = local_frame(spark, [("a", 2, 5.0), ("a", 1, None), (None, 4, 1.0), (None, 3, 2.0)], "k string, n int, v double")
+    values = [("a", 2, 5.0), ("a", 1, None), (None, 4, 1.0), (None, 3, 2.0)]
+    rows = local_frame(spark, values, "k string, n int, v double")
     assert_rows(keys.first_per_key(rows, ["k"], ["n"], F.count("*")), [("a", 1, None, 2), (None, 3, 2.0, 2)])
     assert_rows(keys.last_per_key(rows, ["k"], ["n"]), [("a", 2, 5.0), (None, 4, 1.0)])
 
@@ -52,7 +53,8 @@ def test_leading_lines_go_by_order_not_by_number(spark):
 
 
 def test_frames_are_conformed_and_stacked_by_name(spark):
-    upper, lower = local_frame(spark, [(1, "x")], "a int, b string"), local_frame(spark, [("y", 2.0)], "b string, c double")
+    upper = local_frame(spark, [(1, "x")], "a int, b string")
+    lower = local_frame(spark, [("y", 2.0)], "b string, c double")
     stacked = frames.conform_columns(frames.stack([upper, lower]), {"b": "string", "a": "bigint", "d": "date"})
     assert stacked.dtypes == [("b", "string"), ("a", "bigint"), ("d", "date")]
     assert_rows(stacked, [("x", 1, None), ("y", None, None)])

@@ -46,7 +46,8 @@ def loaded_sites(data_dir, complete):
     for groups in site_groups(data_dir, complete).values():
         for (postal, premise, sector, day), dwellings in groups.items():
             if not complete or (len(sector) <= 10 and len(premise) <= 50):
-                loaded.setdefault(postal, (postal, sector, premise, day, sum(dwellings) if dwellings or complete else None))
+                total = sum(dwellings) if dwellings or complete else None
+                loaded.setdefault(postal, (postal, sector, premise, day, total))
     return list(loaded.values())
 
 
@@ -67,7 +68,8 @@ def loaded_cases(data_dir):
             tokens = record["SEROTYPE"].split(",") if record.get("SEROTYPE") else []
             if case and max(len(case), len(home or "")) <= 20 and all(re.fullmatch(r" *\d{1,9} *", t) for t in tokens):
                 cluster, onset = number(record.get("CLUSTER_ID")) or None, day(record.get("NEA_ONSET_"))
-                loaded.setdefault(case, (case, cluster, onset, list(map(int, tokens)), home, number(record.get("POSTAL"))))
+                postal = number(record.get("POSTAL"))
+                loaded.setdefault(case, (case, cluster, onset, list(map(int, tokens)), home, postal))
     return list(loaded.values())
 
 
@@ -89,7 +91,7 @@ def test_strict_load(spark, data_dir):
     uses = Counter(site[0] for batch in batches.values() for site in batch)
     uses.update(postal for (postal,) in duck(data_dir).sql("SELECT postal FROM site_release").fetchall())
     conflicts = {path: sum(uses[site[0]] > 1 for site in batch) for path, batch in batches.items()}
-    expected = [(path, len(batches[path]), count, 0 if count else len(batches[path])) for path, count in conflicts.items()]
+    expected = [(path, len(batches[path]), n, 0 if n else len(batches[path])) for path, n in conflicts.items()]
     assert_rows(sites.release_strict_load(spark, data_dir), expected)
 
 
@@ -119,13 +121,14 @@ def test_folders_load_like_their_landed_files_and_only_once(warehouse, small_dir
 
 
 def site_books(spark, books):
-    # A book without rows stands for a damaged file, made up for the test.
-    files = {path: workbook({"Sheet1": [SITE_HEADER, *rows]}) if rows is not None else b"PK" for path, rows in books.items()}
-    return binary_files(spark, files)
+    # None stands for a damaged file, made up for the test.
+    contents = [b"PK" if rows is None else workbook({"Sheet1": [SITE_HEADER, *rows]}) for rows in books.values()]
+    return binary_files(spark, dict(zip(books, contents)))
 
 
 def test_dwellings_are_summed_within_a_workbook_only(spark, warehouse):
-    first = [[1, "H", "A", DAY, 3], [1, "H", "A", DAY, 4], [2, "H", "A", DAY], [3, "H", "A", None, 5], [4, "H", "A" * 11, DAY]]
+    first = [[1, "H", "A", DAY, 3], [1, "H", "A", DAY, 4], [2, "H", "A", DAY]]
+    first += [[3, "H", "A", None, 5], [4, "H", "A" * 11, DAY]]
     delivery = site_books(spark, {"a/hdb.xlsx": first, "a/rct.xlsx": [[1, "H", "A", DAY, 50]], "b/hdb.xlsx": None})
     sites.load_release_sites(warehouse, delivery)
     assert_rows(warehouse.read("site_release"), [(1, "A", "H", DAY, 7), (2, "A", "H", DAY, 0)])

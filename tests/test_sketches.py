@@ -32,7 +32,8 @@ def test_distinct_counts_merge_across_months(spark, data_dir):
                  FROM case_reports WHERE onset_date IS NOT NULL)
            GROUP BY label ORDER BY label"""
     )
-    for estimate, truth in zip(sorted(sketches.approx_affected_postals(spark, data_dir).collect()), exact.fetchall(), strict=True):
+    estimates = sorted(sketches.approx_affected_postals(spark, data_dir).collect())
+    for estimate, truth in zip(estimates, exact.fetchall(), strict=True):
         assert estimate[:2] == truth[:2]
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03, abs=2)
 

@@ -10,7 +10,8 @@ from fevercast.sources import weather
 from fevercast.sources.bulletins import bulletin_weeks
 from fevercast.sources.csv import read_csv
 from fevercast.sources.files import read_lines
-from fevercast.sources.layers import read_layers
+from fevercast.sources.layers import RUN_RECORDS, read_layers
+from fevercast.sources.stored import Renamed
 from tests.deliveries import SITE_HEADER, binary_files, layer, lines, workbook, write_files
 from tests.support import assert_rows, settings
 
@@ -39,7 +40,7 @@ def test_2022_temperature_files_are_latin1_and_go_by_position(spark, tmp_path):
 
 def test_each_file_is_read_by_its_own_header(spark):
     files = {
-        f"n/weather_2023/Weekly Rain {WEEK}.csv": 'Date,Remarks,Sttaion Code,Rain Amount,Total Rain\n9/1/2023,"a, b",S1,1,2',
+        f"n/weather_2023/Weekly Rain {WEEK}.csv": 'Date,X,SttaionCode,RainAmount,Total Rain\n9/1/2023,"a, b",S1,1,2',
         f"n/weather_2023/Weekly Rain {WEEK} (1).csv": '﻿"ID_STATION", DATE \n\n S2 ,1/10/2023,surplus\nS3',
         f"n/weather_2023/Weekly Rain {WEEK}.csv.bak": "Date,Station\n9/1/2023,S4",
         f"n/weather_2025/Weekly Rain {WEEK}.csv": "Date,Station\n9/1/2023,S5",
@@ -55,7 +56,8 @@ def test_a_bulletin_gives_the_chosen_region(spark):
     week = " 02SEP1981     20.6-0.1     24.8-0.1     26.5-0.2     28.3 0.3"
     bulletin = lines(spark, {"b.txt": "\n".join([week.replace("02", "01"), "", "x", "y", week, " 09sep1981     20.1"])})
     columns = ["obs_date", "sst", "ssta"]
-    assert_rows(bulletin_weeks(bulletin).select(*columns), [(date(1981, 9, 2), 26.5, -0.2), (date(1981, 9, 9), None, None)])
+    expected = [(date(1981, 9, 2), 26.5, -0.2), (date(1981, 9, 9), None, None)]
+    assert_rows(bulletin_weeks(bulletin).select(*columns), expected)
     assert_rows(bulletin_weeks(bulletin, "4").select(*columns).dropna(), [(date(1981, 9, 2), 28.3, 0.3)])
 
 
@@ -106,6 +108,22 @@ def test_layer_records_are_read_by_field_name(spark):
     )
 
 
+def test_a_large_layer_is_parsed_by_several_tasks(spark):
+    count = 10 * RUN_RECORDS + 1
+    content = layer({"N": 6}, [(str(number),) for number in range(1, count + 1)])
+    records = read_layers(binary_files(spark, {"large": content}), {"N": "n"})
+    records = records.withColumn("task", F.spark_partition_id())
+    numbered, tasks = records.agg(F.count_if(F.expr("n = record_no")), F.count_distinct("task")).first()
+    assert numbered == count and tasks > 2
+
+
+def test_tables_can_go_by_other_names(spark, warehouse):
+    warehouse.publish(spark.sql("SELECT DATE '2023-01-04' AS date, 0.5D AS ssta"), "anomalies", "Named otherwise")
+    tables = Renamed(warehouse, {"sea_surface": "anomalies"}, {"obs_date": "date", "week_date": "date"})
+    assert tables.read("sea_surface").columns == ["obs_date", "ssta"]
+    assert tables.exists("sea_surface") and not tables.exists("rainfall")
+
+
 def test_csv_columns_are_found_by_name_or_alias(spark, tmp_path):
     write_files(tmp_path, {"data.csv": "extra,date,cases\nx,2023-01-02,4\ny,2023-01-09,\n"})
     rows = read_csv(spark, str(tmp_path), {"cases": "int", "week_date": "date"}, {"date": "week_date"})

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
@@ -52,8 +53,9 @@ def test_the_first_delivery_of_a_station_day_wins(warehouse, feed):
     header = "Station,Date,Total Rain\n"
     first = line_rows({"z" + WEEKLY_RAIN: header + "S1,9/1/2023,\nS1,9/9/2023,1"})
     resent = line_rows({WEEKLY_RAIN: header + "S1,9/1/2023,5\nS2,9/1/2023,6"}, first_day=400)
-    feed(lambda lines: weather.maintain_rainfall(warehouse, lines), [{"weather_lines": first}, {"weather_lines": resent}])
-    assert_rows(warehouse.read("delivered_rain").select("station_id", "rainfall_amt_total"), [("S1", None), ("S2", 6.0)])
+    feed(partial(weather.maintain_rainfall, warehouse), [{"weather_lines": first}, {"weather_lines": resent}])
+    loaded = warehouse.read("delivered_rain")
+    assert_rows(loaded.select("station_id", "rainfall_amt_total"), [("S1", None), ("S2", 6.0)])
     assert warehouse.read("delivered_rain_rejected").count() == 1
 
 
@@ -61,13 +63,15 @@ def test_rain_files_are_picked_up_from_a_folder(spark, warehouse, tmp_path):
     for network in ("a", "b"):
         write_files(tmp_path, {f"{network}/{WEEKLY_RAIN}": f"Date,Station\r\n1/9/2023,{network}\r\n"})
         weather.maintain_rainfall(warehouse, stream_lines(spark, str(tmp_path), "Weekly Rain*.csv")).awaitTermination()
-    assert_rows(warehouse.read("delivered_rain").select("station_id", "obs_date", "line_no"), [(n, MONDAY, 2) for n in "ab"])
+    loaded = warehouse.read("delivered_rain")
+    assert_rows(loaded.select("station_id", "obs_date", "line_no"), [(n, MONDAY, 2) for n in "ab"])
 
 
 def test_bulletins_revise_a_week_but_broken_lines_do_not(warehouse, feed):
     pairs = ["27.0 0.1", "27.2 0.3", "****.***"]
-    downloads = [line_rows({f"b{n}": f"09JAN2023     1.0 1.0     1.0 1.0     {pair}"}, n) for n, pair in enumerate(pairs)]
-    feed(lambda lines: weather.maintain_sea_surface(warehouse, lines), [{"bulletin_lines": rows} for rows in downloads])
+    start = "09JAN2023     1.0 1.0     1.0 1.0     "
+    downloads = [line_rows({f"b{n}": start + pair}, n) for n, pair in enumerate(pairs)]
+    feed(partial(weather.maintain_sea_surface, warehouse), [{"bulletin_lines": rows} for rows in downloads])
     revised = warehouse.read("revised_sea_surface").select("obs_date", "sst", "ssta", "first_ssta", "deliveries")
     assert_rows(revised, [(MONDAY, 27.2, 0.3, 0.1, 2)])
 
@@ -81,7 +85,7 @@ def test_a_late_reading_turns_a_dry_day_wet(warehouse, feed):
         },
         {"temperature": [("S2", MONDAY, 33.0, None, None, 1)], "rainfall": [("S2", MONDAY, 0.2, None, 1)]},
     ]
-    feed(lambda heat, rain: weather.maintain_weekly_weather(warehouse, heat, rain), batches)
+    feed(partial(weather.maintain_weekly_weather, warehouse), batches)
     weeks = warehouse.read("weekly_weather").select("district_id", "mean_dbt_max", "dry_days")
     assert_rows(weeks, [(1, 31.5, 1), (2, None, None)])
 
@@ -92,7 +96,7 @@ def test_each_case_counts_once_by_its_first_report(warehouse, feed):
         [report(2, "undated", date(2020, 1, 1), 1), report(3, "A", MONDAY, 14), report(4, "", MONDAY, 14)],
         [report(5, "A", date(2022, 6, 1), 15), report(6, "B", MONDAY, 15)],
     ]
-    feed(lambda reports: cases.maintain_daily_cases(warehouse, reports), [{"case_reports": rows} for rows in batches])
+    feed(partial(cases.maintain_daily_cases, warehouse), [{"case_reports": rows} for rows in batches])
     assert_rows(warehouse.read("daily_cases"), [(None, MONDAY, 2, 1)])
 
 
@@ -121,6 +125,6 @@ def test_reports_are_counted_by_release_status(spark, warehouse, feed):
 
 def test_a_correction_of_an_old_week_shortens_the_current_run(warehouse, feed):
     weeks = [(district, MONDAY - timedelta(weeks=age), "D1", 5, 9, 9) for district in (1, 2) for age in range(5)]
-    corrections = [(1, MONDAY - timedelta(weeks=2), "D3", 6, 9, 9), (2, MONDAY, "D3", 5, 9, 9)]
-    feed(lambda rows: cases.maintain_dominant_strains(warehouse, rows), [{"strain_weeks": weeks}, {"strain_weeks": corrections}])
+    late = [(1, MONDAY - timedelta(weeks=2), "D3", 6, 9, 9), (2, MONDAY, "D3", 5, 9, 9)]
+    feed(partial(cases.maintain_dominant_strains, warehouse), [{"strain_weeks": weeks}, {"strain_weeks": late}])
     assert_rows(warehouse.read("current_strains"), [(1, MONDAY, [1], 7), (2, MONDAY, [1], 28)])

@@ -14,12 +14,12 @@ from tests.support import Stop, assert_matches_sql, assert_rows, stopping
 ARCHIVE = "n/weather_1982_2021/Daily Rain 1982-2021.csv"
 WEEKLY_RAIN = "n/weather_2023/Weekly Rain 20230109-20230122.csv"
 WEEKLY_HEAT = "n/weather_2023/Weekly DBT_RH 20230109-20230115.csv"
-MONDAY = date(2023, 1, 9)
+MONDAY, TUESDAY = date(2023, 1, 9), date(2023, 1, 10)
 
 
 def test_weather_folders_load_like_their_landed_lines(warehouse, small_dir, tmp_path):
     files = stored_files(small_dir, "weather_lines")
-    write_files(tmp_path, {path: text.encode("latin-1" if "/Temp" in path else "utf-8") for path, text in files.items()})
+    write_files(tmp_path, files | {path: text.encode("latin-1") for path, text in files.items() if "/Temp" in path})
     rain = weather_loads.load_rainfall(warehouse, tmp_path)
     heat = weather_loads.load_temperature(warehouse, tmp_path, keep_humidity=True)
     assert_matches_sql(warehouse.read(rain.table), weather_loads_sql.LOADED_RAINFALL, small_dir)
@@ -51,7 +51,7 @@ def test_a_rain_load_accounts_for_every_line_and_survives_a_stop(spark, warehous
 
     reports = [weather_loads.load_rainfall(warehouse, delivery) for _ in range(2)]
     assert [(r.loaded_rows, r.skipped_rows, r.rejected_rows) for r in reports] == [(2, 0, 3), (0, 2, 3)]
-    assert_rows(warehouse.read("rainfall"), [("S1", MONDAY, None, None), ("S1", date(2023, 1, 10), 2.0, None)])
+    assert_rows(warehouse.read("rainfall"), [("S1", MONDAY, None, None), ("S1", TUESDAY, 2.0, None)])
     assert_rows(warehouse.read("rainfall_repeats"), [("S1", MONDAY, 2, True, ARCHIVE, 2)])
     assert_rows(
         warehouse.read("rainfall_rejected").select("line_no", "reason"),
@@ -69,10 +69,8 @@ def test_the_latest_temperature_file_corrects_the_table_once(spark, warehouse):
     header = "Station,Date,Max DBT\n"
     stored = {WEEKLY_HEAT: header + "A,9/1/2023,30\nB,9/1/2023,31\nC,9/1/2023,32"}
     weather_loads.load_temperature(warehouse, lines(spark, stored))
-    resent = lines(
-        spark,
-        {"z" + WEEKLY_HEAT: header + "A,9/1/2023,99", WEEKLY_HEAT: header + "A,9/1/2023,\nB,9/1/2023,31\nD,9/1/2023,33"},
-    )
+    earlier, latest = header + "A,9/1/2023,99", header + "A,9/1/2023,\nB,9/1/2023,31\nD,9/1/2023,33"
+    resent = lines(spark, {"z" + WEEKLY_HEAT: earlier, WEEKLY_HEAT: latest})
     first, again = (weather_loads.merge_temperature_delivery(warehouse, resent) for _ in range(2))
     assert_rows(first.select("station_id", "action"), [("A", "updated"), ("B", "unchanged"), ("D", "inserted")])
     assert_rows(again.select("action"), [("unchanged",)] * 3)
@@ -81,7 +79,7 @@ def test_the_latest_temperature_file_corrects_the_table_once(spark, warehouse):
 
 
 def test_refreshing_dry_days_equals_a_full_rebuild(spark, warehouse):
-    stored = [("S1", date(2022, 1, 3), 0.0, None, 2), ("S1", MONDAY, 0.0, None, 1), ("S2", date(2023, 1, 10), 0.0, None, 1)]
+    stored = [("S1", date(2022, 1, 3), 0.0, None, 2), ("S1", MONDAY, 0.0, None, 1), ("S2", TUESDAY, 0.0, None, 1)]
     rainfall, header = table(spark, "rainfall", stored), "Station,Date,Total Rain\n"
     training.build_dry_days(warehouse, rainfall)
     early = lines(spark, {WEEKLY_RAIN: header + "S1,9/1/2023,9\nS1,10/1/2023,4\nS9,11/1/2023,0"})
