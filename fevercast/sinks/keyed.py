@@ -152,7 +152,7 @@ class KeyedTable:
         (
             rows.withColumn("period", self._period())
             # Rebalancing gathers a period's rows into few files, and splits a period that is too large for one task.
-            .hint("rebalance", *(["period"] if self.spec.date_column else []))
+            .hint("rebalance", *(["period"] if self.spec.date_column else self.spec.key))
             .observe(written, F.count("*").alias("rows"), F.collect_set("period").alias("periods"))
             .sortWithinPartitions("period", *([self.spec.date_column] if self.spec.date_column else self.spec.key))
             .write.partitionBy("period")

@@ -126,8 +126,8 @@ def header_names(header: Column) -> Column:
 def field_of(name: Column, extra: Sequence[str] = ()) -> Column:
     """The field that a normalised header name stands for, or null if no known spelling covers it."""
     spellings = HEADER_SPELLINGS | {field: (field,) for field in extra}
-    pairs = ",".join(f"{spelling}={field}" for field, known in spellings.items() for spelling in known)
-    return F.try_element_at(F.str_to_map(F.lit(pairs), F.lit(","), F.lit("=")), name)
+    pairs = ", ".join(f"'{spelling}', '{field}'" for field, known in spellings.items() for spelling in known)
+    return F.try_element_at(F.expr(f"map({pairs})"), name)
 
 
 def _file_plans(lines: DataFrame, feed: Feed, layouts: Sequence[str], fields: Sequence[str]) -> DataFrame:
