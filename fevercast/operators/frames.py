@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
 
 import pyarrow as pa
@@ -19,6 +19,18 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFra
     return spark.createDataFrame(table, schema)
 
 
+def unpack_rows(packed: DataFrame, unpack: Callable[..., list[tuple]], ddl: str) -> DataFrame:
+    """Turn each packed row, such as a file, into the many rows that ``unpack`` makes of its values, as one batch."""
+    row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
+
+    def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for values in zip(*batch.columns):
+                yield pa.RecordBatch.from_struct_array(pa.array(unpack(*[value.as_py() for value in values]), row_type))
+
+    return packed.mapInArrow(unpack_batches, ddl)
+
+
 def conform_columns(rows: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Exactly the given columns, in order and of the given SQL types. Absent ones are null."""
     present = set(rows.columns)

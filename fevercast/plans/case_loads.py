@@ -14,7 +14,7 @@ from fevercast.functions.codes import cluster_number
 from fevercast.functions.parsing import file_name, is_number_list, parse_digits, parse_number_list, parse_whole_number
 from fevercast.functions.values import first_label
 from fevercast.operators.frames import local_frame
-from fevercast.operators.keys import first_per_key, keys_of, last_per_key, require_unique_key, with_keys_of
+from fevercast.operators.keys import first_per_key, keys_of, last_per_key, with_keys_of
 from fevercast.runtime import cached, run_together
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
@@ -168,8 +168,7 @@ def store_population(
     if not isinstance(years, DataFrame):
         years = local_frame(warehouse.spark, years, "cal_year int, population bigint")
     target = KeyedTable(warehouse, table, schemas.POPULATION)
-    require_unique_key(years, schemas.POPULATION.key)
-    load = target.insert_new(years)
+    load = target.insert_checked(years)
     return LoadReport(target.name, load.rows, load.skipped, rejected_rows=0)
 
 

@@ -29,8 +29,7 @@ from fevercast.model.scoring import score, with_bands
 from fevercast.operators.frames import local_frame
 from fevercast.plans.model_inputs import standard_inputs
 from fevercast.plans.training import publish_dataset
-from fevercast.runtime import scratch_folder
-from fevercast.sinks.exports import current_export, export_csv
+from fevercast.sinks.exports import current_export
 from fevercast.sinks.progress import Progress
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.csv import read_csv
@@ -200,13 +199,6 @@ def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast(Warehouse.scratch(spark), builtin_experiment("short"), ParquetFolder(spark, data_dir))
 
 
-def run_holdout_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The long experiment, run from a CSV export of its dataset with only the training weeks visible."""
-    dataset, experiment = standard_inputs(spark, data_dir, "long")
-    export = export_csv(dataset, scratch_folder(spark, "export"))
-    return forecast_holdout(Warehouse.scratch(spark), experiment, export, dict(dataset.dtypes))
-
-
 def national_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole national job, from the stored weather, strain and population tables to a weekly forecast."""
     tables = ParquetFolder(spark, data_dir)

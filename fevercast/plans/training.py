@@ -116,7 +116,8 @@ def refresh_dry_days(
     """
     weekly = KeyedTable(warehouse, table, WEEKLY_DRY_DAYS)
     added = KeyedTable(warehouse, f"{table}_readings", ADDED_READINGS)
-    with cached(_readings_by_district(rainfall, weather.read_weather_lines(warehouse.spark, delivery))) as parsed:
+    lines = weather.read_weather_lines(warehouse.spark, delivery, RAIN, [weather.WEEKLY])
+    with cached(_readings_by_district(rainfall, lines)) as parsed:
         usable = accepted(parsed).select(*ADDED_READINGS.columns, *LINE_ID)
         delivered, _ = run_together(
             warehouse.spark,

@@ -56,7 +56,8 @@ def _load_feed(warehouse: Warehouse, delivery: Delivery, table: str, feed: Feed,
     spark = warehouse.spark
     measures = [name for name in feed.measures if name in spec.columns]
     target = KeyedTable(warehouse, table, spec)
-    parsed = weather.checked_readings(weather.read_weather_lines(spark, delivery), feed)
+    parsed = weather.read_checked(spark, delivery, feed)
+    parsed = parsed.select(*STATION_DAY, *weather.PRECEDENCE, *measures, "line_text", "reason")
     with cached(parsed), cached(first_readings(accepted(parsed), measures)) as batch:
         load, rejected_rows, _ = run_together(
             spark,
@@ -86,7 +87,7 @@ def load_temperature(
 def add_rain_delivery(warehouse: Warehouse, delivery: Delivery, table: str = "rainfall") -> DataFrame:
     """Add a rain delivery to a stored table and account for it: rows held, inserted and skipped per station."""
     target = KeyedTable(warehouse, table, schemas.RAINFALL)
-    with cached(weather.checked_readings(weather.read_weather_lines(warehouse.spark, delivery), RAIN)) as parsed:
+    with cached(weather.read_checked(warehouse.spark, delivery, RAIN)) as parsed:
         batch, _ = run_together(
             warehouse.spark,
             lambda: staged(schemas.RAINFALL.conform(first_readings(accepted(parsed), RAIN.measures))),
@@ -116,8 +117,7 @@ def merge_temperature_delivery(warehouse: Warehouse, delivery: Delivery, table:
     """
     measures = weather.DRY_BULB_MEASURES
     target = KeyedTable(warehouse, table, schemas.TEMPERATURE)
-    lines = weather.read_weather_lines(warehouse.spark, delivery)
-    with cached(weather.checked_readings(lines, TEMPERATURE, [weather.WEEKLY])) as parsed:
+    with cached(weather.read_checked(warehouse.spark, delivery, TEMPERATURE, [weather.WEEKLY])) as parsed:
         usable = accepted(parsed).select(*STATION_DAY, *ARRIVAL, *measures)
         batch, _ = run_together(
             warehouse.spark,

@@ -29,7 +29,8 @@ def _screened(parsed: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
 
 def scan_archives(warehouse: Warehouse, delivery: Delivery, feed: Feed) -> DataFrame:
     """The dated readings of the long archives below a folder. Undated lines go to ``<feed>_archive_rejected``."""
-    readings = weather.weather_readings(weather.read_weather_lines(warehouse.spark, delivery), feed, [ARCHIVE])
+    lines = weather.read_weather_lines(warehouse.spark, delivery, feed, [ARCHIVE])
+    readings = weather.weather_readings(lines, feed, [ARCHIVE])
     return _screened(weather.with_rejection(readings, need_station=False), warehouse, f"{feed.name}_archive")
 
 
@@ -40,14 +41,14 @@ def scan_2022(warehouse: Warehouse, delivery: Delivery, feed: Feed, need_station
     """
     path, (folder,) = F.col("file_path"), weather.FOLDERS[SPLIT_DATE]
     of_2022 = path.contains(folder) & path.rlike(rf"/(?:{folder}|{weather.WEEKLY_FOLDER_2022})/[^/]*\z")
-    lines = weather.read_weather_lines(warehouse.spark, delivery).where(of_2022)
+    lines = weather.read_weather_lines(warehouse.spark, delivery, feed, [SPLIT_DATE, WEEKLY]).where(of_2022)
     readings = weather.weather_readings(lines, feed, [SPLIT_DATE, WEEKLY])
     return _screened(weather.with_rejection(readings, need_station), warehouse, f"{feed.name}_2022")
 
 
 def scan_weekly_files(spark: SparkSession, delivery: Delivery, feed: Feed) -> DataFrame:
     """Every data line of the weekly files below a folder, read by its file's own header and date range."""
-    return weather.weather_readings(weather.read_weather_lines(spark, delivery), feed, [WEEKLY])
+    return weather.weather_readings(weather.read_weather_lines(spark, delivery, feed, [WEEKLY]), feed, [WEEKLY])
 
 
 def line_outcomes(lines: DataFrame) -> DataFrame:

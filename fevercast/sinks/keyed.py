@@ -17,8 +17,8 @@ from pyspark.sql import functions as F
 
 from fevercast.functions.dates import time_grain, year_month_code
 from fevercast.functions.values import zero_if_null
-from fevercast.operators.keys import KeyViolation, with_keys_of, without_keys_of
-from fevercast.runtime import cached, unique_id
+from fevercast.operators.keys import KeyViolation, require_unique_key, with_keys_of, without_keys_of
+from fevercast.runtime import cached, staged, unique_id
 from fevercast.schemas import TableSpec
 from fevercast.sinks.warehouse import Warehouse, sql_text
 
@@ -79,11 +79,17 @@ class KeyedTable:
         with cached(batch):
             stored = self.read(self._sharing_period(batch, current) if self._key_fixes_period else current)
             # Narrowing the table to the batch's keys first lets a small batch be checked without shuffling the table.
-            clashes = with_keys_of(stored, batch, self.spec.key)
+            clashes = staged(with_keys_of(stored.select(*self.spec.key), batch, self.spec.key))
             if on_conflict == "error" and (examples := clashes.take(3)):
-                raise KeyViolation(f"{self.name} already holds keys of the batch, for example in {examples}")
+                raise KeyViolation(f"{self.name} already holds keys of the batch, for example {examples}")
             load = self._commit(without_keys_of(batch, clashes, self.spec.key), current)
-            return replace(load, skipped=batch.count() - load.rows)
+            return replace(load, skipped=clashes.count())
+
+    def insert_checked(self, batch: DataFrame, on_conflict: str = "skip") -> Load:
+        """Like :meth:`insert_new`, for a batch that isn't known to be clean: a null or repeated key refuses it."""
+        with cached(batch):
+            require_unique_key(batch, self.spec.key)
+            return self.insert_new(batch, on_conflict)
 
     def upsert(self, batch: DataFrame) -> Load:
         """Add the rows with new keys and replace the stored rows of the others."""
@@ -149,12 +155,13 @@ class KeyedTable:
     def _commit(self, rows: DataFrame, kept: set[str], label: str | None = None) -> Load:
         load_id = f"{label}_{unique_id()}" if label else unique_id()
         folder, written = f"{self._folder}/{load_id}", Observation()
+        date_column, key = self.spec.date_column, self.spec.key
+        # Ranges give each period few files, in date order, and split a period or a day that holds much of the batch.
+        arranged = rows.repartitionByRange(date_column, *key) if date_column else rows.hint("rebalance", *key)
         (
-            rows.withColumn("period", self._period())
-            # Rebalancing gathers a period's rows into few files, and splits a period that is too large for one task.
-            .hint("rebalance", *(["period"] if self.spec.date_column else self.spec.key))
+            arranged.withColumn("period", self._period())
             .observe(written, F.count("*").alias("rows"), F.collect_set("period").alias("periods"))
-            .sortWithinPartitions("period", *([self.spec.date_column] if self.spec.date_column else self.spec.key))
+            .sortWithinPartitions("period", *([date_column] if date_column else key))
             .write.partitionBy("period")
             .parquet(folder)
         )

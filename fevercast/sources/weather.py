@@ -113,9 +113,15 @@ FEEDS = (RAIN, TEMPERATURE)
 ANY_WEEKLY = Feed(name="weekly", file_names={WEEKLY: RAIN.file_names[WEEKLY] + TEMPERATURE.file_names[WEEKLY]})
 
 
-def read_weather_lines(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    """The lines of a weather delivery. The 2022 temperature files are Latin-1 and all others UTF-8."""
-    return read_lines(spark, delivery, "*.csv", latin1_paths=TEMPERATURE.path_pattern(SPLIT_DATE))
+def read_weather_lines(
+    spark: SparkSession, delivery: Delivery, feed: Feed | None = None, layouts: Sequence[str] = LAYOUTS
+) -> DataFrame:
+    """The lines of a weather delivery. With a ``feed``, a folder's files of other feeds or layouts aren't opened.
+
+    The 2022 temperature files are Latin-1 and all others UTF-8.
+    """
+    names = [name for layout in layouts for name in feed.file_names[layout]] if feed else ["*.csv"]
+    return read_lines(spark, delivery, "{" + ",".join(names) + "}", latin1_paths=TEMPERATURE.path_pattern(SPLIT_DATE))
 
 
 def header_names(header: Column) -> Column:
@@ -198,3 +204,8 @@ def with_rejection(readings: DataFrame, need_station: bool = True, station_lengt
 def checked_readings(lines: DataFrame, feed: Feed, layouts: Sequence[str] = LAYOUTS) -> DataFrame:
     """The feed's readings, each with the ``reason``, if any, why the stored table can't take it."""
     return with_rejection(weather_readings(lines, feed, layouts), station_length=feed.station_length)
+
+
+def read_checked(spark: SparkSession, delivery: Delivery, feed: Feed, layouts: Sequence[str] = LAYOUTS) -> DataFrame:
+    """:func:`checked_readings` of the CSV files below a folder, or of their landed lines."""
+    return checked_readings(read_weather_lines(spark, delivery, feed, layouts), feed, layouts)

@@ -1,123 +1,130 @@
 """Named columns of one sheet from many ``.xlsx`` workbooks.
 
-Python only unzips a workbook and hands over its cells; typing, filtering and grouping are Spark's. A zip stream can't
-be split, so a workbook is the unit of work, and the format limits a sheet to about a million rows.
+One step unzips each sheet and cuts it into runs of rows. Spark deals the runs out, so a very large sheet is parsed in
+parallel, and a second step lists their cells. Typing, filtering and grouping are column expressions.
 """
 
 from __future__ import annotations
 
 import io
 import posixpath
+import re
 import zipfile
 import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from xml.etree import ElementTree
+from xml.parsers import expat
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fevercast.functions.parsing import parse_digits
-from fevercast.runtime import task_count
+from fevercast.operators.frames import unpack_rows
+from fevercast.runtime import spread, task_count
 
 SERIAL_DAY_ZERO = date(1899, 12, 30)
+RUN_ROWS = 2048
 
-_ROW_DDL = "file_path string, row_no int, reason string, cells array<struct<text: string, number: string>>"
-_CELL_TYPE = pa.struct([("text", pa.string()), ("number", pa.string())])
-_ROW_TYPE = pa.struct(
-    [("file_path", pa.string()), ("row_no", pa.int32()), ("reason", pa.string()), ("cells", pa.list_(_CELL_TYPE))]
-)
-# What zipfile, zlib and the XML parser raise for cut-off, encrypted or inconsistent workbooks.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+_RUN_DDL = "file_path string, reason string, rows_before int, xml binary, wanted array<int>, strings map<string,string>"
+_ROW_DDL = "file_path string, reason string, row_no int, cells array<struct<text: string, number: string>>"
+# A row's start or the end of the rows; comments and quoted text are matched only to step over them.
+_ROW_BOUNDARY = re.compile(rb"(?s)<(?:(?:\w+:)?(row)[\s/>]|/(?:\w+:)?(sheetData).*|!--.*?-->|!\[CDATA\[.*?]]>)")
+_WHOLE_VALUE = re.compile(rb"v>(\d+)<")
+# What zipfile, zlib and the XML parsers raise for cut-off, encrypted or inconsistent workbooks.
+_DAMAGE = (zipfile.BadZipFile, zlib.error, expat.error, SyntaxError, EOFError, LookupError, RuntimeError, ValueError)
 
 Cell = tuple[str | None, str | None]
 
 
-def _elements(book: zipfile.ZipFile, part: str, tag: str) -> Iterator[ElementTree.Element]:
-    with book.open(part) as stream:
-        for _, element in ElementTree.iterparse(stream):
-            if element.tag.endswith("}" + tag):
-                yield element
-                element.clear()
-
-
 def _rich_text(item: ElementTree.Element) -> str:
     """The text of a plain or a formatted string, without any phonetic guide."""
     namespace = item.tag[: item.tag.rfind("}") + 1]
     return "".join(part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r")))
 
 
-def _locate(book: zipfile.ZipFile, sheet: str) -> tuple[str, list[str]]:
-    """The zip member that holds the sheet, and the workbook's shared strings."""
-    parts, strings = {}, []
-    for link in _elements(book, "xl/_rels/workbook.xml.rels", "Relationship"):
-        part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-        if link.attrib["Type"].endswith("/sharedStrings") and part in book.namelist():
-            strings = [_rich_text(item) for item in _elements(book, part, "si")]
-    for entry in _elements(book, "xl/workbook.xml", "sheet"):
-        if entry.get("name") == sheet:
-            (link_id,) = [value for name, value in entry.items() if name.endswith("}id")]
-            return parts[link_id], strings
+def _unzip(content: bytes, sheet: str) -> tuple[bytes, dict[str, str]]:
+    """A sheet's XML, checked to be well formed, and the workbook's shared strings by their index."""
+    with zipfile.ZipFile(io.BytesIO(content)) as book:
+        parts, strings = {}, {}
+        for link in ElementTree.XML(book.read("xl/_rels/workbook.xml.rels")):
+            part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
+            if link.attrib["Type"].endswith("/sharedStrings") and part in book.namelist():
+                strings = {str(index): _rich_text(item) for index, item in enumerate(ElementTree.XML(book.read(part)))}
+        for entry in ElementTree.XML(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
+            if entry.get("name") == sheet:
+                (link_id,) = [value for name, value in entry.items() if name.endswith("}id")]
+                xml = book.read(parts[link_id])
+                expat.ParserCreate(namespace_separator="}").Parse(xml, True)
+                return xml, strings
     raise ValueError(f"no sheet named {sheet}")
 
 
-def _row_cells(row: ElementTree.Element, strings: Sequence[str]) -> dict[int, Cell]:
-    """A row's text and number cells by column number. A cell without an address follows its left neighbour."""
-    namespace = row.tag.removesuffix("row")
-    cells, column = {}, 0
-    for cell in row:
-        letters = cell.get("r", "").rstrip("0123456789")
-        column = 0 if letters else column + 1
-        for letter in letters:
-            column = column * 26 + ord(letter) - ord("A") + 1
-        kind, value = cell.get("t", "n"), cell.findtext(f"{namespace}v")
-        if kind == "inlineStr":
-            cells[column] = ("".join(map(_rich_text, cell)), None)
-        elif value and kind in ("s", "str"):
-            cells[column] = (strings[int(value)] if kind == "s" else value, None)
-        elif value and kind == "n":
-            cells[column] = (None, value)
-    return cells
-
-
-def _sheet_rows(content: bytes, sheet: str, names: Sequence[str]) -> list[tuple[int, list[Cell | None]]]:
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        part, strings = _locate(book, sheet)
-        columns, rows, row_no = {}, [], 0
-        for row in _elements(book, part, "row"):
-            row_no, cells = int(row.get("r", row_no + 1)), _row_cells(row, strings)
-            if row_no == 1:
-                columns = {text: column for column, (text, _) in reversed(cells.items())}
-            else:
-                rows.append((row_no, [cells.get(columns.get(name)) for name in names]))
+def _sheet_rows(xml: bytes, rows_before: int, strings: Mapping[str, str]) -> Iterator[tuple[int, dict[int, Cell]]]:
+    """Each row's number and its cells by column number. A row or cell without an address follows its neighbour."""
+    row_no = rows_before
+    for row in ElementTree.XML(xml).iterfind("{*}sheetData/{*}row"):
+        row_no = int(row.get("r")) if re.fullmatch(r"[0-9]{1,9}", row.get("r", "")) else row_no + 1
+        cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
+        for cell in row:
+            letters = cell.get("r", "").rstrip("0123456789")[:3]
+            column = 0 if letters else column + 1
+            for letter in letters:
+                column = column * 26 + ord(letter) - ord("A") + 1
+            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
+            if kind == "inlineStr":
+                cells[column] = ("".join(map(_rich_text, cell)), None)
+            elif kind in ("s", "str"):
+                cells[column] = (strings.get(value) if kind == "s" else value, None)
+            elif kind == "n":
+                cells[column] = (None, value)
+        yield row_no, cells
+
+
+def _runs(content: bytes, sheet: str, names: Sequence[str]) -> Iterator[tuple]:
+    """The sheet as several small ones, each with the wanted columns and the shared strings it may refer to."""
+    xml, strings = _unzip(content, sheet)
+    bounds = [match.start() for match in _ROW_BOUNDARY.finditer(xml) if match.lastindex] or [0]
+
+    def run_of(first: int, count: int) -> bytes:
+        own = bounds[first : first + count + 1]
+        return xml[: bounds[0]] + xml[own[0] : own[-1]] + xml[bounds[-1] :]
+
+    header = dict(_sheet_rows(run_of(0, 1), 0, strings)).get(1, {})
+    columns = {text: column for column, (text, _) in reversed(header.items())}
     if absent := [name for name in names if name not in columns]:
         raise ValueError(f"no column named {', '.join(absent)}")
-    return rows
+    for first in range(0, len(bounds) - 1, RUN_ROWS):
+        run = run_of(first, RUN_ROWS)
+        used = strings.keys() & set(map(bytes.decode, _WHOLE_VALUE.findall(run)))
+        yield first, run, [columns[name] for name in names], [(index, strings[index]) for index in sorted(used)]
 
 
 def read_sheet(files: DataFrame, sheet: str, columns: Mapping[str, str]) -> DataFrame:
-    """The rows below the header of ``sheet`` in every workbook, by ``file_path`` and ``row_no``.
+    """The rows of ``sheet`` in every workbook, by ``file_path`` and ``row_no``; the header is row 1.
 
     ``columns`` maps header names to output names. Each output is a cell for :func:`text_cell`, :func:`whole_cell` or
     :func:`date_cell`. A file that is damaged, or lacks the sheet or a column, gives one row that holds only a
-    ``reason``. A readable one also gives a row 1 without cells, so that a sheet without data leaves a trace.
+    ``reason``.
     """
     names = list(columns)
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["file_path"].to_pylist(), batch["file_bytes"]):
-                try:
-                    found = [(1, None), *_sheet_rows(content.as_py(), sheet, names)]
-                    rows = [(path, row_no, None, cells) for row_no, cells in found]
-                except _DAMAGE as error:
-                    rows = [(path, None, f"unreadable workbook: {error}", None)]
-                yield pa.RecordBatch.from_struct_array(pa.array(rows, _ROW_TYPE))
-
-    spread = files.select("file_path", "file_bytes").repartition(task_count(files.sparkSession), "file_path")
+    def cut(path: str, content: bytes) -> list[tuple]:
+        try:
+            return [(path, None, *run) for run in _runs(content, sheet, names)]
+        except _DAMAGE as error:
+            return [(path, f"unreadable workbook: {error}", None, None, None, None)]
+
+    def parse(path: str, reason: str | None, rows_before: int, xml: bytes, wanted: list, strings: list) -> list[tuple]:
+        if reason:
+            return [(path, reason, None, None)]
+        rows = _sheet_rows(xml, rows_before, dict(strings))
+        return [(path, None, row_no, [cells.get(column) for column in wanted]) for row_no, cells in rows]
+
+    runs = unpack_rows(spread(files.select("file_path", "file_bytes")), cut, _RUN_DDL)
+    rows = unpack_rows(runs.repartition(task_count(files.sparkSession), "file_path", "rows_before"), parse, _ROW_DDL)
     cells = [F.get("cells", position).alias(name) for position, name in enumerate(columns.values())]
-    return spread.mapInArrow(decode, _ROW_DDL).select("file_path", "row_no", *cells, "reason")
+    return rows.select("file_path", "row_no", *cells, "reason")
 
 
 def text_cell(cell: Column) -> Column:

@@ -7,7 +7,7 @@ from fevercast.runtime import build_session
 from fevercast.sinks.warehouse import Warehouse
 from tests.irregular import irregular_tables, write_tables
 
-pytest.register_assert_rewrite("tests.support")
+pytest.register_assert_rewrite("tests.forecasting", "tests.support")
 
 
 @pytest.fixture(scope="session")
@@ -15,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.buffer.pageSize": "1m",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }

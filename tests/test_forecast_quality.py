@@ -7,11 +7,10 @@ import pandas as pd
 import pytest
 
 from fevercast.plans import evaluation, forecasts, model_inputs, surveillance, training
+from tests.forecasting import KEY, TEST_END, TEST_START, assert_beats_plain_rate, error, input_weeks, joined, plain_rate
 from tests.support import duck, log_probability
 
-KEY = ["series_id", "week_date"]
 FEATURES = ["days_since_switch", "max_t_scale_12_wk_avg_0", "nino34_12_wk_avg_4", "days_no_rain_12_wk_total_0"]
-TEST_START, TEST_END = "2022-12-26", "2023-12-24"
 
 
 @pytest.fixture(scope="module")
@@ -21,37 +20,7 @@ def result(spark, realistic_dir):
 
 @pytest.fixture(scope="module")
 def weeks(realistic_dir):
-    """The distinct input rows with a positive population, and their roles in the standard experiment."""
-    rows = duck(realistic_dir).sql("SELECT DISTINCT * FROM forecast_inputs WHERE population > 0").to_arrow_table()
-    rows = rows.to_pandas(date_as_object=False)
-    rows["hidden"] = rows.week_date.between(TEST_START, TEST_END)
-    rows["fitted"] = ~rows.hidden & (rows.cases >= 0)
-    rows["modelled"] = rows.groupby("series_id").fitted.transform("sum") >= 52
-    return rows
-
-
-def joined(expected_rows, output):
-    """The output beside its input rows, which it must match one to one."""
-    both = expected_rows.merge(output, on=KEY, validate="1:1", suffixes=("", "_out"))
-    assert len(both) == len(expected_rows) == len(output) > 0
-    return both
-
-
-def error(forecast, cases):
-    return (np.log1p(forecast) - np.log1p(cases)).abs().median()
-
-
-def plain_rate(rows, fitted):
-    totals = rows[["cases", "population"]].where(fitted, axis=0).groupby(rows.series_id).transform("sum")
-    return rows.population * totals.cases / totals.population
-
-
-def assert_beats_plain_rate(rows, fitted, tested):
-    enough = fitted.groupby(rows.series_id).transform("sum") >= 52
-    assert rows[["mean", "lower", "upper"]].notna().eq(enough, axis=0).all(axis=None)
-    assert rows.lower[enough].between(0, rows.upper[enough]).all()
-    for chosen, factor in [(fitted & enough, 0.7), (tested & enough, 1)]:
-        assert error(rows["mean"], rows.cases[chosen]) < factor * error(plain_rate(rows, fitted), rows.cases[chosen])
+    return input_weeks(realistic_dir)
 
 
 def test_the_standard_experiment(result, weeks):
@@ -60,14 +29,6 @@ def test_the_standard_experiment(result, weeks):
     assert_beats_plain_rate(rows, rows.fitted, rows.hidden)
 
 
-def test_the_holdout_experiment(result, weeks):
-    rows = joined(weeks, result(forecasts.run_holdout_experiment))
-    trained = rows.week_date.between("2009-12-28", "2022-12-25")
-    assert (rows.phase == np.select([trained, rows.hidden], ["train", "test"], "outside")).all()
-    assert rows.cases_actual.equals(rows.cases)
-    assert_beats_plain_rate(rows, trained & (rows.cases >= 0), rows.hidden)
-
-
 def test_the_national_forecast(result):
     dataset = result(training.publish_training_table).query("population > 0").assign(series_id=0)
     rows = joined(dataset, result(forecasts.national_forecast).assign(series_id=0))

@@ -1,5 +1,7 @@
 """Reading delivered files. All files here, the damaged ones included, are made up for the tests."""
 
+import io
+import zipfile
 from datetime import date
 
 import pytest
@@ -12,6 +14,7 @@ from fevercast.sources.csv import read_csv
 from fevercast.sources.files import read_lines
 from fevercast.sources.layers import RUN_RECORDS, read_layers
 from fevercast.sources.stored import Renamed
+from fevercast.sources.workbooks import RUN_ROWS
 from tests.deliveries import SITE_HEADER, binary_files, layer, lines, workbook, write_files
 from tests.support import assert_rows, settings
 
@@ -78,6 +81,29 @@ def test_workbook_cells_are_found_by_name_and_typed(spark, shared):
     )
 
 
+def test_a_large_sheet_is_parsed_by_several_tasks(spark):
+    count = 6 * RUN_ROWS
+    book = workbook({"Sheet1": [SITE_HEADER, *[[number, f"type {number}"] for number in range(2, count + 2)]]})
+    rows = site_rows(binary_files(spark, {"large": book})).withColumn("task", F.spark_partition_id())
+    right = F.expr("postal = row_no AND premise_type = concat('type ', row_no)")
+    matching, tasks = rows.agg(F.count_if(right), F.count_distinct("task")).first()
+    assert matching == count and tasks > 2
+
+
+def test_a_sheet_may_use_prefixes_comments_and_no_addresses(spark):
+    def row(*values):
+        return "<x:row>" + "".join(f'<x:c t="str"><x:v>{value}</x:v></x:c>' for value in values) + "</x:row>"
+
+    body = "<!-- <row> -->" + row(*SITE_HEADER) + "<x:row/>" + row(7, "<![CDATA[<row >]]>")
+    source, content = zipfile.ZipFile(io.BytesIO(workbook({"Sheet1": []}))), io.BytesIO()
+    with zipfile.ZipFile(content, "w") as book:
+        for name in source.namelist():
+            sheet = f'<x:worksheet xmlns:x="urn:sheet"><x:sheetData>{body}</x:sheetData></x:worksheet>'
+            book.writestr(name, sheet if "worksheets" in name else source.read(name))
+    found = site_rows(binary_files(spark, {"hdb.xlsx": content.getvalue()})).where("row_no > 1")
+    assert_rows(found.select("row_no", "postal", "premise_type"), [(3, 7, "<row >")])
+
+
 def test_unreadable_workbooks_give_only_a_reason(spark):
     good = workbook({"Sheet1": [SITE_HEADER, [1, "a", "b", 40000, 2]]})
     files = {
