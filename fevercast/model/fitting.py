@@ -71,8 +71,12 @@ class _Series:
     def fit(self) -> tuple[dict, Posterior | None]:
         if self.fitted_rows < self.experiment.min_fitted_rows:
             return {"status": TOO_SHORT, "fitted_rows": self.fitted_rows}, None
-        prior = Prior(self.experiment, list(map(self.positions, self.experiment.terms, self.levels)))
-        posterior = fit_posterior(*self.fitted, prior)
+        try:
+            prior = Prior(self.experiment, list(map(self.positions, self.experiment.terms, self.levels)))
+            posterior = fit_posterior(*self.fitted, prior)
+        except np.linalg.LinAlgError:
+            # One degenerate series is reported, and doesn't stop all the others.
+            return {"status": NOT_CONVERGED, "fitted_rows": self.fitted_rows}, None
         status = CONVERGED if posterior.converged else NOT_CONVERGED
         return {"status": status, "fitted_rows": self.fitted_rows, "nb_size": posterior.size}, posterior
 

@@ -66,8 +66,7 @@ def curvature_penalty(positions: np.ndarray, cyclic: bool = False) -> np.ndarray
         return differences.T @ differences
     if len(positions) < 3:
         return 0 * identity
-    # The medians of neighbouring bins can all but coincide, which would make the matrix ill-conditioned.
-    steps = np.maximum(np.diff(positions), 0.02 * np.ptp(positions) / len(positions))
+    steps = np.diff(positions)
     differences = np.diff(np.diff(identity, axis=0) / steps[:, None], axis=0)
     return differences.T @ (differences * (2 / (steps[:-1] + steps[1:]))[:, None])
 
@@ -79,6 +78,8 @@ def _term_prior(term: Term, positions: np.ndarray, slope_precision: float) -> tu
         return np.eye(count), np.zeros((count, count)), count
     constant, slope = np.full((count, count), 1 / count), np.zeros((count, count))
     if count > 1 and not term.cyclic:
+        # The medians of neighbouring bins can all but coincide, which would make the matrix ill-conditioned.
+        positions = np.r_[0, np.maximum(np.diff(positions), 0.02 * np.ptp(positions) / count).cumsum()]
         standardized = (positions - positions.mean()) / positions.std()
         slope = np.outer(standardized, standardized) / count
         positions = standardized if term.scaled else positions
@@ -183,7 +184,7 @@ def posterior_mode(
         covariance = np.linalg.inv(design.gram(here.weight) + precision)
         step = covariance @ (design.totals(here.slope) - pull)
         # A step that moves no log expectation by more than 0.1 always gains, so only longer ones are checked.
-        while np.abs(move := design.predict(step)).max(initial=0) > 0.1:
+        while 0.1 < np.abs(move := design.predict(step)).max(initial=0) < np.inf:
             gain = (Likelihood(counts, log_mean + move, size).value - here.value).sum()
             if gain > step @ (pull + precision @ step / 2):
                 break

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fevercast.runtime import spread, staged
 
-BLOCK_LINES = 1 << 18
+BLOCK_LINES = 1 << 16
 BLOCK_KEY = ["file_path", "block"]
 
 

@@ -5,10 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fevercast import schemas
-from fevercast.operators.keys import first_per_key
 from fevercast.runtime import cached, run_together
 from fevercast.sinks.keyed import KeyedTable
-from fevercast.sinks.quarantine import LoadReport, accepted, quarantine
+from fevercast.sinks.quarantine import LoadReport, accepted, one_accepted_per_key, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.bulletins import bulletin_weeks
 from fevercast.sources.files import ARRIVAL, Delivery, read_lines
@@ -21,11 +20,10 @@ def load_sea_surface(warehouse: Warehouse, delivery: Delivery, table: str = "sea
     Every download repeats the whole history and a stored week is never replaced, so a week's earliest line wins.
     """
     target = KeyedTable(warehouse, table, schemas.SEA_SURFACE)
-    with cached(bulletin_weeks(read_lines(warehouse.spark, delivery))) as parsed:
+    parsed = bulletin_weeks(read_lines(warehouse.spark, delivery))
+    with cached(one_accepted_per_key(parsed, ["obs_date"], ARRIVAL)) as batch:
         load, rejected_rows = run_together(
-            warehouse.spark,
-            lambda: target.insert_new(first_per_key(accepted(parsed).drop("line_text"), ["obs_date"], ARRIVAL)),
-            lambda: quarantine(parsed, warehouse, table),
+            warehouse.spark, lambda: target.insert_new(accepted(batch)), lambda: quarantine(batch, warehouse, table)
         )
     return LoadReport(target.name, load.rows, load.skipped, rejected_rows)
 

@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.functions.values import is_measured, zero_if_null
 from fevercast.model.design import bin_number, distinct_weeks
-from fevercast.model.experiment import builtin_experiment
+from fevercast.model.experiment import Experiment
 from fevercast.operators.frames import stack
+from fevercast.plans.model_inputs import standard_inputs
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.stored import read_table
 
@@ -70,14 +70,18 @@ def frequent_postals(reports: DataFrame, share: float = 0.005) -> DataFrame:
     return hot.select("onset_year", "postal", "year_reports", "reports")
 
 
-def shared_bins(rows: DataFrame, bins: Mapping[str, int]) -> DataFrame:
-    """Equal-width bins over each feature's overall range, with exact sizes and estimated medians."""
-    features = [F.col(name).cast("double").alias(name) for name in bins]
-    values = rows.unpivot([], features, "feature", "value").where(is_measured("value"))
-    bin_count = F.coalesce(*[F.when(F.col("feature") == name, count) for name, count in bins.items()])
-    # There is one range per feature, so it is safe to broadcast.
-    ranges = values.groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high"))
-    placed = values.join(F.broadcast(ranges.withColumn("bins", bin_count)), "feature")
+def shared_bins(dataset: DataFrame, experiment: Experiment) -> DataFrame:
+    """Equal-width bins over each feature's range in all series, with exact sizes and estimated medians."""
+
+    def values(rows: DataFrame) -> DataFrame:
+        features = [F.col(term.name).cast("double").alias(term.name) for term in experiment.features]
+        return rows.unpivot([], features, "feature", "value").where(is_measured("value"))
+
+    bin_count = F.coalesce(*[F.when(F.col("feature") == term.name, term.bins) for term in experiment.features])
+    # Repeats don't change a range, and there is one range per feature, so it is safe to broadcast.
+    ranges = values(dataset).groupBy("feature").agg(F.min("value").alias("low"), F.max("value").alias("high"))
+    weeks = distinct_weeks(dataset, experiment.series_keys)
+    placed = values(weeks).join(F.broadcast(ranges.withColumn("bins", bin_count)), "feature")
     bin_no = bin_number(F.col("value"), F.col("low"), F.col("high"), F.col("bins"))
     return placed.groupBy("feature", bin_no.alias("bin_no")).agg(
         F.count("*").alias("n_rows"), F.percentile_approx("value", 0.5, QUANTILE_ACCURACY).alias("bin_value")
@@ -104,6 +108,4 @@ def approx_hot_postals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pooled_bins(spark: SparkSession, data_dir: str) -> DataFrame:
     """One set of feature bins for all series together."""
-    experiment = builtin_experiment("short")
-    rows = distinct_weeks(read_table(spark, data_dir, experiment.dataset), experiment.series_keys)
-    return shared_bins(rows, {term.name: term.bins for term in experiment.features})
+    return shared_bins(*standard_inputs(spark, data_dir))

@@ -19,14 +19,14 @@ from fevercast.features.weeks import DISTRICT, in_weeks, with_week_key
 from fevercast.functions.dates import Period, iso_week_key
 from fevercast.model.experiment import ExperimentSource, builtin_experiment, load_experiment
 from fevercast.operators.frames import stack
-from fevercast.operators.keys import first_per_key, with_keys_of, without_keys_of
+from fevercast.operators.keys import with_keys_of, without_keys_of
 from fevercast.plans.sea import load_sea_surface
 from fevercast.plans.weather_loads import load_rainfall, load_temperature
-from fevercast.runtime import cached, run_together, staged
+from fevercast.runtime import run_together, staged
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.progress import Progress
-from fevercast.sinks.quarantine import accepted, quarantine
+from fevercast.sinks.quarantine import accepted, one_accepted_per_key, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
 from fevercast.sources.files import LINE_ID, Delivery
@@ -99,11 +99,12 @@ def build_dry_days(warehouse: Warehouse, rainfall: DataFrame, table: str = "week
 
 
 def _readings_by_district(rainfall: DataFrame, lines: DataFrame) -> DataFrame:
-    """Weekly rain lines with the district of their station's latest stored row, or a ``reason`` why there is none."""
+    """Each station-day's first weekly line with the district of its station's latest stored row, or a ``reason``."""
     stations = rainfall.groupBy("station_id").agg(F.max_by("district_id", "obs_date").alias("district_id"))
-    readings = weather.with_rejection(weather.weather_readings(lines, RAIN, [weather.WEEKLY]))
-    unknown = F.when(F.col("district_id").isNull(), "unknown station")
-    return readings.join(stations, "station_id", "left").withColumn("reason", F.coalesce("reason", unknown))
+    parsed = weather.with_rejection(weather.weather_readings(lines, RAIN, [weather.WEEKLY]))
+    needed = parsed.select(*STATION_DAY, *LINE_ID, *RAIN.measures, "line_text", "reason")
+    located = one_accepted_per_key(needed, STATION_DAY, LINE_ID).join(stations, "station_id", "left")
+    return located.withColumn("reason", F.coalesce("reason", F.when(F.col("district_id").isNull(), "unknown station")))
 
 
 def refresh_dry_days(
@@ -117,18 +118,14 @@ def refresh_dry_days(
     weekly = KeyedTable(warehouse, table, WEEKLY_DRY_DAYS)
     added = KeyedTable(warehouse, f"{table}_readings", ADDED_READINGS)
     lines = weather.read_weather_lines(warehouse.spark, delivery, RAIN, [weather.WEEKLY])
-    with cached(_readings_by_district(rainfall, lines)) as parsed:
-        usable = accepted(parsed).select(*ADDED_READINGS.columns, *LINE_ID)
-        delivered, _ = run_together(
-            warehouse.spark,
-            lambda: staged(in_weeks(first_per_key(usable, STATION_DAY, LINE_ID))),
-            lambda: quarantine(parsed, warehouse, table),
-        )
+    parsed = staged(_readings_by_district(rainfall, lines))
+    delivered = in_weeks(accepted(parsed))
 
     first_week, last_week = delivered.agg(F.min("week_start"), F.max("week_start")).first()
     span = Period(first_week, last_week and last_week + timedelta(weeks=1))
     stored = rainfall.where(span.contains("obs_date"))
-    added.insert_new(without_keys_of(delivered, with_keys_of(stored, delivered, STATION_DAY), STATION_DAY))
+    unstored = without_keys_of(delivered, with_keys_of(stored, delivered, STATION_DAY), STATION_DAY)
+    run_together(warehouse.spark, lambda: added.insert_new(unstored), lambda: quarantine(parsed, warehouse, table))
 
     new_readings = with_keys_of(in_weeks(added.read(), span), delivered, STATION_DAY)
     affected = new_readings.groupBy(*DISTRICT_WEEK).agg(F.count("*").alias("new_readings"))

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 from fevercast import schemas
 from fevercast.functions.values import nan_to_null
 from fevercast.operators.frames import stack
-from fevercast.operators.keys import first_per_key, last_per_key
 from fevercast.runtime import cached, run_together, staged
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
-from fevercast.sinks.quarantine import LoadReport, accepted, quarantine
+from fevercast.sinks.quarantine import LoadReport, accepted, one_accepted_per_key, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
 from fevercast.sources.files import ARRIVAL, Delivery
@@ -37,14 +36,15 @@ REPEATED_STATION_DAYS = TableSpec(
 )
 
 
-def first_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
+def first_readings(parsed: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Each station-day's line with the highest precedence, its number of ``copies``, and if they are ``conflicting``.
 
     An earlier era goes first, then the lower file path, then the lower line. The line wins even if it has no measures.
+    Rejected lines all stay.
     """
     values = F.struct(*measures)
-    return first_per_key(
-        readings.select(*STATION_DAY, *weather.PRECEDENCE, *measures),
+    return one_accepted_per_key(
+        parsed.select(*STATION_DAY, *weather.PRECEDENCE, *measures, "line_text", "reason"),
         STATION_DAY,
         weather.PRECEDENCE,
         F.count("*").alias("copies"),
@@ -53,16 +53,13 @@ def first_readings(readings: DataFrame, measures: Sequence[str]) -> DataFrame:
 
 
 def _load_feed(warehouse: Warehouse, delivery: Delivery, table: str, feed: Feed, spec: TableSpec) -> LoadReport:
-    spark = warehouse.spark
     measures = [name for name in feed.measures if name in spec.columns]
     target = KeyedTable(warehouse, table, spec)
-    parsed = weather.read_checked(spark, delivery, feed)
-    parsed = parsed.select(*STATION_DAY, *weather.PRECEDENCE, *measures, "line_text", "reason")
-    with cached(parsed), cached(first_readings(accepted(parsed), measures)) as batch:
+    with cached(first_readings(weather.read_checked(warehouse.spark, delivery, feed), measures)) as batch:
         load, rejected_rows, _ = run_together(
-            spark,
-            lambda: target.insert_new(batch),
-            lambda: quarantine(parsed, warehouse, table),
+            warehouse.spark,
+            lambda: target.insert_new(accepted(batch)),
+            lambda: quarantine(batch, warehouse, table),
             lambda: warehouse.publish(batch.where("copies > 1"), f"{table}_repeats", REPEATED_STATION_DAYS),
         )
     return LoadReport(target.name, load.rows, load.skipped, rejected_rows)
@@ -87,18 +84,15 @@ def load_temperature(
 def add_rain_delivery(warehouse: Warehouse, delivery: Delivery, table: str = "rainfall") -> DataFrame:
     """Add a rain delivery to a stored table and account for it: rows held, inserted and skipped per station."""
     target = KeyedTable(warehouse, table, schemas.RAINFALL)
-    with cached(weather.read_checked(warehouse.spark, delivery, RAIN)) as parsed:
-        batch, _ = run_together(
-            warehouse.spark,
-            lambda: staged(schemas.RAINFALL.conform(first_readings(accepted(parsed), RAIN.measures))),
-            lambda: quarantine(parsed, warehouse, table),
-        )
-    load = target.insert_new(batch)
+    batch = staged(first_readings(weather.read_checked(warehouse.spark, delivery, RAIN), RAIN.measures))
+    load, _ = run_together(
+        warehouse.spark, lambda: target.insert_new(accepted(batch)), lambda: quarantine(batch, warehouse, table)
+    )
     rows = stack(
         [
             target.read().withColumn("held", F.lit(True)),
             target.read(load.parts).select("station_id", F.lit(True).alias("inserted")),
-            batch.select("station_id", F.lit(True).alias("delivered")),
+            accepted(batch).select("station_id", F.lit(True).alias("delivered")),
         ]
     )
     return rows.groupBy("station_id").agg(
@@ -117,21 +111,19 @@ def merge_temperature_delivery(warehouse: Warehouse, delivery: Delivery, table:
     """
     measures = weather.DRY_BULB_MEASURES
     target = KeyedTable(warehouse, table, schemas.TEMPERATURE)
-    with cached(weather.read_checked(warehouse.spark, delivery, TEMPERATURE, [weather.WEEKLY])) as parsed:
-        usable = accepted(parsed).select(*STATION_DAY, *ARRIVAL, *measures)
-        batch, _ = run_together(
-            warehouse.spark,
-            lambda: staged(schemas.TEMPERATURE.conform(last_per_key(usable, STATION_DAY, ARRIVAL))),
-            lambda: quarantine(parsed, warehouse, table),
-        )
+    parsed = weather.read_checked(warehouse.spark, delivery, TEMPERATURE, [weather.WEEKLY])
+    needed = parsed.select(*STATION_DAY, *ARRIVAL, *measures, "line_text", "reason")
+    batch = staged(one_accepted_per_key(needed, STATION_DAY, ARRIVAL, last=True))
     parts_before = target.parts()
-    load = target.upsert(batch)
+    load, _ = run_together(
+        warehouse.spark, lambda: target.upsert(accepted(batch)), lambda: quarantine(batch, warehouse, table)
+    )
 
     replaced = target.read(parts_before - target.parts())
     old = replaced.select(*STATION_DAY, F.struct(*[nan_to_null(name).alias(name) for name in measures]).alias("old"))
     same = reduce(operator.and_, [F.col(name).eqNullSafe(F.col(f"old.{name}")) for name in measures])
     action = F.when(F.col("old").isNull(), "inserted").when(same, "unchanged").otherwise("updated")
-    merged = target.read(load.parts).join(batch, list(STATION_DAY), "left_semi")
+    merged = target.read(load.parts).join(accepted(batch), list(STATION_DAY), "left_semi")
     return merged.join(old, list(STATION_DAY), "left").select(*STATION_DAY, *measures, action.alias("action"))
 
 

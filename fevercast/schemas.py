@@ -124,6 +124,14 @@ POPULATION = TableSpec(
     key=("cal_year",),
 )
 
+LOADED_TABLES = {
+    "rainfall": RAINFALL,
+    "temperature": TEMPERATURE,
+    "sea_surface": SEA_SURFACE,
+    "site_release": SITE_RELEASE,
+    "population": POPULATION,
+}
+
 REJECTED_LINES = TableSpec(
     "Delivered lines that could not be loaded",
     {"file_path": FILE_PATH, "line_no": LINE_NO, "line_text": ("string", "The line as delivered"), "reason": REASON},

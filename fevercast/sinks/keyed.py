@@ -47,12 +47,20 @@ class KeyedTable:
         self.name = warehouse.qualified(name)
         self._spark = warehouse.spark
         self._folder = warehouse.location(name)
+        periods = f" by {spec.grain} of {spec.date_column}" if spec.date_column else ""
+        layout = f"key ({', '.join(spec.key)}){periods}"
         if warehouse.exists(name):
             warehouse.require_columns(name, spec)
+            # Under another key or other periods, a write would look for stored rows in the wrong partitions.
+            if dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get("layout") != layout:
+                raise ValueError(f"{self.name} exists, but not as a keyed table with the layout '{layout}'")
             return
         storage = spec.with_columns(spec.comment, **{_PART: ("string", "Period and load of the row")})
         warehouse.create(f"{name}_parts", storage, self._folder, partitioned_by=_PART)
-        self._spark.sql(f"CREATE VIEW {self.name} COMMENT {sql_text(spec.comment)} AS {self._view_of(())}")
+        self._spark.sql(
+            f"CREATE VIEW {self.name} COMMENT {sql_text(spec.comment)} "
+            f"TBLPROPERTIES ('layout' = {sql_text(layout)}) AS {self._view_of(())}"
+        )
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The current rows, or those of some partitions. Later writes don't change the returned frame."""
@@ -61,10 +69,12 @@ class KeyedTable:
     def parts(self) -> set[str]:
         """The partitions that make up the table now."""
         details = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        if "View Text" not in details:
-            raise ValueError(f"{self.name} exists but was not created as a keyed table")
         return set(_PART_LITERAL.findall(details["View Text"]))
 
+    def labels(self) -> set[str]:
+        """The labels of the merges that the table still shows, which include the latest one's."""
+        return {part.partition("-")[2].rpartition("_")[0] for part in self.parts()} - {""}
+
     def append(self, batch: DataFrame) -> Load:
         """Add all rows without looking at the stored keys."""
         return self._commit(self.spec.conform(batch), self.parts())
@@ -103,9 +113,11 @@ class KeyedTable:
         If there are no such rows the batch is stored as it is. A merge that isn't idempotent, such as adding counts,
         should have a ``label``: repeating the latest merge under the same label does nothing.
         """
-        batch, current = self.spec.conform(batch), self.parts()
-        if label and any(f"-{label}_" in part for part in current):
+        if label and not re.fullmatch(r"\w+", label, re.ASCII):
+            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
+        if label and label in self.labels():
             return Load()
+        batch, current = self.spec.conform(batch), self.parts()
         if not current:
             return self._commit(batch, current, label)
         with cached(batch):

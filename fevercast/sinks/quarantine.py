@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fevercast.operators.keys import first_per_key, last_per_key
 from fevercast.schemas import REJECTED_LINES, TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.warehouse import Warehouse
@@ -30,6 +32,17 @@ def rejected(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull())
 
 
+def one_accepted_per_key(
+    parsed: DataFrame, key: Sequence[str], order: Sequence[str], *totals: Column, last: bool = False
+) -> DataFrame:
+    """Each key's first, or ``last``, accepted row in an ``order`` that tells all rows apart, and every rejected row.
+
+    Rejected rows pass through the same aggregation as groups of their own, so the input is parsed only once.
+    """
+    apart = parsed.withColumn("_rejected", F.when(F.col("reason").isNotNull(), F.struct(*order)))
+    return (last_per_key if last else first_per_key)(apart, [*key, "_rejected"], order, *totals).drop("_rejected")
+
+
 def quarantine(parsed: DataFrame, warehouse: Warehouse, table: str, spec: TableSpec = REJECTED_LINES) -> int:
     """Record the rejected rows in ``<table>_rejected``, each only once, and return how many there are."""
     load = KeyedTable(warehouse, f"{table}_rejected", spec).insert_new(rejected(parsed))

@@ -108,7 +108,7 @@ def maintain_daily_cases(
             counts.merge(_count_changes(firsts), lambda old, new: add_counts(old, new).where("ncases > 0"), label)
             known.insert_new(firsts)
 
-    return start(warehouse, table, FIRST_REPORTS.conform(identified(reports)), apply, interval)
+    return start(warehouse, counts, FIRST_REPORTS.conform(identified(reports)), apply, interval)
 
 
 def reports_by_release_status(reports: DataFrame, sites: DataFrame) -> DataFrame:
@@ -139,7 +139,7 @@ def maintain_release_status_counts(
     def apply(batch: DataFrame, label: str) -> None:
         counts.merge(reports_by_release_status(batch, sites), add_up(RELEASE_STATUS_COUNTS.key, "reports"), label)
 
-    return start(warehouse, table, reports.select("postal", "onset_date"), apply, interval)
+    return start(warehouse, counts, reports.select("postal", "onset_date"), apply, interval)
 
 
 def _joint_leaders(stored: DataFrame, batch: DataFrame) -> DataFrame:
@@ -179,4 +179,4 @@ def maintain_dominant_strains(
             current.upsert(_latest_dominance(history))
 
     needed = strain_weeks.select(*DISTRICT, "week_date", "serotype_strain", "serotype_count")
-    return start(warehouse, table, needed, apply, interval)
+    return start(warehouse, leaders, needed, apply, interval)

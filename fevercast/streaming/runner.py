@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from fevercast.runtime import staging_scope, unique_id
+from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.files import decoded_text, scanned_path, scanned_time
 from fevercast.sources.stored import SCHEMAS
 
+_BATCH = "batch"
+
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
     reader = spark.readStream.option("recursiveFileLookup", True)
@@ -52,25 +55,33 @@ def add_up(key: Sequence[str], *measures: str) -> Callable[[DataFrame, DataFrame
 
 
 def start(
-    warehouse: Warehouse, table: str, stream: DataFrame, apply: Callable[[DataFrame, str], object], interval: str | None
+    warehouse: Warehouse,
+    target: KeyedTable,
+    stream: DataFrame,
+    apply: Callable[[DataFrame, str], object],
+    interval: str | None,
 ) -> StreamingQuery:
-    """Call ``apply(batch, label)`` for each micro-batch, with the checkpoint kept beside the table's files.
+    """Call ``apply(batch, label)`` for each micro-batch; it must merge into ``target`` under that label.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends once it has caught up.
+    The checkpoint lies beside the table's files. If either is lost, the query fails rather than miscount.
     """
     spark = warehouse.spark
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
+        last_merged = max((int(label.removeprefix(_BATCH)) for label in target.labels()), default=-1)
+        if batch_no - last_merged not in (0, 1):
+            raise RuntimeError(f"{target.name} is at batch {last_merged}, but its checkpoint is at batch {batch_no}")
         # A stream has a session of its own. Crossing to the caller's brings back its adaptive execution and its
         # view of the catalog.
         view = f"batch_{unique_id()}"
         batch.createGlobalTempView(view)
         try:
             with staging_scope(spark):
-                apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), f"batch{batch_no}")
+                apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), f"{_BATCH}{batch_no}")
         finally:
             spark.catalog.dropGlobalTempView(view)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    writer = stream.writeStream.option("checkpointLocation", warehouse.location(f"{table}_checkpoint"))
+    writer = stream.writeStream.option("checkpointLocation", warehouse.location(f"{target.name}_checkpoint"))
     return writer.foreachBatch(apply_batch).trigger(**trigger).start()

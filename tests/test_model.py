@@ -91,6 +91,7 @@ def odd_series():
         simulate("huge", rate=1e8),
         simulate("flat").assign(heat=1.0, cases=7),
         simulate("two values").assign(heat=lambda series: np.sign(series.heat)),
+        simulate("far from zero").assign(heat=lambda series: 1e9 + series.heat.round() / 1000),
         simulate("no heat").assign(heat=np.nan),
         simulate("spike").assign(cases=lambda series: (series.index == 100) * 10**6),
     ]

@@ -111,6 +111,18 @@ def test_a_stop_between_the_counts_and_the_first_reports_repeats_nothing(spark,
     assert warehouse.read("daily_cases_first_reports").count() == 1
 
 
+def test_a_checkpoint_without_its_table_is_refused(spark, warehouse, tmp_path):
+    def deliver(name):
+        write_files(tmp_path, {name: "no week lines"})
+        weather.maintain_sea_surface(warehouse, stream_lines(spark, str(tmp_path)), "sea").awaitTermination()
+
+    deliver("first.txt")
+    deliver("second.txt")
+    spark.sql(f"DROP VIEW {warehouse.qualified('sea')}")
+    with pytest.raises(StreamingQueryException, match="checkpoint is at batch 2"):
+        deliver("third.txt")
+
+
 def test_reports_are_counted_by_release_status(spark, warehouse, feed):
     releases = {1: None, 2: MONDAY, 3: MONDAY + timedelta(days=1)}
     sites = table(spark, "site_release", [(postal, None, None, day, None) for postal, day in releases.items()])

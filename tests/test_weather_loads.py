@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fevercast.features.climate import weekly_dry_days
-from fevercast.plans import sea, sea_sql, training, weather_loads, weather_loads_sql
+from fevercast.plans import exchange, sea, sea_sql, training, weather_loads, weather_loads_sql
 from tests.deliveries import lines, stored_files, table, write_files
 from tests.support import Stop, assert_matches_sql, assert_rows, stopping
 
@@ -59,6 +59,15 @@ def test_a_rain_load_accounts_for_every_line_and_survives_a_stop(spark, warehous
     )
 
 
+def test_a_load_skips_the_readings_that_were_imported_before(spark, warehouse, tmp_path):
+    text = "station_id,obs_date,rainfall_amt_total,rainfall_duration_min\nS1,2023-01-09,1,"
+    history = str(write_files(tmp_path, {"history.csv": text}))
+    assert [exchange.import_csv(warehouse, history, "rainfall") for _ in range(2)] == [1, 0]
+    delivery = lines(spark, {WEEKLY_RAIN: "Station,Date,Total Rain\nS1,9/1/2023,5\nS1,10/1/2023,2"})
+    weather_loads.load_rainfall(warehouse, delivery)
+    assert_rows(warehouse.read("rainfall"), [("S1", MONDAY, 1.0, None), ("S1", TUESDAY, 2.0, None)])
+
+
 def test_loaded_files_are_in_date_order(spark, small_dir):
     for path in weather_loads.ingest_rainfall(spark, small_dir).inputFiles()[:5]:
         days = [row.obs_date for row in spark.read.parquet(path).collect()]
