@@ -120,6 +120,18 @@ def test_folders_load_like_their_landed_files_and_only_once(warehouse, small_dir
         assert warehouse.read(f"{first.table}_rejected").count() == first.rejected_rows == again.rejected_rows
 
 
+def test_scans_take_sheet_and_layer_names_and_list_unreadable_files(warehouse, tmp_path):
+    # The lock file and the cut-off layer are made up for the test.
+    books = {"new.xlsx": workbook({"Sites": [SITE_HEADER, [7]]}), "~$new.xlsx": b"locked"}
+    layers = {"a/Old.dbf": layer({"SIZE_": 3}, [("12",)]), "b/Old.dbf": b"\x03"}
+    rows = sites.scan_workbooks(warehouse, write_files(tmp_path / "books", books), sheet="Sites")
+    records = case_loads.scan_cluster_layers(warehouse, write_files(tmp_path / "layers", layers), {"old": "Old.dbf"})
+    assert_rows(rows.select("row_no", "postal"), [(2, 7)])
+    assert_rows(records.select("layer", "cluster_size"), [("old", 12)])
+    assert warehouse.read("workbooks_rejected").first().file_path.endswith("/~$new.xlsx")
+    assert warehouse.read("cluster_layers_rejected").first().file_path.endswith("/b/Old.dbf")
+
+
 def site_books(spark, books):
     # None stands for a damaged file, made up for the test.
     contents = [b"PK" if rows is None else workbook({"Sheet1": [SITE_HEADER, *rows]}) for rows in books.values()]

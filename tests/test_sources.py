@@ -7,6 +7,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from fevercast.plans.exchange import run_sql
 from fevercast.plans.sites import site_rows
 from fevercast.sources import weather
 from fevercast.sources.bulletins import bulletin_weeks
@@ -162,3 +163,10 @@ def test_csv_files_with_swapped_columns_are_refused(spark, tmp_path):
     write_files(tmp_path, {"one.csv": "a,b\n1,2\n", "two.csv": "b,a\n2,1\n"})
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         read_csv(spark, str(tmp_path), {"a": "int", "b": "int"}).collect()
+
+
+def test_sql_parameters_are_bound_as_values(spark, warehouse):
+    warehouse.publish(spark.sql("SELECT explode(array('a', 'b')) AS name"), "names", "Two names")
+    text = "SELECT * FROM names WHERE name = :name"
+    counts = [run_sql(spark, warehouse, ["names"], text, {"name": name}).row_count for name in ("a", "a' OR 'x' = 'x")]
+    assert counts == [1, 0]

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from fevercast.features.climate import weekly_dry_days
-from fevercast.plans import exchange, sea, sea_sql, training, weather_loads, weather_loads_sql
+from fevercast.plans import exchange, sea, sea_sql, training, weather_loads, weather_loads_sql, weather_scans
+from fevercast.sources.weather import RAIN
 from tests.deliveries import lines, stored_files, table, write_files
 from tests.support import Stop, assert_matches_sql, assert_rows, stopping
 
@@ -26,6 +27,26 @@ def test_weather_folders_load_like_their_landed_lines(warehouse, small_dir, tmp_
     assert_matches_sql(warehouse.read(heat.table), weather_loads_sql.LOADED_TEMPERATURE_HUMIDITY, small_dir)
 
 
+def test_single_eras_are_scanned_from_a_folder_and_bad_lines_set_aside(spark, warehouse, tmp_path):
+    header = "Station,Date,Total Rain\n"
+    files = {
+        ARCHIVE: header + "archive,1/2/2015,1\narchive,30/2/2015,1",
+        "n/weather_2022/Rain 6.csv": "Station,Year,Month,Day\nmonthly,2022,6,28\n,2022,6,28",
+        "n/weather_2022/From 27Jun2022/Weekly Rain 20220627-20220703.csv": header + "summer,6/28/2022,1",
+        WEEKLY_RAIN: header + "later,9/1/2023,1",
+    }
+    write_files(tmp_path, files)
+    scans = [
+        weather_scans.scan_archives(warehouse, tmp_path, RAIN),
+        weather_scans.scan_2022(warehouse, tmp_path, RAIN, need_station=True),
+        weather_scans.scan_weekly_files(spark, tmp_path, RAIN),
+    ]
+    stations = [sorted(row.station_id for row in scan.collect()) for scan in scans]
+    assert stations == [["archive"], ["monthly", "summer"], ["later", "summer"]]
+    assert_rows(warehouse.read("rain_archive_rejected").select("line_text"), [("archive,30/2/2015,1",)])
+    assert_rows(warehouse.read("rain_2022_rejected").select("line_no", "reason"), [(3, "no station")])
+
+
 def test_a_bulletin_folder_loads_like_its_landed_lines(warehouse, small_dir, tmp_path):
     files = stored_files(small_dir, "bulletin_lines")
     write_files(tmp_path, files)
