@@ -71,11 +71,18 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def staged(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor."""
-    folder = f"{_staging_folder.get() or shared_folder(rows.sparkSession)}/stage-{unique_id()}"
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+def staged(rows: DataFrame, compression: str = "snappy") -> DataFrame:
+    """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor.
+
+    Its files are removed when the enclosing :func:`staging_scope` ends, or else when the application does.
+    """
+    spark, scope = rows.sparkSession, _staging_folder.get()
+    folder = f"{scope or shared_folder(spark)}/stage-{unique_id()}"
+    rows.write.parquet(folder, compression=compression)
+    if scope is None:
+        files, path = file_system(spark, folder)
+        files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
