@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 from typing import Any, NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, SparkSession
+import xxhash
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 
 def bounded_slices(values: Any, max_bytes: int = SLICE_BYTES) -> Iterator[Any]:
@@ -23,17 +26,30 @@ def bounded_slices(values: Any, max_bytes: int = SLICE_BYTES) -> Iterator[Any]:
         yield values
 
 
-def sliced_udf(compute: Callable[[pa.Array], pa.Array], ddl: str, max_bytes: int = SLICE_BYTES) -> Callable[..., Column]:
+def sliced_udf(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[..., Column]:
     """An Arrow UDF of one column that hands ``compute`` bounded slices, however large Spark's batches are."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, bounded_slices(batch, max_bytes))
+            yield from map(compute, bounded_slices(batch))
 
     over_slices.__name__ = compute.__name__
     return F.arrow_udf(over_slices, ddl)
 
 
+def map_slices(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.RecordBatch], ddl: str, max_bytes: int = SLICE_BYTES
+) -> DataFrame:
+    """Replace each bounded slice of ``rows`` by the batch that ``compute`` makes of it."""
+
+    def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from map(compute, bounded_slices(batch, max_bytes))
+
+    over_slices.__name__ = compute.__name__
+    return rows.mapInArrow(over_slices, ddl)
+
+
 def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any) -> Callable[[], Any]:
     """Broadcast the arguments. The returned function gives ``build(*arguments)``, made once in each Python worker."""
     shared = spark.sparkContext.broadcast({"arguments": arguments})
@@ -83,9 +99,16 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.concatenate([[len(values) > 0], values[1:] != values[:-1]]))
 
 
+def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of true flags starts, and where it ends."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
 def positions_in(values: Any, table: Any) -> np.ndarray:
     """The position of each value in a table of distinct values, or -1."""
-    return pc.index_in(values, value_set=pa.array(table)).fill_null(-1).to_numpy()
+    value_set = table if isinstance(table, pa.Array) else pa.array(table)
+    return pc.index_in(values, value_set=value_set).fill_null(-1).to_numpy()
 
 
 def scrambled(values: np.ndarray) -> np.ndarray:
@@ -95,14 +118,22 @@ def scrambled(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> 31)
 
 
-def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and the offsets of the rows in them."""
     values = values.cast(pa.large_binary())
+    if isinstance(values, pa.ChunkedArray):
+        values = values.combine_chunks()
     _, offsets, data = values.buffers()
     bounds = np.frombuffer(offsets, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def binaries_of(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
+    """Like :func:`lists_of`, with each row's values as raw bytes, which Spark moves without looking at them."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64) * values.itemsize), pa.py_buffer(values.tobytes())]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers).cast(pa.binary())
+
+
 def code_points(text: str) -> np.ndarray:
     """The characters of a text as numbers."""
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
@@ -115,8 +146,13 @@ class Words(NamedTuple):
     ids: np.ndarray
     counts: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """A 64-bit hash for each occurrence."""
+        distinct = map(xxhash.xxh3_64_intdigest, self.vocabulary.to_pylist())
+        return np.fromiter(distinct, np.uint64, len(self.vocabulary)).take(self.ids)
 
-def lower_case_words(texts: pa.Array, separators: bytes) -> Words:
+
+def lower_case_words(texts: pa.Array | pa.ChunkedArray, separators: bytes = NOT_ALPHANUMERIC) -> Words:
     """Lower-case A to Z and split at the given ASCII characters, which must include all white space."""
     data, offsets = flat_bytes(texts)
     folding = bytes.maketrans(separators, b" " * len(separators)).lower()
@@ -126,3 +162,14 @@ def lower_case_words(texts: pa.Array, separators: bytes) -> Words:
     encoded = parts.flatten().filter(is_word).dictionary_encode()
     counts = np.diff(offsets_of(is_word)[offsets_of(list_lengths(parts))])
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+
+
+def distinct_per_run(values: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct values of each of several consecutive runs, in order, and their number per run."""
+    values, offsets = values.copy(), offsets_of(lengths)
+    for start, end in pairwise(offsets.tolist()):
+        values[start:end].sort()
+    is_new = np.ones(len(values) + 1, bool)
+    is_new[1:-1] = values[1:] != values[:-1]
+    is_new[offsets] = True
+    return values[is_new[:-1]], np.diff(offsets_of(is_new)[offsets])

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 # Orders documents and tells them apart: the id, and a hash of the content for rows that share an id.
 KEY = ("rank", "variant")
+KEY_DDL = "rank long, variant long"
 NULL_RANK = 2**63 - 1
 
 WHITESPACE = " \t\n\x0b\x0c\r"
@@ -25,6 +26,11 @@ def valid_text(column: str = "text") -> Column:
     return F.make_valid_utf8(or_empty(column))
 
 
+def text_bytes(column: str = "text") -> Column:
+    """Like :func:`or_empty`, as UTF-8 bytes."""
+    return or_empty(column).cast("binary")
+
+
 def key_columns(id_column: str = "doc_id", content: str = "text") -> list[Column]:
     """The columns of :data:`KEY`. Neither is ever null."""
     rank = F.coalesce(F.col(id_column).cast("long"), F.lit(NULL_RANK))
@@ -69,7 +75,18 @@ def with_findings(docs: DataFrame, findings: DataFrame, id_column: str = "doc_id
     return _unpacked(joined, found, [name for name in findings.columns if name not in KEY])
 
 
-def rows_where(docs: DataFrame, judged: DataFrame, condition: Column) -> DataFrame:
-    """The rows of ``docs``, unchanged, whose row in ``judged`` (at most one per key) meets a condition."""
-    name = free_name(docs, "_passes")
-    return with_findings(docs, judged.select(*KEY, condition.alias(name))).where(F.col(name)).drop(name)
+def _keyed(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    names = [free_name(docs, f"_{part}") for part in KEY]
+    return docs.withColumns(dict(zip(names, key_columns()))), names
+
+
+def rows_without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows, unchanged, of the documents whose key isn't in ``keys``."""
+    keyed, names = _keyed(docs)
+    return keyed.join(keys.select(*KEY).toDF(*names), names, "left_anti").drop(*names)
+
+
+def one_row_each(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """One row, unchanged, of each document whose key is in ``keys``."""
+    keyed, names = _keyed(docs)
+    return keyed.dropDuplicates(names).join(keys.select(*KEY).toDF(*names), names, "left_semi").drop(*names)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.llm.documents import KEY, WHITESPACE, key_columns, let, or_empty
+from fevercast.llm.documents import KEY, WHITESPACE, free_name, key_columns, let, or_empty, with_fields, with_findings
 from fevercast.llm.spans import merged_spans, outside, with_removed_spans
 from fevercast.llm.staging import stage, stage_result
 from fevercast.operators.keys import with_key_totals
@@ -52,24 +52,40 @@ def later_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     return windows.where(place > F.col("first")).select(*KEY, "start", "end")
 
 
+def _removed_spans(docs: DataFrame, window_lines: int) -> DataFrame:
+    if window_lines < 1:
+        raise ValueError("A window needs at least one line")
+    return stage_result(docs.sparkSession, lambda: merged_spans(later_windows(docs, window_lines)))
+
+
+def _text_without(spans: Column) -> Column:
+    def remainder(lines: Column) -> Column:
+        kept = outside(spans, F.size(lines), lambda start, length: F.slice(lines, start, length))
+        return F.array_join(F.flatten(kept), "\n")
+
+    return F.when(F.array_size(spans) > 0, let(F.split(or_empty(), "\n"), remainder)).otherwise(F.col("text"))
+
+
 def remove_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
     """Cut the later occurrences of repeated windows out of ``text``.
 
     Adds ``n_lines`` (before the cut), ``removed_spans`` (line numbers), ``n_spans`` and ``n_removed``. A text that
     loses every line becomes empty, and one that loses none stays as it is, even if null.
     """
-    if window_lines < 1:
-        raise ValueError("A window needs at least one line")
+    n_lines = F.when(or_empty() == "", 0).otherwise(F.size(F.split(or_empty(), "\n"))).cast("long")
+    marked = with_removed_spans(docs, _removed_spans(docs, window_lines))
+    return marked.withColumns({"n_lines": n_lines, "text": _text_without(F.col("removed_spans"))})
 
-    def remainder(lines: Column) -> Column:
-        kept = outside(F.col("removed_spans"), F.size(lines), lambda start, length: F.slice(lines, start, length))
-        return F.array_join(F.flatten(kept), "\n")
 
-    spans = stage_result(docs.sparkSession, lambda: merged_spans(later_windows(docs, window_lines)))
-    lines = F.split(or_empty(), "\n")
-    return with_removed_spans(docs, spans).withColumns(
-        {
-            "n_lines": F.when(or_empty() == "", 0).otherwise(F.size(lines)).cast("long"),
-            "text": F.when(F.col("n_spans") > 0, let(lines, remainder)).otherwise(F.col("text")),
-        }
-    )
+def drop_repeated_lines(docs: DataFrame, window_lines: int = 3) -> DataFrame:
+    """Make the cuts of :func:`remove_repeated_lines` without adding columns, and drop the texts they leave blank.
+
+    If there is a column ``n_chars``, it is recounted for the texts that were cut.
+    """
+    name = free_name(docs, "_spans")
+    marked, is_cut = with_findings(docs, _removed_spans(docs, window_lines).toDF(*KEY, name)), F.col(name).isNotNull()
+    cut = with_fields(marked, F.struct(_text_without(F.col(name)).alias("text")))
+    if "n_chars" in docs.columns:
+        recounted = F.length("text").cast(docs.schema["n_chars"].dataType)
+        cut = cut.withColumn("n_chars", F.when(is_cut, recounted).otherwise(F.col("n_chars")))
+    return cut.where(~is_cut | (F.btrim("text", F.lit(WHITESPACE)) != "")).drop(name)
