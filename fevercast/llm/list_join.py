@@ -1,0 +1,64 @@
+"""Joining the elements of a list column with a small table, in their order and without a shuffle."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from fevercast.llm.batches import lists_of, offsets_of
+
+_ELEMENTS_AT_ONCE = 1 << 17
+
+
+def _whole_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.StructArray, pa.Array]]:
+    """Cut a stream of elements between lists. Gives the heads of some lists, and all their values."""
+    heads, values, held = [], [], 0
+    for batch in batches:
+        starts = np.flatnonzero(batch["head"].is_valid())
+        cut = starts[0] if held >= _ELEMENTS_AT_ONCE and len(starts) else None
+        if cut is not None:
+            yield pa.concat_arrays(heads), pa.concat_arrays([*values, batch["value"][:cut]])
+            heads, values, held = [], [], 0
+        heads.append(batch["head"].take(starts))
+        values.append(batch["value"][cut:])
+        held += len(batch)
+    if held:
+        yield pa.concat_arrays(heads), pa.concat_arrays(values)
+
+
+def join_elements(
+    rows: DataFrame,
+    elements: Column,
+    table: DataFrame,
+    carried: list[str],
+    finish: Callable[[pa.ListArray], pa.Array],
+    result_ddl: str,
+) -> DataFrame:
+    """The ``carried`` columns of each row, and what ``finish`` makes of the values that its elements are joined to.
+
+    ``table`` has a unique ``key`` and a ``value``, and the caller must have bounded its size. An element without a
+    match has a null value, and a null list is empty. A broadcast join leaves the elements of a row side by side, so
+    they are gathered as they stream past, and the other columns ride on the first. Grouping would sort them all.
+    """
+    columns = [rows["`" + name.replace("`", "``") + "`"] for name in carried]
+    listed = rows.select(elements.alias("key"), F.struct(*columns).alias("row"))
+    head = F.struct(F.coalesce(F.array_size("key"), F.lit(0)).alias("length"), "row")
+    exploded = listed.select(F.inline(F.arrays_zip("key", F.array(head).alias("head"))))
+    joined = exploded.join(F.broadcast(table), "key", "left").select("head", "value")
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for heads, values in _whole_lists(batches):
+            lengths = heads.field("length").to_numpy()
+            is_element = (lengths > 0).repeat(np.maximum(lengths, 1))
+            if len(is_element) != len(values):
+                raise RuntimeError("The join must keep each element once, and the elements of a row together")
+            lists = lists_of(offsets_of(lengths), values if is_element.all() else values.filter(is_element))
+            yield pa.record_batch([*heads.field("row").flatten(), finish(lists)], names=schema.names)
+
+    schema = StructType([*listed.schema["row"].dataType, *StructType.fromDDL(result_ddl)])
+    return joined.mapInArrow(gather, schema)
