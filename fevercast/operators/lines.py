@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fevercast.runtime import spread, staged
+from fevercast.runtime import staged
 
 BLOCK_LINES = 1 << 16
 BLOCK_KEY = ["file_path", "block"]
@@ -32,7 +32,7 @@ def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     ``headers`` comes from :func:`block_headers`. Callers add whatever they derive once per file, and remove the files
     they don't want. It is staged, so Spark knows its true size when it chooses between a broadcast and a shuffle.
     """
-    filled = _in_blocks(spread(lines.where(F.col("line_text") != "")))
+    filled = _in_blocks(lines.where(F.col("line_text") != ""))
     return filled.join(staged(headers), BLOCK_KEY).where(F.col("line_no") > F.col("header_no"))
 
 

@@ -26,7 +26,6 @@ SESSION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_BYTES_WORTH_SPREADING = 1 << 18
 _staging_folder: ContextVar[str | None] = ContextVar("staging_folder", default=None)
 
 
@@ -116,18 +115,6 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Deal a small input out to all cores before costly work on each row.
-
-    Spark scans a few compressed megabytes in one task. Larger inputs are split well enough, and aren't shuffled.
-    """
-    spark = rows.sparkSession
-    cores = spark.sparkContext.defaultParallelism
-    smallest_split = spark._jsparkSession.sessionState().conf().filesOpenCostInBytes()
-    size = int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return rows.repartition(cores) if _BYTES_WORTH_SPREADING < size < cores * smallest_split else rows
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at the same time and return their results in order.
 

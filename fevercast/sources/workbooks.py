@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fevercast.functions.parsing import parse_digits
 from fevercast.operators.frames import unpack_rows
-from fevercast.runtime import spread, task_count
+from fevercast.runtime import task_count
 
 SERIAL_DAY_ZERO = date(1899, 12, 30)
 RUN_ROWS = 2048
@@ -121,7 +121,7 @@ def read_sheet(files: DataFrame, sheet: str, columns: Mapping[str, str]) -> Data
         rows = _sheet_rows(xml, rows_before, dict(strings))
         return [(path, None, row_no, [cells.get(column) for column in wanted]) for row_no, cells in rows]
 
-    runs = unpack_rows(spread(files.select("file_path", "file_bytes")), cut, _RUN_DDL)
+    runs = unpack_rows(files.select("file_path", "file_bytes"), cut, _RUN_DDL)
     rows = unpack_rows(runs.repartition(task_count(files.sparkSession), "file_path", "rows_before"), parse, _ROW_DDL)
     cells = [F.get("cells", position).alias(name) for position, name in enumerate(columns.values())]
     return rows.select("file_path", "row_no", *cells, "reason")

@@ -34,12 +34,8 @@ def plan_of(rows):
 
 @pytest.fixture(autouse=True)
 def as_if_large(spark):
-    """Nothing counts as small enough to broadcast or to spread."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.openCostInBytes": "1",
-        "spark.sql.maxMetadataStringLength": "1000",
-    }
+    """Nothing counts as small enough to broadcast."""
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"}
     with settings(spark, large):
         yield
 
