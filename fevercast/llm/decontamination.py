@@ -135,14 +135,14 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, window_words: int, block_by
         return _document_report(rows, items, window_words)
 
     def gathered(column: str) -> Column:
-        return F.sort_array(F.array_distinct(F.array_compact(F.flatten(F.collect_set(column)))))
+        return F.sort_array(F.array_compact(F.flatten(F.collect_set(column))))
 
     ddl = f"{KEY_DDL}, n_words long, hits {SPANS}, item_ids array<string>, longest {_LONGEST}"
     precedence = F.struct(-F.col("longest.n_words"), "longest.start", F.isnull("longest.item_id"), "longest.item_id")
     documents = _searched(docs, benchmark, block_bytes, report, ddl).groupBy(*KEY, "n_words")
     found = documents.agg(
         covered_length(gathered("hits")).alias("n_hit"),
-        gathered("item_ids").alias("item_ids"),
+        F.array_distinct(gathered("item_ids")).alias("item_ids"),
         F.min_by(F.when(F.col("longest.n_words") > 0, F.col("longest")), precedence).alias("longest_match"),
     )
     return found.withColumn("contaminated", F.col("n_hit") > 0)
