@@ -23,7 +23,7 @@ def classify(text: np.ndarray) -> np.ndarray:
 
 
 def _sweep(slots: np.ndarray, heads: np.ndarray, buckets: np.ndarray) -> None:
-    """Go through ``slots``, and put the suffix before each one at the head of the bucket named for it, unless that is 0.
+    """Go through ``slots``, and put the suffix before each one at the head of its bucket, unless that is 0.
 
     All slots up to the first pending one are final, so they are handled together. Where such stretches are short, as in
     a run of one symbol, single steps are cheaper.
@@ -59,7 +59,8 @@ def _induce(text: np.ndarray, is_small: np.ndarray, seeds: np.ndarray) -> np.nda
     starts, ends = bounds[:-1], bounds[1:]
     n_large = np.bincount(text[~is_small], minlength=len(starts))
     n_seeds = np.bincount(text[seeds], minlength=len(starts))
-    holds_large = np.tile([True, False], len(starts)).repeat(np.column_stack([n_large, ends - starts - n_large]).ravel())
+    type_sizes = np.column_stack([n_large, ends - starts - n_large]).ravel()
+    holds_large = np.tile([True, False], len(starts)).repeat(type_sizes)
     symbol_before, small_before = np.roll(text, 1), np.roll(is_small, 1)
 
     slots = np.where(holds_large, np.int32(_PENDING), np.int32(0))
@@ -137,4 +138,5 @@ def permuted_lcp(text: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
     irreducible = np.flatnonzero(symbol_before != symbol_before[sorted_before])
     match_ends = np.zeros(len(text), np.int32)
     match_ends[irreducible] = irreducible + common_prefix(text, irreducible, sorted_before[irreducible])
+    match_ends[-1] = len(text) - 1
     return np.maximum.accumulate(match_ends) - np.arange(len(text), dtype=np.int32)
