@@ -133,7 +133,7 @@ def _continuations(words: pa.Table, all_contexts: np.ndarray, discount: float) -
     freed = (own - discounted).sum(axis=1, keepdims=True) + discount
     rest = all_contexts - own.sum(axis=1, keepdims=True) + discount
     listed = np.where(is_own, discounted + freed * shared / max(own.sum(), 1), rest * shared / rest.sum())
-    return np.hstack([listed, rest]) / (all_contexts + 2 * discount)
+    return np.hstack([listed, rest]) / (all_contexts + discount + discount * is_own.any())
 
 
 def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
