@@ -51,7 +51,10 @@ def map_slices(
 
 
 def per_worker(spark: SparkSession, build: Callable[..., Any], *arguments: Any) -> Callable[[], Any]:
-    """Broadcast the arguments. The returned function gives ``build(*arguments)``, made once in each Python worker."""
+    """Broadcast the arguments. The returned function gives ``build(*arguments)``, made once in each Python worker.
+
+    The arguments must not be instances of this package's classes, which executors can't import.
+    """
     shared = spark.sparkContext.broadcast({"arguments": arguments})
 
     def built() -> Any:

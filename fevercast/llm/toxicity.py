@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.llm.batches import map_slices
+from fevercast.llm.batches import map_slices, per_worker
 from fevercast.llm.documents import KEY, KEY_DDL, key_columns, text_bytes, with_findings
 from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models
 from fevercast.llm.staging import stage, stage_result
@@ -35,10 +35,10 @@ def _labels_by_rank(labels: DataFrame) -> DataFrame:
 
 def log_ratios(docs: DataFrame, models: ClassModels) -> DataFrame:
     """The ``log_ratio`` of :meth:`ClassModels.log_ratios` per document key."""
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = per_worker(docs.sparkSession, ClassModels, *models)
 
     def compare_models(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.select(KEY).append_column("log_ratio", shared.value.log_ratios(rows["text"]))
+        return rows.select(KEY).append_column("log_ratio", shared().log_ratios(rows["text"]))
 
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
     return map_slices(texts, compare_models, f"{KEY_DDL}, log_ratio double").dropDuplicates(list(KEY))
