@@ -151,7 +151,7 @@ def _merge_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def capture_index(captures: DataFrame, lines_per_shard: int = LINES_PER_SHARD, run_bytes: int = RUN_BYTES) -> DataFrame:
-    """Captures with a ``url`` and an ISO ``date``, ordered by ``url_key`` and ``timestamp`` within and across partitions.
+    """Captures with a ``url`` and an ISO ``date``, ordered by ``url_key`` and ``timestamp`` across all partitions.
 
     Also adds ``shard`` and ``position``, which state that order, and the CDXJ ``line``: written as text, that column is
     the index. A null URL or date has an empty key or timestamp, and comes first. Repeated captures are all kept.

@@ -203,7 +203,8 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
     candidates = stage(candidates_between(sets.withColumn("component", F.col("node")), similarity))
     ends = [id_of(F.col("low.rank")).alias("class_id"), id_of(F.col("high.rank")).alias("other_class_id")]
     ids = [id_of(F.col("rank")).alias("doc_id"), "n_shingles", id_of(_unless_empty("node")["rank"]).alias("class_id")]
-    return verified(candidates, sets, similarity).select(*ends, "jaccard"), _per_document(docs, sets, "node").select(ids)
+    links, members = verified(candidates, sets, similarity), _per_document(docs, sets, "node")
+    return links.select(*ends, "jaccard"), members.select(*ids)
 
 
 def with_components(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:

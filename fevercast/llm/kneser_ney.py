@@ -1,12 +1,12 @@
 """Two interpolated Kneser-Ney models of word pairs, one per class, that back off to shared counts.
 
-An expression, a word or a pair, is distinctive if the share of documents that hold it differs between the classes beyond
-doubt (the G-test of Dunning 1993). Only those keep counts per class. Any other pair leaves its count to the level of
-words, and any other word is predicted by the continuation counts of both classes together. So a rare expression is no
-evidence for either class, and one that a class has never used still has a probability in it.
+An expression, a word or a pair, is distinctive if the share of documents that hold it differs between the classes
+beyond doubt (the G-test of Dunning 1993). Only those keep counts per class. Any other pair leaves its count to the
+level of words, and any other word is predicted by the continuation counts of both classes together. So a rare
+expression is no evidence for either class, and one that a class has never used still has a probability in it.
 
-Arrays with a row per class have the toxic one first. A word is known by a 32-bit hash, and a ``gram`` is the hash of the
-word before, or 0 for a single word, followed by that of the word.
+Arrays with a row per class have the toxic one first. A word is known by a 32-bit hash, and a ``gram`` is the hash of
+the word before, or 0 for a single word, followed by that of the word.
 """
 
 from __future__ import annotations
@@ -67,7 +67,8 @@ class ClassModels(NamedTuple):
         pair, word = positions_in(grams, self.pairs), positions_in(grams & _WORD_BITS, self.words)
         backed_off = self.backoff_weights.take(np.roll(word, 1), axis=1) * self.continuations.take(word, axis=1)
         toxic, ordinary = self.discounted.take(pair, axis=1) + backed_off
-        return pa.array(np.add.reduceat(np.log(toxic / ordinary), offsets_of(lengths)[:-1]) / lengths, mask=lengths == 1)
+        totals = np.add.reduceat(np.log(toxic / ordinary), offsets_of(lengths)[:-1])
+        return pa.array(totals / lengths, mask=lengths == 1)
 
 
 def _slice_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
@@ -94,7 +95,7 @@ def _evidence(toxic_share: float, smoothing: Smoothing) -> Column:
 
 
 def count_expressions(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """All words and the distinctive pairs, with their ``evidence`` and, per class, their counts and distinct contexts."""
+    """All words and the distinctive pairs, with their ``evidence`` and each class's counts and distinct contexts."""
     in_class = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
     sizes = examples.select(*[F.sum(F.when(member, F.length("text"))) for member in in_class.values()]).first()
     toxic_bytes, ordinary_bytes = (size or 0 for size in sizes)

@@ -88,7 +88,7 @@ class Vocabulary:
 
 
 class CountingTransducer:
-    """The transducer of a vocabulary with byte fallback. Of two merges the lower rank, then the left one, goes first."""
+    """The transducer of a vocabulary with byte fallback. Merges go by rank, and then from left to right."""
 
     def __init__(self, ranks: Mapping[str, float]) -> None:
         self._vocabulary = Vocabulary(ranks)
@@ -119,7 +119,8 @@ class CountingTransducer:
             if pieces:
                 alive.append((text, pieces, due))
         certain = min([owed, *[due for _, _, due in alive]])
-        return (last_piece, owed - certain, tuple((text, pieces, due - certain) for text, pieces, due in alive)), certain
+        in_progress = tuple((text, pieces, due - certain) for text, pieces, due in alive)
+        return (last_piece, owed - certain, in_progress), certain
 
     def _compile(self, cell: int) -> None:
         number, symbol = divmod(cell, self._n_symbols)

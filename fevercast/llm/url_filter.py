@@ -1,10 +1,10 @@
 """Judging URLs by rules and, where none fits, by the ratio of two character models, with DataFrame functions only.
 
 The URLs that the rules allow and block train one Markov model each, with Witten-Bell smoothing. The order varies: a
-context is used only as far back as it has frequent continuations. A URL's score is the difference of its log-likelihoods
-per character, positive if it looks allowed. The cutoff is calibrated on a fifth of the ruled URLs, which the models
-haven't seen. If that holdout lacks allowed or blocked URLs, or no cutoff does better than chance, the models block
-nothing. Each distinct URL counts once, and a null URL is an empty one.
+context is used only as far back as it has frequent continuations. A URL's score is the difference of its two
+log-likelihoods per character, positive if it looks allowed. The cutoff is calibrated on a fifth of the ruled URLs,
+which the models haven't seen. If that holdout lacks allowed or blocked URLs, or no cutoff does better than chance, the
+models block nothing. Each distinct URL counts once, and a null URL is an empty one.
 """
 
 from __future__ import annotations
@@ -56,7 +56,7 @@ class UrlModelSettings:
 
 
 class CharacterModels(NamedTuple):
-    """Per verdict, the own probability of each ``gram``'s last character, and the share each ``context`` passes down."""
+    """Per verdict, the own probability of each ``gram``'s last character, and what each ``context`` passes down."""
 
     grams: DataFrame
     contexts: DataFrame
@@ -138,8 +138,8 @@ def score_urls(urls: DataFrame, models: CharacterModels, key: Sequence[str]) ->
 def calibrate(holdout: DataFrame, max_false_block: float) -> float | None:
     """The score below which to block, from examples with a ``score`` and a ``verdict``, or ``None`` if there is none.
 
-    It catches the largest share of blocked URLs less the share of allowed ones, which may not exceed the limit, and lies
-    midway between two neighbouring scores.
+    It catches the largest share of blocked URLs less the share of allowed ones, which may not exceed the limit, and
+    lies midway between two neighbouring scores.
     """
     clamped = F.greatest(F.least("score", F.lit(_GRID_LIMIT)), F.lit(-_GRID_LIMIT))
     steps = holdout.groupBy(F.floor(clamped * _GRID_STEPS).alias("step"))
@@ -153,8 +153,10 @@ def calibrate(holdout: DataFrame, max_false_block: float) -> float | None:
     return useful.select(F.min_by("cutoff", F.struct(-F.col("gain"), "cutoff"))).first()[0]
 
 
-def judge_urls(pages: DataFrame, rules: Sequence[UrlRule], settings: UrlModelSettings = UrlModelSettings()) -> DataFrame:
-    """Add ``host``, ``path``, ``rule`` (or null), ``score`` and ``verdict`` to rows with a ``page_id`` and a ``url``."""
+def judge_urls(
+    pages: DataFrame, rules: Sequence[UrlRule], settings: UrlModelSettings = UrlModelSettings()
+) -> DataFrame:
+    """Add ``host``, ``path``, ``rule`` (or null), ``score`` and ``verdict`` to rows with ``page_id`` and ``url``."""
 
     def judge() -> DataFrame:
         distinct = pages.select(*key_columns("page_id", "url"), or_empty("url").alias("url")).distinct()
