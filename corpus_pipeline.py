@@ -1,12 +1,15 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the Parquet folder that also holds ``labels`` and
-``benchmark``. All but the last return the columns they were given, whatever their names, and an empty table stays empty.
-Null ids and rows that share an id are ordered as :mod:`fevercast.llm` describes.
+``benchmark``. All but the last return the columns they were given, whatever their names, and an empty table stays
+empty. Null ids and rows that share an id are ordered as :mod:`fevercast.llm` describes.
+
+As a script: ``spark-submit corpus_pipeline.py <Parquet folder> <new output folder>``.
 """
 
 from __future__ import annotations
 
+import argparse
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +23,7 @@ from fevercast.llm.quality import drop_low_quality
 from fevercast.llm.queries import WORD_TOKENIZER, tokenizer_file
 from fevercast.llm.shingles import Similarity
 from fevercast.llm.staging import stage_result
+from fevercast.runtime import build_session
 from fevercast.sources.stored import read_table
 
 
@@ -64,3 +68,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage_result(spark, partial(apply_stage, spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the encoded documents, which must not exist yet")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.tables).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
