@@ -4,6 +4,9 @@ Spark splits the texts into words and counts them, and each distinct word is enc
 positions in two ways. A bounded number of frequent words is broadcast, so no frequent word ever crowds a task. Only the
 occurrences of all other words are shuffled to the table, and their ids are spliced into the gaps.
 
+The two broadcast joins, of frequent words and of ids with pieces, run on whole Arrow lists inside the tasks. A row for
+each token would have to be sorted or gathered back into its document, at many times the cost of the join itself.
+
 The results equal those of the ``tokenizers`` library without added special tokens, truncation or padding. The strings
 of special tokens inside a text become those tokens. The tokenizer must be one that drops white space between words.
 """
@@ -12,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,11 +31,11 @@ from fevercast.llm.batches import (
     lists_of,
     offsets_of,
     per_worker,
+    positions_in,
     ranges,
     sliced_udf,
 )
-from fevercast.llm.documents import KEY, free_name, key_columns, valid_text
-from fevercast.llm.list_join import join_elements
+from fevercast.llm.documents import KEY, free_name, key_columns, valid_text, with_fields
 from fevercast.llm.skew import frequency_floor
 from fevercast.llm.staging import stage, stage_result
 
@@ -51,7 +55,7 @@ def load_tokenizer(tokenizer_file: str | os.PathLike) -> Tokenizer:
     tokenizer.no_padding()
     whole, *words = [tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *re.findall(WORD, _PROBE)]]
     if tokenizer.decoder is not None or whole.ids != [number for word in words for number in word.ids]:
-        raise ValueError("The tokenizer must split at white space and punctuation, drop white space and have no decoder")
+        raise ValueError("The tokenizer must split off punctuation, drop white space and have no decoder")
     return tokenizer
 
 
@@ -71,25 +75,25 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return counts.withColumn("ids", sliced_udf(encode_words, "array<int>")("word"))
 
 
-def _rare_ids(docs: DataFrame, numbered: DataFrame, rare: DataFrame) -> DataFrame:
+def _rare_ids(docs: DataFrame, words: DataFrame, is_frequent: Column) -> DataFrame:
     """Per document key, the ids of each word that isn't broadcast, in the order of their positions."""
-    words = docs.select(*key_columns(), "text").select(*KEY, F.posexplode(_words()).alias("position", "word"))
-    gaps = words.join(F.broadcast(numbered), F.col("word") == F.col("key"), "left_anti")
-    filled = stage(gaps.join(rare, "word").select(*KEY, "position", "ids"))
-    in_order = F.sort_array(F.array_distinct(F.collect_list(F.struct("position", "ids"))))
-    return filled.repartition(*KEY).groupBy(*KEY).agg(in_order["ids"].alias("ids"))
+    places = docs.select(*key_columns(), "text").select(*KEY, F.posexplode(_words()).alias("position", "word"))
+    gaps = places.join(F.broadcast(words.where(is_frequent).select("word")), "word", "left_anti")
+    filled = stage(gaps.join(words.where(~is_frequent), "word").select(*KEY, "position", "ids"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
+    return filled.repartition(*KEY).distinct().groupBy(*KEY).agg(in_order["ids"].alias("ids"))
 
 
-def _packed(numbers: pa.ListArray) -> pa.Array:
+def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """Word numbers in base 128, with the high bit on each last digit. Frequent words then take a byte or two."""
-    digits = numbers.flatten().fill_null(_GAP).to_numpy()[:, None] >> np.array([21, 14, 7, 0], np.int32)
-    is_written = digits > 0
-    is_written[:, -1] = True
-    digits = digits.astype(np.uint8) & 127
-    digits[:, -1] |= 128
-    data = digits[is_written]
-    word_ends = np.append(0, np.flatnonzero(data >= 128) + 1)
-    return binaries_of(word_ends[offsets_of(list_lengths(numbers))], data)
+    n_digits = np.searchsorted(128 ** np.arange(1, 5), numbers, "right") + 1
+    ends = offsets_of(n_digits)
+    data = np.empty(ends[-1], np.uint8)
+    data[ends[1:] - 1] = numbers & 127 | 128
+    for digit in range(1, n_digits.max(initial=0)):
+        longer = np.flatnonzero(n_digits > digit)
+        data[ends[longer + 1] - 1 - digit] = numbers[longer] >> 7 * digit & 127
+    return binaries_of(ends[offsets], data)
 
 
 def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -103,16 +107,33 @@ def _unpacked(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.searchsorted(lasts, offsets)
 
 
-def _spliced(packed: pa.Array, rare_ids: pa.ListArray, id_offsets: np.ndarray, frequent_ids: np.ndarray) -> pa.Array:
-    """Put the ids of each numbered word in its place, and fill the gaps with those of the rare words, in order."""
-    numbers, word_offsets = _unpacked(packed)
-    is_gap, fillings = numbers == _GAP, rare_ids.flatten()
-    starts = id_offsets[numbers]
-    lengths = id_offsets[numbers + 1] - starts
-    lengths[is_gap] = list_lengths(fillings)
-    ids = frequent_ids.take(ranges(starts, lengths), mode="clip")
-    ids[is_gap.repeat(lengths)] = fillings.flatten().to_numpy()
-    return lists_of(offsets_of(lengths)[word_offsets], ids)
+class FrequentWords(NamedTuple):
+    """The broadcast part of the word table. Words are numbered from 1 by falling count, and 0 stands for a gap."""
+
+    words: pa.Array
+    id_offsets: np.ndarray
+    ids: np.ndarray
+
+    @classmethod
+    def of(cls, table: pa.Table) -> FrequentWords:
+        table = table.sort_by([("count", "descending")])
+        ids = np.append(_GAP, pc.list_flatten(table["ids"]).to_numpy()).astype(np.int32)
+        return cls(table["word"].combine_chunks(), offsets_of(np.append(1, list_lengths(table["ids"]))), ids)
+
+    def outlines(self, texts: pa.ListArray) -> pa.Array:
+        """Each list of words as its packed word numbers."""
+        return _packed(positions_in(texts.flatten(), self.words) + 1, offsets_of(list_lengths(texts)))
+
+    def spliced(self, outlines: pa.Array, rare_ids: pa.ListArray) -> pa.Array:
+        """Put the ids of each numbered word in its place, and fill the gaps with those of the rare words, in order."""
+        numbers, word_offsets = _unpacked(outlines)
+        is_gap, fillings = numbers == _GAP, rare_ids.flatten()
+        starts = self.id_offsets[numbers]
+        lengths = self.id_offsets[numbers + 1] - starts
+        lengths[is_gap] = list_lengths(fillings)
+        ids = self.ids.take(ranges(starts, lengths), mode="clip")
+        ids[is_gap.repeat(lengths)] = fillings.flatten().to_numpy()
+        return lists_of(offsets_of(lengths)[word_offsets], ids)
 
 
 def encode(
@@ -123,39 +144,34 @@ def encode(
     words = stage(word_table(docs, load_tokenizer(tokenizer_file)))
     is_short = F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES
     is_frequent = is_short & (F.col("count") >= frequency_floor(words.where(is_short), "count", max_broadcast_words))
-    frequent = words.where(is_frequent).toArrow().sort_by([("count", "descending"), ("word", "ascending")])
-    numbers = pa.table({"key": frequent["word"], "value": np.arange(1, len(frequent) + 1, dtype=np.int32)})
-    numbered = stage(spark.createDataFrame(numbers, "key string, value int"))
-    id_offsets = offsets_of(np.append(1, list_lengths(frequent["ids"])))
-    frequent_ids = np.append(_GAP, pc.list_flatten(frequent["ids"]).to_numpy()).astype(np.int32)
-    shared = spark.sparkContext.broadcast((id_offsets, frequent_ids))
-
-    def token_ids(rows: pa.Array) -> pa.Array:
-        return _spliced(*rows.flatten(), *shared.value)
+    frequent = per_worker(spark, FrequentWords, *FrequentWords.of(words.where(is_frequent).toArrow()))
 
-    *key, packed, rare = (free_name(docs, f"_{name}") for name in (*KEY, "packed", "rare"))
-    keyed = docs.drop("token_ids").withColumns(dict(zip(key, key_columns())))
-    outlines = join_elements(keyed, _words(), numbered, keyed.drop("text").columns, _packed, f"{packed} binary")
-    fillings = stage_result(spark, lambda: _rare_ids(docs, numbered, words.where(~is_frequent))).toDF(*key, rare)
-    ids = sliced_udf(token_ids, "array<int>")(F.struct(packed, rare))
-    return outlines.join(fillings, key, "left").withColumn("token_ids", ids).drop(*key, packed, rare)
+    def outlines(texts: pa.Array) -> pa.Array:
+        return frequent().outlines(texts)
 
+    def token_ids(rows: pa.Array) -> pa.Array:
+        return frequent().spliced(*rows.flatten())
 
-def _between_spaces(pieces: pa.ListArray) -> pa.Array:
-    values = pieces.flatten()
-    if values.null_count:
-        known_before = offsets_of(values.is_valid().to_numpy(zero_copy_only=False))
-        pieces = lists_of(known_before[offsets_of(list_lengths(pieces))], values.drop_null())
-    return pc.binary_join(pieces, pa.scalar(" ", values.type))
+    *key, outline, rare = (free_name(docs, f"_{name}") for name in (*KEY, "outline", "rare"))
+    outlined = docs.withColumns({**dict(zip(key, key_columns())), outline: sliced_udf(outlines, "binary")(_words())})
+    fillings = stage_result(spark, lambda: _rare_ids(docs, words, is_frequent)).toDF(*key, rare)
+    ids = sliced_udf(token_ids, "array<int>")(F.struct(outline, rare))
+    encoded = with_fields(outlined.join(fillings, key, "left"), F.struct(ids.alias("token_ids")))
+    return encoded.drop("text", *key, outline, rare)
 
 
-def decode(rows: DataFrame, tokenizer_file: str | os.PathLike, keep_ids: bool = True) -> DataFrame:
+def decode(rows: DataFrame, tokenizer_file: str | os.PathLike) -> DataFrame:
     """Add ``decoded``: the pieces of ``token_ids``, special ones included, with a space between every two.
 
     Ids outside the vocabulary and null ids are skipped, and a null list gives an empty text.
     """
     vocabulary = load_tokenizer(tokenizer_file).get_vocab()
-    pieces = pa.table({"key": pa.array(vocabulary.values(), pa.int32()), "value": list(vocabulary)})
-    table = stage(rows.sparkSession.createDataFrame(pieces))
-    carried = rows.drop("decoded", *([] if keep_ids else ["token_ids"])).columns
-    return join_elements(rows, F.col("token_ids"), table, carried, _between_spaces, "decoded string")
+    table = pa.record_batch({"id": pa.array(vocabulary.values(), pa.int32()), "piece": list(vocabulary)})
+    shared = rows.sparkSession.sparkContext.broadcast(table)
+
+    def join_pieces(ids: pa.Array) -> pa.Array:
+        matches = positions_in(ids.flatten(), shared.value["id"])
+        offsets = offsets_of(matches >= 0)[offsets_of(list_lengths(ids))]
+        return pc.binary_join(lists_of(offsets, shared.value["piece"].take(matches[matches >= 0])), " ")
+
+    return rows.withColumn("decoded", sliced_udf(join_pieces, "string")("token_ids"))

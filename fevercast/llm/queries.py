@@ -116,11 +116,9 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode each document, and give the number of its tokens and digests of the ids and of their text."""
     tokenizer = tokenizer_file(WORD_TOKENIZER, tokenizer_dir)
-    encoded = encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), tokenizer).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "ids_sha256": F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256),
-        }
+    return decode(encode(read_table(spark, sf_dir, "documents"), tokenizer), tokenizer).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
-    decoded = decode(encoded, tokenizer, keep_ids=False)
-    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
