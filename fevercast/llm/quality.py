@@ -228,4 +228,4 @@ def judge_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskP
 
 def drop_low_quality(docs: DataFrame, labels: DataFrame, policy: RiskPolicy = RiskPolicy()) -> DataFrame:
     """The rows that :func:`judge_quality` keeps, unchanged."""
-    return rows_without(docs, _verdicts(docs, labels, policy).where(~F.col("kept")))
+    return rows_without(docs, _verdicts(docs, labels, policy).where(~F.col("kept")).hint("merge"))
