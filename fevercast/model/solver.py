@@ -181,7 +181,9 @@ def posterior_mode(
     for _ in range(steps):
         log_mean = offsets + design.predict(effects)
         here, pull = Likelihood(counts, log_mean, size), precision @ effects
-        covariance = np.linalg.inv(design.gram(here.weight) + precision)
+        inverse = np.linalg.inv(design.gram(here.weight) + precision)
+        # Rounding leaves the inverse slightly asymmetric, while a stored model keeps only one triangle.
+        covariance = (inverse + inverse.T) / 2
         step = covariance @ (design.totals(here.slope) - pull)
         # A step that moves no log expectation by more than 0.1 always gains, so only longer ones are checked.
         while 0.1 < np.abs(move := design.predict(step)).max(initial=0) < np.inf:
