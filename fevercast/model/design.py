@@ -23,6 +23,11 @@ def distinct_weeks(dataset: DataFrame, keys: Sequence[str]) -> DataFrame:
     return dataset.dropDuplicates([*keys, "week_date"])
 
 
+def is_counted(experiment: Experiment) -> Column:
+    """Whether a row has a target of 0 or more and a positive exposure."""
+    return (F.col(experiment.target) >= 0) & (F.col(experiment.exposure) > 0)
+
+
 def phase(experiment: Experiment, year_week: Column) -> Column:
     """Whether a ``yyyyww`` week is for training, for testing or outside both. Training wins where they overlap."""
     in_train, in_test = experiment.train.contains_week(year_week), experiment.test.contains_week(year_week)

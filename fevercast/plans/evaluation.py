@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fevercast.functions.dates import Period, year_week_of
-from fevercast.model.design import TEST, model_rows
+from fevercast.model.design import TEST, is_counted, model_rows
 from fevercast.model.diagnostics import forecast_errors, information_criteria, with_baseline, with_predictive_ordinate
 from fevercast.model.experiment import Experiment, ExperimentSource, builtin_experiment, load_experiment
 from fevercast.model.fitting import fit_and_score, fit_models
@@ -33,12 +33,15 @@ TERM_SETS = {"season": (), "strain": _STRAIN, "climate": _CLIMATE, "full": _STRA
 
 
 def held_out_predictions(dataset: DataFrame, experiment: Experiment) -> DataFrame:
-    """The model's ``mean`` and the ``baseline`` for each counted test week, from a fit to the training weeks alone."""
+    """The model's ``mean`` and the ``baseline`` for each counted test week, from a fit to the training weeks alone.
+
+    Rows without a count or an exposure are left out altogether, so their features don't shape the bins either.
+    """
     keys = experiment.series_keys
-    in_period = dataset.where(experiment.period.contains_week(year_week_of("week_date")))
-    rows = with_baseline(model_rows(in_period, experiment, train_only=True), keys, experiment.exposure)
+    counted = dataset.where(is_counted(experiment) & experiment.period.contains_week(year_week_of("week_date")))
+    rows = with_baseline(model_rows(counted, experiment, train_only=True), keys, experiment.exposure)
     scored = with_bands(fit_and_score(rows, experiment, keep=["baseline"]))
-    tested = scored.where((F.col("phase") == TEST) & (F.col("cases_actual") >= 0) & F.col("mean").isNotNull())
+    tested = scored.where((F.col("phase") == TEST) & F.col("mean").isNotNull())
     return tested.selectExpr(*keys, "week_date", "fitted_rows AS train_rows", "cases_actual", "baseline", "mean")
 
 
