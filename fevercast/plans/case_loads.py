@@ -14,14 +14,14 @@ from fevercast.functions.codes import cluster_number
 from fevercast.functions.parsing import file_name, is_number_list, parse_digits, parse_number_list, parse_whole_number
 from fevercast.functions.values import first_label
 from fevercast.operators.frames import local_frame
-from fevercast.operators.keys import first_per_key, keys_of, last_per_key, with_keys_of
+from fevercast.operators.keys import first_per_key, keys_of, last_per_key
 from fevercast.runtime import cached, run_together
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.quarantine import LoadReport, accepted, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.files import Delivery, read_files
-from fevercast.sources.layers import attribute_date, read_layers
+from fevercast.sources.layers import attribute_date, read_layers, unreadable_layers
 from fevercast.sources.stored import read_table
 
 # The attribute files of the map layers, and the column that each of their fields becomes.
@@ -63,7 +63,7 @@ REJECTED_REPORTS = TableSpec(
 _REPORTED_CASE = schemas.CASES.with_columns(
     "Every accepted case report", report_id=REPORT_ID, district_id=schemas.DISTRICT_ID, received_at=schemas.RECEIVED_AT
 )
-REPORT_HISTORY = replace(_REPORTED_CASE, key=REPORT_ORDER, date_column="received_at")
+REPORT_HISTORY = replace(_REPORTED_CASE, key=("case_id", *REPORT_ORDER), date_column=None, bucket_column="case_id")
 CURRENT_CASES = _REPORTED_CASE.with_columns(
     "Each case as its latest report describes it", reports=("bigint", "Accepted reports of the case")
 )
@@ -121,17 +121,19 @@ def scan_cluster_layers(
     ``layers`` gives the file name of each layer.
     """
     layer = first_label({label: file_name("file_path") == file for label, file in layers.items()})
-    parsed = read_layers(read_files(warehouse.spark, delivery, "*.dbf").where(layer.isNotNull()), CLUSTER_FIELDS)
-    quarantine(parsed, warehouse, name, REJECTED_RECORDS)
+    files = read_files(warehouse.spark, delivery, "*.dbf").where(layer.isNotNull())
+    quarantine(unreadable_layers(files), warehouse, name, REJECTED_RECORDS)
     cluster_size = parse_whole_number(F.col("cluster_size")).alias("cluster_size")
-    return accepted(parsed).select(*RECORD_ID, layer.alias("layer"), "cluster_id", "locality", cluster_size)
+    records = accepted(read_layers(files, CLUSTER_FIELDS))
+    return records.select(*RECORD_ID, layer.alias("layer"), "cluster_id", "locality", cluster_size)
 
 
 def merge_case_reports(warehouse: Warehouse, reports: DataFrame, table: str = "current_cases") -> LoadReport:
     """Merge a batch of repeated and corrected reports into the table of each case's current state.
 
     Accepted reports join ``<table>_history``, and the cases they name are worked out again from that history. So
-    batches may overlap, be replayed or come in any order, and an older report never overwrites a newer one.
+    batches may overlap, be replayed or come in any order, and an older report never overwrites a newer one. Only the
+    history's buckets of those cases are read, and of the current table only the months that their reports name.
     """
     history = KeyedTable(warehouse, f"{table}_history", REPORT_HISTORY)
     current = KeyedTable(warehouse, table, CURRENT_CASES)
@@ -141,8 +143,9 @@ def merge_case_reports(warehouse: Warehouse, reports: DataFrame, table: str = "c
         lambda: history.insert_new(_with_typed_codes(accepted(parsed))),
         lambda: quarantine(parsed, warehouse, table, REJECTED_REPORTS),
     )
-    cases = last_per_key(history.read(), ["case_id"], REPORT_ORDER, F.count("*").alias("reports"))
-    current.upsert(with_keys_of(cases, keys_of(reports, ["case_id"]), ["case_id"]))
+    named = keys_of(accepted(parsed), ["case_id"])
+    with cached(history.read_around(named).join(named, "case_id", "left_semi")) as versions:
+        current.upsert(last_per_key(versions, ["case_id"], REPORT_ORDER, F.count("*").alias("reports")), versions)
     return LoadReport(current.name, load.rows, load.skipped, rejected_rows)
 
 

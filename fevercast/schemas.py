@@ -14,14 +14,21 @@ from fevercast.operators.frames import conform_columns
 class TableSpec:
     """A table's purpose, its columns as ``name: (type, comment)``, and its key.
 
-    A table with a ``date_column`` is partitioned by that column's year, or by a finer ``grain``, and sorted by it.
+    A table with a ``date_column`` is sorted by it, and read and rewritten in periods of its ``grain``. One that is
+    looked up by something other than time names a ``bucket_column`` instead, and has ``buckets`` of its hash.
     """
 
     comment: str
     columns: Mapping[str, tuple[str, str]]
     key: tuple[str, ...]
     date_column: str | None = None
-    grain: str = "year"
+    grain: str = "month"
+    bucket_column: str | None = None
+    buckets: int = 64
+
+    def __post_init__(self) -> None:
+        if self.date_column and self.bucket_column:
+            raise ValueError("A table is divided either by date or into buckets")
 
     @classmethod
     def of(cls, rows: DataFrame, comment: str) -> TableSpec:

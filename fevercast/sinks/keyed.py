@@ -1,14 +1,16 @@
 """Inserts and merges by key on plain Parquet, which has neither primary keys nor ``MERGE INTO``.
 
-The name that users query is a view over a partitioned table ``<name>_parts``. A write adds new partitions and then
-redefines the view to list the current ones. That is a single catalog change, so every reader sees the table as it was
-before a load or after it, and a merge rewrites only the periods it touches. Each table must have one writer at a time.
+A table is divided into sections, which are months or hash buckets, and a part is what one load wrote to one section.
+The name that users query is a view that lists the current parts of the table ``<name>_parts``. A write adds new parts
+and then redefines the view. That is a single catalog change, so every reader sees the table as it was before a load or
+after it, and a merge rewrites only the parts that hold its keys. Each table must have one writer at a time.
 """
 
 from __future__ import annotations
 
 import logging
 import re
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import dataclass, replace
 
@@ -24,15 +26,17 @@ from fevercast.sinks.warehouse import Warehouse, sql_text
 
 log = logging.getLogger(__name__)
 
-# A partition is named <period>-<load>, for example 20230101-5f0c2a9d7b314e68. Undated rows are in period 0.
-_PART = "part"
-_PART_LITERAL = re.compile(r"'(\w+-\w+)'")
-_NO_ROWS = "empty"
+# A part is named <section>-<load>, such as 20230101-05f0c2a9d7b3. The load's first digit is its tier: how often its
+# rows were compacted. Undated rows are in section 0. Neighbouring parts of a load, such as a year's, share a folder.
+_PART, _FOLDER = "part", "folder"
+_LABEL = "label-"
+_BUCKETS_PER_FOLDER = 8
+PARTS_PER_TIER = 4
 
 
 @dataclass(frozen=True)
 class Load:
-    """How many rows a write stored, in which partitions, and how many it skipped because their key was there."""
+    """How many rows a write stored, in which parts, and how many it skipped because their key was there."""
 
     rows: int = 0
     parts: frozenset[str] = frozenset()
@@ -47,33 +51,38 @@ class KeyedTable:
         self.name = warehouse.qualified(name)
         self._spark = warehouse.spark
         self._folder = warehouse.location(name)
-        periods = f" by {spec.grain} of {spec.date_column}" if spec.date_column else ""
-        layout = f"key ({', '.join(spec.key)}){periods}"
+        self._divided_by = spec.date_column or spec.bucket_column
+        layout = f"key ({', '.join(spec.key)})"
+        if self._divided_by:
+            layout += f" by {spec.grain if spec.date_column else spec.buckets} of {self._divided_by}"
         if warehouse.exists(name):
             warehouse.require_columns(name, spec)
-            # Under another key or other periods, a write would look for stored rows in the wrong partitions.
+            # Under another key or other sections, a write would look for stored rows in the wrong parts.
             if dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get("layout") != layout:
                 raise ValueError(f"{self.name} exists, but not as a keyed table with the layout '{layout}'")
             return
-        storage = spec.with_columns(spec.comment, **{_PART: ("string", "Period and load of the row")})
-        warehouse.create(f"{name}_parts", storage, self._folder, partitioned_by=_PART)
+        places = {_PART: ("string", "Section and load of the row"), _FOLDER: ("string", "Folder of that part")}
+        warehouse.create(f"{name}_parts", spec.with_columns(spec.comment, **places), self._folder, _FOLDER)
         self._spark.sql(
             f"CREATE VIEW {self.name} COMMENT {sql_text(spec.comment)} "
             f"TBLPROPERTIES ('layout' = {sql_text(layout)}) AS {self._view_of(())}"
         )
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
-        """The current rows, or those of some partitions. Later writes don't change the returned frame."""
+        """The current rows, or those of some parts. Later writes don't change the returned frame."""
         return self._spark.sql(self._view_of(self.parts() if parts is None else parts))
 
+    def read_around(self, rows: DataFrame) -> DataFrame:
+        """The current rows of the sections that ``rows`` fall into. Other sections aren't read."""
+        return self.read(self._sharing_section(rows, self.parts()))
+
     def parts(self) -> set[str]:
-        """The partitions that make up the table now."""
-        details = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        return set(_PART_LITERAL.findall(details["View Text"]))
+        """The parts that make up the table now."""
+        return {entry for entry in self._listed() if not entry.startswith(_LABEL)}
 
-    def labels(self) -> set[str]:
-        """The labels of the merges that the table still shows, which include the latest one's."""
-        return {part.partition("-")[2].rpartition("_")[0] for part in self.parts()} - {""}
+    def label(self) -> str | None:
+        """The label of the latest merge that had one."""
+        return next((entry.removeprefix(_LABEL) for entry in self._listed() if entry.startswith(_LABEL)), None)
 
     def append(self, batch: DataFrame) -> Load:
         """Add all rows without looking at the stored keys."""
@@ -87,7 +96,7 @@ class KeyedTable:
         if not current:
             return self._commit(batch, current)
         with cached(batch):
-            stored = self.read(self._sharing_period(batch, current) if self._key_fixes_period else current)
+            stored = self.read(self._sharing_section(batch, current) if self._divided_by in self.spec.key else current)
             # Narrowing the table to the batch's keys first lets a small batch be checked without shuffling the table.
             clashes = staged(with_keys_of(stored.select(*self.spec.key), batch, self.spec.key))
             if on_conflict == "error" and (examples := clashes.take(3)):
@@ -101,92 +110,125 @@ class KeyedTable:
             require_unique_key(batch, self.spec.key)
             return self.insert_new(batch, on_conflict)
 
-    def upsert(self, batch: DataFrame) -> Load:
-        """Add the rows with new keys and replace the stored rows of the others."""
-        return self.merge(batch, lambda stored, new: without_keys_of(stored, new, self.spec.key).unionByName(new))
+    def upsert(self, batch: DataFrame, versions: DataFrame | None = None) -> Load:
+        """Add the rows with new keys and replace the stored rows of the others. For ``versions`` see :meth:`merge`."""
+
+        def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
+            return without_keys_of(stored, new, self.spec.key).unionByName(new)
+
+        return self.merge(batch, replaced, versions=versions)
 
     def merge(
-        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        label: str | None = None,
+        versions: DataFrame | None = None,
     ) -> Load:
-        """Replace the periods that the batch touches by ``combine(their stored rows, batch)``.
+        """Replace the parts that hold a key of the batch by ``combine(their rows, batch)``.
 
-        If there are no such rows the batch is stored as it is. A merge that isn't idempotent, such as adding counts,
-        should have a ``label``: repeating the latest merge under the same label does nothing.
+        If there are none the batch is added as it is. A merge that isn't idempotent, such as adding counts, should have
+        a ``label``: repeating the latest merge under the same label does nothing. Where a key doesn't tell its section,
+        all are searched for it, unless ``versions`` has every row that may be stored for the batch's keys.
         """
         if label and not re.fullmatch(r"\w+", label, re.ASCII):
             raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
-        if label and label in self.labels():
+        if label and label == self.label():
             return Load()
         batch, current = self.spec.conform(batch), self.parts()
         if not current:
             return self._commit(batch, current, label)
         with cached(batch):
-            touched = self._sharing_period(batch, current) if self._key_fixes_period else self._holding(batch, current)
+            located = batch if self._divided_by in self.spec.key else versions
+            touched = self._holding(batch, current if located is None else self._sharing_section(located, current))
             merged = self.spec.conform(combine(self.read(touched), batch)) if touched else batch
             return self._commit(merged, current - touched, label)
 
     def retire_old_parts(self) -> list[str]:
-        """Take superseded partitions out of the catalog, and return their folders for a retention policy to remove.
+        """Take the folders without a current part out of the catalog, and return them for a retention policy to remove.
 
         Call it when no reader still holds a frame from before the latest write.
         """
         listed = self._spark.sql(f"SHOW PARTITIONS {self.name}_parts").collect()
-        old = sorted({row[0].partition("=")[2] for row in listed} - self.parts())
+        old = sorted({row[0].partition("=")[2] for row in listed} - self._folders(self.parts()))
         if old:
-            dropped = ", ".join(f"PARTITION ({_PART} = {sql_text(part)})" for part in old)
+            dropped = ", ".join(f"PARTITION ({_FOLDER} = {sql_text(folder)})" for folder in old)
             self._spark.sql(f"ALTER TABLE {self.name}_parts DROP {dropped}")
-        return [self._folder_of(part) for part in old]
-
-    def _folder_of(self, part: str) -> str:
-        period, _, load_id = part.partition("-")
-        return f"{self._folder}/{load_id}/period={period}"
+        return [self._path_of(folder) for folder in old]
 
     @property
-    def _key_fixes_period(self) -> bool:
-        return self.spec.date_column is None or self.spec.date_column in self.spec.key
+    def _sections_per_folder(self) -> int:
+        return 10_000 if self.spec.date_column else _BUCKETS_PER_FOLDER
+
+    def _folders(self, parts: Collection[str]) -> set[str]:
+        split = (part.rpartition("-") for part in parts)
+        return {f"{int(section) // self._sections_per_folder}-{load_id}" for section, _, load_id in split}
+
+    def _path_of(self, folder: str) -> str:
+        number, _, load_id = folder.rpartition("-")
+        return f"{self._folder}/{load_id}/range={number}"
 
-    def _period(self) -> Column:
+    def _section(self) -> Column:
+        if column := self.spec.bucket_column:
+            return F.pmod(F.xxhash64(F.col(column).cast(self.spec.columns[column][0])), F.lit(self.spec.buckets))
         if not self.spec.date_column:
             return F.lit(0)
         first_day = time_grain(self.spec.date_column, self.spec.grain)
         return zero_if_null(year_month_code(first_day) * 100 + F.day(first_day), "int")
 
-    def _sharing_period(self, rows: DataFrame, parts: set[str]) -> set[str]:
-        """The partitions of the periods that occur in ``rows``. The calendar bounds what is collected."""
-        periods = {str(period) for (period,) in rows.select(self._period()).distinct().collect()}
-        return {part for part in parts if part.partition("-")[0] in periods}
+    def _sharing_section(self, rows: DataFrame, parts: set[str]) -> set[str]:
+        """The parts of the sections that occur in ``rows``. The calendar or the buckets bound what is collected."""
+        sections = {str(section) for (section,) in rows.select(self._section()).distinct().collect()} if parts else ()
+        return {part for part in parts if part.rpartition("-")[0] in sections}
 
     def _holding(self, batch: DataFrame, parts: set[str]) -> set[str]:
-        """The partitions of the periods in which a key of the batch is stored."""
-        return self._sharing_period(with_keys_of(self.read(parts), batch, self.spec.key), parts)
-
-    def _view_of(self, parts: Collection[str]) -> str:
-        listed = f"{_PART} IN ({', '.join(map(sql_text, sorted(parts)))})" if parts else "false"
-        return f"SELECT {', '.join(self.spec.columns)} FROM {self.name}_parts WHERE {listed}"
-
-    def _commit(self, rows: DataFrame, kept: set[str], label: str | None = None) -> Load:
-        load_id = f"{label}_{unique_id()}" if label else unique_id()
-        folder, written = f"{self._folder}/{load_id}", Observation()
-        date_column, key = self.spec.date_column, self.spec.key
-        # Ranges give each period few files, in date order, and split a period or a day that holds much of the batch.
-        arranged = rows.repartitionByRange(date_column, *key) if date_column else rows.hint("rebalance", *key)
+        """Those of some parts in which a key of the batch is stored."""
+        stored = self._spark.sql(self._view_of(parts, columns=[_PART, *self.spec.key]))
+        return {part for (part,) in with_keys_of(stored, batch, self.spec.key).select(_PART).distinct().collect()}
+
+    def _view_of(self, parts: Collection[str], label: str | None = None, columns: Collection[str] = ()) -> str:
+        """The query for some parts. A label is listed like a part that doesn't exist, which puts it on record."""
+        lists = {_FOLDER: self._folders(parts), _PART: [*parts, f"{_LABEL}{label}"] if label else parts}
+        tests = [f"{name} IN ({','.join(map(sql_text, sorted(values))) or 'NULL'})" for name, values in lists.items()]
+        return f"SELECT {', '.join(columns or self.spec.columns)} FROM {self.name}_parts WHERE {' AND '.join(tests)}"
+
+    def _listed(self) -> list[str]:
+        details = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
+        return re.findall(r"'([\w-]+)'", details["View Text"].rpartition(f" {_PART} IN ")[2])
+
+    def _commit(self, rows: DataFrame, kept: set[str], label: str | None = None, tier: int = 0) -> Load:
+        load_id, written = f"{tier}{unique_id()[:11]}", Observation()
+        order = [self.spec.date_column or self._section(), *self.spec.key] if self._divided_by else self.spec.key
+        # Ranges give each folder few files, in order, and split a section or a day that holds much of the batch.
+        arranged = rows.repartitionByRange(*order) if self._divided_by else rows.hint("rebalance", *order)
         (
-            arranged.withColumn("period", self._period())
-            .observe(written, F.count("*").alias("rows"), F.collect_set("period").alias("periods"))
-            .sortWithinPartitions("period", *([date_column] if date_column else key))
-            .write.partitionBy("period")
-            .parquet(folder)
+            arranged.withColumn("section", self._section())
+            .observe(written, F.count("*").alias("rows"), F.collect_set("section").alias("sections"))
+            .withColumn("range", F.floor(F.col("section") / self._sections_per_folder))
+            .sortWithinPartitions("range", *order)
+            .select(*self.spec.columns, F.concat("section", F.lit(f"-{load_id}")).alias(_PART), "range")
+            .write.partitionBy("range")
+            .parquet(f"{self._folder}/{load_id}")
         )
-        load = Load(written.get["rows"], frozenset(f"{period}-{load_id}" for period in written.get["periods"]))
-        if load.parts:
-            added = [f"PARTITION ({_PART}='{part}') LOCATION {sql_text(self._folder_of(part))}" for part in load.parts]
+        load = Load(written.get["rows"], frozenset(f"{section}-{load_id}" for section in written.get["sections"]))
+        if paths := {folder: sql_text(self._path_of(folder)) for folder in self._folders(load.parts)}:
+            added = [f"PARTITION ({_FOLDER}='{folder}') LOCATION {path}" for folder, path in paths.items()]
             self._spark.sql(f"ALTER TABLE {self.name}_parts ADD {' '.join(added)}")
-        # A load without rows lists a partition that doesn't exist, so that its label is on record until the next load.
-        current = {part for part in kept if not part.startswith(_NO_ROWS)} | (load.parts or {f"{_NO_ROWS}-{load_id}"})
-        self._spark.sql(f"ALTER VIEW {self.name} AS {self._view_of(current)}")
+        self._spark.sql(f"ALTER VIEW {self.name} AS {self._view_of(kept | load.parts, label or self.label())}")
         log.info("Wrote %d rows to %s", load.rows, self.name)
+        self._compact(kept | load.parts, tier)
         return load
 
+    def _compact(self, parts: set[str], tier: int) -> None:
+        """Fold a section's parts of one tier into one of the next, once there are enough.
+
+        Both the number of parts and the times that a row is rewritten then grow as the logarithm of the loads.
+        """
+        sections = {part: part.rpartition("-")[0] for part in parts if part.rpartition("-")[2][0] == str(tier)}
+        sizes = Counter(sections.values())
+        if folded := {part for part, section in sections.items() if sizes[section] >= PARTS_PER_TIER}:
+            self._commit(self.read(folded), parts - folded, tier=min(tier + 1, 9))
+
 
 def append_rows(warehouse: Warehouse, rows: DataFrame, name: str, comment: str = "") -> int:
     """Append a frame to a table without a key, creating the table from its schema if absent; return the row count."""

@@ -56,6 +56,11 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
 
 
+def unreadable_layers(files: DataFrame) -> DataFrame:
+    """The ``file_path`` and ``reason`` of each unreadable file, found from its header and size alone."""
+    return _with_header(files).select("file_path", "reason").dropna(subset="reason")
+
+
 def _field_span(name: str) -> Column:
     """Where a field lies in a record, whose first character is the deletion mark; null if the layer lacks it."""
     position = F.nullif(F.array_position("names", name), F.lit(0)).cast("int")

@@ -43,8 +43,8 @@ FIRST_REPORTS = TableSpec(
         "district_id": schemas.DISTRICT_ID,
         "onset_date": _ONSET_DATE,
     },
-    key=REPORT_ORDER,
-    date_column="received_at",
+    key=("case_id", *REPORT_ORDER),
+    bucket_column="case_id",
 )
 RELEASE_STATUS_COUNTS = TableSpec(
     "Case reports per onset week, by the state of mosquito releases at the patient's address",
@@ -64,7 +64,7 @@ WEEKLY_LEADERS = TableSpec(
         "leaders": ("array<int>", "Their codes, ascending"),
     },
     key=("district_id", "week_start"),
-    date_column="week_start",
+    bucket_column="district_id",
 )
 CURRENT_STRAINS = TableSpec(
     "Each district's dominant strains in its latest week",
@@ -75,12 +75,14 @@ CURRENT_STRAINS = TableSpec(
         "days_since_switch": ("int", "Seven for each earlier reported week of their run"),
     },
     key=DISTRICT,
+    bucket_column="district_id",
 )
 
 
-def _earlier_reports(batch: DataFrame, known: DataFrame) -> DataFrame:
+def _earlier_reports(batch: DataFrame, known: KeyedTable) -> DataFrame:
     """The batch's reports that are now the first of their case, each with the known report it ``displaces``, if any."""
-    firsts = first_per_key(with_keys_of(known, keys_of(batch, ["case_id"]), ["case_id"]), ["case_id"], REPORT_ORDER)
+    named = keys_of(batch, ["case_id"])
+    firsts = first_per_key(known.read_around(named).join(named, "case_id", "left_semi"), ["case_id"], REPORT_ORDER)
     displaced = firsts.select("case_id", F.struct(*REPORT_ORDER, *DAILY_CASES.key).alias("displaces"))
     is_earlier = F.struct(*REPORT_ORDER) < F.struct(*[f"displaces.{name}" for name in REPORT_ORDER])
     candidates = first_per_key(batch, ["case_id"], REPORT_ORDER).join(displaced, "case_id", "left")
@@ -103,7 +105,7 @@ def maintain_daily_cases(
     add_counts = add_up(DAILY_CASES.key, "ncases", "late_cases")
 
     def apply(batch: DataFrame, label: str) -> None:
-        with cached(_earlier_reports(batch, known.read())) as firsts:
+        with cached(_earlier_reports(batch, known)) as firsts:
             # The counts go first: a replay then finds the same changes and skips them by their label.
             counts.merge(_count_changes(firsts), lambda old, new: add_counts(old, new).where("ncases > 0"), label)
             known.insert_new(firsts)
@@ -175,7 +177,7 @@ def maintain_dominant_strains(
     def apply(batch: DataFrame, label: str) -> None:
         with cached(weekly_leaders(batch, keys=DISTRICT)) as delivered:
             leaders.merge(delivered, _joint_leaders, label)
-            history = with_keys_of(leaders.read(), delivered.select(*DISTRICT).distinct(), DISTRICT)
+            history = with_keys_of(leaders.read_around(delivered), delivered.select(*DISTRICT).distinct(), DISTRICT)
             current.upsert(_latest_dominance(history))
 
     needed = strain_weeks.select(*DISTRICT, "week_date", "serotype_strain", "serotype_count")

@@ -1,7 +1,7 @@
 """Reading arriving files as streams, and applying each micro-batch to keyed tables.
 
 Data may arrive years late and is never dropped, so no watermark could ever release streaming state. The state
-therefore lives in the tables themselves, where a batch rewrites only the periods it touches. Every merge is either
+therefore lives in the tables themselves, where a batch rewrites only the parts it touches. Every merge is either
 idempotent or labelled with its batch, so the one batch that Spark replays after a stop counts once.
 """
 
@@ -69,7 +69,7 @@ def start(
     spark = warehouse.spark
 
     def apply_batch(batch: DataFrame, batch_no: int) -> None:
-        last_merged = max((int(label.removeprefix(_BATCH)) for label in target.labels()), default=-1)
+        last_merged = int(label.removeprefix(_BATCH)) if (label := target.label()) else -1
         if batch_no - last_merged not in (0, 1):
             raise RuntimeError(f"{target.name} is at batch {last_merged}, but its checkpoint is at batch {batch_no}")
         # A stream has a session of its own. Crossing to the caller's brings back its adaptive execution and its
