@@ -27,6 +27,7 @@ _MODEL_DDL = f"""{_FIT_DDL},
     terms array<struct<term: string, sd: double, low: double, high: double, slots: map<int, int>>>,
     effects array<struct<term: string, level_no: int, fitted_rows: bigint, effect: double, effect_sd: double>>,
     covariance array<double>"""
+_WEEKS_DDL = ", weeks array<struct<week_date: date, log_mean: double, log_variance: double>>"
 
 
 def all_levels(term: Term) -> np.ndarray | None:
@@ -80,6 +81,13 @@ class _Series:
         status = CONVERGED if posterior.converged else NOT_CONVERGED
         return {"status": status, "fitted_rows": self.fitted_rows, "nb_size": posterior.size}, posterior
 
+    def scores(self, posterior: Posterior | None) -> dict:
+        """The ``log_mean`` and ``log_variance`` of each row, if there is a fit."""
+        if not posterior:
+            return {}
+        log_mean = self.offsets + self.design.predict(posterior.effects)
+        return {"log_mean": log_mean, "log_variance": self.design.variances(posterior.covariance)}
+
     def describe(self, posterior: Posterior) -> dict:
         """The ``terms``, ``effects`` and ``covariance`` of a stored model."""
         terms, labels = [], [(INTERCEPT, 0)]
@@ -142,28 +150,28 @@ def fit_and_score(rows: DataFrame, experiment: Experiment, keep: Sequence[str] =
     def predict(table: pa.Table) -> dict:
         series = _Series(table, experiment)
         values, posterior = series.fit()
-        if posterior:
-            values["log_mean"] = series.offsets + series.design.predict(posterior.effects)
-            values["log_variance"] = series.design.variances(posterior.covariance)
-        return values
+        return values | series.scores(posterior)
 
     added = f"{_FIT_DDL}, log_mean double, log_variance double"
     return _predict_per_series(rows, experiment, _inputs(experiment, "level", "median"), added, predict, keep)
 
 
-def fit_models(rows: DataFrame, experiment: Experiment) -> DataFrame:
+def fit_models(rows: DataFrame, experiment: Experiment, with_weeks: bool = False) -> DataFrame:
     """One row per series with everything that scoring needs; a series that is too short has only its status.
 
     ``terms`` maps each term's levels to slots of ``effects``, and ``covariance`` is their lower triangle, row by row.
+    ``with_weeks`` adds ``weeks``, the series' own rows as scored by the fit.
     """
     keys = experiment.series_keys
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_MODEL_DDL)])
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_MODEL_DDL + _WEEKS_DDL * with_weeks)])
     arrow_schema = to_arrow_schema(schema)
 
     def fit(table: pa.Table) -> pa.Table:
         series = _Series(table.sort_by("week_date"), experiment)
         model, posterior = series.fit()
         model |= {key: table[key][0].as_py() for key in keys} | (series.describe(posterior) if posterior else {})
+        if with_weeks:
+            model["weeks"] = pa.table({"week_date": series.table["week_date"], **series.scores(posterior)}).to_pylist()
         return pa.Table.from_pylist([model], arrow_schema)
 
     inputs = rows.select(*_inputs(experiment, "level", "median", "low", "high"))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+import os
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from fevercast.model.scoring import score, with_bands
 from fevercast.operators.frames import local_frame
 from fevercast.plans.model_inputs import standard_inputs
 from fevercast.plans.training import publish_dataset
-from fevercast.sinks.exports import current_export
+from fevercast.runtime import run_together, staged
 from fevercast.sinks.progress import Progress
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.csv import read_csv
@@ -54,15 +55,25 @@ def _report_trouble(warehouse: Warehouse, experiment: Experiment, fits: DataFram
         log.warning("%d series were too short or did not converge; see %s", count, warehouse.qualified(table))
 
 
-def _all_history(experiment: Experiment) -> Experiment:
+def with_all_history(experiment: Experiment) -> Experiment:
     """The experiment with every week before the test period as training, and every week from then on as test."""
     return replace(experiment, train=Period(end=experiment.test.start), test=Period(start=experiment.test.start))
 
 
 def _training_weeks(dataset: DataFrame, experiment: Experiment) -> DataFrame:
     in_training = experiment.train.contains_week(year_week_of("week_date"))
-    usable = (F.col(experiment.target) >= 0) & (F.col(experiment.exposure) > 0)
-    return design.distinct_weeks(dataset.where(in_training & usable), experiment.series_keys)
+    return design.distinct_weeks(dataset.where(in_training & design.is_counted(experiment)), experiment.series_keys)
+
+
+def _store_models(warehouse: Warehouse, experiment: Experiment, fitted: DataFrame) -> DataFrame:
+    models = _store(warehouse, experiment, "models", fitted, "One fitted additive model per series")
+    _report_trouble(warehouse, experiment, models)
+    return models
+
+
+def _predictions(scored: DataFrame, experiment: Experiment) -> DataFrame:
+    masked = design.phase(experiment, year_week_of("week_date")) == TEST
+    return with_bands(scored).select(*experiment.series_keys, "week_date", masked.alias("masked"), *BANDS)
 
 
 def train(
@@ -70,18 +81,13 @@ def train(
 ) -> DataFrame:
     """Fit every series, store the models as ``<experiment>_models`` and list failures in ``<experiment>_trouble``."""
     experiment = load_experiment(experiment)
-    fitted = fit_models(model_rows(dataset, experiment, train_only), experiment)
-    models = _store(warehouse, experiment, "models", fitted, "One fitted additive model per series")
-    _report_trouble(warehouse, experiment, models)
-    return models
+    return _store_models(warehouse, experiment, fit_models(model_rows(dataset, experiment, train_only), experiment))
 
 
 def predict(warehouse: Warehouse, experiment: ExperimentSource, dataset: DataFrame) -> DataFrame:
     """The expected count and its 95% band for any weeks, from the experiment's stored models and without refitting."""
     experiment = load_experiment(experiment)
-    scored = with_bands(score(dataset, warehouse.read(f"{experiment.name}_models"), experiment))
-    masked = design.phase(experiment, year_week_of("week_date")) == TEST
-    return scored.select(*experiment.series_keys, "week_date", masked.alias("masked"), *BANDS)
+    return _predictions(score(dataset, warehouse.read(f"{experiment.name}_models"), experiment), experiment)
 
 
 def forecast(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None) -> DataFrame:
@@ -91,9 +97,14 @@ def forecast(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables
     """
     experiment = load_experiment(experiment)
     dataset = (tables or warehouse).read(experiment.dataset)
-    train(warehouse, experiment, dataset)
-    predictions = predict(warehouse, experiment, dataset)
-    return _store(warehouse, experiment, "fitted", predictions, "Expected weekly cases with 95% bands")
+    fits = staged(fit_models(model_rows(dataset, experiment), experiment, with_weeks=True))
+    predictions = _predictions(fits.select(*experiment.series_keys, F.inline("weeks")), experiment)
+    _, stored = run_together(
+        warehouse.spark,
+        lambda: _store_models(warehouse, experiment, fits.drop("weeks")),
+        lambda: _store(warehouse, experiment, "fitted", predictions, "Expected weekly cases with 95% bands"),
+    )
+    return stored
 
 
 def _fit_and_store(
@@ -116,8 +127,7 @@ def forecast_holdout(
     numbers = [*[term.name for term in experiment.terms], experiment.target, experiment.exposure]
     declared = dict.fromkeys(experiment.series_keys, "string") | {"week_date": "date"}
     declared |= dict.fromkeys(numbers, "double")
-    path = current_export(warehouse.spark, csv_path)
-    dataset = read_csv(warehouse.spark, path, declared | (types or {}), COLUMN_ALIASES)
+    dataset = read_csv(warehouse.spark, os.fspath(csv_path), declared | (types or {}), COLUMN_ALIASES)
     stored = _fit_and_store(warehouse, experiment, "holdout", dataset, train_only=True)
     return stored.select(*experiment.series_keys, "week_date", "phase", "cases_actual", *BANDS)
 
@@ -145,7 +155,7 @@ def refit_quickly(
 
     The fit sees all weeks before the test period, and is stored as ``<experiment>_refit``.
     """
-    experiment = _all_history(load_experiment(experiment))
+    experiment = with_all_history(load_experiment(experiment))
     rows = model_rows((tables or warehouse).read(experiment.dataset), experiment, train_only=True)
     fitted = fit_with_penalties(rows, experiment, penalties)
     stored = _store(warehouse, experiment, "refit", fitted, "Expected weekly cases under fixed penalties")
@@ -155,7 +165,7 @@ def refit_quickly(
 
 def forecast_pooled(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None) -> DataFrame:
     """Fit one model to all series' weeks before the test period, store it, and predict the later weeks from it."""
-    experiment = _all_history(load_experiment(experiment))
+    experiment = with_all_history(load_experiment(experiment))
     dataset, keys = (tables or warehouse).read(experiment.dataset), experiment.series_keys
     if not keys:
         raise ValueError("Pooling needs series keys; a single series has nothing to share")
@@ -177,7 +187,7 @@ def regress_pooled(
 
     The fit sees all weeks before the test period. ``<experiment>_coefficients`` also says whether it converged.
     """
-    experiment = _all_history(load_experiment(experiment))
+    experiment = with_all_history(load_experiment(experiment))
     features = [term.name for term in experiment.features]
     angle = 2 * math.pi * F.col("eweek") / WEEKS_IN_CYCLE
     predictors = {INTERCEPT: F.lit(1), **{name: F.col(name) for name in features}}
@@ -214,7 +224,7 @@ def district_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_new_weeks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weekly routine: models stored before the test period score its weeks as they come in, without a refit."""
     warehouse, (dataset, experiment) = Warehouse.scratch(spark), standard_inputs(spark, data_dir, "long")
-    is_new = _all_history(experiment).test.contains_week(year_week_of("week_date"))
+    is_new = with_all_history(experiment).test.contains_week(year_week_of("week_date"))
     train(warehouse, experiment, dataset.where(~is_new))
     return predict(warehouse, experiment, dataset.where(is_new)).drop("masked")
 

@@ -1,7 +1,8 @@
 """CSV exports for tools outside Spark.
 
-An export folder holds numbered editions, ``edition-000001`` and so on. The newest one with Spark's ``_SUCCESS`` marker
-is the export: a rerun supersedes the earlier editions, and one that is stopped halfway changes nothing.
+An export is the subfolder named after its dataset. A rerun writes beside it and takes its place only when complete, so
+a plain read of that path gives exactly the latest rows. Nothing is deleted: the previous export is kept under
+``_superseded``, which Spark's readers skip, and the folder's other content isn't touched.
 """
 
 from __future__ import annotations
@@ -10,26 +11,38 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fevercast.runtime import file_system
+from fevercast.runtime import file_system, unique_id
+from fevercast.sinks.warehouse import checked_name
 from fevercast.sources.csv import CSV_FORMAT
 
-_EDITIONS = "edition-" + "[0-9]" * 6
+_MARKER = "_EXPORT"
 
 
-def _matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    files, glob = file_system(spark, pattern)
-    return sorted(match.getPath().toString() for match in files.globStatus(glob) or [])
+def _exists(spark: SparkSession, path: str) -> bool:
+    files, hadoop_path = file_system(spark, path)
+    return files.exists(hadoop_path)
 
 
-def export_csv(rows: DataFrame, folder: str | os.PathLike) -> str:
-    """Write ``rows`` as the folder's next edition, with headers, and return its path."""
-    taken = [int(path.rpartition("-")[2]) for path in _matching_paths(rows.sparkSession, f"{folder}/{_EDITIONS}")]
-    edition = f"{folder}/edition-{max(taken, default=0) + 1:06d}"
-    rows.write.options(**CSV_FORMAT).csv(edition)
-    return edition
+def _move(spark: SparkSession, source: str, target: str) -> None:
+    (files, old), (_, new) = file_system(spark, source), file_system(spark, target)
+    if not (files.mkdirs(new.getParent()) and files.rename(old, new)):
+        raise OSError(f"Could not move {source} to {target}")
 
 
-def current_export(spark: SparkSession, folder: str | os.PathLike) -> str:
-    """The path of the newest complete edition. A path without editions is taken to be plain CSV data."""
-    markers = _matching_paths(spark, f"{folder}/{_EDITIONS}/_SUCCESS")
-    return markers[-1].removesuffix("/_SUCCESS") if markers else os.fspath(folder)
+def export_csv(rows: DataFrame, folder: str | os.PathLike, name: str) -> str:
+    """Make ``rows`` the export ``<folder>/<name>``, with headers, and return that path.
+
+    If something other than an earlier export has that path, it is left alone and the export is refused.
+    """
+    spark, export, run = rows.sparkSession, f"{folder}/{checked_name(name)}", f"{name}-{unique_id()}"
+    is_rerun = _exists(spark, export)
+    if is_rerun and not _exists(spark, f"{export}/{_MARKER}"):
+        raise FileExistsError(f"{export} exists and is not an export")
+    incoming = f"{folder}/_incoming-{run}"
+    rows.write.options(**CSV_FORMAT).csv(incoming)
+    files, marker = file_system(spark, f"{incoming}/{_MARKER}")
+    files.createNewFile(marker)
+    if is_rerun:
+        _move(spark, export, f"{folder}/_superseded/{run}")
+    _move(spark, incoming, export)
+    return export

@@ -104,7 +104,7 @@ def test_commands_go_from_tables_to_a_forecast_through_csv(warehouse, small_dir,
     for command in (
         ["training-table", experiment, "--tables", small_dir],
         ["export", "weekly", export],
-        ["forecast-holdout", experiment, export],
+        ["forecast-holdout", experiment, f"{export}/weekly"],
     ):
         cli.main(["--database", warehouse.database, *command])
     assert warehouse.read("trial_holdout").where("phase = 'test' AND mean > 0").count() > 45
