@@ -6,7 +6,7 @@ blocks of consecutive line numbers; facts about a file are merged from one small
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from fevercast.runtime import staged
@@ -20,10 +20,17 @@ def _in_blocks(lines: DataFrame) -> DataFrame:
 
 
 def block_headers(lines: DataFrame) -> DataFrame:
-    """One row per block of each file, with the number and text of the file's header, its lowest-numbered line."""
-    firsts = _in_blocks(lines).groupBy(*BLOCK_KEY).agg(F.min(F.struct("line_no", "line_text")).alias("first"))
-    headers = firsts.withColumn("header", F.min("first").over(Window.partitionBy("file_path")))
-    return headers.selectExpr(*BLOCK_KEY, "header.line_no AS header_no", "header.line_text AS header_text")
+    """One row per block of each file, with the number and text of the file's header, its lowest-numbered line.
+
+    The numbers come first, since an aggregate that carried the text would sort all lines. Texts are then read only from
+    lines numbered low enough to be a header.
+    """
+    firsts, highest = _in_blocks(lines).groupBy(*BLOCK_KEY).agg(F.min("line_no").alias("first")), Observation()
+    numbers = firsts.select(*BLOCK_KEY, F.min("first").over(Window.partitionBy("file_path")).alias("header_no"))
+    numbers = staged(numbers.observe(highest, F.max("header_no").alias("header_no")))
+    early = lines.where(F.col("line_no") <= (highest.get["header_no"] or 0))
+    texts = early.selectExpr("file_path", "line_no AS header_no", "line_text AS header_text")
+    return numbers.join(texts, ["file_path", "header_no"])
 
 
 def data_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
