@@ -20,7 +20,7 @@ from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
 from fevercast.sources.files import ARRIVAL, Delivery
 from fevercast.sources.stored import read_table
-from fevercast.sources.weather import RAIN, STATION_DAY, TEMPERATURE, Feed
+from fevercast.sources.weather import RAIN, STATION_DAY, TEMPERATURE, WEEKLY_FOLDERS, Feed
 
 REPEATED_STATION_DAYS = TableSpec(
     "Station-days that the latest delivery held more than once",
@@ -65,26 +65,35 @@ def _load_feed(warehouse: Warehouse, delivery: Delivery, table: str, feed: Feed,
     return LoadReport(target.name, load.rows, load.skipped, rejected_rows)
 
 
-def load_rainfall(warehouse: Warehouse, delivery: Delivery, table: str = "rainfall") -> LoadReport:
+def load_rainfall(
+    warehouse: Warehouse, delivery: Delivery, table: str = "rainfall", weekly_folders: Sequence[str] = WEEKLY_FOLDERS
+) -> LoadReport:
     """Load the rain files of all eras below a folder. Station-days that the table holds already never change.
 
-    Unusable lines go to ``<table>_rejected`` with a reason, and repeated station-days to ``<table>_repeats``.
+    Weekly files count only in ``weekly_folders``. Unusable lines go to ``<table>_rejected`` with a reason, and repeated
+    station-days to ``<table>_repeats``.
     """
-    return _load_feed(warehouse, delivery, table, RAIN, schemas.RAINFALL)
+    return _load_feed(warehouse, delivery, table, RAIN.with_weekly_folders(weekly_folders), schemas.RAINFALL)
 
 
 def load_temperature(
-    warehouse: Warehouse, delivery: Delivery, table: str = "temperature", keep_humidity: bool = False
+    warehouse: Warehouse,
+    delivery: Delivery,
+    table: str = "temperature",
+    keep_humidity: bool = False,
+    weekly_folders: Sequence[str] = WEEKLY_FOLDERS,
 ) -> LoadReport:
     """Load the temperature files of all eras below a folder, as :func:`load_rainfall` does for rain."""
     spec = schemas.TEMPERATURE_HUMIDITY if keep_humidity else schemas.TEMPERATURE
-    return _load_feed(warehouse, delivery, table, TEMPERATURE, spec)
+    return _load_feed(warehouse, delivery, table, TEMPERATURE.with_weekly_folders(weekly_folders), spec)
 
 
-def add_rain_delivery(warehouse: Warehouse, delivery: Delivery, table: str = "rainfall") -> DataFrame:
+def add_rain_delivery(
+    warehouse: Warehouse, delivery: Delivery, table: str = "rainfall", weekly_folders: Sequence[str] = WEEKLY_FOLDERS
+) -> DataFrame:
     """Add a rain delivery to a stored table and account for it: rows held, inserted and skipped per station."""
-    target = KeyedTable(warehouse, table, schemas.RAINFALL)
-    batch = staged(first_readings(weather.read_checked(warehouse.spark, delivery, RAIN), RAIN.measures))
+    target, feed = KeyedTable(warehouse, table, schemas.RAINFALL), RAIN.with_weekly_folders(weekly_folders)
+    batch = staged(first_readings(weather.read_checked(warehouse.spark, delivery, feed), feed.measures))
     load, _ = run_together(
         warehouse.spark, lambda: target.insert_new(accepted(batch)), lambda: quarantine(batch, warehouse, table)
     )
@@ -104,14 +113,16 @@ def add_rain_delivery(warehouse: Warehouse, delivery: Delivery, table: str = "ra
     )
 
 
-def merge_temperature_delivery(warehouse: Warehouse, delivery: Delivery, table: str = "temperature") -> DataFrame:
+def merge_temperature_delivery(
+    warehouse: Warehouse, delivery: Delivery, table: str = "temperature", weekly_folders: Sequence[str] = WEEKLY_FOLDERS
+) -> DataFrame:
     """Merge weekly temperature files into a stored table, so that the latest file corrects earlier values.
 
     Returns the merged table's rows for the delivered station-days, each with the ``action`` that was taken.
     """
-    measures = weather.DRY_BULB_MEASURES
+    feed, measures = TEMPERATURE.with_weekly_folders(weekly_folders), weather.DRY_BULB_MEASURES
     target = KeyedTable(warehouse, table, schemas.TEMPERATURE)
-    parsed = weather.read_checked(warehouse.spark, delivery, TEMPERATURE, [weather.WEEKLY])
+    parsed = weather.read_checked(warehouse.spark, delivery, feed, [weather.WEEKLY])
     needed = parsed.select(*STATION_DAY, *ARRIVAL, *measures, "line_text", "reason")
     batch = staged(one_accepted_per_key(needed, STATION_DAY, ARRIVAL, last=True))
     parts_before = target.parts()

@@ -9,7 +9,7 @@ from __future__ import annotations
 import operator
 import re
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -57,16 +57,18 @@ HUMIDITY_MEASURES = ("rh_max", "rh_min", "rh_mean")
 # weekly files whose dates may be day-first or month-first.
 ARCHIVE, SPLIT_DATE, WEEKLY = LAYOUTS = ("archive", "2022", "weekly")
 WEEKLY_FOLDER_2022 = "weather_2022/From 27Jun2022"
-FOLDERS = {
-    ARCHIVE: ("weather_1982_2021",),
-    SPLIT_DATE: ("weather_2022",),
-    WEEKLY: (WEEKLY_FOLDER_2022, "weather_2023", "weather_2024"),
-}
+WEEKLY_FOLDERS = (WEEKLY_FOLDER_2022, "weather_2023", "weather_2024")
+ANY_FOLDER = ("*",)
+FOLDERS = {ARCHIVE: ("weather_1982_2021",), SPLIT_DATE: ("weather_2022",)}
 
 STATION_DAY = ("station_id", "obs_date")
 PRECEDENCE = ("layout_rank", *LINE_ID)
 
 
+def _any_of(patterns: Sequence[str]) -> str:
+    return "(?:" + "|".join(re.escape(pattern).replace(r"\*", "[^/]*") for pattern in patterns) + ")"
+
+
 @dataclass(frozen=True)
 class Feed:
     """One kind of delivery.
@@ -80,11 +82,17 @@ class Feed:
     measures: tuple[str, ...] = ()
     station_length: int | None = None
     split_date_cells: tuple[str, ...] = ()
+    weekly_folders: tuple[str, ...] = WEEKLY_FOLDERS
+
+    def with_weekly_folders(self, folders: Sequence[str]) -> Feed:
+        """The feed with weekly files in other folders, such as ``weather_20*``, or in :data:`ANY_FOLDER`."""
+        return replace(self, weekly_folders=tuple(folders))
 
     def path_pattern(self, layout: str) -> str:
         """A regular expression for the end of the paths of a layout."""
-        names = "|".join(re.escape(name).replace(r"\*", "[^/]*") for name in self.file_names[layout])
-        return rf"/(?:{'|'.join(FOLDERS[layout])})/(?:{names})\z"
+        folders = self.weekly_folders if layout == WEEKLY else FOLDERS[layout]
+        start = "(?:^|/)" if "*" in folders else f"/{_any_of(folders)}/"
+        return rf"{start}{_any_of(self.file_names[layout])}\z"
 
     def layout(self, layouts: Sequence[str]) -> Column:
         """Which of the layouts a row's ``file_path`` follows, if any."""
@@ -93,7 +101,7 @@ class Feed:
     def may_own(self, layouts: Sequence[str]) -> Column:
         """A test of ``file_path`` that is cheap enough for every line and that all files of the layouts pass."""
         prefixes = [name.partition("*")[0] for layout in layouts for name in self.file_names[layout]]
-        return reduce(operator.or_, [F.col("file_path").contains(f"/{prefix}") for prefix in prefixes])
+        return reduce(operator.or_, [F.col("file_path").contains(prefix) for prefix in prefixes])
 
 
 RAIN = Feed(
