@@ -58,15 +58,30 @@ def weekly_dry_days(rainfall: DataFrame, period: Period = ALL_TIME, keys: Sequen
     return weeks.select(*keys, "week_start", days_with_rows().alias("days"), dry_day_count().alias("dry_days"))
 
 
+def heat_centres(temperature: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
+    """The ``centre`` that :func:`rolled_heat` gives each series: the unweighted mean of its weekly values."""
+    return weekly_mean(temperature, "dbt_max", period, keys).groupBy(*keys).agg(F.avg("dbt_max").alias("centre"))
+
+
 def rolled_heat(
-    temperature: DataFrame, period: Period, keys: Sequence[str] = (), window: int = 12, lag: int = 0
+    temperature: DataFrame,
+    period: Period,
+    keys: Sequence[str] = (),
+    window: int = 12,
+    lag: int = 0,
+    centres: DataFrame | None = None,
 ) -> DataFrame:
     """The weekly mean of the daily maxima, centred, averaged and lagged, as ``max_t_scale_<window>_wk_avg_<lag>``.
 
-    The centre is the mean over the whole period, test weeks included.
+    The centre is the mean over the whole period, test weeks included, unless :func:`heat_centres` of another period are
+    given. A series that those lack has no heat.
     """
     feature = lag_or_zero(rolling_mean("heat", along(keys), window), along(keys), lag)
-    weeks = weekly_mean(temperature, "dbt_max", period, keys).withColumn("heat", mean_centred("dbt_max", keys))
+    weeks = weekly_mean(temperature, "dbt_max", period, keys)
+    if centres is None:
+        weeks = weeks.withColumn("heat", mean_centred("dbt_max", keys))
+    else:
+        weeks = weeks.join(centres, list(keys), "left").withColumn("heat", F.col("dbt_max") - F.col("centre"))
     return weeks.select(*keys, "week_start", feature.alias(f"max_t_scale_{window}_wk_avg_{lag}"))
 
 

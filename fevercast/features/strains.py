@@ -4,17 +4,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevercast.features.weeks import returns_in_weeks
 from fevercast.functions.codes import STRAIN_LABELS, is_strain_label, strain_code
-from fevercast.functions.dates import ALL_TIME, Period
+from fevercast.functions.dates import ALL_TIME, Period, iso_year
 from fevercast.functions.values import numbers_where
 from fevercast.operators.series import along, with_run_age
 
 # A strain that was reported without a count ranks above every counted one.
 UNCOUNTED = 2**63 - 1
+YEAR_COLUMNS = {"iso": "iso_year", "calendar": "cal_year"}
+
+
+def _weekly_returns(strain_weeks: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
+    """:func:`weekly_leaders`, and also the weeks without a well-formed strain label, whose ``first_date`` is null."""
+    label, count = F.col("serotype_strain"), F.col("serotype_count").cast("bigint")
+    is_one_district, columns = "district_id" in keys, {code: f"count_{code}" for code in STRAIN_LABELS}
+    rows = returns_in_weeks(strain_weeks, period).withColumns(
+        {
+            "code": F.when(is_strain_label(label), strain_code(label)),
+            "ranked": F.coalesce(count, F.lit(UNCOUNTED)) if is_one_district else count,
+        }
+    )
+    weeks = rows.groupBy(*dict.fromkeys([*keys, "district_id", "week_start"])).agg(
+        F.max("cases_total").alias("cases"),
+        F.expr("min(week_date) FILTER (WHERE code IS NOT NULL) AS first_date"),
+        F.expr("bit_or(shiftleft(1, code)) AS reported"),
+        *[F.expr(f"max(ranked) FILTER (WHERE code = {code}) AS {name}") for code, name in columns.items()],
+    )
+    if not is_one_district:
+        sums = [
+            F.expr(f"CASE getbit(bit_or(reported), {code}) WHEN 1 THEN nvl(sum({name}), {UNCOUNTED}) END AS {name}")
+            for code, name in columns.items()
+        ]
+        totals = [F.sum("cases").alias("cases"), F.min("first_date").alias("first_date")]
+        weeks = weeks.groupBy(*keys, "week_start").agg(*totals, *sums)
+    leaders = numbers_where({code: F.expr(f"{name} = top_count") for code, name in columns.items()})
+    ranked = weeks.withColumn("top_count", F.greatest(*columns.values()))
+    return ranked.select(*keys, "week_start", "top_count", leaders.alias("leaders"), "first_date", "cases")
 
 
 def weekly_leaders(strain_weeks: DataFrame, period: Period = ALL_TIME, keys: Sequence[str] = ()) -> DataFrame:
@@ -23,22 +52,8 @@ def weekly_leaders(strain_weeks: DataFrame, period: Period = ALL_TIME, keys: Seq
     Rows with a malformed strain label are ignored. In a series of several districts, a strain's count is the sum of
     the largest count that each district gave for it, so repeats and corrections don't add up.
     """
-    label, count = F.col("serotype_strain"), F.col("serotype_count")
-    counts = returns_in_weeks(strain_weeks, period).where(is_strain_label(label))
-    counts = counts.withColumn("code", strain_code(label))
-    if "district_id" not in keys:
-        by_district = counts.groupBy(*keys, "week_start", "code", "district_id").agg(F.max(count).alias("largest"))
-        counts = by_district.groupBy(*keys, "week_start", "code").agg(F.sum("largest").alias("serotype_count"))
-
-    columns = {code: f"count_{code}" for code in STRAIN_LABELS}
-    return (
-        counts.withColumn("ranked", F.coalesce(count.cast("bigint"), F.lit(UNCOUNTED)))
-        .groupBy(*keys, "week_start")
-        .agg(*[F.expr(f"max(ranked) FILTER (WHERE code = {code}) AS {name}") for code, name in columns.items()])
-        .withColumn("top_count", F.greatest(*columns.values()))
-        .withColumn("leaders", numbers_where({code: F.expr(f"{name} = top_count") for code, name in columns.items()}))
-        .drop(*columns.values())
-    )
+    labelled = strain_weeks.where(is_strain_label(F.col("serotype_strain"))).withColumn("cases_total", F.lit(0))
+    return _weekly_returns(labelled, period, keys).drop("first_date", "cases")
 
 
 def dominant_strains(leaders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -50,8 +65,18 @@ def dominant_strains(leaders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     current, previous = F.col("leaders"), F.col("previous")
     keeps_lead = (F.size(previous) == 1) & F.arrays_overlap(current, previous)
     weeks = leaders.withColumn("previous", F.lag(current).over(along(keys)))
-    resolved = weeks.select(*keys, "week_start", F.when(keeps_lead, previous).otherwise(current).alias("strains"))
-    return with_run_age(resolved, "strains", along(keys))
+    resolved = weeks.withColumn("strains", F.when(keeps_lead, previous).otherwise(current))
+    return with_run_age(resolved.drop("top_count", "leaders", "previous"), "strains", along(keys))
+
+
+def strain_age_and_cases(strain_weeks: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:
+    """Each reported week's ``days_since_switch`` and ``cases`` from one scan, and the ``first_date`` of its strains.
+
+    A week without a well-formed strain label has only its cases, and neither adds to a run nor breaks it.
+    """
+    weeks = _weekly_returns(strain_weeks, period, keys).withColumn("is_typed", F.col("first_date").isNotNull())
+    age = F.when(F.col("is_typed"), F.col("run_age") * 7).alias("days_since_switch")
+    return dominant_strains(weeks, [*keys, "is_typed"]).select(*keys, "week_start", "first_date", age, "cases")
 
 
 def days_since_switch(strain_weeks: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:
@@ -60,6 +85,38 @@ def days_since_switch(strain_weeks: DataFrame, period: Period, keys: Sequence[st
     return weeks.select(*keys, "week_start", (F.col("run_age") * 7).alias("days_since_switch"))
 
 
+def _key_years() -> dict[str, Column]:
+    return {"iso": iso_year("first_date"), "calendar": F.year("first_date")}
+
+
+def keyed_strain_ages(
+    strain_weeks: DataFrame, period: Period, keys: Sequence[str] = (), year_mode: str = "iso"
+) -> DataFrame:
+    """:func:`days_since_switch` by ``eweek`` and ``iso_year``, or with ``year_mode="calendar"`` by ``cal_year``.
+
+    Older tables pair the ISO week with the calendar year of its first date. Around new year that key is a year off, so
+    it may occur twice or not at all.
+    """
+    if year_mode not in YEAR_COLUMNS:
+        raise ValueError(f"The year mode is one of {list(YEAR_COLUMNS)}, not {year_mode!r}")
+    weeks = strain_age_and_cases(strain_weeks, period, keys).dropna(subset="first_date")
+    year = _key_years()[year_mode].alias(YEAR_COLUMNS[year_mode])
+    return weeks.select(*keys, year, F.weekofyear("first_date").alias("eweek"), "days_since_switch")
+
+
+def key_disagreements(strain_weeks: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:
+    """The keys under which the two modes of :func:`keyed_strain_ages` differ, with the values that each has there."""
+    weeks = strain_age_and_cases(strain_weeks, period, keys).dropna(subset="first_date")
+    years, key_year, age = _key_years(), F.col("key_year"), F.col("days_since_switch")
+    keyed = weeks.withColumn("key_year", F.explode(F.array_distinct(F.array(*years.values()))))
+    by_date = F.sort_array(F.collect_list(F.when(key_year == years["calendar"], F.struct("first_date", age))))
+    compared = keyed.groupBy(*keys, key_year, F.weekofyear("first_date").alias("eweek")).agg(
+        F.max(F.when(key_year == years["iso"], age)).alias("iso_days"),
+        by_date["days_since_switch"].alias("calendar_days"),
+    )
+    return compared.where(F.col("calendar_days") != F.array("iso_days"))
+
+
 def dominance_spells(leaders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per longest run of reported weeks with the same dominant strains, and the strains it replaced."""
     so_far = along(keys).rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -7,9 +7,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.features.cases import weekly_cases, yearly_population
+from fevercast.features.cases import yearly_population
 from fevercast.features.climate import rolled_dry_days, rolled_heat, weekly_sea_anomaly
-from fevercast.features.strains import days_since_switch
+from fevercast.features.strains import strain_age_and_cases
 from fevercast.features.weeks import in_weeks, with_week_key
 from fevercast.functions.dates import Period, iso_year, week_start
 from fevercast.operators.frames import stack_labelled
@@ -18,16 +18,17 @@ from fevercast.sources.stored import Tables
 
 
 def join_weekly(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
-    """Left-join weekly frames to the weeks of ``spine``.
-
-    A frame without the series keys applies to every series. It has one row per calendar week, so it is broadcast.
-    """
+    """Left-join weekly frames to the weeks of ``spine``. A frame without the series keys applies to every series."""
     for other in others:
-        shared = [key for key in keys if key in other.columns]
-        spine = spine.join(other if shared else F.broadcast(other), [*shared, "week_start"], "left")
+        spine = spine.join(other, [*[key for key in keys if key in other.columns], "week_start"], "left")
     return spine
 
 
+def _single_series_broadcast(weeks: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """An aggregate by week and ``keys``. Without keys the calendar bounds it, so it is broadcast."""
+    return weeks if keys else F.broadcast(weeks)
+
+
 def join_population(weeks: DataFrame, population: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Give each week the ``population`` of the calendar year that has the number of its ISO year."""
     yearly = yearly_population(population, keys).drop("districts")
@@ -38,13 +39,17 @@ def join_population(weeks: DataFrame, population: DataFrame, keys: Sequence[str]
 def climate_features(tables: Tables, period: Period, keys: Sequence[str] = ()) -> DataFrame:
     """Heat, dry days and sea anomaly for each week that has temperature readings."""
     heat = rolled_heat(tables.read("temperature"), period, keys)
-    dry_days = rolled_dry_days(tables.read("rainfall"), period, keys)
-    sea = weekly_sea_anomaly(tables.read("sea_surface"), period)
+    dry_days = _single_series_broadcast(rolled_dry_days(tables.read("rainfall"), period, keys), keys)
+    sea = _single_series_broadcast(weekly_sea_anomaly(tables.read("sea_surface"), period))
     return with_week_key(join_weekly(heat, [dry_days, sea], keys), keys)
 
 
 def training_table(
-    tables: Tables, period: Period, keys: Sequence[str] = (), extra_features: Sequence[DataFrame] = ()
+    tables: Tables,
+    period: Period,
+    keys: Sequence[str] = (),
+    extra_features: Sequence[DataFrame] = (),
+    heat_centres: DataFrame | None = None,
 ) -> DataFrame:
     """Features, cases and population for each series and week that has temperature readings.
 
@@ -53,15 +58,15 @@ def training_table(
     further frames keyed by ``week_start``. A national table needs no districts: without ``district_population`` it uses
     the table ``population``.
     """
-    strain_weeks = tables.read("strain_weeks")
+    strains = strain_age_and_cases(tables.read("strain_weeks"), period, keys).drop("first_date")
     features = [
-        days_since_switch(strain_weeks, period, keys),
-        weekly_sea_anomaly(tables.read("sea_surface"), period),
-        rolled_dry_days(tables.read("rainfall"), period, keys),
+        _single_series_broadcast(strains, keys),
+        _single_series_broadcast(weekly_sea_anomaly(tables.read("sea_surface"), period)),
+        _single_series_broadcast(rolled_dry_days(tables.read("rainfall"), period, keys), keys),
         *extra_features,
-        weekly_cases(strain_weeks, period, keys),
     ]
-    weeks = join_weekly(rolled_heat(tables.read("temperature"), period, keys), features, keys)
+    weeks = join_weekly(rolled_heat(tables.read("temperature"), period, keys, centres=heat_centres), features, keys)
+    weeks = weeks.select(*[name for name in weeks.columns if name != "cases"], "cases")
     population = tables.read("district_population" if keys or tables.exists("district_population") else "population")
     complete = join_population(weeks, population, keys).fillna({"days_since_switch": 0})
     return with_week_key(complete.withColumn("week_date", F.col("week_start")), keys)
@@ -98,7 +103,7 @@ def source_gaps(tables: Tables, period: Period) -> DataFrame:
         .withColumns({flag: F.col(flag) & (F.col("week_start") == F.col("reported_week")) for flag in flags.values()})
     )
     sea_weeks = in_weeks(tables.read("sea_surface"), period).groupBy("week_start").agg(F.lit(True).alias("has_sea"))
-    weeks = join_weekly(calendar, [sea_weeks], ["district_id"])
+    weeks = join_weekly(calendar, [_single_series_broadcast(sea_weeks)], ["district_id"])
     weeks = join_population(weeks, tables.read("district_population"), ["district_id"])
 
     all_flags = [*flags.values(), "has_sea", "has_population"]

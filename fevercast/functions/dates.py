@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -51,6 +52,15 @@ class Period:
 ALL_TIME = Period()
 
 
+def in_any_week(column: str, mondays: Collection[date]) -> Column:
+    """True for the dates in the weeks that start on some Mondays, as ranges that reach the Parquet scan."""
+    week, mondays = timedelta(weeks=1), set(mondays)
+    firsts = sorted(monday for monday in mondays if monday - week not in mondays)
+    ends = sorted(monday + week for monday in mondays if monday + week not in mondays)
+    ranges = [f"`{column}` >= DATE '{first}' AND `{column}` < DATE '{end}'" for first, end in zip(firsts, ends)]
+    return F.expr(" OR ".join(ranges) or "false")
+
+
 def iso_year(day: Column | str) -> Column:
     """The year that a date's ISO week belongs to: 2020 for 2019-12-30."""
     return F.extract(F.lit("YEAROFWEEK"), day)

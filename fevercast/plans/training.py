@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,25 +13,24 @@ from fevercast import schemas
 from fevercast.features import climate
 from fevercast.features.cases import weekly_cases
 from fevercast.features.correlations import lagged_correlations
-from fevercast.features.strains import days_since_switch
+from fevercast.features.strains import key_disagreements, keyed_strain_ages
 from fevercast.features.training import climate_features, source_gaps, training_table
 from fevercast.features.weeks import DISTRICT, in_weeks, with_week_key
-from fevercast.functions.dates import Period, iso_week_key
+from fevercast.functions.dates import Period, in_any_week, iso_week_key
 from fevercast.model.experiment import ExperimentSource, builtin_experiment, load_experiment
 from fevercast.operators.frames import stack
-from fevercast.operators.keys import with_keys_of, without_keys_of
 from fevercast.plans.sea import load_sea_surface
 from fevercast.plans.weather_loads import load_rainfall, load_temperature
 from fevercast.runtime import run_together, staged
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.progress import Progress
-from fevercast.sinks.quarantine import accepted, one_accepted_per_key, quarantine
+from fevercast.sinks.quarantine import accepted, one_accepted_per_key, quarantine, rejected
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
-from fevercast.sources.files import LINE_ID, Delivery
+from fevercast.sources.files import LINE_ID, Delivery, delivery_id
 from fevercast.sources.stored import ParquetFolder, Tables, read_table
-from fevercast.sources.weather import RAIN, STATION_DAY
+from fevercast.sources.weather import RAIN, STATION_DAY, WEEKLY_FOLDERS, Feed
 
 DISTRICT_WEEK = ("district_id", "week_start")
 HISTORY = Period(date(2010, 1, 1), date(2023, 12, 31))
@@ -77,16 +76,19 @@ def build_climate_features(
     bulletins: Delivery,
     period: Period = HISTORY,
     table: str = "climate_features",
+    weekly_folders: Sequence[str] = WEEKLY_FOLDERS,
 ) -> DataFrame:
     """Load rain, temperature and bulletins side by side, then store the national weekly climate features.
 
-    A rerun after a stop skips the loads that finished.
+    A rerun after a stop skips the loads that finished, provided that the deliveries are the same.
     """
-    with Progress(warehouse, table, (weather_files, bulletins)) as progress:
+    deliveries = [delivery_id(warehouse.spark, delivery) for delivery in (weather_files, bulletins)]
+    weather_load = {"warehouse": warehouse, "delivery": weather_files, "weekly_folders": weekly_folders}
+    with Progress(warehouse, table, (deliveries, weekly_folders)) as progress:
         run_together(
             warehouse.spark,
-            lambda: progress.step("rainfall", lambda: load_rainfall(warehouse, weather_files)),
-            lambda: progress.step("temperature", lambda: load_temperature(warehouse, weather_files)),
+            lambda: progress.step("rainfall", lambda: load_rainfall(**weather_load)),
+            lambda: progress.step("temperature", lambda: load_temperature(**weather_load)),
             lambda: progress.step("sea_surface", lambda: load_sea_surface(warehouse, bulletins)),
         )
         warehouse.publish(climate_features(warehouse, period), table, "National weekly climate features")
@@ -94,44 +96,59 @@ def build_climate_features(
 
 
 def build_dry_days(warehouse: Warehouse, rainfall: DataFrame, table: str = "weekly_dry_days") -> None:
-    """Store the weekly dry-day table from all readings."""
-    KeyedTable(warehouse, table, WEEKLY_DRY_DAYS).upsert(climate.weekly_dry_days(rainfall, keys=DISTRICT))
+    """Store the weekly dry-day table from all readings, and each station's latest district as ``<table>_stations``."""
+    weekly = KeyedTable(warehouse, table, WEEKLY_DRY_DAYS)
+    stations = rainfall.groupBy("station_id").agg(F.max_by("district_id", "obs_date").alias("district_id"))
+    run_together(
+        warehouse.spark,
+        lambda: weekly.upsert(climate.weekly_dry_days(rainfall, keys=DISTRICT)),
+        lambda: warehouse.publish(stations, f"{table}_stations", "The district of each station's latest reading"),
+    )
 
 
-def _readings_by_district(rainfall: DataFrame, lines: DataFrame) -> DataFrame:
-    """Each station-day's first weekly line with the district of its station's latest stored row, or a ``reason``."""
-    stations = rainfall.groupBy("station_id").agg(F.max_by("district_id", "obs_date").alias("district_id"))
-    parsed = weather.with_rejection(weather.weather_readings(lines, RAIN, [weather.WEEKLY]))
-    needed = parsed.select(*STATION_DAY, *LINE_ID, *RAIN.measures, "line_text", "reason")
-    located = one_accepted_per_key(needed, STATION_DAY, LINE_ID).join(stations, "station_id", "left")
-    return located.withColumn("reason", F.coalesce("reason", F.when(F.col("district_id").isNull(), "unknown station")))
+def _readings_by_district(stations: DataFrame, delivery: Delivery, feed: Feed) -> DataFrame:
+    """Each station-day's first weekly line with its station's district, or with a ``reason``."""
+    lines = weather.read_weather_lines(stations.sparkSession, delivery, feed, [weather.WEEKLY])
+    parsed = weather.with_rejection(weather.weather_readings(lines, feed, [weather.WEEKLY]))
+    needed = parsed.select(*STATION_DAY, *LINE_ID, *feed.measures, "line_text", "reason")
+    firsts = staged(one_accepted_per_key(needed, STATION_DAY, LINE_ID))
+    unknown = F.when(F.col("district_id").isNull(), "unknown station")
+    # The calendar bounds a station's accepted lines, but nothing bounds the rejected ones, so they bypass the join.
+    located = accepted(firsts).join(stations, "station_id", "left")
+    return stack([located.withColumn("reason", unknown), rejected(firsts)])
 
 
 def refresh_dry_days(
-    warehouse: Warehouse, rainfall: DataFrame, delivery: Delivery, table: str = "weekly_dry_days"
+    warehouse: Warehouse,
+    rainfall: DataFrame,
+    delivery: Delivery,
+    table: str = "weekly_dry_days",
+    weekly_folders: Sequence[str] = WEEKLY_FOLDERS,
 ) -> DataFrame:
-    """Bring the weekly dry-day table up to date with new and late weekly rain files, and return what changed.
+    """Bring the table of :func:`build_dry_days` up to date with weekly rain files, and return what changed.
 
-    Readings that ``rainfall`` lacks are kept in ``<table>_readings``. Only their weeks are counted again, from both
-    tables, so the result equals a full rebuild however often a delivery is repeated.
+    Readings that ``rainfall`` lacks are kept in ``<table>_readings``. Only the delivered weeks are read, and only the
+    district-weeks of such readings are counted again, from both tables. So the result equals a full rebuild however
+    often a delivery is repeated.
     """
     weekly = KeyedTable(warehouse, table, WEEKLY_DRY_DAYS)
     added = KeyedTable(warehouse, f"{table}_readings", ADDED_READINGS)
-    lines = weather.read_weather_lines(warehouse.spark, delivery, RAIN, [weather.WEEKLY])
-    parsed = staged(_readings_by_district(rainfall, lines))
+    feed, station_day, district_week = RAIN.with_weekly_folders(weekly_folders), list(STATION_DAY), list(DISTRICT_WEEK)
+    parsed = staged(_readings_by_district(warehouse.read(f"{table}_stations"), delivery, feed))
     delivered = in_weeks(accepted(parsed))
 
-    first_week, last_week = delivered.agg(F.min("week_start"), F.max("week_start")).first()
-    span = Period(first_week, last_week and last_week + timedelta(weeks=1))
-    stored = rainfall.where(span.contains("obs_date"))
-    unstored = without_keys_of(delivered, with_keys_of(stored, delivered, STATION_DAY), STATION_DAY)
+    mondays = [monday for (monday,) in delivered.select("week_start").distinct().collect()]
+    stored = rainfall.where(in_any_week("obs_date", mondays))
+    unstored = delivered.join(stored.join(delivered, station_day, "left_semi"), station_day, "left_anti")
     run_together(warehouse.spark, lambda: added.insert_new(unstored), lambda: quarantine(parsed, warehouse, table))
 
-    new_readings = with_keys_of(in_weeks(added.read(), span), delivered, STATION_DAY)
-    affected = new_readings.groupBy(*DISTRICT_WEEK).agg(F.count("*").alias("new_readings"))
-    recounted = climate.weekly_dry_days(stack([rainfall, added.read()]), span, DISTRICT)
-    before = weekly.read().where(span.contains("week_start")).selectExpr(*DISTRICT_WEEK, "dry_days AS dry_days_before")
-    changes = staged(recounted.join(affected, list(DISTRICT_WEEK)).join(before, list(DISTRICT_WEEK), "left"))
+    late = in_weeks(added.read().where(in_any_week("obs_date", mondays)))
+    new_readings = late.join(delivered, station_day, "left_semi").groupBy(*DISTRICT_WEEK)
+    affected = staged(new_readings.agg(F.count("*").alias("new_readings")))
+    readings = stack([in_weeks(stored), late]).join(affected, district_week, "left_semi")
+    recounted = climate.weekly_dry_days(readings, keys=DISTRICT).join(affected, district_week)
+    before = weekly.read_around(affected).selectExpr(*DISTRICT_WEEK, "dry_days AS dry_days_before")
+    changes = staged(recounted.join(before, district_week, "left"))
     weekly.upsert(changes)
     after = [F.col(name).alias(f"{name}_after") for name in ("days", "dry_days")]
     return changes.select(*DISTRICT_WEEK, "new_readings", "dry_days_before", *after)
@@ -161,9 +178,16 @@ def dry_days_feature(
     return with_week_key(climate.rolled_dry_days(rainfall, period, DISTRICT, window, lag), DISTRICT)
 
 
-def strain_switch_feature(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+def strain_switch_feature(
+    spark: SparkSession, data_dir: str, period: Period = HISTORY, year_mode: str = "iso"
+) -> DataFrame:
     """Per district and week, the days since the dominant strain last changed."""
-    return with_week_key(days_since_switch(read_table(spark, data_dir, "strain_weeks"), period, DISTRICT), DISTRICT)
+    return keyed_strain_ages(read_table(spark, data_dir, "strain_weeks"), period, DISTRICT, year_mode)
+
+
+def strain_key_reconciliation(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:
+    """The weeks that a strain feature keyed by calendar year loses, doubles or fills from another year."""
+    return key_disagreements(read_table(spark, data_dir, "strain_weeks"), period, DISTRICT)
 
 
 def weekly_target(spark: SparkSession, data_dir: str, period: Period = HISTORY) -> DataFrame:

@@ -218,3 +218,52 @@ SOURCE_GAPS = f"""
         FROM calendar c
     )
     FROM flags WHERE NOT (has_temperature AND has_rain AND has_strains AND has_sea AND has_population)"""
+
+STRAIN_KEY_DISAGREEMENTS = f"""
+    WITH dated AS (
+        SELECT district_id, days_since_switch, min(week_date) AS day
+        FROM {strain_runs(_STRAINS)} JOIN {_STRAINS} USING (district_id, monday)
+        WHERE regexp_full_match(serotype_strain, 'D[0-9]') GROUP BY district_id, monday, days_since_switch
+    ),
+    by_iso AS (
+        SELECT district_id, isoyear(day)::INT AS key_year, week(day)::INT AS eweek, days_since_switch AS iso_days
+        FROM dated
+    ),
+    by_calendar AS (
+        SELECT district_id, year(day)::INT AS key_year, week(day)::INT AS eweek,
+               list(days_since_switch ORDER BY day) AS listed
+        FROM dated GROUP BY ALL
+    )
+    SELECT district_id, key_year, eweek, iso_days, coalesce(listed, []) AS calendar_days
+    FROM by_iso FULL JOIN by_calendar USING (district_id, key_year, eweek) WHERE listed IS DISTINCT FROM [iso_days]"""
+
+
+def _from_2010_on(table: str, column: str = "obs_date") -> str:
+    return weeks_of(f"(FROM {table} WHERE {column} >= DATE '2010-01-01')", column)
+
+
+APPENDED_TRAINING_WEEKS = f"""
+    WITH centres AS (
+        SELECT district_id, avg(heat) AS centre
+        FROM (SELECT district_id, avg(dbt_max) FILTER (NOT isnan(dbt_max)) AS heat
+              FROM {_TEMPERATURE} GROUP BY district_id, monday)
+        GROUP BY district_id
+    ),
+    spine AS (
+        SELECT district_id, monday,
+               avg(heat - centre) OVER (PARTITION BY district_id ORDER BY monday ROWS 11 PRECEDING) AS rolled
+        FROM (SELECT district_id, monday, avg(dbt_max) FILTER (NOT isnan(dbt_max)) AS heat
+              FROM {_from_2010_on("temperature")} GROUP BY ALL) LEFT JOIN centres USING (district_id)
+    )
+    SELECT district_id, {_WEEK_KEY}, rolled AS max_t_scale_12_wk_avg_0,
+           coalesce(days_since_switch, 0) AS days_since_switch, nino34_12_wk_avg_4, days_no_rain_12_wk_total_0, cases,
+           population, monday AS week_date
+    FROM spine
+    LEFT JOIN {strain_runs(_from_2010_on("strain_weeks", "week_date"))} USING (district_id, monday)
+    LEFT JOIN {_dry_feature(_from_2010_on("rainfall"), "district_id")} USING (district_id, monday)
+    LEFT JOIN {district_cases(_from_2010_on("strain_weeks", "week_date"))} USING (district_id, monday)
+    LEFT JOIN {_weekly_sea_feature(_from_2010_on("sea_surface"))} USING (monday)
+    LEFT JOIN (SELECT district_id AS area, cal_year, population FROM district_population)
+        ON area = district_id AND cal_year = isoyear(monday)
+    WHERE monday >= DATE '2024-01-01'
+"""

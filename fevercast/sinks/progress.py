@@ -17,7 +17,7 @@ _PROGRESS = TableSpec("Its properties name the finished steps of unfinished jobs
 
 
 def fingerprint(settings: object) -> str:
-    """A short, stable token for a job's settings."""
+    """A short, stable token for a job's settings, whose ``repr`` must tell them apart. A DataFrame's doesn't."""
     return hashlib.sha256(repr(settings).encode()).hexdigest()[:16]
 
 

@@ -68,6 +68,14 @@ def read_lines(
     return landed.join(shifts, split_key).select("file_path", line_no, "line_text", "received_at")
 
 
+def delivery_id(spark: SparkSession, delivery: Delivery) -> str:
+    """What tells deliveries apart: the paths, sizes and times of a folder's files, or all the rows of a table."""
+    if not isinstance(delivery, DataFrame):
+        delivery = _recursive(spark, "*").format("binaryFile").load(os.fspath(delivery)).drop("content")
+    count, digest = delivery.select(F.count("*"), F.bit_xor(F.xxhash64("*"))).first()
+    return f"{count}:{digest}"
+
+
 def read_files(spark: SparkSession, delivery: Delivery, name_pattern: str = "*") -> DataFrame:
     """The path, bytes and arrival time of all files below a folder."""
     if isinstance(delivery, DataFrame):
