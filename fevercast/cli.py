@@ -9,7 +9,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from fevercast.plans import case_loads, evaluation, exchange, forecasts, sea, sites, training, weather_loads
+from fevercast.plans import (
+    case_loads,
+    evaluation,
+    exchange,
+    extension,
+    forecasts,
+    horizons,
+    sea,
+    sites,
+    strict_loads,
+    training,
+    weather_loads,
+)
 from fevercast.runtime import build_session, staging_scope
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.stored import SCHEMAS, ParquetFolder
@@ -21,32 +33,42 @@ ARGUMENTS = {
     "bulletins": {"help": "folder of saved sea-temperature bulletins"},
     "experiment": {"type": Path, "help": "experiment file"},
     "experiments": {"type": Path, "nargs": "+", "help": "experiment files"},
-    "csv_path": {"help": "CSV file, folder of CSV files, or export folder"},
+    "csv_path": {"help": "CSV file or folder of CSV files"},
     "test_years": {"type": int, "nargs": "+", "help": "ISO years to predict"},
-    "dataset": {"help": "table to export"},
-    "folder": {"help": "export folder"},
+    "horizons": {"type": int, "nargs": "+", "help": "numbers of weeks to look ahead"},
+    "dataset": {"help": "name of the dataset's table"},
+    "folder": {"help": "folder in which the export gets a subfolder"},
     "table": {"choices": list(SCHEMAS), "help": "stored table"},
     "--table": {"help": "target table"},
     "--tables": {"help": "read the source tables from this Parquet folder instead of the database"},
     "--keys": {"nargs": "*", "help": "series keys, in place of the experiment's"},
+    "--weekly-folders": {"nargs": "+", "help": "folders in which weekly files count; * is any text"},
+    "--fail-if-refused": {"action": "store_true", "help": "store nothing if any file is refused"},
     "--keep-humidity": {"action": "store_true", "help": "load the humidity columns too"},
     "--keep-unreleased": {"action": "store_true", "help": "load sites without a release too"},
 }
 
+_WEATHER_LOAD = ["delivery", "--table", "--weekly-folders"]
+_CLIMATE_FILES = ["weather_files", "bulletins", "--weekly-folders"]
+
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {
-    "load-rainfall": (weather_loads.load_rainfall, ["delivery", "--table"]),
-    "load-temperature": (weather_loads.load_temperature, ["delivery", "--table", "--keep-humidity"]),
-    "merge-temperature": (weather_loads.merge_temperature_delivery, ["delivery", "--table"]),
+    "load-rainfall": (weather_loads.load_rainfall, _WEATHER_LOAD),
+    "load-temperature": (weather_loads.load_temperature, [*_WEATHER_LOAD, "--keep-humidity"]),
+    "merge-temperature": (weather_loads.merge_temperature_delivery, _WEATHER_LOAD),
+    "load-strictly": (strict_loads.load_strictly, [*_CLIMATE_FILES, "--fail-if-refused"]),
     "load-sea-surface": (sea.load_sea_surface, ["delivery", "--table"]),
     "load-sites": (sites.load_release_sites, ["delivery", "--table", "--keep-unreleased"]),
     "load-sites-strictly": (sites.load_sites_strictly, ["delivery", "--table"]),
     "load-cases": (case_loads.load_cases, ["delivery", "--table"]),
     "import-csv": (exchange.import_csv, ["csv_path", "table"]),
-    "climate-features": (training.build_climate_features, ["weather_files", "bulletins", "--table"]),
+    "climate-features": (training.build_climate_features, [*_CLIMATE_FILES, "--table"]),
     "training-table": (training.publish_dataset, ["experiment", "--tables", "--keys"]),
+    "start-dataset": (extension.start_dataset, ["dataset", "--tables"]),
+    "extend-dataset": (extension.extend_dataset, ["dataset", "--tables"]),
     "export": (exchange.export_dataset, ["dataset", "folder"]),
     "forecast": (forecasts.forecast, ["experiment", "--tables"]),
     "forecast-from-sources": (forecasts.forecast_from_sources, ["experiment", "--tables"]),
+    "forecast-ahead": (horizons.forecast_ahead, ["experiment", "horizons", "--tables"]),
     "forecast-holdout": (forecasts.forecast_holdout, ["experiment", "csv_path"]),
     "forecast-pooled": (forecasts.forecast_pooled, ["experiment", "--tables"]),
     "refit": (forecasts.refit_quickly, ["experiment", "--tables"]),

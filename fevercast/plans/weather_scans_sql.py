@@ -38,6 +38,8 @@ _MEASURE_COLUMNS = ", ".join(
     for name, spellings in _MEASURES.items()
 )
 
+IN_WEEKLY_FOLDER = "regexp_matches(folder, '/weather_(2022/From 27Jun2022|2023|2024)/$')"
+
 WEATHER_READINGS_CTES = rf"""
     headers AS (
         SELECT file_path, min(line_no) AS header_no, arg_min(line_text, line_no) AS header_text,
@@ -50,7 +52,7 @@ WEATHER_READINGS_CTES = rf"""
                CASE WHEN ends_with(folder, '/weather_1982_2021/')
                          AND name IN ('Daily Rain 1982-2021.csv', 'Daily DBT 2009-2021.csv') THEN 1
                     WHEN ends_with(folder, '/weather_2022/') AND regexp_full_match(name, '(Rain|Temp).*\.csv') THEN 2
-                    WHEN regexp_matches(folder, '/weather_(2022/From 27Jun2022|2023|2024)/$')
+                    WHEN {IN_WEEKLY_FOLDER}
                          AND regexp_full_match(name, 'Weekly (Rain|DBT_RH).*\.csv') THEN 3 END AS era,
                try_strptime(regexp_extract(name, '(\d{{8}})-\d{{8}}', 1), '%Y%m%d')::DATE AS first_day,
                try_strptime(regexp_extract(name, '\d{{8}}-(\d{{8}})', 1), '%Y%m%d')::DATE AS last_day,

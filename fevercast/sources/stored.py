@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from fevercast.runtime import file_system
 
@@ -80,6 +80,21 @@ class Renamed:
         return self.source.read(self.tables.get(name, name)).withColumnsRenamed(renames)
 
 
+@dataclass(frozen=True)
+class Filtered:
+    """Tables of which some show only the rows that meet a condition."""
+
+    source: Tables
+    conditions: Mapping[str, Column]
+
+    def exists(self, name: str) -> bool:
+        return self.source.exists(name)
+
+    def read(self, name: str) -> DataFrame:
+        rows = self.source.read(name)
+        return rows.where(self.conditions[name]) if name in self.conditions else rows
+
+
 def column_types(name: str) -> dict[str, str]:
     """A stored table's columns and their SQL types."""
     return dict(column.split() for column in SCHEMAS[name].split(","))

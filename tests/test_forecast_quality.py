@@ -6,7 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fevercast.plans import evaluation, forecasts, model_inputs, surveillance, training
+from fevercast.plans import evaluation, forecasts, horizons, model_inputs, surveillance, training
 from tests.forecasting import KEY, TEST_END, TEST_START, assert_beats_plain_rate, error, input_weeks, joined, plain_rate
 from tests.support import duck, log_probability
 
@@ -192,3 +192,17 @@ def test_yearly_sizes_are_roots_of_the_likelihoods_slope(result, realistic_dir):
         assert np.isnan(year.nb_size) == (year.mean_cases == 0)
         assert not year.nb_size > 0.010001 or slope(year, year.nb_size * (1 - 1e-7)) > 0
         assert not year.nb_size < 1000 or slope(year, year.nb_size * (1 + 1e-7)) < 0
+
+
+def test_forecasts_ahead_cover_every_origin_and_beat_the_plain_rate(result, weeks):
+    expected = []
+    for horizon in horizons.HORIZONS:
+        ahead = weeks.assign(origin_date=weeks.week_date, week_date=weeks.week_date + pd.Timedelta(weeks=horizon))
+        examples = weeks[(weeks.week_date < TEST_START) & (weeks.cases >= 0)].merge(ahead[KEY]).groupby("series_id")
+        fits = pd.DataFrame({"train_rows": examples.size(), "rate": examples.cases.sum() / examples.population.sum()})
+        origins = ahead[ahead.origin_date >= TEST_START].merge(fits[fits.train_rows >= 52].reset_index())
+        expected.append(origins.assign(horizon_weeks=horizon))
+    rows = pd.concat(expected).merge(result(horizons.horizon_forecast))
+    assert len(rows) == len(result(horizons.horizon_forecast)) == sum(map(len, expected))
+    assert rows[["mean", "lower", "upper"]].notna().all(axis=None)
+    assert error(rows["mean"], rows.cases_actual) < error(rows.population * rows.rate, rows.cases_actual)

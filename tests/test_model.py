@@ -23,6 +23,8 @@ from fevercast.model.pooled import fit_pooled, score_pooled
 from fevercast.model.regression import fit_regression
 from fevercast.model.scoring import score, term_correlations, with_bands
 from fevercast.operators.frames import local_frame
+from fevercast.plans.evaluation import held_out_predictions
+from fevercast.plans.horizons import forecast_ahead
 from fevercast.plans.model_inputs import binned_features
 from tests.support import assert_rows, log_probability
 
@@ -300,3 +302,36 @@ def test_pooling_lends_curves_to_short_and_unknown_series(spark):
     assert all(curve.converged for curve in model.curves.collect())
     assert (scored["mean"] > 0).all()
     assert np.abs(np.log(scored["mean"] / scored.truth))[scored.area != "new"].median() < 0.08
+
+
+def test_the_covariance_is_exactly_symmetric():
+    random = np.random.default_rng(0)
+    design = solver.Design(np.column_stack([np.zeros(200, int), random.integers(1, 30, 200)]), 30)
+    covariance = solver.posterior_mode(design, random.poisson(5, 200) * 1.0, np.zeros(200), 4.0, np.eye(30) + 1e6)[1]
+    assert (covariance == covariance.T).all()
+
+
+def test_rows_without_a_count_or_a_population_move_no_held_out_prediction(spark):
+    series = simulate("a")
+    excluded = series.iloc[[3, 50, 100, 300]].assign(heat=[99.0, -99.0, 50.0, 70.0])
+    excluded["cases"], excluded["population"] = pd.array([None, -1, 5, 5]), pd.array([9, 9, 0, None])
+    counted = series.drop(excluded.index)
+    predictions = [held_out_predictions(frame(spark, *parts), EXPERIMENT) for parts in ([counted, excluded], [counted])]
+    assert_rows(*predictions)
+
+
+def test_a_forecast_ahead_learns_a_delayed_effect_and_sees_nothing_after_its_origin(spark, warehouse):
+    series = simulate("a")
+    series["heat"], origin = series.heat.shift(-4).fillna(0), date(2022, 6, 6)
+    forecasts = []
+    for known in (series, series[series.week_date <= origin]):
+        warehouse.publish(frame(spark, known, simulate("short", 80)), EXPERIMENT.dataset, "Simulated series")
+        forecasts.append(forecast_ahead(warehouse, EXPERIMENT, [4, 9]).toArrow().to_pandas())
+    full, early = forecasts
+    assert_rows(*[rows.drop(columns="cases_actual").values for rows in (full[full.origin_date <= origin], early)])
+    n_origins = full.groupby(["area", "horizon_weeks", "train_rows"]).size().to_dict()
+    assert n_origins == {("a", 4, 257): 52, ("a", 9, 252): 52}
+    assert full.cases_actual.isna().sum() == 4 + 9 and full.lower.lt(full.upper).all()
+    errors = full.merge(series).eval("error = abs(log(mean / truth))").groupby("horizon_weeks").error.median()
+    assert errors[4] < min(0.15, errors[9])
+    assert warehouse.read("simulated_ahead_trouble").count() == 2

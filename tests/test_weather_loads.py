@@ -7,7 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from fevercast.features.climate import weekly_dry_days
-from fevercast.plans import exchange, sea, sea_sql, training, weather_loads, weather_loads_sql, weather_scans
+from fevercast.plans import (
+    exchange,
+    sea,
+    sea_sql,
+    strict_loads,
+    training,
+    weather_loads,
+    weather_loads_sql,
+    weather_scans,
+)
 from fevercast.sources.weather import RAIN
 from tests.deliveries import lines, stored_files, table, write_files
 from tests.support import Stop, assert_matches_sql, assert_rows, stopping
@@ -133,3 +142,40 @@ def test_climate_features_resume_without_repeating_finished_loads(spark, warehou
     with stopping(monkeypatch, training, "load_rainfall"), stopping(monkeypatch, training, "load_sea_surface"):
         features = training.build_climate_features(warehouse, *folders)
     assert_rows(features.where(F.col("eweek") == 2), [(2023, 2, 0.0, 1, None)])
+
+
+def test_a_resumed_job_loads_a_delivery_that_has_changed(spark, warehouse, monkeypatch):
+    first, other = (lines(spark, {WEEKLY_RAIN: f"Station,Date\n{station},9/1/2023"}) for station in ("S1", "S2"))
+    bulletins = lines(spark, {"b.txt": "preamble"})
+    with stopping(monkeypatch, training, "load_temperature"), pytest.raises(Stop):
+        training.build_climate_features(warehouse, first, bulletins)
+    training.build_climate_features(warehouse, other, bulletins)
+    assert_rows(warehouse.read("rainfall").select("station_id"), [("S1",), ("S2",)])
+
+
+def test_further_weekly_folders_count_on_request(warehouse, tmp_path):
+    write_files(tmp_path, {"n/weather_2025/Weekly Rain 20250106-20250112.csv": "Station,Date\nS1,6/1/2025"})
+    assert weather_loads.load_rainfall(warehouse, tmp_path).loaded_rows == 0
+    assert weather_loads.load_rainfall(warehouse, tmp_path, weekly_folders=["weather_202*"]).loaded_rows == 1
+
+
+def test_a_strict_load_refuses_a_file_with_a_bad_date_whole(warehouse, tmp_path):
+    header, elsewhere = "Station,Date,Total Rain\n", "inbox/Weekly Rain 20230109-20230115.csv"
+    files = {
+        ARCHIVE: header + "S1,9/1/2023,1\nS1,31/2/2020,1",
+        elsewhere: header + "S1,9/1/2023,5\nS1,9/1/2023,6\nS1,1/1/1999,7",
+        WEEKLY_HEAT: "Station,Date\n,9/1/2023",
+        WEEKLY_RAIN + ".bak": header + "S2,9/1/2023,1",
+    }
+    folders = write_files(tmp_path / "weather", files), write_files(tmp_path / "sea", {"b.txt": "only a preamble"})
+    with pytest.raises(strict_loads.RefusedDelivery, match="2 files"):
+        strict_loads.load_strictly(warehouse, *folders, fail_if_refused=True)
+    assert not warehouse.exists("rainfall")
+
+    expected = [("rain", "refused", 2, 1, 0), ("rain", "loaded", 3, 1, 1), ("temperature", "refused", 1, 0, 0)]
+    expected += [("none", "ignored", 1, None, 0), ("sea", "loaded", 0, 0, 0)]
+    assert_rows(strict_loads.load_strictly(warehouse, *folders).drop("file_path"), expected)
+    assert strict_loads.load_strictly(warehouse, *folders).where("loaded_rows > 0").count() == 0
+    assert_rows(warehouse.read("rainfall"), [("S1", MONDAY, 5.0, None)])
+    reasons = warehouse.read("rainfall_rejected").select("line_no", "reason")
+    assert_rows(reasons, [(2, "file refused"), (3, "no valid date"), (4, "no valid date")])
