@@ -31,6 +31,8 @@ def warehouse(spark):
 
 
 def installed(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytest.ExitCode.USAGE_ERROR)
     folder = Path(os.environ["TEST_DATA_DIR"]) / name
     if name == "odd" and not folder.exists():
         pytest.skip("the copy of the tables with extra nulls is not installed")

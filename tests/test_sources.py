@@ -57,12 +57,12 @@ def test_each_file_is_read_by_its_own_header(spark):
 
 
 def test_a_bulletin_gives_the_chosen_region(spark):
-    week = " 02SEP1981     20.6-0.1     24.8-0.1     26.5-0.2     28.3 0.3"
-    bulletin = lines(spark, {"b.txt": "\n".join([week.replace("02", "01"), "", "x", "y", week, " 09sep1981     20.1"])})
+    week = " 02MAR2033     11.1-1.1     22.2-2.2     33.3-3.3     44.4 4.4"
+    bulletin = lines(spark, {"b.txt": "\n".join([week.replace("02", "01"), "", "x", "y", week, " 09mar2033     11.1"])})
     columns = ["obs_date", "sst", "ssta"]
-    expected = [(date(1981, 9, 2), 26.5, -0.2), (date(1981, 9, 9), None, None)]
+    expected = [(date(2033, 3, 2), 33.3, -3.3), (date(2033, 3, 9), None, None)]
     assert_rows(bulletin_weeks(bulletin).select(*columns), expected)
-    assert_rows(bulletin_weeks(bulletin, "4").select(*columns).dropna(), [(date(1981, 9, 2), 28.3, 0.3)])
+    assert_rows(bulletin_weeks(bulletin, "4").select(*columns).dropna(), [(date(2033, 3, 2), 44.4, 4.4)])
 
 
 @pytest.mark.parametrize("shared", [True, False])
