@@ -10,7 +10,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
@@ -26,12 +26,12 @@ def bounded_slices(values: Any, max_bytes: int = SLICE_BYTES) -> Iterator[Any]:
         yield values
 
 
-def sliced_udf(compute: Callable[[pa.Array], pa.Array], ddl: str) -> Callable[..., Column]:
+def sliced_udf(compute: Callable[[pa.Array], pa.Array], ddl: str, max_bytes: int = SLICE_BYTES) -> Callable:
     """An Arrow UDF of one column that hands ``compute`` bounded slices, however large Spark's batches are."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            yield from map(compute, bounded_slices(batch))
+            yield from map(compute, bounded_slices(batch, max_bytes))
 
     over_slices.__name__ = compute.__name__
     return F.arrow_udf(over_slices, ddl)

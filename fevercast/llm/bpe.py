@@ -39,13 +39,15 @@ from fevercast.llm.documents import KEY, free_name, key_columns, valid_text, wit
 from fevercast.llm.skew import frequency_floor
 from fevercast.llm.staging import stage, stage_result
 
-# A word ends at ASCII white space, and between a Latin letter and a punctuation mark. No token crosses these places.
-WORD = r"[A-Za-z\xC0-\xD6\xD8-\xF6\xF8-\xFF]++(?=[\x20\x09-\x0D.,;:!?])|[^\x20\x09-\x0D]++"
+# No token crosses these. The tokenizer cuts a word further, at punctuation and other white space, when it is encoded.
+WORD_SEPARATOR = "[ \n]"
 MAX_BROADCAST_WORDS = 500_000
 MAX_BROADCAST_WORD_BYTES = 40
 _PROBE = " It's  a café, isn't it?!\n\tOK.\x0b12:30 x;y "
 _IDS = pa.list_(pa.int32())
 _GAP = 0
+# Arrow hashes the frequent words anew for each lookup, so lookups take large slices.
+_LOOKUP_BYTES = 24 << 20
 
 
 def load_tokenizer(tokenizer_file: str | os.PathLike) -> Tokenizer:
@@ -53,14 +55,15 @@ def load_tokenizer(tokenizer_file: str | os.PathLike) -> Tokenizer:
     tokenizer = Tokenizer.from_file(os.fspath(tokenizer_file))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    whole, *words = [tokenizer.encode(text, add_special_tokens=False) for text in [_PROBE, *re.findall(WORD, _PROBE)]]
+    probes = [_PROBE, *re.split(WORD_SEPARATOR, _PROBE)]
+    whole, *words = [tokenizer.encode(text, add_special_tokens=False) for text in probes]
     if tokenizer.decoder is not None or whole.ids != [number for word in words for number in word.ids]:
-        raise ValueError("The tokenizer must split off punctuation, drop white space and have no decoder")
+        raise ValueError("The tokenizer must split at white space, drop it and have no decoder")
     return tokenizer
 
 
 def _words() -> Column:
-    return F.regexp_extract_all(valid_text(), F.lit(WORD), 0)
+    return F.split(valid_text(), WORD_SEPARATOR)
 
 
 def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
@@ -153,7 +156,8 @@ def encode(
         return frequent().spliced(*rows.flatten())
 
     *key, outline, rare = (free_name(docs, f"_{name}") for name in (*KEY, "outline", "rare"))
-    outlined = docs.withColumns({**dict(zip(key, key_columns())), outline: sliced_udf(outlines, "binary")(_words())})
+    numbers = sliced_udf(outlines, "binary", _LOOKUP_BYTES)(_words())
+    outlined = docs.withColumns({**dict(zip(key, key_columns())), outline: numbers})
     fillings = stage_result(spark, lambda: _rare_ids(docs, words, is_frequent)).toDF(*key, rare)
     ids = sliced_udf(token_ids, "array<int>")(F.struct(outline, rare))
     encoded = with_fields(outlined.join(fillings, key, "left"), F.struct(ids.alias("token_ids")))
