@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.llm.batches import binaries_of, flat_bytes, offsets_of, ranges, scrambled, true_runs
+from fevercast.llm.batches import flat_bytes, ranges, scrambled, true_runs
 from fevercast.llm.documents import KEY, KEY_DDL, key_columns, let, text_bytes
 from fevercast.llm.repeats import Blocks, Repeats, in_blocks, map_with_repeats
 from fevercast.llm.spans import merged_spans, outside, with_removed_spans
@@ -35,6 +35,7 @@ MAX_SEGMENTS_PER_ANCHOR = 1024
 _SHARDS_PER_TASK = 16
 _WINDOWS_AT_ONCE = 1 << 15
 _PLACE = (*KEY, "start")
+_IN_ORDER = [(part, "ascending") for part in _PLACE]
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -43,7 +44,7 @@ class Segments(NamedTuple):
 
     rows: np.ndarray
     starts: np.ndarray
-    lengths: np.ndarray
+    ends: np.ndarray
     anchors: np.ndarray
     is_periodic: np.ndarray
 
@@ -81,35 +82,46 @@ def anchored_segments(data: np.ndarray, offsets: np.ndarray, window: int, anchor
     ends = np.minimum(np.append(starts, len(data))[1:], (offsets[:-1] + n_windows)[rows])
     meetings = np.flatnonzero(meets_anchor & ~opens)
     is_periodic = np.searchsorted(meetings, starts) < np.searchsorted(meetings, ends)
-    found = (rows, starts, ends - starts + window - 1, scrambled(anchors[starts]), is_periodic)
+    found = (rows, starts, ends + window - 1, scrambled(anchors[starts]), is_periodic)
     return Segments(*[column[starts < ends] for column in found])
 
 
 def _repeated_segments(pieces: Blocks, window: int, anchor_bytes: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, with their place and the anchor's ``total``."""
+    """The segments whose anchor occurs more than once, with their span and the anchor's ``total``.
+
+    A block sends each of its distinct segments once. Its other copies are merged into spans without a ``text``.
+    """
 
     def anchors(texts: pa.Array) -> np.ndarray:
         segments = anchored_segments(*flat_bytes(texts), window, anchor_bytes)
         return np.append(segments.anchors, segments.anchors[segments.is_periodic])
 
     def cut(texts: pa.Table, repeats: Repeats) -> pa.Table:
+        texts = texts.sort_by(_IN_ORDER)
         data, offsets = flat_bytes(texts["text"])
         segments = anchored_segments(data, offsets, window, anchor_bytes)
         totals = repeats.totals_of(segments.anchors)
-        rows, starts, lengths, kept_anchors, _ = [column[totals > 1] for column in segments]
+        rows, starts, ends, kept_anchors, _, totals = [column[totals > 1] for column in (*segments, totals)]
         flat = data.tobytes()
-        contents = [flat[start:end] for start, end in zip(starts.tolist(), (starts + lengths).tolist())]
+        contents = pa.array([flat[start:end] for start, end in zip(starts.tolist(), ends.tolist())], pa.binary())
+
+        is_copy, extends = np.ones(len(rows), bool), np.zeros(len(rows), bool)
+        is_copy[np.unique(contents.dictionary_encode().indices, return_index=True)[1]] = False
+        extends[1:] = is_copy[1:] & is_copy[:-1] & (rows[1:] == rows[:-1]) & (starts[1:] <= ends[:-1])
+        heads = np.flatnonzero(~extends)
+        shifts = (texts["start"].to_numpy() - offsets[:-1])[rows[heads]]
         return pa.table(
             {
-                **{part: texts[part].take(rows) for part in KEY},
-                "start": (texts["start"].to_numpy()[rows] + starts - offsets[rows]).astype(np.int32),
-                "text": pa.array(contents, pa.binary()),
-                "anchor": kept_anchors.view(np.int64),
-                "total": totals[totals > 1],
+                **{part: texts[part].take(rows[heads]) for part in KEY},
+                "start": (starts[heads] + shifts).astype(np.int32),
+                "end": (np.maximum.reduceat(ends, heads) + shifts).astype(np.int32),
+                "text": contents.take(pa.array(heads, mask=is_copy[heads])),
+                "anchor": kept_anchors[heads].view(np.int64),
+                "total": totals[heads],
             }
         )
 
-    ddl = f"{KEY_DDL}, start int, text binary, anchor long, total long"
+    ddl = f"{KEY_DDL}, start int, end int, text binary, anchor long, total long"
     return stage(map_with_repeats(pieces, anchors, (window - anchor_bytes + 2) / 2, cut, ddl))
 
 
@@ -132,7 +144,7 @@ def later_windows(data: np.ndarray, offsets: np.ndarray, window: int) -> tuple[n
 
 def _spans_in_shards(segments: DataFrame, window: int) -> DataFrame:
     def search_shard(shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by([(part, "ascending") for part in _PLACE])
+        shard = shard.sort_by(_IN_ORDER)
         rows, starts, ends = later_windows(*flat_bytes(shard["text"]), window)
         origins = shard["start"].to_numpy()[rows]
         span = {"start": (origins + starts).astype(np.int32), "end": (origins + ends).astype(np.int32)}
@@ -146,27 +158,31 @@ def _spans_in_shards(segments: DataFrame, window: int) -> DataFrame:
     return shards.applyInArrow(search_shard, f"{KEY_DDL}, start int, end int")
 
 
-def _distinct_pieces(pieces: DataFrame) -> tuple[Blocks, DataFrame]:
-    """The earliest piece with each text, and the spans of all others."""
-    earliest = pieces.groupBy("text").agg(F.min(F.struct(*_PLACE)).alias("place"))
-    distinct = in_blocks(earliest.select("place.*", "text"))
-    spans = pieces.select(*_PLACE, (F.col("start") + F.length("text")).alias("end"))
-    return distinct, spans.join(distinct.rows, list(_PLACE), "left_anti")
+def _earliest(pieces: DataFrame, *columns: str) -> DataFrame:
+    return pieces.groupBy(*columns).agg(F.min(F.struct(*_PLACE)).alias("place")).select("place.*", *columns)
+
+
+def _copies(pieces: DataFrame, earliest: Blocks) -> DataFrame:
+    return pieces.select(*_PLACE, "end").join(earliest.rows, list(_PLACE), "left_anti")
 
 
 def repeated_spans(docs: DataFrame, window: int, crowd: int = MAX_SEGMENTS_PER_ANCHOR) -> DataFrame:
     """Byte spans, by document key and possibly overlapping, that cover exactly the windows which start earlier too."""
-    texts = docs.select(*key_columns(), F.lit(0).alias("start"), text_bytes().alias("text"))
-    pieces, copies = _distinct_pieces(texts.where(F.length("text") >= window))
-    spans, dealt = [copies], []
+    texts = docs.select(*key_columns(), text_bytes().alias("text"))
+    texts = texts.withColumns({"start": F.lit(0), "end": F.length("text")}).where(F.col("end") >= window)
+    pieces = in_blocks(_earliest(texts, "text"))
+    spans, dealt = [_copies(texts, pieces)], []
     for anchor_bytes in (max(window // 3, 1), window):
-        segments = _repeated_segments(pieces, window, anchor_bytes)
-        pieces, copies = _distinct_pieces(segments.where(F.col("total") > crowd))
-        dealt.append(segments.where(F.col("total") <= crowd))
-        spans.append(copies)
+        found = _repeated_segments(pieces, window, anchor_bytes)
+        is_segment, is_crowded = F.col("text").isNotNull(), F.col("total") > crowd
+        crowded = found.where(is_segment & is_crowded)
+        # Ranges keep an anchor's segments in few blocks, which can then reduce the windows that they have in common.
+        pieces = in_blocks(_earliest(crowded, "anchor", "text").repartitionByRange("anchor", *_PLACE))
+        spans += [found.where(~is_segment).select(*_PLACE, "end"), _copies(crowded, pieces)]
+        dealt.append(found.where(is_segment & ~is_crowded))
         if not pieces.n_bytes:
             break
-    return stack([*spans, _spans_in_shards(stack(dealt), window)])
+    return stack([*spans, _spans_in_shards(stack([*dealt, pieces.rows]), window)])
 
 
 def remove_repeated_substrings(
@@ -188,7 +204,7 @@ def remove_repeated_substrings(
     def find() -> DataFrame:
         return merged_spans(repeated_spans(docs, min_bytes, max_segments_per_anchor))
 
-    cut = with_removed_spans(docs, stage_result(docs.sparkSession, find)).withColumns(
+    cut = with_removed_spans(docs, stage_result(docs.sparkSession, find).hint("merge")).withColumns(
         {"n_bytes": F.length(text_bytes()).cast("long"), "kept_bytes": let(text_bytes(), remainder).cast("binary")}
     )
     readable = F.make_valid_utf8(F.col("kept_bytes").cast("string"))
