@@ -13,7 +13,6 @@ KEY_DDL = "rank long, variant long"
 NULL_RANK = 2**63 - 1
 
 WHITESPACE = " \t\n\x0b\x0c\r"
-WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 
 
 def or_empty(column: str = "text") -> Column:

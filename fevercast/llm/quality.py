@@ -15,8 +15,9 @@ text count once, and a text with conflicting labels counts as good.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from fevercast.llm.binomial import lower_tail, upper_bound
 from fevercast.llm.documents import (
     KEY,
-    WORD_CHARACTER,
+    WHITESPACE,
     id_of,
     key_columns,
     let,
@@ -83,26 +84,41 @@ class RiskPolicy:
             raise ValueError("The candidates of a rule must go from loose to strict")
 
 
+def _starts_of_ties(ordered: Column, key: Callable[[Column], Column], start: Callable[[Column], Column]) -> Column:
+    """The distinct starts of the elements of a sorted array that share their key with a neighbour."""
+
+    def tied(elements: Column) -> Column:
+        def with_previous(element: Column, index: Column) -> Column:
+            before = F.get(elements, index - 1)
+            return F.when(key(element) == key(before), F.array(start(before), start(element)))
+
+        return F.array_distinct(F.flatten(F.array_compact(F.transform(elements, with_previous))))
+
+    return let(ordered, tied)
+
+
 def _repeated_words(words: Column) -> Column:
-    """How many words lie in a three-word window that occurs twice. Sorting puts equal windows side by side."""
+    """How many words lie in a three-word window that occurs twice.
+
+    Sorting puts equal windows side by side. All are sorted as numbers, a hash above a start, and only the few whose
+    hashes tie are then sorted by their words.
+    """
 
-    def repeated_starts(windows: Column) -> Column:
-        def starts(window: Column, index: Column) -> Column:
-            before = F.get(windows, index - 1)
-            return F.when(window["words"] == before["words"], F.array(before["start"], window["start"]))
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.xxhash64(words[start], words[start + 1], words[start + 2]), 32).bitwiseOR(start)
 
-        return F.sort_array(F.flatten(F.array_compact(F.transform(windows, starts))))
+    def spelled(start: Column) -> Column:
+        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
+        return F.struct(text.alias("words"), start.alias("start"))
 
     def covered(starts: Column) -> Column:
         gains = F.transform(starts, lambda start, index: F.least(start - F.get(starts, index - 1), F.lit(3)))
         return F.aggregate(gains, F.lit(0), lambda total, gain: total + gain)
 
-    def window(start: Column) -> Column:
-        text = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        return F.struct(text.alias("words"), start.alias("start"))
-
-    windows = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), window))
-    return F.when(F.size(words) > 3, let(let(windows, repeated_starts), covered)).otherwise(0)
+    by_hash = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), hashed))
+    suspects = _starts_of_ties(by_hash, lambda n: F.shiftright(n, 32), lambda n: n.bitwiseAND(2**32 - 1).cast("int"))
+    repeated = _starts_of_ties(F.sort_array(F.transform(suspects, spelled)), itemgetter("words"), itemgetter("start"))
+    return F.when(F.size(words) > 3, let(F.sort_array(repeated), covered)).otherwise(0)
 
 
 def text_signals(text: Column) -> Column:
@@ -123,8 +139,8 @@ def text_signals(text: Column) -> Column:
         }
         return F.struct(*[value.cast("long").alias(name) for name, value in signals.items()])
 
-    all_words = F.regexp_extract_all(text, F.lit(f"{WORD_CHARACTER}+"), 0)
-    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD_CHARACTER))
+    all_words = F.array_remove(F.split(text, f"[{WHITESPACE}]"), "")
+    filled_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITESPACE}]"))
     return let(all_words, lambda words: let(filled_lines, lambda lines: counts(words, lines)))
 
 
