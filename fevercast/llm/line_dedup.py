@@ -55,7 +55,8 @@ def later_windows(docs: DataFrame, window_lines: int = 3) -> DataFrame:
 def _removed_spans(docs: DataFrame, window_lines: int) -> DataFrame:
     if window_lines < 1:
         raise ValueError("A window needs at least one line")
-    return stage_result(docs.sparkSession, lambda: merged_spans(later_windows(docs, window_lines)))
+    # The spans grow with the corpus, so they are never broadcast, however small their files are.
+    return stage_result(docs.sparkSession, lambda: merged_spans(later_windows(docs, window_lines))).hint("merge")
 
 
 def _text_without(spans: Column) -> Column:
