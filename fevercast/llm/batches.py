@@ -26,12 +26,18 @@ def bounded_slices(values: Any, max_bytes: int = SLICE_BYTES) -> Iterator[Any]:
         yield values
 
 
+def _over_slices(compute: Callable[[Any], Any], batches: Iterator[Any], max_bytes: int) -> Iterator[Any]:
+    for batch in batches:
+        yield from map(compute, bounded_slices(batch, max_bytes))
+        # Workers are reused, and would otherwise keep all the memory that Arrow has ever needed in them.
+        pa.default_memory_pool().release_unused()
+
+
 def sliced_udf(compute: Callable[[pa.Array], pa.Array], ddl: str, max_bytes: int = SLICE_BYTES) -> Callable:
     """An Arrow UDF of one column that hands ``compute`` bounded slices, however large Spark's batches are."""
 
     def over_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            yield from map(compute, bounded_slices(batch, max_bytes))
+        return _over_slices(compute, batches, max_bytes)
 
     over_slices.__name__ = compute.__name__
     return F.arrow_udf(over_slices, ddl)
@@ -43,8 +49,7 @@ def map_slices(
     """Replace each bounded slice of ``rows`` by the batch that ``compute`` makes of it."""
 
     def over_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from map(compute, bounded_slices(batch, max_bytes))
+        return _over_slices(compute, batches, max_bytes)
 
     over_slices.__name__ = compute.__name__
     return rows.mapInArrow(over_slices, ddl)

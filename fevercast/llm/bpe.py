@@ -47,7 +47,7 @@ _PROBE = " It's  a café, isn't it?!\n\tOK.\x0b12:30 x;y "
 _IDS = pa.list_(pa.int32())
 _GAP = 0
 # Arrow hashes the frequent words anew for each lookup, so lookups take large slices.
-_LOOKUP_BYTES = 24 << 20
+_LOOKUP_BYTES = 10 << 20
 
 
 def load_tokenizer(tokenizer_file: str | os.PathLike) -> Tokenizer:
