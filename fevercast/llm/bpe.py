@@ -1,8 +1,8 @@
 """BPE encoding through a table of distinct words, and decoding through a join with the vocabulary.
 
 Spark splits the texts into words and counts them, and each distinct word is encoded once. The ids return to their
-positions in two ways. A bounded number of frequent words is broadcast, so no frequent word ever crowds a task. Only the
-occurrences of all other words are shuffled to the table, and their ids are spliced into the gaps.
+positions in two ways. A bounded number of short, frequent words is broadcast. Only the occurrences of all other words
+are shuffled to the table, salted if they are many, and their ids are spliced into the gaps. So no word crowds a task.
 
 The two broadcast joins, of frequent words and of ids with pieces, run on whole Arrow lists inside the tasks. A row for
 each token would have to be sorted or gathered back into its document, at many times the cost of the join itself.
@@ -38,11 +38,14 @@ from fevercast.llm.batches import (
 from fevercast.llm.documents import KEY, free_name, key_columns, valid_text, with_fields
 from fevercast.llm.skew import frequency_floor
 from fevercast.llm.staging import stage, stage_result
+from fevercast.operators.keys import SALT_BUCKETS
 
 # No token crosses these. The tokenizer cuts a word further, at punctuation and other white space, when it is encoded.
 WORD_SEPARATOR = "[ \n]"
 MAX_BROADCAST_WORDS = 500_000
 MAX_BROADCAST_WORD_BYTES = 40
+MAX_SALTED_WORDS = 1000
+MIN_SALTED_COUNT = 100_000
 _PROBE = " It's  a café, isn't it?!\n\tOK.\x0b12:30 x;y "
 _IDS = pa.list_(pa.int32())
 _GAP = 0
@@ -78,11 +81,28 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     return counts.withColumn("ids", sliced_udf(encode_words, "array<int>")("word"))
 
 
+def salted_words(places: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join on ``word``, with the most frequent words each spread over many values of that key.
+
+    The salt follows a space, which no word holds, so the rows of all other words stay as they are.
+    """
+    most_frequent = words.where(F.col("count") >= MIN_SALTED_COUNT).orderBy(F.desc("count")).limit(MAX_SALTED_WORDS)
+    is_salted = F.xxhash64("word").isin([row[0] for row in most_frequent.select(F.xxhash64("word")).collect()])
+
+    def salted(salt: Column) -> Column:
+        return F.when(is_salted, F.concat_ws(" ", "word", salt)).otherwise(F.col("word"))
+
+    own_salt = F.pmod(F.xxhash64(*KEY, "position"), F.lit(SALT_BUCKETS))
+    copies = words.withColumn("salt", F.explode(F.sequence(F.lit(0), F.when(is_salted, SALT_BUCKETS - 1).otherwise(0))))
+    return places.withColumn("word", salted(own_salt)), copies.select(salted(F.col("salt")).alias("word"), "ids")
+
+
 def _rare_ids(docs: DataFrame, words: DataFrame, is_frequent: Column) -> DataFrame:
     """Per document key, the ids of each word that isn't broadcast, in the order of their positions."""
     places = docs.select(*key_columns(), "text").select(*KEY, F.posexplode(_words()).alias("position", "word"))
     gaps = places.join(F.broadcast(words.where(is_frequent).select("word")), "word", "left_anti")
-    filled = stage(gaps.join(words.where(~is_frequent), "word").select(*KEY, "position", "ids"))
+    gaps, others = salted_words(gaps, words.where(~is_frequent))
+    filled = stage(gaps.join(others, "word").select(*KEY, "position", "ids"))
     in_order = F.sort_array(F.collect_list(F.struct("position", "ids")))
     return filled.repartition(*KEY).distinct().groupBy(*KEY).agg(in_order["ids"].alias("ids"))
 

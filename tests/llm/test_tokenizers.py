@@ -6,6 +6,7 @@ import pytest
 import sentencepiece
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fevercast.llm import bpe
@@ -68,6 +69,25 @@ def test_ids_and_their_text_do_not_depend_on_how_words_travel(spark, library, ma
     assert_rows(actual, [(doc_id, ids, library.decode(ids, skip_special_tokens=False)) for doc_id, ids in encoded])
 
 
+def test_a_frequent_word_that_is_too_long_to_broadcast_keeps_its_ids(spark, library, monkeypatch):
+    monkeypatch.setattr(bpe, "MIN_SALTED_COUNT", 100)
+    ruler = "=-" * bpe.MAX_BROADCAST_WORD_BYTES
+    texts = [f"{ruler} {number} {prose(number, 5)} {ruler}{number}\n{ruler}" for number in range(300)]
+    encoded = bpe.encode(documents(spark, texts), tokenizer_file(WORD_TOKENIZER))
+    assert_rows(encoded, [(n, library.encode(text, add_special_tokens=False).ids) for n, text in enumerate(texts)])
+
+
+def test_a_word_that_fills_a_third_of_all_places_is_spread_over_many_keys(spark):
+    n_frequent = bpe.MIN_SALTED_COUNT
+    word = F.when(F.col("id") % 3 == 0, "frequent").otherwise((F.col("id") % 3000).cast("string"))
+    places = spark.range(3 * n_frequent).select(F.col("id").alias("position"), word.alias("word"))
+    places = places.withColumns({"rank": F.lit(0), "variant": F.lit(0)})
+    salted, table = bpe.salted_words(places, places.groupBy("word").count().withColumn("ids", F.lit([1])))
+    per_key = salted.join(table, "word").groupBy("word").count()
+    n_joined, largest = per_key.select(F.sum("count"), F.max("count")).first()
+    assert n_joined == 3 * n_frequent and largest < n_frequent / 100
+
+
 def test_decoding_skips_unknown_ids(spark, library):
     rows = local_frame(spark, [([320, 99_999, None, 49_407],), (None,), ([],), ([-1],)], "token_ids array<int>")
     decoded = bpe.decode(rows, tokenizer_file(WORD_TOKENIZER)).select("decoded")
