@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevercast.llm.documents import KEY, key_columns, let, or_empty, with_findings
-from fevercast.llm.skew import frequency_floor
+from fevercast.llm.skew import frequency_floor, salted_lookup
 from fevercast.llm.staging import stage, stage_result
 
 VERDICTS = ("allow", "block")
@@ -47,7 +47,10 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModelSettings:
-    """A model keeps strings seen ``min_count`` times, or as many more as it takes to keep at most ``max_strings``."""
+    """A model keeps every string seen ``min_count`` times.
+
+    At most ``max_strings`` of them are broadcast. That decides how strings travel, and never the result.
+    """
 
     max_order: int = 5
     min_count: int = 2
@@ -56,11 +59,15 @@ class UrlModelSettings:
 
 
 class CharacterModels(NamedTuple):
-    """Per verdict, the own probability of each ``gram``'s last character, and what each ``context`` passes down."""
+    """Per verdict, the own probability of each ``gram``'s last character, and what each ``context`` passes down.
+
+    The rows marked ``is_frequent`` are few enough to broadcast, and ``has_rare`` tells whether there are others.
+    """
 
     grams: DataFrame
     contexts: DataFrame
     max_order: int
+    has_rare: bool
 
 
 def with_rules(urls: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
@@ -90,6 +97,11 @@ def _windows(max_order: int) -> Column:
     return F.explode(let(F.split(padded, ""), windows)).alias("window")
 
 
+def _endings(max_order: int) -> list[Column]:
+    """The grams with which a ``window`` ends, from the shortest."""
+    return [F.right("window", F.lit(order + 1)) for order in range(max_order + 1)]
+
+
 def _context(gram: Column) -> Column:
     return F.left(gram, F.length(gram) - 1)
 
@@ -98,41 +110,77 @@ def fit_models(examples: DataFrame, settings: UrlModelSettings = UrlModelSetting
     """Count the strings of all examples, which have a ``url`` and a ``verdict``, and smooth and prune the counts."""
     windows = examples.select("verdict", _windows(settings.max_order)).groupBy("window")
     longest = windows.agg(*[F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS])
-    endings = F.array(*[F.right("window", F.lit(order + 1)) for order in range(settings.max_order + 1)])
-    grams = longest.withColumn("gram", F.explode(endings)).groupBy("gram")
+    grams = longest.withColumn("gram", F.explode(F.array(*_endings(settings.max_order)))).groupBy("gram")
     counts = grams.agg(*[F.sum(verdict).alias(verdict) for verdict in VERDICTS])
     counts = stage(counts.withColumns({"total": sum(map(F.col, VERDICTS)), "context": _context(F.col("gram"))}))
-    is_kept = F.col("total") >= max(settings.min_count, frequency_floor(counts, "total", settings.max_strings))
+    is_kept = F.col("total") >= settings.min_count
+    floor = frequency_floor(counts.where(is_kept), "total", settings.max_strings)
+    is_frequent = F.col("total") >= floor
 
-    shares = [F.bool_or(is_kept).alias("is_used")]
+    shares = [F.bool_or(is_kept).alias("is_used"), F.bool_or(is_frequent).alias("is_frequent")]
     for verdict in VERDICTS:
         events = F.greatest(F.sum(verdict) + F.count_if(F.col(verdict) > 0), F.lit(1))
         kept_events = F.sum(F.when(is_kept, F.col(verdict)))
         shares += [events.alias(f"{verdict}_events"), (1 - kept_events / events).alias(f"{verdict}_escape")]
     contexts = stage(counts.groupBy("context").agg(*shares).where("is_used"))
     own = [(F.col(verdict) / F.col(f"{verdict}_events")).alias(verdict) for verdict in VERDICTS]
-    kept = stage(counts.where(is_kept).join(F.broadcast(contexts), "context").select("gram", *own))
-    escapes = contexts.select("context", *[F.col(f"{verdict}_escape").alias(verdict) for verdict in VERDICTS])
-    return CharacterModels(kept, escapes, settings.max_order)
+    kept = stage(counts.where(is_kept).join(contexts, "context").select("gram", is_frequent.alias("is_frequent"), *own))
+    escapes = [F.col(f"{verdict}_escape").alias(verdict) for verdict in VERDICTS]
+    return CharacterModels(kept, contexts.select("context", "is_frequent", *escapes), settings.max_order, floor > 1)
 
 
-def score_urls(urls: DataFrame, models: CharacterModels, key: Sequence[str]) -> DataFrame:
-    """The ``score`` of each row's ``url`` by its unique ``key``. The models' sizes are bounded by their settings."""
-    grams = F.broadcast(models.grams.select("gram", F.struct(*VERDICTS).alias("own")))
-    contexts = F.broadcast(models.contexts.select("context", F.struct(*VERDICTS).alias("escape")))
-    unseen = [F.lit(_UNSEEN_PROBABILITY).alias(verdict) for verdict in VERDICTS]
-    characters = urls.select(*key, _windows(models.max_order), *unseen)
-
-    def interpolated(verdict: str) -> Column:
-        own, escape = F.coalesce(F.col("own")[verdict], F.lit(0.0)), F.coalesce(F.col("escape")[verdict], F.lit(1.0))
-        return (own + escape * F.col(verdict)).alias(verdict)
-
-    for order in range(models.max_order + 1):
-        gram = F.right("window", F.lit(order + 1))
-        keyed = characters.withColumns({"gram": gram, "context": _context(gram)})
+def _terms(models: CharacterModels, wanted: Column) -> tuple[DataFrame, DataFrame]:
+    """The ``own`` probabilities of the wanted grams, and the ``escape`` of the wanted contexts."""
+    grams = models.grams.where(wanted).select("gram", F.struct(*VERDICTS).alias("own"))
+    return grams, models.contexts.where(wanted).select("context", F.struct(*VERDICTS).alias("escape"))
+
+
+def _interpolated(own: Column, escape: Column, shorter: Column) -> Column:
+    return F.coalesce(own, F.lit(0.0)) + F.coalesce(escape, F.lit(1.0)) * shorter
+
+
+def _broadcast_chances(characters: DataFrame, models: CharacterModels) -> DataFrame:
+    """Add each verdict's probability of a ``window``'s last character, for windows that need no rare string."""
+    grams, contexts = map(F.broadcast, _terms(models, F.col("is_frequent")))
+    chances = characters.withColumns({verdict: F.lit(_UNSEEN_PROBABILITY) for verdict in VERDICTS})
+    longer = [_interpolated(F.col("own")[name], F.col("escape")[name], F.col(name)).alias(name) for name in VERDICTS]
+    for gram in _endings(models.max_order):
+        keyed = chances.withColumns({"gram": gram, "context": _context(gram)})
         found = keyed.join(grams, "gram", "left").join(contexts, "context", "left")
-        characters = found.select(*key, "window", *map(interpolated, VERDICTS))
-    return characters.groupBy(*key).agg(F.avg(F.ln(F.col("allow") / F.col("block"))).alias("score"))
+        chances = found.select(*characters.columns, *longer)
+    return chances
+
+
+def _shuffled_chances(characters: DataFrame, models: CharacterModels, key: Sequence[str]) -> DataFrame:
+    """Like :func:`_broadcast_chances`, for any window. Each distinct one is looked up once in the whole models."""
+    grams, contexts = _terms(models, F.lit(True))
+    windows = stage(characters.select("window").distinct())
+    endings = windows.select("window", F.posexplode(F.array(*_endings(models.max_order))).alias("order", "gram"))
+    needed = endings.select("gram").distinct().withColumn("context", _context(F.col("gram")))
+    terms = needed.join(grams, "gram", "left").join(contexts, "context").drop("context")
+    found = salted_lookup(endings, terms, ["gram"], ["window"]).groupBy("window")
+    levels = found.agg(F.sort_array(F.collect_list(F.struct("order", "own", "escape"))).alias("levels"))
+
+    def chance(verdict: str) -> Column:
+        def longer(shorter: Column, level: Column) -> Column:
+            return _interpolated(level["own"][verdict], level["escape"][verdict], shorter)
+
+        return F.aggregate("levels", F.lit(_UNSEEN_PROBABILITY), longer).alias(verdict)
+
+    return salted_lookup(characters, stage(levels.select("window", *map(chance, VERDICTS))), ["window"], key)
+
+
+def score_urls(urls: DataFrame, models: CharacterModels, key: Sequence[str]) -> DataFrame:
+    """The ``score`` of each row's ``url`` by its unique ``key``."""
+    characters = urls.select(*key, _windows(models.max_order))
+    if models.has_rare:
+        # No ending of a window is rarer than the window itself, so a frequent one needs only what is broadcast.
+        frequent = F.broadcast(models.grams.where("is_frequent").select(F.col("gram").alias("window")))
+        common, others = (characters.join(frequent, "window", how) for how in ("left_semi", "left_anti"))
+        chances = _broadcast_chances(common, models).unionByName(_shuffled_chances(others, models, key))
+    else:
+        chances = _broadcast_chances(characters, models)
+    return chances.groupBy(*key).agg(F.avg(F.ln(F.col("allow") / F.col("block"))).alias("score"))
 
 
 def calibrate(holdout: DataFrame, max_false_block: float) -> float | None:

@@ -64,6 +64,19 @@ def test_scores_equal_witten_bell_by_definition(spark):
     assert_rows(score_urls(pages(spark, urls), models, ["page_id"]), [(n, score(url)) for n, url in enumerate(urls)])
 
 
+@pytest.mark.parametrize("max_strings", [0, 100])
+def test_strings_that_are_not_broadcast_count_all_the_same(spark, max_strings):
+    chance = random.Random(0)
+    hosts = {"".join(chance.choices("abcdefghé", k=7)): verdict for verdict in ("allow", "block") for _ in range(15)}
+    rows = [(f"http://{host}.test/{page}", verdict) for host, verdict in hosts.items() for page in range(3)]
+    examples = local_frame(spark, rows, "url string, verdict string")
+    whole, split = fit_models(examples), fit_models(examples, UrlModelSettings(max_strings=max_strings))
+    urls = pages(spark, [*(f"http://{host}.example/1" for host in hosts), "z🙂é", "", None])
+    assert_rows(score_urls(urls, split, ["page_id"]), score_urls(urls, whole, ["page_id"]))
+    assert split.grams.count() == whole.grams.count() > max_strings
+    assert all(table.where("is_frequent").count() <= max_strings for table in (split.grams, split.contexts))
+
+
 def test_the_cutoff_respects_the_limit_on_false_blocks(spark):
     rows = [(-3.0, "block"), (-2.0, "allow"), *[(-1.0, "block")] * 4, *[(1.0, "allow")] * 9]
     holdout = local_frame(spark, rows, "score double, verdict string")
