@@ -32,7 +32,7 @@ _TEXT_BOUNDARY = 1
 class Smoothing:
     """A distinctive expression has a G statistic of ``min_evidence`` and is ``min_ratio`` times likelier in one class.
 
-    If over ``max_expressions`` qualify, more evidence is asked for, so that the models can be broadcast.
+    At most ``max_expressions`` of them are broadcast. That decides how expressions travel, and never the result.
     """
 
     discount: float = 0.75
@@ -49,6 +49,11 @@ def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.roll(codes, 1) << 32 | codes, words.counts + 1
 
 
+def words_of(grams: np.ndarray) -> np.ndarray:
+    """The first words of all pairs, followed by their last words."""
+    return np.concatenate([grams >> 32, grams]) & _WORD_BITS
+
+
 class ClassModels(NamedTuple):
     """The terms of both models. Each array has one more column than it has keys, for whatever isn't listed.
 
@@ -61,14 +66,39 @@ class ClassModels(NamedTuple):
     backoff_weights: np.ndarray
     continuations: np.ndarray
 
-    def log_ratios(self, texts: pa.Array) -> pa.Array:
-        """The toxic less the ordinary log-likelihood of each whole text, per word. Null for a text without words."""
-        grams, lengths = word_pairs(texts)
-        pair, word = positions_in(grams, self.pairs), positions_in(grams & _WORD_BITS, self.words)
-        backed_off = self.backoff_weights.take(np.roll(word, 1), axis=1) * self.continuations.take(word, axis=1)
+    @classmethod
+    def of(cls, listed: pa.Table, totals: np.ndarray, discount: float) -> ClassModels:
+        """The terms for some rows of :class:`Expressions`, which include both words of each pair among them."""
+        is_pair = listed["gram"].to_numpy() >> 32 != 0
+        pairs, words = listed.filter(is_pair), listed.filter(~is_pair)
+        pair_grams, word_grams = pairs["gram"].to_numpy(), words["gram"].to_numpy()
+        context = positions_in(pair_grams >> 32 & _WORD_BITS, word_grams)
+        word_counts = np.maximum(_per_class(words, "count"), 1)
+        discounted = np.maximum(_per_class(pairs, "count") - discount, 0) / word_counts[:, context]
+        unlisted = [(0, 0), (0, 1)]
+        backoff_weights = 1 - np.pad(_per_class(words, "spent") / word_counts, unlisted)
+        continuations = _continuations(words, totals, discount)
+        return cls(pair_grams, np.pad(discounted, unlisted), word_grams, backoff_weights, continuations)
+
+    def log_ratios(self, grams: np.ndarray) -> np.ndarray:
+        """The toxic less the ordinary log-likelihood of each pair's last word."""
+        pair = positions_in(grams, self.pairs)
+        before, word = np.split(positions_in(words_of(grams), self.words), 2)
+        backed_off = self.backoff_weights.take(before, axis=1) * self.continuations.take(word, axis=1)
         toxic, ordinary = self.discounted.take(pair, axis=1) + backed_off
-        totals = np.add.reduceat(np.log(toxic / ordinary), offsets_of(lengths)[:-1])
-        return pa.array(totals / lengths, mask=lengths == 1)
+        return np.log(toxic / ordinary)
+
+
+class Expressions(NamedTuple):
+    """The counts of all distinctive expressions and their words: ``strong`` ones to broadcast, and the staged rest.
+
+    ``totals`` holds per class the contexts of all words, those of distinctive words, and what the discount takes there.
+    """
+
+    strong: pa.Table
+    weak: DataFrame
+    totals: np.ndarray
+    discount: float
 
 
 def _slice_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
@@ -126,33 +156,40 @@ def _per_class(table: pa.Table, kind: str) -> np.ndarray:
     return np.array([table[f"{name}_{kind}"].to_numpy() for name in CLASSES], float)
 
 
-def _continuations(words: pa.Table, all_contexts: np.ndarray, discount: float) -> np.ndarray:
+def _continuations(words: pa.Table, totals: np.ndarray, discount: float) -> np.ndarray:
     """The lowest level. What the discount takes from distinctive words returns to them by their shared counts."""
+    all_contexts, own, taken = totals
     contexts, is_own = _per_class(words, "contexts"), words["evidence"].is_valid().to_numpy()
-    shared, own = contexts.sum(axis=0), contexts * is_own
-    discounted = np.maximum(own - discount, 0)
-    freed = (own - discounted).sum(axis=1, keepdims=True) + discount
-    rest = all_contexts - own.sum(axis=1, keepdims=True) + discount
+    shared, discounted = contexts.sum(axis=0), np.maximum(contexts - discount, 0)
+    freed, rest = taken + discount, all_contexts - own + discount
     listed = np.where(is_own, discounted + freed * shared / max(own.sum(), 1), rest * shared / rest.sum())
-    return np.hstack([listed, rest]) / (all_contexts + discount + discount * is_own.any())
+    return np.hstack([listed, rest]) / (all_contexts + discount + discount * own.any())
+
+
+def _totals(counts: DataFrame, discount: float) -> np.ndarray:
+    contexts = [F.col(f"{name}_contexts") for name in CLASSES]
+    own = [F.when(F.col("evidence").isNotNull(), column).otherwise(0) for column in contexts]
+    taken = [F.least(column, F.lit(discount)) for column in own]
+    sums = counts.select(*map(F.sum, contexts + own + taken)).first()
+    return np.array([total or 0 for total in sums], float).reshape(-1, len(CLASSES), 1)
+
+
+def _parts(distinctive: DataFrame, discount: float) -> DataFrame:
+    """Expressions and their words, with the best evidence that each is part of, and what a word spends on its pairs."""
+    before, word = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(_WORD_BITS)
+    parts = distinctive.withColumn("part", F.explode(F.array_distinct(F.array("gram", before, word))))
+    sums = [F.max("evidence").alias("strength")]
+    for name in CLASSES:
+        discounted = F.greatest(F.col(f"{name}_count") - discount, F.lit(0.0))
+        sums.append(F.sum(F.when(F.col("part") == before, discounted).otherwise(0.0)).alias(f"{name}_spent"))
+    return parts.groupBy("part").agg(*sums).withColumnRenamed("part", "gram")
 
 
-def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> ClassModels:
-    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and collect what is distinctive."""
+def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Expressions:
+    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and keep what is distinctive."""
     counts = stage(count_expressions(examples, smoothing))
-    floor = frequency_floor(counts.where(F.col("evidence").isNotNull()), "evidence", smoothing.max_expressions)
-    counts = counts.withColumn("evidence", F.when(F.col("evidence") >= floor, F.col("evidence")))
-    with_parts = F.array("gram", F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(_WORD_BITS))
-    needed = counts.where(F.col("evidence").isNotNull()).select(F.explode(with_parts).alias("gram"))
-    listed = counts.join(F.broadcast(needed), "gram", "left_semi").toArrow().sort_by("gram")
-    all_contexts = counts.select(*[F.sum(f"{name}_contexts") for name in CLASSES]).first()
-
-    is_pair = listed["gram"].to_numpy() >> 32 != 0
-    pairs, words = listed.filter(is_pair), listed.filter(~is_pair)
-    pair_grams, word_grams = pairs["gram"].to_numpy(), words["gram"].to_numpy()
-    context = positions_in(pair_grams >> 32 & _WORD_BITS, word_grams)
-    context_counts = np.maximum(_per_class(words, "count")[:, context], 1)
-    discounted = np.maximum(_per_class(pairs, "count") - smoothing.discount, 0) / context_counts
-    backoff_weights = 1 - np.array([np.bincount(context, row, len(words) + 1) for row in discounted])
-    continuations = _continuations(words, np.array([[total or 0] for total in all_contexts]), smoothing.discount)
-    return ClassModels(pair_grams, np.pad(discounted, [(0, 0), (0, 1)]), word_grams, backoff_weights, continuations)
+    distinctive = counts.where(F.col("evidence").isNotNull())
+    listed = stage(counts.join(_parts(distinctive, smoothing.discount), "gram"))
+    is_strong = F.col("strength") >= frequency_floor(distinctive, "evidence", smoothing.max_expressions)
+    strong, weak = (listed.where(wanted).drop("strength") for wanted in (is_strong, ~is_strong))
+    return Expressions(strong.toArrow(), weak, _totals(counts, smoothing.discount), smoothing.discount)

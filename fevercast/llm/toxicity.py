@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fevercast.llm.batches import map_slices, per_worker
+from fevercast.llm.batches import SLICE_BYTES, binaries_of, flat_bytes, map_slices, offsets_of, per_worker, positions_in
 from fevercast.llm.documents import KEY, KEY_DDL, key_columns, text_bytes, with_findings
-from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models
+from fevercast.llm.kneser_ney import ClassModels, Expressions, Smoothing, fit_models, word_pairs, words_of
 from fevercast.llm.staging import stage, stage_result
 
 MAX_BROADCAST_LABELS = 2_000_000
@@ -25,6 +26,10 @@ MAX_BROADCAST_LABELS = 2_000_000
 _GRID_UNIT, _GRID_STEPS, _GRID_LIMIT = 1e-3, 16, 160
 # This much of a score follows the ratio itself, which keeps the order of texts within a step of the calibration.
 _TIE_BREAK = 0.01
+# A fuller bitmap sends more pairs through the join in vain, and changes no result.
+_BITMAP_BYTES_PER_GRAM, _MAX_BITMAP_BYTES = 32, 16 << 20
+_PARTIAL_DDL = f"{KEY_DDL}, length long, total double, pending binary"
+_PARTIAL_ROW_BYTES = 40
 
 
 def _labels_by_rank(labels: DataFrame) -> DataFrame:
@@ -33,15 +38,81 @@ def _labels_by_rank(labels: DataFrame) -> DataFrame:
     return F.broadcast(per_id) if per_id.count() <= MAX_BROADCAST_LABELS else per_id
 
 
-def log_ratios(docs: DataFrame, models: ClassModels) -> DataFrame:
-    """The ``log_ratio`` of :meth:`ClassModels.log_ratios` per document key."""
-    shared = per_worker(docs.sparkSession, ClassModels, *models)
+def _bitmap(weak: DataFrame, n_grams: int) -> np.ndarray:
+    """A bit for the remainder of each ``gram``. The divisor is odd, so that both words of a pair count."""
+    n_cells = min(n_grams * _BITMAP_BYTES_PER_GRAM, _MAX_BITMAP_BYTES) // 8 + 1
+    bits = weak.select(F.pmod("gram", F.lit(64 * n_cells - 1)).cast("int").alias("bit"))
+    cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)"))).toArrow()
+    bitmap = np.zeros(n_cells, np.int64)
+    bitmap[cells[0].to_numpy()] = cells[1].to_numpy()
+    return bitmap
+
+
+def _may_be_weak(grams: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
+    bits = grams % (64 * len(bitmap) - 1)
+    return (bitmap.take(bits >> 6) >> (bits & 63) & 1).astype(bool)
+
+
+def _pending_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The pending pairs of all rows, and where each row's start."""
+    data, offsets = flat_bytes(rows["pending"])
+    return data.view(np.int64), offsets[:-1] // 8
+
+
+def _with_words(pairs: np.ndarray) -> np.ndarray:
+    return pa.array(np.concatenate([pairs, words_of(pairs)])).unique().to_numpy()
+
+
+def _completed(partial: DataFrame, expressions: Expressions, bitmap: Broadcast) -> DataFrame:
+    """Add the pending pairs to each ``total``. A block of documents asks once for each weak expression it may need."""
+    strong, weak, totals, discount = expressions
+    shared = partial.sparkSession.sparkContext.broadcast(strong)
+
+    def ask(rows: pa.Table) -> pa.Table:
+        grams = _with_words(_pending_pairs(rows)[0])
+        grams = grams[_may_be_weak(grams, bitmap.value)]
+        return pa.table({"block": pa.repeat(rows["block"][0], len(grams)), "gram": grams})
+
+    def complete(rows: pa.Table, answers: pa.Table) -> pa.Table:
+        pairs, starts = _pending_pairs(rows)
+        at_hand = shared.value.filter(positions_in(shared.value["gram"], _with_words(pairs)) >= 0)
+        listed = pa.concat_tables([at_hand, answers.select(at_hand.column_names).cast(at_hand.schema)])
+        rest = np.add.reduceat(ClassModels.of(listed, totals, discount).log_ratios(pairs), starts)
+        return rows.select([*KEY, "length"]).append_column("total", pa.array(rows["total"].to_numpy() + rest))
+
+    is_done = F.length("pending") == 0
+    waiting = partial.where(~is_done)
+    n_bytes = waiting.select(F.sum(F.length("pending") + _PARTIAL_ROW_BYTES)).first()[0] or 0
+    blocks = waiting.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(n_bytes // SLICE_BYTES + 1))).groupBy("block")
+    answers = blocks.applyInArrow(ask, "block long, gram long").join(weak, "gram").groupBy("block")
+    completed = blocks.cogroup(answers).applyInArrow(complete, f"{KEY_DDL}, length long, total double")
+    return partial.where(is_done).drop("pending").unionByName(completed)
+
+
+def log_ratios(docs: DataFrame, expressions: Expressions) -> DataFrame:
+    """Per document key, the toxic less the ordinary log-likelihood per word. Null for a text without words.
+
+    The broadcast expressions score every pair that surely needs no other. The remaining pairs wait for a join.
+    """
+    spark, (strong, weak, totals, discount) = docs.sparkSession, expressions
+    models, n_weak = per_worker(spark, ClassModels, *ClassModels.of(strong, totals, discount)), weak.count()
+    bitmap = spark.sparkContext.broadcast(_bitmap(weak, n_weak)) if n_weak else None
 
     def compare_models(rows: pa.RecordBatch) -> pa.RecordBatch:
-        return rows.select(KEY).append_column("log_ratio", shared().log_ratios(rows["text"]))
+        pairs, lengths = word_pairs(rows["text"])
+        offsets, waits = offsets_of(lengths), np.zeros(len(pairs), bool)
+        if n_weak:
+            waits = _may_be_weak(np.concatenate([pairs, words_of(pairs)]), bitmap.value).reshape(3, -1).any(axis=0)
+        total = np.add.reduceat(np.where(waits, 0, models().log_ratios(pairs)), offsets[:-1])
+        pending = binaries_of(offsets_of(waits)[offsets], pairs[waits])
+        key = {part: rows[part] for part in KEY}
+        return pa.record_batch({**key, "length": lengths, "total": total, "pending": pending})
 
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
-    return map_slices(texts, compare_models, f"{KEY_DDL}, log_ratio double").dropDuplicates(list(KEY))
+    sums = map_slices(texts, compare_models, _PARTIAL_DDL).dropDuplicates(list(KEY))
+    if n_weak:
+        sums = _completed(stage(sums), expressions, bitmap)
+    return sums.select(*KEY, F.when(F.col("length") > 1, F.col("total") / F.col("length")).alias("log_ratio"))
 
 
 def _grid_step(ratio: Column) -> Column:

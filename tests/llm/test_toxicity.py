@@ -3,12 +3,15 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from fevercast.llm.kneser_ney import Smoothing, fit_models
+from fevercast.llm import toxicity
+from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models
 from fevercast.llm.toxicity import isotonic, score_toxicity
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
+from tests.support import assert_rows
 
 # The words of the last insult are harmless in any other order, and ordinary texts use them so.
 INSULTS = ["Blorf!", "snarg", "go vanish"]
@@ -42,8 +45,10 @@ def test_held_out_texts_are_told_apart_by_words_and_by_pairs(spark, docs):
 @pytest.mark.parametrize("max_expressions", [100, 2])
 def test_each_context_has_a_distribution_per_class(docs, max_expressions):
     examples = docs.select(F.col("text").cast("binary"), is_toxic(F.col("doc_id")).alias("is_toxic")).dropna()
-    models = fit_models(examples, Smoothing(max_expressions=max_expressions))
-    assert len(models.pairs) <= max_expressions and len(models.words) <= 2 * max_expressions
+    strong, weak, totals, discount = fit_models(examples, Smoothing(max_expressions=max_expressions))
+    broadcast = ClassModels.of(strong, totals, discount)
+    assert len(broadcast.pairs) <= max_expressions and len(broadcast.words) <= 2 * max_expressions
+    models = ClassModels.of(pa.concat_tables([strong, weak.toArrow()]), totals, discount)
     for place, word in enumerate(models.words):
         own = models.discounted[:, :-1][:, models.pairs >> 32 & 0xFFFFFFFF == word].sum(axis=1)
         assert own + models.backoff_weights[:, place] == pytest.approx([1, 1])
@@ -53,6 +58,28 @@ def test_each_context_has_a_distribution_per_class(docs, max_expressions):
     assert models.continuations.min() > 0 and models.backoff_weights.min() > 0
 
 
+@pytest.fixture(scope="module")
+def known_labels(spark):
+    return labels(spark, "toxic", [(doc_id, int(is_toxic(doc_id))) for doc_id in range(N_LABELLED)])
+
+
+@pytest.fixture(scope="module")
+def broadcast_scores(docs, known_labels):
+    return score_toxicity(docs, known_labels).drop("text").collect()
+
+
+@pytest.mark.parametrize(
+    "max_expressions, sizes", [(2, {}), (0, {"SLICE_BYTES": 1000}), (2, {"SLICE_BYTES": 1, "_MAX_BITMAP_BYTES": 0})]
+)
+def test_expressions_that_are_not_broadcast_count_all_the_same(
+    docs, known_labels, broadcast_scores, monkeypatch, max_expressions, sizes
+):
+    for name, size in sizes.items():
+        monkeypatch.setattr(toxicity, name, size)
+    scored = score_toxicity(docs.union(docs), known_labels, Smoothing(max_expressions=max_expressions))
+    assert_rows(scored.drop("text"), broadcast_scores * 2)
+
+
 @pytest.mark.parametrize("known, level", [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
 def test_labels_of_one_class_or_none_give_its_share(spark, known, level):
     scored = score_toxicity(documents(spark, ["a b", "c d", "e"]), labels(spark, "toxic", known))
