@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections import Counter
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,16 +14,32 @@ from fevercast.runtime import staged, staging_scope
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_lock = Lock()
+_writers: Counter[SparkSession] = Counter()
+_own_setting: dict[SparkSession, str] = {}
+
+
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep the setting on while any thread stages in this session. The last to finish puts the session's own back."""
+    with _lock:
+        _own_setting.setdefault(spark, spark.conf.get(_SHUFFLE_CLEANUP))
+        _writers[spark] += 1
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        with _lock:
+            _writers[spark] -= 1
+            if not _writers[spark]:
+                del _writers[spark]
+                spark.conf.set(_SHUFFLE_CLEANUP, _own_setting.pop(spark))
+
 
 def stage(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, and let Spark free the shuffle files behind them at once."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
+    with _freeing_shuffles(rows.sparkSession):
         return staged(rows, compression="zstd")
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
 
 
 def stage_result(spark: SparkSession, build: Callable[[], DataFrame]) -> DataFrame:
