@@ -14,9 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 4 << 20
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 NOT_ALPHANUMERIC = bytes(code for code in range(128) if not chr(code).isalnum())
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python batches of :data:`BATCH_BYTES`, unless the session has a limit of its own.
+
+    Spark's default lets the JVM and each worker hold some hundred megabytes of long rows outside the heap. The limit
+    is read when a plan runs, so it has to stay set. It changes no result.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, BATCH_BYTES)
+
+
 def bounded_slices(values: Any, max_bytes: int = SLICE_BYTES) -> Iterator[Any]:
     """Cut an Arrow array or batch into slices, in order, of at most ``max_bytes`` or else of one row."""
     if len(values) > 1 and values.nbytes > max_bytes:
@@ -91,6 +103,12 @@ def list_lengths(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return pc.list_value_length(lists).fill_null(0).to_numpy().astype(np.int64)
 
 
+def gathered(lists: pa.ListArray, picks: np.ndarray, offsets: np.ndarray) -> pa.ListArray:
+    """Row ``i`` strings together the lists that the picks from ``offsets[i]`` up to ``offsets[i + 1]`` name."""
+    picked = lists.take(picks)
+    return lists_of(offsets_of(list_lengths(picked))[offsets], picked.flatten())
+
+
 def owners(lengths: np.ndarray) -> np.ndarray:
     """For each element of several consecutive runs, the number of its run."""
     return np.repeat(np.arange(len(lengths)), lengths)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fevercast.operators.frames import local_frame
 
 SYLLABLES = ["ka", "to", "mi", "ra", "su", "ne", "lo", "vi", "ßa", "é", "th", "ing"]
+FRAGMENTS = [*"aeinst'.,!?:; \n\x0b1éΣ\u0301\u00a0語-=", "'s", "'ll", "the", "Ing", "<|endoftext|>", "    "]
 ODD_TEXTS = [
     None,
     "",
@@ -30,6 +31,11 @@ def prose(seed, n_words):
     return " ".join("".join(chance.choices(SYLLABLES, k=chance.randint(1, 4))) for _ in range(n_words))
 
 
+def jumbles(n_texts):
+    """Short texts of :data:`FRAGMENTS`, which meet in all the ways that matter to a tokenizer."""
+    return ["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 60)) for seed in range(n_texts)]
+
+
 def edited(text, seed, n_edits):
     """A text with some of its words replaced."""
     chance, words = random.Random(seed), text.split(" ")

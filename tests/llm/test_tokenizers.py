@@ -15,16 +15,10 @@ from fevercast.llm.token_counts import count_batch, count_tokens, merge_ranks
 from fevercast.llm.transducer import CountingTransducer
 from fevercast.operators.frames import local_frame
 from tests import support
-from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.llm.corpus import FRAGMENTS, ODD_TEXTS, documents, jumbles, prose
 from tests.support import assert_rows
 
-FRAGMENTS = [*"aeinst'.,!?:; \n\x0b1éΣ\u0301\u00a0語-=", "'s", "'ll", "the", "Ing", "<|endoftext|>", "    "]
-TEXTS = [
-    *ODD_TEXTS,
-    *ODD_TEXTS,
-    prose(0, 60_000),
-    *["".join(random.Random(seed).choices(FRAGMENTS, k=seed % 60)) for seed in range(600)],
-]
+TEXTS = [*ODD_TEXTS, *ODD_TEXTS, prose(0, 60_000), *jumbles(600)]
 
 
 @pytest.fixture(scope="module")
