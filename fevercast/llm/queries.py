@@ -11,9 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fevercast.llm import byte_bpe
+from fevercast.llm.alignment import align_tokens
 from fevercast.llm.bpe import decode, encode
 from fevercast.llm.capture_index import capture_index
 from fevercast.llm.decontamination import find_contamination
+from fevercast.llm.digests import groups_sha256, packed_ids_sha256
 from fevercast.llm.documents import or_empty
 from fevercast.llm.jaccard_join import with_components
 from fevercast.llm.line_dedup import remove_repeated_lines
@@ -29,6 +32,8 @@ from fevercast.sources.stored import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 CONTEXT_TOKENS = 4096
 TOXIC_SCORE = 0.7
 URL_RULES = (
@@ -122,3 +127,29 @@ def token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def byte_token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode and decode each document by byte-level ranks, and give its number of tokens and digests of both."""
+    ranks = tokenizer_file(MULTILINGUAL_RANKS, tokenizer_dir)
+    return byte_bpe.decode(byte_bpe.encode(read_table(spark, sf_dir, "documents"), ranks), ranks).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        packed_ids_sha256("token_ids").alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
+    files = [tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
+    aligned = align_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"), *files).documents
+    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
+    return aligned.select(
+        "doc_id",
+        *[F.size(lists).cast("long").alias(name) for name, lists in sizes.items()],
+        "n_links",
+        "n_best",
+        "count_sum",
+        groups_sha256().alias("groups_sha256"),
+    )

@@ -3,12 +3,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from fevercast.llm import bpe
+from fevercast.llm import bpe, byte_bpe
+from fevercast.llm.alignment import align_tokens
 from fevercast.llm.decontamination import find_contamination
 from fevercast.llm.jaccard_join import with_components
 from fevercast.llm.line_dedup import remove_repeated_lines
 from fevercast.llm.quality import judge_quality
-from fevercast.llm.queries import PIECE_MODEL, URL_RULES, WORD_TOKENIZER, tokenizer_file
+from fevercast.llm.queries import (
+    BYTE_TOKENIZER,
+    MULTILINGUAL_RANKS,
+    PIECE_MODEL,
+    URL_RULES,
+    WORD_TOKENIZER,
+    tokenizer_file,
+)
 from fevercast.llm.substring_dedup import remove_repeated_substrings
 from fevercast.llm.token_counts import count_tokens
 from fevercast.llm.toxicity import score_toxicity
@@ -22,6 +30,15 @@ def round_trip(docs, tables):
     return bpe.decode(bpe.encode(docs, tokenizer_file(WORD_TOKENIZER)), tokenizer_file(WORD_TOKENIZER))
 
 
+def byte_round_trip(docs, tables):
+    ranks = tokenizer_file(MULTILINGUAL_RANKS)
+    return byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks)
+
+
+def alignment(docs, tables):
+    return align_tokens(docs, tokenizer_file(BYTE_TOKENIZER), tokenizer_file(PIECE_MODEL)).documents
+
+
 def as_pages(docs):
     return docs.withColumns({"page_id": F.col("doc_id"), "url": F.col("text")})
 
@@ -36,6 +53,8 @@ OPERATORS = {
     "decontamination": lambda docs, tables: find_contamination(docs, tables.read("benchmark")),
     "toxicity": lambda docs, tables: score_toxicity(docs, tables.read("labels")),
     "round trip": round_trip,
+    "byte round trip": byte_round_trip,
+    "alignment": alignment,
 }
 ROWS = [*enumerate(ODD_TEXTS), (None, None), (None, "no id"), (3, "shares an id"), *[(-(2**63), prose(0, 80))] * 2]
 
