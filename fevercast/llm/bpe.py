@@ -9,6 +9,7 @@ each token would have to be sorted or gathered back into its document, at many t
 
 The results equal those of the ``tokenizers`` library without added special tokens, truncation or padding. The strings
 of special tokens inside a text become those tokens. The tokenizer must be one that drops white space between words.
+A very long text is encoded whole, in time and memory proportional to its length.
 """
 
 from __future__ import annotations
@@ -25,8 +26,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from fevercast.llm.batches import (
+    BATCH_BYTES,
     binaries_of,
     flat_bytes,
+    limit_batches,
     list_lengths,
     lists_of,
     offsets_of,
@@ -49,8 +52,8 @@ MIN_SALTED_COUNT = 100_000
 _PROBE = " It's  a café, isn't it?!\n\tOK.\x0b12:30 x;y "
 _IDS = pa.list_(pa.int32())
 _GAP = 0
-# Arrow hashes the frequent words anew for each lookup, so lookups take large slices.
-_LOOKUP_BYTES = 10 << 20
+# Each packed word number, and each word on its way through the tokenizer, takes many times its size.
+_DENSE_SLICE_BYTES = 256 << 10
 
 
 def load_tokenizer(tokenizer_file: str | os.PathLike) -> Tokenizer:
@@ -78,7 +81,7 @@ def word_table(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
         return pa.array([encode(word, add_special_tokens=False).ids for word in words.to_pylist()], _IDS)
 
     counts = docs.select(F.explode(_words()).alias("word")).groupBy("word").count()
-    return counts.withColumn("ids", sliced_udf(encode_words, "array<int>")("word"))
+    return counts.withColumn("ids", sliced_udf(encode_words, "array<int>", _DENSE_SLICE_BYTES)("word"))
 
 
 def salted_words(places: DataFrame, words: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -144,8 +147,12 @@ class FrequentWords(NamedTuple):
         return cls(table["word"].combine_chunks(), offsets_of(np.append(1, list_lengths(table["ids"]))), ids)
 
     def outlines(self, texts: pa.ListArray) -> pa.Array:
-        """Each list of words as its packed word numbers."""
-        return _packed(positions_in(texts.flatten(), self.words) + 1, offsets_of(list_lengths(texts)))
+        """Each list of words as its packed word numbers. The hash table is built on their side, the smaller one."""
+        own = texts.flatten().dictionary_encode()
+        matches = positions_in(self.words, own.dictionary)
+        numbers = np.full(len(own.dictionary), _GAP, np.int32)
+        numbers[matches[matches >= 0]] = np.flatnonzero(matches >= 0) + 1
+        return _packed(numbers[own.indices.to_numpy()], offsets_of(list_lengths(texts)))
 
     def spliced(self, outlines: pa.Array, rare_ids: pa.ListArray) -> pa.Array:
         """Put the ids of each numbered word in its place, and fill the gaps with those of the rare words, in order."""
@@ -164,6 +171,7 @@ def encode(
 ) -> DataFrame:
     """Replace ``text`` by ``token_ids``. ``max_broadcast_words`` decides how words travel, and never the result."""
     spark = docs.sparkSession
+    limit_batches(spark)
     words = stage(word_table(docs, load_tokenizer(tokenizer_file)))
     is_short = F.octet_length("word") <= MAX_BROADCAST_WORD_BYTES
     is_frequent = is_short & (F.col("count") >= frequency_floor(words.where(is_short), "count", max_broadcast_words))
@@ -176,10 +184,10 @@ def encode(
         return frequent().spliced(*rows.flatten())
 
     *key, outline, rare = (free_name(docs, f"_{name}") for name in (*KEY, "outline", "rare"))
-    numbers = sliced_udf(outlines, "binary", _LOOKUP_BYTES)(_words())
+    numbers = sliced_udf(outlines, "binary", 2 * BATCH_BYTES)(_words())
     outlined = docs.withColumns({**dict(zip(key, key_columns())), outline: numbers})
     fillings = stage_result(spark, lambda: _rare_ids(docs, words, is_frequent)).toDF(*key, rare)
-    ids = sliced_udf(token_ids, "array<int>")(F.struct(outline, rare))
+    ids = sliced_udf(token_ids, "array<int>", _DENSE_SLICE_BYTES)(F.struct(outline, rare))
     encoded = with_fields(outlined.join(fillings, key, "left"), F.struct(ids.alias("token_ids")))
     return encoded.drop("text", *key, outline, rare)
 
