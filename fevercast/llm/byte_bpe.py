@@ -55,8 +55,11 @@ _NO_TOKEN = -1
 
 
 def _connect() -> duckdb.DuckDBPyConnection:
-    """A database inside this process that uses the task's one core and writes no files."""
-    return duckdb.connect(config={"threads": 1, "temp_directory": ""})
+    """A database inside this process that writes no files and works on the calling thread alone.
+
+    Rows are handed to it as NumPy columns, since scanning an Arrow table would make it wait for further threads.
+    """
+    return duckdb.connect(config={"threads": 1, "async_threads": 0, "temp_directory": ""})
 
 
 class WordEncoder:
@@ -64,7 +67,8 @@ class WordEncoder:
 
     def __init__(self, vocabulary: pa.Table, merges: pa.Table) -> None:
         self._database = _connect()
-        self._database.from_arrow(merges).create("merges")
+        self._database.register("given", {name: merges[name].to_numpy() for name in merges.column_names})
+        self._database.execute("CREATE TABLE merges AS FROM given")
         self._pieces, self._ids = vocabulary["piece"].combine_chunks(), vocabulary["id"].to_numpy()
         self._byte_ids = self._ids[positions_in(pa.array(bytes([byte]) for byte in range(256)), self._pieces)]
 
@@ -84,10 +88,10 @@ class WordEncoder:
         next_ids = np.roll(ids, -1)
         next_ids[offsets[1:] - 1] = _NO_TOKEN
         places = {"word": owners(np.diff(offsets)).astype(np.int32), "start": np.arange(len(data), dtype=np.int32)}
-        self._database.register("byte_rows", pa.table({**places, "id": ids, "next_id": next_ids}))
-        tokens = self._database.sql(query).to_arrow_table()
+        self._database.register("byte_rows", {**places, "id": ids, "next_id": next_ids})
+        tokens = self._database.execute(query).fetchnumpy()
         starting = np.full(len(data), _NO_TOKEN, np.int32)
-        starting[tokens["start"].to_numpy()] = tokens["id"].to_numpy()
+        starting[tokens["start"]] = tokens["id"]
         return starting
 
     def encode(self, words: pa.Array) -> pa.ListArray:
@@ -121,15 +125,16 @@ class PieceDecoder:
 
     def __init__(self, vocabulary: pa.Table) -> None:
         self._database = _connect()
-        self._database.register("vocabulary", vocabulary).execute(byte_bpe_sql.SPELL_PIECES)
+        digits = np.array([piece.hex() for piece in vocabulary["piece"].to_pylist()], object)
+        self._database.register("given", {"id": vocabulary["id"].to_numpy(), "digits": digits})
+        self._database.execute("CREATE TABLE pieces AS FROM given")
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
-        ids = lists.flatten()
+        ids = lists.flatten().fill_null(_NO_TOKEN).to_numpy()
         places = {"row_no": owners(list_lengths(lists)), "position": np.arange(len(ids), dtype=np.int32)}
-        self._database.register("id_rows", pa.table({**places, "id": ids}))
-        texts = self._database.sql(byte_bpe_sql.JOIN_PIECES_IN_ORDER).to_arrow_table()
-        found = positions_in(np.arange(len(lists)), texts["row_no"].combine_chunks())
-        return texts["decoded"].combine_chunks().take(pa.array(found, mask=found < 0)).fill_null(b"")
+        self._database.register("id_rows", {**places, "id": ids})
+        texts = dict(self._database.execute(byte_bpe_sql.JOIN_PIECES_IN_ORDER).fetchall())
+        return pa.array([texts.get(row_no, b"") for row_no in range(len(lists))], pa.binary())
 
 
 def encode(docs: DataFrame, rank_file: str | os.PathLike, split_pattern: str = SPLIT_PATTERN) -> DataFrame:

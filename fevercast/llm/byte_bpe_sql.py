@@ -77,8 +77,6 @@ SELECT start, id FROM tokens WHERE settled
 """
 
 # Pieces needn't be UTF-8, so they are joined as hexadecimal text.
-SPELL_PIECES = "CREATE TABLE pieces AS SELECT id, hex(piece) AS digits FROM vocabulary"
-
 JOIN_PIECES_IN_ORDER = """
 SELECT row_no, unhex(string_agg(digits, '' ORDER BY position)) AS decoded
 FROM id_rows JOIN pieces USING (id)
