@@ -22,6 +22,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
@@ -49,7 +50,7 @@ from fevercast.llm.tokenizer_pair import TokenizerPair, read_tokenizers, spaced_
 
 WORD_SLICE_BYTES = 256 << 10
 TOKEN_COLUMNS = ("a_ids", "b_ids", "a_sizes", "b_sizes")
-_LINK_TOTALS = ("n_links", "n_best", "count_sum")
+TOTALS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _PACKED = ("texts", *TOKEN_COLUMNS)
 _WORD_SCHEMA = pa.schema({**dict.fromkeys(TOKEN_COLUMNS, pa.list_(pa.int32())), "is_exact": pa.bool_()})
 
@@ -58,8 +59,8 @@ class Alignment(NamedTuple):
     """What :func:`align_tokens` finds.
 
     In ``documents``, ``text`` is replaced by ``a_ids`` and ``b_ids``, and by ``a_sizes`` and ``b_sizes``, which say how
-    many tokens of each side every group has. ``n_links`` counts the links, ``n_best`` those of best pairs, and
-    ``count_sum`` adds up the counts of all links.
+    many tokens of each side every group has. ``n_a``, ``n_b``, ``n_groups`` and ``n_links`` are the numbers of tokens,
+    groups and links. ``n_best`` counts the links of best pairs, and ``count_sum`` adds up the counts of all links.
 
     ``pairs`` has each linked ``a_id`` and ``b_id`` with its ``count``, and whether that ``is_best`` for the ``a_id``.
     """
@@ -125,13 +126,24 @@ class _Block:
         """The :data:`TOKEN_COLUMNS` of each text."""
         return {name: gathered(self.lists[name], self._sequence, offsets_of(self._n_words)) for name in TOKEN_COLUMNS}
 
-    def link_total(self, pair_values: np.ndarray) -> np.ndarray:
-        """For each text, the sum over its links of a value per pair."""
-        per_word = _sums(pair_values[self._links.values.to_numpy()] * self._weights, list_lengths(self._links))
-        return _sums(per_word[self._sequence], self._n_words)
+    def written_groups(self) -> pa.Array:
+        """The groups of each text as in ``1,2|7;3|8,9``."""
+        ids = {side: self.lists[f"{side}_ids"].flatten().cast(pa.string()) for side in "ab"}
+        sizes = {side: self.lists[f"{side}_sizes"].flatten().to_numpy() for side in "ab"}
+        sides = [pc.binary_join(lists_of(offsets_of(sizes[side]), ids[side]), ",") for side in "ab"]
+        groups = pc.binary_join_element_wise(*sides, "|")
+        words = pc.binary_join(lists_of(offsets_of(list_lengths(self.lists["a_sizes"])), groups), ";")
+        return pc.binary_join(lists_of(offsets_of(self._n_words), words.take(self._sequence)), ";")
 
+    def totals(self, is_best: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+        """The :data:`TOTALS` of each text, given what the corpus says about each of the ``pairs``."""
+        pairs, n_links = self._links.values.to_numpy(), list_lengths(self._links)
+        per_word = [list_lengths(self.lists[name]) for name in ("a_ids", "b_ids", "a_sizes")]
+        per_word += [_sums(self._weights * factor, n_links) for factor in (1, is_best[pairs], counts[pairs])]
+        return {name: _sums(values[self._sequence], self._n_words) for name, values in zip(TOTALS, per_word)}
 
-def _aligned_blocks(docs: DataFrame, tokenizers: Callable[[], TokenizerPair]) -> DataFrame:
+
+def _aligned_blocks(rows: DataFrame, tokenizers: Callable[[], TokenizerPair]) -> DataFrame:
     """A row per ``block``: its packed lists, the pairs ``held`` in it, and the ``others``, its rows' other columns."""
 
     def align_block(number: int, rows: pa.RecordBatch) -> pa.RecordBatch:
@@ -150,26 +162,34 @@ def _aligned_blocks(docs: DataFrame, tokenizers: Callable[[], TokenizerPair]) ->
         slices = (rows for batch in batches for rows in bounded_slices(batch, 2 * BATCH_BYTES))
         yield from map(align_block, count(TaskContext.get().partitionId() << 32), slices)
 
-    text = F.coalesce(F.try_validate_utf8(or_empty()), F.lit("")).cast("binary").alias("text")
-    rows = docs.select(F.struct("*").dropFields("text", *TOKEN_COLUMNS, *_LINK_TOTALS).alias("others"), text)
     columns = ["block long", *[f"{name} binary" for name in _PACKED], "held array<struct<pair: long, count: long>>"]
     schema = StructType.fromDDL(", ".join(columns)).add("others", ArrayType(rows.schema["others"].dataType))
     return rows.mapInArrow(align_blocks, schema)
 
 
-def _describe(stored: pa.Table, counted: pa.Table) -> pa.Table:
-    block = _Block({name: _unpacked(stored[name][0]) for name in _PACKED})
-    found = positions_in(block.pairs, counted["pair"].combine_chunks())
-    is_best, counts = (np.append(counted[name].to_numpy(), 0)[found] for name in ("is_best", "count"))
-    totals = dict(zip(_LINK_TOTALS, map(block.link_total, (np.ones_like(counts), is_best, counts))))
-    return pa.table({**block.tokens(), **totals, "others": stored["others"][0].values})
+def align_tokens(
+    docs: DataFrame, byte_level_file: str | os.PathLike, piece_file: str | os.PathLike, as_text: bool = False
+) -> Alignment:
+    """Align every text under a ``tokenizers`` file and a SentencePiece model, and count the linked pairs of ids.
 
+    With ``as_text``, a document's four lists come as one string ``groups``, written as in ``1,2|7;3|8,9``.
+    """
 
-def align_tokens(docs: DataFrame, byte_level_file: str | os.PathLike, piece_file: str | os.PathLike) -> Alignment:
-    """Align every text under a ``tokenizers`` file and a SentencePiece model, and count the linked pairs of ids."""
+    def describe(stored: pa.Table, counted: pa.Table) -> pa.Table:
+        pa.default_memory_pool().release_unused()
+        block = _Block({name: _unpacked(stored[name][0]) for name in _PACKED})
+        found = positions_in(block.pairs, counted["pair"].combine_chunks())
+        totals = block.totals(*[np.append(counted[name].to_numpy(), 0)[found] for name in ("is_best", "count")])
+        tokens = {"groups": block.written_groups()} if as_text else block.tokens()
+        return pa.table({**tokens, **totals, "others": stored["others"][0].values})
+
+    added = {"groups": "string"} if as_text else dict.fromkeys(TOKEN_COLUMNS, "array<int>")
+    added |= dict.fromkeys(TOTALS, "long")
     limit_batches(docs.sparkSession)
     tokenizers = per_worker(docs.sparkSession, TokenizerPair, *read_tokenizers(byte_level_file, piece_file))
-    blocks = stage(_aligned_blocks(docs, tokenizers))
+    text = F.coalesce(F.try_validate_utf8(or_empty()), F.lit("")).cast("binary").alias("text")
+    rows = docs.select(F.struct("*").dropFields("text", *added).alias("others"), text)
+    blocks = stage(_aligned_blocks(rows, tokenizers))
     held = blocks.select(F.col("block").alias("holder"), F.inline("held"))
 
     a_id, b_id = F.shiftright("pair", ID_BITS).cast("int"), F.col("pair").bitwiseAND(ID_MASK).cast("int")
@@ -178,10 +198,8 @@ def align_tokens(docs: DataFrame, byte_level_file: str | os.PathLike, piece_file
     pairs = stage(counts.withColumn("is_best", F.col("count") == F.max("count").over(Window.partitionBy(a_id))))
 
     answers = held.drop("count").join(pairs.hint("merge"), "pair").groupBy("holder")
-    added = [f"{name} array<int>" for name in TOKEN_COLUMNS] + [f"{name} long" for name in _LINK_TOTALS]
-    schema = StructType.fromDDL(", ".join(added)).add("others", blocks.schema["others"].dataType.elementType)
-    described = blocks.drop("held").groupBy("block").cogroup(answers).applyInArrow(_describe, schema)
-    return Alignment(
-        described.select("others.*", *TOKEN_COLUMNS, *_LINK_TOTALS),
-        pairs.select(a_id.alias("a_id"), b_id.alias("b_id"), "count", "is_best"),
-    )
+    schema = StructType.fromDDL(", ".join(map(" ".join, added.items())))
+    schema.add("others", blocks.schema["others"].dataType.elementType)
+    described = blocks.drop("held").groupBy("block").cogroup(answers).applyInArrow(describe, schema)
+    named_pairs = pairs.select(a_id.alias("a_id"), b_id.alias("b_id"), "count", "is_best")
+    return Alignment(described.select("others.*", *added), named_pairs)

@@ -4,57 +4,30 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import groupby, islice
+from itertools import groupby, islice, pairwise
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fevercast.llm.batches import flat_bytes, list_lengths, offsets_of, ranges, sliced_udf
+from fevercast.llm.batches import list_lengths, offsets_of
 
 _DIGESTS_PER_BATCH = 10_000
 
 
-def _digests(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
-    return pa.array([hashlib.sha256(values[start:end]).hexdigest() for start, end in zip(starts, ends)], pa.string())
-
-
 def packed_ids_sha256(ids: str) -> Column:
     """The digest of a list of ids as a token file holds them: as little-endian unsigned 32-bit integers."""
 
     def digest_ids(lists: pa.Array) -> pa.Array:
-        offsets = offsets_of(list_lengths(lists))
-        return _digests(lists.flatten().to_numpy().astype("<u4"), offsets[:-1], offsets[1:])
+        packed, bounds = lists.flatten().to_numpy().astype("<u4"), pairwise(offsets_of(list_lengths(lists)))
+        return pa.array([hashlib.sha256(packed[start:end]).hexdigest() for start, end in bounds], pa.string())
 
     return F.arrow_udf(digest_ids, "string")(ids)
 
 
-def groups_sha256() -> Column:
-    """The digest of an aligned document's groups, written as in ``1,2|7;3|8,9``. Without groups it is empty."""
-
-    def digest_groups(rows: pa.Array) -> pa.Array:
-        a_ids, b_ids, a_sizes, b_sizes = (lists.flatten().to_numpy() for lists in rows.flatten())
-        group_offsets = offsets_of(a_sizes + b_sizes)
-        b_starts = group_offsets[:-1] + a_sizes
-        ids = np.empty(group_offsets[-1], np.int64)
-        ids[ranges(group_offsets[:-1], a_sizes)], ids[ranges(b_starts, b_sizes)] = a_ids, b_ids
-        distinct = pa.array(ids).dictionary_encode()
-        with_comma = pc.binary_join_element_wise(distinct.dictionary.cast(pa.string()), "", ",")
-        data, offsets = flat_bytes(with_comma.take(distinct.indices))
-        written = data.copy()
-        written[offsets[b_starts] - 1], written[offsets[group_offsets[1:]] - 1] = ord("|"), ord(";")
-        n_groups = list_lengths(rows.field("a_sizes"))
-        bounds = offsets[group_offsets[offsets_of(n_groups)]]
-        return pc.if_else(n_groups > 0, _digests(written, bounds[:-1], np.maximum(bounds[1:] - 1, 0)), "")
-
-    return sliced_udf(digest_groups, "string")(F.struct("a_ids", "b_ids", "a_sizes", "b_sizes"))
-
-
 def lines_sha256(rows: DataFrame, key: str, order: str, line: Column) -> DataFrame:
     """Each ``key`` with the ``sha256`` of its lines in ``order``, joined by line feeds.
 

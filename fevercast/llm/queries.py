@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.llm import byte_bpe
-from fevercast.llm.alignment import align_tokens
+from fevercast.llm.alignment import TOTALS, align_tokens
 from fevercast.llm.bpe import decode, encode
 from fevercast.llm.capture_index import capture_index
 from fevercast.llm.decontamination import find_contamination
-from fevercast.llm.digests import groups_sha256, packed_ids_sha256
+from fevercast.llm.digests import packed_ids_sha256
 from fevercast.llm.documents import or_empty
 from fevercast.llm.jaccard_join import with_components
 from fevercast.llm.line_dedup import remove_repeated_lines
@@ -143,13 +143,6 @@ def byte_token_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
 def tokenizer_alignment(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """How each document's byte-level and SentencePiece tokens line up, and how usual its links are in the corpus."""
     files = [tokenizer_file(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_MODEL)]
-    aligned = align_tokens(read_table(spark, sf_dir, "documents").select("doc_id", "text"), *files).documents
-    sizes = {"n_a": "a_ids", "n_b": "b_ids", "n_groups": "a_sizes"}
-    return aligned.select(
-        "doc_id",
-        *[F.size(lists).cast("long").alias(name) for name, lists in sizes.items()],
-        "n_links",
-        "n_best",
-        "count_sum",
-        groups_sha256().alias("groups_sha256"),
-    )
+    docs = read_table(spark, sf_dir, "documents").select("doc_id", "text")
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return align_tokens(docs, *files, as_text=True).documents.select("doc_id", *TOTALS, digest)
