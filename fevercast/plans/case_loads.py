@@ -14,14 +14,15 @@ from fevercast.functions.codes import cluster_number
 from fevercast.functions.parsing import file_name, is_number_list, parse_digits, parse_number_list, parse_whole_number
 from fevercast.functions.values import first_label
 from fevercast.operators.frames import local_frame
-from fevercast.operators.keys import first_per_key, keys_of, last_per_key
+from fevercast.operators.keys import first_per_key, last_per_key
 from fevercast.runtime import cached, run_together
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.quarantine import LoadReport, accepted, quarantine
+from fevercast.sinks.versioned import VersionedTable
 from fevercast.sinks.warehouse import Warehouse
-from fevercast.sources.files import Delivery, read_files
-from fevercast.sources.layers import attribute_date, read_layers, unreadable_layers
+from fevercast.sources.files import Delivery
+from fevercast.sources.layers import attribute_date, open_layers, read_layers, unreadable_layers
 from fevercast.sources.stored import read_table
 
 # The attribute files of the map layers, and the column that each of their fields becomes.
@@ -59,11 +60,12 @@ REJECTED_REPORTS = TableSpec(
         "reason": schemas.REASON,
     },
     key=("report_id",),
+    bucket_columns=("report_id",),
 )
 _REPORTED_CASE = schemas.CASES.with_columns(
     "Every accepted case report", report_id=REPORT_ID, district_id=schemas.DISTRICT_ID, received_at=schemas.RECEIVED_AT
 )
-REPORT_HISTORY = replace(_REPORTED_CASE, key=("case_id", *REPORT_ORDER), date_column=None, bucket_column="case_id")
+REPORT_HISTORY = replace(_REPORTED_CASE, key=("case_id", *REPORT_ORDER), date_column=None, bucket_columns=("case_id",))
 CURRENT_CASES = _REPORTED_CASE.with_columns(
     "Each case as its latest report describes it", reports=("bigint", "Accepted reports of the case")
 )
@@ -97,7 +99,7 @@ def _with_typed_codes(cases: DataFrame) -> DataFrame:
 
 def load_cases(warehouse: Warehouse, delivery: Delivery, table: str = "cases") -> LoadReport:
     """Load the case layers below a folder. Where exports overlap, the lowest file path and then record win."""
-    files = read_files(warehouse.spark, delivery, CASE_LAYER).where(file_name("file_path") == CASE_LAYER)
+    files = open_layers(warehouse.spark, delivery, [CASE_LAYER])
     rules = _case_rules() | {f"residential over {TEXT_LENGTH} characters": F.length("residential") > TEXT_LENGTH}
     parsed = read_layers(files, CASE_FIELDS).withColumn("reason", F.coalesce("reason", first_label(rules)))
     typed = _with_typed_codes(accepted(parsed).drop("record")).withColumns(
@@ -121,7 +123,7 @@ def scan_cluster_layers(
     ``layers`` gives the file name of each layer.
     """
     layer = first_label({label: file_name("file_path") == file for label, file in layers.items()})
-    files = read_files(warehouse.spark, delivery, "*.dbf").where(layer.isNotNull())
+    files = open_layers(warehouse.spark, delivery, list(layers.values()))
     quarantine(unreadable_layers(files), warehouse, name, REJECTED_RECORDS)
     cluster_size = parse_whole_number(F.col("cluster_size")).alias("cluster_size")
     records = accepted(read_layers(files, CLUSTER_FIELDS))
@@ -132,20 +134,19 @@ def merge_case_reports(warehouse: Warehouse, reports: DataFrame, table: str = "c
     """Merge a batch of repeated and corrected reports into the table of each case's current state.
 
     Accepted reports join ``<table>_history``, and the cases they name are worked out again from that history. So
-    batches may overlap, be replayed or come in any order, and an older report never overwrites a newer one. Only the
-    history's buckets of those cases are read, and of the current table only the months that their reports name.
+    batches may overlap, be replayed or come in any order, and an older report never overwrites a newer one. A batch of
+    up to some thousand cases reads only the pages that hold them, and writes only the rows that change.
     """
     history = KeyedTable(warehouse, f"{table}_history", REPORT_HISTORY)
-    current = KeyedTable(warehouse, table, CURRENT_CASES)
+    current = VersionedTable(warehouse, table, CURRENT_CASES)
     parsed = reports.withColumn("reason", first_label(_case_rules()))
     load, rejected_rows = run_together(
         warehouse.spark,
         lambda: history.insert_new(_with_typed_codes(accepted(parsed))),
         lambda: quarantine(parsed, warehouse, table, REJECTED_REPORTS),
     )
-    named = keys_of(accepted(parsed), ["case_id"])
-    with cached(history.read_around(named).join(named, "case_id", "left_semi")) as versions:
-        current.upsert(last_per_key(versions, ["case_id"], REPORT_ORDER, F.count("*").alias("reports")), versions)
+    named = history.lookup(accepted(parsed))
+    current.upsert(last_per_key(named, ["case_id"], REPORT_ORDER, F.count("*").alias("reports")))
     return LoadReport(current.name, load.rows, load.skipped, rejected_rows)
 
 

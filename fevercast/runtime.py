@@ -70,6 +70,23 @@ def file_system(spark: SparkSession, path: str) -> tuple[Any, Any]:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """A path with the scheme and host that Spark would assume, so that it means the same to tasks that open it."""
+    files, hadoop_path = file_system(spark, path)
+    return files.makeQualified(hadoop_path).toString()
+
+
+def passing_folder(spark: SparkSession, label: str) -> str:
+    """A new, empty folder that all executors share, and that is removed when :func:`staged` data would be."""
+    scope = _staging_folder.get()
+    folder = qualified_path(spark, f"{scope or shared_folder(spark)}/{label}-{unique_id()}")
+    files, path = file_system(spark, folder)
+    files.mkdirs(path)
+    if scope is None:
+        files.deleteOnExit(path)
+    return folder
+
+
 def staged(rows: DataFrame, compression: str = "snappy") -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result has no lineage and outlives any executor.
 

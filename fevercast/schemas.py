@@ -15,7 +15,7 @@ class TableSpec:
     """A table's purpose, its columns as ``name: (type, comment)``, and its key.
 
     A table with a ``date_column`` is sorted by it, and read and rewritten in periods of its ``grain``. One that is
-    looked up by something other than time names a ``bucket_column`` instead, and has ``buckets`` of its hash.
+    looked up by something other than time names its ``bucket_columns`` instead, and has ``buckets`` of their hash.
     """
 
     comment: str
@@ -23,12 +23,14 @@ class TableSpec:
     key: tuple[str, ...]
     date_column: str | None = None
     grain: str = "month"
-    bucket_column: str | None = None
+    bucket_columns: tuple[str, ...] = ()
     buckets: int = 64
 
     def __post_init__(self) -> None:
-        if self.date_column and self.bucket_column:
+        if self.date_column and self.bucket_columns:
             raise ValueError("A table is divided either by date or into buckets")
+        if not set(self.bucket_columns) <= set(self.key):
+            raise ValueError("The bucket columns must be part of the key")
 
     @classmethod
     def of(cls, rows: DataFrame, comment: str) -> TableSpec:

@@ -19,9 +19,11 @@ from pyspark.sql import functions as F
 
 from fevercast.functions.dates import time_grain, year_month_code
 from fevercast.functions.values import zero_if_null
-from fevercast.operators.keys import KeyViolation, require_unique_key, with_keys_of, without_keys_of
-from fevercast.runtime import cached, staged, unique_id
+from fevercast.operators.frames import stack
+from fevercast.operators.keys import KeyViolation, keys_of, require_unique_key, with_keys_of, without_keys_of
+from fevercast.runtime import cached, file_system, staged, unique_id
 from fevercast.schemas import TableSpec
+from fevercast.sinks import lookups
 from fevercast.sinks.warehouse import Warehouse, sql_text
 
 log = logging.getLogger(__name__)
@@ -32,6 +34,8 @@ _PART, _FOLDER = "part", "folder"
 _LABEL = "label-"
 _BUCKETS_PER_FOLDER = 8
 PARTS_PER_TIER = 4
+SMALL_LOAD_BYTES = 1 << 20
+MAX_BROADCAST_CLASHES = 500_000
 
 
 @dataclass(frozen=True)
@@ -43,18 +47,41 @@ class Load:
     skipped: int = 0
 
 
+def _in_sections(parts: set[str], sections: Collection[int]) -> set[str]:
+    names = set(map(str, sections))
+    return {part for part in parts if part.rpartition("-")[0] in names}
+
+
+def _crowded(parts: set[str]) -> set[str]:
+    """Those of some parts that share their section with enough of the others to be folded."""
+    sizes = Counter(part.rpartition("-")[0] for part in parts)
+    return {part for part in parts if sizes[part.rpartition("-")[0]] >= PARTS_PER_TIER}
+
+
 class KeyedTable:
-    """A table with one row per key. It is created if absent. A batch must not hold a key twice."""
+    """A table with one row per key. It is created if absent. A batch must not hold a key twice.
 
-    def __init__(self, warehouse: Warehouse, name: str, spec: TableSpec) -> None:
+    When parts are compacted, ``condense`` may leave out those of their rows that are no longer needed.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        name: str,
+        spec: TableSpec,
+        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> None:
         self.spec = spec
         self.name = warehouse.qualified(name)
         self._spark = warehouse.spark
         self._folder = warehouse.location(name)
-        self._divided_by = spec.date_column or spec.bucket_column
+        self._condense = condense
+        self._key_tells_section = bool(spec.bucket_columns) or spec.date_column in spec.key
         layout = f"key ({', '.join(spec.key)})"
-        if self._divided_by:
-            layout += f" by {spec.grain if spec.date_column else spec.buckets} of {self._divided_by}"
+        if spec.date_column:
+            layout += f" by {spec.grain} of {spec.date_column}"
+        if spec.bucket_columns:
+            layout += f" by {spec.buckets} hash ranges of {', '.join(spec.bucket_columns)}"
         if warehouse.exists(name):
             warehouse.require_columns(name, spec)
             # Under another key or other sections, a write would look for stored rows in the wrong parts.
@@ -62,6 +89,8 @@ class KeyedTable:
                 raise ValueError(f"{self.name} exists, but not as a keyed table with the layout '{layout}'")
             return
         places = {_PART: ("string", "Section and load of the row"), _FOLDER: ("string", "Folder of that part")}
+        if spec.bucket_columns:
+            places[lookups.KEY_HASH] = ("bigint", "Hash by which the row is looked up")
         warehouse.create(f"{name}_parts", spec.with_columns(spec.comment, **places), self._folder, _FOLDER)
         self._spark.sql(
             f"CREATE VIEW {self.name} COMMENT {sql_text(spec.comment)} "
@@ -73,8 +102,18 @@ class KeyedTable:
         return self._spark.sql(self._view_of(self.parts() if parts is None else parts))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows of the sections that ``rows`` fall into. Other sections aren't read."""
-        return self.read(self._sharing_section(rows, self.parts()))
+        """The current rows that lie where ``rows`` belong: in their sections, or for a few keys in their pages."""
+        parts = self.parts()
+        scans = lookups.hashes_to_push(rows, self.spec) if parts and self.spec.bucket_columns else None
+        if scans is None:
+            return self.read(self._sharing_section(rows, parts))
+        views = [self._view_of(_in_sections(parts, [lookups.bucket_of(n, self.spec) for n in own])) for own in scans]
+        return stack(self._spark.sql(f"{view} AND {lookups.has_any_hash(own)}") for view, own in zip(views, scans))
+
+    def lookup(self, rows: DataFrame) -> DataFrame:
+        """The current rows that agree with one of ``rows`` in the table's bucket columns."""
+        wanted = keys_of(rows, self.spec.bucket_columns)
+        return with_keys_of(self.read_around(wanted), wanted, self.spec.bucket_columns)
 
     def parts(self) -> set[str]:
         """The parts that make up the table now."""
@@ -84,25 +123,30 @@ class KeyedTable:
         """The label of the latest merge that had one."""
         return next((entry.removeprefix(_LABEL) for entry in self._listed() if entry.startswith(_LABEL)), None)
 
-    def append(self, batch: DataFrame) -> Load:
+    def append(self, batch: DataFrame, label: str | None = None) -> Load:
         """Add all rows without looking at the stored keys."""
-        return self._commit(self.spec.conform(batch), self.parts())
+        return self._commit(self.spec.conform(batch), self.parts(), label)
+
+    def insert_new(self, batch: DataFrame, on_conflict: str = "skip", arranged: bool = False) -> Load:
+        """Add the rows whose key isn't stored. With ``on_conflict="error"``, a stored key refuses the whole batch.
 
-    def insert_new(self, batch: DataFrame, on_conflict: str = "skip") -> Load:
-        """Add the rows whose key isn't stored. With ``on_conflict="error"``, a stored key refuses the whole batch."""
+        A batch that is ``arranged`` in :mod:`.buckets` is written from where it lies. Only its keys are shuffled for
+        the check, unless more of them clash than can be broadcast.
+        """
         if on_conflict not in ("skip", "error"):
             raise ValueError(f"on_conflict must be 'skip' or 'error', not {on_conflict!r}")
         batch, current = self.spec.conform(batch), self.parts()
         if not current:
-            return self._commit(batch, current)
+            return self._commit(batch, current, arranged=arranged)
         with cached(batch):
-            stored = self.read(self._sharing_section(batch, current) if self._divided_by in self.spec.key else current)
+            stored = self.read_around(batch) if self._key_tells_section else self.read(current)
             # Narrowing the table to the batch's keys first lets a small batch be checked without shuffling the table.
             clashes = staged(with_keys_of(stored.select(*self.spec.key), batch, self.spec.key))
-            if on_conflict == "error" and (examples := clashes.take(3)):
-                raise KeyViolation(f"{self.name} already holds keys of the batch, for example {examples}")
-            load = self._commit(without_keys_of(batch, clashes, self.spec.key), current)
-            return replace(load, skipped=clashes.count())
+            if (skipped := clashes.count()) and on_conflict == "error":
+                raise KeyViolation(f"{self.name} already holds keys of the batch, for example {clashes.take(3)}")
+            in_place = arranged and skipped <= MAX_BROADCAST_CLASHES
+            new = without_keys_of(batch, F.broadcast(clashes) if in_place else clashes, self.spec.key)
+            return replace(self._commit(new if skipped else batch, current, arranged=in_place), skipped=skipped)
 
     def insert_checked(self, batch: DataFrame, on_conflict: str = "skip") -> Load:
         """Like :meth:`insert_new`, for a batch that isn't known to be clean: a null or repeated key refuses it."""
@@ -110,37 +154,31 @@ class KeyedTable:
             require_unique_key(batch, self.spec.key)
             return self.insert_new(batch, on_conflict)
 
-    def upsert(self, batch: DataFrame, versions: DataFrame | None = None) -> Load:
-        """Add the rows with new keys and replace the stored rows of the others. For ``versions`` see :meth:`merge`."""
+    def upsert(self, batch: DataFrame) -> Load:
+        """Add the rows with new keys and replace the stored rows of the others."""
 
         def replaced(stored: DataFrame, new: DataFrame) -> DataFrame:
             return without_keys_of(stored, new, self.spec.key).unionByName(new)
 
-        return self.merge(batch, replaced, versions=versions)
+        return self.merge(batch, replaced)
 
     def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        label: str | None = None,
-        versions: DataFrame | None = None,
+        self, batch: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame], label: str | None = None
     ) -> Load:
         """Replace the parts that hold a key of the batch by ``combine(their rows, batch)``.
 
         If there are none the batch is added as it is. A merge that isn't idempotent, such as adding counts, should have
         a ``label``: repeating the latest merge under the same label does nothing. Where a key doesn't tell its section,
-        all are searched for it, unless ``versions`` has every row that may be stored for the batch's keys.
+        all are searched for it. Changes that are scattered over many sections are better kept in :mod:`.versioned`.
         """
-        if label and not re.fullmatch(r"\w+", label, re.ASCII):
-            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
         if label and label == self.label():
             return Load()
         batch, current = self.spec.conform(batch), self.parts()
         if not current:
             return self._commit(batch, current, label)
         with cached(batch):
-            located = batch if self._divided_by in self.spec.key else versions
-            touched = self._holding(batch, current if located is None else self._sharing_section(located, current))
+            searched = self._sharing_section(batch, current) if self._key_tells_section else current
+            touched = self._holding(batch, searched)
             merged = self.spec.conform(combine(self.read(touched), batch)) if touched else batch
             return self._commit(merged, current - touched, label)
 
@@ -169,8 +207,8 @@ class KeyedTable:
         return f"{self._folder}/{load_id}/range={number}"
 
     def _section(self) -> Column:
-        if column := self.spec.bucket_column:
-            return F.pmod(F.xxhash64(F.col(column).cast(self.spec.columns[column][0])), F.lit(self.spec.buckets))
+        if self.spec.bucket_columns:
+            return lookups.hash_bucket(self.spec)
         if not self.spec.date_column:
             return F.lit(0)
         first_day = time_grain(self.spec.date_column, self.spec.grain)
@@ -178,8 +216,8 @@ class KeyedTable:
 
     def _sharing_section(self, rows: DataFrame, parts: set[str]) -> set[str]:
         """The parts of the sections that occur in ``rows``. The calendar or the buckets bound what is collected."""
-        sections = {str(section) for (section,) in rows.select(self._section()).distinct().collect()} if parts else ()
-        return {part for part in parts if part.rpartition("-")[0] in sections}
+        sections = rows.select(self._section()).distinct().collect() if parts else ()
+        return _in_sections(parts, [section for (section,) in sections])
 
     def _holding(self, batch: DataFrame, parts: set[str]) -> set[str]:
         """Those of some parts in which a key of the batch is stored."""
@@ -196,18 +234,27 @@ class KeyedTable:
         details = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
         return re.findall(r"'([\w-]+)'", details["View Text"].rpartition(f" {_PART} IN ")[2])
 
-    def _commit(self, rows: DataFrame, kept: set[str], label: str | None = None, tier: int = 0) -> Load:
-        load_id, written = f"{tier}{unique_id()[:11]}", Observation()
-        order = [self.spec.date_column or self._section(), *self.spec.key] if self._divided_by else self.spec.key
-        # Ranges give each folder few files, in order, and split a section or a day that holds much of the batch.
-        arranged = rows.repartitionByRange(*order) if self._divided_by else rows.hint("rebalance", *order)
+    def _commit(
+        self, rows: DataFrame, kept: set[str], label: str | None = None, tier: int = 0, arranged: bool = False
+    ) -> Load:
+        if label and not re.fullmatch(r"\w+", label, re.ASCII):
+            raise ValueError(f"A label may hold only letters, digits and underscores: {label!r}")
+        load_id, written, options, sorted_by = f"{tier}{unique_id()[:11]}", Observation(), {}, self.spec.date_column
+        if self.spec.bucket_columns:
+            options, sorted_by = lookups.WRITE_OPTIONS, lookups.KEY_HASH
+            rows = rows.withColumn(sorted_by, lookups.key_hash(self.spec))
+        order = [sorted_by, *self.spec.key] if sorted_by else self.spec.key
+        if not arranged:
+            # Ranges give each folder few files, in order, and split a section or a day that holds much of the batch.
+            rows = rows.repartitionByRange(*order) if sorted_by else rows.hint("rebalance", *order)
         (
-            arranged.withColumn("section", self._section())
+            rows.withColumn("section", self._section())
             .observe(written, F.count("*").alias("rows"), F.collect_set("section").alias("sections"))
             .withColumn("range", F.floor(F.col("section") / self._sections_per_folder))
             .sortWithinPartitions("range", *order)
-            .select(*self.spec.columns, F.concat("section", F.lit(f"-{load_id}")).alias(_PART), "range")
-            .write.partitionBy("range")
+            .select(*rows.columns, F.concat("section", F.lit(f"-{load_id}")).alias(_PART), "range")
+            .write.options(**options)
+            .partitionBy("range")
             .parquet(f"{self._folder}/{load_id}")
         )
         load = Load(written.get["rows"], frozenset(f"{section}-{load_id}" for section in written.get["sections"]))
@@ -222,12 +269,18 @@ class KeyedTable:
     def _compact(self, parts: set[str], tier: int) -> None:
         """Fold a section's parts of one tier into one of the next, once there are enough.
 
-        Both the number of parts and the times that a row is rewritten then grow as the logarithm of the loads.
+        Both the number of parts and the times that a row is rewritten then grow as the logarithm of the loads. A load
+        that dwarfs the others, such as a table's whole history, waits for loads of its own size.
         """
-        sections = {part: part.rpartition("-")[0] for part in parts if part.rpartition("-")[2][0] == str(tier)}
-        sizes = Counter(sections.values())
-        if folded := {part for part, section in sections.items() if sizes[section] >= PARTS_PER_TIER}:
-            self._commit(self.read(folded), parts - folded, tier=min(tier + 1, 9))
+        folded = _crowded({part for part in parts if part.rpartition("-")[2][0] == str(tier)})
+        sizes = {load_id: self._bytes_of(load_id) for load_id in {part.rpartition("-")[2] for part in folded}}
+        limit = max(SMALL_LOAD_BYTES, sum(sizes.values()) * PARTS_PER_TIER / (PARTS_PER_TIER + 1))
+        if folded := _crowded({part for part in folded if sizes[part.rpartition("-")[2]] <= limit}):
+            self._commit(self._condense(self.read(folded)), parts - folded, tier=min(tier + 1, 9))
+
+    def _bytes_of(self, load_id: str) -> int:
+        files, path = file_system(self._spark, f"{self._folder}/{load_id}")
+        return files.getContentSummary(path).getLength()
 
 
 def append_rows(warehouse: Warehouse, rows: DataFrame, name: str, comment: str = "") -> int:

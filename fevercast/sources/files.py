@@ -6,7 +6,10 @@ Every loader accepts a :data:`Delivery`: either the folder itself, or such a tab
 from __future__ import annotations
 
 import os
+import re
+from urllib.parse import quote
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,13 @@ Delivery = str | os.PathLike | DataFrame
 
 LINE_ID = ("file_path", "line_no")
 ARRIVAL = ("received_at", *LINE_ID)
+# The file systems that both Hadoop and PyArrow can open.
+ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
+
+
+def arrow_location(path: str) -> tuple[FileSystem, str]:
+    """The file system and the path by which a Python task opens what Hadoop knows by a path with a scheme."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
 def _recursive(spark: SparkSession, name_pattern: str) -> DataFrameReader:
@@ -38,19 +48,42 @@ def decoded_text(raw: Column, is_latin1: Column) -> Column:
     return F.coalesce(F.when(~is_latin1, F.try_validate_utf8(raw.cast("string"))), latin1)
 
 
+def _with_dropped_bytes(landed: DataFrame, split_key: list[str]) -> DataFrame:
+    """Put back what Spark's reader drops: a byte-order mark, and the empty line after a final line feed.
+
+    A file's size tells both. Beyond its lines and the line feeds between them, the mark adds 3 and that line feed 1.
+    """
+    file = Window.partitionBy("file_path")
+    splits = landed.groupBy(*split_key, "file_size").agg(
+        F.sum("line_bytes").alias("bytes"), F.max("line_no").alias("last_line")
+    )
+    surplus = (F.col("file_size") + 1 - F.sum("bytes").over(file)).alias("surplus")
+    sized = landed.join(splits.select(*split_key, surplus, F.max("last_line").over(file).alias("last_line")), split_key)
+    text = F.concat_ws("", F.when(F.expr("line_no = 1 AND surplus IN (3, 4)"), "\ufeff"), "line_text")
+    texts = F.array_compact(F.array(text, F.when(F.expr("line_no = last_line AND surplus IN (1, 4)"), "")))
+    lines = sized.select("file_path", "line_no", F.posexplode(texts).alias("added", "line_text"), "received_at")
+    return lines.withColumn("line_no", F.col("line_no") + F.col("added"))
+
+
 def read_lines(
-    spark: SparkSession, delivery: Delivery, name_pattern: str = "*", latin1_paths: str | None = None
+    spark: SparkSession,
+    delivery: Delivery,
+    name_pattern: str = "*",
+    latin1_paths: str | None = None,
+    verbatim: bool = False,
 ) -> DataFrame:
     """The lines of all files below a folder, numbered from 1 in each file.
 
     Large files are read in parallel splits. The scan is written to the shared folder once, which fixes the order of
     the lines within each split and spares later steps from opening many small files again. A line's number is then
     its position in the split plus the sizes of the file's earlier splits.
+
+    ``verbatim`` lines are what lies between the line feeds, carriage returns and byte-order marks included.
     """
     if isinstance(delivery, DataFrame):
         return delivery
     is_latin1 = scanned_path().rlike(latin1_paths) if latin1_paths else F.lit(False)
-    scan = _recursive(spark, name_pattern).text(os.fspath(delivery))
+    scan = _recursive(spark, name_pattern).text(os.fspath(delivery), lineSep="\n" if verbatim else None)
     landed = staged(
         scan.select(
             scanned_path(),
@@ -58,14 +91,15 @@ def read_lines(
             F.monotonically_increasing_id().alias("scan_no"),
             decoded_text(F.col("value"), is_latin1).alias("line_text"),
             scanned_time(),
+            *([F.col("_metadata.file_size"), (F.octet_length("value") + 1).alias("line_bytes")] if verbatim else []),
         )
     )
     split_key = ["file_path", "split_start"]
     splits = landed.groupBy(*split_key).agg(F.count("*").alias("size"), F.max("scan_no").alias("last_scan_no"))
     last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
     shifts = splits.select(*split_key, (last_line_no - F.col("last_scan_no")).alias("shift"))
-    line_no = (F.col("scan_no") + F.col("shift")).alias("line_no")
-    return landed.join(shifts, split_key).select("file_path", line_no, "line_text", "received_at")
+    lines = landed.join(shifts, split_key).withColumn("line_no", F.col("scan_no") + F.col("shift"))
+    return (_with_dropped_bytes(lines, split_key) if verbatim else lines).select(*LINE_ID, "line_text", "received_at")
 
 
 def delivery_id(spark: SparkSession, delivery: Delivery) -> str:

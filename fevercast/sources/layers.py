@@ -1,18 +1,22 @@
 """The attribute tables (dBASE III, Latin-1) of map layers. Geometry files aren't needed and aren't opened.
 
-The format is a header followed by fixed-width records, so it is read entirely with column expressions. A file is
-cut into runs of records that are dealt out to the tasks, so a very large layer is parsed in parallel too.
+The format is a header followed by fixed-width records, so it is decoded entirely with column expressions. Files in a
+folder are read by ranges of records, whatever their size. A landed file is one value, which is cut into runs of records
+that are dealt out to the tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import os
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fevercast.functions.parsing import parse_compact_date, parse_iso_date, trimmed_or_null
-from fevercast.runtime import task_count
+from fevercast.functions.parsing import file_name, parse_compact_date, parse_iso_date, trimmed_or_null
+from fevercast.runtime import qualified_path, task_count
+from fevercast.sources.files import ARROW_SCHEMES, Delivery, read_files
+from fevercast.sources.layer_ranges import SPLIT_BYTES, read_record_ranges
 
 RUN_RECORDS = 2048
 
@@ -23,6 +27,19 @@ _DESCRIPTORS_UP_TO_TERMINATOR = r"(?s)\G([^\r].{31})"
 _DELETED = "*"
 
 
+def open_layers(
+    spark: SparkSession, delivery: Delivery, names: Sequence[str], split_bytes: int = SPLIT_BYTES
+) -> DataFrame:
+    """The files with some names, for :func:`read_layers`. Where only Hadoop can open them, each is read whole."""
+    if isinstance(delivery, DataFrame) or qualified_path(spark, os.fspath(delivery)).split(":")[0] not in ARROW_SCHEMES:
+        return read_files(spark, delivery, "*.dbf").where(file_name("file_path").isin(list(names)))
+    return read_record_ranges(spark, delivery, names, split_bytes)
+
+
+def _is_split(files: DataFrame) -> bool:
+    return "run" in files.columns
+
+
 def _unsigned(offset: int, size: int) -> Column:
     """The little-endian number at a 0-based offset of the file."""
     digits = [F.hex(F.substring("file_bytes", offset + place, 1)) for place in range(size, 0, -1)]
@@ -37,7 +54,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     """Add the header's sizes, the fields' ``names`` and ``widths``, and a ``reason`` if the file is unreadable."""
     header_size, record_size = F.col("header_size"), F.col("record_size")
     descriptor_text = _text_at(F.lit(_DESCRIPTOR_BYTES), header_size - _DESCRIPTOR_BYTES)
-    file_size = F.length("file_bytes")
+    file_size = F.col("file_size") if _is_split(files) else F.length("file_bytes")
     has_header = (
         _unsigned(0, 1).isin(*_VERSIONS)
         & header_size.between(_DESCRIPTOR_BYTES + 1, file_size)
@@ -45,7 +62,7 @@ def _with_header(files: DataFrame) -> DataFrame:
     )
     complete = header_size + F.col("record_count") * record_size <= file_size
     reason = F.when(has_header, F.when(~complete, "unreadable layer: records are cut off"))
-    return (
+    judged = (
         files.withColumns(
             {"record_count": _unsigned(4, 4), "header_size": _unsigned(8, 2), "record_size": _unsigned(10, 2)}
         )
@@ -54,6 +71,7 @@ def _with_header(files: DataFrame) -> DataFrame:
         .withColumn("widths", F.transform("descriptors", lambda text: F.ascii(text.substr(17, 1))))
         .withColumn("reason", reason.otherwise("unreadable layer: no dBASE header"))
     )
+    return judged.where("reason IS NULL OR skipped = 0") if _is_split(files) else judged
 
 
 def unreadable_layers(files: DataFrame) -> DataFrame:
@@ -82,14 +100,15 @@ def read_layers(files: DataFrame, fields: Mapping[str, str]) -> DataFrame:
         return F.posexplode(F.when(readable, F.regexp_extract_all(text, pattern)).otherwise(F.array(F.lit(""))))
 
     per_file = ["file_path", "reason", "record_size", *fields.values()]
-    layers = _with_header(files)
-    exploded = (
-        layers.withColumns({name: _field_span(attribute) for attribute, name in fields.items()})
-        .select(*per_file, pieces(body, RUN_RECORDS).alias("run_no", "run"))
-        .repartition(task_count(files.sparkSession), "file_path", "run_no")
-        .select(*per_file, "run_no", pieces(F.col("run"), 1).alias("place", "record"))
-        .withColumn("record_no", F.when(readable, F.col("run_no") * RUN_RECORDS + F.col("place") + 1))
-    )
+    layers = _with_header(files).withColumns({name: _field_span(attribute) for attribute, name in fields.items()})
+    if _is_split(files):
+        runs = layers.withColumn("run", F.decode("run", "ISO-8859-1"))
+    else:
+        cut = layers.select(*per_file, pieces(body, RUN_RECORDS).alias("run_no", "run"))
+        dealt = cut.repartition(task_count(files.sparkSession), "file_path", "run_no")
+        runs = dealt.withColumn("skipped", F.col("run_no") * RUN_RECORDS)
+    records = runs.select(*per_file, "skipped", pieces(F.col("run"), 1).alias("place", "record"))
+    exploded = records.withColumn("record_no", F.when(readable, F.col("skipped") + F.col("place") + 1).cast("int"))
     values = [
         trimmed_or_null(F.substring("record", F.col(f"{name}.start"), F.col(f"{name}.width"))).alias(name)
         for name in fields.values()

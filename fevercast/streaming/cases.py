@@ -8,43 +8,26 @@ from pyspark.sql.streaming import StreamingQuery
 
 from fevercast import schemas
 from fevercast.features.cases import REPORT_ORDER, identified
-from fevercast.features.strains import dominant_strains, weekly_leaders
 from fevercast.features.weeks import DISTRICT
 from fevercast.functions.dates import week_start
-from fevercast.operators.frames import stack
-from fevercast.operators.keys import first_per_key, keys_of, with_keys_of
-from fevercast.operators.series import along
-from fevercast.runtime import cached
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
+from fevercast.sinks.versioned import VersionedTable
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.streaming.runner import add_up, start
+from fevercast.streaming.state import dominant_strain_updates, first_row_changes
 
 LATE_AFTER_DAYS = 14
 
-_ONSET_DATE = schemas.CASES.columns["onset_date"]
 DAILY_CASES = TableSpec(
     "Cases per district and onset date, each counted by its first report",
     {
         "district_id": schemas.DISTRICT_ID,
-        "onset_date": _ONSET_DATE,
+        "onset_date": schemas.CASES.columns["onset_date"],
         "ncases": ("bigint", "Cases"),
         "late_cases": ("bigint", f"Those first reported more than {LATE_AFTER_DAYS} days after the onset"),
     },
     key=("district_id", "onset_date"),
-    date_column="onset_date",
-)
-FIRST_REPORTS = TableSpec(
-    "Reports that were the earliest known one of their case when they were read",
-    {
-        "case_id": schemas.CASES.columns["case_id"],
-        "received_at": schemas.RECEIVED_AT,
-        "report_id": ("bigint", "Report"),
-        "district_id": schemas.DISTRICT_ID,
-        "onset_date": _ONSET_DATE,
-    },
-    key=("case_id", *REPORT_ORDER),
-    bucket_column="case_id",
 )
 RELEASE_STATUS_COUNTS = TableSpec(
     "Case reports per onset week, by the state of mosquito releases at the patient's address",
@@ -55,17 +38,6 @@ RELEASE_STATUS_COUNTS = TableSpec(
     },
     key=("week_start", "site_status"),
 )
-WEEKLY_LEADERS = TableSpec(
-    "The strains with the highest count per district and week",
-    {
-        "district_id": schemas.DISTRICT_ID,
-        "week_start": schemas.WEEK_START,
-        "top_count": ("bigint", "Their count; the largest possible number if it is unknown"),
-        "leaders": ("array<int>", "Their codes, ascending"),
-    },
-    key=("district_id", "week_start"),
-    bucket_column="district_id",
-)
 CURRENT_STRAINS = TableSpec(
     "Each district's dominant strains in its latest week",
     {
@@ -75,42 +47,29 @@ CURRENT_STRAINS = TableSpec(
         "days_since_switch": ("int", "Seven for each earlier reported week of their run"),
     },
     key=DISTRICT,
-    bucket_column="district_id",
 )
 
 
-def _earlier_reports(batch: DataFrame, known: KeyedTable) -> DataFrame:
-    """The batch's reports that are now the first of their case, each with the known report it ``displaces``, if any."""
-    named = keys_of(batch, ["case_id"])
-    firsts = first_per_key(known.read_around(named).join(named, "case_id", "left_semi"), ["case_id"], REPORT_ORDER)
-    displaced = firsts.select("case_id", F.struct(*REPORT_ORDER, *DAILY_CASES.key).alias("displaces"))
-    is_earlier = F.struct(*REPORT_ORDER) < F.struct(*[f"displaces.{name}" for name in REPORT_ORDER])
-    candidates = first_per_key(batch, ["case_id"], REPORT_ORDER).join(displaced, "case_id", "left")
-    return candidates.where(F.col("displaces").isNull() | is_earlier)
-
-
-def _count_changes(reports: DataFrame) -> DataFrame:
-    signed = stack([reports.withColumn("sign", F.lit(1)), reports.select("displaces.*", F.lit(-1).alias("sign"))])
-    is_late = F.datediff(F.to_date("received_at"), "onset_date") > LATE_AFTER_DAYS
-    by_day = signed.dropna(subset="onset_date").groupBy(*DAILY_CASES.key)
-    return by_day.agg(F.sum("sign").alias("ncases"), F.sum(F.col("sign") * is_late.cast("int")).alias("late_cases"))
-
-
 def maintain_daily_cases(
     warehouse: Warehouse, reports: DataFrame, table: str = "daily_cases", interval: str | None = None
 ) -> StreamingQuery:
-    """Count each case once, by its first report. If an earlier report turns up later, the case moves to its day."""
-    counts = KeyedTable(warehouse, table, DAILY_CASES)
-    known = KeyedTable(warehouse, f"{table}_first_reports", FIRST_REPORTS)
-    add_counts = add_up(DAILY_CASES.key, "ncases", "late_cases")
+    """Count each case once, by its first report. If an earlier report turns up later, the case moves to its day.
 
-    def apply(batch: DataFrame, label: str) -> None:
-        with cached(_earlier_reports(batch, known)) as firsts:
-            # The counts go first: a replay then finds the same changes and skips them by their label.
-            counts.merge(_count_changes(firsts), lambda old, new: add_counts(old, new).where("ncases > 0"), label)
-            known.insert_new(firsts)
+    The state store holds each case's first report, and a batch touches only its own cases and their days.
+    """
+    counts = VersionedTable(warehouse, table, DAILY_CASES, shown="ncases > 0")
 
-    return start(warehouse, counts, FIRST_REPORTS.conform(identified(reports)), apply, interval)
+    def apply(changes: DataFrame, label: str) -> None:
+        totals = [F.sum("sign").alias("ncases"), F.sum(F.col("sign") * F.col("late")).alias("late_cases")]
+        by_day = changes.dropna(subset="onset_date").groupBy(*DAILY_CASES.key).agg(*totals)
+        counts.merge(by_day, add_up(DAILY_CASES.key, "ncases", "late_cases"), label)
+
+    received_at, report_id = map(F.col, REPORT_ORDER)
+    arrival = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), received_at.cast("timestamp_ntz"))
+    is_late = F.datediff(F.to_date(received_at), "onset_date") > LATE_AFTER_DAYS
+    judged = identified(reports).withColumn("late", is_late.cast("int"))
+    changes = first_row_changes(judged, ["case_id"], [arrival, report_id], *DAILY_CASES.key, "late")
+    return start(warehouse, counts, changes, apply, interval, stateful=True)
 
 
 def reports_by_release_status(reports: DataFrame, sites: DataFrame) -> DataFrame:
@@ -144,41 +103,10 @@ def maintain_release_status_counts(
     return start(warehouse, counts, reports.select("postal", "onset_date"), apply, interval)
 
 
-def _joint_leaders(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Per week, the leaders of whichever side has the higher count, or of both if they are level."""
-    week = list(WEEKLY_LEADERS.key)
-    both = stored.join(batch.toDF(*week, "new_count", "new_leaders"), week, "full")
-    best = F.greatest("top_count", "new_count")
-    leaders = (
-        F.when(F.col("top_count") == F.col("new_count"), F.sort_array(F.array_union("leaders", "new_leaders")))
-        .when(F.col("top_count") == best, F.col("leaders"))
-        .otherwise(F.col("new_leaders"))
-    )
-    return both.select(*week, best.alias("top_count"), leaders.alias("leaders"))
-
-
-def _latest_dominance(leaders: DataFrame) -> DataFrame:
-    weeks = dominant_strains(leaders, DISTRICT).withColumn("next_week", F.lead("week_start").over(along(DISTRICT)))
-    latest = weeks.where(F.col("next_week").isNull())
-    return latest.selectExpr(*DISTRICT, "week_start AS last_week", "strains", "run_age * 7 AS days_since_switch")
-
-
 def maintain_dominant_strains(
     warehouse: Warehouse, strain_weeks: DataFrame, table: str = "current_strains", interval: str | None = None
 ) -> StreamingQuery:
-    """Track each district's dominant strains and their age.
-
-    A correction of an old week can break or join a run, so the weekly leaders are kept in ``<table>_leaders``, and the
-    districts of a batch are worked out again from those.
-    """
-    leaders = KeyedTable(warehouse, f"{table}_leaders", WEEKLY_LEADERS)
-    current = KeyedTable(warehouse, table, CURRENT_STRAINS)
-
-    def apply(batch: DataFrame, label: str) -> None:
-        with cached(weekly_leaders(batch, keys=DISTRICT)) as delivered:
-            leaders.merge(delivered, _joint_leaders, label)
-            history = with_keys_of(leaders.read_around(delivered), delivered.select(*DISTRICT).distinct(), DISTRICT)
-            current.upsert(_latest_dominance(history))
-
-    needed = strain_weeks.select(*DISTRICT, "week_date", "serotype_strain", "serotype_count")
-    return start(warehouse, leaders, needed, apply, interval)
+    """Track each district's dominant strains and their age. A batch touches only the districts that it names."""
+    current = VersionedTable(warehouse, table, CURRENT_STRAINS)
+    updates = dominant_strain_updates(strain_weeks, DISTRICT)
+    return start(warehouse, current, updates, current.upsert, interval, stateful=True)

@@ -1,25 +1,36 @@
 """Reading arriving files as streams, and applying each micro-batch to keyed tables.
 
-Data may arrive years late and is never dropped, so no watermark could ever release streaming state. The state
-therefore lives in the tables themselves, where a batch rewrites only the parts it touches. Every merge is either
-idempotent or labelled with its batch, so the one batch that Spark replays after a stop counts once.
+Data may arrive years late and is never dropped, so there are no watermarks. Where a table is all that a job has to
+remember, it is the only state; other jobs keep theirs in Spark's state store. Every merge is either idempotent or
+labelled with its batch, so the one batch that Spark replays after a stop counts once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
-from fevercast.runtime import staging_scope, unique_id
+from fevercast.runtime import staged, staging_scope, unique_id
 from fevercast.sinks.keyed import KeyedTable
+from fevercast.sinks.versioned import VersionedTable
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.files import decoded_text, scanned_path, scanned_time
 from fevercast.sources.stored import SCHEMAS
 
+# Spark's default store holds all state in the heap and copies it for each batch. This one saves only what changed.
+_STORE = "spark.sql.streaming.stateStore"
+STATE_SETTINGS = {
+    f"{_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 _BATCH = "batch"
+_starting = Lock()
 
 
 def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
@@ -54,17 +65,33 @@ def add_up(key: Sequence[str], *measures: str) -> Callable[[DataFrame, DataFrame
     return combine
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """Supply the :data:`STATE_SETTINGS` that the session lacks, for as long as a stream takes to copy them."""
+    with _starting:
+        absent = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in absent:
+            spark.conf.set(key, STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in absent:
+                spark.conf.unset(key)
+
+
 def start(
     warehouse: Warehouse,
-    target: KeyedTable,
+    target: KeyedTable | VersionedTable,
     stream: DataFrame,
     apply: Callable[[DataFrame, str], object],
     interval: str | None,
+    stateful: bool = False,
 ) -> StreamingQuery:
     """Call ``apply(batch, label)`` for each micro-batch; it must merge into ``target`` under that label.
 
     With an ``interval`` such as ``"5 minutes"`` the query keeps running; without one it ends once it has caught up.
-    The checkpoint lies beside the table's files. If either is lost, the query fails rather than miscount.
+    The checkpoint lies beside the table's files. If either is lost, the query fails rather than miscount. The batches
+    of a ``stateful`` stream are computed exactly once, however often ``apply`` uses them, since that updates the state.
     """
     spark = warehouse.spark
 
@@ -72,16 +99,17 @@ def start(
         last_merged = int(label.removeprefix(_BATCH)) if (label := target.label()) else -1
         if batch_no - last_merged not in (0, 1):
             raise RuntimeError(f"{target.name} is at batch {last_merged}, but its checkpoint is at batch {batch_no}")
-        # A stream has a session of its own. Crossing to the caller's brings back its adaptive execution and its
-        # view of the catalog.
-        view = f"batch_{unique_id()}"
-        batch.createGlobalTempView(view)
-        try:
-            with staging_scope(spark):
+        with staging_scope(spark):
+            # A stream has a session of its own. Crossing to the caller's brings back its adaptive execution and its
+            # view of the catalog.
+            view = f"batch_{unique_id()}"
+            (staged(batch) if stateful else batch).createGlobalTempView(view)
+            try:
                 apply(spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}"), f"{_BATCH}{batch_no}")
-        finally:
-            spark.catalog.dropGlobalTempView(view)
+            finally:
+                spark.catalog.dropGlobalTempView(view)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = stream.writeStream.option("checkpointLocation", warehouse.location(f"{target.name}_checkpoint"))
-    return writer.foreachBatch(apply_batch).trigger(**trigger).start()
+    with _state_settings(spark):
+        return writer.outputMode("update").foreachBatch(apply_batch).trigger(**trigger).start()

@@ -1,6 +1,8 @@
 """Reading tables into DuckDB and comparing results."""
 
+import json
 import math
+import tempfile
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -70,6 +72,34 @@ def settings(spark, values):
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
+@contextmanager
+def finished_tasks(spark):
+    """Once the block has ended, the list holds the rows that each of its tasks read, shuffled and wrote."""
+    tasks, java, context = [], spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    with tempfile.TemporaryDirectory() as folder:
+        place = "events", java.scala.Option.empty(), java.java.net.URI(Path(folder).as_uri())
+        log = java.org.apache.spark.scheduler.EventLoggingListener(*place, plain, context.hadoopConfiguration())
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
+        try:
+            yield tasks
+        finally:
+            context.listenerBus().waitUntilEmpty(60_000)
+            context.removeSparkListener(log)
+            log.stop()
+        for event in map(json.loads, (Path(folder) / "events").read_text().splitlines()):
+            if metrics := event.get("Task Metrics"):
+                shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
+                read, written = metrics["Input Metrics"]["Records Read"], metrics["Output Metrics"]["Records Written"]
+                tasks.append({"read": read, "shuffled": shuffled, "written": written})
+
+
+def total(tasks, measure):
+    return sum(task[measure] for task in tasks)
+
+
 class Stop(Exception):
     """Stands for a job being stopped."""
 

@@ -1,21 +1,30 @@
 """What a batch reads and rewrites follows the batch, not the stored table."""
 
 import re
-from datetime import date, datetime, timedelta
+from collections import Counter
+from dataclasses import replace
+from datetime import date, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
 from fevercast import schemas
-from fevercast.plans import case_loads, extension, training
-from fevercast.sinks import keyed
+from fevercast.operators.frames import conform_columns, local_frame
+from fevercast.plans import case_loads, training
+from fevercast.sinks import keyed, lookups
 from fevercast.sinks.keyed import KeyedTable
-from fevercast.sources.stored import ParquetFolder
-from fevercast.streaming import cases
+from fevercast.sinks.versioned import VersionedTable
+from fevercast.sources.stored import ParquetFolder, column_types
+from fevercast.streaming.runner import add_up
 from tests.deliveries import lines, table
-from tests.support import assert_rows, settings
+from tests.support import Stop, assert_rows, finished_tasks, settings, stopping, total
 
 DAYS = [date(2023, 1, 1) + timedelta(number) for number in range(365)]
+BY_NAME = schemas.TableSpec("Sums", {"name": ("string", ""), "n": ("bigint", "")}, ("name",), bucket_columns=("name",))
+
+
+def counts(spark, *rows):
+    return local_frame(spark, rows, "name string, n bigint")
 
 
 def readings(spark, station, days, amount=0.0):
@@ -53,27 +62,80 @@ def test_parts_are_compacted_and_a_label_survives_it(spark, warehouse, monkeypat
     assert (stored.label(), warehouse.read("rainfall").count()) == ("first", 8)
 
 
-@pytest.mark.parametrize(
-    "spec", [case_loads.REPORT_HISTORY, cases.FIRST_REPORTS, cases.WEEKLY_LEADERS, cases.CURRENT_STRAINS]
-)
-def test_one_key_reads_only_its_own_bucket_of_the_state(spark, warehouse, spec):
-    state, keys = KeyedTable(warehouse, "state", spec), spark.range(2000).toDF(spec.bucket_column)
-    state.append(keys)
-    nearby = [int(key) for (key,) in state.read_around(keys.limit(1)).select(spec.bucket_column).collect()]
-    assert 0 in nearby and len(nearby) < 2 * 2000 / spec.buckets
+def reports(spark, numbers, serotype="1", first_id=0):
+    """A report for each number, with onsets spread over nine years. One in a hundred is malformed."""
+    made = numbers.selectExpr(
+        f"id + {first_id} AS report_id",
+        "concat('C', id) AS case_id",
+        f"date_add(DATE '2016-01-01', int((id + {first_id}) % 3200)) AS onset_date",
+        f"if(id % 100 = 0, 'pending', '{serotype}') AS serotype",
+        "TIMESTAMP_NTZ '2025-01-01' AS received_at",
+    )
+    return conform_columns(made, column_types("case_reports"))
+
+
+def test_500_corrections_cost_about_the_same_when_the_history_is_ten_times_larger(spark, warehouse):
+    costs = []
+    for size in (100_000, 1_000_000):
+        name = f"cases_{size}"
+        case_loads.merge_case_reports(warehouse, reports(spark, spark.range(size)), name)
+        with finished_tasks(spark) as tasks:
+            case_loads.merge_case_reports(warehouse, reports(spark, spark.range(0, 99_500, 199), "2", size), name)
+        costs.append(total(tasks, "read"))
+        assert total(tasks, "written") < 4 * 500
+        merged = warehouse.read(name).groupBy("serotype", "reports").count()
+        assert_rows(merged, [([2], 2, 495), ([1], 1, size * 99 // 100 - 495)])
+    assert costs[1] < 1.25 * costs[0] < 5 * 500 * lookups.PAGE_ROWS
+
+
+def test_bloom_filters_spare_new_keys_even_their_pages(spark, warehouse):
+    stored = KeyedTable(warehouse, "counts", BY_NAME)
+    stored.append(spark.range(200_000).toDF("name"))
+    with finished_tasks(spark) as tasks:
+        assert stored.lookup(spark.range(-500, 0).toDF("name")).collect() == []
+    assert total(tasks, "read") < 500 * lookups.PAGE_ROWS / 10
+
+
+@pytest.mark.parametrize("max_pushed", [0, lookups.MAX_PUSHED_KEYS])
+def test_a_lookup_finds_the_same_rows_by_filters_or_by_a_join(spark, warehouse, monkeypatch, max_pushed):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", max_pushed)
+    monkeypatch.setattr(lookups, "KEYS_PER_SCAN", 40)
+    stored, rows = KeyedTable(warehouse, "counts", BY_NAME), [(None, 1), ("", 2), *[(str(n), n) for n in range(2000)]]
+    stored.append(counts(spark, *rows[::2]))
+    stored.append(counts(spark, *rows[1::2]))
+    assert_rows(stored.lookup(counts(spark, *rows[:100], *rows[:5], ("absent", 0))), rows[:100])
+    assert stored.lookup(counts(spark)).count() == 0
+    assert stored.read_around(counts(spark, rows[9])).count() <= 2 * lookups.PAGE_ROWS
+
+
+def test_small_loads_are_compacted_without_the_history(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "PARTS_PER_TIER", 2)
+    stored = KeyedTable(warehouse, "counts", replace(BY_NAME, buckets=1))
+    history = stored.append(spark.range(200_000).toDF("name")).parts
+    for name in "ab":
+        stored.append(counts(spark, (name, 1)))
+    assert history < stored.parts() and len(stored.parts()) == 2
+
+
+def test_a_versioned_table_shows_the_latest_rows_through_replays_and_compactions(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(keyed, "PARTS_PER_TIER", 2)
+    stored, expected = VersionedTable(warehouse, "counts", replace(BY_NAME, buckets=1), shown="n != 0"), Counter()
+    for number, batch in enumerate([{"a": 1, None: 2}, {"a": -1, "b": 1}, {None: 3}, {"a": 4, "b": -1, None: 1}]):
+        for _ in range(2):
+            stored.merge(counts(spark, *batch.items()), add_up(["name"], "n"), f"batch{number}")
+        expected.update(batch)
+        assert_rows(warehouse.read("counts"), (+expected).items())
+    assert warehouse.read("counts_versions").count() == 3
+    assert stored.upsert(counts(spark, ("a", 4), (None, 7))).rows == 1
 
 
-def test_case_histories_are_narrowed_before_they_are_aggregated(spark, warehouse, monkeypatch):
-    reports = [(n, f"C{n}", "0", DAYS[n], "1", None, 1, None, 1, datetime(2024, 1, 1)) for n in range(300)]
-    case_loads.merge_case_reports(warehouse, table(spark, "case_reports", reports))
-    upserts, searches = recorded(monkeypatch, KeyedTable, "upsert"), recorded(monkeypatch, KeyedTable, "_holding")
-    correction = (900, "C0", "0", DAYS[40], "2", None, 1, None, 1, datetime(2024, 2, 1))
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
-        case_loads.merge_case_reports(warehouse, table(spark, "case_reports", [correction]))
-    plan = upserts[0][1]._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.index("Aggregate") < plan.index("LeftSemi")
-    assert sorted(part[:6] for part in searches[0][2]) == ["202301", "202302"]
-    assert_rows(warehouse.read("current_cases").where("case_id = 'C0'").select("report_id", "reports"), [(900, 2)])
+def test_a_merge_that_stops_between_history_and_state_is_completed_by_its_replay(spark, warehouse, monkeypatch):
+    correction = reports(spark, spark.range(1, 2), "2", first_id=500)
+    case_loads.merge_case_reports(warehouse, reports(spark, spark.range(1, 3)))
+    with stopping(monkeypatch, VersionedTable, "merge"), pytest.raises(Stop):
+        case_loads.merge_case_reports(warehouse, correction)
+    case_loads.merge_case_reports(warehouse, correction)
+    assert_rows(warehouse.read("current_cases").select("report_id", "reports"), [(501, 2), (2, 1)])
 
 
 def test_a_rain_refresh_scans_and_counts_only_the_delivered_weeks(spark, warehouse, tmp_path, monkeypatch):
@@ -89,12 +151,3 @@ def test_a_rain_refresh_scans_and_counts_only_the_delivered_weeks(spark, warehou
     scans = re.findall(r"rainfall\.parquet.*", plans)
     assert scans and all("LessThan(obs_date,2023-01-16)" in scan for scan in scans)
     assert recounts[0][0].count() == 2 * (4 + 1)
-
-
-def test_a_dataset_is_extended_alike_in_one_run_or_several(spark, warehouse, small_dir):
-    tables = ParquetFolder(spark, small_dir)
-    start = extension.start_dataset(warehouse, "weeks", tables)
-    assert_rows(start, training.district_training_table(spark, small_dir))
-    runs = [extension.extend_dataset(warehouse, "weeks", tables, until=end) for end in (date(2024, 3, 4), None, None)]
-    assert runs[0].count() and runs[1].count() and not runs[2].count()
-    assert_rows(warehouse.read("weeks"), start.union(extension.training_table_extend(spark, small_dir)))

@@ -1,6 +1,7 @@
 """Streams give the same tables whatever the batches and their order, and resume after a stop."""
 
 import os
+import random
 from datetime import date, datetime, timedelta
 from functools import partial
 from itertools import count
@@ -9,11 +10,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from fevercast.features.strains import dominant_strains, weekly_leaders
+from fevercast.operators.keys import last_per_key
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.streaming import cases, weather
-from fevercast.streaming.runner import stream_lines, stream_table
+from fevercast.streaming.runner import STATE_SETTINGS, stream_lines, stream_table
 from tests.deliveries import line_rows, table, write_files
-from tests.support import assert_rows, stopping
+from tests.support import assert_rows, finished_tasks, stopping, total
 
 MONDAY = date(2023, 1, 9)
 WEEKLY_RAIN = "n/weather_2023/Weekly Rain 20230109-20230115.csv"
@@ -100,15 +103,50 @@ def test_each_case_counts_once_by_its_first_report(warehouse, feed):
     assert_rows(warehouse.read("daily_cases"), [(None, MONDAY, 2, 1)])
 
 
-def test_a_stop_between_the_counts_and_the_first_reports_repeats_nothing(spark, warehouse, tmp_path, monkeypatch):
-    pq.write_table(table(spark, "case_reports", [report(1, "A", MONDAY, 0)]).toArrow(), tmp_path / "reports.parquet")
-    reports = stream_table(spark, str(tmp_path), "case_reports")
-    with stopping(monkeypatch, KeyedTable, "_commit", lambda self, *_: self.name.endswith("_first_reports")):
-        with pytest.raises(StreamingQueryException):
-            cases.maintain_daily_cases(warehouse, reports).awaitTermination()
-    cases.maintain_daily_cases(warehouse, reports).awaitTermination()
-    assert_rows(warehouse.read("daily_cases"), [(None, MONDAY, 1, 0)])
-    assert warehouse.read("daily_cases_first_reports").count() == 1
+def deliver(maintain, rows, folder, name):
+    """Add rows to a watched folder, restart the job, and return the state's number of keys and of updated keys."""
+    rows.write.mode("append").parquet(str(folder))
+    query = maintain(stream_table(rows.sparkSession, str(folder), name))
+    query.awaitTermination()
+    (state,) = query.lastProgress.stateOperators
+    return state.numRowsTotal, state.numRowsUpdated
+
+
+def test_a_stop_between_the_state_and_the_counts_loses_and_repeats_nothing(spark, warehouse, tmp_path, monkeypatch):
+    maintain, district = partial(cases.maintain_daily_cases, warehouse), 2**62 + 1
+    later, earlier = report(2, "A", MONDAY, 20), report(1, "A", MONDAY, 0, district=district)
+    deliver(maintain, table(spark, "case_reports", [later]), tmp_path, "case_reports")
+    with stopping(monkeypatch, KeyedTable, "_commit"), pytest.raises(StreamingQueryException):
+        deliver(maintain, table(spark, "case_reports", [earlier]), tmp_path, "case_reports")
+    maintain(stream_table(spark, str(tmp_path), "case_reports")).awaitTermination()
+    assert_rows(warehouse.read("daily_cases"), [(district, MONDAY, 1, 0)])
+    assert not any(spark.conf.get(key, None) for key in STATE_SETTINGS)
+
+
+def test_a_batch_of_reports_touches_only_its_own_cases_and_days(spark, warehouse, tmp_path):
+    maintain = partial(cases.maintain_daily_cases, warehouse)
+    history = [report(n, f"C{n}", MONDAY, 1, district=n) for n in range(6000)]
+    deliver(maintain, table(spark, "case_reports", history), tmp_path, "case_reports")
+    batch = [report(0, "C7", MONDAY, 0, district=8), *[report(n, "C9", MONDAY, 2) for n in range(50)]]
+    with finished_tasks(spark) as tasks:
+        assert deliver(maintain, table(spark, "case_reports", batch), tmp_path, "case_reports") == (6000, 1)
+    assert total(tasks, "read") < 400
+    assert_rows(warehouse.read("daily_cases").where("district_id IN (7, 8)"), [(8, MONDAY, 2, 0)])
+
+
+def test_streamed_strains_equal_the_batch_feature_and_touch_only_their_districts(spark, warehouse, tmp_path):
+    chance, maintain = random.Random(0), partial(cases.maintain_dominant_strains, warehouse)
+    days, strains = [MONDAY - timedelta(back) for back in range(60)] + [None], ["D1", "D1", "D1", "D2", "D0", "d3"]
+
+    def returns(districts):
+        drawn = [(n, *map(chance.choice, (days, strains, [1, 2, 2, None])), 0, 0) for n in [*districts] * 30]
+        return table(spark, "strain_weeks", drawn)
+
+    deliver(maintain, returns(range(300)), tmp_path, "strain_weeks")
+    assert deliver(maintain, returns(range(0, 300, 10)), tmp_path, "strain_weeks") == (300, 30)
+    weeks = dominant_strains(weekly_leaders(spark.read.parquet(str(tmp_path)), keys=["district_id"]), ["district_id"])
+    latest = last_per_key(weeks, ["district_id"], ["week_start"])
+    assert_rows(warehouse.read("current_strains"), latest.withColumn("run_age", latest.run_age * 7))
 
 
 def test_a_checkpoint_without_its_table_is_refused(spark, warehouse, tmp_path):
