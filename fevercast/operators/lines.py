@@ -6,7 +6,7 @@ blocks of consecutive line numbers; facts about a file are merged from one small
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from fevercast.runtime import staged
@@ -82,3 +82,49 @@ def number_data_lines(lines: DataFrame, drop_first_if: Column) -> DataFrame:
 def without_second_header(lines: DataFrame) -> DataFrame:
     """Numbered data lines, without a file's first one if it holds the word "date" and so repeats the header."""
     return number_data_lines(lines, drop_first_if=F.col("line_text").rlike("(?i)date"))
+
+
+def _so_far(window: WindowSpec, this_row: bool) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow if this_row else -1)
+
+
+def _quote_carries(marked: DataFrame) -> DataFrame:
+    """What each block inherits: if it begins ``in_quotes``, where the open record started, and the records before it.
+
+    A block can't know whether it begins inside quotes, so it counts its records for both cases.
+    """
+    starts_if = [F.col("odd_before") == in_quotes for in_quotes in (0, 1)]
+    blocks = marked.groupBy(*BLOCK_KEY).agg(
+        F.bit_xor("odd").alias("odd"),
+        F.array(*[F.max(F.when(starts, F.col("line_no"))) for starts in starts_if]).alias("last_start"),
+        F.array(*[F.count_if(starts & (F.col("line_text") != "")) for starts in starts_if]).alias("records"),
+    )
+    earlier = _so_far(Window.partitionBy("file_path").orderBy("block"), this_row=False)
+    return blocks.withColumn("in_quotes", F.zeroifnull(F.bit_xor("odd").over(earlier))).select(
+        *BLOCK_KEY,
+        "in_quotes",
+        F.max(F.get("last_start", "in_quotes")).over(earlier).alias("open_since"),
+        F.zeroifnull(F.sum(F.get("records", "in_quotes")).over(earlier)).alias("records_before"),
+    )
+
+
+def whole_records(lines: DataFrame) -> DataFrame:
+    """Join the lines that a quoted cell spans, and number each file's non-empty records from 1 as ``record_no``.
+
+    A line ends a record only after an even number of double quotes, so an unclosed quote runs to the end of its file.
+    A record has the ``line_no`` of its first line.
+    """
+    text, in_block = F.col("line_text"), Window.partitionBy(*BLOCK_KEY).orderBy("line_no")
+    counted = _in_blocks(lines).withColumn("odd", (F.length(text) - F.length(F.replace(text, F.lit('"')))) % 2)
+    marked = counted.withColumn("odd_before", F.zeroifnull(F.bit_xor("odd").over(_so_far(in_block, this_row=False))))
+    starts, so_far = F.col("odd_before") == F.col("in_quotes"), _so_far(in_block, this_row=True)
+    placed = marked.join(_quote_carries(marked), BLOCK_KEY).withColumns(
+        {
+            "first_line": F.coalesce(F.max(F.when(starts, F.col("line_no"))).over(so_far), "open_since"),
+            "record_no": F.col("records_before") + F.count_if(starts & (text != "")).over(so_far),
+        }
+    )
+    records = placed.where(~starts | (text != "")).groupBy("file_path", "first_line", "record_no")
+    joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
+    whole = records.agg(joined.alias("line_text"), F.min("received_at").alias("received_at"))
+    return whole.selectExpr("file_path", "first_line AS line_no", "line_text", "received_at", "record_no")

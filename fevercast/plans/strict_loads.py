@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 from fevercast import schemas
 from fevercast.functions.values import first_label
 from fevercast.operators.frames import stack, stack_labelled
+from fevercast.operators.keys import without_keys_of
 from fevercast.operators.lines import file_summaries
 from fevercast.runtime import run_together, staged
 from fevercast.sinks.keyed import KeyedTable
@@ -55,7 +57,10 @@ def _file_statuses(files: DataFrame, parsed: Mapping[str, DataFrame]) -> DataFra
 
 
 def _store_feed(warehouse: Warehouse, feed: str, table: str, parsed: DataFrame, refused: DataFrame) -> DataFrame:
-    """Load a feed's lines but for those of refused files, and return the ``file_path`` of each row that was added."""
+    """Load a feed's lines but for those of refused files, and return the ``file_path`` of the stored rows around them.
+
+    The file behind each key goes to ``<table>_origins`` before the row itself is stored, so no stop can lose it.
+    """
     spec = schemas.LOADED_TABLES[TARGETS[feed]]
     refusals = refused.where(F.col("feed") == feed).select("file_path", F.lit("file refused").alias("refusal"))
     judged = parsed.join(refusals, "file_path", "left").withColumn("reason", F.coalesce("reason", "refusal"))
@@ -63,8 +68,11 @@ def _store_feed(warehouse: Warehouse, feed: str, table: str, parsed: DataFrame,
     batch = staged(one_accepted_per_key(judged.select(*spec.columns, *order, "line_text", "reason"), spec.key, order))
     target = KeyedTable(warehouse, table, spec)
     quarantine(batch, warehouse, table)
-    added = target.read(target.insert_new(accepted(batch)).parts)
-    return accepted(batch).join(added, list(spec.key), "left_semi").select("file_path")
+    columns = {name: spec.columns[name] for name in spec.key} | {"file_path": schemas.FILE_PATH}
+    origins = KeyedTable(warehouse, f"{table}_origins", replace(spec, comment="Each row's file", columns=columns))
+    origins.upsert(without_keys_of(accepted(batch), target.read_around(batch), spec.key))
+    target.insert_new(accepted(batch))
+    return origins.read_around(batch).select("file_path")
 
 
 def load_strictly(
@@ -79,8 +87,8 @@ def load_strictly(
     """Validate all rain, temperature and bulletin files, load the sound ones, and store a row per file as ``report``.
 
     ``targets`` names each feed's table. Unusable lines and those of refused files go to ``<table>_rejected``. Stored
-    rows never change, and ``loaded_rows`` counts those that a file added in this run. With ``fail_if_refused``, one
-    refused file raises :class:`RefusedDelivery` before anything is stored.
+    rows never change, and ``loaded_rows`` counts those that came from a file, in this run or an earlier one. With
+    ``fail_if_refused``, one refused file raises :class:`RefusedDelivery` before anything is stored.
     """
     spark, feeds = warehouse.spark, [feed.with_weekly_folders(weekly_folders) for feed in weather.FEEDS]
     lines = read_lines(spark, weather_files, latin1_paths=weather.TEMPERATURE.path_pattern(weather.SPLIT_DATE))

@@ -14,13 +14,16 @@ from fevercast.functions.values import nan_to_null
 from fevercast.operators.frames import stack
 from fevercast.runtime import cached, run_together, staged
 from fevercast.schemas import TableSpec
+from fevercast.sinks.buckets import BUCKET, Buckets
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.quarantine import LoadReport, accepted, one_accepted_per_key, quarantine
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources import weather
-from fevercast.sources.files import ARRIVAL, Delivery
+from fevercast.sources.files import ARRIVAL, LINE_ID, Delivery
 from fevercast.sources.stored import read_table
-from fevercast.sources.weather import RAIN, STATION_DAY, TEMPERATURE, WEEKLY_FOLDERS, Feed
+from fevercast.sources.weather import RAIN, STATION_DAY, TEMPERATURE, WEEKLY_FOLDERS
+
+SAMPLE_ONE_IN = 128
 
 REPEATED_STATION_DAYS = TableSpec(
     "Station-days that the latest delivery held more than once",
@@ -36,7 +39,7 @@ REPEATED_STATION_DAYS = TableSpec(
 )
 
 
-def first_readings(parsed: DataFrame, measures: Sequence[str]) -> DataFrame:
+def first_readings(parsed: DataFrame, measures: Sequence[str], key: Sequence[str] = STATION_DAY) -> DataFrame:
     """Each station-day's line with the highest precedence, its number of ``copies``, and if they are ``conflicting``.
 
     An earlier era goes first, then the lower file path, then the lower line. The line wins even if it has no measures.
@@ -44,21 +47,34 @@ def first_readings(parsed: DataFrame, measures: Sequence[str]) -> DataFrame:
     """
     values = F.struct(*measures)
     return one_accepted_per_key(
-        parsed.select(*STATION_DAY, *weather.PRECEDENCE, *measures, "line_text", "reason"),
-        STATION_DAY,
+        parsed.select(*key, *weather.PRECEDENCE, *measures, "line_text", "reason"),
+        key,
         weather.PRECEDENCE,
         F.count("*").alias("copies"),
         (F.min(values) != F.max(values)).alias("conflicting"),
     )
 
 
-def _load_feed(warehouse: Warehouse, delivery: Delivery, table: str, feed: Feed, spec: TableSpec) -> LoadReport:
-    measures = [name for name in feed.measures if name in spec.columns]
+def arranged_readings(parsed: DataFrame, measures: Sequence[str], spec: TableSpec) -> DataFrame:
+    """:func:`first_readings` through one shuffle, into buckets that a table can be written from as they are.
+
+    The buckets are sized by a sample, for which only the sampled lines are parsed. A station-day with a great many
+    copies goes around them, so that its copies are reduced in the tasks that read them.
+    """
+    line_hash = F.xxhash64(*LINE_ID)
+    buckets = Buckets.sized_by(parsed.where(line_hash % SAMPLE_ONE_IN == 0), SAMPLE_ONE_IN, spec)
+    placed = buckets.arrange(parsed.where(~buckets.is_crowded()), F.when(F.col("reason").isNotNull(), line_hash))
+    firsts = first_readings(placed, measures, [BUCKET, *STATION_DAY]).drop(BUCKET)
+    return stack([firsts, first_readings(parsed.where(buckets.is_crowded()), measures)]) if buckets.crowded else firsts
+
+
+def _load_feed(warehouse: Warehouse, parsed: DataFrame, table: str, spec: TableSpec) -> LoadReport:
+    measures = [name for name in spec.columns if name not in spec.key]
     target = KeyedTable(warehouse, table, spec)
-    with cached(first_readings(weather.read_checked(warehouse.spark, delivery, feed), measures)) as batch:
+    with cached(arranged_readings(parsed, measures, spec)) as batch:
         load, rejected_rows, _ = run_together(
             warehouse.spark,
-            lambda: target.insert_new(accepted(batch)),
+            lambda: target.insert_new(accepted(batch), arranged=True),
             lambda: quarantine(batch, warehouse, table),
             lambda: warehouse.publish(batch.where("copies > 1"), f"{table}_repeats", REPEATED_STATION_DAYS),
         )
@@ -66,14 +82,21 @@ def _load_feed(warehouse: Warehouse, delivery: Delivery, table: str, feed: Feed,
 
 
 def load_rainfall(
-    warehouse: Warehouse, delivery: Delivery, table: str = "rainfall", weekly_folders: Sequence[str] = WEEKLY_FOLDERS
+    warehouse: Warehouse,
+    delivery: Delivery,
+    table: str = "rainfall",
+    weekly_folders: Sequence[str] = WEEKLY_FOLDERS,
+    multiline: bool = False,
 ) -> LoadReport:
     """Load the rain files of all eras below a folder. Station-days that the table holds already never change.
 
     Weekly files count only in ``weekly_folders``. Unusable lines go to ``<table>_rejected`` with a reason, and repeated
-    station-days to ``<table>_repeats``.
+    station-days to ``<table>_repeats``. With ``multiline``, a quoted cell may hold line breaks; without it, a stray
+    quote can't swallow the lines after it.
     """
-    return _load_feed(warehouse, delivery, table, RAIN.with_weekly_folders(weekly_folders), schemas.RAINFALL)
+    feed = RAIN.with_weekly_folders(weekly_folders)
+    parsed = weather.read_checked(warehouse.spark, delivery, feed, multiline=multiline)
+    return _load_feed(warehouse, parsed, table, schemas.RAINFALL)
 
 
 def load_temperature(
@@ -82,10 +105,13 @@ def load_temperature(
     table: str = "temperature",
     keep_humidity: bool = False,
     weekly_folders: Sequence[str] = WEEKLY_FOLDERS,
+    multiline: bool = False,
 ) -> LoadReport:
     """Load the temperature files of all eras below a folder, as :func:`load_rainfall` does for rain."""
     spec = schemas.TEMPERATURE_HUMIDITY if keep_humidity else schemas.TEMPERATURE
-    return _load_feed(warehouse, delivery, table, TEMPERATURE.with_weekly_folders(weekly_folders), spec)
+    feed = TEMPERATURE.with_weekly_folders(weekly_folders)
+    parsed = weather.read_checked(warehouse.spark, delivery, feed, multiline=multiline)
+    return _load_feed(warehouse, parsed, table, spec)
 
 
 def add_rain_delivery(

@@ -18,7 +18,8 @@ from pyspark.sql import functions as F
 from fevercast.functions import parsing
 from fevercast.functions.values import first_label
 from fevercast.operators.frames import with_computed
-from fevercast.operators.lines import block_headers, data_lines
+from fevercast.operators.lines import block_headers, data_lines, whole_records
+from fevercast.runtime import staged
 from fevercast.sources.files import LINE_ID, Delivery, read_lines
 
 # Every spelling that the deliveries use for a field, after normalisation. The typo is theirs.
@@ -214,6 +215,14 @@ def checked_readings(lines: DataFrame, feed: Feed, layouts: Sequence[str] = LAYO
     return with_rejection(weather_readings(lines, feed, layouts), station_length=feed.station_length)
 
 
-def read_checked(spark: SparkSession, delivery: Delivery, feed: Feed, layouts: Sequence[str] = LAYOUTS) -> DataFrame:
-    """:func:`checked_readings` of the CSV files below a folder, or of their landed lines."""
-    return checked_readings(read_weather_lines(spark, delivery, feed, layouts), feed, layouts)
+def read_checked(
+    spark: SparkSession, delivery: Delivery, feed: Feed, layouts: Sequence[str] = LAYOUTS, multiline: bool = False
+) -> DataFrame:
+    """:func:`checked_readings` of the CSV files below a folder, or of their landed lines.
+
+    With ``multiline``, the lines that a quoted cell spans are read as one, under the number of the first.
+    """
+    lines = read_weather_lines(spark, delivery, feed, layouts)
+    if multiline:
+        lines = staged(whole_records(lines.where(feed.may_own(layouts))).drop("record_no"))
+    return checked_readings(lines, feed, layouts)

@@ -17,9 +17,11 @@ from fevercast.plans import (
     weather_loads_sql,
     weather_scans,
 )
+from fevercast.sinks.keyed import KeyedTable
+from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.weather import RAIN
 from tests.deliveries import lines, stored_files, table, write_files
-from tests.support import Stop, assert_matches_sql, assert_rows, stopping
+from tests.support import Stop, assert_matches_sql, assert_rows, finished_tasks, stopping, total
 
 ARCHIVE = "n/weather_1982_2021/Daily Rain 1982-2021.csv"
 WEEKLY_RAIN = "n/weather_2023/Weekly Rain 20230109-20230122.csv"
@@ -159,7 +161,12 @@ def test_further_weekly_folders_count_on_request(warehouse, tmp_path):
     assert weather_loads.load_rainfall(warehouse, tmp_path, weekly_folders=["weather_202*"]).loaded_rows == 1
 
 
-def test_a_strict_load_refuses_a_file_with_a_bad_date_whole(warehouse, tmp_path):
+@pytest.mark.parametrize(
+    "stopped_at",
+    [None, (KeyedTable, "insert_new", lambda table, _: table.name.endswith(".rainfall")), (Warehouse, "publish")],
+    ids=["run twice", "stopped before the rows", "stopped before the report"],
+)
+def test_a_strict_load_refuses_a_file_with_a_bad_date_whole(warehouse, tmp_path, monkeypatch, stopped_at):
     header, elsewhere = "Station,Date,Total Rain\n", "inbox/Weekly Rain 20230109-20230115.csv"
     files = {
         ARCHIVE: header + "S1,9/1/2023,1\nS1,31/2/2020,1",
@@ -174,8 +181,44 @@ def test_a_strict_load_refuses_a_file_with_a_bad_date_whole(warehouse, tmp_path)
 
     expected = [("rain", "refused", 2, 1, 0), ("rain", "loaded", 3, 1, 1), ("temperature", "refused", 1, 0, 0)]
     expected += [("none", "ignored", 1, None, 0), ("sea", "loaded", 0, 0, 0)]
-    assert_rows(strict_loads.load_strictly(warehouse, *folders).drop("file_path"), expected)
-    assert strict_loads.load_strictly(warehouse, *folders).where("loaded_rows > 0").count() == 0
+    if stopped_at:
+        with stopping(monkeypatch, *stopped_at), pytest.raises(Stop):
+            strict_loads.load_strictly(warehouse, *folders)
+    for _ in range(1 if stopped_at else 2):
+        assert_rows(strict_loads.load_strictly(warehouse, *folders).drop("file_path"), expected)
     assert_rows(warehouse.read("rainfall"), [("S1", MONDAY, 5.0, None)])
     reasons = warehouse.read("rainfall_rejected").select("line_no", "reason")
     assert_rows(reasons, [(2, "file refused"), (3, "no valid date"), (4, "no valid date")])
+
+
+def archive(spark, n_lines, third):
+    """An archive's lines, each for a station of its own, except that a third of them read as the SQL ``third``."""
+    ordinary = "concat('S', id, ',', date_format(date_add(DATE '2000-01-01', int(id % 7000)), 'd/M/y'), ',1')"
+    text = f"CASE WHEN id = 0 THEN 'Station,Date,Total Rain' WHEN id % 3 = 0 THEN {third} ELSE {ordinary} END"
+    columns = [f"'{ARCHIVE}' AS file_path", "id AS line_no", f"{text} AS line_text", "localtimestamp() AS received_at"]
+    return spark.range(n_lines + 1).selectExpr(*columns)
+
+
+def test_readings_are_shuffled_once_and_a_day_with_a_third_of_them_is_split(spark, warehouse):
+    with finished_tasks(spark) as tasks:
+        report = weather_loads.load_rainfall(warehouse, archive(spark, 180_000, "concat('S', id, ',9/1/2010,1')"))
+    assert report.loaded_rows == 180_000 < total(tasks, "shuffled") < 1.05 * 180_000
+    assert max(task["written"] for task in tasks) < 180_000 / 5
+    assert len(warehouse.read("rainfall").inputFiles()) <= 20 + 2 * 8
+
+
+def test_a_station_day_with_a_third_of_all_lines_is_reduced_before_the_shuffle(spark, warehouse):
+    with finished_tasks(spark) as tasks:
+        report = weather_loads.load_rainfall(warehouse, archive(spark, 180_000, "concat('S0,9/1/2010,', id)"))
+    assert report.loaded_rows == 120_001 < total(tasks, "shuffled") < 1.05 * 120_000
+    assert_rows(warehouse.read("rainfall_repeats").drop("file_path"), [("S0", date(2010, 1, 9), 60_000, True, 3)])
+
+
+def test_quoted_line_breaks_count_only_on_request(warehouse, tmp_path):
+    text = 'Station,Remark,Date,Total Rain,Max DBT\r\nS1,"gauge\r\nS2,,9/1/2023,7,7\r\nmoved",9/1/2023,5,31\r\n'
+    write_files(tmp_path, {WEEKLY_RAIN: text, WEEKLY_HEAT: text})
+    for load, value in [(weather_loads.load_rainfall, 5.0), (weather_loads.load_temperature, 31.0)]:
+        loaded = warehouse.read(load(warehouse, tmp_path, multiline=True).table)
+        assert [row[:3] for row in loaded.collect()] == [("S1", MONDAY, value)]
+    assert weather_loads.load_rainfall(warehouse, tmp_path, "by_line").rejected_rows == 2
+    assert_rows(warehouse.read("by_line"), [("S2", MONDAY, 7.0, None)])
