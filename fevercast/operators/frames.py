@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from functools import reduce
+from itertools import chain, islice, starmap
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,14 +20,15 @@ def local_frame(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFra
     return spark.createDataFrame(table, schema)
 
 
-def unpack_rows(packed: DataFrame, unpack: Callable[..., list[tuple]], ddl: str) -> DataFrame:
-    """Turn each packed row, such as a file, into the many rows that ``unpack`` makes of its values, as one batch."""
+def unpack_rows(packed: DataFrame, unpack: Callable[..., Iterable[tuple]], ddl: str, batch_rows: int) -> DataFrame:
+    """Turn each packed row, such as a file, into the many rows that ``unpack`` makes of its values, a few at a time."""
     row_type = pa.struct(to_arrow_schema(StructType.fromDDL(ddl)))
 
     def unpack_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for values in zip(*batch.columns):
-                yield pa.RecordBatch.from_struct_array(pa.array(unpack(*[value.as_py() for value in values]), row_type))
+        inputs = ([value.as_py() for value in values] for batch in batches for values in zip(*batch.columns))
+        rows = chain.from_iterable(starmap(unpack, inputs))
+        while some := list(islice(rows, batch_rows)):
+            yield pa.RecordBatch.from_struct_array(pa.array(some, row_type))
 
     return packed.mapInArrow(unpack_batches, ddl)
 

@@ -1,103 +1,51 @@
 """Named columns of one sheet from many ``.xlsx`` workbooks.
 
-One step unzips each sheet and cuts it into runs of rows. Spark deals the runs out, so a very large sheet is parsed in
-parallel, and a second step lists their cells. Typing, filtering and grouping are column expressions.
+One step unzips each workbook bit by bit, into runs of rows and lists of shared strings. A join brings each run the
+strings that it refers to, at one row per run and string however often a string is used. Spark deals the runs out, so a
+very large sheet is parsed in parallel, and a second step lists their cells. Typing is left to column expressions.
 """
 
 from __future__ import annotations
 
-import io
-import posixpath
-import re
-import zipfile
-import zlib
 from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
-from xml.etree import ElementTree
-from xml.parsers import expat
+from functools import partial
+from itertools import islice
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fevercast.functions.parsing import parse_digits
-from fevercast.operators.frames import unpack_rows
-from fevercast.runtime import task_count
+from fevercast.operators.frames import stack, unpack_rows
+from fevercast.runtime import staged, task_count
+from fevercast.sources.workbook_parts import DAMAGE, RUN_ROWS, Sheet, run_rows
 
 SERIAL_DAY_ZERO = date(1899, 12, 30)
-RUN_ROWS = 2048
-
-_RUN_DDL = "file_path string, reason string, rows_before int, xml binary, wanted array<int>, strings map<string,string>"
-_ROW_DDL = "file_path string, reason string, row_no int, cells array<struct<text: string, number: string>>"
-# A row's start or the end of the rows; comments and quoted text are matched only to step over them.
-_ROW_BOUNDARY = re.compile(rb"(?s)<(?:(?:\w+:)?(row)[\s/>]|/(?:\w+:)?(sheetData).*|!--.*?-->|!\[CDATA\[.*?]]>)")
-_WHOLE_VALUE = re.compile(rb"v>(\d+)<")
-# What zipfile, zlib and the XML parsers raise for cut-off, encrypted or inconsistent workbooks.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, expat.error, SyntaxError, EOFError, LookupError, RuntimeError, ValueError)
-
-Cell = tuple[str | None, str | None]
-
-
-def _rich_text(item: ElementTree.Element) -> str:
-    """The text of a plain or a formatted string, without any phonetic guide."""
-    namespace = item.tag[: item.tag.rfind("}") + 1]
-    return "".join(part.findtext(f"{namespace}t", "") for part in (item, *item.findall(f"{namespace}r")))
-
-
-def _unzip(content: bytes, sheet: str) -> tuple[bytes, dict[str, str]]:
-    """A sheet's XML, checked to be well formed, and the workbook's shared strings by their index."""
-    with zipfile.ZipFile(io.BytesIO(content)) as book:
-        parts, strings = {}, {}
-        for link in ElementTree.XML(book.read("xl/_rels/workbook.xml.rels")):
-            part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
-            if link.attrib["Type"].endswith("/sharedStrings") and part in book.namelist():
-                strings = {str(index): _rich_text(item) for index, item in enumerate(ElementTree.XML(book.read(part)))}
-        for entry in ElementTree.XML(book.read("xl/workbook.xml")).iterfind("{*}sheets/{*}sheet"):
-            if entry.get("name") == sheet:
-                (link_id,) = [value for name, value in entry.items() if name.endswith("}id")]
-                xml = book.read(parts[link_id])
-                expat.ParserCreate(namespace_separator="}").Parse(xml, True)
-                return xml, strings
-    raise ValueError(f"no sheet named {sheet}")
-
-
-def _sheet_rows(xml: bytes, rows_before: int, strings: Mapping[str, str]) -> Iterator[tuple[int, dict[int, Cell]]]:
-    """Each row's number and its cells by column number. A row or cell without an address follows its neighbour."""
-    row_no = rows_before
-    for row in ElementTree.XML(xml).iterfind("{*}sheetData/{*}row"):
-        row_no = int(row.get("r")) if re.fullmatch(r"[0-9]{1,9}", row.get("r", "")) else row_no + 1
-        cells, column, value_tag = {}, 0, row.tag.removesuffix("row") + "v"
-        for cell in row:
-            letters = cell.get("r", "").rstrip("0123456789")[:3]
-            column = 0 if letters else column + 1
-            for letter in letters:
-                column = column * 26 + ord(letter) - ord("A") + 1
-            kind, value = cell.get("t", "n"), cell.findtext(value_tag)
-            if kind == "inlineStr":
-                cells[column] = ("".join(map(_rich_text, cell)), None)
-            elif kind in ("s", "str"):
-                cells[column] = (strings.get(value) if kind == "s" else value, None)
-            elif kind == "n":
-                cells[column] = (None, value)
-        yield row_no, cells
-
-
-def _runs(content: bytes, sheet: str, names: Sequence[str]) -> Iterator[tuple]:
-    """The sheet as several small ones, each with the wanted columns and the shared strings it may refer to."""
-    xml, strings = _unzip(content, sheet)
-    bounds = [match.start() for match in _ROW_BOUNDARY.finditer(xml) if match.lastindex] or [0]
-
-    def run_of(first: int, count: int) -> bytes:
-        own = bounds[first : first + count + 1]
-        return xml[: bounds[0]] + xml[own[0] : own[-1]] + xml[bounds[-1] :]
-
-    header = dict(_sheet_rows(run_of(0, 1), 0, strings)).get(1, {})
-    columns = {text: column for column, (text, _) in reversed(header.items())}
-    if absent := [name for name in names if name not in columns]:
-        raise ValueError(f"no column named {', '.join(absent)}")
-    for first in range(0, len(bounds) - 1, RUN_ROWS):
-        run = run_of(first, RUN_ROWS)
-        used = strings.keys() & set(map(bytes.decode, _WHOLE_VALUE.findall(run)))
-        yield first, run, [columns[name] for name in names], [(index, strings[index]) for index in sorted(used)]
+
+_RUN = ["file_path", "rows_before"]
+_PIECES_PER_BATCH = 16
+_PIECE_DDL = """file_path string, reason string, strings map<string, string>,
+    rows_before int, xml binary, wanted array<int>, uses array<string>"""
+_ROW_DDL = "file_path string, row_no int, cells array<struct<text: string, number: string>>"
+
+
+def workbook_pieces(sheet_name: str, names: Sequence[str], path: str, content: bytes) -> Iterator[tuple]:
+    """Rows that each hold some shared ``strings`` or a run of the sheet, or one row with a ``reason``."""
+    try:
+        sheet = Sheet(content, sheet_name, names)
+    except DAMAGE as error:
+        yield path, f"unreadable workbook: {error}", None, None, None, None, None
+        return
+    strings = sheet.strings()
+    while some := list(islice(strings, RUN_ROWS)):
+        yield path, None, some, None, None, None, None
+    for rows_before, xml in sheet.runs():
+        yield path, None, None, rows_before, xml, sheet.columns, sheet.strings_in(xml)
+
+
+def _parse_run(path: str, rows_before: int, xml: bytes, wanted: list[int], strings: list | None) -> Iterator[tuple]:
+    for row_no, cells in run_rows(xml, rows_before, dict(strings or ()).get):
+        yield path, row_no, [cells.get(column) for column in wanted]
 
 
 def read_sheet(files: DataFrame, sheet: str, columns: Mapping[str, str]) -> DataFrame:
@@ -107,22 +55,14 @@ def read_sheet(files: DataFrame, sheet: str, columns: Mapping[str, str]) -> Data
     :func:`date_cell`. A file that is damaged, or lacks the sheet or a column, gives one row that holds only a
     ``reason``.
     """
-    names = list(columns)
-
-    def cut(path: str, content: bytes) -> list[tuple]:
-        try:
-            return [(path, None, *run) for run in _runs(content, sheet, names)]
-        except _DAMAGE as error:
-            return [(path, f"unreadable workbook: {error}", None, None, None, None)]
-
-    def parse(path: str, reason: str | None, rows_before: int, xml: bytes, wanted: list, strings: list) -> list[tuple]:
-        if reason:
-            return [(path, reason, None, None)]
-        rows = _sheet_rows(xml, rows_before, dict(strings))
-        return [(path, None, row_no, [cells.get(column) for column in wanted]) for row_no, cells in rows]
-
-    runs = unpack_rows(files.select("file_path", "file_bytes"), cut, _RUN_DDL)
-    rows = unpack_rows(runs.repartition(task_count(files.sparkSession), "file_path", "rows_before"), parse, _ROW_DDL)
+    cut = partial(workbook_pieces, sheet, list(columns))
+    pieces = staged(unpack_rows(files.select("file_path", "file_bytes"), cut, _PIECE_DDL, _PIECES_PER_BATCH))
+    strings = pieces.select("file_path", F.explode("strings").alias("index", "text"))
+    used = pieces.select(*_RUN, F.explode("uses").alias("index")).join(strings, ["file_path", "index"])
+    per_run = used.groupBy(*_RUN).agg(F.map_from_entries(F.collect_list(F.struct("index", "text"))))
+    runs = pieces.select(*_RUN, "xml", "wanted").dropna().repartition(task_count(files.sparkSession), *_RUN)
+    parsed = unpack_rows(runs.join(per_run, _RUN, "left"), _parse_run, _ROW_DDL, RUN_ROWS)
+    rows = stack([parsed, pieces.select("file_path", "reason").dropna()])
     cells = [F.get("cells", position).alias(name) for position, name in enumerate(columns.values())]
     return rows.select("file_path", "row_no", *cells, "reason")
 

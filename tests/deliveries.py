@@ -62,7 +62,7 @@ def stored_files(data_dir, name):
 
 def workbook(sheets, shared=True):
     """An ``.xlsx`` file from ``{sheet name: rows}``, with shared or with inline strings."""
-    strings = []
+    strings = {}
 
     def cell(address, value):
         if isinstance(value, date):
@@ -72,8 +72,8 @@ def workbook(sheets, shared=True):
         text = f"<r><t>{html.escape(value[:1])}</t></r><r><t>{html.escape(value[1:])}</t></r>"
         if not shared:
             return f'<c r="{address}" t="inlineStr"><is>{text}</is></c>'
-        strings.append(f"<si>{text}</si>")
-        return f'<c r="{address}" t="s"><v>{len(strings) - 1}</v></c>'
+        index = strings.setdefault(f"<si>{text}</si>", len(strings))
+        return f'<c r="{address}" t="s"><v>{index}</v></c>'
 
     def row_xml(number, row):
         return f'<row r="{number}">{"".join(cell(f"{chr(65 + i)}{number}", v) for i, v in enumerate(row))}</row>'
@@ -150,3 +150,18 @@ def layer_records(content):
         if record.read(1) != "*":
             texts = {name.rstrip(b"\0").decode(): record.read(width).strip(" ") for name, width in fields}
             yield index + 1, {name: text or None for name, text in texts.items()}
+
+
+def csv_records(text):
+    """A file's non-empty records as ``(record_no, start_line, cells)``, read one character at a time."""
+    records, in_quotes, line_no = [(1, [""])], False, 1
+    for character in text:
+        in_quotes, line_no, cells = in_quotes ^ (character == '"'), line_no + (character == "\n"), records[-1][1]
+        if in_quotes or character not in ",\n":
+            cells[-1] += character
+        elif character == ",":
+            cells.append("")
+        else:
+            records.append((line_no, [""]))
+    filled = enumerate((record for record in records if record[1] != [""]), 1)
+    return [(number, start, [cell.replace('"', "").strip(" ") for cell in cells]) for number, (start, cells) in filled]
