@@ -58,7 +58,12 @@ def strain_counts_by_week(reports: DataFrame) -> DataFrame:
 
     A case with two strains counts for both. A week without any typed case has one row with a null strain.
     """
-    cases = in_weeks(current_cases(reports, "district_id", "onset_date", "serotype"), date_column="onset_date")
+    return count_strains(current_cases(reports, "district_id", "onset_date", "serotype"))
+
+
+def count_strains(cases: DataFrame) -> DataFrame:
+    """:func:`strain_counts_by_week` for a list that has each case once."""
+    cases = in_weeks(cases, date_column="onset_date")
     labels = [STRAIN_LABELS[serotype] for serotype in SEROTYPES]
     flagged = cases.withColumns({STRAIN_LABELS[code]: lists_serotype(F.col("serotype"), code) for code in SEROTYPES})
     weeks = flagged.groupBy("district_id", F.col("week_start").alias("week_date")).agg(

@@ -19,6 +19,7 @@ from fevercast.functions.values import nan_to_null, zero_if_null
 from fevercast.operators.frames import stack
 from fevercast.operators.series import along, by_series, lag_or_zero, mean_centred, rolling_mean, rolling_sum
 
+WINDOW_WEEKS = 12
 WEEKDAY_RAIN = ("rain_mon", "rain_tue", "rain_wed", "rain_thu", "rain_fri", "rain_sat", "rain_sun")
 
 
@@ -67,7 +68,7 @@ def rolled_heat(
     temperature: DataFrame,
     period: Period,
     keys: Sequence[str] = (),
-    window: int = 12,
+    window: int = WINDOW_WEEKS,
     lag: int = 0,
     centres: DataFrame | None = None,
 ) -> DataFrame:
@@ -76,8 +77,14 @@ def rolled_heat(
     The centre is the mean over the whole period, test weeks included, unless :func:`heat_centres` of another period are
     given. A series that those lack has no heat.
     """
+    return roll_heat(weekly_mean(temperature, "dbt_max", period, keys), keys, window, lag, centres)
+
+
+def roll_heat(
+    weeks: DataFrame, keys: Sequence[str], window: int = WINDOW_WEEKS, lag: int = 0, centres: DataFrame | None = None
+) -> DataFrame:
+    """:func:`rolled_heat` from the weekly means of ``dbt_max``."""
     feature = lag_or_zero(rolling_mean("heat", along(keys), window), along(keys), lag)
-    weeks = weekly_mean(temperature, "dbt_max", period, keys)
     if centres is None:
         weeks = weeks.withColumn("heat", mean_centred("dbt_max", keys))
     else:
@@ -85,7 +92,7 @@ def rolled_heat(
     return weeks.select(*keys, "week_start", feature.alias(f"max_t_scale_{window}_wk_avg_{lag}"))
 
 
-def rolled_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = 12, lag: int = 4) -> DataFrame:
+def rolled_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = WINDOW_WEEKS, lag: int = 4) -> DataFrame:
     """The anomaly by ``obs_date``, averaged over ``window`` rows and lagged, as ``nino34_<window>_wk_avg_<lag>``."""
     by_date = along((), "obs_date")
     feature = lag_or_zero(rolling_mean(nan_to_null("ssta"), by_date, window), by_date, lag)
@@ -93,7 +100,7 @@ def rolled_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = 12,
     return dated.select("obs_date", feature.alias(f"nino34_{window}_wk_avg_{lag}"))
 
 
-def weekly_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = 12, lag: int = 4) -> DataFrame:
+def weekly_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = WINDOW_WEEKS, lag: int = 4) -> DataFrame:
     """:func:`rolled_sea_anomaly` by ``week_start``. Of several rows in a week, the latest counts."""
     rolled = rolled_sea_anomaly(sea_surface, period, window, lag)
     feature = rolled.columns[-1]
@@ -104,7 +111,7 @@ def rolled_dry_days(
     rainfall: DataFrame,
     period: Period,
     keys: Sequence[str] = (),
-    window: int = 12,
+    window: int = WINDOW_WEEKS,
     lag: int = 0,
     reset_each_year: bool = True,
 ) -> DataFrame:
@@ -112,9 +119,15 @@ def rolled_dry_days(
 
     The sum restarts with each ISO year unless told otherwise; the lag always crosses years.
     """
+    return roll_dry_days(weekly_dry_days(rainfall, period, keys), keys, window, lag, reset_each_year)
+
+
+def roll_dry_days(
+    weeks: DataFrame, keys: Sequence[str], window: int = WINDOW_WEEKS, lag: int = 0, reset_each_year: bool = True
+) -> DataFrame:
+    """:func:`rolled_dry_days` from the weekly ``dry_days``."""
     summed_within = along([*keys, iso_year("week_start")] if reset_each_year else keys)
     feature = lag_or_zero(rolling_sum("dry_days", summed_within, window), along(keys), lag).cast("int")
-    weeks = weekly_dry_days(rainfall, period, keys)
     return weeks.select(*keys, "week_start", feature.alias(f"days_no_rain_{window}_wk_total_{lag}"))
 
 

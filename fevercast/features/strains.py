@@ -18,7 +18,7 @@ UNCOUNTED = 2**63 - 1
 YEAR_COLUMNS = {"iso": "iso_year", "calendar": "cal_year"}
 
 
-def _weekly_returns(strain_weeks: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
+def weekly_returns(strain_weeks: DataFrame, period: Period, keys: Sequence[str]) -> DataFrame:
     """:func:`weekly_leaders`, and also the weeks without a well-formed strain label, whose ``first_date`` is null."""
     label, count = F.col("serotype_strain"), F.col("serotype_count").cast("bigint")
     is_one_district, columns = "district_id" in keys, {code: f"count_{code}" for code in STRAIN_LABELS}
@@ -53,7 +53,7 @@ def weekly_leaders(strain_weeks: DataFrame, period: Period = ALL_TIME, keys: Seq
     the largest count that each district gave for it, so repeats and corrections don't add up.
     """
     labelled = strain_weeks.where(is_strain_label(F.col("serotype_strain"))).withColumn("cases_total", F.lit(0))
-    return _weekly_returns(labelled, period, keys).drop("first_date", "cases")
+    return weekly_returns(labelled, period, keys).drop("first_date", "cases")
 
 
 def dominant_strains(leaders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -74,7 +74,7 @@ def strain_age_and_cases(strain_weeks: DataFrame, period: Period, keys: Sequence
 
     A week without a well-formed strain label has only its cases, and neither adds to a run nor breaks it.
     """
-    weeks = _weekly_returns(strain_weeks, period, keys).withColumn("is_typed", F.col("first_date").isNotNull())
+    weeks = weekly_returns(strain_weeks, period, keys).withColumn("is_typed", F.col("first_date").isNotNull())
     age = F.when(F.col("is_typed"), F.col("run_age") * 7).alias("days_since_switch")
     return dominant_strains(weeks, [*keys, "is_typed"]).select(*keys, "week_start", "first_date", age, "cases")
 

@@ -14,7 +14,7 @@ from fevercast.features.weeks import in_weeks, with_week_key
 from fevercast.functions.dates import Period, iso_year, week_start
 from fevercast.operators.frames import stack_labelled
 from fevercast.operators.series import along
-from fevercast.sources.stored import Tables
+from fevercast.sources.stored import Tables, population_of
 
 
 def join_weekly(spine: DataFrame, others: Sequence[DataFrame], keys: Sequence[str] = ()) -> DataFrame:
@@ -58,16 +58,32 @@ def training_table(
     further frames keyed by ``week_start``. A national table needs no districts: without ``district_population`` it uses
     the table ``population``.
     """
-    strains = strain_age_and_cases(tables.read("strain_weeks"), period, keys).drop("first_date")
+    heat = rolled_heat(tables.read("temperature"), period, keys, centres=heat_centres)
+    strains = strain_age_and_cases(tables.read("strain_weeks"), period, keys)
+    dry_days = rolled_dry_days(tables.read("rainfall"), period, keys)
+    population = tables.read("district_population") if keys else population_of(tables)
+    return match_weeks(heat, strains, dry_days, tables.read("sea_surface"), population, period, keys, extra_features)
+
+
+def match_weeks(
+    heat: DataFrame,
+    strains: DataFrame,
+    dry_days: DataFrame,
+    sea_surface: DataFrame,
+    population: DataFrame,
+    period: Period,
+    keys: Sequence[str] = (),
+    extra_features: Sequence[DataFrame] = (),
+) -> DataFrame:
+    """The rows of :func:`training_table` from a series' own weekly features. The sea is rolled over ``period``."""
     features = [
-        _single_series_broadcast(strains, keys),
-        _single_series_broadcast(weekly_sea_anomaly(tables.read("sea_surface"), period)),
-        _single_series_broadcast(rolled_dry_days(tables.read("rainfall"), period, keys), keys),
+        _single_series_broadcast(strains.drop("first_date"), keys),
+        _single_series_broadcast(weekly_sea_anomaly(sea_surface, period)),
+        _single_series_broadcast(dry_days, keys),
         *extra_features,
     ]
-    weeks = join_weekly(rolled_heat(tables.read("temperature"), period, keys, centres=heat_centres), features, keys)
+    weeks = join_weekly(heat, features, keys)
     weeks = weeks.select(*[name for name in weeks.columns if name != "cases"], "cases")
-    population = tables.read("district_population" if keys or tables.exists("district_population") else "population")
     complete = join_population(weeks, population, keys).fillna({"days_since_switch": 0})
     return with_week_key(complete.withColumn("week_date", F.col("week_start")), keys)
 

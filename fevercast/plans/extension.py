@@ -1,4 +1,8 @@
-"""A district training table that grows by new weeks, on the heat scale that its models were fitted on."""
+"""A district training table that grows by new weeks, on the heat scale that its models were fitted on.
+
+Beside the table lies ``<dataset>_state``: what its windows carry over from the weeks that are closed. An extension
+reads that and the readings and returns of the open weeks, so its cost doesn't grow with the history.
+"""
 
 from __future__ import annotations
 
@@ -6,17 +10,42 @@ from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from fevercast.features import carried
 from fevercast.features.climate import heat_centres
-from fevercast.features.training import training_table
+from fevercast.features.training import match_weeks, training_table
 from fevercast.features.weeks import DISTRICT
 from fevercast.functions.dates import Period
+from fevercast.operators.frames import local_frame, stack
 from fevercast.plans.training import HISTORY
+from fevercast.runtime import staged
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.stored import Filtered, ParquetFolder, Tables
 
+# The source of the one row of a state that gives the Monday of the first week that isn't closed.
+_OPEN = "open"
+
+
+def _monday(day: date) -> date:
+    return day - timedelta(days=day.weekday())
+
+
+def _close_weeks(warehouse: Warehouse, dataset: str, values: DataFrame, open_from: date) -> None:
+    """Store the state after the weeks before a Monday. It names that Monday, so the two change together."""
+    state = carried.state_of(values.where(F.col("week_start") < open_from), DISTRICT)
+    mark = local_frame(warehouse.spark, [(_OPEN, open_from)], "source string, week_start date")
+    warehouse.publish(stack([state, mark]), f"{dataset}_state", "What the windows carry over from the closed weeks")
+
+
+def _close_history(warehouse: Warehouse, dataset: str, tables: Tables, period: Period) -> None:
+    # Dry days restart with each ISO year, so the older rain, which is most of the data, isn't read.
+    last_year = Period(start=date.fromisocalendar(period.end.isocalendar().year, 1, 1))
+    sources = Filtered(tables, {"rainfall": last_year.contains("obs_date")})
+    _close_weeks(warehouse, dataset, carried.weekly_values(sources, period, DISTRICT), _monday(period.end))
+
 
 def _add_weeks(warehouse: Warehouse, dataset: str, weeks: DataFrame) -> DataFrame:
     spec = TableSpec.of(weeks, "Weekly climate and strain features, cases and population")
@@ -35,6 +64,7 @@ def start_dataset(
     means = heat_centres(tables.read("temperature"), period, DISTRICT)
     centres = KeyedTable(warehouse, f"{dataset}_centres", replace(TableSpec.of(means, "Mean heat"), key=DISTRICT))
     centres.insert_new(means)
+    _close_history(warehouse, dataset, tables, period)
     return _add_weeks(warehouse, dataset, training_table(tables, period, DISTRICT, heat_centres=centres.read()))
 
 
@@ -44,19 +74,31 @@ def extend_dataset(
     tables: Tables | None = None,
     period: Period = HISTORY,
     until: date | None = None,
+    reopen: bool = False,
 ) -> DataFrame:
     """Append the weeks after a dataset's starting ``period`` that it lacks, and return them as stored.
 
-    Windows, lags and the strain's age run on from the earlier weeks. A stored week never changes, so while a week is
-    still being reported, give its Monday as ``until``.
+    Windows, lags and the strain's age run on from the earlier weeks. A stored week never changes, so give the Monday of
+    the first week that is still being reported as ``until``. That closes the weeks before it, and later runs don't read
+    their rows again. Should more rows arrive for closed weeks, ``reopen`` works the state out again from the history.
     """
-    first_monday = period.end + timedelta(days=-period.end.weekday() % 7)
-    # Dry days restart with each ISO year, so the older rain, which is most of the data, isn't read.
-    this_year = Period(start=date.fromisocalendar(first_monday.isocalendar().year, 1, 1))
-    sources = Filtered(tables or warehouse, {"rainfall": this_year.contains("obs_date")})
-    centres = warehouse.read(f"{dataset}_centres")
-    weeks = training_table(sources, Period(period.start, until), DISTRICT, heat_centres=centres)
-    return _add_weeks(warehouse, dataset, weeks.where(Period(start=first_monday).contains("week_date")))
+    tables, state_table = tables or warehouse, f"{dataset}_state"
+    if reopen or not warehouse.exists(state_table):
+        _close_history(warehouse, dataset, tables, period)
+    state = warehouse.read(state_table)
+    open_from = state.where(F.col("source") == _OPEN).first().week_start
+    if until and until <= open_from:
+        return warehouse.read(dataset).limit(0)
+
+    values = staged(carried.weekly_values(tables, Period(open_from, until), DISTRICT, state))
+    features = carried.rolled_features(values, DISTRICT, warehouse.read(f"{dataset}_centres"))
+    population = tables.read("district_population").where(F.col("cal_year") >= open_from.year)
+    weeks = match_weeks(*features, tables.read("sea_surface"), population, Period(period.start, until), DISTRICT)
+    added = _add_weeks(warehouse, dataset, weeks.where(F.col("week_date") >= max(open_from, period.end)))
+    # The weeks go first: after a stop in between, a rerun finds the same ones and skips them.
+    if until:
+        _close_weeks(warehouse, dataset, values, _monday(until))
+    return added
 
 
 def training_table_extend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -95,6 +95,11 @@ class Filtered:
         return rows.where(self.conditions[name]) if name in self.conditions else rows
 
 
+def population_of(tables: Tables) -> DataFrame:
+    """The yearly population: by district where there is such a table, and else the national one."""
+    return tables.read("district_population" if tables.exists("district_population") else "population")
+
+
 def column_types(name: str) -> dict[str, str]:
     """A stored table's columns and their SQL types."""
     return dict(column.split() for column in SCHEMAS[name].split(","))
