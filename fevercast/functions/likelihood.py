@@ -1,4 +1,4 @@
-"""The negative-binomial likelihood, whose variance is ``mean + mean**2 / size``."""
+"""The negative-binomial likelihood, whose variance is ``mean + mean**2 / size``. An infinite size is Poisson."""
 
 from __future__ import annotations
 
@@ -22,9 +22,18 @@ def log_gamma(x: Column) -> Column:
 
 def log_normalizer(count: Column, size: Column) -> Column:
     """The part of the log-probability of a count that doesn't depend on the mean."""
-    return log_gamma(count + size) - log_gamma(size) - log_gamma(count + 1) + size * F.ln(size)
+    of_size = log_gamma(count + size) - log_gamma(size) + size * F.ln(size)
+    return F.when(size == math.inf, 0).otherwise(of_size) - log_gamma(count + 1)
 
 
 def log_kernel(count: Column, log_mean: Column, size: Column) -> Column:
     """The part of the log-probability of a count that depends on the mean."""
-    return count * log_mean - (count + size) * F.ln(size + F.exp(log_mean))
+    mean = F.exp(log_mean)
+    return count * log_mean - F.when(size == math.inf, mean).otherwise((count + size) * F.ln(size + mean))
+
+
+def false_zero_probability(count: Column, log_mean: Column, size: Column, zero_share: Column) -> Column:
+    """The probability that a count is a false zero, if that share of all counts are. It is 0 for a positive count."""
+    mean = F.exp(log_mean)
+    by_chance = F.exp(-F.when(size == math.inf, mean).otherwise(size * F.log1p(mean / size)))
+    return F.when(count > 0, 0.0).when(count == 0, F.try_divide(zero_share, zero_share + (1 - zero_share) * by_chance))

@@ -63,9 +63,10 @@ def with_predictive_ordinate(scored: DataFrame) -> DataFrame:
     out gives the posterior without the week, so nothing is refitted.
     """
     count, size, variance, sd = map(F.col, ("fitted_count", "nb_size", "log_variance", "log_sd"))
-    share = 1 / (1 + size * F.exp(-F.col("log_mean")))
-    curvature = (count + size) * share * (1 - share)
-    slope = count - (count + size) * share + curvature * (2 * share - 1) * variance / 2
+    mean = F.exp("log_mean")
+    share = mean / (size + mean)
+    curvature = (1 + count / size) * mean * (1 - share) ** 2
+    slope = (count - mean) * (1 - share) + curvature * (2 * share - 1) * variance / 2
     weeks = _at_nodes(scored).withColumns(
         {"pull": slope * sd, "leverage": F.least(curvature * variance, F.lit(_MAX_LEVERAGE))}
     )

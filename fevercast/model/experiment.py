@@ -17,17 +17,23 @@ import yaml
 
 from fevercast.functions.dates import Period
 
-SMOOTH, INDEPENDENT = "rw2", "iid"
+# The term models and the likelihoods, as experiment files name them.
+TERM_MODELS = INDEPENDENT, WALK, SMOOTH, AUTOREGRESSIVE = "iid", "rw1", "rw2", "ar1"
+NEGATIVE_BINOMIAL, POISSON = "nbinomial", "poisson"
+ZERO_INFLATED = {"zeroinflatednbinomial1": NEGATIVE_BINOMIAL, "zeroinflatedpoisson1": POISSON}
+FAMILIES = (NEGATIVE_BINOMIAL, POISSON, *ZERO_INFLATED)
 # Older experiment files and CSV datasets use these shorter column names.
 COLUMN_ALIASES = {"year": "iso_year", "date": "week_date"}
 
-_FAMILY = "nbinomial"
 _PRIOR = "pc.prec"
 
 
 @dataclass(frozen=True)
 class Term:
-    """One additive term: a second-order random walk over a column's levels, or an independent effect per level.
+    """One additive term, with an effect for each level of a column.
+
+    The effects are independent (``iid``), a random walk of the first or second order (``rw1``, ``rw2``), or a
+    stationary first-order autoregression (``ar1``), whose correlation falls with the distance between two levels.
 
     The levels are ``bins`` equal-width bins, or else the column's integer values. A ``scaled`` walk has a standard
     deviation that means the same whatever the number and spacing of its levels, and a ``cyclic`` one wraps around.
@@ -40,8 +46,10 @@ class Term:
     cyclic: bool = False
 
     def __post_init__(self) -> None:
-        if self.model not in (SMOOTH, INDEPENDENT):
-            raise ValueError(f"Term {self.name}: the model must be {SMOOTH} or {INDEPENDENT}, not {self.model!r}")
+        if self.model not in TERM_MODELS:
+            raise ValueError(f"Term {self.name}: the model must be one of {TERM_MODELS}, not {self.model!r}")
+        if self.model == AUTOREGRESSIVE and self.cyclic:
+            raise ValueError(f"Term {self.name}: an autoregression can't be cyclic")
         if self.bins is not None and self.bins < 1:
             raise ValueError(f"Term {self.name}: needs at least one bin")
 
@@ -66,8 +74,11 @@ class Experiment:
     sd_limit_probability: float = 0.01
     min_fitted_rows: int = 52
     description: str = ""
+    family: str = NEGATIVE_BINOMIAL
 
     def __post_init__(self) -> None:
+        if self.family not in FAMILIES:
+            raise ValueError(f"The family must be one of {FAMILIES}, not {self.family!r}")
         if not re.fullmatch(r"\w+", self.name, re.ASCII):
             raise ValueError(f"An experiment's name becomes part of table names, so {self.name!r} won't do")
         if len({term.name for term in self.terms}) < len(self.terms):
@@ -81,6 +92,21 @@ class Experiment:
     def terms(self) -> tuple[Term, ...]:
         return self.random_effects + self.features
 
+    @property
+    def zero_inflated(self) -> bool:
+        """Whether any count may have been lost and reported as 0."""
+        return self.family in ZERO_INFLATED
+
+    @property
+    def overdispersed(self) -> bool:
+        """Whether the counts are negative binomial rather than Poisson."""
+        return ZERO_INFLATED.get(self.family, self.family) == NEGATIVE_BINOMIAL
+
+    def require_standard_model(self, job: str) -> None:
+        """Refuse a likelihood or term model that only the full fit per series knows."""
+        if self.family != NEGATIVE_BINOMIAL or any(term.model not in (SMOOTH, INDEPENDENT) for term in self.terms):
+            raise ValueError(f"{job} takes only {NEGATIVE_BINOMIAL} counts, with {SMOOTH} and {INDEPENDENT} terms")
+
     @property
     def period(self) -> Period:
         """From the start of training to the end of testing."""
@@ -103,7 +129,7 @@ def load_experiment(source: ExperimentSource) -> Experiment:
 
 
 def builtin_experiment(name: str) -> Experiment:
-    """One of the experiments that come with the library: ``short``, ``long``, ``national`` or ``districts``."""
+    """One of the experiments that come with the library, by the name of its file in ``fevercast/experiments``."""
     return _load(resources.files("fevercast") / "experiments", f"{name}.yaml")
 
 
@@ -116,7 +142,9 @@ def _load(folder: Traversable, file_name: str) -> Experiment:
 
 def _settings(folder: Traversable, file_name: str) -> dict[str, Any]:
     own = {"name": Path(file_name).stem} | yaml.safe_load((folder / file_name).read_text(encoding="utf-8"))
-    return (_settings(folder, own["extends"]) if "extends" in own else {}) | own
+    inherited, model = _settings(folder, own["extends"]) if "extends" in own else {}, own.get("model", {})
+    # The likelihood and priors may stand directly under ``model``, or one level down under ``inla``.
+    return inherited | own | {"model": inherited.get("model", {}) | model.get("inla", {}) | model}
 
 
 def _period(entry: Mapping[str, date | str]) -> Period:
@@ -141,14 +169,12 @@ def _term(entry: Mapping[str, Any], bins: int | None = None) -> Term:
 
 
 def _model_settings(model: Mapping[str, Any]) -> dict[str, Any]:
-    """The likelihood and priors. They may stand directly under ``model``, or one level down under ``inla``."""
-    model = {**model.get("inla", {}), **model}
+    """The likelihood and priors."""
     if model.get("horizon", 0) != 0:
         raise ValueError("Only horizon 0 is supported: test weeks are predicted from their own observed features")
-    if model.get("family", _FAMILY) != _FAMILY:
-        raise ValueError(f"Only the family {_FAMILY} is supported")
     fixed = model.get("control", {}).get("fixed", {})
     settings = {
+        "family": model.get("family", NEGATIVE_BINOMIAL),
         "intercept_precision": float(fixed.get("prec.intercept", 1)),
         "slope_precision": float(fixed.get("prec", 1)),
     }

@@ -15,21 +15,32 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fevercast.model.experiment import INDEPENDENT, Experiment, Term
+from fevercast.model.experiment import AUTOREGRESSIVE, INDEPENDENT, Experiment, Term
 from fevercast.model.solver import Design, Posterior, Prior, curvature_penalty, fit_posterior, posterior_mode
 
 CONVERGED, NOT_CONVERGED, TOO_SHORT = "converged", "not converged", "too short"
 INTERCEPT = "intercept"
 WEEKS_IN_CYCLE = 53
 
-_FIT_DDL = "status string, fitted_rows bigint, nb_size double"
-_MODEL_DDL = f"""{_FIT_DDL},
+_MODEL_DDL = """,
     terms array<struct<term: string, sd: double, low: double, high: double, slots: map<int, int>>>,
     effects array<struct<term: string, level_no: int, fitted_rows: bigint, effect: double, effect_sd: double>>,
     covariance array<double>"""
 _WEEKS_DDL = ", weeks array<struct<week_date: date, log_mean: double, log_variance: double>>"
 
 
+def further_estimates(experiment: Experiment) -> list[str]:
+    """What only some fits have: the ``zero_share`` of false zeros, and each autoregression's ``<term>_rho``."""
+    correlations = [f"{term.name}_rho" for term in experiment.terms if term.model == AUTOREGRESSIVE]
+    return ["zero_share"] * experiment.zero_inflated + correlations
+
+
+def _fit_ddl(experiment: Experiment) -> str:
+    """The columns that describe a fit. The ``nb_size`` of Poisson counts is infinite."""
+    estimates = [f"{name} double" for name in ("nb_size", *further_estimates(experiment))]
+    return ", ".join(["status string", "fitted_rows bigint", *estimates])
+
+
 def all_levels(term: Term) -> np.ndarray | None:
     """Every bin of a feature or week of the cycle, occupied or not; None if only the data can tell the levels."""
     count = term.bins or (WEEKS_IN_CYCLE if term.cyclic else 0)
@@ -63,8 +74,8 @@ class _Series:
         return self.table[column].to_numpy().astype(float)
 
     def positions(self, term: Term, levels: np.ndarray) -> np.ndarray:
-        """Where a term's levels lie on its axis: bins at their medians, other levels at their values."""
-        if not term.bins:
+        """Where a term's levels lie on its axis: a walk's bins at their medians, other levels at their values."""
+        if not term.bins or term.model == AUTOREGRESSIVE:
             return levels
         medians = dict(zip(self.numbers(f"{term.name}_level").tolist(), self.numbers(f"{term.name}_median").tolist()))
         return np.array([medians[level] for level in levels])
@@ -74,12 +85,14 @@ class _Series:
             return {"status": TOO_SHORT, "fitted_rows": self.fitted_rows}, None
         try:
             prior = Prior(self.experiment, list(map(self.positions, self.experiment.terms, self.levels)))
-            posterior = fit_posterior(*self.fitted, prior)
+            posterior = fit_posterior(*self.fitted, prior, self.experiment.overdispersed, self.experiment.zero_inflated)
         except np.linalg.LinAlgError:
             # One degenerate series is reported, and doesn't stop all the others.
             return {"status": NOT_CONVERGED, "fitted_rows": self.fitted_rows}, None
         status = CONVERGED if posterior.converged else NOT_CONVERGED
-        return {"status": status, "fitted_rows": self.fitted_rows, "nb_size": posterior.size}, posterior
+        estimates = {f"{self.experiment.terms[place].name}_rho": rho for place, rho in posterior.correlations.items()}
+        estimates |= {"nb_size": posterior.size, "zero_share": posterior.zero_share}
+        return {"status": status, "fitted_rows": self.fitted_rows, **estimates}, posterior
 
     def scores(self, posterior: Posterior | None) -> dict:
         """The ``log_mean`` and ``log_variance`` of each row, if there is a fit."""
@@ -152,7 +165,7 @@ def fit_and_score(rows: DataFrame, experiment: Experiment, keep: Sequence[str] =
         values, posterior = series.fit()
         return values | series.scores(posterior)
 
-    added = f"{_FIT_DDL}, log_mean double, log_variance double"
+    added = f"{_fit_ddl(experiment)}, log_mean double, log_variance double"
     return _predict_per_series(rows, experiment, _inputs(experiment, "level", "median"), added, predict, keep)
 
 
@@ -162,8 +175,8 @@ def fit_models(rows: DataFrame, experiment: Experiment, with_weeks: bool = False
     ``terms`` maps each term's levels to slots of ``effects``, and ``covariance`` is their lower triangle, row by row.
     ``with_weeks`` adds ``weeks``, the series' own rows as scored by the fit.
     """
-    keys = experiment.series_keys
-    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(_MODEL_DDL + _WEEKS_DDL * with_weeks)])
+    keys, ddl = experiment.series_keys, _fit_ddl(experiment) + _MODEL_DDL + _WEEKS_DDL * with_weeks
+    schema = StructType([*rows.select(*keys).schema, *StructType.fromDDL(ddl)])
     arrow_schema = to_arrow_schema(schema)
 
     def fit(table: pa.Table) -> pa.Table:
@@ -195,6 +208,7 @@ class Penalties:
 
 def fit_with_penalties(rows: DataFrame, experiment: Experiment, penalties: Penalties) -> DataFrame:
     """Each week's expected count as ``mean``, and its series' ``status``, from a fit in which nothing is tuned."""
+    experiment.require_standard_model("A fit with fixed penalties")
 
     def predict(table: pa.Table) -> dict:
         series = _Series(table, experiment, fill_levels=True)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fevercast.functions.values import zero_if_null
 from fevercast.model.design import bin_number, distinct_weeks, feature_value, offset
-from fevercast.model.experiment import INDEPENDENT, Experiment, Term
+from fevercast.model.experiment import SMOOTH, WALK, Experiment, Term
 from fevercast.operators.frames import with_computed
 
 BAND_SDS = NormalDist().inv_cdf(0.975)
@@ -26,7 +26,7 @@ def _with_term(weeks: DataFrame, term: Term, place: int) -> DataFrame:
     stored, level, slot = F.col("stored"), feature_value(term), f"slot_{place}"
     if term.bins:
         level = bin_number(level, stored["low"], stored["high"], term.bins)
-    elif term.model != INDEPENDENT:
+    elif term.model in (SMOOTH, WALK):
         level = F.when(level.isNotNull(), F.least(F.greatest(level, stored["low"]), stored["high"]))
     earlier = ["0", *[f"slot_{other}" for other in range(place)]]
     covariances = " + ".join(f"coalesce(get(covariance, row_start + {other}), 0)" for other in earlier)
@@ -45,11 +45,12 @@ def _with_term(weeks: DataFrame, term: Term, place: int) -> DataFrame:
     )
 
 
-def score(dataset: DataFrame, models: DataFrame, experiment: Experiment) -> DataFrame:
+def score(dataset: DataFrame, models: DataFrame, experiment: Experiment, with_places: bool = False) -> DataFrame:
     """Add ``log_mean``, ``log_variance`` and ``nb_size`` to each distinct week with a positive exposure.
 
     The weeks need not be those that were fitted. Features are binned by the stored ranges, and a level that the fit
     never saw, such as a new year, has effect 0 and its term's prior variance. Without a model the columns are null.
+    ``with_places`` adds ``places``: for each term, the week's ``slot`` among the stored effects or else its ``level``.
     """
     model_key = ["experiment", *experiment.series_keys]
     weeks = distinct_weeks(dataset, experiment.series_keys).where(offset(experiment).isNotNull())
@@ -63,7 +64,12 @@ def score(dataset: DataFrame, models: DataFrame, experiment: Experiment) -> Data
     )
     for place, term in enumerate(experiment.terms):
         scored = _with_term(scored, term, place)
-    return scored.select(*weeks.columns, "nb_size", "log_mean", "log_variance")
+    places = [
+        F.struct(F.col(f"slot_{place}").alias("slot"), feature_value(term).alias("level"))
+        for place, term in enumerate(experiment.terms)
+    ]
+    added = ["nb_size", "log_mean", "log_variance", *[F.array(*places).alias("places")] * with_places]
+    return scored.select(*weeks.columns, *added)
 
 
 def with_bands(scored: DataFrame) -> DataFrame:

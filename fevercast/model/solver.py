@@ -1,19 +1,22 @@
-"""The linear algebra of one fit, which has about 150 unknowns however much data there is.
+"""The linear algebra of one fit, which has an unknown per level of each term, however much data there is.
 
 The effects get a Gaussian approximation at their posterior mode (Rue, Martino and Chopin 2009). The terms' standard
-deviations and the negative-binomial size are set to the mode of the marginal posterior that this implies, by Newton's
-method as in Wood (2011), under the priors of Simpson et al. (2017).
+deviations and correlations and the negative-binomial size are set to the mode of the marginal posterior that this
+implies, by Newton's method as in Wood (2011), under the priors of Simpson et al. (2017). Poisson counts have an
+infinite size. False zeros are fitted by expectation-maximization (Lambert 1992).
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 
-from fevercast.model.experiment import INDEPENDENT, Experiment, Term
+from fevercast.model.banded import symmetric_inverse, times_blocks, times_tridiagonal, tridiagonal
+from fevercast.model.experiment import AUTOREGRESSIVE, INDEPENDENT, WALK, Experiment, Term
 
 START_SIZE = 10.0
 MAX_ITERATIONS = 100
@@ -24,6 +27,10 @@ _SUM_TO_ZERO_PRECISION = 1e6
 # The rate of the exponential prior on 1 / sqrt(size), which leans towards the Poisson model.
 _SIZE_PRIOR_RATE = 7.0
 _SIZE_PROBE = 0.01
+# A correlation is tuned as ln((1 + rho) / (1 - rho)), which has a normal prior around 0 with this precision.
+_PERSISTENCE_PRECISION = 0.15
+_START_PERSISTENCE, _PERSISTENCE_PROBE = 2.0, 0.01
+_ZERO_SHARE_STEPS = 50
 _BERNOULLI = {2: 1 / 6, 4: -1 / 30, 6: 1 / 42, 8: -1 / 30, 10: 5 / 66, 12: -691 / 2730}
 
 
@@ -71,26 +78,61 @@ def curvature_penalty(positions: np.ndarray, cyclic: bool = False) -> np.ndarray
     return differences.T @ (differences * (2 / (steps[:-1] + steps[1:]))[:, None])
 
 
+def step_penalty(positions: np.ndarray, cyclic: bool = False) -> np.ndarray:
+    """The matrix of summed squared first differences. A step's variance grows with its length."""
+    identity = np.eye(len(positions))
+    differences = np.roll(identity, 1, axis=1) - identity if cyclic else np.diff(identity, axis=0)
+    return differences.T @ (differences if cyclic else differences / np.diff(positions)[:, None])
+
+
+def autoregression(positions: np.ndarray, rho: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """The inverse of the correlations ``rho ** distance``: its diagonal, the entries beside it, and its log det."""
+    links = rho ** np.diff(positions).astype(int)
+    gains = 1 / (1 - links**2)
+    return np.r_[1, gains] + np.r_[gains - 1, 0], -links * gains, np.log(gains).sum()
+
+
 def _term_prior(term: Term, positions: np.ndarray, slope_precision: float) -> tuple[np.ndarray, np.ndarray, int]:
     """A term's precision at standard deviation 1, a fixed precision on what that leaves free, and its rank."""
     count = len(positions)
-    if term.model == INDEPENDENT or count == 0:
+    if term.model in (INDEPENDENT, AUTOREGRESSIVE) or count == 0:
         return np.eye(count), np.zeros((count, count)), count
     constant, slope = np.full((count, count), 1 / count), np.zeros((count, count))
     if count > 1 and not term.cyclic:
         # The medians of neighbouring bins can all but coincide, which would make the matrix ill-conditioned.
         positions = np.r_[0, np.maximum(np.diff(positions), 0.02 * np.ptp(positions) / count).cumsum()]
         standardized = (positions - positions.mean()) / positions.std()
-        slope = np.outer(standardized, standardized) / count
+        slope = slope if term.model == WALK else np.outer(standardized, standardized) / count
         positions = standardized if term.scaled else positions
-    free = constant + slope
-    structure, rank = curvature_penalty(positions, term.cyclic), count - round(free.trace())
+    free, penalty = constant + slope, step_penalty if term.model == WALK else curvature_penalty
+    structure, rank = penalty(positions, term.cyclic), count - round(free.trace())
     if term.scaled and rank:
         # The geometric mean of the marginal variances becomes 1 (Sørbye and Rue 2014).
         structure *= np.exp(np.log((np.linalg.inv(structure + free) - free).diagonal()).mean())
     return structure, _SUM_TO_ZERO_PRECISION * count * constant + slope_precision * slope / count, rank
 
 
+class _Autoregression:
+    """An autoregressive term: its ``place`` among the terms, its ``slots``, and its correlation as ``persistence``."""
+
+    def __init__(self, place: int, slots: slice, positions: np.ndarray) -> None:
+        self.place, self.slots, self._positions, self.persistence = place, slots, positions, _START_PERSISTENCE
+
+    def rho(self, shift: float = 0) -> float:
+        return math.tanh((self.persistence + shift) / 2)
+
+    def structure(self) -> np.ndarray:
+        return tridiagonal(*autoregression(self._positions, self.rho())[:2])
+
+    def derivatives(self, sd: float) -> list[tuple[np.ndarray, float]]:
+        """The first and then the second derivative in the persistence, of the precision and of its log determinant."""
+        probe = _PERSISTENCE_PROBE
+        probed = list(zip(*[autoregression(self._positions, self.rho(shift)) for shift in (-probe, 0, probe)]))
+        slopes = [(high - low) / (2 * probe) for low, _, high in probed]
+        bends = [(high - 2 * here + low) / probe**2 for low, here, high in probed]
+        return [(tridiagonal(middle / sd**2, links / sd**2), log_det) for middle, links, log_det in (slopes, bends)]
+
+
 class Prior:
     """The joint prior of the intercept, in slot 0, and of each term's levels, which lie at the given positions."""
 
@@ -101,11 +143,25 @@ class Prior:
         self._structure, self._fixed = np.zeros((2, self.width, self.width))
         self._fixed[0, 0] = experiment.intercept_precision
         self._members, self._ranks = np.zeros((len(positions), self.width)), np.zeros(len(positions))
+        self._chains: list[_Autoregression] = []
         for place, (term, slots) in enumerate(zip(experiment.terms, map(slice, ends, ends[1:]))):
             parts = _term_prior(term, positions[place], experiment.slope_precision)
             self._structure[slots, slots], self._fixed[slots, slots], self._ranks[place] = parts
             self._members[place, slots] = 1
-        self._last_step = np.zeros(len(positions))
+            if term.model == AUTOREGRESSIVE and len(positions[place]):
+                self._chains.append(_Autoregression(place, slots, positions[place]))
+        self.band = max((chain.slots for chain in self._chains), key=lambda own: own.stop - own.start, default=None)
+        self._move(np.zeros(len(positions) + len(self._chains)))
+
+    def correlations(self) -> dict[int, float]:
+        """The correlation of each autoregressive term that has levels, by its place among the terms."""
+        return {chain.place: chain.rho() for chain in self._chains}
+
+    def _move(self, step: np.ndarray) -> None:
+        self.sds, self._last_step = self.sds * np.exp(step[: len(self.sds)]), step
+        for chain, change in zip(self._chains, step[len(self.sds) :]):
+            chain.persistence += change
+            self._structure[chain.slots, chain.slots] = chain.structure()
 
     def _penalty(self) -> np.ndarray:
         return self._structure * (self.sds**-2 @ self._members)
@@ -114,50 +170,84 @@ class Prior:
         return self._fixed + self._penalty()
 
     def learn(self, effects: np.ndarray, covariance: np.ndarray) -> float:
-        """Take a Newton step on the logarithms of the standard deviations, and return its largest component."""
+        """Take a Newton step on the log standard deviations and the persistences, and return its largest part."""
         penalty, members = self._penalty(), self._members
-        shrinkage, pulls = covariance @ penalty, members * (penalty @ effects)
+        shrinkage, pulls = times_blocks(covariance, penalty, self.band), members * (penalty @ effects)
         roughness = members @ shrinkage.diagonal() + pulls @ effects
         gradient = roughness - self._ranks + 1 - self._rate * self.sds
         coupling = 2 * members @ (shrinkage * shrinkage.T) @ members.T + 4 * pulls @ covariance @ pulls.T
-        curvatures, axes = np.linalg.eigh(np.diag(2 * roughness + self._rate * self.sds) - coupling)
+        curvature = np.pad(np.diag(2 * roughness + self._rate * self.sds) - coupling, (0, len(self._chains)))
+        for row, chain in enumerate(self._chains, len(self.sds)):
+            own = chain.slots
+            (slope, log_det_slope), (bend, log_det_bend) = chain.derivatives(self.sds[chain.place])
+            spread, pull = times_tridiagonal(covariance[:, own], slope), slope @ effects[own]
+            moments = covariance[own, own] + np.outer(effects[own], effects[own])
+            change, prior_pull = (moments * slope).sum(), _PERSISTENCE_PRECISION * chain.persistence
+            gradient = np.append(gradient, (log_det_slope - change) / 2 - prior_pull)
+            crossed = members @ (spread * shrinkage[own].T).sum(axis=1) + 2 * pulls @ covariance[:, own] @ pull
+            crossed[chain.place] -= change
+            coupled = (spread[own] * spread[own].T).sum() / 2 + pull @ covariance[own, own] @ pull
+            curvature[row, : len(self.sds)] = curvature[: len(self.sds), row] = crossed
+            curvature[row, row] = ((moments * bend).sum() - log_det_bend) / 2 - coupled + _PERSISTENCE_PRECISION
+        curvatures, axes = np.linalg.eigh(curvature)
         # Far from the mode the surface need not be concave, so each axis is climbed by at most one unit.
         slopes = axes.T @ gradient
         step = axes @ (slopes / np.maximum(np.maximum(curvatures, np.abs(slopes)), 0.1))
         if step @ self._last_step < 0:
             step *= min(1, np.linalg.norm(self._last_step) / np.linalg.norm(step) / 2)
-        self.sds, self._last_step = self.sds * np.exp(step), step
+        self._move(step)
         return np.abs(step).max(initial=0)
 
 
 class Likelihood:
-    """Each count's negative-binomial log-likelihood as a function of its log expectation, and its derivatives."""
-
-    def __init__(self, counts: np.ndarray, log_mean: np.ndarray, size: float) -> None:
-        self._counts, self._log_mean, self._size = counts, log_mean, size
-        log_odds = log_mean - math.log(size)
-        self._log_scale = np.logaddexp(0, log_odds)
-        self._share = np.exp(log_odds - self._log_scale)
-        self.value = counts * log_odds - (counts + size) * self._log_scale
-        self.slope = counts - (counts + size) * self._share
-        self.weight = (counts + size) * self._share * np.exp(-self._log_scale)
+    """Each count's log-likelihood as a function of its log expectation, and its derivatives.
+
+    All are multiplied by ``trust``, the probability that the count isn't a false zero.
+    """
+
+    def __init__(self, counts: np.ndarray, log_mean: np.ndarray, size: float, trust: np.ndarray | float = 1.0) -> None:
+        self._counts, self._log_mean, self._size, self._trust = counts, log_mean, size, trust
+        if size == math.inf:
+            self._share, mean = 0, np.exp(log_mean)
+            terms = counts * log_mean - mean, counts - mean, mean
+        else:
+            log_odds, total = log_mean - math.log(size), counts + size
+            self._log_scale = np.logaddexp(0, log_odds)
+            self._share = np.exp(log_odds - self._log_scale)
+            weight = total * self._share * np.exp(-self._log_scale)
+            terms = counts * log_odds - total * self._log_scale, counts - total * self._share, weight
+        self.value, self.slope, self.weight = (trust * term for term in terms)
 
     def third_derivative(self) -> np.ndarray:
         return self.weight * (2 * self._share - 1)
 
     def size_slopes(self, variances: np.ndarray) -> np.ndarray:
         """The marginal log-likelihood's slope in ``ln(size)``, here and at a slightly larger size."""
-        probe = Likelihood(self._counts, self._log_mean, self._size * math.exp(_SIZE_PROBE))
+        probe = Likelihood(self._counts, self._log_mean, self._size * math.exp(_SIZE_PROBE), self._trust)
         return np.array([self._size_slope(variances), probe._size_slope(variances)])
 
     def _size_slope(self, variances: np.ndarray) -> float:
         size, total = self._size, self._counts + self._size
         digammas = polygamma(0, np.append(total, size))
-        direct = digammas[:-1] - digammas[-1] - self._log_scale - self.slope / size
+        direct = self._trust * (digammas[:-1] - digammas[-1] - self._log_scale) - self.slope / size
         weight_change = self.weight * (1 / total + (2 * self._share - 1) / size)
         return size * (direct - variances * weight_change / 2).sum()
 
 
+def trust_in_counts(counts: np.ndarray, log_mean: np.ndarray, size: float) -> np.ndarray:
+    """The probability that each count is no false zero, at the share of false zeros that fits these expectations best.
+
+    Alternating the two is cheap with the expectations held, so it is done to the end between two steps on the effects.
+    """
+    is_zero, trust = counts == 0, (counts > 0).astype(float)
+    by_chance = np.exp(Likelihood(counts[is_zero], log_mean[is_zero], size).value)
+    for _ in range(_ZERO_SHARE_STEPS):
+        # One more true count than was seen keeps a series of nothing but zeros from being all false.
+        share = (1 - trust).sum() / (len(counts) + 1)
+        trust[is_zero] = (1 - share) * by_chance / (share + (1 - share) * by_chance)
+    return trust
+
+
 def size_step(size: float, slopes: np.ndarray) -> float:
     """The change in ``ln(size)`` of a bounded Newton step on ``1 / size``, in which the slope is nearly linear."""
     here, beyond = slopes + (_SIZE_PRIOR_RATE / np.sqrt(size * np.exp([0, _SIZE_PROBE])) - 1) / 2
@@ -173,21 +263,21 @@ def posterior_mode(
     effects: np.ndarray | None = None,
     steps: int = MAX_ITERATIONS,
     tolerance: float = 1e-6,
+    trust: np.ndarray | float = 1.0,
+    band: slice | None = None,
 ) -> tuple[np.ndarray, np.ndarray, bool]:
     """Newton's method with step halving. Returns the effects, the inverse curvature and whether it converged."""
     if effects is None:
         effects = np.zeros(design.width)
-        effects[0] = math.log((counts.sum() + 0.5) / (np.exp(offsets).sum() + 0.5))
+        effects[0] = math.log((counts.sum() + 0.5) / ((trust * np.exp(offsets)).sum() + 0.5))
     for _ in range(steps):
         log_mean = offsets + design.predict(effects)
-        here, pull = Likelihood(counts, log_mean, size), precision @ effects
-        inverse = np.linalg.inv(design.gram(here.weight) + precision)
-        # Rounding leaves the inverse slightly asymmetric, while a stored model keeps only one triangle.
-        covariance = (inverse + inverse.T) / 2
+        here, pull = Likelihood(counts, log_mean, size, trust), precision @ effects
+        covariance = symmetric_inverse(design.gram(here.weight) + precision, band)
         step = covariance @ (design.totals(here.slope) - pull)
         # A step that moves no log expectation by more than 0.1 always gains, so only longer ones are checked.
         while 0.1 < np.abs(move := design.predict(step)).max(initial=0) < np.inf:
-            gain = (Likelihood(counts, log_mean + move, size).value - here.value).sum()
+            gain = (Likelihood(counts, log_mean + move, size, trust).value - here.value).sum()
             if gain > step @ (pull + precision @ step / 2):
                 break
             step /= 2
@@ -203,22 +293,46 @@ class Posterior(NamedTuple):
     size: float
     sds: np.ndarray
     converged: bool
+    correlations: dict[int, float]
+    zero_share: float
 
 
-def fit_posterior(design: Design, counts: np.ndarray, offsets: np.ndarray, prior: Prior) -> Posterior:
-    """Alternate a Newton step on the effects with updates of the standard deviations and the size."""
-    effects, size = None, START_SIZE
+def fit_posterior(
+    design: Design,
+    counts: np.ndarray,
+    offsets: np.ndarray,
+    prior: Prior,
+    overdispersed: bool = True,
+    zero_inflated: bool = False,
+) -> Posterior:
+    """Alternate a Newton step on the effects with updates of the prior, the size and the trust in each zero.
+
+    All zeros start out as false, since a fit that believed them would explain them by a tiny size and stay there.
+    """
+    climb = partial(posterior_mode, design, counts, offsets, band=prior.band)
+    effects, size = None, START_SIZE if overdispersed else math.inf
+    trust = (counts > 0).astype(float) if zero_inflated else 1.0
     for _ in range(MAX_ITERATIONS):
         steps = 1 if effects is not None else 2
-        effects, covariance, _ = posterior_mode(design, counts, offsets, size, prior.precision(), effects, steps)
-        likelihood = Likelihood(counts, offsets + design.predict(effects), size)
-        step = size_step(size, likelihood.size_slopes(design.variances(covariance)))
-        size *= math.exp(step)
-        if settled := max(prior.learn(effects, covariance), abs(step)) < HYPER_TOLERANCE:
+        effects, covariance, _ = climb(size, prior.precision(), effects, steps, trust=trust)
+        log_mean, changes = offsets + design.predict(effects), [prior.learn(effects, covariance)]
+        if overdispersed:
+            step = size_step(size, Likelihood(counts, log_mean, size, trust).size_slopes(design.variances(covariance)))
+            size, changes = size * math.exp(step), [*changes, abs(step)]
+        if zero_inflated:
+            previous, trust = trust, trust_in_counts(counts, log_mean, size)
+            changes.append(np.abs(trust - previous).sum() / math.sqrt(len(counts)))
+        if settled := max(changes) < HYPER_TOLERANCE:
             break
     precision = prior.precision()
-    effects, covariance, converged = posterior_mode(design, counts, offsets, size, precision, effects, tolerance=1e-3)
+    effects, covariance, converged = climb(size, precision, effects, tolerance=1e-3, trust=trust)
+    believed = Likelihood(counts, offsets + design.predict(effects), size)
+    if zero_inflated:
+        # A zero that may be false tells less than its weight in the fit suggests (Louis 1982).
+        information = trust * (believed.weight - (1 - trust) * believed.slope**2).clip(0)
+        covariance = symmetric_inverse(design.gram(information) + precision, prior.band)
     # The posterior is skewed, so its mean lies a little off its mode.
-    skew = Likelihood(counts, offsets + design.predict(effects), size).third_derivative()
+    skew = trust * believed.third_derivative()
     effects = effects + covariance @ design.totals(skew * design.variances(covariance) / 2)
-    return Posterior(effects, covariance, size, prior.sds, bool(settled and converged))
+    converged, zero_share = bool(settled and converged), 1 - float(np.mean(trust))
+    return Posterior(effects, covariance, size, prior.sds, converged, prior.correlations(), zero_share)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 import os
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,10 +108,16 @@ def forecast(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables
     return stored
 
 
-def _fit_and_store(
-    warehouse: Warehouse, experiment: Experiment, output: str, dataset: DataFrame, train_only: bool
+def fit_and_store(
+    warehouse: Warehouse,
+    experiment: Experiment,
+    output: str,
+    dataset: DataFrame,
+    train_only: bool = False,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
-    scored = with_bands(fit_and_score(model_rows(dataset, experiment, train_only), experiment))
+    """Store every week's fit as ``<experiment>_<output>``, and the failures as ``<experiment>_<output>_trouble``."""
+    scored = with_bands(fit_and_score(model_rows(dataset, experiment, train_only), experiment, keep))
     stored = _store(warehouse, experiment, output, scored, "Actual and expected weekly cases with 95% bands")
     _report_trouble(warehouse, experiment, stored, f"{output}_trouble")
     return stored
@@ -128,7 +135,7 @@ def forecast_holdout(
     declared = dict.fromkeys(experiment.series_keys, "string") | {"week_date": "date"}
     declared |= dict.fromkeys(numbers, "double")
     dataset = read_csv(warehouse.spark, os.fspath(csv_path), declared | (types or {}), COLUMN_ALIASES)
-    stored = _fit_and_store(warehouse, experiment, "holdout", dataset, train_only=True)
+    stored = fit_and_store(warehouse, experiment, "holdout", dataset, train_only=True)
     return stored.select(*experiment.series_keys, "week_date", "phase", "cases_actual", *BANDS)
 
 
@@ -139,7 +146,7 @@ def forecast_from_sources(
     experiment = load_experiment(experiment)
 
     def fit() -> None:
-        _fit_and_store(warehouse, experiment, "forecast", warehouse.read(experiment.dataset), train_only=False)
+        fit_and_store(warehouse, experiment, "forecast", warehouse.read(experiment.dataset), train_only=False)
 
     with Progress(warehouse, f"{experiment.name}_forecast", (experiment, tables)) as progress:
         progress.step("training table", lambda: publish_dataset(warehouse, experiment, tables))
@@ -169,6 +176,7 @@ def forecast_pooled(warehouse: Warehouse, experiment: ExperimentSource, tables:
     dataset, keys = (tables or warehouse).read(experiment.dataset), experiment.series_keys
     if not keys:
         raise ValueError("Pooling needs series keys; a single series has nothing to share")
+    experiment.require_standard_model("A pooled fit")
     model = fit_pooled(_training_weeks(dataset, experiment), experiment)
     stored = PooledModel(
         _store(warehouse, experiment, "pooled_curves", model.curves, "Effects that all series share"),
@@ -188,6 +196,7 @@ def regress_pooled(
     The fit sees all weeks before the test period. ``<experiment>_coefficients`` also says whether it converged.
     """
     experiment = with_all_history(load_experiment(experiment))
+    experiment.require_standard_model("A pooled regression")
     features = [term.name for term in experiment.features]
     angle = 2 * math.pi * F.col("eweek") / WEEKS_IN_CYCLE
     predictors = {INTERCEPT: F.lit(1), **{name: F.col(name) for name in features}}

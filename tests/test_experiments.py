@@ -42,14 +42,21 @@ def test_nested_settings_quoted_booleans_and_labelled_numbers_are_understood(tmp
     assert (experiment.sd_limit, experiment.sd_limit_probability) == (0.3, 0.05)
 
 
+def test_a_file_that_changes_the_family_inherits_the_other_model_settings(tmp_path):
+    base = load_experiment(experiment_file(tmp_path))
+    write_files(tmp_path, {"other.yaml": "extends: trial.yaml\nmodel: {inla: {family: poisson}}"})
+    assert load_experiment(tmp_path / "other.yaml") == replace(base, name="other", family="poisson")
+
+
 @pytest.mark.parametrize(
     "changes",
     [
         {"model": {"horizon": 2}},
-        {"model": {"family": "poisson"}},
+        {"model": {"family": "gaussian"}},
         {"model": {"offset": "sqrt(population)"}},
         {"features": [{"name": "x", "bins": 0, "model": "rw2"}]},
-        {"random_effects": [{"name": "x", "model": "ar1"}]},
+        {"random_effects": [{"name": "x", "model": "ar2"}]},
+        {"random_effects": [{"name": "x", "model": "ar1", "cyclic": True}]},
         {"train": {"start_time": "2023-01-01", "end_time": "2022-01-01"}},
         {"test": {"start_time": "2023-01-01"}},
     ],

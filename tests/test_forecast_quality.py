@@ -6,7 +6,17 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from fevercast.plans import evaluation, forecasts, horizons, model_inputs, surveillance, training
+from fevercast.plans import (
+    evaluation,
+    forecasts,
+    horizons,
+    likelihoods,
+    model_inputs,
+    outlooks,
+    surveillance,
+    training,
+    trends,
+)
 from tests.forecasting import KEY, TEST_END, TEST_START, assert_beats_plain_rate, error, input_weeks, joined, plain_rate
 from tests.support import duck, log_probability
 
@@ -206,3 +216,52 @@ def test_forecasts_ahead_cover_every_origin_and_beat_the_plain_rate(result, week
     assert len(rows) == len(result(horizons.horizon_forecast)) == sum(map(len, expected))
     assert rows[["mean", "lower", "upper"]].notna().all(axis=None)
     assert error(rows["mean"], rows.cases_actual) < error(rows.population * rows.rate, rows.cases_actual)
+
+
+def test_the_season_outlook(result, weeks):
+    rows = result(outlooks.season_outlook).set_index("series_id").sort_index()
+    seasons = weeks[weeks.modelled & weeks.hidden].sort_values(["cases", "week_date"], ascending=[False, True])
+    observed = seasons.groupby("series_id").agg({"cases": ["size", "sum"], "week_date": "first"})
+    assert (rows[["season_weeks", "total_actual", "peak_actual"]].to_numpy() == observed.to_numpy()).all()
+    for measure in ("total", "peak"):
+        actual, lower, median, upper = (rows[f"{measure}_{point}"] for point in ("actual", "lower", "median", "upper"))
+        assert median.between(lower, upper).all() and actual.between(lower, upper).mean() >= 0.65
+    assert 1.4 < ((1 + rows.total_upper) / (1 + rows.total_lower)).median() < 4
+    assert (rows.peak_upper - rows.peak_lower).median() < pd.Timedelta(weeks=35)
+
+
+def test_the_delivered_series_prefer_negative_binomial_counts(result, weeks):
+    families = result(likelihoods.compare_likelihoods).groupby("family")
+    fits = {name: joined(weeks[weeks.modelled], own) for name, own in families}
+    for rows in fits.values():
+        assert_beats_plain_rate(rows, rows.fitted, rows.hidden)
+    wide, narrow = (fits[name].query("fitted") for name in ("nbinomial", "poisson"))
+    assert (wide.preferred != narrow.preferred).all() and wide.groupby("series_id").preferred.all().mean() >= 0.7
+    assert (narrow.upper / narrow.lower).median() < (wide.upper / wide.lower).median()
+    criteria = result(evaluation.fit_diagnostics).set_index("series_id").waic
+    assert wide.waic.to_numpy() == pytest.approx(wide.series_id.map(criteria).to_numpy())
+    series = narrow.assign(deviance=-2 * log_probability(narrow.cases, narrow["mean"], 1e8)).groupby("series_id")
+    assert (series.waic.max() / series.deviance.sum()).between(1, 2).mean() >= 0.9
+
+
+def test_the_trend_fills_hidden_and_absent_weeks(result, realistic_dir):
+    calendar = duck(realistic_dir).sql(
+        """
+        WITH reported AS (
+            SELECT district_id, date_trunc('week', week_date) AS monday, max(cases_total) AS cases
+            FROM strain_weeks WHERE week_date IS NOT NULL GROUP BY ALL
+        ), spans AS (
+            SELECT district_id, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday
+            FROM reported GROUP BY district_id
+        )
+        SELECT district_id AS series_id, monday::DATE AS week_date, cases, population, week(monday) % 10 = 0 AS hidden
+        FROM spans LEFT JOIN reported USING (district_id, monday) JOIN district_population USING (district_id)
+        WHERE cal_year = isoyear(monday) AND population > 0"""
+    )
+    output = result(trends.district_trend).rename(columns={"district_id": "series_id"})
+    rows = joined(calendar.to_arrow_table().to_pandas(date_as_object=False), output)
+    assert (rows.masked == rows.hidden).all() and rows.cases_actual.equals(rows.cases) and rows.cases.isna().any()
+    fitted, hidden = ~rows.hidden & (rows.cases >= 0), rows.cases[rows.hidden]
+    assert_beats_plain_rate(rows, fitted, rows.hidden)
+    assert error(rows["mean"], hidden) < 0.7 * error(plain_rate(rows, fitted), hidden)
+    assert rows.groupby("series_id").rho.max().median() > 0.7 and (rows.rho.isna() == rows["mean"].isna()).all()

@@ -335,3 +335,16 @@ def test_a_forecast_ahead_learns_a_delayed_effect_and_sees_nothing_after_its_ori
     errors = full.merge(series).eval("error = abs(log(mean / truth))").groupby("horizon_weeks").error.median()
     assert errors[4] < min(0.15, errors[9])
     assert warehouse.read("simulated_ahead_trouble").count() == 2
+
+
+def test_nothing_after_an_origin_affects_its_forecast(spark, warehouse):
+    series, origin, forecasts = simulate("a"), date(2022, 3, 7), []
+    known, altered = series.week_date <= origin, series.copy()
+    altered.loc[~known, ["heat", "cases", "population"]] *= 9
+    for version in (series, altered, series[known]):
+        warehouse.publish(frame(spark, version), EXPERIMENT.dataset, "Simulated")
+        ahead = forecast_ahead(warehouse, EXPERIMENT, [4])
+        forecasts.append(ahead.where(F.col("origin_date") <= origin).drop("cases_actual").toArrow())
+    assert len(forecasts[0]) == 10
+    assert_rows(forecasts[1], forecasts[0])
+    assert_rows(forecasts[2], forecasts[0])
