@@ -5,21 +5,26 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
 from fevercast.plans import (
     case_loads,
+    chain,
     evaluation,
     exchange,
     extension,
     forecasts,
     horizons,
+    likelihoods,
+    outlooks,
     sea,
     sites,
     strict_loads,
     training,
+    trends,
     weather_loads,
 )
 from fevercast.runtime import build_session, staging_scope
@@ -31,6 +36,7 @@ ARGUMENTS = {
     "delivery": {"help": "folder of delivered files"},
     "weather_files": {"help": "folder of delivered rain and temperature files"},
     "bulletins": {"help": "folder of saved sea-temperature bulletins"},
+    "case_layers": {"help": "folder of delivered map layers"},
     "experiment": {"type": Path, "help": "experiment file"},
     "experiments": {"type": Path, "nargs": "+", "help": "experiment files"},
     "csv_path": {"help": "CSV file or folder of CSV files"},
@@ -43,6 +49,11 @@ ARGUMENTS = {
     "--tables": {"help": "read the source tables from this Parquet folder instead of the database"},
     "--keys": {"nargs": "*", "help": "series keys, in place of the experiment's"},
     "--weekly-folders": {"nargs": "+", "help": "folders in which weekly files count; * is any text"},
+    "--until": {"type": date.fromisoformat, "help": "Monday of the first week that is still being reported"},
+    "--draws": {"type": int, "help": "number of posterior draws"},
+    "--seed": {"type": int, "help": "seed of the posterior draws"},
+    "--reopen": {"action": "store_true", "help": "read the closed weeks again"},
+    "--multiline": {"action": "store_true", "help": "let quoted cells hold line breaks"},
     "--fail-if-refused": {"action": "store_true", "help": "store nothing if any file is refused"},
     "--keep-humidity": {"action": "store_true", "help": "load the humidity columns too"},
     "--keep-unreleased": {"action": "store_true", "help": "load sites without a release too"},
@@ -52,8 +63,8 @@ _WEATHER_LOAD = ["delivery", "--table", "--weekly-folders"]
 _CLIMATE_FILES = ["weather_files", "bulletins", "--weekly-folders"]
 
 COMMANDS: dict[str, tuple[Callable, list[str]]] = {
-    "load-rainfall": (weather_loads.load_rainfall, _WEATHER_LOAD),
-    "load-temperature": (weather_loads.load_temperature, [*_WEATHER_LOAD, "--keep-humidity"]),
+    "load-rainfall": (weather_loads.load_rainfall, [*_WEATHER_LOAD, "--multiline"]),
+    "load-temperature": (weather_loads.load_temperature, [*_WEATHER_LOAD, "--multiline", "--keep-humidity"]),
     "merge-temperature": (weather_loads.merge_temperature_delivery, _WEATHER_LOAD),
     "load-strictly": (strict_loads.load_strictly, [*_CLIMATE_FILES, "--fail-if-refused"]),
     "load-sea-surface": (sea.load_sea_surface, ["delivery", "--table"]),
@@ -64,13 +75,18 @@ COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "climate-features": (training.build_climate_features, [*_CLIMATE_FILES, "--table"]),
     "training-table": (training.publish_dataset, ["experiment", "--tables", "--keys"]),
     "start-dataset": (extension.start_dataset, ["dataset", "--tables"]),
-    "extend-dataset": (extension.extend_dataset, ["dataset", "--tables"]),
+    "extend-dataset": (extension.extend_dataset, ["dataset", "--tables", "--until", "--reopen"]),
     "export": (exchange.export_dataset, ["dataset", "folder"]),
     "forecast": (forecasts.forecast, ["experiment", "--tables"]),
     "forecast-from-sources": (forecasts.forecast_from_sources, ["experiment", "--tables"]),
+    "forecast-from-files": (chain.forecast_from_deliveries, [*_CLIMATE_FILES, "case_layers", "experiment", "--tables"]),
     "forecast-ahead": (horizons.forecast_ahead, ["experiment", "horizons", "--tables"]),
     "forecast-holdout": (forecasts.forecast_holdout, ["experiment", "csv_path"]),
     "forecast-pooled": (forecasts.forecast_pooled, ["experiment", "--tables"]),
+    "outlook": (outlooks.outlook, ["experiment", "--tables", "--draws", "--seed"]),
+    "smooth": (trends.smooth_districts, ["experiment", "--tables"]),
+    "find-false-zeros": (likelihoods.find_false_zeros, ["experiment", "--tables"]),
+    "compare-families": (likelihoods.compare_families, ["experiments", "--tables"]),
     "refit": (forecasts.refit_quickly, ["experiment", "--tables"]),
     "regress": (forecasts.regress_pooled, ["experiment", "--tables"]),
     "evaluate": (evaluation.evaluate, ["experiments", "--tables"]),

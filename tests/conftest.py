@@ -44,6 +44,11 @@ def small_dir():
     return installed("sf0.001")
 
 
+@pytest.fixture(scope="session")
+def medium_dir():
+    return installed("sf0.01")
+
+
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def realistic_dir(request):
     """The regular tables, and their copy with extra nulls and repeated rows."""
