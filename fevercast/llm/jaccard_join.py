@@ -4,9 +4,10 @@ Words are the runs between ASCII white space, with A to Z in lower case. A text
 whole sequence as one. A text without words has an empty set and is similar to nothing, not even to its copies.
 
 Copies of a text are joined once, through the earliest. Each set is sorted by the number of texts that hold a shingle,
-and similar sets must share a shingle among their first few. Pairs that do pass the length and positional filters inside
-the join, are made distinct, and are then put through the suffix filter and verified. Shingles of a single text sort
-first and can match nothing, so only their number is kept. Shingles are compared by hash.
+and similar sets must share a shingle among their first few. Pairs that do pass the length, positional and bitmap
+filters inside the join, are made distinct, and are then put through the suffix filter and verified. Shingles of a
+single text sort first and can match nothing, so only their number is kept. Shingles are compared by hash. A very long
+text is compared whole, in memory proportional to its length.
 """
 
 from __future__ import annotations
@@ -25,9 +26,11 @@ from fevercast.llm.repeats import Repeats, in_blocks, map_with_repeats
 from fevercast.llm.shingles import (
     CLASSES_PER_DOUBLING,
     HASH_BITS,
+    PARITY_WORDS,
     Similarity,
     overlap,
     overlap_bound,
+    parity_bitmaps,
     rare_first_tokens,
     shingle_sets,
 )
@@ -75,6 +78,7 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
                 "size": sizes,
                 "n_tokens": n_tokens,
                 "prefix": lists_of(offsets_of(n_prefix), tokens[in_prefix]),
+                "parities": parity_bitmaps(tokens, rows, len(sizes)),
                 "tokens": binaries_of(offsets_of(n_tokens), tokens),
             }
         )
@@ -82,23 +86,32 @@ def ordered_sets(docs: DataFrame, similarity: Similarity) -> DataFrame:
     texts = docs.select(*key_columns(), text_bytes().alias("text"))
     distinct = texts.groupBy("variant", "text").agg(F.min("rank").alias("rank"))
     blocks = in_blocks(distinct.select("*", _second_hash(F.col("text"))))
-    ddl = f"node {_NODE}, check long, size long, n_tokens long, prefix array<long>, tokens binary"
+    ddl = f"node {_NODE}, check long, size long, n_tokens long, prefix array<long>, parities array<long>, tokens binary"
     return map_with_repeats(blocks, hashes_of, 5, ordered, ddl)
 
 
 def _postings(sets: DataFrame, *carried: str) -> DataFrame:
-    """One row per prefix token. The ``entry`` has the set's size, its node, and its ``rest``: the tokens from here."""
-    tokens = sets.select("node", "size", "n_tokens", *carried, F.posexplode("prefix").alias("position", "token"))
-    entry = F.struct("size", "node", (F.col("n_tokens") - F.col("position")).alias("rest"))
+    """One row per prefix token. The ``entry`` describes the set, and its ``rest`` counts the tokens from here on."""
+    tokens = sets.select("*", F.posexplode("prefix").alias("position", "token"))
+    entry = F.struct("size", "node", (F.col("n_tokens") - F.col("position")).alias("rest"), "n_tokens", "parities")
     return tokens.select("token", entry.alias("entry"), *carried)
 
 
+def _passes_parity(left: str, right: str, similarity: Similarity) -> Column:
+    """The bitmap filter (Sandes et al. 2020): where two parities differ, a token is in only one of the sets."""
+    one, other = F.col(left), F.col(right)
+    differing = sum(F.bit_count(one["parities"][at].bitwiseXOR(other["parities"][at])) for at in range(PARITY_WORDS))
+    most_in_common = F.shiftright(one["n_tokens"] + other["n_tokens"] - differing, 1)
+    return similarity.suffices(most_in_common, one["size"], other["size"])
+
+
 def _filtered_pairs(matches: DataFrame, similarity: Similarity) -> DataFrame:
-    """The distinct pairs of ``entry`` and ``other`` that pass the length and positional filters at some token."""
+    """The distinct pairs of ``entry`` and ``other`` that pass the length, positional and bitmap filters."""
     size, other_size, nodes = F.col("entry.size"), F.col("other.size"), (F.col("entry.node"), F.col("other.node"))
     passes_length = similarity.is_reached(F.least(size, other_size), F.greatest(size, other_size))
     passes_position = similarity.suffices(F.least("entry.rest", "other.rest"), size, other_size)
-    passing = matches.where(passes_length & passes_position & (nodes[0] != nodes[1]))
+    passes_parity = _passes_parity("entry", "other", similarity)
+    passing = matches.where(passes_length & passes_position & passes_parity & (nodes[0] != nodes[1]))
     pair = [F.least(*nodes).alias("low"), F.greatest(*nodes).alias("high"), (size + other_size).alias("both_sizes")]
     return passing.select(*pair).distinct()
 
@@ -110,22 +123,47 @@ def leader_candidates(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return _filtered_pairs(led.withColumn("other", F.col("leader.entry")), similarity)
 
 
+def _n_salts() -> Column:
+    frequency = F.pow(2, F.shiftright("token", HASH_BITS) / CLASSES_PER_DOUBLING)
+    return F.least(F.ceil(frequency / POSTINGS_PER_SALT), F.lit(SALT_BUCKETS))
+
+
+def component_visits(postings: DataFrame, indexed: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each posting with the other components that hold its token in a set that could pass the filters against it.
+
+    A component is judged by the extremes of its sets at that token, so no candidate is lost. For a component of one
+    set, these are the filters themselves.
+    """
+    holders = indexed.groupBy("token", "other_component").agg(
+        F.min("other").alias("smallest"),
+        F.max("other.size").alias("largest_size"),
+        F.max("other.rest").alias("longest_rest"),
+        (F.count("*") > 1).alias("are_several"),
+        F.collect_set("other_salt").alias("salts"),
+    )
+    size, smallest_size = F.col("entry.size"), F.col("smallest.size")
+    could_link = (
+        (F.col("component") != F.col("other_component"))
+        & (F.col("smallest") < F.col("entry"))
+        & similarity.is_reached(F.col("largest_size"), size)
+        & similarity.suffices(F.least("entry.rest", "longest_rest"), size, smallest_size)
+        & (F.col("are_several") | _passes_parity("entry", "smallest", similarity))
+    )
+    salted = holders.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), _n_salts() - 1)))
+    return postings.join(salted, ["token", "salt"]).where(could_link)
+
+
 def candidates_between(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """All candidate pairs whose sets differ in ``component``. Pairs inside a component are never formed.
 
     A posting first meets the other components that hold its token, and only then their members. Both joins are salted
     in proportion to the token's frequency. The smaller set of a pair needs only a shorter prefix.
     """
-    frequency = F.pow(2, F.shiftright("token", HASH_BITS) / CLASSES_PER_DOUBLING)
-    n_salts = F.least(F.ceil(frequency / POSTINGS_PER_SALT), F.lit(SALT_BUCKETS))
-    postings = _postings(sets, "component").withColumn("salt", F.pmod(F.xxhash64("entry.node"), n_salts))
-
+    postings = _postings(sets, "component").withColumn("salt", F.pmod(F.xxhash64("entry.node"), _n_salts()))
     size = F.col("entry.size")
     indexed = postings.where(similarity.suffices(F.col("entry.rest"), size, size))
     indexed = indexed.toDF("token", "other", "other_component", "other_salt")
-    holders = indexed.groupBy("token", "other_component").agg(F.collect_set("other_salt").alias("salts"))
-    holders = holders.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), n_salts - 1)))
-    visits = postings.join(holders, ["token", "salt"]).where(F.col("component") != F.col("other_component"))
+    visits = component_visits(postings, indexed, similarity)
     visits = visits.select("token", "entry", "other_component", F.explode("salts").alias("other_salt"))
     matches = visits.join(indexed, ["token", "other_component", "other_salt"])
     return _filtered_pairs(matches.where(F.col("other") < F.col("entry")), similarity)

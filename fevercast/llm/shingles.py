@@ -9,12 +9,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 
-from fevercast.llm.batches import distinct_per_run, lower_case_words, offsets_of, ranges, scrambled
+from fevercast.llm.batches import distinct_per_run, lists_of, lower_case_words, offsets_of, ranges, scrambled
 from fevercast.llm.documents import WHITESPACE
 
 # A token is a shingle's frequency class followed by this many bits of its hash, so that rare shingles sort first.
 HASH_BITS = 56
 CLASSES_PER_DOUBLING = 3
+PARITY_WORDS = 4
 _HASH_BASE = np.uint64(0x9E3779B97F4A7C15)
 _SUFFIX_FILTER_DEPTH = 2
 
@@ -59,6 +60,13 @@ def rare_first_tokens(hashes: np.ndarray, frequencies: np.ndarray) -> np.ndarray
     return classes << HASH_BITS | (hashes >> (64 - HASH_BITS)).astype(np.int64)
 
 
+def parity_bitmaps(tokens: np.ndarray, sets: np.ndarray, n_sets: int) -> pa.ListArray:
+    """For each set, a bit per range of hashes that tells whether it has an odd number of tokens there."""
+    words = np.zeros(n_sets * PARITY_WORDS, np.int64)
+    np.bitwise_xor.at(words, sets * PARITY_WORDS + (tokens >> 6) % PARITY_WORDS, 1 << (tokens & 63))
+    return lists_of(np.arange(n_sets + 1) * PARITY_WORDS, words)
+
+
 def overlap_bound(left: np.ndarray, right: np.ndarray, depth: int = _SUFFIX_FILTER_DEPTH) -> int:
     """The suffix filter: split two sorted sets at the middle token of one. Each side overlaps by its smaller part."""
     if depth == 0 or not len(left) or not len(right):

@@ -87,6 +87,26 @@ def test_a_large_group_of_near_copies_costs_linear_work(spark, monkeypatch):
     assert sum(n_candidates) < 3000
 
 
+def test_the_prefix_join_grows_in_proportion_with_near_copies_on_both_sides_of_the_threshold(spark, monkeypatch):
+    visits, n_rows = jaccard_join.component_visits, []
+
+    def counting(*arguments):
+        n_rows.append(visits(*arguments).count())
+        return visits(*arguments)
+
+    def variant(number):
+        """Every second text fills thirteen slots of the template, each with one of a few words."""
+        chance, words = random.Random(number), prose(0, 200).split()
+        for slot in range(7, 200, 15) if number % 2 else [chance.randrange(200)]:
+            words[slot] = f"slot{chance.randrange(12)}"
+        return " ".join(words)
+
+    monkeypatch.setattr(jaccard_join, "component_visits", counting)
+    for n_texts in (400, 2000):
+        with_components(documents(spark, [variant(number) for number in range(n_texts)]))
+        assert n_rows[-1] < 10 * n_texts
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (3, edited(text, 1, 1)), (3, edited(text, 1, 1)), (None, text), (7, ""), (8, ""), (9, None)]
