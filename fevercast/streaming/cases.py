@@ -68,7 +68,7 @@ def maintain_daily_cases(
     arrival = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ '1970-01-01'"), received_at.cast("timestamp_ntz"))
     is_late = F.datediff(F.to_date(received_at), "onset_date") > LATE_AFTER_DAYS
     judged = identified(reports).withColumn("late", is_late.cast("int"))
-    changes = first_row_changes(judged, ["case_id"], [arrival, report_id], *DAILY_CASES.key, "late")
+    changes = first_row_changes(judged, "case_id", [arrival, report_id], *DAILY_CASES.key, "late")
     return start(warehouse, counts, changes, apply, interval, stateful=True)
 
 

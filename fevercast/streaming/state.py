@@ -28,32 +28,39 @@ def _as_json(columns: Sequence[str]) -> Column:
     return F.to_json(F.struct(*columns))
 
 
-def first_row_changes(stream: DataFrame, key: Sequence[str], order: Sequence[Column], *columns: str) -> DataFrame:
-    """Follow each key's first row in an ``order`` of whole numbers, in whatever order the rows arrive.
+def first_row_changes(stream: DataFrame, key: str, order: Sequence[Column], *columns: str) -> DataFrame:
+    """Follow the first row of each non-null id in an ``order`` of whole numbers, in whatever order the rows arrive.
 
     A new first row yields its ``columns`` with ``sign`` 1, and the row that it displaces, if any, with ``sign`` -1.
+
+    Ids that differ only in their last two digits share an entry of the state, which so holds at most 111 of them. They
+    tend to arrive together, and Python costs about a millisecond per entry whatever is in it.
     """
     ranks = [f"rank_{place}" for place in range(len(order))]
-    fields = [*ranks, "payload"]
+    fields = ["key", *ranks, "payload"]
 
     def thin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         return (rows.sort_values(fields).drop_duplicates("key") for rows in batches)
 
     def follow(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        first = min(row for rows in batches for row in zip(*[rows[name].tolist() for name in fields]))
-        known = state.getOption
-        if known is None or first < known:
-            state.update(first)
-            yield pd.DataFrame({"added": [first[-1]], "displaced": [known and known[-1]]})
-
-    ranked = [F.coalesce(rank.cast("long"), F.lit(_NULLS_FIRST)).alias(name) for name, rank in zip(ranks, order)]
-    rows = stream.select(_as_json(key).alias("key"), *ranked, _as_json(columns).alias("payload"))
-    by_key, state_schema = rows.mapInPandas(thin, rows.schema).groupBy("key"), rows.drop("key").schema
-    changes = by_key.applyInPandasWithState(
-        follow, "added string, displaced string", state_schema, "update", GroupStateTimeout.NoTimeout
+        known, earlier = {row[0]: row for row in zip(*(state.getOption or ()))}, {}
+        for row in (row for rows in batches for row in zip(*[rows[name].tolist() for name in fields])):
+            first = earlier.get(row[0], known.get(row[0]))
+            if first is None or row < first:
+                earlier[row[0]] = row
+        if earlier:
+            state.update(tuple(map(list, zip(*(known | earlier).values()))))
+            displaced = [(known[own][-1], -1) for own in earlier.keys() & known.keys()]
+            yield pd.DataFrame([*displaced, *[(row[-1], 1) for row in earlier.values()]], columns=["payload", "sign"])
+
+    ranked = [F.coalesce(rank.cast("long"), F.lit(_NULLS_FIRST)) for rank in order]
+    rows = stream.dropna(subset=key).select(F.col(key).cast("string"), *ranked, _as_json(columns)).toDF(*fields)
+    entries = rows.mapInPandas(thin, rows.schema).withColumn("entry", F.regexp_replace("key", r"[0-9]{1,2}\z", ""))
+    state_ddl = ", ".join(f"{name} array<{kind}>" for name, kind in rows.dtypes)
+    changes = entries.groupBy("entry").applyInPandasWithState(
+        follow, "payload string, sign int", state_ddl, "update", GroupStateTimeout.NoTimeout
     )
-    signed = changes.selectExpr("stack(2, added, 1, displaced, -1) AS (payload, sign)").dropna()
-    return signed.withColumn("row", F.from_json("payload", stream.select(*columns).schema)).select("row.*", "sign")
+    return changes.withColumn("row", F.from_json("payload", stream.select(*columns).schema)).select("row.*", "sign")
 
 
 def _highest_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

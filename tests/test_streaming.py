@@ -104,7 +104,7 @@ def test_each_case_counts_once_by_its_first_report(warehouse, feed):
 
 
 def deliver(maintain, rows, folder, name):
-    """Add rows to a watched folder, restart the job, and return the state's number of keys and of updated keys."""
+    """Add rows to a watched folder, restart the job, and return the state's number of entries and of changed ones."""
     rows.write.mode("append").parquet(str(folder))
     query = maintain(stream_table(rows.sparkSession, str(folder), name))
     query.awaitTermination()
@@ -129,7 +129,7 @@ def test_a_batch_of_reports_touches_only_its_own_cases_and_days(spark, warehouse
     deliver(maintain, table(spark, "case_reports", history), tmp_path, "case_reports")
     batch = [report(0, "C7", MONDAY, 0, district=8), *[report(n, "C9", MONDAY, 2) for n in range(50)]]
     with finished_tasks(spark) as tasks:
-        assert deliver(maintain, table(spark, "case_reports", batch), tmp_path, "case_reports") == (6000, 1)
+        assert deliver(maintain, table(spark, "case_reports", batch), tmp_path, "case_reports") == (6000 // 100, 1)
     assert total(tasks, "read") < 400
     assert_rows(warehouse.read("daily_cases").where("district_id IN (7, 8)"), [(8, MONDAY, 2, 0)])
 
