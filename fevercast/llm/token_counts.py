@@ -19,7 +19,7 @@ import pyarrow as pa
 import sentencepiece
 from pyspark.sql import DataFrame
 
-from fevercast.llm.batches import code_points, offsets_of, per_worker, ranges, sliced_udf
+from fevercast.llm.batches import binaries_of, code_points, offsets_of, per_worker, ranges, sliced_udf
 from fevercast.llm.documents import valid_text
 from fevercast.llm.transducer import END_OF_TEXT, START, CountingTransducer
 
@@ -49,12 +49,23 @@ class StateMaps(NamedTuple):
     emitted: np.ndarray
 
 
+def _for_equal_chunks(entries: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Each entry's state as an entry of every chunk of the same kind."""
+    wanted, sizes = np.unique(kinds[entries >> 32] << 32 | entries & 0xFFFFFFFF), np.bincount(kinds)
+    members = kinds.argsort()[ranges(offsets_of(sizes)[wanted >> 32], sizes[wanted >> 32])]
+    return members << 32 | (wanted & 0xFFFFFFFF).repeat(sizes[wanted >> 32])
+
+
 def state_maps(transducer: CountingTransducer, chunks: np.ndarray) -> StateMaps:
     """Each chunk's map over the start state and every state in which the map before it can end.
 
-    Runs from different states soon fall together, so nearly all chunks are read just twice.
+    Runs from different states soon fall together, so nearly all chunks are read just twice. In periodic text they
+    never do, and a state would be handed on by one chunk per round. So a state that is still new after two rounds goes
+    to all equal chunks at once, and the rounds depend on the period but not on the length.
     """
     runs, known = [], np.empty(0, np.int64)
+    contents = binaries_of(np.arange(len(chunks) + 1) * chunks.shape[1], chunks.ravel())
+    kinds = contents.dictionary_encode().indices.to_numpy().astype(np.int64)
     entries = np.arange(len(chunks)) << 32 | START
     while len(entries):
         states, emitted = transducer.run(entries & 0xFFFFFFFF, chunks[entries >> 32])
@@ -62,6 +73,8 @@ def state_maps(transducer: CountingTransducer, chunks: np.ndarray) -> StateMaps:
         runs.append((entries, exits, emitted))
         known = np.concatenate([known, entries])
         entries = np.setdiff1d(exits[exits >> 32 < len(chunks)], known)
+        if len(runs) > 1 and len(entries):
+            entries = np.setdiff1d(_for_equal_chunks(entries, kinds), known)
     order = np.argsort(known)
     return StateMaps(*[np.concatenate(column)[order] for column in zip(*runs)])
 

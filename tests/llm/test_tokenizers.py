@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from fevercast.llm import bpe
+from fevercast.llm import bpe, token_counts
 from fevercast.llm.queries import PIECE_MODEL, WORD_TOKENIZER, tokenizer_file
 from fevercast.llm.token_counts import count_batch, count_tokens, merge_ranks
 from fevercast.llm.transducer import CountingTransducer
@@ -48,9 +48,23 @@ def test_pieces_that_run_together_are_counted_right(pieces, transducer):
     assert count_batch(transducer, texts, 16).tolist() == list(map(len, pieces.encode(texts, num_threads=1)))
 
 
-def test_token_counts_of_odd_and_long_texts(spark, pieces):
-    counted = count_tokens(documents(spark, TEXTS), tokenizer_file(PIECE_MODEL))
-    assert_rows(counted.drop("text"), [(n, len(pieces.encode(text or ""))) for n, text in enumerate(TEXTS)])
+@pytest.mark.parametrize("unit", ["-", " ", "=", "ab", "=-="])
+def test_periodic_text_takes_no_more_rounds_when_it_is_longer(pieces, transducer, monkeypatch, unit):
+    run, rounds = transducer.run, []
+    monkeypatch.setattr(transducer, "run", lambda *arguments: rounds.append(rounds.pop() + 1) or run(*arguments))
+    for length in (50_000, 5_000_000):
+        text = "word" + unit * (length // len(unit))
+        rounds.append(0)
+        assert count_batch(transducer, [text]).tolist() == [len(pieces.encode(text))]
+    assert rounds[1] <= rounds[0] + 1 < 30
+
+
+@pytest.mark.parametrize("max_states", [0, token_counts.MAX_STATES])
+def test_token_counts_of_odd_and_long_texts(spark, pieces, monkeypatch, max_states):
+    monkeypatch.setattr(token_counts, "MAX_STATES", max_states)
+    with support.settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        counted = count_tokens(documents(spark, TEXTS), tokenizer_file(PIECE_MODEL)).drop("text").toArrow()
+    assert_rows(counted, [(n, len(pieces.encode(text or ""))) for n, text in enumerate(TEXTS)])
 
 
 @pytest.mark.parametrize("max_broadcast_words", [0, 200, bpe.MAX_BROADCAST_WORDS])
