@@ -1,10 +1,14 @@
 """Judging URLs by rules and, where none fits, by the ratio of two character models, with DataFrame functions only.
 
-The URLs that the rules allow and block train one Markov model each, with Witten-Bell smoothing. The order varies: a
-context is used only as far back as it has frequent continuations. A URL's score is the difference of its two
-log-likelihoods per character, positive if it looks allowed. The cutoff is calibrated on a fifth of the ruled URLs,
-which the models haven't seen. If that holdout lacks allowed or blocked URLs, or no cutoff does better than chance, the
-models block nothing. Each distinct URL counts once, and a null URL is an empty one.
+The URLs that the rules allow and block train one Markov model each. The order varies: a context is used only as far
+back as it has frequent continuations. Both models back off by the Witten-Bell weights of their shared counts, so a
+string that neither has seen favours neither, however unequal their sizes. A URL's score is the difference of its two
+log-likelihoods per character, positive if it looks allowed.
+
+The cutoff is calibrated on the ruled URLs of a fifth of the hosts, which the models haven't seen. Where hosts are so
+few that either part would lack a verdict, a fifth of the URLs is held out instead. If that lacks one too, or no cutoff
+does better than chance, the models block nothing. Each distinct URL counts once, a null URL is an empty one, and a very
+long one is scored whole, at a row per character.
 """
 
 from __future__ import annotations
@@ -49,13 +53,16 @@ class UrlRule:
 class UrlModelSettings:
     """A model keeps every string seen ``min_count`` times.
 
-    At most ``max_strings`` of them are broadcast. That decides how strings travel, and never the result.
+    At most ``max_strings`` of them are broadcast. That decides how strings travel, and never the result. For each
+    character that can follow a context, ``shared_weight`` observations from both models together are added to a model's
+    own there, so that a few hosts of the smaller one don't decide what their letters mean.
     """
 
     max_order: int = 5
     min_count: int = 2
     max_strings: int = 250_000
     max_false_block: float = 0.01
+    shared_weight: float = 4.0
 
 
 class CharacterModels(NamedTuple):
@@ -117,22 +124,21 @@ def fit_models(examples: DataFrame, settings: UrlModelSettings = UrlModelSetting
     floor = frequency_floor(counts.where(is_kept), "total", settings.max_strings)
     is_frequent = F.col("total") >= floor
 
-    shares = [F.bool_or(is_kept).alias("is_used"), F.bool_or(is_frequent).alias("is_frequent")]
-    for verdict in VERDICTS:
-        events = F.greatest(F.sum(verdict) + F.count_if(F.col(verdict) > 0), F.lit(1))
-        kept_events = F.sum(F.when(is_kept, F.col(verdict)))
-        shares += [events.alias(f"{verdict}_events"), (1 - kept_events / events).alias(f"{verdict}_escape")]
-    contexts = stage(counts.groupBy("context").agg(*shares).where("is_used"))
-    own = [(F.col(verdict) / F.col(f"{verdict}_events")).alias(verdict) for verdict in VERDICTS]
-    kept = stage(counts.where(is_kept).join(contexts, "context").select("gram", is_frequent.alias("is_frequent"), *own))
-    escapes = [F.col(f"{verdict}_escape").alias(verdict) for verdict in VERDICTS]
-    return CharacterModels(kept, contexts.select("context", "is_frequent", *escapes), settings.max_order, floor > 1)
+    kept_sums = [F.sum(F.when(is_kept, F.col(name))).alias(f"kept_{name}") for name in ("total", *VERDICTS)]
+    escape = (1 - F.sum(F.when(is_kept, F.col("total"))) / (F.sum("total") + F.count("*"))).alias("escape")
+    added = (settings.shared_weight * F.count_if(is_kept)).alias("added")
+    shares = counts.groupBy("context").agg(F.bool_or(is_frequent).alias("is_frequent"), escape, added, *kept_sums)
+    contexts = stage(shares.dropna(subset="escape"))
+    shared, weight = F.col("added") * F.col("total") / F.col("kept_total"), 1 - F.col("escape")
+    own = [weight * (F.col(name) + shared) / (F.col(f"kept_{name}") + F.col("added")) for name in VERDICTS]
+    kept = counts.where(is_kept).join(contexts, "context").select("gram", is_frequent, *own)
+    return CharacterModels(stage(kept.toDF("gram", "is_frequent", *VERDICTS)), contexts, settings.max_order, floor > 1)
 
 
 def _terms(models: CharacterModels, wanted: Column) -> tuple[DataFrame, DataFrame]:
     """The ``own`` probabilities of the wanted grams, and the ``escape`` of the wanted contexts."""
     grams = models.grams.where(wanted).select("gram", F.struct(*VERDICTS).alias("own"))
-    return grams, models.contexts.where(wanted).select("context", F.struct(*VERDICTS).alias("escape"))
+    return grams, models.contexts.where(wanted).select("context", "escape")
 
 
 def _interpolated(own: Column, escape: Column, shorter: Column) -> Column:
@@ -143,7 +149,7 @@ def _broadcast_chances(characters: DataFrame, models: CharacterModels) -> DataFr
     """Add each verdict's probability of a ``window``'s last character, for windows that need no rare string."""
     grams, contexts = map(F.broadcast, _terms(models, F.col("is_frequent")))
     chances = characters.withColumns({verdict: F.lit(_UNSEEN_PROBABILITY) for verdict in VERDICTS})
-    longer = [_interpolated(F.col("own")[name], F.col("escape")[name], F.col(name)).alias(name) for name in VERDICTS]
+    longer = [_interpolated(F.col("own")[name], F.col("escape"), F.col(name)).alias(name) for name in VERDICTS]
     for gram in _endings(models.max_order):
         keyed = chances.withColumns({"gram": gram, "context": _context(gram)})
         found = keyed.join(grams, "gram", "left").join(contexts, "context", "left")
@@ -163,7 +169,7 @@ def _shuffled_chances(characters: DataFrame, models: CharacterModels, key: Seque
 
     def chance(verdict: str) -> Column:
         def longer(shorter: Column, level: Column) -> Column:
-            return _interpolated(level["own"][verdict], level["escape"][verdict], shorter)
+            return _interpolated(level["own"][verdict], level["escape"], shorter)
 
         return F.aggregate("levels", F.lit(_UNSEEN_PROBABILITY), longer).alias(verdict)
 
@@ -201,6 +207,12 @@ def calibrate(holdout: DataFrame, max_false_block: float) -> float | None:
     return useful.select(F.min_by("cutoff", F.struct(-F.col("gain"), "cutoff"))).first()[0]
 
 
+def _holdout(ruled: DataFrame) -> Column:
+    """True for the ruled URLs that calibrate the cutoff instead of training the models."""
+    by_host, by_url = (F.pmod(hashed, F.lit(_FOLDS)) == 0 for hashed in (F.xxhash64("host"), F.col("variant")))
+    return by_host if ruled.select(by_host, "verdict").distinct().count() == 2 * len(VERDICTS) else by_url
+
+
 def judge_urls(
     pages: DataFrame, rules: Sequence[UrlRule], settings: UrlModelSettings = UrlModelSettings()
 ) -> DataFrame:
@@ -209,7 +221,8 @@ def judge_urls(
     def judge() -> DataFrame:
         distinct = pages.select(*key_columns("page_id", "url"), or_empty("url").alias("url")).distinct()
         urls = stage(with_rules(distinct, rules))
-        is_ruled, is_holdout = F.col("rule").isNotNull(), F.pmod("variant", F.lit(_FOLDS)) == 0
+        is_ruled = F.col("rule").isNotNull()
+        is_holdout = _holdout(urls.where(is_ruled))
         models = fit_models(urls.where(is_ruled & ~is_holdout).select("url", "verdict").distinct(), settings)
         scored = stage(urls.drop("url").join(score_urls(urls, models, KEY), list(KEY)))
         cutoff = calibrate(scored.where(is_ruled & is_holdout).dropDuplicates(["variant"]), settings.max_false_block)

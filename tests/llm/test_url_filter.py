@@ -2,7 +2,9 @@
 
 import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
+from statistics import mean
 
 import pytest
 
@@ -34,30 +36,36 @@ def test_the_longest_fitting_rule_decides(spark):
     assert all(row.verdict in ("allow", "block") and math.isfinite(row.score) for row in judged)
 
 
-def test_scores_equal_witten_bell_by_definition(spark):
-    examples = {"allow": ["abab", "abc", "b", "cab"], "block": ["ccab", "cc", "é", "acc"]}
+def plain_scorer(examples, max_order):
+    """The score by its definition, given each verdict's URLs."""
 
-    def grams(url):
-        padded = f"\x02\x02{url}\x03"
-        return [[padded[at - order : at + 1] for order in range(3)] for at in range(2, len(padded))]
+    def steps(url):
+        padded = "\x02" * max_order + url + "\x03"
+        places = range(max_order, len(padded))
+        return [(padded[at], [padded[at - order : at] for order in range(max_order + 1)]) for at in places]
 
-    counts = {
-        verdict: Counter(gram for url in urls for endings in grams(url) for gram in endings)
-        for verdict, urls in examples.items()
-    }
+    counts = {verdict: defaultdict(Counter) for verdict in examples}
+    for verdict, urls in examples.items():
+        for character, contexts in (step for url in urls for step in steps(url)):
+            for context in contexts:
+                counts[verdict][context][character] += 1
 
-    def probability(verdict, endings):
+    def probability(verdict, character, contexts):
         chance = 1 / 256
-        for gram in endings:
-            followers = {other: count for other, count in counts[verdict].items() if other[:-1] == gram[:-1]}
-            kept = {other: n for other, n in followers.items() if counts["allow"][other] + counts["block"][other] >= 2}
-            if events := sum(followers.values()) + len(followers):
-                chance = (kept.get(gram, 0) + (events - sum(kept.values())) * chance) / events
+        for context in contexts:
+            own, both = counts[verdict][context], counts["allow"][context] + counts["block"][context]
+            if kept := Counter({other: count for other, count in both.items() if count >= 2}):
+                smoothed = Counter({other: own[other] + 4 * len(kept) * n / kept.total() for other, n in kept.items()})
+                weight = kept.total() / (both.total() + len(both))
+                chance = weight * smoothed[character] / smoothed.total() + (1 - weight) * chance
         return chance
 
-    def score(url):
-        return sum(math.log(probability("allow", g) / probability("block", g)) for g in grams(url)) / (len(url) + 1)
+    return lambda url: mean(math.log(probability("allow", *step) / probability("block", *step)) for step in steps(url))
+
 
+def test_scores_equal_witten_bell_by_definition(spark):
+    examples = {"allow": ["abab", "abc", "b", "cab"], "block": ["ccab", "cc", "é", "acc"]}
+    score = plain_scorer(examples, max_order=2)
     rows = [(url, verdict) for verdict, urls in examples.items() for url in urls]
     models = fit_models(local_frame(spark, rows, "url string, verdict string"), UrlModelSettings(max_order=2))
     urls = ["abab", "ccc", "", "z🙂é"]
@@ -97,3 +105,26 @@ def test_the_models_carry_the_rules_over_to_unlisted_hosts(spark):
     rules = [UrlRule(verdict, f"{verdict}.test/") for verdict in topics]
     judged = judge_urls(pages(spark, [*ruled, *unlisted]), rules).where("rule IS NULL")
     assert dict(judged.select("url", "verdict").collect()) == unlisted
+
+
+def test_an_unseen_domain_alone_blocks_nothing_and_verdicts_equal_brute_force(spark):
+    chance = random.Random(1)
+
+    def urls(domain, section, count):
+        hosts = ["".join(chance.choices("abcdefgh", k=6)) + f".{domain}" for _ in range(count)]
+        return [f"http://{host}/{section}/{chance.randrange(999)}" for host in hosts for _ in range(4)]
+
+    ruled = {"allow": set(urls("com", "fr", 400)), "block": set(urls("com", "de", 40))}
+    unruled = urls("zzq.net", "fr", 30) + urls("zzq.net", "de", 30)
+    judged = judge_urls(pages(spark, [*ruled["allow"], *ruled["block"], *unruled]), URL_RULES)
+    held_out = {row.url for row in judged.where("pmod(xxhash64(host), 5) = 0").collect()}
+    score = plain_scorer({verdict: own - held_out for verdict, own in ruled.items()}, max_order=5)
+    steps = {verdict: [math.floor(200 * score(url)) for url in own & held_out] for verdict, own in ruled.items()}
+    cutoffs = []
+    for step, following in pairwise(sorted({*steps["allow"], *steps["block"]})):
+        wrong, caught = (mean(other <= step for other in steps[verdict]) for verdict in ("allow", "block"))
+        cutoffs += [(wrong - caught, (step + 1 + following) / 400)] * (wrong <= 0.01)
+    blocked = [url for url in unruled if score(url) < min(cutoffs)[1]]
+    assert all("/de/" in url for url in blocked) and len(blocked) > len(unruled) / 3
+    expected = [(url, "block" if url in blocked else "allow") for url in unruled]
+    assert_rows(judged.where("rule IS NULL").select("url", "verdict"), expected)
