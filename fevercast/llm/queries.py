@@ -27,7 +27,7 @@ from fevercast.llm.token_counts import count_tokens
 from fevercast.llm.toxicity import score_toxicity
 from fevercast.llm.url_filter import UrlRule, judge_urls
 from fevercast.llm.warc import read_captures, write_archives
-from fevercast.runtime import scratch_folder
+from fevercast.runtime import passing_folder
 from fevercast.sources.stored import read_table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -52,7 +52,7 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 
 def archived_captures(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Archive all pages, read the archives back, and list each page's record in the order of the merged index."""
-    archives = write_archives(read_table(spark, sf_dir, "pages"), scratch_folder(spark, "warc"))
+    archives = write_archives(read_table(spark, sf_dir, "pages"), passing_folder(spark, "warc"))
     record = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return capture_index(read_captures(archives)).select(*record, "url_key", "timestamp")
 

@@ -31,7 +31,7 @@ from fevercast.llm.skew import salted_lookup
 from fevercast.llm.staging import stage, stage_result
 from fevercast.llm.warc_records import capture_record, gzip_members, parse_capture
 from fevercast.operators.keys import with_key_totals
-from fevercast.runtime import file_system, task_count, unique_id
+from fevercast.runtime import qualified_path, file_system, task_count, unique_id
 
 ARCHIVE_BYTES = 1 << 30
 UNKNOWN_TIME = datetime(1970, 1, 1, tzinfo=UTC)
@@ -73,7 +73,8 @@ def write_archives(
     Payloads of fewer than ``min_revisit_bytes`` are always stored. Pages without a time get ``default_time``. A file
     is closed after the record that brings it to ``archive_bytes``.
     """
-    spark, folder = pages.sparkSession, os.fspath(folder)
+    spark = pages.sparkSession
+    folder = qualified_path(spark, os.fspath(folder))
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, directory = _located(folder)

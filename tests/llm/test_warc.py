@@ -58,7 +58,7 @@ def test_a_record_can_be_fetched_by_its_offset_and_names_its_original(pages, tmp
     dated = pages.withColumn("captured_at", F.when(F.col("page_id") == 7, F.lit(datetime(2024, 5, 6, 7, tzinfo=UTC))))
     records = {}
     for row in read_captures(write_archives(dated, tmp_path / "with space")).collect():
-        member = Path(row.path).read_bytes()[row.offset : row.offset + row.length]
+        member = Path(row.path.split("file:")[1]).read_bytes()[row.offset : row.offset + row.length]
         header = gzip.decompress(member).partition(b"\r\n\r\n")[0].decode().split("\r\n")
         fields = dict(line.split(": ", 1) for line in header[1:])
         assert header[0] == "WARC/1.1"
