@@ -33,10 +33,11 @@ class Smoothing:
     """A distinctive expression has a G statistic of ``min_evidence`` and is ``min_ratio`` times likelier in one class.
 
     At most ``max_expressions`` of them are broadcast. That decides how expressions travel, and never the result.
+    The default evidence stands for a p-value of 0.0001. Compare others by ``toxicity.validation_error``.
     """
 
     discount: float = 0.75
-    min_evidence: float = 15.0
+    min_evidence: float = 15.14
     min_ratio: float = 3.0
     max_expressions: int = 200_000
 

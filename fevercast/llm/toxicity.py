@@ -20,6 +20,7 @@ from fevercast.llm.batches import SLICE_BYTES, binaries_of, flat_bytes, map_slic
 from fevercast.llm.documents import KEY, KEY_DDL, key_columns, text_bytes, with_findings
 from fevercast.llm.kneser_ney import ClassModels, Expressions, Smoothing, fit_models, word_pairs, words_of
 from fevercast.llm.staging import stage, stage_result
+from fevercast.operators.frames import stack
 
 MAX_BROADCAST_LABELS = 2_000_000
 # Ratios are calibrated on a grid that is linear within the unit around 0, and logarithmic beyond it.
@@ -152,3 +153,14 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Sm
         return ratios.withColumn("score", F.coalesce(calibrated, F.lit(0.0)))
 
     return with_findings(docs, stage_result(spark, score))
+
+
+def validation_error(docs: DataFrame, labels: DataFrame, smoothing: Smoothing, folds: int = 3) -> float | None:
+    """The mean squared error of the labelled texts' scores, each from models that saw only the other folds.
+
+    Compare settings by this on the training labels, so that the labels kept for a final test decide nothing.
+    """
+    known = docs.select("doc_id", "text").join(labels.select("doc_id", "toxic").dropna(), "doc_id")
+    labelled, fold = stage(known), F.pmod(F.xxhash64("text"), F.lit(folds))
+    scored = [score_toxicity(labelled, labelled.where(fold != n), smoothing).where(fold == n) for n in range(folds)]
+    return stack(scored).select(F.avg((F.col("score") - F.col("toxic").cast("int")) ** 2)).first()[0]

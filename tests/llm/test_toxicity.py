@@ -1,6 +1,9 @@
 """The class models are distributions, and tell held-out texts apart. The insults are made-up words."""
 
+import math
 import random
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -9,8 +12,8 @@ from pyspark.sql import functions as F
 
 from fevercast.llm import toxicity
 from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models
-from fevercast.llm.toxicity import isotonic, score_toxicity
-from tests.llm.corpus import ODD_TEXTS, documents, labels, prose
+from fevercast.llm.toxicity import isotonic, score_toxicity, validation_error
+from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, words_of
 from tests.support import assert_rows
 
 # The words of the last insult are harmless in any other order, and ordinary texts use them so.
@@ -69,7 +72,8 @@ def broadcast_scores(docs, known_labels):
 
 
 @pytest.mark.parametrize(
-    "max_expressions, sizes", [(2, {}), (0, {"SLICE_BYTES": 1000}), (2, {"SLICE_BYTES": 1, "_MAX_BITMAP_BYTES": 0})]
+    "max_expressions, sizes",
+    [(2, {"MAX_BROADCAST_LABELS": 0}), (0, {"SLICE_BYTES": 1000}), (2, {"SLICE_BYTES": 1, "_MAX_BITMAP_BYTES": 0})],
 )
 def test_expressions_that_are_not_broadcast_count_all_the_same(
     docs, known_labels, broadcast_scores, monkeypatch, max_expressions, sizes
@@ -80,6 +84,56 @@ def test_expressions_that_are_not_broadcast_count_all_the_same(
     assert_rows(scored.drop("text"), broadcast_scores * 2)
 
 
+def pairs_of(text):
+    return list(pairwise(["", *words_of(text, r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), ""]))
+
+
+def plain_models(classes, smoothing=Smoothing()):
+    """For each class of texts, the probability of a word after another, straight from the definition."""
+    discount, sizes = smoothing.discount, [len("".join(texts).encode()) for texts in classes]
+    counts = [Counter(pair for text in texts for pair in pairs_of(text)) for texts in classes]
+    held = [[{*pairs_of(text), *[word for _, word in pairs_of(text)]} for text in texts] for texts in classes]
+    holders, distinctive = [Counter(gram for grams in own for gram in grams) for own in held], set()
+    for gram, total in (holders[0] + holders[1]).items():
+        rates = [own[gram] * sum(sizes) / size for own, size in zip(holders, sizes)]
+        evidence = 2 * sum(own[gram] * math.log(rate / total) for own, rate in zip(holders, rates) if rate)
+        if evidence >= smoothing.min_evidence and max(rates) >= smoothing.min_ratio * min(rates):
+            distinctive.add(gram)
+    shared = Counter(word for own in counts for _, word in own)
+    shared_distinctive = sum(shared[gram] for gram in distinctive)
+
+    def model(own):
+        contexts, totals = Counter(word for _, word in own), Counter(before for before, _ in own.elements())
+        kept = {pair: (count - discount) / totals[pair[0]] for pair, count in own.items() if pair in distinctive}
+        freed = discount * (1 + len(contexts.keys() & distinctive))
+        rest = discount + sum(count for word, count in contexts.items() if word not in distinctive)
+
+        def probability(before, word):
+            if word in distinctive:
+                lowest = max(contexts[word] - discount, 0) + freed * shared[word] / shared_distinctive
+            else:
+                lowest = rest * (shared[word] or 2 * discount) / (shared.total() - shared_distinctive + 2 * discount)
+            left = 1 - sum(share for pair, share in kept.items() if pair[0] == before)
+            return kept.get((before, word), 0) + left * lowest / (contexts.total() + 2 * discount)
+
+        return probability
+
+    return map(model, counts)
+
+
+def test_ratios_equal_kneser_ney_by_definition(broadcast_scores):
+    toxic, ordinary = plain_models([[text_of(n) for n in range(N_LABELLED) if is_toxic(n) == kind] for kind in (1, 0)])
+    ratios = {row.doc_id: row.log_ratio for row in broadcast_scores}
+    for doc_id in range(N_LABELLED - 30, N_LABELLED + 30):
+        expected = [math.log(toxic(*pair) / ordinary(*pair)) for pair in pairs_of(text_of(doc_id))]
+        assert ratios[doc_id] == pytest.approx(np.mean(expected))
+
+
+def test_validation_prefers_settings_that_find_the_insults(docs, known_labels):
+    usual, deaf = (validation_error(docs, known_labels, each, 2) for each in (Smoothing(), Smoothing(min_evidence=1e6)))
+    assert usual < 0.01 < 0.1 < deaf
+
+
 @pytest.mark.parametrize("known, level", [([], 0), ([(0, 0), (1, 0)], 0), ([(0, 1), (1, 1)], 1)])
 def test_labels_of_one_class_or_none_give_its_share(spark, known, level):
     scored = score_toxicity(documents(spark, ["a b", "c d", "e"]), labels(spark, "toxic", known))
