@@ -2,7 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the Parquet folder that also holds ``labels`` and
 ``benchmark``. All but the last return the columns they were given, whatever their names, and an empty table stays
-empty. Null ids and rows that share an id are ordered as :mod:`fevercast.llm` describes.
+empty. Null ids and rows that share an id are ordered as :mod:`fevercast.llm` describes, and every stage works on the
+whole of a text, however long.
 
 As a script: ``spark-submit corpus_pipeline.py <Parquet folder> <new output folder>``.
 """

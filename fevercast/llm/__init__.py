@@ -4,6 +4,7 @@ The operators take and return DataFrames. Unless a module says otherwise, these
 
 - One row comes back for each input row, so an empty table gives an empty table with all result columns.
 - A null text is an empty text.
+- A text of any length is processed whole by one task, in memory that is proportional to its length.
 - Other columns are passed on. One that is named like a result column is replaced by it.
 - A document is an id together with a text. Rows that agree in both are one document and get the same result. Rows
   that only share an id are different documents.

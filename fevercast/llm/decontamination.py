@@ -3,7 +3,7 @@
 Words are the runs of ASCII letters, digits and all other than ASCII characters, with A to Z in lower case. A window is
 a number of consecutive words of an item, or the whole of a shorter item. A document is contaminated if a window occurs
 in it. An item without words matches nothing, rows that share an ``item_id`` are one item, and an item without an id
-contaminates documents but isn't listed.
+contaminates documents but isn't listed. A very long document is searched whole, in a shard that is as much larger.
 
 Each task builds suffix arrays over shards of its own documents, so the corpus is never shuffled. The benchmark is
 broadcast in blocks of a bounded size, with one pass over the corpus for each block.

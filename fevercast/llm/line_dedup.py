@@ -5,7 +5,7 @@ the first in the corpus is left alone: that of the earliest document, and the ea
 others cover are merged into spans and cut out. Windows are judged on the input, not on what is left of it.
 
 Lines are compared without outer white space. Blank lines don't count towards a window, and go only if they lie inside
-a removed one. A text with too few lines for a window is never changed.
+a removed one. A text with too few lines for a window is never changed, and a very long one costs a row per line.
 """
 
 from __future__ import annotations

@@ -9,7 +9,8 @@ combinations and strata. Of the combinations that pass, the one with the fewest
 The guarantee is about good documents that pass the base rules. A stratum with too few labels to pass any test uses the
 cutoffs chosen for the corpus as a whole, whose guarantee is for that whole; if those are lacking too, or borrowing is
 turned off, only the base rules apply. A null stratum is a stratum like any other. Null labels are ignored, copies of a
-text count once, and a text with conflicting labels counts as good.
+text count once, and a text with conflicting labels counts as good. A very long text is measured whole, by sorting its
+windows.
 """
 
 from __future__ import annotations

@@ -48,3 +48,20 @@ def test_a_stage_takes_odd_and_empty_tables(spark, small_dir, name, n_kept):
     kept, nothing = stage(spark, docs, small_dir), stage(spark, docs.limit(0), small_dir)
     assert (len(kept.collect()), nothing.collect()) == (n_kept, [])
     assert kept.dtypes == nothing.dtypes and (name == "tokenization" or kept.dtypes == docs.dtypes)
+
+
+def test_every_stage_sees_the_end_of_texts_of_several_megabytes(spark, tmp_path):
+    long_texts = [" ".join(f"{word}{seed}" for word in prose(seed, 300_000).split()) for seed in range(4)]
+    texts = [
+        long_texts[0] + FOOTER,
+        long_texts[1] + " again" * 310_000,
+        long_texts[2] + FOOTER,
+        edited(long_texts[0], 0, 500),
+        f"{long_texts[3]} {QUESTION}",
+    ]
+    labels(spark, "quality", []).write.parquet(str(tmp_path / "labels.parquet"))
+    local_frame(spark, [(1, QUESTION)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    encode = Tokenizer.from_file(tokenizer_file(WORD_TOKENIZER)).encode
+    expected = [(n, encode(text, add_special_tokens=False).ids) for n, text in [(0, texts[0]), (2, long_texts[2])]]
+    assert_rows(corpus_pipeline.run(spark, str(tmp_path)).select("doc_id", "token_ids"), expected)

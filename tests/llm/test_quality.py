@@ -1,10 +1,13 @@
 """Quality signals, exact binomial bounds, and the cutoffs that they certify. The junk texts are made up."""
 
 import math
+from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from fevercast.llm import quality
 from fevercast.llm.binomial import lower_tail, upper_bound
 from fevercast.llm.quality import RiskPolicy, Rule, drop_low_quality, judge_quality
 from fevercast.operators.frames import local_frame
@@ -89,6 +92,36 @@ def test_without_borrowing_a_thin_stratum_has_only_the_base_rules(labelled):
     assert_rows(kept.groupBy("lang").count(), [("prose", 400), ("code", 252), (None, 10)])
 
 
+@pytest.mark.parametrize("max_broadcast", [0, quality.MAX_BROADCAST_STRATA])
+def test_the_choice_among_all_four_rules_equals_trying_every_combination(spark, monkeypatch, max_broadcast):
+    monkeypatch.setattr(quality, "MAX_BROADCAST_STRATA", max_broadcast)
+    random, sizes = np.random.default_rng(0), {"a": 900, "b": 700, "thin": 60}
+    strata = np.repeat(list(sizes), list(sizes.values()))
+    is_good = random.random(len(strata)) < 0.8
+    spreads = np.where(is_good, 1, 5) * np.where(strata == "b", 1.7, 1)
+    counts = (random.exponential([3, 4, 4, 60], (len(strata), 4)) * spreads[:, None] + [0, 0, 0, 500]).astype(int)
+    ladders = [list(enumerate((math.inf, *rule.candidates))) for rule in quality.RULES]
+    combinations = [tuple(zip(*steps)) for steps in product(*ladders)]
+
+    def best_cutoffs(scope):
+        n_good, error_chance, certified = int(is_good[scope].sum()), 0.05 / len(combinations) / (len(sizes) + 1), []
+        allowed = [rejects for rejects in range(n_good // 20) if binomial_tail(rejects, n_good, 0.05) <= error_chance]
+        for levels, cutoffs in combinations:
+            kept = (counts / 100 <= cutoffs).all(axis=1)
+            if (scope & is_good & ~kept).sum() in allowed:
+                certified.append(((scope & (kept != is_good)).sum(), sum(levels), cutoffs))
+        return min(certified)[-1] if certified else None
+
+    chosen = {name: best_cutoffs(strata == name) or best_cutoffs(strata == strata) for name in sizes}
+    assert chosen["a"] != chosen["b"] and math.inf not in chosen["a"]
+    rows = [(n, n, str(name), 100, 100, False, *own) for n, (name, own) in enumerate(zip(strata, counts.tolist()))]
+    ddl = "rank long, variant long, stratum string, n_words long, n_lines long, base_failed boolean"
+    signals = local_frame(spark, rows, ddl + "".join(f", {rule.numerator} long" for rule in quality.RULES))
+    cutoffs = quality.select_cutoffs(signals, labels(spark, "quality", enumerate(map(int, is_good))))
+    expected = (counts / 100 <= [chosen[name] for name in strata]).all(axis=1)
+    assert_rows(quality.apply_cutoffs(signals, cutoffs).select("rank", "kept"), enumerate(expected.tolist()))
+
+
 def test_policies_are_checked():
     for arguments in ({"max_false_rejection": 0}, {"confidence": 1}, {"rules": [Rule("n_symbols", "n_words", (1, 2))]}):
         with pytest.raises(ValueError):
