@@ -48,17 +48,12 @@ def decoded_text(raw: Column, is_latin1: Column) -> Column:
     return F.coalesce(F.when(~is_latin1, F.try_validate_utf8(raw.cast("string"))), latin1)
 
 
-def _with_dropped_bytes(landed: DataFrame, split_key: list[str]) -> DataFrame:
+def _with_dropped_bytes(lines: DataFrame) -> DataFrame:
     """Put back what Spark's reader drops: a byte-order mark, and the empty line after a final line feed.
 
-    A file's size tells both. Beyond its lines and the line feeds between them, the mark adds 3 and that line feed 1.
+    A file's size tells both. To its lines and the line feeds between them, the mark adds 3 bytes and that line feed 1.
     """
-    file = Window.partitionBy("file_path")
-    splits = landed.groupBy(*split_key, "file_size").agg(
-        F.sum("line_bytes").alias("bytes"), F.max("line_no").alias("last_line")
-    )
-    surplus = (F.col("file_size") + 1 - F.sum("bytes").over(file)).alias("surplus")
-    sized = landed.join(splits.select(*split_key, surplus, F.max("last_line").over(file).alias("last_line")), split_key)
+    sized = lines.withColumn("surplus", F.col("file_size") - F.col("text_bytes") - (F.col("last_line") - 1))
     text = F.concat_ws("", F.when(F.expr("line_no = 1 AND surplus IN (3, 4)"), "\ufeff"), "line_text")
     texts = F.array_compact(F.array(text, F.when(F.expr("line_no = last_line AND surplus IN (1, 4)"), "")))
     lines = sized.select("file_path", "line_no", F.posexplode(texts).alias("added", "line_text"), "received_at")
@@ -91,15 +86,17 @@ def read_lines(
             F.monotonically_increasing_id().alias("scan_no"),
             decoded_text(F.col("value"), is_latin1).alias("line_text"),
             scanned_time(),
-            *([F.col("_metadata.file_size"), (F.octet_length("value") + 1).alias("line_bytes")] if verbatim else []),
+            *([F.col("_metadata.file_size"), F.octet_length("value").alias("line_bytes")] if verbatim else []),
         )
     )
-    split_key = ["file_path", "split_start"]
-    splits = landed.groupBy(*split_key).agg(F.count("*").alias("size"), F.max("scan_no").alias("last_scan_no"))
-    last_line_no = F.sum("size").over(Window.partitionBy("file_path").orderBy("split_start"))
-    shifts = splits.select(*split_key, (last_line_no - F.col("last_scan_no")).alias("shift"))
+    split_key, file = ["file_path", "split_start"], Window.partitionBy("file_path")
+    totals = {"text_bytes": F.sum("line_bytes"), "last_line": F.count("*")} if verbatim else {}
+    subtotals = [total.alias(name) for name, total in totals.items()]
+    splits = landed.groupBy(*split_key).agg(F.count("*").alias("size"), F.max("scan_no").alias("last_no"), *subtotals)
+    shift = (F.sum("size").over(file.orderBy("split_start")) - F.col("last_no")).alias("shift")
+    shifts = splits.select(*split_key, shift, *[F.sum(name).over(file).alias(name) for name in totals])
     lines = landed.join(shifts, split_key).withColumn("line_no", F.col("scan_no") + F.col("shift"))
-    return (_with_dropped_bytes(lines, split_key) if verbatim else lines).select(*LINE_ID, "line_text", "received_at")
+    return (_with_dropped_bytes(lines) if verbatim else lines).select(*LINE_ID, "line_text", "received_at")
 
 
 def delivery_id(spark: SparkSession, delivery: Delivery) -> str:
