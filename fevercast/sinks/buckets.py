@@ -19,7 +19,7 @@ from fevercast.schemas import TableSpec
 BUCKET = "bucket"
 # Small batches still get a bucket per core, as long as each is worth a task.
 MIN_BUCKET_ROWS, MAX_BUCKET_ROWS = 20_000, 4_000_000
-# Dates outside these years share the buckets at either end, which bounds what the driver learns from a sample.
+# Dates outside these years share the buckets at either end, which bounds the months that are collected.
 _FIRST_YEAR, _LAST_YEAR = 1900, 2100
 
 
