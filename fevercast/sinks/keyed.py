@@ -24,13 +24,14 @@ from fevercast.operators.keys import KeyViolation, keys_of, require_unique_key,
 from fevercast.runtime import cached, file_system, staged, unique_id
 from fevercast.schemas import TableSpec
 from fevercast.sinks import lookups
+from fevercast.sinks.key_index import PART, KeyIndex, loads_of
 from fevercast.sinks.warehouse import Warehouse, sql_text
 
 log = logging.getLogger(__name__)
 
 # A part is named <section>-<load>, such as 20230101-05f0c2a9d7b3. The load's first digit is its tier: how often its
 # rows were compacted. Undated rows are in section 0. Neighbouring parts of a load, such as a year's, share a folder.
-_PART, _FOLDER = "part", "folder"
+_FOLDER = "folder"
 _LABEL = "label-"
 _BUCKETS_PER_FOLDER = 8
 PARTS_PER_TIER = 4
@@ -77,7 +78,9 @@ class KeyedTable:
         self._folder = warehouse.location(name)
         self._condense = condense
         self._key_tells_section = bool(spec.bucket_columns) or spec.date_column in spec.key
-        layout = f"key ({', '.join(spec.key)})"
+        is_scattered = spec.key and spec.date_column and not self._key_tells_section
+        self._index = KeyIndex(spec, self._folder) if is_scattered else None
+        layout = f"{'indexed key' if self._index else 'key'} ({', '.join(spec.key)})"
         if spec.date_column:
             layout += f" by {spec.grain} of {spec.date_column}"
         if spec.bucket_columns:
@@ -88,7 +91,7 @@ class KeyedTable:
             if dict(self._spark.sql(f"SHOW TBLPROPERTIES {self.name}").collect()).get("layout") != layout:
                 raise ValueError(f"{self.name} exists, but not as a keyed table with the layout '{layout}'")
             return
-        places = {_PART: ("string", "Section and load of the row"), _FOLDER: ("string", "Folder of that part")}
+        places = {PART: ("string", "Section and load of the row"), _FOLDER: ("string", "Folder of that part")}
         if spec.bucket_columns:
             places[lookups.KEY_HASH] = ("bigint", "Hash by which the row is looked up")
         warehouse.create(f"{name}_parts", spec.with_columns(spec.comment, **places), self._folder, _FOLDER)
@@ -139,7 +142,7 @@ class KeyedTable:
         if not current:
             return self._commit(batch, current, arranged=arranged)
         with cached(batch):
-            stored = self.read_around(batch) if self._key_tells_section else self.read(current)
+            stored = self.read_around(batch) if self._key_tells_section else self._keys_around(batch, current)
             # Narrowing the table to the batch's keys first lets a small batch be checked without shuffling the table.
             clashes = staged(with_keys_of(stored.select(*self.spec.key), batch, self.spec.key))
             if (skipped := clashes.count()) and on_conflict == "error":
@@ -169,7 +172,7 @@ class KeyedTable:
 
         If there are none the batch is added as it is. A merge that isn't idempotent, such as adding counts, should have
         a ``label``: repeating the latest merge under the same label does nothing. Where a key doesn't tell its section,
-        all are searched for it. Changes that are scattered over many sections are better kept in :mod:`.versioned`.
+        the table's index does. Changes that are scattered over many sections are better kept in :mod:`.versioned`.
         """
         if label and label == self.label():
             return Load()
@@ -192,7 +195,8 @@ class KeyedTable:
         if old:
             dropped = ", ".join(f"PARTITION ({_FOLDER} = {sql_text(folder)})" for folder in old)
             self._spark.sql(f"ALTER TABLE {self.name}_parts DROP {dropped}")
-        return [self._path_of(folder) for folder in old]
+        unindexed = sorted(loads_of(old) - loads_of(self.parts())) if self._index else ()
+        return [self._path_of(folder) for folder in old] + [self._index.path_of(load_id) for load_id in unindexed]
 
     @property
     def _sections_per_folder(self) -> int:
@@ -219,20 +223,26 @@ class KeyedTable:
         sections = rows.select(self._section()).distinct().collect() if parts else ()
         return _in_sections(parts, [section for (section,) in sections])
 
+    def _keys_around(self, batch: DataFrame, parts: set[str]) -> DataFrame:
+        """Keys of some parts, each with its part. An index leaves out most of those that aren't in the batch."""
+        if self._index:
+            return self._index.around(batch, parts)
+        return self._spark.sql(self._view_of(parts, columns=[PART, *self.spec.key]))
+
     def _holding(self, batch: DataFrame, parts: set[str]) -> set[str]:
         """Those of some parts in which a key of the batch is stored."""
-        stored = self._spark.sql(self._view_of(parts, columns=[_PART, *self.spec.key]))
-        return {part for (part,) in with_keys_of(stored, batch, self.spec.key).select(_PART).distinct().collect()}
+        stored = self._keys_around(batch, parts)
+        return {part for (part,) in with_keys_of(stored, batch, self.spec.key).select(PART).distinct().collect()}
 
     def _view_of(self, parts: Collection[str], label: str | None = None, columns: Collection[str] = ()) -> str:
         """The query for some parts. A label is listed like a part that doesn't exist, which puts it on record."""
-        lists = {_FOLDER: self._folders(parts), _PART: [*parts, f"{_LABEL}{label}"] if label else parts}
+        lists = {_FOLDER: self._folders(parts), PART: [*parts, f"{_LABEL}{label}"] if label else parts}
         tests = [f"{name} IN ({','.join(map(sql_text, sorted(values))) or 'NULL'})" for name, values in lists.items()]
         return f"SELECT {', '.join(columns or self.spec.columns)} FROM {self.name}_parts WHERE {' AND '.join(tests)}"
 
     def _listed(self) -> list[str]:
         details = {row[0]: row[1] for row in self._spark.sql(f"DESCRIBE EXTENDED {self.name}").collect()}
-        return re.findall(r"'([\w-]+)'", details["View Text"].rpartition(f" {_PART} IN ")[2])
+        return re.findall(r"'([\w-]+)'", details["View Text"].rpartition(f" {PART} IN ")[2])
 
     def _commit(
         self, rows: DataFrame, kept: set[str], label: str | None = None, tier: int = 0, arranged: bool = False
@@ -252,7 +262,7 @@ class KeyedTable:
             .observe(written, F.count("*").alias("rows"), F.collect_set("section").alias("sections"))
             .withColumn("range", F.floor(F.col("section") / self._sections_per_folder))
             .sortWithinPartitions("range", *order)
-            .select(*rows.columns, F.concat("section", F.lit(f"-{load_id}")).alias(_PART), "range")
+            .select(*rows.columns, F.concat("section", F.lit(f"-{load_id}")).alias(PART), "range")
             .write.options(**options)
             .partitionBy("range")
             .parquet(f"{self._folder}/{load_id}")
@@ -261,6 +271,8 @@ class KeyedTable:
         if paths := {folder: sql_text(self._path_of(folder)) for folder in self._folders(load.parts)}:
             added = [f"PARTITION ({_FOLDER}='{folder}') LOCATION {path}" for folder, path in paths.items()]
             self._spark.sql(f"ALTER TABLE {self.name}_parts ADD {' '.join(added)}")
+            if self._index:
+                self._index.add(load_id, self._spark.sql(self._view_of(load.parts, columns=[PART, *self.spec.key])))
         self._spark.sql(f"ALTER VIEW {self.name} AS {self._view_of(kept | load.parts, label or self.label())}")
         log.info("Wrote %d rows to %s", load.rows, self.name)
         self._compact(kept | load.parts, tier)
@@ -273,7 +285,7 @@ class KeyedTable:
         that dwarfs the others, such as a table's whole history, waits for loads of its own size.
         """
         folded = _crowded({part for part in parts if part.rpartition("-")[2][0] == str(tier)})
-        sizes = {load_id: self._bytes_of(load_id) for load_id in {part.rpartition("-")[2] for part in folded}}
+        sizes = {load_id: self._bytes_of(load_id) for load_id in loads_of(folded)}
         limit = max(SMALL_LOAD_BYTES, sum(sizes.values()) * PARTS_PER_TIER / (PARTS_PER_TIER + 1))
         if folded := _crowded({part for part in folded if sizes[part.rpartition("-")[2]] <= limit}):
             self._commit(self._condense(self.read(folded)), parts - folded, tier=min(tier + 1, 9))

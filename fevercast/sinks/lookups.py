@@ -35,8 +35,8 @@ _VALUES_PER_LIST = 10
 
 
 def key_hash(spec: TableSpec) -> Column:
-    """A hash of a table's bucket columns that is never negative."""
-    typed = [F.col(name).cast(spec.columns[name][0]) for name in spec.bucket_columns]
+    """A hash of a table's bucket columns, or else of its key, that is never negative."""
+    typed = [F.col(name).cast(spec.columns[name][0]) for name in spec.bucket_columns or spec.key]
     return F.shiftrightunsigned(F.xxhash64(*typed), 1)
 
 

@@ -10,8 +10,10 @@ import pytest
 
 from fevercast import schemas
 from fevercast.operators.frames import conform_columns, local_frame
+from fevercast.operators.keys import KeyViolation
 from fevercast.plans import case_loads, training
 from fevercast.sinks import keyed, lookups
+from fevercast.sinks.key_index import KeyIndex
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.versioned import VersionedTable
 from fevercast.sources.stored import ParquetFolder, column_types
@@ -88,6 +90,56 @@ def test_500_corrections_cost_about_the_same_when_the_history_is_ten_times_large
     assert costs[1] < 1.25 * costs[0] < 5 * 500 * lookups.PAGE_ROWS
 
 
+def cases(numbers):
+    """A case for each number, with onsets spread over nine years."""
+    onset = "date_add(DATE '2016-01-01', int(id % 3200)) AS onset_date"
+    return numbers.selectExpr("concat('C', id) AS case_id", onset)
+
+
+def test_500_cases_are_checked_at_about_the_same_cost_when_the_line_list_is_ten_times_larger(spark, warehouse):
+    costs = []
+    for size in (100_000, 1_000_000):
+        stored = KeyedTable(warehouse, f"cases_{size}", schemas.CASES)
+        stored.insert_new(cases(spark.range(size)))
+        with finished_tasks(spark) as tasks:
+            load = stored.insert_new(cases(spark.range(0, 99_750, 399).union(spark.range(size, size + 250))))
+        costs.append(total(tasks, "read"))
+        assert (load.rows, load.skipped, stored.read().count()) == (250, 250, size + 250)
+    assert costs[1] < 1.25 * costs[0] < 2 * 500 * lookups.PAGE_ROWS
+
+
+@pytest.mark.parametrize("max_pushed", [0, lookups.MAX_PUSHED_KEYS])
+def test_the_index_follows_a_case_into_another_month_and_through_compaction(spark, warehouse, monkeypatch, max_pushed):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", max_pushed)
+    monkeypatch.setattr(keyed, "PARTS_PER_TIER", 2)
+    stored, ddl = KeyedTable(warehouse, "cases", schemas.CASES), "case_id string, onset_date date"
+    stored.insert_new(local_frame(spark, [("a", DAYS[0]), ("b", DAYS[40]), (None, None)], ddl))
+    for day in (DAYS[41], None):
+        stored.upsert(local_frame(spark, [("a", day)], ddl))
+    load = stored.insert_new(local_frame(spark, [(name, DAYS[99]) for name in ("a", "b", "c", None)], ddl))
+    assert (load.rows, load.skipped) == (1, 3)
+    expected = [("a", None), ("b", DAYS[40]), ("c", DAYS[99]), (None, None)]
+    assert_rows(stored.read().select("case_id", "onset_date"), expected)
+    retired = {path.rpartition("keys-")[2] for path in stored.retire_old_parts() if "/keys-" in path}
+    assert len(retired) == 3 and not retired & keyed.loads_of(stored.parts())
+
+
+def test_keys_that_a_stopped_load_has_indexed_do_not_count_as_stored(spark, warehouse, monkeypatch):
+    stored, index = KeyedTable(warehouse, "cases", schemas.CASES), KeyIndex.add
+
+    def index_and_stop(*arguments):
+        index(*arguments)
+        raise Stop
+
+    stored.insert_new(cases(spark.range(3)))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(KeyIndex, "add", index_and_stop)
+        stored.insert_new(cases(spark.range(5)))
+    assert stored.insert_new(cases(spark.range(3, 5)), on_conflict="error").rows == 2
+    with pytest.raises(KeyViolation):
+        stored.insert_new(cases(spark.range(4, 6)), on_conflict="error")
+
+
 def test_bloom_filters_spare_new_keys_even_their_pages(spark, warehouse):
     stored = KeyedTable(warehouse, "counts", BY_NAME)
     stored.append(spark.range(200_000).toDF("name"))
