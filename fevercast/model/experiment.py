@@ -102,10 +102,10 @@ class Experiment:
         """Whether the counts are negative binomial rather than Poisson."""
         return ZERO_INFLATED.get(self.family, self.family) == NEGATIVE_BINOMIAL
 
-    def require_standard_model(self, job: str) -> None:
-        """Refuse a likelihood or term model that only the full fit per series knows."""
-        if self.family != NEGATIVE_BINOMIAL or any(term.model not in (SMOOTH, INDEPENDENT) for term in self.terms):
-            raise ValueError(f"{job} takes only {NEGATIVE_BINOMIAL} counts, with {SMOOTH} and {INDEPENDENT} terms")
+    def refuse_false_zeros(self, job: str) -> None:
+        """Refuse a zero-inflated likelihood, which only the full fit per series knows."""
+        if self.zero_inflated:
+            raise ValueError(f"{job} takes only {NEGATIVE_BINOMIAL} and {POISSON} counts")
 
     @property
     def period(self) -> Period:

@@ -6,7 +6,7 @@ Spark groups the rows of ``model_rows`` by series, and each group, which the cal
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import astuple, dataclass
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +15,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from fevercast.model.experiment import AUTOREGRESSIVE, INDEPENDENT, Experiment, Term
-from fevercast.model.solver import Design, Posterior, Prior, curvature_penalty, fit_posterior, posterior_mode
+from fevercast.model.banded import tridiagonal
+from fevercast.model.experiment import AUTOREGRESSIVE, INDEPENDENT, WALK, Experiment, Term
+from fevercast.model.solver import (
+    Design,
+    Posterior,
+    Prior,
+    autoregression,
+    curvature_penalty,
+    fit_posterior,
+    posterior_mode,
+    step_penalty,
+)
 
 CONVERGED, NOT_CONVERGED, TOO_SHORT = "converged", "not converged", "too short"
 INTERCEPT = "intercept"
@@ -193,32 +203,46 @@ def fit_models(rows: DataFrame, experiment: Experiment, with_weeks: bool = False
 
 @dataclass(frozen=True)
 class Penalties:
-    """A fixed negative-binomial size, and the weights of squared effects and of squared second differences."""
+    """A fixed negative-binomial size, and the weights of squared effects and of their second and first differences.
+
+    An autoregression has the variance of ``independent`` effects, and the correlation ``rho`` between neighbours.
+    """
 
     size: float = 10.0
     intercept: float = 1.0
     independent: float = 25.0
     smooth: float = 1.0
     curvature: float = 100.0
+    step: float = 100.0
+    rho: float = 0.8
 
     def __post_init__(self) -> None:
-        if min(astuple(self)) <= 0:
+        if min(self.size, self.intercept, self.independent, self.smooth, self.curvature, self.step) <= 0:
             raise ValueError("The size and all penalty weights must be positive")
+        if not -1 < self.rho < 1:
+            raise ValueError("The correlation must lie between -1 and 1")
+
+    def precision(self, term: Term, levels: np.ndarray) -> np.ndarray:
+        """The matrix whose quadratic form is the penalty on a term's effects."""
+        if term.model == INDEPENDENT or not len(levels):
+            return self.independent * np.eye(len(levels))
+        if term.model == AUTOREGRESSIVE:
+            return self.independent * tridiagonal(*autoregression(levels, self.rho)[:2])
+        weight, penalty = (self.step, step_penalty) if term.model == WALK else (self.curvature, curvature_penalty)
+        return self.smooth * np.eye(len(levels)) + weight * penalty(levels, term.cyclic)
 
 
 def fit_with_penalties(rows: DataFrame, experiment: Experiment, penalties: Penalties) -> DataFrame:
     """Each week's expected count as ``mean``, and its series' ``status``, from a fit in which nothing is tuned."""
-    experiment.require_standard_model("A fit with fixed penalties")
+    experiment.refuse_false_zeros("A fit with fixed penalties")
+    size = penalties.size if experiment.overdispersed else np.inf
 
     def predict(table: pa.Table) -> dict:
         series = _Series(table, experiment, fill_levels=True)
         precision = np.eye(series.design.width) * penalties.intercept
         for term, levels, first in zip(experiment.terms, series.levels, series.first_slots):
-            block = np.eye(len(levels)) * (penalties.independent if term.model == INDEPENDENT else penalties.smooth)
-            if term.model != INDEPENDENT:
-                block += penalties.curvature * curvature_penalty(levels, term.cyclic)
-            precision[first : first + len(levels), first : first + len(levels)] = block
-        effects, _, converged = posterior_mode(*series.fitted, penalties.size, precision)
+            precision[first : first + len(levels), first : first + len(levels)] = penalties.precision(term, levels)
+        effects, _, converged = posterior_mode(*series.fitted, size, precision)
         mean = np.exp(series.offsets + series.design.predict(effects))
         return {"status": CONVERGED if converged else NOT_CONVERGED, "fitted_rows": series.fitted_rows, "mean": mean}
 

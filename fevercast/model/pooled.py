@@ -93,7 +93,7 @@ class _Solved:
         coupling = coupling.reshape(-1, side)[:, :-1]
         curvature = design.gram(likelihood.weight) - coupling.T @ (coupling / self.curvatures[:, None])
         freedom = (1 - self.state.level_sd**-2 / self.curvatures).sum()
-        size_slopes = likelihood.size_slopes(1 / self.curvatures[self.owner])
+        size_slopes = likelihood.size_slopes(1 / self.curvatures[self.owner]) if self.state.size < math.inf else (0, 0)
         gradient = design.totals(likelihood.slope)
         return np.r_[size_slopes, freedom, self.levels @ self.levels, gradient, curvature.ravel()]
 
@@ -147,11 +147,13 @@ def fit_pooled(training: DataFrame, experiment: Experiment) -> PooledModel:
     weeks = F.collect_list(F.struct(count, offset(experiment), F.lit(0), *slots)).alias("weeks")
     series = staged(by_series(training, keys).groupBy(*keys).agg(weeks))
 
-    state = _State(np.r_[math.log(rate or 1), np.zeros(prior.width - 1)], solver.START_SIZE, level_sd=1.0)
+    size = solver.START_SIZE if experiment.overdispersed else math.inf
+    state = _State(np.r_[math.log(rate or 1), np.zeros(prior.width - 1)], size, level_sd=1.0)
     converged = False
     for _ in range(MAX_PASSES if rate else 0):
         before, state = state, _improved(state, _summed_over_series(series, state), prior, experiment.sd_rate)
-        changes = np.r_[state.effects - before.effects, np.log(np.divide(state[1:], before[1:]))]
+        factors = [state.level_sd / before.level_sd, state.size / before.size if experiment.overdispersed else 1]
+        changes = np.r_[state.effects - before.effects, np.log(factors)]
         if converged := bool(np.abs(changes).max() < _TOLERANCE):
             break
     if not converged:

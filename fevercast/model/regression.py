@@ -1,4 +1,4 @@
-"""One negative-binomial regression over any number of rows. Each Newton step is a single Spark aggregation."""
+"""One count regression over any number of rows. Each Newton step is a single Spark aggregation."""
 
 from __future__ import annotations
 
@@ -46,7 +46,7 @@ def _sums(rows: DataFrame, width: int, log_mean: str, slope: str, weight: str) -
         .selectExpr(
             "count(*)",
             "sum(count)",
-            "sum(count * log_mean - (count + size) * ln(size + mean))",
+            "sum(count * log_mean - if(size = double('inf'), mean, (count + size) * ln(size + mean)))",
             *[f"sum(slope * x{i})" for i in range(width)],
             *[f"sum(weight * x{i} * x{j})" for i, j in zip(*lower)],
         )
@@ -69,11 +69,14 @@ def _inverse(information: np.ndarray) -> np.ndarray | None:
 def fit_regression(
     rows: DataFrame, count: Column, offset: Column, predictors: Mapping[str, Column], size: float
 ) -> Regression:
-    """Maximise the likelihood at a fixed ``size``. Standard errors come from the expected information."""
+    """Maximise the likelihood at a fixed ``size``, which is infinite for Poisson counts.
+
+    Standard errors come from the expected information.
+    """
     names, width = list(predictors), len(predictors)
     columns = {"count": count, "offset": offset} | {f"x{i}": value for i, value in enumerate(predictors.values())}
-    slope, expected_weight = "size * (count - mean) / (size + mean)", "size * mean / (size + mean)"
-    observed_weight = f"{expected_weight} * (size + count) / (size + mean)"
+    slope, expected_weight = "(count - mean) / (1 + mean / size)", "mean / (1 + mean / size)"
+    observed_weight = f"{expected_weight} * (1 + count / size) / (1 + mean / size)"
 
     with cached(rows.select(*[value.cast("double").alias(name) for name, value in columns.items()])) as narrow:
         data = narrow.withColumn("size", F.lit(float(size)))

@@ -176,7 +176,7 @@ def forecast_pooled(warehouse: Warehouse, experiment: ExperimentSource, tables:
     dataset, keys = (tables or warehouse).read(experiment.dataset), experiment.series_keys
     if not keys:
         raise ValueError("Pooling needs series keys; a single series has nothing to share")
-    experiment.require_standard_model("A pooled fit")
+    experiment.refuse_false_zeros("A pooled fit")
     model = fit_pooled(_training_weeks(dataset, experiment), experiment)
     stored = PooledModel(
         _store(warehouse, experiment, "pooled_curves", model.curves, "Effects that all series share"),
@@ -196,7 +196,8 @@ def regress_pooled(
     The fit sees all weeks before the test period. ``<experiment>_coefficients`` also says whether it converged.
     """
     experiment = with_all_history(load_experiment(experiment))
-    experiment.require_standard_model("A pooled regression")
+    experiment.refuse_false_zeros("A pooled regression")
+    size = size if experiment.overdispersed else math.inf
     features = [term.name for term in experiment.features]
     angle = 2 * math.pi * F.col("eweek") / WEEKS_IN_CYCLE
     predictors = {INTERCEPT: F.lit(1), **{name: F.col(name) for name in features}}
@@ -210,7 +211,7 @@ def regress_pooled(
         [(name, fit.coefficients[name], fit.std_errors[name], fit.fitted_rows, fit.converged) for name in predictors],
         "term string, coefficient double, std_error double, fitted_rows bigint, converged boolean",
     )
-    return _store(warehouse, experiment, "coefficients", coefficients, "Negative-binomial regression over all series")
+    return _store(warehouse, experiment, "coefficients", coefficients, "Count regression over all series")
 
 
 def run_experiment(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,7 @@ from fevercast.model import banded, solver
 from fevercast.model.design import model_rows
 from fevercast.model.diagnostics import information_criteria, with_predictive_ordinate
 from fevercast.model.experiment import Term
-from fevercast.model.fitting import fit_models
+from fevercast.model.fitting import Penalties, fit_models
 from fevercast.model.scoring import score
 from fevercast.plans import forecasts, likelihoods, outlooks
 from tests.support import assert_rows, log_probability, settings
@@ -107,11 +107,37 @@ def test_a_binned_feature_may_take_any_term_model(spark, model):
     assert in_order(score(dataset, models, experiment)).log_mean.to_numpy() == pytest.approx(fit.log_mean.to_numpy())
 
 
+def test_fixed_penalties_of_a_walk_and_an_autoregression_equal_their_definitions():
+    levels, values, penalties = np.arange(1.0, 6), np.array([0.3, -1, 2, 0.5, 4]), Penalties(step=7, rho=0.5)
+    walk, chain = (penalties.precision(Term("heat", model), levels) for model in ("rw1", "ar1"))
+    assert values @ walk @ values == pytest.approx(values @ values + 7 * (np.diff(values) ** 2).sum())
+    assert np.linalg.inv(chain) == pytest.approx(0.5 ** np.abs(np.subtract.outer(levels, levels)) / 25)
+
+
+@pytest.mark.parametrize("job", [forecasts.refit_quickly, forecasts.forecast_pooled])
+def test_pooled_and_quick_fits_take_poisson_counts_and_any_term_model(spark, warehouse, job):
+    terms = {"features": (Term("heat", "ar1", bins=20),), "random_effects": (Term("eweek", "rw1", cyclic=True),)}
+    series = [with_poisson_counts(simulate(f"area {number}", rate=10.0 * number)) for number in range(1, 7)]
+    warehouse.publish(frame(spark, *series), "simulated", "Simulated")
+    rows = in_order(job(warehouse, replace(POISSON, **terms))).merge(pd.concat(series)).query("iso_year == 2022")
+    assert len(rows) == 6 * 52 and np.abs(np.log(rows["mean"] / rows.truth)).median() < 0.05
+
+
+def test_a_pooled_poisson_regression_solves_its_score_equations(spark, warehouse):
+    series = simulate("a").query("iso_year < 2022")
+    warehouse.publish(frame(spark, series), "simulated", "Simulated")
+    found = dict(forecasts.regress_pooled(warehouse, POISSON).select("term", "coefficient").collect())
+    angle = 2 * np.pi * series.eweek / 53
+    design = pd.DataFrame({"intercept": 1.0, "heat": series.heat, "week_sin": np.sin(angle), "week_cos": np.cos(angle)})
+    residuals = series.cases.astype(float) - 2 * np.exp(design @ pd.Series(found))
+    assert (design.T @ residuals).abs().max() < 1e-5
+
+
 @pytest.mark.parametrize("job", [forecasts.refit_quickly, forecasts.forecast_pooled, forecasts.regress_pooled])
-def test_jobs_with_a_fixed_likelihood_refuse_another(spark, warehouse, job):
+def test_pooled_and_quick_fits_refuse_false_zeros(spark, warehouse, job):
     warehouse.publish(frame(spark, simulate("a")), "simulated", "Simulated")
     with pytest.raises(ValueError, match="only nbinomial"):
-        job(warehouse, POISSON)
+        job(warehouse, replace(EXPERIMENT, family="zeroinflatedpoisson1"))
 
 
 def trained(warehouse, *series):
