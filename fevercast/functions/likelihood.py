@@ -32,6 +32,13 @@ def log_kernel(count: Column, log_mean: Column, size: Column) -> Column:
     return count * log_mean - F.when(size == math.inf, mean).otherwise((count + size) * F.ln(size + mean))
 
 
+def inflated(log_probability: Column, count: Column, zero_share: Column) -> Column:
+    """The log-probability of a reported count, from that of a true one, if a share of all counts are false zeros."""
+    may_be_false = (count == 0) & (zero_share > 0)
+    either_way = F.ln(zero_share + (1 - zero_share) * F.exp(log_probability))
+    return F.when(may_be_false, either_way).otherwise(log_probability + F.log1p(-zero_share))
+
+
 def false_zero_probability(count: Column, log_mean: Column, size: Column, zero_share: Column) -> Column:
     """The probability that a count is a false zero, if that share of all counts are. It is 0 for a positive count."""
     mean = F.exp(log_mean)

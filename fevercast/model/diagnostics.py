@@ -1,7 +1,8 @@
 """Judging fits from their scored rows: information criteria, leave-one-out scores and forecast errors.
 
 A week's log expectation has a Gaussian posterior, so every average over it is a short Gauss-Hermite sum of column
-expressions. There are no random draws, and a rerun gives the same values.
+expressions. There are no random draws, and a rerun gives the same values. Rows with a ``zero_share`` are judged by the
+likelihood of their reported count, so fits with and without false zeros can be compared.
 """
 
 from __future__ import annotations
@@ -14,23 +15,31 @@ from numpy.polynomial.hermite_e import hermegauss
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fevercast.functions.likelihood import log_kernel, log_normalizer
+from fevercast.functions.likelihood import false_zero_probability, inflated, log_kernel, log_normalizer
+from fevercast.model.predictive import chance_of_at_most, zero_share_of
+from fevercast.operators.frames import with_computed
 
 _NODES, _WEIGHTS = (values.tolist() for values in hermegauss(9))
-_AT_NODES = [f"kernel_{place}" for place in range(len(_NODES))]
+_AT_NODES = [f"at_node_{place}" for place in range(len(_NODES))]
 # A week that alone decides its own effect leaves next to nothing to predict it from.
 _MAX_LEVERAGE = 0.99
 
 
-def _at_nodes(scored: DataFrame) -> DataFrame:
-    """The fitted rows, with their log-likelihood's ``normalizer`` and its kernel at each quadrature node."""
-    count, size = F.col("fitted_count"), F.col("nb_size")
-    kernels = {
-        name: log_kernel(count, F.col("log_mean") + node * F.col("log_sd"), size)
-        for name, node in zip(_AT_NODES, _NODES)
-    }
-    fitted = scored.dropna(subset=["fitted_count", "nb_size"]).withColumn("log_sd", F.sqrt("log_variance"))
-    return fitted.withColumns({"normalizer": log_normalizer(count, size), **kernels})
+def _fitted_weeks(scored: DataFrame) -> DataFrame:
+    return scored.dropna(subset=["fitted_count", "nb_size"]).withColumn("log_sd", F.sqrt("log_variance"))
+
+
+def _at_nodes(weeks: DataFrame) -> DataFrame:
+    """Add the log-likelihood at each quadrature node, and ``at_mean``, that at the expectation's posterior mean."""
+    count, size, centre = F.col("fitted_count"), F.col("nb_size"), F.col("log_mean")
+    points = {name: centre + node * F.col("log_sd") for name, node in zip(_AT_NODES, _NODES)}
+    points["at_mean"] = centre + F.col("log_variance") / 2
+    if_true = weeks.withColumn("normalizer", log_normalizer(count, size)).withColumns(
+        {name: F.col("normalizer") + log_kernel(count, point, size) for name, point in points.items()}
+    )
+    if "zero_share" not in weeks.columns:
+        return if_true
+    return with_computed(if_true, **{name: inflated(F.col(name), count, zero_share_of(weeks)) for name in points})
 
 
 def _posterior_mean(value_at: Callable[[Column, float], Column]) -> Column:
@@ -40,14 +49,13 @@ def _posterior_mean(value_at: Callable[[Column, float], Column]) -> Column:
 
 def information_criteria(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per fitted series, its size, the deviance at the posterior mean, the effective parameters, DIC and WAIC."""
-    weeks = _at_nodes(scored).withColumns(
-        {"average": _posterior_mean(lambda kernel, _: kernel), "peak": F.greatest(*_AT_NODES)}
+    weeks = _at_nodes(_fitted_weeks(scored)).withColumns(
+        {"average": _posterior_mean(lambda value, _: value), "peak": F.greatest(*_AT_NODES)}
     )
-    normalizer, average, peak = F.col("normalizer"), F.col("average"), F.col("peak")
-    at_mean = log_kernel(F.col("fitted_count"), F.col("log_mean") + F.col("log_variance") / 2, F.col("nb_size"))
-    log_predictive = normalizer + peak + F.ln(_posterior_mean(lambda kernel, _: F.exp(kernel - peak)))
-    variance = _posterior_mean(lambda kernel, _: (kernel - average) * (kernel - average))
-    deviance, effective = -2 * F.sum(normalizer + at_mean), 2 * F.sum(at_mean - average)
+    at_mean, average, peak = F.col("at_mean"), F.col("average"), F.col("peak")
+    log_predictive = peak + F.ln(_posterior_mean(lambda value, _: F.exp(value - peak)))
+    variance = _posterior_mean(lambda value, _: (value - average) * (value - average))
+    deviance, effective = -2 * F.sum(at_mean), 2 * F.sum(at_mean - average)
     return weeks.groupBy(*keys, "fitted_rows", "nb_size").agg(
         deviance.alias("deviance"),
         effective.alias("effective_parameters"),
@@ -56,26 +64,69 @@ def information_criteria(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
-def with_predictive_ordinate(scored: DataFrame) -> DataFrame:
-    """The fitted rows with ``cpo``, the probability of their count under a fit to the series' other weeks.
+def _with_influence(weeks: DataFrame) -> DataFrame:
+    """Add the slope and curvature of a week's log-likelihood as ``pull`` and ``leverage``, in posterior deviations.
 
-    A week enters the Gaussian posterior through the slope and curvature of its log-likelihood. Dividing that factor
-    out gives the posterior without the week, so nothing is refitted.
+    A week enters the Gaussian posterior through these two. Dividing that factor out gives the posterior without the
+    week, so nothing is refitted.
     """
-    count, size, variance, sd = map(F.col, ("fitted_count", "nb_size", "log_variance", "log_sd"))
-    mean = F.exp("log_mean")
+    count, size, log_mean, variance = map(F.col, ("fitted_count", "nb_size", "log_mean", "log_variance"))
+    mean = F.exp(log_mean)
     share = mean / (size + mean)
-    curvature = (1 + count / size) * mean * (1 - share) ** 2
-    slope = (count - mean) * (1 - share) + curvature * (2 * share - 1) * variance / 2
-    weeks = _at_nodes(scored).withColumns(
-        {"pull": slope * sd, "leverage": F.least(curvature * variance, F.lit(_MAX_LEVERAGE))}
+    weeks = with_computed(
+        weeks,
+        slope=(count - mean) * (1 - share),
+        curvature=(1 + count / size) * mean * (1 - share) ** 2,
+        doubt=F.coalesce(false_zero_probability(count, log_mean, size, zero_share_of(weeks)), F.lit(0.0)),
     )
+    slope, curvature, doubt = map(F.col, ("slope", "curvature", "doubt"))
+    pull = (1 - doubt) * (slope + curvature * (2 * share - 1) * variance / 2) * F.col("log_sd")
+    information = (1 - doubt) * F.greatest(curvature - doubt * slope * slope, F.lit(0.0))
+    return weeks.withColumns({"pull": pull, "leverage": F.least(information * variance, F.lit(_MAX_LEVERAGE))})
+
+
+def with_predictive_ordinate(scored: DataFrame) -> DataFrame:
+    """The fitted rows with ``cpo``, the probability of their count under a fit to the series' other weeks."""
     pull, leverage = F.col("pull"), F.col("leverage")
-    weeks = weeks.withColumn("base", F.col("normalizer") + (F.log1p(-leverage) - pull * pull / (1 - leverage)) / 2)
-    cpo = _posterior_mean(lambda kernel, node: F.exp(F.col("base") + kernel - pull * node + leverage * node**2 / 2))
+    weeks = _at_nodes(_with_influence(_fitted_weeks(scored)))
+    weeks = weeks.withColumn("base", (F.log1p(-leverage) - pull * pull / (1 - leverage)) / 2)
+    cpo = _posterior_mean(lambda value, node: F.exp(F.col("base") + value - pull * node + leverage * node**2 / 2))
     return weeks.select(*scored.columns, F.least(cpo, F.lit(1.0)).alias("cpo"))
 
 
+def with_probability_transform(scored: DataFrame) -> DataFrame:
+    """The fitted rows with ``pit``, the chance of at most their count under a fit to the series' other weeks.
+
+    ``pit_below`` is the chance of a lower count. A count is unusually low if the first is near 0, and unusually high
+    if the second is near 1.
+    """
+    rest, count = 1 - F.col("leverage"), F.col("fitted_count")
+    without_week = F.col("log_mean") - F.col("pull") * F.col("log_sd") / rest, F.col("log_variance") / rest
+    chances = [
+        chance_of_at_most(limit, *without_week, F.col("nb_size"), zero_share_of(scored)).alias(name)
+        for name, limit in {"pit_below": count - 1, "pit": count}.items()
+    ]
+    return _with_influence(_fitted_weeks(scored)).select(*scored.columns, *chances)
+
+
+def transform_histogram(weeks: DataFrame, keys: Sequence[str], bins: int) -> DataFrame:
+    """Per series and ``bin_no``, the ``share`` of its weeks, each spread evenly from its ``pit_below`` to its ``pit``.
+
+    Spreading them makes the histogram of a calibrated model flat even for small counts (Czado, Gneiting and Held 2009).
+    """
+    if bins < 1:
+        raise ValueError("A histogram needs at least one bin")
+    low, high, number = F.col("pit_below"), F.col("pit"), F.col("bin_no")
+
+    def share_up_to(edge: Column) -> Column:
+        outside = F.when(edge == 0, 0.0).when(edge >= high, 1.0).when(edge <= low, 0.0)
+        return outside.otherwise((edge - low) / (high - low))
+
+    share = F.avg(share_up_to(number / bins) - share_up_to((number - 1) / bins))
+    per_bin = weeks.withColumn("bin_no", F.explode(F.sequence(F.lit(1), F.lit(bins)))).groupBy(*keys, "bin_no")
+    return per_bin.agg(F.count("*").alias("fitted_rows"), share.alias("share"))
+
+
 def with_baseline(scored: DataFrame, keys: Sequence[str], exposure: str) -> DataFrame:
     """Add ``baseline``, the forecast to beat: the exposure times the series' overall rate in its fitted weeks."""
     series = Window.partitionBy(*keys)

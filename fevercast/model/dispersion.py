@@ -11,10 +11,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fevercast.model.predictive import zero_share_of
 from fevercast.model.solver import polygamma
 
 SIZE_RANGE = (0.01, 1000.0)
 _LARGEST_COUNT = 1e15
+# Stands in for the infinite size of Poisson counts. It widens their scatter by a thousandth of the mean at most.
+_POISSON_SIZE = 1e6
 _LEGENDRE = np.polynomial.legendre.leggauss(8)
 _NODES, _WEIGHTS = (_LEGENDRE[0] + 1) / 2, _LEGENDRE[1]
 
@@ -57,14 +60,17 @@ def _inverse_digamma(value: np.ndarray) -> np.ndarray:
     return guess - (polygamma(0, guess) - value) / polygamma(1, guess)
 
 
-def count_quantile(log_mean: np.ndarray, log_variance: np.ndarray, size: np.ndarray, level: float) -> np.ndarray:
-    """A quantile of a negative-binomial count whose log expectation is Gaussian.
+def count_quantile(
+    log_mean: np.ndarray, log_variance: np.ndarray, size: np.ndarray, level: np.ndarray | float
+) -> np.ndarray:
+    """A quantile of a negative-binomial or Poisson count whose log expectation is Gaussian.
 
     The count is Poisson with a random rate, so it is at most ``k`` exactly when a Gamma(k + 1) variable exceeds that
     rate. The log of their ratio has a known cumulant function, and the saddlepoint formula of Barndorff-Nielsen gives
     the chance that it is positive to about 0.01, at a cost that doesn't grow with the count. The search runs over the
     saddlepoint, written ``size - tilted_size``, since each one belongs to exactly one ``k``.
     """
+    size, normal_point = np.minimum(size, _POISSON_SIZE), np.vectorize(NormalDist().inv_cdf, [float])(1 - level)
 
     def shape_at(tilted_size: np.ndarray) -> np.ndarray:
         tilt = size - tilted_size
@@ -77,19 +83,23 @@ def count_quantile(log_mean: np.ndarray, log_variance: np.ndarray, size: np.ndar
         curvatures = polygamma(1, np.maximum(shape, 1e-9) + along) + polygamma(1, size - along) + log_variance
         average = _NODES * _WEIGHTS @ curvatures[:-1]
         root = tilt * np.sqrt(average)
-        return (shape > 0) & (root + np.log(curvatures[-1] / average) / (2 * root) <= NormalDist().inv_cdf(1 - level))
+        return (shape > 0) & (root + np.log(curvatures[-1] / average) / (2 * root) <= normal_point)
 
     return np.ceil(shape_at(_bisect(covers, 1e-6, 1e12, len(size))) - 1).clip(0).astype(np.int64)
 
 
 def with_count_quantiles(scored: DataFrame, levels: Mapping[str, float]) -> DataFrame:
-    """The rows that have a model, with a column for each named quantile of the count itself."""
-
-    def quantile_udf(level: float) -> Callable:
-        def quantile(log_mean: pa.Array, log_variance: pa.Array, size: pa.Array) -> pa.Array:
-            return pa.array(count_quantile(log_mean.to_numpy(), log_variance.to_numpy(), size.to_numpy(), level))
-
-        return F.arrow_udf(quantile, "bigint")
-
-    columns = {name: quantile_udf(level)("log_mean", "log_variance", "nb_size") for name, level in levels.items()}
+    """The rows that have a model, with a column for each named quantile of the reported count, false zeros included."""
+
+    def quantile(log_mean: pa.Array, log_variance: pa.Array, size: pa.Array, level: pa.Array) -> pa.Array:
+        is_true_count = level.to_numpy() > 0
+        among_true = np.where(is_true_count, level.to_numpy(), 0.5).clip(1e-12)
+        counts = count_quantile(log_mean.to_numpy(), log_variance.to_numpy(), size.to_numpy(), among_true)
+        return pa.array(counts * is_true_count)
+
+    at_level, zero_share = F.arrow_udf(quantile, "bigint"), zero_share_of(scored)
+    columns = {
+        name: at_level("log_mean", "log_variance", "nb_size", (level - zero_share) / (1 - zero_share))
+        for name, level in levels.items()
+    }
     return scored.dropna(subset="nb_size").withColumns(columns)

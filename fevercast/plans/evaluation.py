@@ -95,8 +95,6 @@ def term_set_gains(dataset: DataFrame, experiment: Experiment, term_sets: Mappin
     keys, features = experiment.series_keys, [term.name for term in experiment.features]
     if unknown := {name for names in term_sets.values() for name in names} - set(features):
         raise ValueError(f"The experiment has no feature named {', '.join(sorted(unknown))}")
-    if experiment.zero_inflated:
-        raise ValueError("The information criteria don't cover false zeros")
     term_set = F.col("term_set")
     used_by = {f"{name}_level": [label for label, names in term_sets.items() if name in names] for name in features}
     levels = {level: F.when(term_set.isin(labels), F.col(level)) for level, labels in used_by.items()}

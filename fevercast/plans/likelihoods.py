@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -11,36 +12,70 @@ from pyspark.sql import functions as F
 from fevercast.functions.likelihood import false_zero_probability
 from fevercast.model.design import TEST
 from fevercast.model.diagnostics import information_criteria
-from fevercast.model.experiment import POISSON, ExperimentSource, builtin_experiment, load_experiment
+from fevercast.model.experiment import (
+    FAMILIES,
+    POISSON,
+    ZERO_INFLATED,
+    ExperimentSource,
+    builtin_experiment,
+    load_experiment,
+)
 from fevercast.operators.frames import stack_labelled
 from fevercast.plans.forecasts import BANDS, fit_and_store
 from fevercast.runtime import run_together
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.stored import ParquetFolder, Tables
 
+# The criteria take the fitted share of false zeros as known, so it is charged here like any other parameter.
+_COST_OF_ZERO_SHARE = 2.0
 
-def compare_families(
-    warehouse: Warehouse, experiments: Sequence[ExperimentSource], tables: Tables | None = None
-) -> DataFrame:
-    """Fit the same series under several likelihoods, and mark for each series the one with the lowest WAIC.
 
-    Each experiment stores its fitted values as ``<experiment>_<family>``. A tie goes to the simpler Poisson model.
-    """
+def _fit_families(
+    warehouse: Warehouse, experiments: Sequence[ExperimentSource], tables: Tables | None
+) -> tuple[DataFrame, Sequence[str]]:
+    """The fitted weeks under each ``family``, and their series keys."""
     loaded = [load_experiment(source) for source in experiments]
-    by_family = {each.family: each for each in loaded if not each.zero_inflated}
+    by_family = {each.family: each for each in loaded}
     compared = {(each.dataset, each.series_keys, each.target, each.train, each.test) for each in loaded}
     if len(by_family) < len(loaded) or len(compared) != 1:
-        raise ValueError("Give experiments on the same weeks, each with another likelihood and none with false zeros")
+        raise ValueError("Give experiments on the same weeks, each with another likelihood")
     dataset, keys = (tables or warehouse).read(loaded[0].dataset), loaded[0].series_keys
     runs = [partial(fit_and_store, warehouse, each, family, dataset) for family, each in by_family.items()]
-    fits = stack_labelled("family", dict(zip(by_family, run_together(warehouse.spark, *runs))))
+    return stack_labelled("family", dict(zip(by_family, run_together(warehouse.spark, *runs)))), keys
+
 
-    best_first = Window.partitionBy(*keys).orderBy("waic", F.col("family") != POISSON)
-    ranked = information_criteria(fits, [*keys, "family"]).withColumn("preferred", F.row_number().over(best_first) == 1)
-    judged = fits.join(ranked, [*keys, "family"]).withColumn("masked", F.col("phase") == TEST)
+def _ranked(fits: DataFrame, keys: Sequence[str], *estimates: str) -> DataFrame:
+    family = F.col("family")
+    charged = F.col("waic") + F.when(family.isin(*ZERO_INFLATED), _COST_OF_ZERO_SHARE).otherwise(0)
+    place = F.row_number().over(Window.partitionBy(*keys).orderBy(charged, family != POISSON, family))
+    return information_criteria(fits, [*keys, "family", *estimates]).withColumn("preferred", place == 1)
+
+
+def compare_families(
+    warehouse: Warehouse, experiments: Sequence[ExperimentSource], tables: Tables | None = None
+) -> DataFrame:
+    """Fit the same series under several likelihoods, and mark for each series the one with the lowest WAIC.
+
+    Each experiment stores its fitted values as ``<experiment>_<family>``. A tie goes to the simpler Poisson model, and
+    a likelihood with false zeros has to be better by more than 2.
+    """
+    fits, keys = _fit_families(warehouse, experiments, tables)
+    judged = fits.join(_ranked(fits, keys), [*keys, "family"]).withColumn("masked", F.col("phase") == TEST)
     return judged.select(*keys, "family", "week_date", "masked", *BANDS, "waic", "preferred")
 
 
+def choose_family(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None) -> DataFrame:
+    """Run one experiment under every likelihood, as :func:`compare_families` does, for a row per series and family.
+
+    The rows have the fit's size, share of false zeros and criteria, and are stored as ``<experiment>_families``.
+    """
+    experiment = load_experiment(experiment)
+    fits, keys = _fit_families(warehouse, [replace(experiment, family=family) for family in FAMILIES], tables)
+    table = f"{experiment.name}_families"
+    warehouse.publish(_ranked(fits, keys, "zero_share"), table, "How well each likelihood suits each series")
+    return warehouse.read(table)
+
+
 def find_false_zeros(warehouse: Warehouse, experiment: ExperimentSource, tables: Tables | None = None) -> DataFrame:
     """Fit a zero-inflated experiment, in which any count may be lost and reported as 0, as ``<experiment>_inflated``.
 
@@ -67,3 +102,8 @@ def compare_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delivered series under Poisson and negative-binomial counts, and which of the two each series supports."""
     experiments = [builtin_experiment("short"), builtin_experiment("poisson")]
     return compare_families(Warehouse.scratch(spark), experiments, ParquetFolder(spark, data_dir))
+
+
+def likelihood_choice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each delivered series is overdispersed, has false zeros, or both: all four likelihoods by their WAIC."""
+    return choose_family(Warehouse.scratch(spark), builtin_experiment("short"), ParquetFolder(spark, data_dir))
