@@ -6,7 +6,8 @@ joins ids with their pieces and aggregates them in order. Nothing is shuffled, s
 
 The ids equal those of tiktoken's ``encode_ordinary``: the strings of special tokens are ordinary text. Bytes that
 aren't UTF-8 count as U+FFFD. A very long text is encoded whole, in memory proportional to its length. A very long word,
-such as a run of one character, takes a step for each different merge in it, not for each of its bytes.
+such as a run of one character, takes a step for each different merge in it, not for each of its bytes, and its rows
+reach DuckDB in overlapping windows of bounded size.
 """
 
 from __future__ import annotations
@@ -51,6 +52,7 @@ from fevercast.llm.merge_ranks import (
 
 QUERY_BYTES = 768 << 10
 LONG_WORD_BYTES = 48
+OVERLAP_BYTES = 1024
 _NO_TOKEN = -1
 
 
@@ -94,6 +96,27 @@ class WordEncoder:
         starting[tokens["start"]] = tokens["id"]
         return starting
 
+    def _contract_in_windows(self, words: pa.Array, query: str) -> np.ndarray:
+        """Like :meth:`_contract`, but a word that is too long for one query takes several.
+
+        Tokens are a word's encoding exactly if each two neighbours are the encoding of their own bytes. So a window
+        starts again at one of the last tokens found, and fits on if it finds that token too. If not, it starts earlier.
+        """
+        if len(words) > 1:
+            return self._contract(words, query)
+        data, _ = flat_bytes(words)
+        starting, done, overlap = np.full(len(data), _NO_TOKEN, np.int32), 0, OVERLAP_BYTES
+        while done < len(data):
+            first, end = max(done - overlap, 0), min(done + QUERY_BYTES, len(data))
+            while first and starting[first] == _NO_TOKEN:
+                first -= 1
+            found = self._contract(binaries_of(np.array([0, end - first]), data[first:end]), query)
+            if first and found[0] != starting[first]:
+                overlap *= 2
+            else:
+                starting[first:end], done, overlap = found, end, OVERLAP_BYTES
+        return starting
+
     def encode(self, words: pa.Array) -> pa.ListArray:
         """The ids of each word. As in tiktoken, a word that is in the vocabulary is that one token.
 
@@ -113,7 +136,8 @@ class WordEncoder:
         is_open, is_long = ~is_token.repeat(sizes)[starts], lengths > LONG_WORD_BYTES
         for chosen, query in [(~is_long, byte_bpe_sql.CONTRACT_LEFTMOST_PAIR), (is_long, self._long_query)]:
             chosen = chosen & is_open
-            if found := [self._contract(some, query) for some in bounded_slices(parts.filter(chosen), QUERY_BYTES)]:
+            slices = bounded_slices(parts.filter(chosen), QUERY_BYTES)
+            if found := [self._contract_in_windows(some, query) for some in slices]:
                 starting[ranges(starts[chosen], lengths[chosen])] = np.concatenate(found)
 
         token_starts = np.flatnonzero(starting != _NO_TOKEN)

@@ -56,6 +56,38 @@ def test_long_words_and_runs(ranks):
     assert_words_equal_the_library(word_encoder(ranks), ranks, words)
 
 
+def window_sizes(monkeypatch, query_bytes, overlap_bytes):
+    """Shrink the windows, and record how many bytes each query gets from now on."""
+    sizes, contract = [], byte_bpe.WordEncoder._contract
+
+    def recording(*arguments):
+        starting = contract(*arguments)
+        sizes.append(len(starting))
+        return starting
+
+    monkeypatch.setattr(byte_bpe, "QUERY_BYTES", query_bytes)
+    monkeypatch.setattr(byte_bpe, "OVERLAP_BYTES", overlap_bytes)
+    monkeypatch.setattr(byte_bpe.WordEncoder, "_contract", recording)
+    return sizes
+
+
+def test_a_word_of_many_windows_keeps_its_ids_and_no_query_grows_with_it(ranks, monkeypatch):
+    sizes, chance = window_sizes(monkeypatch, 401, 1), random.Random(1)
+    words = ["x" + unit * (3000 // len(unit)) for unit in ("a", "-", "ab", "the")] + ["語" * 1000]
+    words += ["".join(chance.choices(letters, k=2000)) for letters in ("ab", "ACGT", ".-")]
+    assert_words_equal_the_library(word_encoder(ranks), ranks, words)
+    assert max(sizes) < 600
+
+
+def test_a_window_starts_earlier_when_the_end_of_a_word_decides_its_beginning(monkeypatch):
+    """Each pair of letters here ranks before the pair to its left, so one more letter shifts every token."""
+    sizes, word = window_sizes(monkeypatch, 5, 1), "abcdefghijklmnopq"
+    pairs = [word[start : start + 2].encode() for start in reversed(range(len(word) - 1))]
+    ranks = {piece: rank for rank, piece in enumerate([bytes([byte]) for byte in range(256)] + pairs)}
+    assert_words_equal_the_library(word_encoder(ranks), ranks, [word, word[:-1]])
+    assert max(sizes) > 10
+
+
 @settings(deadline=None, max_examples=40)
 @given(st.lists(st.text("abc", min_size=2, max_size=5), unique=True), st.lists(st.text("abc", max_size=120)))
 def test_any_order_of_ranks_is_followed(tokens, words):
