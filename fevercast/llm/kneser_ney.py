@@ -1,16 +1,20 @@
 """Two interpolated Kneser-Ney models of word pairs, one per class, that back off to shared counts.
 
-An expression, a word or a pair, is distinctive if the share of documents that hold it differs between the classes
-beyond doubt (the G-test of Dunning 1993). Only those keep counts per class. Any other pair leaves its count to the
-level of words, and any other word is predicted by the continuation counts of both classes together. So a rare
-expression is no evidence for either class, and one that a class has never used still has a probability in it.
+A class's count of an expression, a word or a pair, is a blend of its own count and its share of both classes' count.
+The weight of its own, the ``trust``, grows steadily from 0 towards 1 with the evidence that the classes use the
+expression differently: the G statistic (Dunning 1993) of the texts that hold it, shrunk as by James and Stein.
 
-Arrays with a row per class have the toxic one first. A word is known by a 32-bit hash, and a ``gram`` is the hash of
-the word before, or 0 for a single word, followed by that of the word.
+An expression with any trust is distinctive. Any other pair leaves its count to the level of words, and any other word
+has only shared continuation counts. So a rare expression says little or nothing about the class, and one that a class
+has never used still has a probability in it.
+
+Arrays with a row per class have the toxic one first. A ``word`` is known by a 64-bit hash, and so is the one ``before``
+it, which is 0 for a single word. A ``gram`` folds the two into one such key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -24,35 +28,47 @@ from fevercast.llm.skew import frequency_floor
 from fevercast.llm.staging import stage
 
 CLASSES = ("toxic", "ordinary")
-_WORD_BITS = 0xFFFFFFFF
-_TEXT_BOUNDARY = 1
+_NUMBER_BITS = 0xFFFFFFFF
+_NO_WORD, _TEXT_BOUNDARY = 0, 1
 
 
 @dataclass(frozen=True)
 class Smoothing:
-    """A distinctive expression has a G statistic of ``min_evidence`` and is ``min_ratio`` times likelier in one class.
+    """An expression whose statistic is G has the trust ``1 - chance_evidence / G``, or none if that is negative.
 
-    At most ``max_expressions`` of them are broadcast. That decides how expressions travel, and never the result.
-    The default evidence stands for a p-value of 0.0001. Compare others by ``toxicity.validation_error``.
+    At most ``max_expressions`` distinctive ones are broadcast. That decides how they travel, and never the result.
+    Chance alone exceeds the default evidence once in a thousand times. Compare others by ``toxicity.validation_error``.
     """
 
     discount: float = 0.75
-    min_evidence: float = 15.14
-    min_ratio: float = 3.0
+    chance_evidence: float = 10.83
     max_expressions: int = 200_000
 
+    def __post_init__(self) -> None:
+        if not 0 < self.discount < 1 or self.chance_evidence <= 0:
+            raise ValueError("The discount must lie between 0 and 1, and the evidence of chance must be positive")
 
-def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The gram of each word, and of each text's end, with what precedes it, and their number per text."""
+
+def _numbered_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A number for each word and each text's end, how many each text has, and the hash that each number stands for."""
     words = lower_case_words(texts)
-    codes = np.maximum(words.hashes() >> 32, _TEXT_BOUNDARY + 1).astype(np.int64)
-    codes = np.insert(codes, offsets_of(words.counts)[1:], _TEXT_BOUNDARY)
-    return np.roll(codes, 1) << 32 | codes, words.counts + 1
+    numbers = words.ids.astype(np.int64) + _TEXT_BOUNDARY + 1
+    hashes = np.arange(len(words.vocabulary) + _TEXT_BOUNDARY + 1)
+    hashes[numbers] = words.hashes().view(np.int64)
+    return np.insert(numbers, offsets_of(words.counts)[1:], _TEXT_BOUNDARY), words.counts + 1, hashes
 
 
-def words_of(grams: np.ndarray) -> np.ndarray:
-    """The first words of all pairs, followed by their last words."""
-    return np.concatenate([grams >> 32, grams]) & _WORD_BITS
+def word_pairs(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A row with ``before`` and ``word`` for each word and each text's end, and their number per text."""
+    numbers, lengths, hashes = _numbered_words(texts)
+    words = hashes.take(numbers)
+    return np.column_stack([np.roll(words, 1), words]), lengths
+
+
+def grams_of(pairs: np.ndarray) -> np.ndarray:
+    """Three rows of grams: of the pairs themselves, of their first words, and of their last words."""
+    before, word = pairs.T
+    return np.array([before << 1 ^ word, before, word])
 
 
 class ClassModels(NamedTuple):
@@ -70,21 +86,20 @@ class ClassModels(NamedTuple):
     @classmethod
     def of(cls, listed: pa.Table, totals: np.ndarray, discount: float) -> ClassModels:
         """The terms for some rows of :class:`Expressions`, which include both words of each pair among them."""
-        is_pair = listed["gram"].to_numpy() >> 32 != 0
+        is_pair = listed["before"].to_numpy() != _NO_WORD
         pairs, words = listed.filter(is_pair), listed.filter(~is_pair)
-        pair_grams, word_grams = pairs["gram"].to_numpy(), words["gram"].to_numpy()
-        context = positions_in(pair_grams >> 32 & _WORD_BITS, word_grams)
-        word_counts = np.maximum(_per_class(words, "count"), 1)
-        discounted = np.maximum(_per_class(pairs, "count") - discount, 0) / word_counts[:, context]
-        unlisted = [(0, 0), (0, 1)]
-        backoff_weights = 1 - np.pad(_per_class(words, "spent") / word_counts, unlisted)
+        word_grams, unlisted = words["gram"].to_numpy(), [(0, 0), (0, 1)]
+        left_over = np.maximum(_per_class(words, "count"), 1) - _per_class(words, "spent")
+        followers = left_over + _per_class(words, "blended")
+        discounted = _per_class(pairs, "blended") / followers[:, positions_in(pairs["before"].to_numpy(), word_grams)]
+        backoff_weights = np.pad(left_over / followers, unlisted, constant_values=1)
         continuations = _continuations(words, totals, discount)
-        return cls(pair_grams, np.pad(discounted, unlisted), word_grams, backoff_weights, continuations)
+        return cls(pairs["gram"].to_numpy(), np.pad(discounted, unlisted), word_grams, backoff_weights, continuations)
 
     def log_ratios(self, grams: np.ndarray) -> np.ndarray:
-        """The toxic less the ordinary log-likelihood of each pair's last word."""
-        pair = positions_in(grams, self.pairs)
-        before, word = np.split(positions_in(words_of(grams), self.words), 2)
+        """The toxic less the ordinary log-likelihood of each pair's last word, given :func:`grams_of` the pairs."""
+        pair = positions_in(grams[0], self.pairs)
+        before, word = np.split(positions_in(grams[1:].ravel(), self.words), 2)
         backed_off = self.backoff_weights.take(before, axis=1) * self.continuations.take(word, axis=1)
         toxic, ordinary = self.discounted.take(pair, axis=1) + backed_off
         return np.log(toxic / ordinary)
@@ -93,7 +108,7 @@ class ClassModels(NamedTuple):
 class Expressions(NamedTuple):
     """The counts of all distinctive expressions and their words: ``strong`` ones to broadcast, and the staged rest.
 
-    ``totals`` holds per class the contexts of all words, those of distinctive words, and what the discount takes there.
+    ``totals`` holds per class the contexts of all words, those of distinctive words, and the latter weighted by trust.
     """
 
     strong: pa.Table
@@ -103,54 +118,63 @@ class Expressions(NamedTuple):
 
 
 def _slice_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
-    pairs, lengths = word_pairs(examples["text"])
+    numbers, lengths, hashes = _numbered_words(examples["text"])
     is_toxic, parts = examples["is_toxic"].to_numpy(zero_copy_only=False), []
-    for grams in (pairs, pairs & _WORD_BITS):
-        once_per_text, n_distinct = distinct_per_run(grams, lengths)
+    for packed in (numbers << 32 | np.roll(numbers, 1), numbers << 32):
+        once_per_text, n_distinct = distinct_per_run(packed, lengths)
         for label in (True, False):
-            distinct, counts = np.unique(grams[is_toxic.repeat(lengths) == label], return_counts=True)
+            distinct, counts = np.unique(packed[is_toxic.repeat(lengths) == label], return_counts=True)
             _, n_texts = np.unique(once_per_text[is_toxic.repeat(n_distinct) == label], return_counts=True)
-            columns = {"gram": distinct, "is_toxic": np.full(len(distinct), label), "count": counts, "texts": n_texts}
+            key = {"before": hashes.take(distinct & _NUMBER_BITS), "word": hashes.take(distinct >> 32)}
+            columns = {**key, "is_toxic": np.full(len(distinct), label), "count": counts, "texts": n_texts}
             parts.append(pa.record_batch(columns))
     return pa.concat_batches(parts)
 
 
-def _evidence(toxic_share: float, smoothing: Smoothing) -> Column:
-    """The G statistic of a distinctive expression, and null for any other."""
-    n_texts = F.col("toxic_texts") + F.col("ordinary_texts")
-    toxic, ordinary = F.col("toxic_texts") / toxic_share, F.col("ordinary_texts") / (1 - toxic_share)
-    terms = [F.col(f"{name}_texts") * F.ln(rate / n_texts) for name, rate in zip(CLASSES, (toxic, ordinary))]
-    statistic = 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
-    differs = F.greatest(toxic, ordinary) >= smoothing.min_ratio * F.least(toxic, ordinary)
-    return F.when(differs & (statistic >= smoothing.min_evidence), F.ceil(statistic))
+def _in_class() -> dict[str, Column]:
+    return dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
+
 
+def _class_shares(examples: DataFrame) -> list[float]:
+    """Each class's share of all the examples' bytes."""
+    sizes = examples.select(*[F.zeroifnull(F.sum(F.when(own, F.length("text")))) for own in _in_class().values()])
+    toxic, ordinary = sizes.first()
+    return [size / max(toxic + ordinary, 1) for size in (toxic, ordinary)]
 
-def count_expressions(examples: DataFrame, smoothing: Smoothing) -> DataFrame:
-    """All words and the distinctive pairs, with their ``evidence`` and each class's counts and distinct contexts."""
-    in_class = dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
-    sizes = examples.select(*[F.sum(F.when(member, F.length("text"))) for member in in_class.values()]).first()
-    toxic_bytes, ordinary_bytes = (size or 0 for size in sizes)
-    has_both = toxic_bytes and ordinary_bytes
-    evidence = _evidence(toxic_bytes / (toxic_bytes + ordinary_bytes), smoothing) if has_both else F.lit(None)
 
-    counted = map_slices(examples, _slice_counts, "gram long, is_toxic boolean, count long, texts long")
+def _evidence(shares: Sequence[float]) -> Column:
+    """The G statistic of an expression. There is none unless both classes have examples."""
+    if not all(shares):
+        return F.lit(0.0)
+    holders = [F.col(f"{name}_texts") for name in CLASSES]
+    terms = [own * F.ln(own / sum(holders) / share) for own, share in zip(holders, shares)]
+    return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
+
+
+def count_expressions(examples: DataFrame, shares: Sequence[float], chance_evidence: float) -> DataFrame:
+    """All words and the distinctive pairs, with each class's counts and distinct contexts.
+
+    Only distinctive expressions have an ``evidence``.
+    """
+    ddl = "before long, word long, is_toxic boolean, count long, texts long"
+    counted = map_slices(examples.select("text", "is_toxic"), _slice_counts, ddl)
     sums = [
         F.sum(F.when(member, F.col(kind)).otherwise(0)).alias(f"{name}_{kind}")
-        for name, member in in_class.items()
+        for name, member in _in_class().items()
         for kind in ("count", "texts")
     ]
-    grams = counted.groupBy("gram").agg(*sums).withColumn("evidence", evidence.cast("long"))
+    grams = counted.groupBy("before", "word").agg(*sums).withColumn("evidence", _evidence(shares))
 
     # A pair adds a context to its last word, and is kept as a row of its own only if it is distinctive.
-    word, is_pair = F.col("gram").bitwiseAND(_WORD_BITS), F.shiftrightunsigned("gram", 32) != 0
-    keys = F.when(is_pair & F.col("evidence").isNotNull(), F.array(word, "gram")).otherwise(F.array(word))
-    is_own = F.col("key") == F.col("gram")
-    totals = [F.max(F.when(is_own, F.col("evidence"))).alias("evidence")]
+    is_distinctive, is_own = F.col("evidence") > chance_evidence, F.col("level") == F.col("before")
+    both = F.when(is_distinctive & (F.col("before") != _NO_WORD), F.array(F.lit(_NO_WORD), "before"))
+    levels = grams.withColumn("level", F.explode(both.otherwise(F.array(F.lit(_NO_WORD)))))
+    totals = [F.max(F.when(is_own & is_distinctive, F.col("evidence"))).alias("evidence")]
     for name in CLASSES:
         count = F.col(f"{name}_count")
         totals.append(F.sum(F.when(is_own, count).otherwise(0)).alias(f"{name}_count"))
         totals.append(F.count_if(~is_own & (count > 0)).alias(f"{name}_contexts"))
-    return grams.withColumn("key", F.explode(keys)).groupBy("key").agg(*totals).withColumnRenamed("key", "gram")
+    return levels.groupBy("level", "word").agg(*totals).withColumnRenamed("level", "before")
 
 
 def _per_class(table: pa.Table, kind: str) -> np.ndarray:
@@ -158,39 +182,49 @@ def _per_class(table: pa.Table, kind: str) -> np.ndarray:
 
 
 def _continuations(words: pa.Table, totals: np.ndarray, discount: float) -> np.ndarray:
-    """The lowest level. What the discount takes from distinctive words returns to them by their shared counts."""
-    all_contexts, own, taken = totals
-    contexts, is_own = _per_class(words, "contexts"), words["evidence"].is_valid().to_numpy()
-    shared, discounted = contexts.sum(axis=0), np.maximum(contexts - discount, 0)
-    freed, rest = taken + discount, all_contexts - own + discount
-    listed = np.where(is_own, discounted + freed * shared / max(own.sum(), 1), rest * shared / rest.sum())
-    return np.hstack([listed, rest]) / (all_contexts + discount + discount * own.any())
-
-
-def _totals(counts: DataFrame, discount: float) -> np.ndarray:
-    contexts = [F.col(f"{name}_contexts") for name in CLASSES]
-    own = [F.when(F.col("evidence").isNotNull(), column).otherwise(0) for column in contexts]
-    taken = [F.least(column, F.lit(discount)) for column in own]
-    sums = counts.select(*map(F.sum, contexts + own + taken)).first()
+    """The lowest level: blended counts of distinct contexts. Each class sets one discount aside for unseen words."""
+    seen, distinctive, trusted = totals
+    sizes, contexts, trust = seen + discount, _per_class(words, "contexts"), words["trust"].to_numpy()
+    shares = sizes / sizes.sum()
+    listed = trust * contexts + (1 - trust) * shares * contexts.sum(axis=0)
+    rest = shares * (sizes.sum() - distinctive.sum())
+    return np.hstack([listed, rest]) / (sizes + trusted - shares * trusted.sum())
+
+
+def _totals(counts: DataFrame) -> np.ndarray:
+    weights = 1, F.col("evidence").isNotNull().cast("int"), F.col("trust")
+    sums = counts.select(*[F.sum(weight * F.col(f"{name}_contexts")) for weight in weights for name in CLASSES]).first()
     return np.array([total or 0 for total in sums], float).reshape(-1, len(CLASSES), 1)
 
 
-def _parts(distinctive: DataFrame, discount: float) -> DataFrame:
-    """Expressions and their words, with the best evidence that each is part of, and what a word spends on its pairs."""
-    before, word = F.shiftrightunsigned("gram", 32), F.col("gram").bitwiseAND(_WORD_BITS)
-    parts = distinctive.withColumn("part", F.explode(F.array_distinct(F.array("gram", before, word))))
-    sums = [F.max("evidence").alias("strength")]
-    for name in CLASSES:
-        discounted = F.greatest(F.col(f"{name}_count") - discount, F.lit(0.0))
-        sums.append(F.sum(F.when(F.col("part") == before, discounted).otherwise(0.0)).alias(f"{name}_spent"))
+def _parts(distinctive: DataFrame, shares: Sequence[float], discount: float) -> DataFrame:
+    """Expressions and their words, with the greatest ``strength`` that each is part of.
+
+    A pair has its discounted count as ``spent`` and its blend as ``blended``. A word has their sums over its pairs.
+    """
+    part, trust = F.col("part"), F.col("trust")
+    parts = distinctive.withColumn("part", F.explode(F.array_distinct(F.array("gram", "before", "word"))))
+    is_pair_or_context = (F.col("before") != _NO_WORD) & part.isin(F.col("gram"), F.col("before"))
+    shared = sum(F.col(f"{name}_count") for name in CLASSES) - discount
+    sums = [F.max("strength").alias("strength")]
+    for name, share in zip(CLASSES, shares):
+        own = F.greatest(F.col(f"{name}_count") - discount, F.lit(0.0))
+        for kind, value in {"spent": own, "blended": trust * own + (1 - trust) * share * shared}.items():
+            sums.append(F.sum(F.when(is_pair_or_context, value).otherwise(0.0)).alias(f"{name}_{kind}"))
     return parts.groupBy("part").agg(*sums).withColumnRenamed("part", "gram")
 
 
 def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Expressions:
-    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and keep what is distinctive."""
-    counts = stage(count_expressions(examples, smoothing))
-    distinctive = counts.where(F.col("evidence").isNotNull())
-    listed = stage(counts.join(_parts(distinctive, smoothing.discount), "gram"))
-    is_strong = F.col("strength") >= frequency_floor(distinctive, "evidence", smoothing.max_expressions)
+    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and list what is distinctive."""
+    shares, chance = _class_shares(examples), smoothing.chance_evidence
+    counts = stage(count_expressions(examples, shares, chance)).withColumns(
+        {
+            "gram": F.shiftleft("before", 1).bitwiseXOR(F.col("word")),
+            "trust": F.coalesce(1 - chance / F.col("evidence"), F.lit(0.0)),
+        }
+    )
+    distinctive = counts.where(F.col("evidence").isNotNull()).withColumn("strength", F.ceil("evidence"))
+    listed = stage(counts.drop("word", "evidence").join(_parts(distinctive, shares, smoothing.discount), "gram"))
+    is_strong = F.col("strength") >= frequency_floor(distinctive, "strength", smoothing.max_expressions)
     strong, weak = (listed.where(wanted).drop("strength") for wanted in (is_strong, ~is_strong))
-    return Expressions(strong.toArrow(), weak, _totals(counts, smoothing.discount), smoothing.discount)
+    return Expressions(strong.toArrow(), weak, _totals(counts), smoothing.discount)

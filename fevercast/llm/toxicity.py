@@ -1,15 +1,18 @@
 """Scoring documents for toxicity by comparing class-conditional Kneser-Ney models.
 
 The models count every labelled text. The ratio of their likelihoods per word becomes a probability by isotonic
-regression on the same texts, which the models can hardly overfit, as they keep only significant expressions apart.
+regression. For that the labelled texts are dealt into folds, and each gets its ratio from models of the other folds.
 
 A score depends on nothing of a document but its text, and a text without words scores 0. Null labels and labels without
 a document are ignored, copies of a text count once, and a text with conflicting labels counts as toxic. If the labels
-lack a class, all texts score about the share of toxic ones, or 0 without any label.
+lack a class, all texts score about the share of toxic ones, or 0 without any label. A very long text is scored whole,
+in memory proportional to its length.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 
 from fevercast.llm.batches import SLICE_BYTES, binaries_of, flat_bytes, map_slices, offsets_of, per_worker, positions_in
 from fevercast.llm.documents import KEY, KEY_DDL, key_columns, text_bytes, with_findings
-from fevercast.llm.kneser_ney import ClassModels, Expressions, Smoothing, fit_models, word_pairs, words_of
+from fevercast.llm.kneser_ney import ClassModels, Expressions, Smoothing, fit_models, grams_of, word_pairs
 from fevercast.llm.staging import stage, stage_result
 from fevercast.operators.frames import stack
 
@@ -40,7 +43,7 @@ def _labels_by_rank(labels: DataFrame) -> DataFrame:
 
 
 def _bitmap(weak: DataFrame, n_grams: int) -> np.ndarray:
-    """A bit for the remainder of each ``gram``. The divisor is odd, so that both words of a pair count."""
+    """A bit for the remainder of each ``gram``."""
     n_cells = min(n_grams * _BITMAP_BYTES_PER_GRAM, _MAX_BITMAP_BYTES) // 8 + 1
     bits = weak.select(F.pmod("gram", F.lit(64 * n_cells - 1)).cast("int").alias("bit"))
     cells = bits.groupBy(F.shiftright("bit", 6)).agg(F.bit_or(F.expr("shiftleft(1L, bit % 64)"))).toArrow()
@@ -54,40 +57,40 @@ def _may_be_weak(grams: np.ndarray, bitmap: np.ndarray) -> np.ndarray:
     return (bitmap.take(bits >> 6) >> (bits & 63) & 1).astype(bool)
 
 
-def _pending_pairs(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    """The pending pairs of all rows, and where each row's start."""
+def _pending_grams(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    """The grams of the pending pairs of all rows, and where each row's start."""
     data, offsets = flat_bytes(rows["pending"])
-    return data.view(np.int64), offsets[:-1] // 8
+    return grams_of(data.view(np.int64).reshape(-1, 2)), offsets[:-1] // 16
 
 
-def _with_words(pairs: np.ndarray) -> np.ndarray:
-    return pa.array(np.concatenate([pairs, words_of(pairs)])).unique().to_numpy()
+def _distinct(grams: np.ndarray) -> np.ndarray:
+    return pa.array(grams.ravel()).unique().to_numpy()
 
 
-def _completed(partial: DataFrame, expressions: Expressions, bitmap: Broadcast) -> DataFrame:
+def _completed(sums: DataFrame, expressions: Expressions, bitmap: Broadcast) -> DataFrame:
     """Add the pending pairs to each ``total``. A block of documents asks once for each weak expression it may need."""
     strong, weak, totals, discount = expressions
-    shared = partial.sparkSession.sparkContext.broadcast(strong)
+    shared = sums.sparkSession.sparkContext.broadcast(strong)
 
     def ask(rows: pa.Table) -> pa.Table:
-        grams = _with_words(_pending_pairs(rows)[0])
+        grams = _distinct(_pending_grams(rows)[0])
         grams = grams[_may_be_weak(grams, bitmap.value)]
         return pa.table({"block": pa.repeat(rows["block"][0], len(grams)), "gram": grams})
 
     def complete(rows: pa.Table, answers: pa.Table) -> pa.Table:
-        pairs, starts = _pending_pairs(rows)
-        at_hand = shared.value.filter(positions_in(shared.value["gram"], _with_words(pairs)) >= 0)
+        grams, starts = _pending_grams(rows)
+        at_hand = shared.value.filter(positions_in(shared.value["gram"], _distinct(grams)) >= 0)
         listed = pa.concat_tables([at_hand, answers.select(at_hand.column_names).cast(at_hand.schema)])
-        rest = np.add.reduceat(ClassModels.of(listed, totals, discount).log_ratios(pairs), starts)
+        rest = np.add.reduceat(ClassModels.of(listed, totals, discount).log_ratios(grams), starts)
         return rows.select([*KEY, "length"]).append_column("total", pa.array(rows["total"].to_numpy() + rest))
 
     is_done = F.length("pending") == 0
-    waiting = partial.where(~is_done)
+    waiting = sums.where(~is_done)
     n_bytes = waiting.select(F.sum(F.length("pending") + _PARTIAL_ROW_BYTES)).first()[0] or 0
     blocks = waiting.withColumn("block", F.pmod(F.xxhash64(*KEY), F.lit(n_bytes // SLICE_BYTES + 1))).groupBy("block")
     answers = blocks.applyInArrow(ask, "block long, gram long").join(weak, "gram").groupBy("block")
     completed = blocks.cogroup(answers).applyInArrow(complete, f"{KEY_DDL}, length long, total double")
-    return partial.where(is_done).drop("pending").unionByName(completed)
+    return sums.where(is_done).drop("pending").unionByName(completed)
 
 
 def log_ratios(docs: DataFrame, expressions: Expressions) -> DataFrame:
@@ -101,11 +104,10 @@ def log_ratios(docs: DataFrame, expressions: Expressions) -> DataFrame:
 
     def compare_models(rows: pa.RecordBatch) -> pa.RecordBatch:
         pairs, lengths = word_pairs(rows["text"])
-        offsets, waits = offsets_of(lengths), np.zeros(len(pairs), bool)
-        if n_weak:
-            waits = _may_be_weak(np.concatenate([pairs, words_of(pairs)]), bitmap.value).reshape(3, -1).any(axis=0)
-        total = np.add.reduceat(np.where(waits, 0, models().log_ratios(pairs)), offsets[:-1])
-        pending = binaries_of(offsets_of(waits)[offsets], pairs[waits])
+        grams, offsets = grams_of(pairs), offsets_of(lengths)
+        waits = _may_be_weak(grams, bitmap.value).any(axis=0) if n_weak else np.zeros(len(pairs), bool)
+        total = np.add.reduceat(np.where(waits, 0, models().log_ratios(grams)), offsets[:-1])
+        pending = binaries_of(2 * offsets_of(waits)[offsets], pairs[waits])
         key = {part: rows[part] for part in KEY}
         return pa.record_batch({**key, "length": lengths, "total": total, "pending": pending})
 
@@ -139,16 +141,28 @@ def _calibration(examples: DataFrame) -> list[float]:
     return np.interp(np.arange(2 * _GRID_LIMIT + 1), occupied, isotonic(n_toxic, n_texts)).tolist()
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing()) -> DataFrame:
-    """Add ``log_ratio`` and a ``score`` from 0 to 1, learnt from ``labels`` with ``doc_id`` and ``toxic`` (1 or 0)."""
-    spark = docs.sparkSession
+def _ratios_from_others(examples: DataFrame, is_scored: Column, smoothing: Smoothing) -> DataFrame:
+    """The ratios of some examples under models of all the others."""
+    return log_ratios(examples.where(is_scored), fit_models(examples.where(~is_scored), smoothing))
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing(), folds: int = 2) -> DataFrame:
+    """Add ``log_ratio`` and a ``score`` from 0 to 1, learnt from ``labels`` with ``doc_id`` and ``toxic`` (1 or 0).
+
+    In all, the labelled texts are counted as often as there are ``folds``.
+    """
+    if folds < 2:
+        raise ValueError("The calibration needs at least two folds")
+    spark, fold = docs.sparkSession, F.crc32("text") % folds
 
     def score() -> DataFrame:
-        known, is_toxic = _labels_by_rank(labels), F.max("is_toxic").alias("is_toxic")
+        known, ratio = _labels_by_rank(labels), F.col("log_ratio")
         labelled = docs.select(*key_columns(), text_bytes().alias("text")).join(known, "rank")
-        models = fit_models(stage(labelled.groupBy("text").agg(is_toxic)), smoothing)
-        ratios, ratio = stage(log_ratios(docs, models)), F.col("log_ratio")
-        chances = _calibration(ratios.join(known, "rank").groupBy("variant", "log_ratio").agg(is_toxic))
+        one_copy = F.max("is_toxic").alias("is_toxic"), F.max_by("rank", "is_toxic").alias("doc_id")
+        examples = stage(labelled.groupBy("text").agg(*one_copy))
+        per_fold = [partial(_ratios_from_others, examples, fold == number, smoothing) for number in range(folds)]
+        chances = _calibration(stack(stage_result(spark, ratios) for ratios in per_fold).join(known, "rank"))
+        ratios = log_ratios(docs, fit_models(examples, smoothing))
         calibrated = (1 - _TIE_BREAK) * F.lit(chances)[_grid_step(ratio)] + _TIE_BREAK / (1 + F.exp(-ratio))
         return ratios.withColumn("score", F.coalesce(calibrated, F.lit(0.0)))
 

@@ -8,10 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from fevercast.llm import toxicity
-from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models
+from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models, grams_of, word_pairs
 from fevercast.llm.toxicity import isotonic, score_toxicity, validation_error
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, words_of
 from tests.support import assert_rows
@@ -51,9 +52,10 @@ def test_each_context_has_a_distribution_per_class(docs, max_expressions):
     strong, weak, totals, discount = fit_models(examples, Smoothing(max_expressions=max_expressions))
     broadcast = ClassModels.of(strong, totals, discount)
     assert len(broadcast.pairs) <= max_expressions and len(broadcast.words) <= 2 * max_expressions
-    models = ClassModels.of(pa.concat_tables([strong, weak.toArrow()]), totals, discount)
+    listed = pa.concat_tables([strong, weak.toArrow()])
+    models, before = ClassModels.of(listed, totals, discount), listed["before"].to_numpy()
     for place, word in enumerate(models.words):
-        own = models.discounted[:, :-1][:, models.pairs >> 32 & 0xFFFFFFFF == word].sum(axis=1)
+        own = models.discounted[:, :-1][:, before[before != 0] == word].sum(axis=1)
         assert own + models.backoff_weights[:, place] == pytest.approx([1, 1])
     ratios = models.continuations[0] / models.continuations[1]
     is_distinctive = ~np.isclose(ratios, ratios[-1])
@@ -93,32 +95,34 @@ def plain_models(classes, smoothing=Smoothing()):
     discount, sizes = smoothing.discount, [len("".join(texts).encode()) for texts in classes]
     counts = [Counter(pair for text in texts for pair in pairs_of(text)) for texts in classes]
     held = [[{*pairs_of(text), *[word for _, word in pairs_of(text)]} for text in texts] for texts in classes]
-    holders, distinctive = [Counter(gram for grams in own for gram in grams) for own in held], set()
+    holders, trust = [Counter(gram for grams in own for gram in grams) for own in held], Counter()
     for gram, total in (holders[0] + holders[1]).items():
         rates = [own[gram] * sum(sizes) / size for own, size in zip(holders, sizes)]
         evidence = 2 * sum(own[gram] * math.log(rate / total) for own, rate in zip(holders, rates) if rate)
-        if evidence >= smoothing.min_evidence and max(rates) >= smoothing.min_ratio * min(rates):
-            distinctive.add(gram)
-    shared = Counter(word for own in counts for _, word in own)
-    shared_distinctive = sum(shared[gram] for gram in distinctive)
+        if evidence > smoothing.chance_evidence:
+            trust[gram] = 1 - smoothing.chance_evidence / evidence
+    shared_pairs, shared_contexts = counts[0] + counts[1], Counter(word for own in counts for _, word in own)
+    shared_contexts[None] = 2 * discount
 
-    def model(own):
+    def blend(gram, own, shared):
+        return trust[gram] * own + (1 - trust[gram]) * shared
+
+    def model(own, size):
         contexts, totals = Counter(word for _, word in own), Counter(before for before, _ in own.elements())
-        kept = {pair: (count - discount) / totals[pair[0]] for pair, count in own.items() if pair in distinctive}
-        freed = discount * (1 + len(contexts.keys() & distinctive))
-        rest = discount + sum(count for word, count in contexts.items() if word not in distinctive)
+        share = (contexts.total() + discount) / shared_contexts.total()
+        lowest = Counter({word: blend(word, contexts[word], share * count) for word, count in shared_contexts.items()})
+        spent = {pair: max(own[pair] - discount, 0) for pair in shared_pairs if trust[pair]}
+        kept = {pair: blend(pair, spent[pair], size / sum(sizes) * (shared_pairs[pair] - discount)) for pair in spent}
+        all_lowest = lowest.total()
 
         def probability(before, word):
-            if word in distinctive:
-                lowest = max(contexts[word] - discount, 0) + freed * shared[word] / shared_distinctive
-            else:
-                lowest = rest * (shared[word] or 2 * discount) / (shared.total() - shared_distinctive + 2 * discount)
-            left = 1 - sum(share for pair, share in kept.items() if pair[0] == before)
-            return kept.get((before, word), 0) + left * lowest / (contexts.total() + 2 * discount)
+            left = max(totals[before], 1) - sum(count for pair, count in spent.items() if pair[0] == before)
+            followers = left + sum(count for pair, count in kept.items() if pair[0] == before)
+            return (kept.get((before, word), 0) + left * lowest.get(word, lowest[None]) / all_lowest) / followers
 
         return probability
 
-    return map(model, counts)
+    return map(model, counts, sizes)
 
 
 def test_ratios_equal_kneser_ney_by_definition(broadcast_scores):
@@ -129,8 +133,43 @@ def test_ratios_equal_kneser_ney_by_definition(broadcast_scores):
         assert ratios[doc_id] == pytest.approx(np.mean(expected))
 
 
+def ratios_of_words(spark, insults, words):
+    """The ratio of each word, from models of 100 toxic texts that end with the given insults and 400 ordinary ones."""
+    texts = [f"{prose(n, 30)} {insults.get(n, '')}" for n in range(500)]
+    examples = documents(spark, texts).select(F.col("text").cast("binary"), (F.col("doc_id") < 100).alias("is_toxic"))
+    strong, _, totals, discount = fit_models(examples)
+    return ClassModels.of(strong, totals, discount).log_ratios(grams_of(word_pairs(pa.array(words))[0]))[::2]
+
+
+def test_a_word_counts_for_more_the_more_toxic_texts_hold_it(spark):
+    uses = [1, 4, 5, 8, 20, 60]
+    insults = dict(enumerate(f"blorf{count}" for count in uses for _ in range(count)))
+    unseen, *ratios = ratios_of_words(spark, insults, [f"blorf{count}" for count in (0, *uses)])
+    assert ratios[0] == pytest.approx(unseen) and (np.diff(ratios) > 0).all()
+    assert ratios[1] < 1 < 4 < ratios[-1]
+
+
+def test_words_whose_hashes_share_32_bits_stay_apart(spark):
+    first_with = {}
+    for word in map("w{}".format, range(10**6)):
+        if (twin := first_with.setdefault(xxhash.xxh3_64_intdigest(word.encode()) >> 32, word)) != word:
+            break
+    insult, harmless = ratios_of_words(spark, dict.fromkeys(range(100), word), [word, twin])
+    assert insult > 4 and abs(harmless) < 0.1
+
+
+def test_models_that_learn_noise_by_heart_give_no_confident_scores(spark):
+    docs = documents(spark, [prose(number, 40) for number in range(400)])
+    known = labels(spark, "toxic", [(number, int(is_toxic(number))) for number in range(400)])
+    scored = score_toxicity(docs, known, Smoothing(chance_evidence=0.5)).toArrow().sort_by("doc_id").to_pandas()
+    by_heart = scored.groupby(is_toxic(scored.doc_id)).log_ratio
+    assert by_heart.min()[True] > by_heart.max()[False]
+    assert scored.score[is_toxic(scored.doc_id)].mean() < 0.7
+
+
 def test_validation_prefers_settings_that_find_the_insults(docs, known_labels):
-    usual, deaf = (validation_error(docs, known_labels, each, 2) for each in (Smoothing(), Smoothing(min_evidence=1e6)))
+    settings = Smoothing(), Smoothing(chance_evidence=1e6)
+    usual, deaf = (validation_error(docs, known_labels, each, 2) for each in settings)
     assert usual < 0.01 < 0.1 < deaf
 
 
