@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from fevercast.llm.batches import distinct_per_run, lower_case_words, map_slices, offsets_of, positions_in
 from fevercast.llm.skew import frequency_floor
 from fevercast.llm.staging import stage
+from fevercast.operators.frames import stack
 
 CLASSES = ("toxic", "ordinary")
 _NUMBER_BITS = 0xFFFFFFFF
@@ -117,10 +118,12 @@ class Expressions(NamedTuple):
     discount: float
 
 
-def _slice_counts(examples: pa.RecordBatch) -> pa.RecordBatch:
+def _slice_counts(examples: pa.RecordBatch, part: int, n_parts: int) -> pa.RecordBatch:
     numbers, lengths, hashes = _numbered_words(examples["text"])
+    is_counted = (hashes % n_parts == part).take(numbers)
+    words, lengths = numbers[is_counted] << 32, np.diff(offsets_of(is_counted)[offsets_of(lengths)])
     is_toxic, parts = examples["is_toxic"].to_numpy(zero_copy_only=False), []
-    for packed in (numbers << 32 | np.roll(numbers, 1), numbers << 32):
+    for packed in (words | np.roll(numbers, 1)[is_counted], words):
         once_per_text, n_distinct = distinct_per_run(packed, lengths)
         for label in (True, False):
             distinct, counts = np.unique(packed[is_toxic.repeat(lengths) == label], return_counts=True)
@@ -151,13 +154,19 @@ def _evidence(shares: Sequence[float]) -> Column:
     return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
 
-def count_expressions(examples: DataFrame, shares: Sequence[float], chance_evidence: float) -> DataFrame:
-    """All words and the distinctive pairs, with each class's counts and distinct contexts.
+def count_expressions(
+    examples: DataFrame, shares: Sequence[float], chance_evidence: float, part: int, n_parts: int
+) -> DataFrame:
+    """One part of all words, and the distinctive pairs that end in them, with each class's counts and contexts.
 
     Only distinctive expressions have an ``evidence``.
     """
+
+    def count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
+        return _slice_counts(rows, part, n_parts)
+
     ddl = "before long, word long, is_toxic boolean, count long, texts long"
-    counted = map_slices(examples.select("text", "is_toxic"), _slice_counts, ddl)
+    counted = map_slices(examples.select("text", "is_toxic"), count_slice, ddl)
     sums = [
         F.sum(F.when(member, F.col(kind)).otherwise(0)).alias(f"{name}_{kind}")
         for name, member in _in_class().items()
@@ -214,10 +223,14 @@ def _parts(distinctive: DataFrame, shares: Sequence[float], discount: float) ->
     return parts.groupBy("part").agg(*sums).withColumnRenamed("part", "gram")
 
 
-def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Expressions:
-    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and list what is distinctive."""
+def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing(), passes: int = 1) -> Expressions:
+    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and list what is distinctive.
+
+    Each of the ``passes`` counts a part of the words and then frees its shuffle. That saves disk and changes no count.
+    """
     shares, chance = _class_shares(examples), smoothing.chance_evidence
-    counts = stage(count_expressions(examples, shares, chance)).withColumns(
+    parts = [stage(count_expressions(examples, shares, chance, part, passes)) for part in range(passes)]
+    counts = stack(parts).withColumns(
         {
             "gram": F.shiftleft("before", 1).bitwiseXOR(F.col("word")),
             "trust": F.coalesce(1 - chance / F.col("evidence"), F.lit(0.0)),

@@ -162,7 +162,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Sm
         examples = stage(labelled.groupBy("text").agg(*one_copy))
         per_fold = [partial(_ratios_from_others, examples, fold == number, smoothing) for number in range(folds)]
         chances = _calibration(stack(stage_result(spark, ratios) for ratios in per_fold).join(known, "rank"))
-        ratios = log_ratios(docs, fit_models(examples, smoothing))
+        ratios = log_ratios(docs, fit_models(examples, smoothing, passes=2))
         calibrated = (1 - _TIE_BREAK) * F.lit(chances)[_grid_step(ratio)] + _TIE_BREAK / (1 + F.exp(-ratio))
         return ratios.withColumn("score", F.coalesce(calibrated, F.lit(0.0)))
 
