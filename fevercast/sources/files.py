@@ -5,15 +5,19 @@ Every loader accepts a :data:`Delivery`: either the folder itself, or such a tab
 
 from __future__ import annotations
 
+import io
 import os
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
+from pyarrow import NativeFile
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fevercast.runtime import staged
+from fevercast.runtime import qualified_path, staged
 
 Delivery = str | os.PathLike | DataFrame
 
@@ -21,6 +25,7 @@ LINE_ID = ("file_path", "line_no")
 ARRIVAL = ("received_at", *LINE_ID)
 # The file systems that both Hadoop and PyArrow can open.
 ARROW_SCHEMES = ("file", "hdfs", "viewfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
+READ_BYTES = 256 << 10
 
 
 def arrow_location(path: str) -> tuple[FileSystem, str]:
@@ -28,6 +33,54 @@ def arrow_location(path: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@"))
 
 
+def tasks_can_open(spark: SparkSession, delivery: Delivery) -> bool:
+    """Whether a delivery is a folder whose files Python tasks can open by themselves."""
+    if isinstance(delivery, DataFrame):
+        return False
+    return qualified_path(spark, os.fspath(delivery)).split(":")[0] in ARROW_SCHEMES
+
+
+class StorageFault(Exception):
+    """The file system failed. It is no ``OSError``, which decoders such as ``zipfile`` report as a damaged file."""
+
+
+class _RangeReads(io.RawIOBase):
+    """A file that seeks as bytes in memory do, so an offset that damage has put outside it is no storage fault."""
+
+    def __init__(self, file: NativeFile, path: str) -> None:
+        self._file, self._path, self._size, self._position = file, path, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        if whence == io.SEEK_SET and offset < 0:
+            raise ValueError(f"negative seek value {offset}")
+        self._position = max(offset + (0, self._position, self._size)[whence], 0)
+        return self._position
+
+    def readinto(self, buffer: memoryview) -> int:
+        wanted = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(wanted, self._position) if wanted > 0 else b""
+        except OSError as error:
+            raise StorageFault(f"Could not read {self._path}") from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+@contextmanager
+def opened_in_task(path: str) -> Iterator[io.BufferedReader]:
+    """A file of :func:`open_files`, of which only the ranges that are read get fetched."""
+    files, location = arrow_location(path)
+    with files.open_input_file(location) as file:
+        yield io.BufferedReader(_RangeReads(file, path), READ_BYTES)
+
+
 def _recursive(spark: SparkSession, name_pattern: str) -> DataFrameReader:
     return spark.read.options(recursiveFileLookup=True, pathGlobFilter=name_pattern)
 
@@ -113,3 +166,9 @@ def read_files(spark: SparkSession, delivery: Delivery, name_pattern: str = "*")
         return delivery
     scan = _recursive(spark, name_pattern).format("binaryFile").load(os.fspath(delivery))
     return scan.select(scanned_path(), F.col("content").alias("file_bytes"), scanned_time())
+
+
+def open_files(spark: SparkSession, delivery: Delivery, name_pattern: str = "*") -> DataFrame:
+    """Like :func:`read_files`, but without the bytes where :func:`opened_in_task` can get them, at any file size."""
+    files = read_files(spark, delivery, name_pattern)
+    return files.drop("file_bytes") if tasks_can_open(spark, delivery) else files

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.functions.parsing import file_name, parse_compact_date, parse_iso_date, trimmed_or_null
-from fevercast.runtime import qualified_path, task_count
-from fevercast.sources.files import ARROW_SCHEMES, Delivery, read_files
+from fevercast.runtime import task_count
+from fevercast.sources.files import Delivery, read_files, tasks_can_open
 from fevercast.sources.layer_ranges import SPLIT_BYTES, read_record_ranges
 
 RUN_RECORDS = 2048
@@ -31,7 +31,7 @@ def open_layers(
     spark: SparkSession, delivery: Delivery, names: Sequence[str], split_bytes: int = SPLIT_BYTES
 ) -> DataFrame:
     """The files with some names, for :func:`read_layers`. Where only Hadoop can open them, each is read whole."""
-    if isinstance(delivery, DataFrame) or qualified_path(spark, os.fspath(delivery)).split(":")[0] not in ARROW_SCHEMES:
+    if not tasks_can_open(spark, delivery):
         return read_files(spark, delivery, "*.dbf").where(file_name("file_path").isin(list(names)))
     return read_record_ranges(spark, delivery, names, split_bytes)
 

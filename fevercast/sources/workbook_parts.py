@@ -1,6 +1,6 @@
 """Cutting a sheet and the shared strings of an ``.xlsx`` file into pieces while they are being unzipped.
 
-Neither is ever held whole, so a task needs the compressed file and a few chunks, however large the sheet is.
+Neither is ever held whole, and other parts aren't read, so a task needs a few chunks however large the file is.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ import zipfile
 import zlib
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
+from typing import BinaryIO
 from xml.etree import ElementTree
 from xml.parsers import expat
 
@@ -66,8 +67,9 @@ class Sheet:
     All damage shows here, so that nothing is handed on from a workbook that would fail half-way.
     """
 
-    def __init__(self, content: bytes, sheet: str, names: Sequence[str]) -> None:
-        self._book, self._strings_part, parts = zipfile.ZipFile(io.BytesIO(content)), None, {}
+    def __init__(self, content: bytes | BinaryIO, sheet: str, names: Sequence[str]) -> None:
+        file = content if isinstance(content, io.IOBase) else io.BytesIO(content)
+        self._book, self._strings_part, parts = zipfile.ZipFile(file), None, {}
         for link in ElementTree.XML(self._book.read("xl/_rels/workbook.xml.rels")):
             part = parts[link.attrib["Id"]] = posixpath.normpath(posixpath.join("/xl", link.attrib["Target"]))[1:]
             if link.attrib["Type"].endswith("/sharedStrings") and part in self._book.namelist():

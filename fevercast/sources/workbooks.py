@@ -3,6 +3,7 @@
 One step unzips each workbook bit by bit, into runs of rows and lists of shared strings. A join brings each run the
 strings that it refers to, at one row per run and string however often a string is used. Spark deals the runs out, so a
 very large sheet is parsed in parallel, and a second step lists their cells. Typing is left to column expressions.
+A workbook in a folder is read where it lies, so its other sheets and its pictures cost nothing.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from collections.abc import Iterator, Mapping, Sequence
 from datetime import date
 from functools import partial
 from itertools import islice
+from typing import BinaryIO
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from pyspark.sql import functions as F
 from fevercast.functions.parsing import parse_digits
 from fevercast.operators.frames import stack, unpack_rows
 from fevercast.runtime import staged, task_count
+from fevercast.sources.files import opened_in_task
 from fevercast.sources.workbook_parts import DAMAGE, RUN_ROWS, Sheet, run_rows
 
 SERIAL_DAY_ZERO = date(1899, 12, 30)
@@ -29,7 +32,7 @@ _PIECE_DDL = """file_path string, reason string, strings map<string, string>,
 _ROW_DDL = "file_path string, row_no int, cells array<struct<text: string, number: string>>"
 
 
-def workbook_pieces(sheet_name: str, names: Sequence[str], path: str, content: bytes) -> Iterator[tuple]:
+def workbook_pieces(sheet_name: str, names: Sequence[str], path: str, content: bytes | BinaryIO) -> Iterator[tuple]:
     """Rows that each hold some shared ``strings`` or a run of the sheet, or one row with a ``reason``."""
     try:
         sheet = Sheet(content, sheet_name, names)
@@ -43,6 +46,12 @@ def workbook_pieces(sheet_name: str, names: Sequence[str], path: str, content: b
         yield path, None, None, rows_before, xml, sheet.columns, sheet.strings_in(xml)
 
 
+def pieces_in_place(sheet_name: str, names: Sequence[str], path: str) -> Iterator[tuple]:
+    """:func:`workbook_pieces` of a file in a folder. A failing file system fails the task, so that Spark retries it."""
+    with opened_in_task(path) as file:
+        yield from workbook_pieces(sheet_name, names, path, file)
+
+
 def _parse_run(path: str, rows_before: int, xml: bytes, wanted: list[int], strings: list | None) -> Iterator[tuple]:
     for row_no, cells in run_rows(xml, rows_before, dict(strings or ()).get):
         yield path, row_no, [cells.get(column) for column in wanted]
@@ -53,10 +62,11 @@ def read_sheet(files: DataFrame, sheet: str, columns: Mapping[str, str]) -> Data
 
     ``columns`` maps header names to output names. Each output is a cell for :func:`text_cell`, :func:`whole_cell` or
     :func:`date_cell`. A file that is damaged, or lacks the sheet or a column, gives one row that holds only a
-    ``reason``.
+    ``reason``. Files that come without their ``file_bytes`` are opened by their path.
     """
-    cut = partial(workbook_pieces, sheet, list(columns))
-    pieces = staged(unpack_rows(files.select("file_path", "file_bytes"), cut, _PIECE_DDL, _PIECES_PER_BATCH))
+    cut, content = (workbook_pieces, ["file_bytes"]) if "file_bytes" in files.columns else (pieces_in_place, [])
+    books = files.select("file_path", *content)
+    pieces = staged(unpack_rows(books, partial(cut, sheet, list(columns)), _PIECE_DDL, _PIECES_PER_BATCH))
     strings = pieces.select("file_path", F.explode("strings").alias("index", "text"))
     used = pieces.select(*_RUN, F.explode("uses").alias("index")).join(strings, ["file_path", "index"])
     per_run = used.groupBy(*_RUN).agg(F.map_from_entries(F.collect_list(F.struct("index", "text"))))

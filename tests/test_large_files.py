@@ -3,16 +3,18 @@
 import random
 import struct
 import tracemalloc
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.sql import functions as F
 
 from fevercast.operators import lines
 from fevercast.plans.sites import site_rows
-from fevercast.sources import layer_ranges, layers, workbook_parts
+from fevercast.sources import layer_ranges, workbook_parts
+from fevercast.sources.files import READ_BYTES, StorageFault, open_files
 from fevercast.sources.layers import open_layers, read_layers, unreadable_layers
 from fevercast.sources.records import read_records
-from fevercast.sources.workbooks import workbook_pieces
+from fevercast.sources.workbooks import pieces_in_place, workbook_pieces
 from tests.deliveries import SITE_HEADER, binary_files, csv_records, layer, workbook, write_files
 from tests.support import assert_rows, finished_tasks, settings, total
 
@@ -39,7 +41,7 @@ def numbered_layer(count):
 
 @pytest.mark.parametrize("split_bytes, schemes", [(1000, ["file"]), (layer_ranges.SPLIT_BYTES, ["file"]), (1000, [])])
 def test_ranges_of_any_size_give_the_rows_of_whole_files(spark, tmp_path, monkeypatch, split_bytes, schemes):
-    monkeypatch.setattr(layers, "ARROW_SCHEMES", schemes)
+    monkeypatch.setattr("fevercast.sources.files.ARROW_SCHEMES", schemes)
     good = numbered_layer(300)
     contents = {"good 100% #1+?": good, "cut off": good[:-5], "text": b"UTF-8", "no records": numbered_layer(0)}
     contents |= {"other version": b"\x07" + good[1:], "narrow": good[:10] + struct.pack("<H", 3) + good[12:]}
@@ -82,6 +84,45 @@ def test_decoding_a_sheet_takes_no_more_memory_when_it_grows_tenfold():
     assert large < 1.2 * small
 
 
+def test_a_workbook_of_three_gigabytes_is_read_where_it_lies(spark, tmp_path):
+    # A zip file is read from its end, so the hole before it stands for parts that the sheet doesn't need.
+    path = tmp_path / "100% #1+é.xlsx"
+    with path.open("wb") as file:
+        file.seek(3 << 30)
+        file.write(sites(50))
+    rows = site_rows(open_files(spark, tmp_path)).where("row_no > 1")
+    assert_rows(rows.select("postal", "sector_id"), [(n, f"<row> {n}") for n in range(50)])
+    assert peak_bytes(pieces_in_place("Sheet1", SITE_HEADER, f"file:{path}")) < 4 * READ_BYTES
+
+
+def test_workbooks_are_read_whole_where_tasks_cannot_open_them(spark, tmp_path, monkeypatch):
+    write_files(tmp_path, {"a.xlsx": sites(9), "b.xlsx": sites(9)[:-30]})
+    in_place = open_files(spark, tmp_path)
+    monkeypatch.setattr("fevercast.sources.files.ARROW_SCHEMES", [])
+    whole = open_files(spark, tmp_path)
+    assert set(whole.columns) - set(in_place.columns) == {"file_bytes"}
+    assert_rows(site_rows(in_place), site_rows(whole))
+
+
+def test_damage_is_judged_alike_in_a_folder_and_in_a_landed_file(tmp_path):
+    good = sites(5)
+    cuts = range(0, len(good), 3)
+    versions = [*[good[:n] for n in cuts], *[good[n:] for n in cuts], *[good[:n] + b"~" + good[n + 1 :] for n in cuts]]
+    for content in versions:
+        path = f"file:{write_files(tmp_path, {'a.xlsx': content})}/a.xlsx"
+        landed = list(workbook_pieces("Sheet1", SITE_HEADER, path, content))
+        assert list(pieces_in_place("Sheet1", SITE_HEADER, path)) == landed
+
+
+def test_a_failing_file_system_is_not_taken_for_a_damaged_workbook(monkeypatch):
+    system = MagicMock()
+    file = system.open_input_file.return_value.__enter__.return_value
+    file.size.return_value, file.read_at.side_effect = 1000, OSError("timed out")
+    monkeypatch.setattr("fevercast.sources.files.arrow_location", lambda path: (system, path))
+    with pytest.raises(StorageFault):
+        list(pieces_in_place("Sheet1", SITE_HEADER, "file:/a.xlsx"))
+
+
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 500])
 def test_chunks_may_end_anywhere_in_a_sheet(monkeypatch, chunk_bytes):
     monkeypatch.setattr(workbook_parts, "CHUNK_BYTES", chunk_bytes)
