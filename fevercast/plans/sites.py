@@ -16,7 +16,7 @@ from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.quarantine import LoadReport, accepted, quarantine, rejected
 from fevercast.sinks.warehouse import Warehouse
-from fevercast.sources.files import Delivery, read_files
+from fevercast.sources.files import Delivery, open_files
 from fevercast.sources.stored import read_table
 from fevercast.sources.workbooks import date_cell, read_sheet, text_cell, whole_cell
 
@@ -69,7 +69,7 @@ def _without_headers(rows: DataFrame) -> DataFrame:
 
 
 def _delivered_site_rows(spark: SparkSession, delivery: Delivery) -> DataFrame:
-    return site_rows(read_files(spark, delivery, "*.xlsx").where(file_name("file_path").isin(*SITE_WORKBOOKS)))
+    return site_rows(open_files(spark, delivery, "*.xlsx").where(file_name("file_path").isin(*SITE_WORKBOOKS)))
 
 
 def sum_dwellings(rows: DataFrame) -> DataFrame:
@@ -83,7 +83,7 @@ def scan_workbooks(
     warehouse: Warehouse, delivery: Delivery, sheet: str = SITE_SHEET, name: str = "workbooks"
 ) -> DataFrame:
     """The typed rows of one sheet of every workbook below a folder. Unreadable files go to ``<name>_rejected``."""
-    rows = staged(_without_headers(site_rows(read_files(warehouse.spark, delivery), sheet)))
+    rows = staged(_without_headers(site_rows(open_files(warehouse.spark, delivery), sheet)))
     quarantine(rows, warehouse, name, REJECTED_SITES)
     return accepted(rows)
 
@@ -125,7 +125,7 @@ def load_sites_strictly(warehouse: Warehouse, delivery: Delivery, table: str = "
     target = KeyedTable(warehouse, table, schemas.SITE_RELEASE)
     rows = staged(_delivered_site_rows(warehouse.spark, delivery))
     batches = sum_dwellings(rows.dropna(subset=SITE_IDENTITY)).fillna({"total_dwelling": 0})
-    stored = target.read().select("postal", F.lit(True).alias("stored"))
+    stored = target.lookup(rows.dropna(subset=SITE_IDENTITY)).select("postal", F.lit(True).alias("stored"))
     checked = staged(
         with_key_totals(batches, ["postal"], ROW_ID, uses=(F.sum, F.lit(1)))
         .join(stored, "postal", "left")

@@ -107,6 +107,8 @@ SITE_RELEASE = TableSpec(
         "total_dwelling": ("bigint", "Dwellings at the site"),
     },
     key=("postal",),
+    bucket_columns=("postal",),
+    buckets=8,
 )
 
 CASES = TableSpec(

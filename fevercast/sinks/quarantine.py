@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +44,12 @@ def one_accepted_per_key(
 
 
 def quarantine(parsed: DataFrame, warehouse: Warehouse, table: str, spec: TableSpec = REJECTED_LINES) -> int:
-    """Record the rejected rows in ``<table>_rejected``, each only once, and return how many there are."""
+    """Record the rejected rows in ``<table>_rejected``, each only once, and return how many there are.
+
+    They are stored by the first column of their key, usually the file. So a delivery is compared with what was set
+    aside from its own files, and not with all that was ever rejected.
+    """
+    if not (spec.bucket_columns or spec.date_column):
+        spec = replace(spec, bucket_columns=spec.key[:1], buckets=1)
     load = KeyedTable(warehouse, f"{table}_rejected", spec).insert_new(rejected(parsed))
     return load.rows + load.skipped

@@ -11,14 +11,15 @@ import pytest
 from fevercast import schemas
 from fevercast.operators.frames import conform_columns, local_frame
 from fevercast.operators.keys import KeyViolation
-from fevercast.plans import case_loads, training
+from fevercast.plans import case_loads, sites, training
 from fevercast.sinks import keyed, lookups
 from fevercast.sinks.key_index import KeyIndex
 from fevercast.sinks.keyed import KeyedTable
+from fevercast.sinks.quarantine import quarantine
 from fevercast.sinks.versioned import VersionedTable
 from fevercast.sources.stored import ParquetFolder, column_types
 from fevercast.streaming.runner import add_up
-from tests.deliveries import lines, table
+from tests.deliveries import SITE_HEADER, binary_files, lines, table, workbook
 from tests.support import Stop, assert_rows, finished_tasks, settings, stopping, total
 
 DAYS = [date(2023, 1, 1) + timedelta(number) for number in range(365)]
@@ -140,6 +141,29 @@ def test_keys_that_a_stopped_load_has_indexed_do_not_count_as_stored(spark, ware
         stored.insert_new(cases(spark.range(4, 6)), on_conflict="error")
 
 
+@pytest.mark.parametrize("load", [sites.load_release_sites, sites.load_sites_strictly])
+def test_a_site_delivery_reads_a_page_per_site_of_a_large_table(spark, warehouse, load):
+    postals = {"stored": range(0, 100_000, 1000), "new": range(-100, 0)}
+    sheets = {office: [[postal, "H", "A", DAYS[0], 1] for postal in own] for office, own in postals.items()}
+    books = {f"{office}/hdb.xlsx": workbook({"Sheet1": [SITE_HEADER, *rows]}) for office, rows in sheets.items()}
+    KeyedTable(warehouse, "site_release", schemas.SITE_RELEASE).insert_new(spark.range(300_000).toDF("postal"))
+    with finished_tasks(spark) as tasks:
+        load(warehouse, binary_files(spark, books))
+    assert total(tasks, "read") < 2 * 200 * lookups.PAGE_ROWS
+    assert_rows(warehouse.read("site_release").selectExpr("count(*)", "sum(total_dwelling)"), [(300_100, 100)])
+
+
+def test_rejected_lines_are_compared_only_with_those_of_their_own_files(spark, warehouse):
+    def rejected_lines(numbers):
+        return numbers.selectExpr("string(id DIV 50) AS file_path", "id % 50 AS line_no", "'no date' AS reason")
+
+    quarantine(rejected_lines(spark.range(300_000)), warehouse, "rainfall")
+    with finished_tasks(spark) as tasks:
+        assert quarantine(rejected_lines(spark.range(299_900, 300_400)), warehouse, "rainfall") == 500
+    assert total(tasks, "read") < 10_000
+    assert warehouse.read("rainfall_rejected").count() == 300_400
+
+
 def test_bloom_filters_spare_new_keys_even_their_pages(spark, warehouse):
     stored = KeyedTable(warehouse, "counts", BY_NAME)
     stored.append(spark.range(200_000).toDF("name"))
