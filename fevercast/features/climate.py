@@ -20,6 +20,7 @@ from fevercast.operators.frames import stack
 from fevercast.operators.series import along, by_series, lag_or_zero, mean_centred, rolling_mean, rolling_sum
 
 WINDOW_WEEKS = 12
+SEA_LAG = 4
 WEEKDAY_RAIN = ("rain_mon", "rain_tue", "rain_wed", "rain_thu", "rain_fri", "rain_sat", "rain_sun")
 
 
@@ -92,7 +93,9 @@ def roll_heat(
     return weeks.select(*keys, "week_start", feature.alias(f"max_t_scale_{window}_wk_avg_{lag}"))
 
 
-def rolled_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = WINDOW_WEEKS, lag: int = 4) -> DataFrame:
+def rolled_sea_anomaly(
+    sea_surface: DataFrame, period: Period, window: int = WINDOW_WEEKS, lag: int = SEA_LAG
+) -> DataFrame:
     """The anomaly by ``obs_date``, averaged over ``window`` rows and lagged, as ``nino34_<window>_wk_avg_<lag>``."""
     by_date = along((), "obs_date")
     feature = lag_or_zero(rolling_mean(nan_to_null("ssta"), by_date, window), by_date, lag)
@@ -100,7 +103,9 @@ def rolled_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = WIN
     return dated.select("obs_date", feature.alias(f"nino34_{window}_wk_avg_{lag}"))
 
 
-def weekly_sea_anomaly(sea_surface: DataFrame, period: Period, window: int = WINDOW_WEEKS, lag: int = 4) -> DataFrame:
+def weekly_sea_anomaly(
+    sea_surface: DataFrame, period: Period, window: int = WINDOW_WEEKS, lag: int = SEA_LAG
+) -> DataFrame:
     """:func:`rolled_sea_anomaly` by ``week_start``. Of several rows in a week, the latest counts."""
     rolled = rolled_sea_anomaly(sea_surface, period, window, lag)
     feature = rolled.columns[-1]

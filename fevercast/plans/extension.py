@@ -1,7 +1,8 @@
 """A district training table that grows by new weeks, on the heat scale that its models were fitted on.
 
 Beside the table lies ``<dataset>_state``: what its windows carry over from the weeks that are closed. An extension
-reads that and the readings and returns of the open weeks, so its cost doesn't grow with the history.
+reads that and the readings and returns of the open weeks, so its cost doesn't grow with the history. Bulletins come
+late and revise earlier weeks, so of the sea the state keeps only the date from which its rows are still needed.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.features import carried
-from fevercast.features.climate import heat_centres
+from fevercast.features.climate import SEA_LAG, WINDOW_WEEKS, heat_centres
 from fevercast.features.training import match_weeks, training_table
 from fevercast.features.weeks import DISTRICT
 from fevercast.functions.dates import Period
@@ -27,24 +28,35 @@ from fevercast.sources.stored import Filtered, ParquetFolder, Tables
 
 # The source of the one row of a state that gives the Monday of the first week that isn't closed.
 _OPEN = "open"
+# The source of the one that gives the first date of the sea rows behind that week's rolled and lagged anomaly.
+_SEA = "sea"
+_SEA_ROWS = WINDOW_WEEKS + SEA_LAG - 1
 
 
 def _monday(day: date) -> date:
     return day - timedelta(days=day.weekday())
 
 
-def _close_weeks(warehouse: Warehouse, dataset: str, values: DataFrame, open_from: date) -> None:
+def _sea_needed(tables: Tables, closed: Period) -> Period:
+    """The end of a period whose sea rows still bear on later weeks."""
+    dates = tables.read("sea_surface").where(closed.contains("obs_date")).select("obs_date")
+    latest = dates.orderBy(F.desc("obs_date")).take(_SEA_ROWS)
+    return Period(latest[-1].obs_date, closed.end) if len(latest) == _SEA_ROWS else closed
+
+
+def _close_weeks(warehouse: Warehouse, dataset: str, values: DataFrame, open_from: date, sea: Period) -> None:
     """Store the state after the weeks before a Monday. It names that Monday, so the two change together."""
     state = carried.state_of(values.where(F.col("week_start") < open_from), DISTRICT)
-    mark = local_frame(warehouse.spark, [(_OPEN, open_from)], "source string, week_start date")
-    warehouse.publish(stack([state, mark]), f"{dataset}_state", "What the windows carry over from the closed weeks")
+    marks = local_frame(warehouse.spark, [(_OPEN, open_from), (_SEA, sea.start)], "source string, week_start date")
+    warehouse.publish(stack([state, marks]), f"{dataset}_state", "What the windows carry over from the closed weeks")
 
 
 def _close_history(warehouse: Warehouse, dataset: str, tables: Tables, period: Period) -> None:
     # Dry days restart with each ISO year, so the older rain, which is most of the data, isn't read.
     last_year = Period(start=date.fromisocalendar(period.end.isocalendar().year, 1, 1))
     sources = Filtered(tables, {"rainfall": last_year.contains("obs_date")})
-    _close_weeks(warehouse, dataset, carried.weekly_values(sources, period, DISTRICT), _monday(period.end))
+    values, open_from = carried.weekly_values(sources, period, DISTRICT), _monday(period.end)
+    _close_weeks(warehouse, dataset, values, open_from, _sea_needed(tables, Period(period.start, open_from)))
 
 
 def _add_weeks(warehouse: Warehouse, dataset: str, weeks: DataFrame) -> DataFrame:
@@ -86,18 +98,19 @@ def extend_dataset(
     if reopen or not warehouse.exists(state_table):
         _close_history(warehouse, dataset, tables, period)
     state = warehouse.read(state_table)
-    open_from = state.where(F.col("source") == _OPEN).first().week_start
+    marks = dict(state.where(F.col("source").isin(_OPEN, _SEA)).select("source", "week_start").collect())
+    open_from, sea_from = marks[_OPEN], marks.get(_SEA, period.start)
     if until and until <= open_from:
         return warehouse.read(dataset).limit(0)
 
     values = staged(carried.weekly_values(tables, Period(open_from, until), DISTRICT, state))
     features = carried.rolled_features(values, DISTRICT, warehouse.read(f"{dataset}_centres"))
     population = tables.read("district_population").where(F.col("cal_year") >= open_from.year)
-    weeks = match_weeks(*features, tables.read("sea_surface"), population, Period(period.start, until), DISTRICT)
+    weeks = match_weeks(*features, tables.read("sea_surface"), population, Period(sea_from, until), DISTRICT)
     added = _add_weeks(warehouse, dataset, weeks.where(F.col("week_date") >= max(open_from, period.end)))
     # The weeks go first: after a stop in between, a rerun finds the same ones and skips them.
     if until:
-        _close_weeks(warehouse, dataset, values, _monday(until))
+        _close_weeks(warehouse, dataset, values, _monday(until), _sea_needed(tables, Period(sea_from, _monday(until))))
     return added
 
 

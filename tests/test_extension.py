@@ -18,7 +18,9 @@ NEW_YEAR = date(2024, 1, 1)
 
 
 def only(tables, period):
-    return Filtered(tables, {name: period.contains(column) for name, column in DATED_BY.items()})
+    """The rows of a period, and the sea from 20 weeks before it."""
+    sea = {"sea_surface": F.col("obs_date") >= period.start - timedelta(weeks=20)} if period.start else {}
+    return Filtered(tables, {name: period.contains(column) for name, column in DATED_BY.items()} | sea)
 
 
 def test_runs_that_see_only_their_own_weeks_add_up_to_a_full_rebuild(spark, warehouse, small_dir, monkeypatch):
@@ -44,6 +46,30 @@ def test_runs_that_see_only_their_own_weeks_add_up_to_a_full_rebuild(spark, ware
     assert len(scans) == 3 and all("_date,2024-03-11)" in scan for scan in scans)
 
 
+def test_the_sea_is_read_from_the_last_rows_that_count_with_their_revisions(spark, warehouse):
+    def store(name, rows):
+        warehouse.publish(table(spark, name, rows), name, "Made up")
+
+    def store_sea(anomalies):
+        store("sea_surface", [(NEW_YEAR + timedelta(2, weeks=week), 27.0, ssta) for week, ssta in anomalies.items()])
+
+    def anomaly_of(week):
+        added = extension.extend_dataset(warehouse, "weeks", until=NEW_YEAR + timedelta(weeks=week + 1))
+        return added.first().nino34_12_wk_avg_4
+
+    store("temperature", [("A", NEW_YEAR + timedelta(weeks=week), 30.0, None, None, 1) for week in (-2, 0, 1)])
+    for name in ("rainfall", "strain_weeks", "district_population"):
+        store(name, [])
+    store_sea({week: float(week) for week in range(-100, 1, 2)})
+    extension.start_dataset(warehouse, "weeks")
+
+    # Only every second week has a row, so week 0 takes the mean of the weeks -30 to -8, and week 1 that of -28 to -6.
+    assert anomaly_of(0) == -19
+    assert warehouse.read("weeks_state").where("source = 'sea'").first().week_start == date(2023, 6, 21)
+    store_sea({week: float(week) for week in range(-26, 1, 2)} | {-28: -16.0, 1: 1.0})
+    assert anomaly_of(1) == -17 + 1
+
+
 def test_an_extension_worked_out_by_hand(spark, warehouse):
     def store(name, rows):
         warehouse.publish(table(spark, name, rows), name, "Made up")
