@@ -11,6 +11,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from fevercast.plans import (
+    calibration,
     case_loads,
     chain,
     evaluation,
@@ -52,6 +53,8 @@ ARGUMENTS = {
     "--until": {"type": date.fromisoformat, "help": "Monday of the first week that is still being reported"},
     "--draws": {"type": int, "help": "number of posterior draws"},
     "--seed": {"type": int, "help": "seed of the posterior draws"},
+    "--bins": {"type": int, "help": "number of equally likely parts of a count's range"},
+    "--usual-share": {"type": float, "help": "share of the fitted weeks whose rate counts as usual"},
     "--reopen": {"action": "store_true", "help": "read the closed weeks again"},
     "--multiline": {"action": "store_true", "help": "let quoted cells hold line breaks"},
     "--fail-if-refused": {"action": "store_true", "help": "store nothing if any file is refused"},
@@ -87,6 +90,9 @@ COMMANDS: dict[str, tuple[Callable, list[str]]] = {
     "smooth": (trends.smooth_districts, ["experiment", "--tables"]),
     "find-false-zeros": (likelihoods.find_false_zeros, ["experiment", "--tables"]),
     "compare-families": (likelihoods.compare_families, ["experiments", "--tables"]),
+    "choose-family": (likelihoods.choose_family, ["experiment", "--tables"]),
+    "check-calibration": (calibration.check_calibration, ["experiment", "--tables", "--bins"]),
+    "warn-of-outbreaks": (calibration.warn_of_outbreaks, ["experiment", "--tables", "--usual-share"]),
     "refit": (forecasts.refit_quickly, ["experiment", "--tables"]),
     "regress": (forecasts.regress_pooled, ["experiment", "--tables"]),
     "evaluate": (evaluation.evaluate, ["experiments", "--tables"]),
