@@ -14,7 +14,7 @@ it, which is 0 for a single word. A ``gram`` folds the two into one such key.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -118,72 +118,108 @@ class Expressions(NamedTuple):
     discount: float
 
 
+class Counts(NamedTuple):
+    """All words and the distinctive pairs of some examples, and each class's share of those examples' bytes.
+
+    The ``rows`` have each class's counts and contexts. Only distinctive expressions have an ``evidence``.
+    """
+
+    rows: DataFrame
+    shares: Sequence[float]
+
+
+def fold_of(folds: int) -> Column:
+    """The fold of an example, which its text alone decides."""
+    return F.crc32("text") % folds
+
+
 def _slice_counts(examples: pa.RecordBatch, part: int, n_parts: int) -> pa.RecordBatch:
     numbers, lengths, hashes = _numbered_words(examples["text"])
     is_counted = (hashes % n_parts == part).take(numbers)
     words, lengths = numbers[is_counted] << 32, np.diff(offsets_of(is_counted)[offsets_of(lengths)])
-    is_toxic, parts = examples["is_toxic"].to_numpy(zero_copy_only=False), []
+    cells, parts = examples["cell"].to_numpy(), []
     for packed in (words | np.roll(numbers, 1)[is_counted], words):
         once_per_text, n_distinct = distinct_per_run(packed, lengths)
-        for label in (True, False):
-            distinct, counts = np.unique(packed[is_toxic.repeat(lengths) == label], return_counts=True)
-            _, n_texts = np.unique(once_per_text[is_toxic.repeat(n_distinct) == label], return_counts=True)
+        for cell in np.unique(cells):
+            distinct, counts = np.unique(packed[(cells == cell).repeat(lengths)], return_counts=True)
+            _, n_texts = np.unique(once_per_text[(cells == cell).repeat(n_distinct)], return_counts=True)
             key = {"before": hashes.take(distinct & _NUMBER_BITS), "word": hashes.take(distinct >> 32)}
-            columns = {**key, "is_toxic": np.full(len(distinct), label), "count": counts, "texts": n_texts}
+            columns = {**key, "cell": np.full(len(distinct), cell), "count": counts, "texts": n_texts}
             parts.append(pa.record_batch(columns))
     return pa.concat_batches(parts)
 
 
-def _in_class() -> dict[str, Column]:
-    return dict(zip(CLASSES, (F.col("is_toxic"), ~F.col("is_toxic"))))
+class _Subset(NamedTuple):
+    """The examples of some folds. A cell is one class of one fold, and each class has its ``cells`` and its share."""
 
+    cells: list[list[int]]
+    shares: list[float]
 
-def _class_shares(examples: DataFrame) -> list[float]:
-    """Each class's share of all the examples' bytes."""
-    sizes = examples.select(*[F.zeroifnull(F.sum(F.when(own, F.length("text")))) for own in _in_class().values()])
-    toxic, ordinary = sizes.first()
-    return [size / max(toxic + ordinary, 1) for size in (toxic, ordinary)]
+    @classmethod
+    def of(cls, folds: Sequence[int], cell_bytes: Mapping[int, int]) -> _Subset:
+        cells = [[fold * len(CLASSES) + place for fold in folds] for place in range(len(CLASSES))]
+        sizes = [sum(cell_bytes.get(cell, 0) for cell in own) for own in cells]
+        return cls(cells, [size / max(sum(sizes), 1) for size in sizes])
 
+    def per_class(self, kind: str) -> list[Column]:
+        return [sum(F.col(f"{kind}_{cell}") for cell in own) for own in self.cells]
 
-def _evidence(shares: Sequence[float]) -> Column:
-    """The G statistic of an expression. There is none unless both classes have examples."""
-    if not all(shares):
-        return F.lit(0.0)
-    holders = [F.col(f"{name}_texts") for name in CLASSES]
-    terms = [own * F.ln(own / sum(holders) / share) for own, share in zip(holders, shares)]
-    return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
+    def evidence(self) -> Column:
+        """The G statistic of an expression. There is none unless both classes have examples."""
+        if not all(self.shares):
+            return F.lit(0.0)
+        holders = self.per_class("texts")
+        terms = [own * F.ln(F.try_divide(own, sum(holders)) / share) for own, share in zip(holders, self.shares)]
+        return 2 * sum(F.coalesce(term, F.lit(0.0)) for term in terms)
 
 
-def count_expressions(
-    examples: DataFrame, shares: Sequence[float], chance_evidence: float, part: int, n_parts: int
-) -> DataFrame:
-    """One part of all words, and the distinctive pairs that end in them, with each class's counts and contexts.
-
-    Only distinctive expressions have an ``evidence``.
-    """
+def _count_part(dealt: DataFrame, subsets: Mapping[str, _Subset], chance: float, part: int, n_parts: int) -> DataFrame:
+    """One part of all words and the pairs that end in them, with a struct of the :class:`Counts` of each subset."""
 
     def count_slice(rows: pa.RecordBatch) -> pa.RecordBatch:
         return _slice_counts(rows, part, n_parts)
 
-    ddl = "before long, word long, is_toxic boolean, count long, texts long"
-    counted = map_slices(examples.select("text", "is_toxic"), count_slice, ddl)
+    counted = map_slices(dealt, count_slice, "before long, word long, cell int, count long, texts long")
     sums = [
-        F.sum(F.when(member, F.col(kind)).otherwise(0)).alias(f"{name}_{kind}")
-        for name, member in _in_class().items()
+        F.sum(F.when(F.col("cell") == cell, F.col(kind)).otherwise(0)).alias(f"{kind}_{cell}")
+        for cell in sorted({cell for subset in subsets.values() for own in subset.cells for cell in own})
         for kind in ("count", "texts")
     ]
-    grams = counted.groupBy("before", "word").agg(*sums).withColumn("evidence", _evidence(shares))
+    evidence = {label: subset.evidence() for label, subset in subsets.items()}
+    grams = counted.groupBy("before", "word").agg(*sums).withColumns(evidence)
 
-    # A pair adds a context to its last word, and is kept as a row of its own only if it is distinctive.
-    is_distinctive, is_own = F.col("evidence") > chance_evidence, F.col("level") == F.col("before")
-    both = F.when(is_distinctive & (F.col("before") != _NO_WORD), F.array(F.lit(_NO_WORD), "before"))
+    # A pair adds a context to its last word, and is kept as a row of its own only if it is distinctive in some subset.
+    is_kept, is_own = F.greatest(F.lit(0.0), *subsets) > chance, F.col("level") == F.col("before")
+    both = F.when(is_kept & (F.col("before") != _NO_WORD), F.array(F.lit(_NO_WORD), "before"))
     levels = grams.withColumn("level", F.explode(both.otherwise(F.array(F.lit(_NO_WORD)))))
-    totals = [F.max(F.when(is_own & is_distinctive, F.col("evidence"))).alias("evidence")]
-    for name in CLASSES:
-        count = F.col(f"{name}_count")
-        totals.append(F.sum(F.when(is_own, count).otherwise(0)).alias(f"{name}_count"))
-        totals.append(F.count_if(~is_own & (count > 0)).alias(f"{name}_contexts"))
-    return levels.groupBy("level", "word").agg(*totals).withColumnRenamed("level", "before")
+
+    def totals(label: str) -> Column:
+        fields = [F.max(F.when(is_own & (F.col(label) > chance), F.col(label))).alias("evidence")]
+        for name, count in zip(CLASSES, subsets[label].per_class("count")):
+            fields.append(F.sum(F.when(is_own, count).otherwise(0)).alias(f"{name}_count"))
+            fields.append(F.count_if(~is_own & (count > 0)).alias(f"{name}_contexts"))
+        return F.struct(*fields).alias(label)
+
+    return levels.groupBy("level", "word").agg(*map(totals, subsets)).withColumnRenamed("level", "before")
+
+
+def count_expressions(examples: DataFrame, chance_evidence: float, folds: int = 1, passes: int = 1) -> list[Counts]:
+    """The counts of all staged examples and then, if there are several ``folds``, of those outside each fold.
+
+    Examples have a binary ``text`` and ``is_toxic``. Each is counted once, however many of the results it is part of.
+    Each of the ``passes`` counts a part of the words and then frees its shuffle. That saves disk and changes no count.
+    """
+    cell = fold_of(folds) * len(CLASSES) + F.when(F.col("is_toxic"), 0).otherwise(1)
+    dealt, chosen = examples.select("text", cell.cast("int").alias("cell")), {"whole": range(folds)}
+    if folds > 1:
+        chosen |= {f"without_{fold}": [other for other in range(folds) if other != fold] for fold in range(folds)}
+    cell_bytes = dict(dealt.groupBy("cell").agg(F.sum(F.length("text"))).collect())
+    subsets = {label: _Subset.of(own, cell_bytes) for label, own in chosen.items()}
+    rows = stack(stage(_count_part(dealt, subsets, chance_evidence, part, passes)) for part in range(passes))
+    is_listed = (F.col("before") == _NO_WORD) & (sum(F.col(f"{name}_count") for name in CLASSES) > 0)
+    is_listed |= F.col("evidence").isNotNull()
+    own_rows = [rows.select("before", "word", f"{label}.*").where(is_listed) for label in subsets]
+    return [Counts(own, subset.shares) for own, subset in zip(own_rows, subsets.values())]
 
 
 def _per_class(table: pa.Table, kind: str) -> np.ndarray:
@@ -223,14 +259,10 @@ def _parts(distinctive: DataFrame, shares: Sequence[float], discount: float) ->
     return parts.groupBy("part").agg(*sums).withColumnRenamed("part", "gram")
 
 
-def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing(), passes: int = 1) -> Expressions:
-    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and list what is distinctive.
-
-    Each of the ``passes`` counts a part of the words and then frees its shuffle. That saves disk and changes no count.
-    """
-    shares, chance = _class_shares(examples), smoothing.chance_evidence
-    parts = [stage(count_expressions(examples, shares, chance, part, passes)) for part in range(passes)]
-    counts = stack(parts).withColumns(
+def list_expressions(counted: Counts, smoothing: Smoothing) -> Expressions:
+    """What is distinctive in some counts, which were made with the same evidence of chance."""
+    shares, chance = counted.shares, smoothing.chance_evidence
+    counts = counted.rows.withColumns(
         {
             "gram": F.shiftleft("before", 1).bitwiseXOR(F.col("word")),
             "trust": F.coalesce(1 - chance / F.col("evidence"), F.lit(0.0)),
@@ -241,3 +273,8 @@ def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing(), passes:
     is_strong = F.col("strength") >= frequency_floor(distinctive, "strength", smoothing.max_expressions)
     strong, weak = (listed.where(wanted).drop("strength") for wanted in (is_strong, ~is_strong))
     return Expressions(strong.toArrow(), weak, _totals(counts), smoothing.discount)
+
+
+def fit_models(examples: DataFrame, smoothing: Smoothing = Smoothing()) -> Expressions:
+    """Count all staged examples, which have a binary ``text`` and ``is_toxic``, and list what is distinctive."""
+    return list_expressions(*count_expressions(examples, smoothing.chance_evidence), smoothing)

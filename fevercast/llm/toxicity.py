@@ -21,7 +21,17 @@ from pyspark.sql import functions as F
 
 from fevercast.llm.batches import SLICE_BYTES, binaries_of, flat_bytes, map_slices, offsets_of, per_worker, positions_in
 from fevercast.llm.documents import KEY, KEY_DDL, key_columns, text_bytes, with_findings
-from fevercast.llm.kneser_ney import ClassModels, Expressions, Smoothing, fit_models, grams_of, word_pairs
+from fevercast.llm.kneser_ney import (
+    ClassModels,
+    Counts,
+    Expressions,
+    Smoothing,
+    count_expressions,
+    fold_of,
+    grams_of,
+    list_expressions,
+    word_pairs,
+)
 from fevercast.llm.staging import stage, stage_result
 from fevercast.operators.frames import stack
 
@@ -141,28 +151,28 @@ def _calibration(examples: DataFrame) -> list[float]:
     return np.interp(np.arange(2 * _GRID_LIMIT + 1), occupied, isotonic(n_toxic, n_texts)).tolist()
 
 
-def _ratios_from_others(examples: DataFrame, is_scored: Column, smoothing: Smoothing) -> DataFrame:
-    """The ratios of some examples under models of all the others."""
-    return log_ratios(examples.where(is_scored), fit_models(examples.where(~is_scored), smoothing))
+def _ratios_under(texts: DataFrame, counts: Counts, smoothing: Smoothing) -> DataFrame:
+    return log_ratios(texts, list_expressions(counts, smoothing))
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, smoothing: Smoothing = Smoothing(), folds: int = 2) -> DataFrame:
     """Add ``log_ratio`` and a ``score`` from 0 to 1, learnt from ``labels`` with ``doc_id`` and ``toxic`` (1 or 0).
 
-    In all, the labelled texts are counted as often as there are ``folds``.
+    One count of the labelled texts serves the final models and those of all ``folds``. Its rows widen with the folds.
     """
     if folds < 2:
         raise ValueError("The calibration needs at least two folds")
-    spark, fold = docs.sparkSession, F.crc32("text") % folds
+    spark, fold = docs.sparkSession, fold_of(folds)
 
     def score() -> DataFrame:
         known, ratio = _labels_by_rank(labels), F.col("log_ratio")
         labelled = docs.select(*key_columns(), text_bytes().alias("text")).join(known, "rank")
         one_copy = F.max("is_toxic").alias("is_toxic"), F.max_by("rank", "is_toxic").alias("doc_id")
         examples = stage(labelled.groupBy("text").agg(*one_copy))
-        per_fold = [partial(_ratios_from_others, examples, fold == number, smoothing) for number in range(folds)]
+        whole, *others = count_expressions(examples, smoothing.chance_evidence, folds, passes=2)
+        per_fold = [partial(_ratios_under, examples.where(fold == n), others[n], smoothing) for n in range(folds)]
         chances = _calibration(stack(stage_result(spark, ratios) for ratios in per_fold).join(known, "rank"))
-        ratios = log_ratios(docs, fit_models(examples, smoothing, passes=2))
+        ratios = _ratios_under(docs, whole, smoothing)
         calibrated = (1 - _TIE_BREAK) * F.lit(chances)[_grid_step(ratio)] + _TIE_BREAK / (1 + F.exp(-ratio))
         return ratios.withColumn("score", F.coalesce(calibrated, F.lit(0.0)))
 

@@ -12,7 +12,15 @@ import xxhash
 from pyspark.sql import functions as F
 
 from fevercast.llm import toxicity
-from fevercast.llm.kneser_ney import ClassModels, Smoothing, fit_models, grams_of, word_pairs
+from fevercast.llm.kneser_ney import (
+    ClassModels,
+    Smoothing,
+    count_expressions,
+    fit_models,
+    fold_of,
+    grams_of,
+    word_pairs,
+)
 from fevercast.llm.toxicity import isotonic, score_toxicity, validation_error
 from tests.llm.corpus import ODD_TEXTS, documents, labels, prose, words_of
 from tests.support import assert_rows
@@ -63,6 +71,15 @@ def test_each_context_has_a_distribution_per_class(docs, max_expressions):
     assert models.continuations.min() > 0 and models.backoff_weights.min() > 0
 
 
+def test_one_count_gives_each_fold_the_counts_of_the_others_alone(docs):
+    examples = docs.select(F.col("text").cast("binary"), is_toxic(F.col("doc_id")).alias("is_toxic")).dropna()
+    whole, _, without_second, _ = count_expressions(examples, 3.0, folds=3, passes=2)
+    for together, own in [(whole, examples), (without_second, examples.where(fold_of(3) != 1))]:
+        (alone,) = count_expressions(own, 3.0)
+        assert together.shares == alone.shares
+        assert_rows(together.rows, alone.rows)
+
+
 @pytest.fixture(scope="module")
 def known_labels(spark):
     return labels(spark, "toxic", [(doc_id, int(is_toxic(doc_id))) for doc_id in range(N_LABELLED)])
