@@ -18,6 +18,11 @@ def tridiagonal(diagonal: np.ndarray, links: np.ndarray) -> np.ndarray:
     return matrix
 
 
+def without_negligible(values: np.ndarray) -> np.ndarray:
+    """The values, with 0 for those too small to matter."""
+    return np.where(np.abs(values) < _NEGLIGIBLE, 0, values)
+
+
 def _tridiagonal_inverse(matrix: np.ndarray) -> np.ndarray:
     """The inverse of a positive definite matrix, row by row from its LDL' factors (Takahashi et al. 1973)."""
     pivots, links = matrix.diagonal().tolist(), matrix.diagonal(1).tolist()
@@ -28,8 +33,7 @@ def _tridiagonal_inverse(matrix: np.ndarray) -> np.ndarray:
         ratio, below = -links[row] / pivots[row], row + 1
         result[row, below:] = result[below:, row] = ratio * result[below, below:]
         result[row, row] += ratio * result[row, below]
-    result[np.abs(result) < _NEGLIGIBLE] = 0
-    return result
+    return without_negligible(result)
 
 
 def symmetric_inverse(matrix: np.ndarray, band: slice | None = None) -> np.ndarray:

@@ -20,11 +20,11 @@ from fevercast.model.experiment import AUTOREGRESSIVE, INDEPENDENT, WALK, Experi
 from fevercast.model.solver import (
     Design,
     Posterior,
-    Prior,
     autoregression,
     curvature_penalty,
     fit_posterior,
     posterior_mode,
+    series_prior,
     step_penalty,
 )
 
@@ -94,7 +94,7 @@ class _Series:
         if self.fitted_rows < self.experiment.min_fitted_rows:
             return {"status": TOO_SHORT, "fitted_rows": self.fitted_rows}, None
         try:
-            prior = Prior(self.experiment, list(map(self.positions, self.experiment.terms, self.levels)))
+            prior = series_prior(self.experiment, list(map(self.positions, self.experiment.terms, self.levels)))
             posterior = fit_posterior(*self.fitted, prior, self.experiment.overdispersed, self.experiment.zero_inflated)
         except np.linalg.LinAlgError:
             # One degenerate series is reported, and doesn't stop all the others.
@@ -122,11 +122,12 @@ class _Series:
             terms.append((term.name, sd, low, high, slots))
             labels += [(term.name, int(level)) for level in levels]
         level_rows = self.fitted[0].totals(np.ones(self.fitted_rows)).astype(int)
-        estimates = zip(level_rows, posterior.effects, np.sqrt(posterior.covariance.diagonal()))
+        covariance = posterior.dense_covariance()
+        estimates = zip(level_rows, posterior.effects, np.sqrt(covariance.diagonal()))
         return {
             "terms": terms,
             "effects": [(*label, *estimate) for label, estimate in zip(labels, estimates)],
-            "covariance": posterior.covariance[np.tril_indices(self.design.width)],
+            "covariance": covariance[np.tril_indices(self.design.width)],
         }
 
 

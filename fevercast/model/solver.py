@@ -16,12 +16,15 @@ from typing import NamedTuple
 import numpy as np
 
 from fevercast.model.banded import symmetric_inverse, times_blocks, times_tridiagonal, tridiagonal
+from fevercast.model.bordered import Blocks, BorderedInverse, Tridiagonal
 from fevercast.model.experiment import AUTOREGRESSIVE, INDEPENDENT, WALK, Experiment, Term
 
 START_SIZE = 10.0
 MAX_ITERATIONS = 100
 # Standard deviations and size have settled once their logarithms move less than this.
 HYPER_TOLERANCE = 0.01
+# An autoregression with more levels than this is never laid out as a square matrix.
+DENSE_LEVELS = 100
 
 _SUM_TO_ZERO_PRECISION = 1e6
 # The rate of the exponential prior on 1 / sqrt(size), which leans towards the Poisson model.
@@ -33,6 +36,8 @@ _START_PERSISTENCE, _PERSISTENCE_PROBE = 2.0, 0.01
 _ZERO_SHARE_STEPS = 50
 _BERNOULLI = {2: 1 / 6, 4: -1 / 30, 6: 1 / 42, 8: -1 / 30, 10: 5 / 66, 12: -691 / 2730}
 
+Covariance = np.ndarray | BorderedInverse
+
 
 def polygamma(order: int, x: np.ndarray) -> np.ndarray:
     """Derivative ``order + 1`` of ``ln(gamma(x))``, by eight steps of its recurrence and its asymptotic series."""
@@ -49,11 +54,14 @@ class Design:
     def __init__(self, slots: np.ndarray, width: int) -> None:
         self.slots, self.width = slots, width
         self._cells = (slots[:, :, None] * (width + 1) + slots[:, None, :]).reshape(-1, slots.shape[1] ** 2)
+        self._splits: dict[tuple[int, int], _SplitDesign] = {}
 
     def predict(self, effects: np.ndarray) -> np.ndarray:
         return np.append(effects, 0)[self.slots].sum(axis=1)
 
-    def variances(self, covariance: np.ndarray) -> np.ndarray:
+    def variances(self, covariance: Covariance) -> np.ndarray:
+        if isinstance(covariance, BorderedInverse):
+            return self._split(covariance.band).variances(covariance)
         return np.pad(covariance, (0, 1)).ravel()[self._cells].sum(axis=1)
 
     def totals(self, values: np.ndarray) -> np.ndarray:
@@ -64,6 +72,41 @@ class Design:
         cells = np.bincount(self._cells.ravel(), weights.repeat(self._cells.shape[1]), side**2)
         return cells.reshape(side, side)[:-1, :-1]
 
+    def covariance(self, weights: np.ndarray, precision: np.ndarray | Blocks, band: slice | None) -> Covariance:
+        """The inverse of the weighted rows' information plus a prior precision."""
+        if isinstance(precision, Blocks):
+            return self._split(precision.band).covariance(weights, precision)
+        return symmetric_inverse(self.gram(weights) + precision, band)
+
+    def _split(self, band: slice) -> _SplitDesign:
+        if (ends := (band.start, band.stop)) not in self._splits:
+            self._splits[ends] = _SplitDesign(self, band)
+        return self._splits[ends]
+
+
+class _SplitDesign:
+    """A design as each row's level in the term at ``band``, and the design of the other terms."""
+
+    def __init__(self, design: Design, band: slice) -> None:
+        slots, self._length = design.slots, band.stop - band.start
+        inside, width = (band.start <= slots) & (slots < band.stop), design.width - self._length
+        self._levels = np.where(inside, slots - band.start, self._length).min(axis=1)
+        self._others = Design(np.where(inside, width, slots - self._length * (slots >= band.stop)), width)
+        self._rows, terms = np.nonzero((self._levels < self._length)[:, None] & (self._others.slots < width))
+        self._cells = self._levels[self._rows] * width + self._others.slots[self._rows, terms]
+
+    def covariance(self, weights: np.ndarray, precision: Blocks) -> BorderedInverse:
+        band, (diagonal, links), corner = precision
+        chain = Tridiagonal(diagonal + np.bincount(self._levels, weights, self._length + 1)[:-1], links)
+        border = np.bincount(self._cells, weights[self._rows], self._length * len(corner)).astype(float, copy=False)
+        blocks = Blocks(band, chain, corner + self._others.gram(weights))
+        return BorderedInverse(blocks, border.reshape(self._length, -1))
+
+    def variances(self, covariance: BorderedInverse) -> np.ndarray:
+        own = np.append(covariance.chain.diagonal, 0)[self._levels]
+        shared = np.bincount(self._rows, covariance.border.ravel()[self._cells], len(own))
+        return own + 2 * shared + self._others.variances(covariance.corner)
+
 
 def curvature_penalty(positions: np.ndarray, cyclic: bool = False) -> np.ndarray:
     """The matrix of summed squared second differences; uneven steps are weighted as in Lindgren and Rue (2008)."""
@@ -89,7 +132,7 @@ def autoregression(positions: np.ndarray, rho: float) -> tuple[np.ndarray, np.nd
     """The inverse of the correlations ``rho ** distance``: its diagonal, the entries beside it, and its log det."""
     links = rho ** np.diff(positions).astype(int)
     gains = 1 / (1 - links**2)
-    return np.r_[1, gains] + np.r_[gains - 1, 0], -links * gains, np.log(gains).sum()
+    return np.append(1, gains) + np.append(gains - 1, 0), -links * gains, np.log(gains).sum()
 
 
 def _term_prior(term: Term, positions: np.ndarray, slope_precision: float) -> tuple[np.ndarray, np.ndarray, int]:
@@ -121,16 +164,17 @@ class _Autoregression:
     def rho(self, shift: float = 0) -> float:
         return math.tanh((self.persistence + shift) / 2)
 
-    def structure(self) -> np.ndarray:
-        return tridiagonal(*autoregression(self._positions, self.rho())[:2])
+    def precision(self, sd: float = 1) -> Tridiagonal:
+        middle, links, _ = autoregression(self._positions, self.rho())
+        return Tridiagonal(middle / sd**2, links / sd**2)
 
-    def derivatives(self, sd: float) -> list[tuple[np.ndarray, float]]:
+    def derivatives(self, sd: float) -> list[tuple[Tridiagonal, float]]:
         """The first and then the second derivative in the persistence, of the precision and of its log determinant."""
         probe = _PERSISTENCE_PROBE
         probed = list(zip(*[autoregression(self._positions, self.rho(shift)) for shift in (-probe, 0, probe)]))
         slopes = [(high - low) / (2 * probe) for low, _, high in probed]
         bends = [(high - 2 * here + low) / probe**2 for low, here, high in probed]
-        return [(tridiagonal(middle / sd**2, links / sd**2), log_det) for middle, links, log_det in (slopes, bends)]
+        return [(Tridiagonal(middle / sd**2, links / sd**2), log_det) for middle, links, log_det in (slopes, bends)]
 
 
 class Prior:
@@ -161,7 +205,7 @@ class Prior:
         self.sds, self._last_step = self.sds * np.exp(step[: len(self.sds)]), step
         for chain, change in zip(self._chains, step[len(self.sds) :]):
             chain.persistence += change
-            self._structure[chain.slots, chain.slots] = chain.structure()
+            self._structure[chain.slots, chain.slots] = tridiagonal(*chain.precision())
 
     def _penalty(self) -> np.ndarray:
         return self._structure * (self.sds**-2 @ self._members)
@@ -169,8 +213,8 @@ class Prior:
     def precision(self) -> np.ndarray:
         return self._fixed + self._penalty()
 
-    def learn(self, effects: np.ndarray, covariance: np.ndarray) -> float:
-        """Take a Newton step on the log standard deviations and the persistences, and return its largest part."""
+    def _surface(self, effects: np.ndarray, covariance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The marginal posterior's gradient and curvature in the log standard deviations and the persistences."""
         penalty, members = self._penalty(), self._members
         shrinkage, pulls = times_blocks(covariance, penalty, self.band), members * (penalty @ effects)
         roughness = members @ shrinkage.diagonal() + pulls @ effects
@@ -180,6 +224,7 @@ class Prior:
         for row, chain in enumerate(self._chains, len(self.sds)):
             own = chain.slots
             (slope, log_det_slope), (bend, log_det_bend) = chain.derivatives(self.sds[chain.place])
+            slope, bend = tridiagonal(*slope), tridiagonal(*bend)
             spread, pull = times_tridiagonal(covariance[:, own], slope), slope @ effects[own]
             moments = covariance[own, own] + np.outer(effects[own], effects[own])
             change, prior_pull = (moments * slope).sum(), _PERSISTENCE_PRECISION * chain.persistence
@@ -189,6 +234,11 @@ class Prior:
             coupled = (spread[own] * spread[own].T).sum() / 2 + pull @ covariance[own, own] @ pull
             curvature[row, : len(self.sds)] = curvature[: len(self.sds), row] = crossed
             curvature[row, row] = ((moments * bend).sum() - log_det_bend) / 2 - coupled + _PERSISTENCE_PRECISION
+        return gradient, curvature
+
+    def learn(self, effects: np.ndarray, covariance: Covariance) -> float:
+        """Take a Newton step on the log standard deviations and the persistences, and return its largest part."""
+        gradient, curvature = self._surface(effects, covariance)
         curvatures, axes = np.linalg.eigh(curvature)
         # Far from the mode the surface need not be concave, so each axis is climbed by at most one unit.
         slopes = axes.T @ gradient
@@ -199,6 +249,67 @@ class Prior:
         return np.abs(step).max(initial=0)
 
 
+class BorderedPrior(Prior):
+    """The same prior with the long autoregression at ``place`` kept apart, so that its matrices stay tridiagonal.
+
+    The inherited matrices cover the other terms. The long term's persistence comes last in each step.
+    """
+
+    def __init__(self, experiment: Experiment, positions: Sequence[np.ndarray], place: int) -> None:
+        start, levels = 1 + sum(map(len, positions[:place])), positions[place]
+        self._long = _Autoregression(place, slice(start, start + len(levels)), levels)
+        super().__init__(experiment, [*positions[:place], levels[:0], *positions[place + 1 :]])
+        self.width, self._last_step = self.width + len(levels), np.append(self._last_step, 0)
+
+    def correlations(self) -> dict[int, float]:
+        return super().correlations() | {self._long.place: self._long.rho()}
+
+    def _move(self, step: np.ndarray) -> None:
+        super()._move(step)
+        self._long.persistence += step[-1]
+
+    def precision(self) -> Blocks:
+        return Blocks(self._long.slots, self._long.precision(self.sds[self._long.place]), super().precision())
+
+    def _surface(self, effects: np.ndarray, covariance: BorderedInverse) -> tuple[np.ndarray, np.ndarray]:
+        place, terms, sd = self._long.place, len(self.sds), self.sds[self._long.place]
+        own, others = effects[covariance.band], np.delete(effects, covariance.band)
+        gradient, curvature = (np.pad(part, (0, 1)) for part in super()._surface(others, covariance.corner))
+
+        penalty, ((slope, log_det_slope), (bend, log_det_bend)) = self._long.precision(sd), self._long.derivatives(sd)
+        squares, products = covariance.chain.diagonal + own**2, covariance.chain.links + own[:-1] * own[1:]
+        roughness, change, bent = (middle @ squares + 2 * links @ products for middle, links in (penalty, slope, bend))
+        gradient[place] += roughness - len(own)
+        gradient[-1] = (log_det_slope - change) / 2 - _PERSISTENCE_PRECISION * self._long.persistence
+
+        pulls = np.zeros((2, self.width))
+        pulls[:, covariance.band] = penalty @ own, slope @ own
+        moves = np.array([covariance @ pull for pull in pulls])
+        traces, corners = covariance.products([penalty, slope])
+        coupling = traces + 2 * pulls @ moves.T
+        reach = np.array(corners) + 2 * np.delete(moves, covariance.band, axis=1)[:, :, None] * others
+        by_sd, by_persistence = np.zeros((2, len(gradient)))
+        by_sd[:terms], by_persistence[:terms] = (reach * self._penalty()).sum(axis=2) @ self._members.T * [[-2], [1]]
+        by_persistence[place] = coupling[0, 1] - change
+        for row, chain in enumerate(self._chains, terms):
+            (other_slope, _), _ = chain.derivatives(self.sds[chain.place])
+            by_sd[row] = (reach[0, chain.slots, chain.slots] * tridiagonal(*other_slope)).sum()
+        for row, crossed in ((place, by_sd), (-1, by_persistence)):
+            curvature[row] += crossed
+            curvature[:, row] += crossed
+        curvature[place, place] += 2 * (roughness - coupling[0, 0])
+        curvature[-1, -1] = (bent - log_det_bend - coupling[1, 1]) / 2 + _PERSISTENCE_PRECISION
+        return gradient, curvature
+
+
+def series_prior(experiment: Experiment, positions: Sequence[np.ndarray]) -> Prior:
+    """The prior in the form that is cheapest to fit. Both forms give the same fit."""
+    lengths = [len(own) * (term.model == AUTOREGRESSIVE) for term, own in zip(experiment.terms, positions)]
+    if max(lengths, default=0) > DENSE_LEVELS:
+        return BorderedPrior(experiment, positions, lengths.index(max(lengths)))
+    return Prior(experiment, positions)
+
+
 class Likelihood:
     """Each count's log-likelihood as a function of its log expectation, and its derivatives.
 
@@ -259,13 +370,13 @@ def posterior_mode(
     counts: np.ndarray,
     offsets: np.ndarray,
     size: float,
-    precision: np.ndarray,
+    precision: np.ndarray | Blocks,
     effects: np.ndarray | None = None,
     steps: int = MAX_ITERATIONS,
     tolerance: float = 1e-6,
     trust: np.ndarray | float = 1.0,
     band: slice | None = None,
-) -> tuple[np.ndarray, np.ndarray, bool]:
+) -> tuple[np.ndarray, Covariance, bool]:
     """Newton's method with step halving. Returns the effects, the inverse curvature and whether it converged."""
     if effects is None:
         effects = np.zeros(design.width)
@@ -273,7 +384,7 @@ def posterior_mode(
     for _ in range(steps):
         log_mean = offsets + design.predict(effects)
         here, pull = Likelihood(counts, log_mean, size, trust), precision @ effects
-        covariance = symmetric_inverse(design.gram(here.weight) + precision, band)
+        covariance = design.covariance(here.weight, precision, band)
         step = covariance @ (design.totals(here.slope) - pull)
         # A step that moves no log expectation by more than 0.1 always gains, so only longer ones are checked.
         while 0.1 < np.abs(move := design.predict(step)).max(initial=0) < np.inf:
@@ -289,13 +400,16 @@ def posterior_mode(
 
 class Posterior(NamedTuple):
     effects: np.ndarray
-    covariance: np.ndarray
+    covariance: Covariance
     size: float
     sds: np.ndarray
     converged: bool
     correlations: dict[int, float]
     zero_share: float
 
+    def dense_covariance(self) -> np.ndarray:
+        return self.covariance.dense() if isinstance(self.covariance, BorderedInverse) else self.covariance
+
 
 def fit_posterior(
     design: Design,
@@ -330,7 +444,7 @@ def fit_posterior(
     if zero_inflated:
         # A zero that may be false tells less than its weight in the fit suggests (Louis 1982).
         information = trust * (believed.weight - (1 - trust) * believed.slope**2).clip(0)
-        covariance = symmetric_inverse(design.gram(information) + precision, prior.band)
+        covariance = design.covariance(information, precision, prior.band)
     # The posterior is skewed, so its mean lies a little off its mode.
     skew = trust * believed.third_derivative()
     effects = effects + covariance @ design.totals(skew * design.variances(covariance) / 2)

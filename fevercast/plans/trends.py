@@ -13,7 +13,7 @@ from fevercast.features.weeks import DISTRICT
 from fevercast.functions.dates import ALL_TIME, iso_week_key
 from fevercast.model.experiment import ExperimentSource, builtin_experiment, load_experiment
 from fevercast.model.fitting import further_estimates
-from fevercast.operators.series import along
+from fevercast.operators.series import along, by_series
 from fevercast.plans.forecasts import BANDS, fit_and_store
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.stored import ParquetFolder, Tables
@@ -25,7 +25,8 @@ def district_calendar(tables: Tables) -> DataFrame:
     ``week_no`` counts on across the years, for a term that links each week to the one before.
     """
     following = F.lead("week_start").over(along(DISTRICT))
-    reported = weekly_cases(tables.read("strain_weeks"), keys=DISTRICT)
+    # A fit reuses the window's shuffle, which adaptive execution would otherwise pack into a few long tasks.
+    reported = by_series(weekly_cases(tables.read("strain_weeks"), keys=DISTRICT), DISTRICT)
     stretches = reported.withColumn("last_day", F.zeroifnull(F.datediff(following, "week_start") - 1))
     days_on = F.col("days_on")
     weeks = stretches.withColumn("days_on", F.explode(F.sequence(F.lit(0), "last_day", F.lit(7)))).withColumns(
