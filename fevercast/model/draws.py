@@ -21,11 +21,15 @@ from fevercast.operators.frames import with_computed
 from fevercast.operators.series import by_series
 
 DRAWS_PER_BLOCK = 500
+# The blocks of one task share a copy of the model and its square root.
+DRAWS_PER_TASK = 8 * DRAWS_PER_BLOCK
 INTERVAL = {"lower": 0.025, "median": 0.5, "upper": 0.975}
 
 _DRAW_DDL = "draw int, week_date date, expected double, cases bigint"
 # Keeps the counts of a degenerate fit, and their sums, inside 64 bits.
 _MAX_RATE = 1e15
+# Any two dates lie less than this many days apart, and a count up to the limit fits beside a date in 64 bits.
+_DAYS, _NARROW_COUNT = 2**32, 2**30
 
 
 def _square_root(triangle: np.ndarray) -> np.ndarray:
@@ -62,43 +66,53 @@ def posterior_draws(
     """
     if draws < 1 or seed < 0:
         raise ValueError("Ask for at least one draw, with a seed of 0 or more")
-    keys = experiment.series_keys
-
-    def simulate(task: dict) -> list[np.ndarray]:
-        random = np.random.default_rng([seed, task["key_hash"] % 2**64, task["first_draw"]])
-        weeks, numbers = task["weeks"], np.arange(task["first_draw"], draws + 1, dtype=np.int32)[:DRAWS_PER_BLOCK]
-        loadings = _loadings(weeks, np.array(task["covariance"]), task["sds"])
-        errors = random.standard_normal((len(numbers), loadings.shape[1])) @ loadings.T
-        expected, size = np.exp(errors + [week["log_mean"] for week in weeks]).ravel(), task["nb_size"]
-        rates = expected if size == math.inf else random.gamma(size, expected / size)
-        dates = np.tile(np.array([week["week_date"] for week in weeks], "datetime64[D]"), len(numbers))
-        return [numbers.repeat(len(weeks)), dates, expected, random.poisson(np.fmin(rates, _MAX_RATE))]
+    keys, task_key = experiment.series_keys, ["experiment", *experiment.series_keys, "first_draw"]
+
+    def simulate(task: dict, triangle: np.ndarray) -> Iterator[list]:
+        weeks, size = task["weeks"], task["nb_size"]
+        loadings, log_means = _loadings(weeks, triangle, task["sds"]), np.array([week["log_mean"] for week in weeks])
+        days = np.array([week["week_date"] for week in weeks], "datetime64[D]").astype(np.int32)
+        for first in range(task["first_draw"], min(task["first_draw"] + DRAWS_PER_TASK, draws + 1), DRAWS_PER_BLOCK):
+            random = np.random.default_rng([seed, task["key_hash"] % 2**64, first])
+            numbers = np.arange(first, min(first + DRAWS_PER_BLOCK, draws + 1), dtype=np.int32)
+            errors = random.standard_normal((len(numbers), loadings.shape[1])) @ loadings.T
+            expected = np.exp(errors + log_means).ravel()
+            rates = expected if size == math.inf else random.standard_gamma(size, len(expected)) * (expected / size)
+            dates = pa.array(np.tile(days, len(numbers))).view(pa.date32())
+            yield [numbers.repeat(len(weeks)), dates, expected, random.poisson(np.fmin(rates, _MAX_RATE))]
 
     def simulate_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for task in (batch.slice(row, 1) for batch in batches for row in range(len(batch))):
-            drawn = simulate(task.to_pylist()[0])
-            yield pa.record_batch([*[pa.repeat(task[key][0], len(drawn[0])) for key in keys], *drawn], schema.names)
+            triangle = task["covariance"][0].values.to_numpy(zero_copy_only=False)
+            for drawn in simulate(task.drop_columns("covariance").to_pylist()[0], triangle):
+                yield pa.record_batch([*[pa.repeat(task[key][0], len(drawn[0])) for key in keys], *drawn], schema.names)
 
-    scored = score(dataset, models, experiment, with_places=True).dropna(subset="log_mean")
+    def by_task(rows: DataFrame) -> DataFrame:
+        first_draws = F.sequence(F.lit(1), F.lit(draws), F.lit(DRAWS_PER_TASK))
+        return by_series(rows.withColumn("first_draw", F.explode(first_draws)), task_key)
+
+    # The covariance is most of a model's bytes, and the weeks' expectations don't depend on it.
+    means_only = models.withColumn("covariance", F.lit(None).cast("array<double>"))
+    scored = score(dataset, means_only, experiment, with_places=True).dropna(subset="log_mean")
     in_order = F.sort_array(F.collect_list(F.struct("week_date", "log_mean", "places"))).alias("weeks")
     seasons = with_computed(scored, experiment=F.lit(experiment.name)).groupBy("experiment", *keys).agg(in_order)
-    tasks = seasons.join(models, ["experiment", *keys]).select(
-        *keys,
-        "weeks",
-        "nb_size",
-        "covariance",
-        F.col("terms.sd").alias("sds"),
-        F.xxhash64(F.lit(0), *keys).alias("key_hash"),
-        F.explode(F.sequence(F.lit(1), F.lit(draws), F.lit(DRAWS_PER_BLOCK))).alias("first_draw"),
-    )
+    spreads = models.select("experiment", *keys, "nb_size", "covariance", F.col("terms.sd").alias("sds"))
+    tasks = by_task(seasons).join(by_task(spreads).hint("merge"), task_key)
     schema = StructType([*dataset.select(*keys).schema, *StructType.fromDDL(_DRAW_DDL)])
-    return by_series(tasks, [*keys, "first_draw"]).mapInArrow(simulate_all, schema)
+    return tasks.withColumn("key_hash", F.xxhash64(F.lit(0), *keys)).mapInArrow(simulate_all, schema)
 
 
 def total_and_peak(count: str) -> list[Column]:
-    """Aggregates for the ``total`` of weekly counts and the ``peak``, the earliest week with the highest of them."""
-    by_height = F.when(F.col(count).isNotNull(), F.struct(-F.col(count).cast("long"), "week_date"))
-    return [F.sum(count).cast("long").alias("total"), F.min(by_height)["week_date"].alias("peak")]
+    """Aggregates for the ``total`` of weekly counts and the ``peak``, the earliest week with the highest of them.
+
+    Weeks are ranked by a single number, since Spark would sort all rows to aggregate a struct of count and date. The
+    slower decimal rank is worked out only for counts that are too large for a 64-bit one.
+    """
+    height, day = F.col(count).cast("long"), F.unix_date("week_date")
+    narrow, narrow_peak = (value.between(-_NARROW_COUNT, _NARROW_COUNT) for value in (height, F.max(height)))
+    by_long = F.max_by("week_date", F.when(narrow, height * _DAYS - day))
+    by_decimal = F.max_by("week_date", F.when(~narrow, height.cast("decimal(19, 0)") * _DAYS - day))
+    return [F.sum(count).cast("long").alias("total"), F.when(narrow_peak, by_long).otherwise(by_decimal).alias("peak")]
 
 
 def season_intervals(draws: DataFrame, keys: Sequence[str], points: Mapping[str, float] = INTERVAL) -> DataFrame:

@@ -56,14 +56,15 @@ def outlook(
     experiment = load_experiment(experiment)
     # Grouping by the experiment's name as well keeps the join below an equi-join when there are no series keys.
     series, name = ["experiment", *experiment.series_keys], F.lit(experiment.name)
-    drawn = with_computed(season_draws(warehouse, experiment, tables, season, draws, seed), experiment=name)
+    drawn = season_draws(warehouse, experiment, tables, season, draws, seed)
+    intervals = with_computed(season_intervals(drawn, experiment.series_keys), experiment=name)
     weeks = with_computed(_season_weeks(tables or warehouse, experiment, season), experiment=name)
     total, peak = total_and_peak(experiment.target)
     observed = weeks.groupBy(*series).agg(
         F.count("*").cast("int").alias("season_weeks"), total.alias("total_actual"), peak.alias("peak_actual")
     )
     columns = [f"{measure}_{point}" for measure in ("total", "peak") for point in ("actual", *INTERVAL)]
-    rows = observed.join(season_intervals(drawn, series), series).select(*series[1:], "season_weeks", *columns)
+    rows = observed.join(intervals, series).select(*series[1:], "season_weeks", *columns)
     warehouse.publish(rows, f"{experiment.name}_outlook", "Each series' total cases and peak week over a season")
     return warehouse.read(f"{experiment.name}_outlook")
 
