@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from fevercast.functions import dates
 from fevercast.functions.codes import is_strain_label
 from fevercast.functions.values import is_measured, nan_to_null, zero_if_null
 from fevercast.operators.frames import stack, stack_labelled
 from fevercast.operators.series import along
+from fevercast.runtime import task_count
 from fevercast.sources.stored import read_table
 
 DATE_AND_MEASURE = {
@@ -27,6 +30,8 @@ CATEGORY_COLUMNS = {
     "site_release": ("premise_type",),
     "strain_weeks": ("serotype_strain",),
 }
+# Weekly returns compress to a few bytes each, so their size on disk says little about the memory that they need.
+RETURNS_PER_TASK = 500_000
 
 
 def summarize(rows: DataFrame, date_column: str, measure: str) -> DataFrame:
@@ -46,26 +51,48 @@ def value_counts(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return values.groupBy("column_name", "value_text").agg(F.count("*").alias("n_rows"))
 
 
+def _with_copies(rows: DataFrame) -> DataFrame:
+    """Merge the equal rows of each batch into one with their number of ``copies``. Other batches may hold more.
+
+    Spark's own partial aggregation would keep every distinct row of a split, which can be tens of millions.
+    """
+    columns, schema = rows.columns, StructType([*rows.schema, StructField("copies", LongType())])
+
+    def partial_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            counted = pa.table(batch).group_by(columns, use_threads=False).aggregate([([], "count_all")])
+            yield from counted.select([*columns, "count_all"]).rename_columns(schema.names).to_batches()
+
+    return rows.mapInArrow(partial_counts, schema)
+
+
 def doubtful_strain_weeks(strain_weeks: DataFrame) -> DataFrame:
-    """The district-weeks with repeated rows, contradictory counts, malformed strains or no date."""
-    week = ["district_id", "week_date"]
-    distinct_rows = strain_weeks.groupBy(*strain_weeks.columns).agg(F.count("*").alias("copies"))
-    # One pass groups each week's rows both by strain and by total.
-    groups = distinct_rows.groupingSets(
-        [[*week, "serotype_strain"], [*week, "cases_total"]], *week, "serotype_strain", "cases_total"
-    ).agg(
-        (F.grouping("cases_total") == 1).alias("by_strain"),
-        F.sum("copies").alias("n_rows"),
-        F.count("*").alias("distinct_rows"),
-        (F.min("serotype_count") < F.max("serotype_count")).alias("counts_differ"),
+    """The district-weeks with repeated rows, contradictory counts, malformed strains or no date.
+
+    The weeks are dealt out once, to as many tasks as the number of rows calls for. Distinct values are then counted by
+    comparing neighbours in sorted rows.
+    """
+    week, strain, total = ["district_id", "week_date"], F.col("serotype_strain"), F.col("cases_total")
+    values = [name for name in strain_weeks.columns if name not in (*week, "serotype_strain")]
+    by_values, by_total = Window.partitionBy(*week, strain).orderBy(*values), Window.partitionBy(*week).orderBy(total)
+    whole_strain = by_values.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    counts_differ = F.min("serotype_count").over(whole_strain) < F.max("serotype_count").over(whole_strain)
+    position = F.row_number().over(by_values)
+    tasks = max(task_count(strain_weeks.sparkSession), strain_weeks.count() // RETURNS_PER_TASK + 1)
+    by_week = _with_copies(strain_weeks).repartition(tasks, *week)
+    marked = by_week.withColumns(
+        {
+            "new_row": position == F.rank().over(by_values),
+            "new_conflict": (position == 1) & strain.isNotNull() & counts_differ,
+            "new_total": total.isNotNull() & ~total.eqNullSafe(F.lag(total).over(by_total)),
+        }
     )
-    by_strain, strain, n_rows = F.col("by_strain"), F.col("serotype_strain"), F.col("n_rows")
-    weeks = groups.groupBy(*week).agg(
-        F.sum(F.when(by_strain, n_rows)).alias("n_rows"),
-        F.sum(F.when(by_strain, n_rows - F.col("distinct_rows"))).alias("repeated_rows"),
-        F.count_if(strain.isNotNull() & F.col("counts_differ")).alias("conflicting_strains"),
-        F.count("cases_total").alias("distinct_totals"),
-        zero_if_null(F.sum(F.when(~is_strain_label(strain), n_rows))).alias("bad_strain_rows"),
+    weeks = marked.groupBy(*week).agg(
+        F.sum("copies").alias("n_rows"),
+        (F.sum("copies") - F.count_if("new_row")).alias("repeated_rows"),
+        F.count_if("new_conflict").alias("conflicting_strains"),
+        F.count_if("new_total").alias("distinct_totals"),
+        zero_if_null(F.sum(F.when(~is_strain_label(strain), F.col("copies")))).alias("bad_strain_rows"),
     )
     faults = F.col("repeated_rows") + F.col("conflicting_strains") + F.col("bad_strain_rows")
     return weeks.where((faults > 0) | (F.col("distinct_totals") != 1) | F.col("week_date").isNull())
