@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from fevercast.runtime import staged
+from fevercast.runtime import staged, task_count
 
 BLOCK_LINES = 1 << 16
 BLOCK_KEY = ["file_path", "block"]
@@ -124,7 +124,9 @@ def whole_records(lines: DataFrame) -> DataFrame:
             "record_no": F.col("records_before") + F.count_if(starts & (text != "")).over(so_far),
         }
     )
-    records = placed.where(~starts | (text != "")).groupBy("file_path", "first_line", "record_no")
+    record, kept = ["file_path", "first_line", "record_no"], placed.where(~starts | (text != ""))
+    # Most records have one line, so collecting them before the shuffle would only starve the windows of memory.
+    records = kept.repartition(task_count(lines.sparkSession), *record).groupBy(*record)
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"], "\n")
     whole = records.agg(joined.alias("line_text"), F.min("received_at").alias("received_at"))
     return whole.selectExpr("file_path", "first_line AS line_no", "line_text", "received_at", "record_no")

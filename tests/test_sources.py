@@ -31,6 +31,14 @@ def test_a_large_file_is_numbered_correctly_across_splits(spark, tmp_path):
     assert {row.file_path.rpartition("/")[2] for row in rows} == {"a+b c%.txt", "short.txt"}
 
 
+def test_the_lines_of_one_large_split_are_shared_among_tasks(spark, tmp_path):
+    write_files(tmp_path, {"large.txt": "".join(f"{n}\n" for n in range(1, 300_001)), "short.txt": "1\n2"})
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        numbered = read_lines(spark, tmp_path).selectExpr("*", "spark_partition_id() AS task")
+        shares = [count for _, count in numbered.where("line_text = string(line_no)").groupBy("task").count().collect()]
+    assert sum(shares) == 300_002 and max(shares) < 200_000
+
+
 def test_2022_temperature_files_are_latin1_and_go_by_position(spark, tmp_path):
     positional = "Max DBT,°C\nSÃ©,2022,3,4,27.5,80,31,24,180,4,180,12\n".encode("latin-1")
     weekly = "Max DBT,Date,Station Code\n30,1/10/2023,Sé\n"
