Load rain history in one pass and check only the delivered stations

Symptom: rainfall_incremental_load read the rain history twice to store it, then shuffled and sorted every stored key to check one delivery.
Evidence: Sampling the range bounds read all 16.7M readings an extra time, and the key check shuffled 16.7M stored keys (114 MB) to find 338,640 clashes.
Fix: A dated table's first load is rebalanced by month, which needs no sample. Stored keys are narrowed to the batch's stations before the join, and clashes are counted as they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1688 -> 1215 s, shuffle 3.87 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.10 GB, longest task 29 -> 24 s, peak JVM execution memory of a task 738 -> 705 MB; at 6 GB of input CPU 8084 -> 6070 s, shuffle 25.01 -> 17.42 GB, spill 0.00 -> 0.00 GB, read 20.49 -> 18.96 GB, longest task 34 -> 32 s, peak JVM execution memory of a task 1049 -> 1049 MB; with hot keys, at 1 GB of input CPU 1661 -> 1373 s, shuffle 3.87 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 3.10 GB, longest task 27 -> 26 s, peak JVM execution memory of a task 738 -> 705 MB.

@@ -11,7 +11,7 @@ from __future__ import annotations
 import logging
 import re
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -104,12 +104,17 @@ class KeyedTable:
         """The current rows, or those of some parts. Later writes don't change the returned frame."""
         return self._spark.sql(self._view_of(self.parts() if parts is None else parts))
 
-    def read_around(self, rows: DataFrame) -> DataFrame:
-        """The current rows that lie where ``rows`` belong: in their sections, or for a few keys in their pages."""
+    def read_around(self, rows: DataFrame, series: Sequence[str] = ()) -> DataFrame:
+        """The current rows that lie where ``rows`` belong: in their sections, or for a few keys in their pages.
+
+        Given the columns that tell ``series`` apart, such as the station, sections yield only the series of ``rows``.
+        """
         parts = self.parts()
         scans = lookups.hashes_to_push(rows, self.spec) if parts and self.spec.bucket_columns else None
         if scans is None:
-            return self.read(self._sharing_section(rows, parts))
+            shared = self._sharing_section(rows, parts)
+            stored = self.read(shared)
+            return with_keys_of(stored, keys_of(rows, series), series) if shared and series else stored
         views = [self._view_of(_in_sections(parts, [lookups.bucket_of(n, self.spec) for n in own])) for own in scans]
         return stack(self._spark.sql(f"{view} AND {lookups.has_any_hash(own)}") for view, own in zip(views, scans))
 
@@ -140,12 +145,16 @@ class KeyedTable:
             raise ValueError(f"on_conflict must be 'skip' or 'error', not {on_conflict!r}")
         batch, current = self.spec.conform(batch), self.parts()
         if not current:
+            if self.spec.date_column and not arranged:
+                batch, arranged = self._by_section(batch), True
             return self._commit(batch, current, arranged=arranged)
+        series = [name for name in self.spec.key if name != self.spec.date_column] if self.spec.date_column else ()
         with cached(batch):
-            stored = self.read_around(batch) if self._key_tells_section else self._keys_around(batch, current)
+            stored = self.read_around(batch, series) if self._key_tells_section else self._keys_around(batch, current)
             # Narrowing the table to the batch's keys first lets a small batch be checked without shuffling the table.
-            clashes = staged(with_keys_of(stored.select(*self.spec.key), batch, self.spec.key))
-            if (skipped := clashes.count()) and on_conflict == "error":
+            clashes, found = with_keys_of(stored.select(*self.spec.key), batch, self.spec.key), Observation()
+            clashes = staged(clashes.observe(found, F.count("*").alias("rows")))
+            if (skipped := found.get["rows"]) and on_conflict == "error":
                 raise KeyViolation(f"{self.name} already holds keys of the batch, for example {clashes.take(3)}")
             in_place = arranged and skipped <= MAX_BROADCAST_CLASHES
             new = without_keys_of(batch, F.broadcast(clashes) if in_place else clashes, self.spec.key)
@@ -218,6 +227,13 @@ class KeyedTable:
         first_day = time_grain(self.spec.date_column, self.spec.grain)
         return zero_if_null(year_month_code(first_day) * 100 + F.day(first_day), "int")
 
+    def _by_section(self, history: DataFrame) -> DataFrame:
+        """Arrange a dated table's first load in one pass. Ranges would read it once more to sample their bounds.
+
+        Adaptive execution merges small sections and splits large ones, so the number of tasks follows the rows.
+        """
+        return history.withColumn("section", self._section()).hint("rebalance", "section").drop("section")
+
     def _sharing_section(self, rows: DataFrame, parts: set[str]) -> set[str]:
         """The parts of the sections that occur in ``rows``. The calendar or the buckets bound what is collected."""
         sections = rows.select(self._section()).distinct().collect() if parts else ()

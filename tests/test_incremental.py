@@ -65,6 +65,45 @@ def test_parts_are_compacted_and_a_label_survives_it(spark, warehouse, monkeypat
     assert (stored.label(), warehouse.read("rainfall").count()) == ("first", 8)
 
 
+def station_days(numbers, stations):
+    """A reading for each number: the stations in turn, day after day."""
+    day = f"date_add(DATE '2020-01-01', int(id DIV {stations})) AS obs_date"
+    return numbers.selectExpr(f"concat('S', id % {stations}) AS station_id", day)
+
+
+def test_a_first_load_is_read_once_and_a_day_with_a_third_of_it_is_split(spark, warehouse):
+    crowded_day = station_days(spark.range(100, 60_100, numPartitions=8), 100_000)
+    history = station_days(spark.range(120_000, numPartitions=8), 100).union(crowded_day)
+    stored = KeyedTable(warehouse, "rainfall", schemas.RAINFALL)
+    small_tasks = {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128k",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    }
+    with settings(spark, small_tasks), finished_tasks(spark) as tasks:
+        stored.insert_new(history)
+    assert total(tasks, "read") == total(tasks, "written") == 180_000
+    assert max(task["written"] for task in tasks) < 180_000 / 6
+
+
+def test_a_batch_too_large_to_broadcast_shuffles_only_the_stored_keys_of_its_stations(spark, warehouse):
+    stored = KeyedTable(warehouse, "rainfall", schemas.RAINFALL)
+    stored.insert_new(station_days(spark.range(100_000), 100))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}), finished_tasks(spark) as tasks:
+        load = stored.insert_new(station_days(spark.range(0, 110_000, 50), 100))
+    assert (load.rows, load.skipped) == (200, 2000)
+    assert total(tasks, "shuffled") < 100_000 / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["-1", "10m"])
+def test_null_empty_and_repeated_stored_keys_still_clash(spark, warehouse, broadcast_bytes):
+    stored, ddl = KeyedTable(warehouse, "rainfall", schemas.RAINFALL), "station_id string, obs_date date"
+    odd, new = [(None, DAYS[0]), ("", DAYS[1]), ("A", None), ("A", DAYS[0])], [("", DAYS[0]), (None, DAYS[1])]
+    history = [*odd, ("A", DAYS[0]), ("B", DAYS[0])]
+    loads = [stored.insert_new(local_frame(spark, rows, ddl)) for rows in ([], history, [], odd + new, new)]
+    assert [(load.rows, load.skipped) for load in loads] == [(0, 0), (6, 0), (0, 0), (2, 5), (0, 2)]
+    assert_rows(stored.read().select("station_id", "obs_date"), history + new)
+
+
 def reports(spark, numbers, serotype="1", first_id=0):
     """A report for each number, with onsets spread over nine years. One in a hundred is malformed."""
     made = numbers.selectExpr(
