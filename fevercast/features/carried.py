@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fevercast.features.climate import WINDOW_WEEKS, roll_dry_days, roll_heat, weekly_dry_days, weekly_mean
-from fevercast.features.strains import dominant_strains, weekly_returns
+from fevercast.features.strains import strain_runs, weekly_returns
 from fevercast.functions.dates import Period
 from fevercast.operators.frames import stack, stack_labelled
 from fevercast.operators.series import along
@@ -24,15 +24,13 @@ HEAT, RAIN, STRAINS = "heat", "rain", "strains"
 
 def _strain_weeks(new: DataFrame, carried: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """The new and the carried weeks with their ``age``. A run that reaches back to the state inherits its age."""
-    weeks = stack([new.withColumns({"is_new": F.lit(True), "age": F.lit(None).cast("int")}), *carried])
-    series = [*keys, "is_typed"]
-    marked = weeks.withColumns({"is_typed": F.size("leaders") > 0, "own_leaders": F.col("leaders")})
-    so_far = along(series).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    new_weeks, last_age = F.count("is_new").over(so_far), F.last("age", ignorenulls=True).over(so_far)
-    age = F.coalesce(F.when(F.col("run_age") >= new_weeks, last_age + new_weeks), "run_age").cast("int")
-    return dominant_strains(marked, series).select(
-        *keys, "week_start", "cases", F.col("own_leaders").alias("leaders"), F.when(F.col("is_typed"), age).alias("age")
-    )
+    weeks, age = strain_runs(stack([new, *carried]), keys), F.col("run_age")
+    if carried:
+        so_far = along([*keys, "is_typed"]).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        new_weeks = F.count_if(F.col("source").isNull()).over(so_far)
+        last_age = F.last("age", ignorenulls=True).over(so_far)
+        age = F.coalesce(F.when(age >= new_weeks, last_age + new_weeks), age).cast("int")
+    return weeks.select(*keys, "week_start", "cases", "leaders", F.when(F.col("is_typed"), age).alias("age"))
 
 
 def _of(source: str) -> Column:
@@ -55,8 +53,9 @@ def state_of(values: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Those :func:`weekly_values` that later weeks depend on."""
     latest_first = Window.partitionBy(*keys, "source").orderBy(F.desc("week_start"))
     usable = values.where(~_of(STRAINS) | F.col("age").isNotNull())
-    ranked = usable.withColumn("recency", F.row_number().over(latest_first))
-    return ranked.where(F.col("recency") <= F.when(_of(STRAINS), 2).otherwise(WINDOW_WEEKS - 1)).drop("recency")
+    # Spark applies a constant rank limit before it shuffles.
+    recent = usable.withColumn("recency", F.row_number().over(latest_first)).where(F.col("recency") < WINDOW_WEEKS)
+    return recent.where(~_of(STRAINS) | (F.col("recency") <= 2)).drop("recency")
 
 
 def rolled_features(values: DataFrame, keys: Sequence[str], centres: DataFrame) -> tuple[DataFrame, ...]:

@@ -69,14 +69,20 @@ def dominant_strains(leaders: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return with_run_age(resolved.drop("top_count", "leaders", "previous"), "strains", along(keys))
 
 
+def strain_runs(returns: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`weekly_returns` with ``is_typed``, and a ``run_age`` that counts typed weeks apart from the others."""
+    marked = returns.withColumns({"is_typed": F.size("leaders") > 0, "own_leaders": F.col("leaders")})
+    return dominant_strains(marked, [*keys, "is_typed"]).drop("strains").withColumnRenamed("own_leaders", "leaders")
+
+
 def strain_age_and_cases(strain_weeks: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:
     """Each reported week's ``days_since_switch`` and ``cases`` from one scan, and the ``first_date`` of its strains.
 
     A week without a well-formed strain label has only its cases, and neither adds to a run nor breaks it.
     """
-    weeks = weekly_returns(strain_weeks, period, keys).withColumn("is_typed", F.col("first_date").isNotNull())
+    weeks = strain_runs(weekly_returns(strain_weeks, period, keys), keys)
     age = F.when(F.col("is_typed"), F.col("run_age") * 7).alias("days_since_switch")
-    return dominant_strains(weeks, [*keys, "is_typed"]).select(*keys, "week_start", "first_date", age, "cases")
+    return weeks.select(*keys, "week_start", "first_date", age, "cases")
 
 
 def days_since_switch(strain_weeks: DataFrame, period: Period, keys: Sequence[str] = ()) -> DataFrame:

@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fevercast.features import carried
-from fevercast.features.climate import SEA_LAG, WINDOW_WEEKS, heat_centres
+from fevercast.features.climate import SEA_LAG, WINDOW_WEEKS, heat_centres, weekly_mean
+from fevercast.features.strains import strain_runs, weekly_returns
 from fevercast.features.training import match_weeks, training_table
 from fevercast.features.weeks import DISTRICT
 from fevercast.functions.dates import Period
 from fevercast.operators.frames import local_frame, stack
 from fevercast.plans.training import HISTORY
-from fevercast.runtime import staged
+from fevercast.runtime import cached, staged
 from fevercast.schemas import TableSpec
 from fevercast.sinks.keyed import KeyedTable
 from fevercast.sinks.warehouse import Warehouse
@@ -73,11 +74,15 @@ def start_dataset(
     Centres and weeks that are stored already stay as they are. Returns the rows that were added.
     """
     tables = tables or warehouse
-    means = heat_centres(tables.read("temperature"), period, DISTRICT)
-    centres = KeyedTable(warehouse, f"{dataset}_centres", replace(TableSpec.of(means, "Mean heat"), key=DISTRICT))
-    centres.insert_new(means)
-    _close_history(warehouse, dataset, tables, period)
-    return _add_weeks(warehouse, dataset, training_table(tables, period, DISTRICT, heat_centres=centres.read()))
+    heat = weekly_mean(tables.read("temperature"), "dbt_max", period, DISTRICT)
+    strains = strain_runs(weekly_returns(tables.read("strain_weeks"), period, DISTRICT), DISTRICT)
+    # The centres, the state and the table all build on these weekly rows, so Spark answers their plans from the cache.
+    with cached(heat), cached(strains):
+        means = heat_centres(tables.read("temperature"), period, DISTRICT)
+        centres = KeyedTable(warehouse, f"{dataset}_centres", replace(TableSpec.of(means, "Mean heat"), key=DISTRICT))
+        centres.insert_new(means)
+        _close_history(warehouse, dataset, tables, period)
+        return _add_weeks(warehouse, dataset, training_table(tables, period, DISTRICT, heat_centres=centres.read()))
 
 
 def extend_dataset(

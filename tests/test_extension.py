@@ -5,13 +5,14 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from fevercast.features import carried
 from fevercast.features.training import training_table
 from fevercast.functions.dates import Period
 from fevercast.plans import extension, training
 from fevercast.sinks.warehouse import Warehouse
 from fevercast.sources.stored import Filtered, ParquetFolder
 from tests.deliveries import table
-from tests.support import Stop, assert_rows, settings, stopping
+from tests.support import Stop, assert_rows, finished_tasks, settings, stopping, total
 
 DATED_BY = {"temperature": "obs_date", "rainfall": "obs_date", "strain_weeks": "week_date"}
 NEW_YEAR = date(2024, 1, 1)
@@ -92,3 +93,43 @@ def test_an_extension_worked_out_by_hand(spark, warehouse):
     assert_rows(extended(until=date(2024, 1, 8)), [(1, 1, 3.0, 42, 2, 9), (2, 1, None, 0, None, None)])
     store("strain_weeks", [*strains, (1, NEW_YEAR - timedelta(weeks=3), "D3", 6, 9, 9)])
     assert_rows(extended(reopen=True), [(1, 2, 3.0, 21, 3, 9)])
+
+
+@pytest.mark.parametrize(
+    ("source", "row"),
+    [
+        ("temperature", ("A", date(2020, 1, 6), 30.0, None, None, 1)),
+        ("strain_weeks", (1, date(2020, 1, 6), "D1", 5, 9, 9)),
+    ],
+)
+def test_centres_state_and_table_come_from_one_scan(spark, warehouse, source, row):
+    for name in (*DATED_BY, "sea_surface", "district_population"):
+        warehouse.publish(table(spark, name, [row] * 10_000 if name == source else []), name, "Made up")
+    with finished_tasks(spark) as tasks:
+        extension.start_dataset(warehouse, "weeks")
+    assert 10_000 <= total(tasks, "read") < 11_000
+
+
+def test_old_weeks_are_dropped_from_a_state_before_the_shuffle(spark):
+    weeks = spark.range(10_000, numPartitions=2).selectExpr(
+        "if(id % 2 = 0, 'heat', 'strains') AS source", "id DIV 2 AS week_start", "1 AS district_id", "0 AS age"
+    )
+    with finished_tasks(spark) as tasks:
+        state = carried.state_of(weeks, ["district_id"]).select("source", "week_start").collect()
+    assert_rows(state, [*[("heat", week) for week in range(4989, 5000)], ("strains", 4998), ("strains", 4999)])
+    assert total(tasks, "shuffled") < 100
+
+
+def test_repeated_untyped_and_uncounted_returns_keep_their_ages_across_the_start(spark, warehouse):
+    labels = {-5: "D1", -4: None, -3: "D1", -2: "", -1: "D1", 0: "mixed", 1: "D1", 2: "D2"}
+    mondays = {week: NEW_YEAR + timedelta(weeks=week) for week in labels}
+    returns = [(district, mondays[week], labels[week], None, 9, 9) for week in labels for district in (1, 1, None)]
+    sources = {"temperature": [("A", day, None, None, None, 1) for day in mondays.values()], "strain_weeks": returns}
+    for name in (*DATED_BY, "sea_surface", "district_population"):
+        warehouse.publish(table(spark, name, sources.get(name, [])), name, "Made up")
+    extension.start_dataset(warehouse, "weeks")
+    state = warehouse.read("weeks_state").where("source = 'strains'").select("district_id", "leaders", "age")
+    assert_rows(state, [(district, [1], age) for district in (1, None) for age in (0, 1)])
+    extension.extend_dataset(warehouse, "weeks")
+    ages = zip(mondays.values(), [0, 0, 7, 0, 14, 0, 21, 0], strict=True)
+    assert_rows(warehouse.read("weeks").select("week_date", "days_since_switch"), ages)
