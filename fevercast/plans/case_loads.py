@@ -139,13 +139,17 @@ def merge_case_reports(warehouse: Warehouse, reports: DataFrame, table: str = "c
     """
     history = KeyedTable(warehouse, f"{table}_history", REPORT_HISTORY)
     current = VersionedTable(warehouse, table, CURRENT_CASES)
-    parsed = reports.withColumn("reason", first_label(_case_rules()))
-    load, rejected_rows = run_together(
-        warehouse.spark,
-        lambda: history.insert_new(_with_typed_codes(accepted(parsed))),
-        lambda: quarantine(parsed, warehouse, table, REJECTED_REPORTS),
-    )
-    named = history.lookup(accepted(parsed))
+    needed = reports.select(*[name for name in reports.columns if name.lower() in REPORT_HISTORY.columns])
+    with cached(needed.withColumn("reason", first_label(_case_rules()))) as parsed:
+        # Fill the cache first. Two jobs that start on an empty one both read the batch, on different executors.
+        parsed.select("reason").write.format("noop").mode("append").save()
+        load, rejected_rows = run_together(
+            warehouse.spark,
+            lambda: history.insert_new(_with_typed_codes(accepted(parsed))),
+            lambda: quarantine(parsed, warehouse, table, REJECTED_REPORTS),
+        )
+        # A history that consists of this batch has no other cases to leave out.
+        named = history.read(load.parts) if history.parts() == load.parts else history.lookup(accepted(parsed))
     current.upsert(last_per_key(named, ["case_id"], REPORT_ORDER, F.count("*").alias("reports")))
     return LoadReport(current.name, load.rows, load.skipped, rejected_rows)
 

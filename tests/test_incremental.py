@@ -10,7 +10,7 @@ import pytest
 
 from fevercast import schemas
 from fevercast.operators.frames import conform_columns, local_frame
-from fevercast.operators.keys import KeyViolation
+from fevercast.operators.keys import LEADING_ROWS, KeyViolation
 from fevercast.plans import case_loads, sites, training
 from fevercast.sinks import keyed, lookups
 from fevercast.sinks.key_index import KeyIndex
@@ -130,6 +130,41 @@ def test_500_corrections_cost_about_the_same_when_the_history_is_ten_times_large
     assert costs[1] < 1.25 * costs[0] < 5 * 500 * lookups.PAGE_ROWS
 
 
+def test_each_batch_of_reports_is_read_once(spark, warehouse):
+    for first, last in [(0, 2000), (1000, 3000)]:
+        reads = spark.sparkContext.accumulator(0)
+        numbers = spark.sparkContext.range(first, last, numSlices=2).map(lambda number: reads.add(1) or (number,))
+        case_loads.merge_case_reports(warehouse, reports(spark, numbers.toDF("id bigint"), first_id=10 * first))
+        assert reads.value == last - first
+    assert_rows(warehouse.read("current_cases").groupBy("reports").count(), [(1, 1980), (2, 990)])
+
+
+def test_the_buckets_of_many_keys_are_found_without_a_pass_over_them(spark, warehouse):
+    stored = KeyedTable(warehouse, "counts", BY_NAME)
+    stored.append(spark.range(1000).toDF("name"))
+    with finished_tasks(spark) as tasks:
+        around = stored.read_around(spark.range(100_000, numPartitions=2).toDF("name"))
+    assert total(tasks, "read") < 100_000 / 4 and total(tasks, "shuffled") == 0
+    assert around.count() == 1000
+
+
+@pytest.mark.parametrize("max_pushed", [0, lookups.MAX_PUSHED_KEYS])
+def test_keys_behind_a_much_repeated_one_are_found(spark, warehouse, monkeypatch, max_pushed):
+    monkeypatch.setattr(lookups, "MAX_PUSHED_KEYS", max_pushed)
+    stored, rows = KeyedTable(warehouse, "counts", BY_NAME), [("hot", 1), (None, 2), ("", 3), ("rare", 4)]
+    stored.append(counts(spark, *rows))
+    assert_rows(stored.read_around(counts(spark, *rows[:1] * LEADING_ROWS, *rows)), rows)
+
+
+def test_empty_rejected_and_repeated_first_batches_are_merged(spark, warehouse):
+    twice = reports(spark, spark.range(1, 2).union(spark.range(1, 3)))
+    nameless = reports(spark, spark.range(3, 5)).replace({"C3": None, "C4": ""}, subset="case_id")
+    loads = [case_loads.merge_case_reports(warehouse, batch) for batch in (twice.limit(0), nameless, twice, twice)]
+    outcomes = [(load.loaded_rows, load.skipped_rows, load.rejected_rows) for load in loads]
+    assert outcomes == [(0, 0, 0), (0, 0, 2), (3, 0, 0), (0, 3, 0)]
+    assert_rows(warehouse.read("current_cases").select("case_id", "reports"), [("C1", 2), ("C2", 1)])
+
+
 def cases(numbers):
     """A case for each number, with onsets spread over nine years."""
     onset = "date_add(DATE '2016-01-01', int(id % 3200)) AS onset_date"
